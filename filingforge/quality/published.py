@@ -74,6 +74,20 @@ def compare_fact_counts(raw_facts: DataFrame, staged_facts: DataFrame, raw_docum
     )
 
 
+def release_tests(layers: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tests that a build must pass, by name; each passes if it has no rows.
+
+    Listings and facts keep the service's repeats on purpose, so their grain is not among them.
+    """
+    keyed = {name: layers[name] for name in ("mart_companies", "mart_funds", "mart_business_results")}
+    counts = compare_fact_counts(layers["raw_financial_facts"], layers["stg_financial_facts"], layers["raw_documents"])
+    return {
+        "equity ratios above 1": impossible_equity_ratios(layers["mart_business_results"]),
+        "repeated keys": repeated_keys(keyed),
+        "facts multiplied or lost": counts.where("NOT passed"),
+    }
+
+
 def _published_rows(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     documents, facts, companies, funds = read_tables(
         spark, folder, "raw_documents", "raw_financial_facts", "raw_companies", "raw_funds"

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingforge import codes
+from filingforge.metrics import METRICS
 from filingforge.models.documents import active_listings, is_company_report, latest_listings
-from filingforge.models.results import trace_metrics
+from filingforge.models.results import key_figures
 from filingforge.operators.graphs import chain_roots
 from filingforge.operators.lookup import lookup_join
 from filingforge.operators.ordered import in_order, position, previous
-from filingforge.session import materialize
+from filingforge.session import materialize, run_together
 from filingforge.sources.tables import read_table, read_tables
 
 
@@ -106,32 +107,37 @@ def apply_corrections(raw_facts: DataFrame, raw_documents: DataFrame) -> DataFra
 
     A correction counts for the report at the root of its chain, so corrections of corrections apply too.
     """
-    filings = active_listings(
-        raw_documents, ["doc_type_code", "submit_datetime"], [codes.ANNUAL_REPORT, codes.ANNUAL_REPORT_CORRECTION]
+    annual_types = [codes.ANNUAL_REPORT, codes.ANNUAL_REPORT_CORRECTION]
+    filings, figures, roots = run_together(
+        raw_facts.sparkSession,
+        [
+            lambda: materialize(active_listings(raw_documents, ["doc_type_code", "submit_datetime"], annual_types)),
+            lambda: materialize(key_figures(raw_facts)),
+            lambda: trace_originals(raw_documents),
+        ],
     )
-    filings = materialize(filings.withColumn("is_correction", F.col("doc_type_code") != codes.ANNUAL_REPORT))
-    reports = filings.where("NOT is_correction").withColumn("root_doc_id", F.col("doc_id"))
-    traced = filings.where("is_correction").join(trace_originals(raw_documents), "doc_id").select(*reports.columns)
-    filing_count = filings.count()
-    corrections = lookup_join(
-        traced, reports.select("root_doc_id"), "root_doc_id", "left_semi", spread="doc_id", lookup_rows=filing_count
+    is_report = F.col("doc_type_code") == codes.ANNUAL_REPORT
+    latest_values = [
+        F.expr(f"max(struct(submit_datetime, doc_id, {name} AS value)) FILTER (WHERE {name} IS NOT NULL) AS new_{name}")
+        for name in METRICS
+    ]
+    corrections = (
+        figures.join(filings.where(~is_report).join(roots.where("depth > 0"), "doc_id"), "doc_id")
+        .groupBy("root_doc_id", "year_offset")
+        .agg(*latest_values)
+        .withColumnRenamed("root_doc_id", "doc_id")
     )
+    cells = ", ".join(f"struct('{name}' AS metric, {name} AS original_value, new_{name} AS new)" for name in METRICS)
     return (
-        trace_metrics(raw_facts)
-        .join(reports.unionByName(corrections), "doc_id")
-        .groupBy("root_doc_id", "year_offset", "metric")
-        .agg(
-            F.expr("max(metric_value) FILTER (WHERE NOT is_correction) AS original_value"),
-            F.expr("max(struct(is_correction, submit_datetime, doc_id, metric_value)) AS latest"),
-        )
+        figures.join(corrections, ["doc_id", "year_offset"], "full")
+        .join(filings.where(is_report), "doc_id", "left_semi")
+        .selectExpr("doc_id", "year_offset", f"inline(array({cells}))")
+        .where("original_value IS NOT NULL OR new IS NOT NULL")
         .selectExpr(
-            "root_doc_id AS doc_id",
-            "year_offset",
-            "metric",
-            "original_value",
-            "latest.metric_value AS current_value",
-            "latest.doc_id AS source_doc_id",
-            "original_value IS DISTINCT FROM latest.metric_value AS is_changed",
+            "* EXCEPT (new)",
+            "coalesce(new.value, original_value) AS current_value",
+            "coalesce(new.doc_id, doc_id) AS source_doc_id",
+            "new IS NOT NULL AND new.value IS DISTINCT FROM original_value AS is_changed",
         )
     )
 

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from filingforge.metrics import METRICS
 from filingforge.models.documents import company_reports, latest_listings
 from filingforge.models.panel import REPORT_ORDER, year_panel
-from filingforge.models.results import key_figures, trace_metrics, with_fiscal_year
+from filingforge.models.results import key_figures, with_fiscal_year
 from filingforge.operators.lookup import lookup_join
 from filingforge.operators.ordered import in_order, position
 from filingforge.session import materialize
@@ -23,9 +24,7 @@ def figure_history(raw_facts: DataFrame, raw_documents: DataFrame, sec_codes: Se
     """
     filings = latest_listings(raw_documents, ["sec_code", "filer_name", "period_end"])
     chosen = materialize(filings.where(F.col("sec_code").isin(*sec_codes)))
-    facts = lookup_join(
-        raw_facts, chosen.select("doc_id"), "doc_id", "left_semi", spread="row_seq", lookup_rows=chosen.count()
-    )
+    facts = lookup_join(raw_facts, chosen.select("doc_id"), "doc_id", "left_semi", spread="row_seq")
     columns = ["sec_code", "filer_name", "fiscal_year", metric, "doc_id", "year_offset"]
     lines = with_fiscal_year(key_figures(facts, [metric]).join(chosen, "doc_id")).select(*columns)
     order = [F.asc_nulls_last("filer_name"), F.asc_nulls_last("fiscal_year"), "doc_id", "year_offset"]
@@ -57,22 +56,29 @@ def growth_rates(panel: DataFrame) -> DataFrame:
 
 
 def find_restatements(raw_facts: DataFrame, raw_documents: DataFrame) -> DataFrame:
-    """Figures whose last reported value for a fiscal year is not the first reported one."""
-    statement = F.struct(*REPORT_ORDER, "metric_value")
+    """Figures whose last reported value for a fiscal year is not the first reported one.
+
+    The reports are compared while still wide, so only the restated figures ever become rows.
+    """
+
+    def span(name: str) -> Column:
+        stated = f"(struct({', '.join(REPORT_ORDER)}, {name} AS value)) FILTER (WHERE {name} IS NOT NULL)"
+        return F.expr(f"struct('{name}' AS metric, min{stated} AS oldest, max{stated} AS newest, count({name}) AS n)")
+
     return (
-        with_fiscal_year(trace_metrics(raw_facts).join(company_reports(raw_documents), "doc_id"))
-        .groupBy("filer_code", "fiscal_year", "metric")
-        .agg(F.min(statement).alias("oldest"), F.max(statement).alias("newest"), F.count("*").alias("report_count"))
-        .where("oldest.metric_value != newest.metric_value")
+        with_fiscal_year(key_figures(raw_facts).join(company_reports(raw_documents), "doc_id"))
+        .groupBy("filer_code", "fiscal_year")
+        .agg(F.array(*map(span, METRICS)).alias("spans"))
+        .selectExpr("filer_code", "fiscal_year", "inline(filter(spans, span -> span.oldest.value != span.newest.value))")
         .selectExpr(
             "filer_code",
             "fiscal_year",
             "metric",
             "oldest.doc_id AS first_doc_id",
-            "oldest.metric_value AS first_reported",
+            "oldest.value AS first_reported",
             "newest.doc_id AS last_doc_id",
-            "newest.metric_value AS last_reported",
-            "report_count",
+            "newest.value AS last_reported",
+            "n AS report_count",
         )
     )
 

@@ -42,10 +42,10 @@ def link_corporate_numbers(raw_documents: DataFrame, raw_companies: DataFrame) -
         .agg(F.max("in_master").alias("in_master"), F.count_distinct("doc_id").alias("filing_count"))
     )
     links = materialize(links)
-    flagged, link_count = links, links.count()
+    flagged = links
     for side, other in (pair, reversed(pair)):
         shared = links.groupBy(side).count().where("count > 1").toDF(side, f"{side}_partners")
-        flagged = lookup_join(flagged, shared, side, spread=other, lookup_rows=link_count // 2)
+        flagged = lookup_join(flagged, shared, side, spread=other)
     is_ambiguous = "coalesce(corporate_number_partners, filer_code_partners) IS NOT NULL AS is_ambiguous"
     return flagged.selectExpr(*links.columns, is_ambiguous)
 
@@ -60,14 +60,10 @@ def resolve_managers(funds: DataFrame, companies: DataFrame) -> DataFrame:
 
 def name_spells(raw_documents: DataFrame) -> DataFrame:
     """Each unbroken run of filings under one name, per filer. Width and outer spaces do not make a new name."""
-    named = (
-        latest_listings(raw_documents, ["filer_code", "filer_name", "submit_datetime"])
-        .dropna()
-        .withColumn("filer_name", F.trim(nfkc("filer_name")))
-        .where("filer_name != ''")
-    )
+    dated = latest_listings(raw_documents, ["filer_code", "filer_name", "submit_datetime"]).dropna()
+    named = materialize(dated.withColumn("filer_name", F.trim(nfkc("filer_name"))))
     filings = in_order(
-        named,
+        named.where("filer_name != ''"),
         ["filer_code"],
         ["submit_datetime", "doc_id"],
         filing_no=position(),

@@ -60,7 +60,7 @@ def compare_sections(raw_facts: DataFrame, raw_documents: DataFrame, element_id:
     ).where("report_id IS NOT NULL")
     sentences = F.array_remove(F.split(F.regexp_replace("value", f"[{BLANKS}]+", ""), FULL_STOP), "")
     changes = (
-        lookup_join(texts, roles, "doc_id", "inner", spread="row_seq", lookup_rows=2 * reports.count())
+        lookup_join(texts, roles, "doc_id", "inner", spread="row_seq")
         .select("report_id", "is_new", F.explode(sentences).alias("sentence"))
         .groupBy("report_id", "sentence")
         .agg(F.expr("max(is_new) AS in_new"), F.expr("NOT min(is_new) AS in_old"))

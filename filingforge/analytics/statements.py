@@ -24,9 +24,7 @@ def rank_facts(raw_facts: DataFrame, raw_documents: DataFrame, element_id: str,
     facts = raw_facts.where((F.col("element_id") == element_id) & (F.col("context_id") == context_id))
     numbers = with_numbers(facts).select("doc_id", "numeric_value")
     winners = materialize(top(numbers, [F.desc_nulls_last("numeric_value"), "doc_id"], count))
-    listings = lookup_join(
-        raw_documents, winners.select("doc_id"), "doc_id", "left_semi", spread="fetch_date", lookup_rows=count
-    )
+    listings = lookup_join(raw_documents, winners.select("doc_id"), "doc_id", "left_semi", spread="fetch_date")
     filings = latest_listings(listings, ["filer_code", "filer_name", "period_end"])
     return winners.join(filings, "doc_id", "left").select("rank_no", *filings.columns, "numeric_value")
 

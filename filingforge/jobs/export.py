@@ -22,12 +22,11 @@ def export_facts(store: Store, staged_facts: DataFrame) -> DataFrame:
     """Replace the export and return its manifest, counted on the written files.
 
     Rebalancing gives a small year one file and cuts a large one, or one large filing, into pieces of the
-    advisory partition size. Within a file the rows are sorted by element, so that a reader of one element
-    skips most row groups.
+    advisory partition size.
     """
     by_year = staged_facts.withColumn("period_year", F.year("period_end")).hint("rebalance", "period_year")
     table = export_table(store)
-    table.overwrite(by_year.sortWithinPartitions("period_year", "element_id"))
+    table.overwrite(by_year)
     return table.read().groupBy("period_year").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("doc_id").alias("filing_count"),

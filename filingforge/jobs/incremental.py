@@ -37,10 +37,9 @@ def merge_results(
     displaced = raw_documents.join(replaced_days, "fetch_date", "left_semi")
     touched = displaced.select("doc_id").union(lists.rows.select("doc_id")).union(archives.chosen.select("doc_id"))
     affected = materialize(touched.where("doc_id IS NOT NULL").distinct())
-    affected_count = affected.count()
 
     def among(filings: DataFrame, rows: DataFrame, spread: str) -> DataFrame:
-        return lookup_join(rows, filings, "doc_id", "left_semi", spread=spread, lookup_rows=affected_count)
+        return lookup_join(rows, filings, "doc_id", "left_semi", spread=spread)
 
     kept_listings = among(affected, raw_documents.join(replaced_days, "fetch_date", "left_anti"), "fetch_date")
     kept_facts = among(affected.join(archives.chosen, "doc_id", "left_anti"), raw_facts, "row_seq")

@@ -5,16 +5,17 @@ tables. A run that stops in between therefore repeats some work but never loses
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from filingforge.schemas import RAW_SCHEMAS
-from filingforge.session import run_together
+from filingforge.session import run_together, shuffle_partitions
 from filingforge.sources.archives import read_archives
 from filingforge.sources.code_lists import read_snapshot
 from filingforge.sources.delivery import Delivery
-from filingforge.sources.filing_lists import read_filing_lists
+from filingforge.sources.filing_lists import listing_rows, read_filing_lists
 from filingforge.sources.tables import read_table, working_copy
 from filingforge.store.layout import Store
 from filingforge.store.table import MAX_ROWS_PER_FILE
@@ -53,22 +54,27 @@ def load_delivery(store: Store, table_name: str, delivery: Delivery, on_commit:
     on_commit(LEDGER_TABLES[table_name])
 
 
-def load_master(store: Store, code_lists: DataFrame, kind: str, on_commit: CommitListener = log_commit) -> None:
-    """Replace the 'company' or 'fund' master by its latest readable snapshot, if there is one."""
-    snapshot = read_snapshot(code_lists, kind)
-    set_aside(store, snapshot.rejected)
-    if snapshot.rows is not None:
-        store.table(MASTER_TABLES[kind]).overwrite(snapshot.rows)
-        on_commit(MASTER_TABLES[kind])
+def load_masters(store: Store, code_lists: DataFrame, kinds: Sequence[str] = tuple(MASTER_TABLES)) -> None:
+    """Replace the master of each kind by its latest readable snapshot. Without one it stays as it is."""
+    snapshots = run_together(store.spark, [partial(read_snapshot, code_lists, kind) for kind in kinds])
+    writes = [
+        partial(store.table(MASTER_TABLES[kind]).overwrite, snapshot.rows)
+        for kind, snapshot in zip(kinds, snapshots)
+        if snapshot.rows is not None
+    ]
+    rejected = reduce(DataFrame.union, [snapshot.rejected for snapshot in snapshots])
+    run_together(store.spark, [*writes, partial(set_aside, store, rejected)])
 
 
 def ingest_filing_list(spark: SparkSession, folder: str) -> DataFrame:
     """Read the landed daily lists into all-text listing rows, written in one folder per day."""
-    store, delivery = Store.scratch(spark), read_filing_lists(read_table(spark, folder, "list_replies"))
-    path = f"{store.root}/listings_by_day"
-    by_day = delivery.rows.hint("rebalance", "fetch_date").write.partitionBy("fetch_date")
-    by_day.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(path)
+    store, replies = Store.scratch(spark), read_table(spark, folder, "list_replies")
+    delivery, path = read_filing_lists(replies), f"{store.root}/listings_by_day"
     set_aside(store, delivery.rejected)
+    # Ranges of pages give an ordinary day one file and share a very busy day among several tasks.
+    pages = replies.repartitionByRange(shuffle_partitions(spark), "fetch_date", "reply_id")
+    by_day = listing_rows(pages, delivery.chosen).write.partitionBy("fetch_date")
+    by_day.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(path)
     return spark.read.schema(RAW_SCHEMAS["raw_documents"]).parquet(path)
 
 
@@ -109,7 +115,7 @@ def facts_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def _refreshed_master(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     store = working_copy(spark, folder, MASTER_TABLES[kind])
-    load_master(store, read_table(spark, folder, "code_lists"), kind)
+    load_masters(store, read_table(spark, folder, "code_lists"), [kind])
     return store.read(MASTER_TABLES[kind])
 
 

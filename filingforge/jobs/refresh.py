@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingforge.catalog import PUBLISHED
-from filingforge.jobs.loading import MASTER_TABLES, CommitListener, load_delivery, load_master, log_commit
+from filingforge.jobs.loading import CommitListener, load_delivery, load_masters, log_commit
 from filingforge.jobs.publishing import publish, table_sizes
 from filingforge.plans.days import plan_days
 from filingforge.plans.filings import plan_filings
@@ -15,7 +15,7 @@ from filingforge.settings import DEFAULT_RUN, UNCAPPED_RUN, RunSettings
 from filingforge.sources.archives import read_archives
 from filingforge.sources.filing_lists import read_filing_lists
 from filingforge.sources.landing import Landing, read_landing
-from filingforge.sources.tables import working_copy
+from filingforge.sources.tables import read_table, working_copy
 from filingforge.store.layout import SOURCE_TABLES, Store
 
 logger = logging.getLogger(__name__)
@@ -34,9 +34,7 @@ def refresh(store: Store, landing: Landing, settings: RunSettings, on_commit: Co
     days = plan_days(store.read("fetch_progress"), settings)
     replies = landing.list_replies.join(F.broadcast(days), "fetch_date", "left_semi")
     load_delivery(store, "raw_documents", read_filing_lists(replies), on_commit)
-
-    for kind in MASTER_TABLES:
-        load_master(store, landing.code_lists, kind, on_commit)
+    load_masters(store, landing.code_lists)
 
     filings = plan_filings(store.read("raw_documents"), store.read("financial_fetch_progress"), settings)
     load_delivery(store, "raw_financial_facts", read_archives(landing.fact_archives, filings), on_commit)
@@ -54,3 +52,8 @@ def daily_refresh(spark: SparkSession, folder: str, settings: RunSettings = DEFA
 def first_run_bootstrap(spark: SparkSession, folder: str, settings: RunSettings = UNCAPPED_RUN) -> DataFrame:
     """Fill an empty store with all the history that has landed in ``folder``, in one run."""
     return refresh(working_copy(spark, folder, "doc_types"), read_landing(spark, folder), settings)
+
+
+def table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The sizes of the source tables and ledgers as they are, to set beside those that a run reports."""
+    return table_sizes({name: read_table(spark, folder, name) for name in SOURCE_TABLES}).drop("column_count")

@@ -91,7 +91,7 @@ def link_filers(raw_companies: DataFrame, raw_documents: DataFrame) -> DataFrame
         AND (evidence != 'same_name_no_address' OR (count(place) < count(*) AND min(place) <=> max(place)))"""
     shared = keys.groupBy("evidence", "key").agg(F.min("filer_code").alias("anchor"), F.expr(f"{is_telling} AS telling"))
     shared = materialize(shared.where("telling"))
-    matches = lookup_join(keys, shared, ["evidence", "key"], "inner", spread="filer_code", lookup_rows=shared.count())
+    matches = lookup_join(keys, shared, ["evidence", "key"], "inner", spread="filer_code")
     matches = materialize(matches.select("filer_code", "anchor", "evidence").distinct())
 
     reasons = matches.groupBy("filer_code").agg(F.expr("array_join(sort_array(collect_set(evidence)), ',') AS evidence"))
@@ -101,7 +101,7 @@ def link_filers(raw_companies: DataFrame, raw_documents: DataFrame) -> DataFrame
         F.expr("min(corporate_number) IS DISTINCT FROM max(corporate_number) AS needs_review")
     )
     return (
-        lookup_join(members, conflicts, "body_code", spread="filer_code", lookup_rows=members.count())
+        lookup_join(members, conflicts, "body_code", spread="filer_code")
         .join(reasons, "filer_code")
         .drop("is_corporation", "name", "place")
     )

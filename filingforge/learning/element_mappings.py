@@ -19,7 +19,6 @@ from filingforge.metrics import METRIC_OF_ELEMENT, METRICS, SUMMARY_SUFFIX
 from filingforge.models.facts import with_numbers
 from filingforge.models.results import BASIS_KEY, figures_per_basis
 from filingforge.operators.groups import greatest_per
-from filingforge.operators.lookup import lookup_join
 from filingforge.session import materialize, run_together
 from filingforge.sources.tables import read_table
 
@@ -55,8 +54,9 @@ def _describe_elements(raw_facts: DataFrame) -> DataFrame:
     )
 
 
-def _compare_values(raw_facts: DataFrame, figures: DataFrame, figure_rows: int) -> DataFrame:
+def _compare_values(raw_facts: DataFrame, figures: DataFrame) -> DataFrame:
     """Per unmapped element its ``years`` beside a summary, and per metric how often it is ``present`` and ``equal``."""
+    # Without segments, and with repeats merged, a filing's year has one row per element however large it is.
     is_whole_entity = F.col("context_id").rlike(rf"^[^_]*(_{contexts.COMPANY_ONLY})?\z")
     numbers = (
         with_numbers(raw_facts.where(is_whole_entity & ~F.col("element_id").isin(*METRIC_OF_ELEMENT)))
@@ -68,7 +68,7 @@ def _compare_values(raw_facts: DataFrame, figures: DataFrame, figure_rows: int)
     present = ", ".join(f"'{name}', count({name})" for name in METRICS)
     equal = ", ".join(f"'{name}', count_if(number = {name})" for name in METRICS)
     return (
-        lookup_join(numbers, figures, BASIS_KEY, "inner", spread="element_id", lookup_rows=figure_rows)
+        numbers.join(figures, BASIS_KEY)
         .groupBy("element_id")
         .agg(F.count("*").alias("years"), F.expr(f"map({present}) AS present"), F.expr(f"map({equal}) AS equal"))
     )
@@ -102,7 +102,7 @@ def suggest_metrics(raw_facts: DataFrame, min_score: float = MIN_SCORE) -> DataF
     element = ["element_id", "item_name", "unit_id"]
     candidates = (
         elements.where(~is_mapped)
-        .join(_compare_values(raw_facts, figures, figure_rows), "element_id", "left")
+        .join(_compare_values(raw_facts, figures), "element_id", "left")
         .join(F.broadcast(standards), "unit_id")
         .select("*", "known.*")
         .selectExpr(*element, "metric", *[f"{formula} AS {name}" for name, formula in evidence.items()])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filingforge.models.panel import year_panel
 from filingforge.operators.groups import greatest_per
 from filingforge.operators.neighbours import nearest_neighbours
-from filingforge.session import materialize
+from filingforge.session import materialize, pin_partitions
 from filingforge.sources.tables import read_tables
 
 PROFILE_FIGURES = ["net_sales", "profit", "net_assets", "total_assets"]
@@ -45,7 +45,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     company_count = profiles.count()
     # k-means draws its first centres partition by partition. A layout that follows from the rows alone
     # makes the grouping the same on any cluster.
-    laid_out = materialize(
+    laid_out = pin_partitions(
         profiles.repartition(1 + company_count // PROFILES_PER_PARTITION, "filer_code")
         .sortWithinPartitions("filer_code")
         .withColumn("features", array_to_vector(F.array(*TRAITS)))

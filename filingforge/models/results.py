@@ -20,6 +20,7 @@ from filingforge.metrics import METRIC_OF_ELEMENT, METRICS, SUMMARY_PREFIX, SUMM
 from filingforge.models.documents import latest_listings
 from filingforge.models.facts import with_numbers
 from filingforge.operators.lookup import lookup_join
+from filingforge.session import materialize
 from filingforge.sources.tables import read_table
 
 ALL_METRICS = tuple(METRICS)
@@ -165,7 +166,7 @@ def basis_per_filing(raw_facts: DataFrame) -> DataFrame:
 def flag_picked_rows(raw_facts: DataFrame) -> DataFrame:
     """Every summary fact, with ``is_picked`` telling whether the consolidated-first rule keeps it."""
     rows = with_numbers(summary_rows(raw_facts))
-    bases = rows.groupBy("doc_id").agg(F.max("is_consolidated").alias("has_consolidated"))
+    bases = materialize(rows.groupBy("doc_id").agg(F.max("is_consolidated").alias("has_consolidated")))
     return lookup_join(rows, bases, "doc_id", spread=["element_id", "context_id"]).selectExpr(
         "doc_id", "element_id", "context_id", "unit_id", "numeric_value", "year_offset", "is_consolidated",
         "is_consolidated = has_consolidated AS is_picked",

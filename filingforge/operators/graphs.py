@@ -1,17 +1,21 @@
 """Graph algorithms as repeated joins.
 
 Each needs a number of passes that grows with the logarithm of the longest path, and runs until it is done.
-Every pass is checkpointed and counted; the count decides whether the next join may broadcast.
+Every pass is written to the shared folder, so plans stay short and a lost executor costs one pass at most.
 """
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingforge.operators.lookup import lookup_join
+from filingforge.operators.lookup import fits_broadcast, lookup_join
 from filingforge.session import materialize
 
+# Joins to a broadcast table need no shuffle, so a pass over a small graph makes several for the price of one.
+BROADCAST_HOPS = 5
+
 
 def chain_roots(parents: DataFrame) -> DataFrame:
     """Follow each ``node`` through ``parent`` for as long as the parent is a node too.
@@ -19,36 +23,35 @@ def chain_roots(parents: DataFrame) -> DataFrame:
     Returns ``node``, ``root``, ``depth`` and ``is_broken``, which tells that the root names a parent that
     is not there. The last three are null for a node whose chain runs into a loop.
 
-    Nodes jump to their ancestor's ancestor, doubling the distance covered in each pass. Depths along a
-    chain have no gaps, so once a pass brings no node to a root, only loops are left.
+    Nodes jump to their ancestor's ancestor, which at least doubles the distance covered in each pass.
+    Depths along a chain have no gaps, so once no finished walk is nearly that long, only loops are left.
     """
     parents = materialize(parents)
-    node_count = parents.count()
-    children = lookup_join(
-        parents.where("parent IS NOT NULL"),
-        parents.selectExpr("node AS parent", "parent IS NULL AS parent_is_root"),
-        "parent",
-        spread="node",
-        lookup_rows=node_count,
-    )
+    as_parents = parents.selectExpr("node AS parent", "parent IS NULL AS parent_is_root")
+    children = lookup_join(parents.where("parent IS NOT NULL"), as_parents, "parent", spread="node")
     # is_broken stays null until a root is reached. Nodes without a parent, the great majority, take no part.
-    walks = materialize(
-        children.selectExpr(
-            "node",
-            "if(parent_is_root IS NULL, node, parent) AS root",
-            "if(parent_is_root IS NULL, 0L, 1L) AS depth",
-            "CASE WHEN parent_is_root IS NULL THEN true WHEN parent_is_root THEN false END AS is_broken",
-        )
+    first_steps = children.selectExpr(
+        "node",
+        "if(parent_is_root IS NULL, node, parent) AS root",
+        "if(parent_is_root IS NULL, 0L, 1L) AS depth",
+        "CASE WHEN parent_is_root IS NULL THEN true WHEN parent_is_root THEN false END AS is_broken",
     )
-    arrived_before = 0
+    walks, reach = materialize(first_steps), 1
     while True:
-        walk_count, arrived = walks.agg(F.count("*"), F.count("is_broken")).first()
-        if arrived in (walk_count, arrived_before):
+        unfinished, longest = walks.selectExpr("count_if(is_broken IS NULL)", "max(nvl2(is_broken, depth, -1))").first()
+        if not unfinished or longest < reach - 1:
             break
-        onward = walks.toDF("root", "next_root", "next_depth", "next_is_broken")
-        jumped = lookup_join(walks.where("is_broken IS NULL"), onward, "root", spread="node", lookup_rows=walk_count)
-        advanced = jumped.selectExpr("node", "next_root", "depth + next_depth", "next_is_broken")
-        walks, arrived_before = materialize(walks.where("is_broken IS NOT NULL").union(advanced)), arrived
+        onward = walks.toDF("via", "next_root", "next_depth", "next_is_broken")
+        walking, hops = walks.where("is_broken IS NULL"), BROADCAST_HOPS if fits_broadcast(onward) else 1
+        for _ in range(hops):
+            departing = walking.selectExpr("*", "nvl2(is_broken, NULL, root) AS via")
+            walking = lookup_join(departing, onward, "via", spread="node").selectExpr(
+                "node",
+                "coalesce(next_root, root) AS root",
+                "depth + coalesce(next_depth, 0) AS depth",
+                "coalesce(next_is_broken, is_broken) AS is_broken",
+            )
+        walks, reach = materialize(walks.where("is_broken IS NOT NULL").union(walking)), reach * (hops + 1)
 
     ends = walks.selectExpr("node", "nvl2(is_broken, root, NULL)", "nvl2(is_broken, depth, NULL)", "is_broken")
     roots = parents.where("parent IS NULL").selectExpr("node", "node AS root", "0L AS depth", "false AS is_broken")
@@ -65,36 +68,41 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
 
 
+def _renamed(named: DataFrame, names: DataFrame) -> DataFrame:
+    """Give each node of ``named`` the name that ``names`` has for its present one, if any."""
+    followed = lookup_join(named, names.toDF("name", "next_name"), "name", spread="node")
+    return followed.selectExpr("node", "coalesce(next_name, name) AS name")
+
+
+def _draw_names(links: DataFrame, seed: int) -> DataFrame:
+    """Name each node after the first, in a hash order, of itself and its neighbours, or after that one's name."""
+    closed = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+    first = F.expr(f"min(struct(xxhash64(neighbour, {seed}), neighbour)).neighbour AS name")
+    names = closed.groupBy("node").agg(first)
+    return materialize(reduce(_renamed, [names] * BROADCAST_HOPS) if fits_broadcast(names) else names)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Group the nodes of ``undirected`` links: ``node``, ``component`` (its least node) and ``size``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node takes the name
-    of the first node, in a fresh hash order, among itself and its neighbours. Nodes of one name merge, which
-    shrinks the graph by a constant factor on average, and a hub with all its leaves goes in a few passes.
+    of a node nearby and nodes of one name merge, which shrinks the graph by a constant factor on average.
+    A name never leaves its component, so when no link is left the names identify the components.
     """
-    remaining = materialize(links)
-    link_count = remaining.count()
-    renamings = []
+    labels = None
     for seed in count():
-        closed = remaining.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        first = F.expr(f"min(struct(xxhash64(neighbour, {seed}), neighbour)).neighbour AS name")
-        names, node_bound = materialize(closed.groupBy("node").agg(first)), 2 * link_count
-        renamings.append((names, node_bound))
-        half = lookup_join(remaining, names.toDF("a", "new_a"), "a", spread="b", lookup_rows=node_bound)
-        renamed = lookup_join(half, names.toDF("b", "new_b"), "b", spread="a", lookup_rows=node_bound)
-        remaining = materialize(undirected(renamed.select("new_a", "new_b")))
-        link_count = remaining.count()
-        if link_count == 0:
+        names = _draw_names(links, seed)
+        labels = names if labels is None else _renamed(labels, names)
+        if seed and not fits_broadcast(names):
+            labels = materialize(labels)
+        half = lookup_join(links, names.toDF("a", "new_a"), "a", spread="b")
+        whole = lookup_join(half, names.toDF("b", "new_b"), "b", spread="a")
+        links = materialize(undirected(whole.select("new_a", "new_b")))
+        if links.isEmpty():
             break
-
-    # A name never leaves its component, so the last name that a node's name was given identifies the component.
-    final, final_bound = renamings.pop()
-    for names, node_bound in reversed(renamings):
-        followed = lookup_join(names, final.toDF("name", "later_name"), "name", spread="node", lookup_rows=final_bound)
-        final = materialize(followed.selectExpr("node", "coalesce(later_name, name) AS name"))
-        final_bound = node_bound
-    components = final.groupBy("name").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup_join(final, components, "name", spread="node", lookup_rows=final_bound).drop("name")
+    labels = materialize(labels)
+    components = labels.groupBy("name").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup_join(labels, components, "name", spread="node").drop("name")
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -106,12 +114,11 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     steps = edges.toDF("source", "target").where("source != target").distinct()
     known, reach = materialize(steps.withColumn("depth", F.lit(1))), 1
     while True:
-        pair_count, longest = known.agg(F.count("*"), F.max("depth")).first()
-        if longest != reach:
-            return known
         frontier = known.where(F.col("depth") == reach).selectExpr("source", "target AS via")
+        if frontier.isEmpty():
+            return known
         onward = known.toDF("via", "target", "depth")
-        extended = lookup_join(frontier, onward, "via", "inner", spread="source", lookup_rows=pair_count)
+        extended = lookup_join(frontier, onward, "via", "inner", spread="source")
         longer = extended.where("source != target").selectExpr("source", "target", f"depth + {reach} AS depth")
         known = materialize(known.union(longer).groupBy("source", "target").agg(F.min("depth").alias("depth")))
         reach *= 2

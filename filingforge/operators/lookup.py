@@ -12,20 +12,13 @@ ROWS_PER_SLICE = 50_000
 # part in MAX_HOT_KEYS of the rows and is joined in one piece.
 MAX_HOT_KEYS = 10_000
 MAX_SLICES = 50_000
-BYTES_PER_CELL = 32
 
 _SLICES, _SALT = "_slices", "_salt"
 
 
-def fits_broadcast(rows: DataFrame, row_count: int | None = None) -> bool:
-    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    The size is Spark's estimate from the files behind ``rows``, or follows from ``row_count`` for a
-    table of codes and numbers that the caller has counted.
-    """
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the files behind ``rows`` put it within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if row_count is not None:
-        return row_count * len(rows.columns) * BYTES_PER_CELL <= limit
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
@@ -37,7 +30,6 @@ def lookup_join(
     *,
     spread: str | Sequence[str],
     where: Column | None = None,
-    lookup_rows: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table with one or a few rows per key.
 
@@ -52,10 +44,9 @@ def lookup_join(
             sends each row to the same place. Exact copies share a slice, which adaptive execution can
             split, since the salt makes both sides plain shuffles.
         where: a further join condition.
-        lookup_rows: the number of lookup rows, if it is known.
     """
     keys = _as_list(on)
-    if fits_broadcast(lookup, lookup_rows):
+    if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     else:
         rows, lookup = _salted(rows, lookup, keys, _as_list(spread))

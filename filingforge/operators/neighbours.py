@@ -76,8 +76,7 @@ def nearest_neighbours(points: DataFrame, coordinates: Sequence[str], count: int
     for level in range(levels - 1, 0, -1):
         boxes = targets.groupBy(F.expr(f"place DIV {FAN_OUT**level} AS inner_box")).agg(*corners)
         boxes = boxes.withColumn("box", F.expr(f"inner_box DIV {FAN_OUT}"))
-        box_count = 1 + total // FAN_OUT**level
-        reached = lookup_join(visits, boxes, "box", "inner", spread="id", where=reaches_box, lookup_rows=box_count)
+        reached = lookup_join(visits, boxes, "box", "inner", spread="id", where=reaches_box)
         visits = materialize(reached.selectExpr(*seeker, "inner_box AS box"))
 
     gap = _squared_gap(coordinates, "at_", "at_")
@@ -85,7 +84,7 @@ def nearest_neighbours(points: DataFrame, coordinates: Sequence[str], count: int
         f"place DIV {FAN_OUT} AS box", "id AS neighbour", *[f"{name} AS at_{name}" for name in coordinates]
     )
     is_closer = F.expr(f"{gap} < radius AND neighbour != id")
-    inside = lookup_join(visits, leaves, "box", "inner", spread="id", where=is_closer, lookup_rows=total)
+    inside = lookup_join(visits, leaves, "box", "inner", spread="id", where=is_closer)
     on_rim = answers.selectExpr("id", "inline(filter(nearest, p -> p.gap = radius))")
     found = inside.selectExpr("id", f"{gap} AS gap", "neighbour").unionByName(on_rim)
     ranked = top_per(found, ["id"], ["gap", "neighbour"], count)

@@ -99,7 +99,7 @@ def last_known(name: str) -> Measure:
 def in_order(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], **measures: Measure) -> DataFrame:
     """Add one column per measure, taken over the groups ``by`` in ``order``.
 
-    An empty ``by`` makes the whole table one group. ``rows`` is computed at once and checkpointed, which
+    An empty ``by`` makes the whole table one group. ``rows`` is computed and written at once, which
     pins the slices for the steps that follow.
     """
     sliced = materialize(

@@ -7,7 +7,7 @@ from filingforge.codes import ANNUAL_REPORT
 from filingforge.metrics import METRIC_OF_ELEMENT, METRICS
 from filingforge.models.documents import latest_listings
 from filingforge.models.facts import with_numbers
-from filingforge.models.results import BASIS_KEY, business_results, key_figures, summary_rows
+from filingforge.models.results import BASIS_KEY, business_results, key_figures, summary_rows, trace_metrics
 from filingforge.operators.lookup import lookup_join
 from filingforge.plans.filings import has_wanted_archive
 from filingforge.sources.tables import read_table, read_tables
@@ -69,6 +69,16 @@ def ignored_summary_elements(raw_facts: DataFrame) -> DataFrame:
     )
 
 
+def standards_used(traced: DataFrame) -> DataFrame:
+    """Per metric of ``trace_metrics``, its figures by standard, and those for which both elements had a value."""
+    return traced.groupBy("metric").agg(
+        F.expr("count(*) AS figure_count"),
+        F.expr("count_if(is_ifrs) AS ifrs_count"),
+        F.expr("count(overridden_value) AS both_count"),
+        F.expr("count_if(overridden_value != metric_value) AS differing_count"),
+    )
+
+
 def backfill_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many annual reports of each submission year have their facts loaded."""
     return loading_progress(*read_tables(spark, folder, "raw_documents", "financial_fetch_progress"))
@@ -82,3 +92,8 @@ def metric_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def unmapped_summary_elements(spark: SparkSession, folder: str) -> DataFrame:
     """The summary elements that the metric map ignores, to show where it should be extended."""
     return ignored_summary_elements(read_table(spark, folder, "raw_financial_facts"))
+
+
+def gaap_precedence(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each metric comes from IFRS, and how often the choice between the standards changes it."""
+    return standards_used(trace_metrics(read_table(spark, folder, "raw_financial_facts")))

@@ -7,6 +7,8 @@ from filingforge.metrics import METRICS
 from filingforge.models.facts import with_numbers
 from filingforge.models.results import summary_rows, trace_metrics
 from filingforge.models.statements import wide_statements
+from filingforge.operators.lookup import lookup_join
+from filingforge.session import materialize
 from filingforge.sources.tables import read_table
 
 # Amounts that both the summary and the statements give, and that move little from year to year.
@@ -16,10 +18,17 @@ MIN_YEARS_FOR_SCALE = 3
 
 
 def contradictions(raw_facts: DataFrame) -> DataFrame:
-    """Facts that one filing reports with two or more different numbers in the same context and unit."""
-    numbers = with_numbers(raw_facts).where("element_id IS NOT NULL AND context_id IS NOT NULL")
+    """Facts that one filing reports with two or more different numbers in the same context and unit.
+
+    Nearly every key occurs once. A first pass shuffles only a hash of each key to find the others, and only
+    those rows are parsed and grouped exactly. A collision adds a candidate but cannot change the result.
+    """
+    key = ["doc_id", "element_id", "context_id", "unit_id"]
+    facts = raw_facts.where("element_id IS NOT NULL AND context_id IS NOT NULL").withColumn("hash", F.xxhash64(*key))
+    repeated = materialize(facts.groupBy("hash").count().where("count > 1").select("hash"))
     return (
-        numbers.groupBy("doc_id", "element_id", "context_id", "unit_id")
+        with_numbers(lookup_join(facts, repeated, "hash", "left_semi", spread="row_seq"))
+        .groupBy(*key)
         .agg(
             F.count("numeric_value").alias("fact_count"),
             F.count_distinct("numeric_value").alias("value_count"),

@@ -111,19 +111,14 @@ def estimate_cardinalities(raw_facts: DataFrame, raw_documents: DataFrame) -> Da
         )
     )
     sketches = ["filing", "filer", "element", "context"]
-    years = per_year.selectExpr(
-        "'year' AS level",
-        "period_year",
-        "fact_count",
-        *[f"hll_sketch_estimate({name}) AS {name}_estimate" for name in sketches],
-    )
     total = per_year.selectExpr(
-        "'total'",
-        "NULL",
-        "coalesce(sum(fact_count), 0)",
-        *[f"hll_sketch_estimate(hll_union_agg({name}))" for name in sketches],
+        "'total'", "NULL", "coalesce(sum(fact_count), 0)", *[f"hll_union_agg({name})" for name in sketches]
     )
-    return years.union(total)
+    # A sketch that was never merged refines its estimate by the order in which it saw the values. Merged
+    # with itself it forgets that order, so the same values always give the same estimate.
+    estimates = [f"hll_sketch_estimate(hll_union({name}, {name})) AS {name}_estimate" for name in sketches]
+    levels = per_year.selectExpr("'year' AS level", "*").union(total)
+    return levels.selectExpr("level", "period_year", "fact_count", *estimates)
 
 
 def element_dictionary(spark: SparkSession, folder: str) -> DataFrame:

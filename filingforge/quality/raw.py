@@ -10,11 +10,13 @@ from filingforge.functions.parsing import parse_decimal, parse_integer
 from filingforge.models.documents import parsed_listing_columns
 from filingforge.operators.groups import most_frequent
 from filingforge.schemas import RAW_SCHEMAS
-from filingforge.sources.archives import inspect_archives
+from filingforge.session import materialize
+from filingforge.sources.archives import FACT_TABLES, form_code, inspect_archives
 from filingforge.sources.code_lists import LIST_LAYOUTS, inspect_code_lists
 from filingforge.sources.filing_lists import inspect_pages
 from filingforge.sources.landing import Landing, read_landing
 from filingforge.sources.tables import read_table, read_tables
+from filingforge.sources.zipped_tables import unpack_zips
 
 # For each table, its columns that hold a code and the table whose first column should have that code.
 FOREIGN_KEYS = {
@@ -90,6 +92,16 @@ def audit_files(landing: Landing) -> DataFrame:
     return reduce(DataFrame.unionByName, judged)
 
 
+def list_archive_tables(archives: DataFrame) -> DataFrame:
+    """Each table with records in the readable archives, with the form code that its facts would get."""
+    readable = materialize(inspect_archives(archives)).where("record_count > 0")
+    return (
+        unpack_zips(archives.join(readable, "archive_id", "left_semi"), FACT_TABLES._replace(columns=()))
+        .groupBy("archive_id", "doc_id", "member", form_code("member").alias("csv_type"))
+        .agg(F.count("*").alias("record_count"))
+    )
+
+
 def reconcile(ledger: DataFrame, rows: DataFrame, key: str, recorded: str) -> DataFrame:
     """The values of ``key`` whose count in the ledger column ``recorded`` is not their number of ``rows``."""
     problem = """CASE WHEN recorded_rows IS NULL THEN 'unrecorded'
@@ -141,6 +153,11 @@ def landing_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit_files(read_landing(spark, folder))
 
 
+def archive_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The tables inside the landed archives. Two of one form in an archive will share their record numbers."""
+    return list_archive_tables(read_table(spark, folder, "fact_archives"))
+
+
 def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The days and filings whose ledger entry disagrees with the rows stored."""
     days = reconcile(*read_tables(spark, folder, "fetch_progress", "raw_documents"), "fetch_date", "doc_count")

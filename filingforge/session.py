@@ -15,6 +15,11 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 shuffle partitions Spark reports average block sizes, which would hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # The streams keep state for every filing ever seen, which must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A refresh has more code-generated stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -28,6 +33,11 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. Asking for it outright keeps Spark from merging small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -51,7 +61,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that later steps survive a lost executor."""
+    """Compute ``rows`` once into a table in the shared folder, so that later steps survive a lost executor.
+
+    A written table tells the planner its true size. ``checkpoint()`` would keep the old plan's estimates
+    and constraints, which grow exponentially in a loop.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def pin_partitions(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows`` into the shared folder, keeping each partition and its order as they are."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

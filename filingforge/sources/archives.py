@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingforge.operators.groups import greatest_per
+from filingforge.operators.lookup import lookup_join
 from filingforge.schemas import FACT_CELLS, RAW_SCHEMAS
 from filingforge.session import materialize
 from filingforge.sources.delivery import Delivery, unreadable_files
@@ -60,7 +61,7 @@ def read_archives(archives: DataFrame, filings: DataFrame | None = None) -> Deli
 
     Every archive is read through first, so that no row of one that breaks half way is ever written.
     """
-    wanted = archives if filings is None else archives.join(filings, "doc_id", "left_semi")
+    wanted = archives if filings is None else lookup_join(archives, filings, "doc_id", "left_semi", spread="archive_id")
     inspected = materialize(inspect_archives(wanted))
     chosen = materialize(latest_readable_archives(inspected))
     return Delivery(fact_rows(archives, chosen), chosen, unreadable_archives(inspected))

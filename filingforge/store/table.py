@@ -117,6 +117,8 @@ class Table:
             raise ValueError(f"{self.path} has no key and can only be replaced whole")
         last_started = max((int(name.partition(".")[0]) for name in self._entries()), default=0)
         load = Load(last_started + 1, kind)
+        # A second writer that picked the same number fails here, before it can mix its files with ours.
+        files.create_marker(self.spark, self._folder(load, "_claimed"))
 
         def write(part: str) -> None:
             rows = parts[part] if kind == "full" else parts[part].withColumn(_LOAD, F.lit(load.number))

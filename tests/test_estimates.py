@@ -3,8 +3,9 @@
 import math
 
 from filingforge.crosscheck import sql_for
-from filingforge.quality.profiles import approx_element_quantiles, approx_fact_cardinalities
-from tests.support.compare import rows_of, run_sql, tuples
+from filingforge.quality.profiles import approx_element_quantiles, approx_fact_cardinalities, estimate_cardinalities
+from filingforge.sources.tables import read_tables
+from tests.support.compare import assert_same_rows, rows_of, run_sql, tuples
 
 
 def check_quantiles(spark, folder):
@@ -48,3 +49,10 @@ def test_quantiles(spark, large_sample, awkward, empty):
 def test_cardinalities(spark, large_sample, awkward, empty):
     for folder in (large_sample, awkward, empty):
         check_cardinalities(spark, folder)
+
+
+def test_repeating_or_reordering_rows_does_not_change_an_estimate(spark, as_if_large, large_sample):
+    facts, listings = read_tables(spark, large_sample, "raw_financial_facts", "raw_documents")
+    doubled = facts.union(facts).repartition(13, "row_seq").sortWithinPartitions("value")
+    once = estimate_cardinalities(facts, listings)
+    assert_same_rows(estimate_cardinalities(doubled, listings), once.withColumn("fact_count", 2 * once.fact_count))

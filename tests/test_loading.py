@@ -7,7 +7,7 @@ import pytest
 from filingforge.crosscheck import sql_for
 from filingforge.jobs import changes, incremental, loading
 from filingforge.models.results import business_results
-from filingforge.quality.raw import landing_audit
+from filingforge.quality.raw import archive_tables, landing_audit
 from filingforge.schemas import COMPANY_CELLS, LISTING_KEYS
 from filingforge.sources.archives import read_archives
 from filingforge.sources.filing_lists import read_filing_lists
@@ -63,6 +63,16 @@ def test_landing_audit(spark, folder):
     assert_same_rows(landing_audit(spark, folder), expected)
 
 
+def test_archive_tables_add_up_to_the_facts_of_each_form(spark, folder):
+    expected = [
+        (file["archive_id"], *key, len(rows))
+        for file in read_folder(folder)["fact_archives"]
+        for key, rows in grouped(brute_force.archive_facts(file) or [], "doc_id", "csv_type").items()
+    ]
+    per_form = archive_tables(spark, folder).groupBy("archive_id", "doc_id", "csv_type").sum("record_count")
+    assert_same_rows(per_form, expected)
+
+
 def test_master_changes(spark, folder):
     tables = read_folder(folder)
     old, new = (grouped(side["raw_companies"], "filer_code") for side in (tables, load_everything(tables)))

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from filingforge.operators import neighbours, ordered
+from filingforge.operators import graphs, neighbours, ordered
 from filingforge.operators.graphs import chain_roots, connected_components, shortest_paths, undirected
 from filingforge.operators.lookup import fits_broadcast, lookup_join
 from tests.support.compare import assert_same_rows, rows_of
@@ -48,7 +48,6 @@ def test_salted_lookup_spreads_hot_and_null_keys(spark, as_if_large, skewed):
 
 def test_broadcast_needs_a_small_size(spark):
     assert fits_broadcast(spark.range(10)) and not fits_broadcast(spark.range(10**9))
-    assert not fits_broadcast(spark.range(10), row_count=10**9)
 
 
 @pytest.mark.parametrize("by", [["key"], []])
@@ -84,7 +83,9 @@ def test_middle_rows_give_the_exact_median(spark, as_if_large, skewed):
     assert_same_rows(flagged.where("is_middle").groupBy("key").avg("value"), expected.items())
 
 
-def test_chain_roots_of_long_chains_and_loops(spark):
+@pytest.mark.parametrize("hops", [1, 5])
+def test_chain_roots_of_long_chains_and_loops(spark, monkeypatch, hops):
+    monkeypatch.setattr(graphs, "BROADCAST_HOPS", hops)
     parents = {f"c{n}": f"c{n - 1}" for n in range(1, 300)} | {f"b{n}": f"b{n - 1}" for n in range(40)}
     parents |= {"c0": None, "self": "self", "x": "y", "y": "z", "z": "x", "tail": "x", "alone": None}
     expected = [(f"c{n}", "c0", n, False) for n in range(300)] + [(f"b{n}", "b0", n, True) for n in range(40)]
@@ -92,6 +93,13 @@ def test_chain_roots_of_long_chains_and_loops(spark):
     assert_same_rows(chain_roots(table(spark, parents.items(), "node", "parent")), expected)
 
 
+@pytest.mark.parametrize("length", [1, 2, 6, 7])
+def test_a_broken_chain_beside_a_loop_is_followed_to_its_end(spark, length):
+    parents = [(f"b{n}", f"b{n - 1}") for n in range(length)] + [("self", "self")]
+    expected = [(f"b{n}", "b0", n, True) for n in range(length)] + [("self", None, None, None)]
+    assert_same_rows(chain_roots(table(spark, parents, "node", "parent")), expected)
+
+
 def test_components_of_a_long_path_a_hub_and_a_pair(spark):
     path = [(f"p{n:03}", f"p{n + 1:03}") for n in range(200)]
     hub = [(f"leaf{n:03}", "the hub") for n in range(300)]

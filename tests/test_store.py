@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from filingforge.schemas import BIGINT, schema_of
 from filingforge.session import scratch_folder, shared_folder
 from filingforge.sources.tables import SourceError, read_doc_types, read_table, working_copy
+from filingforge.store import files
 from filingforge.store.table import Table
 from tests.support.builders import arrow_table
 from tests.support.compare import assert_same_rows, rows_of
@@ -71,6 +72,14 @@ def test_readers_keep_their_snapshot_and_no_file_is_removed(spark, tmp_path):
     ]
 
 
+def test_of_two_writers_that_pick_one_number_the_second_writes_nothing(spark, tmp_path, monkeypatch):
+    table = new_table(spark, tmp_path, [("a", 1)])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="already exists"):
+        patch.setattr(files, "list_names", lambda *_: [])
+        table.overwrite(frame(spark, [("b", 2)]))
+    assert_same_rows(table.read(), [("a", 1)])
+
+
 def test_rows_without_a_column_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="value"):
         Table(spark, str(tmp_path), SCHEMA).overwrite(frame(spark, []).drop("value"))

@@ -1,5 +1,6 @@
 """Streams give the batch results whatever the order and batching, and after crashing in mid-batch."""
 
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -25,7 +26,7 @@ def run_with_crash(monkeypatch):
 
         def commit_and_crash(spark, path):
             commit(spark, path)
-            commits.extend([path] if f"/{table_name}/" in path else [])
+            commits.extend([path] if Path(path).parent.name == table_name else [])
             if commits[1:] == [path]:
                 raise OSError("simulated power cut")
 

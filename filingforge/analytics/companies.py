@@ -39,6 +39,9 @@ def growth_rates(panel: DataFrame) -> DataFrame:
     def sales_before(count: int) -> Column:
         return F.max(sales).over(years.rangeBetween(-count, -count))
 
+    def yearly_growth(span: int) -> Column:
+        return (sales.cast("double") / sales_before(span)) ** (1 / span) - 1
+
     last_year_without_rise = F.max(F.when(~F.col("has_risen"), F.col("fiscal_year"))).over(years)
     return (
         panel.where(sales > 0)
@@ -46,8 +49,8 @@ def growth_rates(panel: DataFrame) -> DataFrame:
             "filer_code",
             "fiscal_year",
             sales,
-            (sales.cast("double") / sales_before(1) - 1).alias("growth"),
-            ((sales.cast("double") / sales_before(COMPOUND_YEARS)) ** (1 / COMPOUND_YEARS) - 1).alias("compound_growth"),
+            yearly_growth(1).alias("growth"),
+            yearly_growth(COMPOUND_YEARS).alias("compound_growth"),
             F.coalesce(sales > sales_before(1), F.lit(False)).alias("has_risen"),
         )
         .withColumn("rising_years", (F.col("fiscal_year") - last_year_without_rise).cast("int"))
@@ -69,7 +72,7 @@ def find_restatements(raw_facts: DataFrame, raw_documents: DataFrame) -> DataFra
         with_fiscal_year(key_figures(raw_facts).join(company_reports(raw_documents), "doc_id"))
         .groupBy("filer_code", "fiscal_year")
         .agg(F.array(*map(span, METRICS)).alias("spans"))
-        .selectExpr("filer_code", "fiscal_year", "inline(filter(spans, span -> span.oldest.value != span.newest.value))")
+        .selectExpr("filer_code", "fiscal_year", "inline(filter(spans, s -> s.oldest.value != s.newest.value))")
         .selectExpr(
             "filer_code",
             "fiscal_year",

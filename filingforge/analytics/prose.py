@@ -15,7 +15,7 @@ from filingforge.sources.tables import read_tables
 
 PROSE_SUFFIX = "TextBlock"
 RISK_SECTION = "jpcrp_cor:BusinessRisksTextBlock"
-BLANKS = r" \t\r\n　"
+BLANKS = r" \t\r\n\u3000"
 
 
 def count_mentions(raw_facts: DataFrame, raw_documents: DataFrame, terms: Sequence[str]) -> DataFrame:
@@ -24,18 +24,20 @@ def count_mentions(raw_facts: DataFrame, raw_documents: DataFrame, terms: Sequen
     Texts are searched where they are read. A text that a filing repeats is recognised by its SHA-256
     digest, so only digests and counts are shuffled.
     """
-    section = ["doc_id", "element_id", "term"]
-    hits = (
+    key = ["doc_id", "element_id", "term"]
+    occurrences = "(octet_length(text) - octet_length(replace(text, needle))) DIV octet_length(needle)"
+    counts = (
         raw_facts.where(F.col("element_id").endswith(PROSE_SUFFIX) & F.col("value").isNotNull())
-        .select("doc_id", "element_id", F.expr("unhex(sha2(value, 256)) AS digest"), nfkc("value", True).alias("text"))
+        .withColumns({"digest": F.unhex(F.sha2("value", 256)), "text": nfkc("value", lower=True)})
         .select("*", F.inline(search_terms(terms)))
-        .withColumn("hits", F.expr("(octet_length(text) - octet_length(replace(text, needle))) DIV octet_length(needle)"))
         .where("contains(text, needle)")
+        .selectExpr(*key, "digest", f"{occurrences} AS hits")
+        .distinct()
+        .groupBy(*key)
+        .agg(F.sum("hits").alias("hit_count"))
     )
-    counts = hits.select(*section, "digest", "hits").distinct().groupBy(*section).agg(F.sum("hits").alias("hit_count"))
-    return with_filing(counts, raw_documents, ["filer_code", "period_end"], spread="element_id").select(
-        *section, "filer_code", "period_end", "hit_count"
-    )
+    described = with_filing(counts, raw_documents, ["filer_code", "period_end"], spread="element_id", costly=True)
+    return described.select(*key, "filer_code", "period_end", "hit_count")
 
 
 def compare_sections(raw_facts: DataFrame, raw_documents: DataFrame, element_id: str) -> DataFrame:

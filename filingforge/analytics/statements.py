@@ -19,9 +19,9 @@ from filingforge.sources.tables import read_tables
 EXACT_SUM_BOUND = 10**24
 
 
-def rank_facts(raw_facts: DataFrame, raw_documents: DataFrame, element_id: str, context_id: str, count: int) -> DataFrame:
+def rank_facts(raw_facts: DataFrame, raw_documents: DataFrame, element: str, context: str, count: int) -> DataFrame:
     """The ``count`` largest facts of one element in one context. Only the winners' listings are looked up."""
-    facts = raw_facts.where((F.col("element_id") == element_id) & (F.col("context_id") == context_id))
+    facts = raw_facts.where((F.col("element_id") == element) & (F.col("context_id") == context))
     numbers = with_numbers(facts).select("doc_id", "numeric_value")
     winners = materialize(top(numbers, [F.desc_nulls_last("numeric_value"), "doc_id"], count))
     listings = lookup_join(raw_documents, winners.select("doc_id"), "doc_id", "left_semi", spread="fetch_date")
@@ -32,14 +32,14 @@ def rank_facts(raw_facts: DataFrame, raw_documents: DataFrame, element_id: str,
 def split_sales_by_segment(raw_facts: DataFrame, raw_documents: DataFrame) -> DataFrame:
     """The reported year's sales per filing, basis and segment, with each segment's share and rank."""
     basis = ["doc_id", "is_consolidated"]
-    is_member_sales = (F.col("element_id") == NET_SALES) & contexts.is_current_year() & F.col("context_id").contains("_")
+    has_members = contexts.is_current_year() & F.col("context_id").contains("_")
     sales = (
-        with_numbers(raw_facts.where(is_member_sales))
+        with_numbers(raw_facts.where((F.col("element_id") == NET_SALES) & has_members))
         .groupBy("doc_id", contexts.is_consolidated().alias("is_consolidated"), contexts.segment().alias("segment"))
         .agg(F.max("numeric_value").alias("net_sales"))
         .dropna()
     )
-    parts = with_filing(sales, raw_documents, ["filer_code"], spread="segment").selectExpr(
+    parts = with_filing(sales, raw_documents, ["filer_code"], spread="segment", costly=True).selectExpr(
         "*",
         f"if(abs(net_sales) < {EXACT_SUM_BOUND}, net_sales, 0) AS ordinary",
         f"if(abs(net_sales) < {EXACT_SUM_BOUND}, 0, double(net_sales)) AS extreme",

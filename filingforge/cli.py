@@ -21,7 +21,7 @@ from filingforge.sources.landing import read_landing
 from filingforge.sources.tables import import_tables, read_doc_types
 from filingforge.store.layout import SOURCE_TABLES, STORED_SCHEMAS, Store
 from filingforge.streaming.loading import start_archive_loading, start_list_loading
-from filingforge.streaming.runner import stream_table
+from filingforge.streaming.runner import stream_landing
 
 SHOWN_ROWS = 50
 
@@ -47,14 +47,14 @@ def _plan(store: Store, options: argparse.Namespace) -> DataFrame:
     return _PLANS[options.what](store.spark, store.root, _settings(options))
 
 
-def _refresh(store: Store, options: argparse.Namespace) -> DataFrame:
+def _refresh(store: Store, options: argparse.Namespace) -> None:
     """Load the planned landed files and rebuild the published tables."""
-    return refresh(store, read_landing(store.spark, options.landing), _settings(options))
+    refresh(store, read_landing(store.spark, options.landing), _settings(options), options.incremental)
 
 
 def _stream(store: Store, options: argparse.Namespace) -> None:
     """Load lists or archives as they land, without a plan."""
-    landed = stream_table(store.spark, options.landing, options.what, options.files_per_batch)
+    landed = stream_landing(store.spark, options.landing, options.what, options.files_per_batch)
     _STREAMS[options.what](store, landed, options.interval).awaitTermination()
 
 
@@ -107,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--output", help=f"write the result to this new Parquet folder; by default {SHOWN_ROWS} rows show")
+    result.add_argument("--output", help=f"a new Parquet folder for the result; without one, {SHOWN_ROWS} rows show")
     run = argparse.ArgumentParser(add_help=False)
     run.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     run.add_argument("--start-date", type=date.fromisoformat, default=DEFAULT_RUN.start_date)
@@ -125,7 +125,9 @@ def _parser() -> argparse.ArgumentParser:
     argument("doc_types", help="a CSV file with the header doc_type_code,doc_type_name")
     argument("--import-from", help="a folder with raw tables and ledgers as NAME.parquet")
     command(_plan, run, result)("what", choices=_PLANS)
-    command(_refresh, run, result)("landing", help="the folder of downloads")
+    argument = command(_refresh, run)
+    argument("landing", help="the folder of downloads")
+    argument("--incremental", action="store_true", help="compute key figures from the new archives only")
     argument = command(_stream)
     argument("landing", help="the folder of downloads")
     argument("what", choices=_STREAMS)

@@ -49,7 +49,8 @@ def _fact_fill_counts(sources: Tables) -> DataFrame:
     """Count per filing and join the filings afterwards, so that no fact is shuffled."""
     columns = PUBLISHED["stg_financial_facts"].schema.names
     own_counts = [F.count(name).alias(f"filled_{name}") for name in columns if name not in FACT_FILING_COLUMNS]
-    per_filing = with_numbers(sources["raw_financial_facts"]).groupBy("doc_id").agg(F.count("*").alias("n"), *own_counts)
+    facts = with_numbers(sources["raw_financial_facts"])
+    per_filing = facts.groupBy("doc_id").agg(F.count("*").alias("n"), *own_counts)
     filled = [
         f"sum(n) FILTER (WHERE {name} IS NOT NULL)" if name in FACT_FILING_COLUMNS else f"sum(filled_{name})"
         for name in columns

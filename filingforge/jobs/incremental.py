@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingforge.models.results import business_results
+from filingforge.models.results import ALL_METRICS, RESULT_KEY, business_results, key_figures, with_filing_keys
 from filingforge.operators.lookup import lookup_join
 from filingforge.session import materialize, run_together
 from filingforge.sources.archives import read_archives
@@ -13,8 +13,6 @@ from filingforge.sources.tables import read_tables
 from filingforge.store.layout import Store
 from filingforge.store.table import Table
 
-RESULT_KEY = ["doc_id", "year_offset"]
-
 
 def result_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row per filing and year that differs, with both sides as the structs ``old`` and ``new``."""
@@ -24,30 +22,29 @@ def result_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return paired.where("old IS DISTINCT FROM new").selectExpr("*", f"{change_type} AS change_type")
 
 
-def merge_results(
-    results: Table, raw_facts: DataFrame, raw_documents: DataFrame, lists: Delivery, archives: Delivery
-) -> DataFrame:
+def merge_results(results: Table, raw_documents: DataFrame, lists: Delivery, archives: Delivery) -> DataFrame:
     """Apply landed lists and archives to ``results`` and return its ``result_changes``.
 
-    ``raw_facts`` and ``raw_documents`` may be from before or after the deliveries were loaded. A filing
-    is recomputed if it has a new archive or was or is listed on a replaced day, and it is written only if
-    that changes one of its rows.
+    ``raw_documents`` are the listings that ``results`` was built from. A filing is recomputed if it has a
+    new archive or was or is listed on a replaced day, and it is written only if one of its rows changes.
+    The stored facts are never read: an archive holds all the facts of its filing, and a new listing changes
+    only the filing's keys, not its figures.
     """
     replaced_days = F.broadcast(lists.chosen.select("fetch_date"))
     displaced = raw_documents.join(replaced_days, "fetch_date", "left_semi")
     touched = displaced.select("doc_id").union(lists.rows.select("doc_id")).union(archives.chosen.select("doc_id"))
     affected = materialize(touched.where("doc_id IS NOT NULL").distinct())
 
-    def among(filings: DataFrame, rows: DataFrame, spread: str) -> DataFrame:
-        return lookup_join(rows, filings, "doc_id", "left_semi", spread=spread)
-
-    kept_listings = among(affected, raw_documents.join(replaced_days, "fetch_date", "left_anti"), "fetch_date")
-    kept_facts = among(affected.join(archives.chosen, "doc_id", "left_anti"), raw_facts, "row_seq")
-    new = materialize(business_results(kept_facts.unionByName(archives.rows), kept_listings.unionByName(lists.rows)))
+    kept_days = raw_documents.join(replaced_days, "fetch_date", "left_anti")
+    listings = lookup_join(kept_days, affected, "doc_id", "left_semi", spread="fetch_date").unionByName(lists.rows)
+    old = results.read().join(affected, "doc_id", "left_semi")
+    kept_figures = old.join(archives.chosen, "doc_id", "left_anti").select(*RESULT_KEY, *ALL_METRICS)
+    figures = kept_figures.unionByName(key_figures(archives.rows).drop("is_consolidated"))
+    new = materialize(with_filing_keys(figures, listings).select(*old.columns))
 
-    changes = materialize(result_changes(among(affected, results.read(), "year_offset"), new))
-    changed = changes.select("doc_id").distinct()
+    changes = materialize(result_changes(old, new))
     if not changes.isEmpty():
+        changed = changes.select("doc_id").distinct()
         results.replace(changed, new.join(changed, "doc_id", "left_semi"))
     return changes
 
@@ -66,7 +63,7 @@ def incremental_business_results(spark: SparkSession, folder: str) -> DataFrame:
             lambda: read_archives(downloads),
         ],
     )
-    return merge_results(results, raw_facts, raw_documents, lists, archives).selectExpr(
+    return merge_results(results, raw_documents, lists, archives).selectExpr(
         *RESULT_KEY,
         "change_type",
         *[f"{side}.{name} AS {side}_{name}" for name in ("net_sales", "fiscal_year") for side in ("old", "new")],

@@ -34,7 +34,10 @@ def log_commit(table_name: str) -> None:
 
 def set_aside(store: Store, rejected: DataFrame) -> None:
     """Note unreadable files in ``rejected_files``. They get no ledger entry, so later runs ask for them again."""
-    store.table("rejected_files").upsert(rejected.hint("rebalance"))
+    if count := rejected.count():
+        table = store.table("rejected_files")
+        table.upsert(rejected)
+        logger.warning("set %d unreadable files aside in %s", count, table.path)
 
 
 def replace_rows(store: Store, table_name: str, delivery: Delivery) -> None:

@@ -1,7 +1,7 @@
 """Build the published tables and make every layer readable by name."""
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from filingforge.catalog import PUBLISHED
 from filingforge.models.documents import stage_documents
 from filingforge.models.facts import stage_facts
 from filingforge.models.masters import stage_companies, stage_funds
-from filingforge.models.results import business_results
+from filingforge.models.results import ALL_METRICS, RESULT_KEY, business_results, with_filing_keys
 from filingforge.schemas import RAW_SCHEMAS
 from filingforge.session import run_together
 from filingforge.sources.tables import read_doc_types, read_table
@@ -42,10 +42,9 @@ def compute_model(name: str, sources: Tables) -> DataFrame:
     return model(*(sources[table] for table in inputs))
 
 
-def write_marts(store: Store, sources: Tables, names: Iterable[str] = MARTS) -> None:
-    """Replace the marts. They depend on the sources only, so they are built side by side."""
-    jobs = [lambda name=name: store.table(name).overwrite(compute_model(name, sources)) for name in names]
-    run_together(store.spark, jobs)
+def write_marts(store: Store, marts: Tables) -> None:
+    """Replace the given marts. None depends on another, so they are written side by side."""
+    run_together(store.spark, [partial(store.table(name).overwrite, rows) for name, rows in marts.items()])
 
 
 def register_views(store: Store, sources: Tables) -> dict[str, DataFrame]:
@@ -60,10 +59,17 @@ def register_views(store: Store, sources: Tables) -> dict[str, DataFrame]:
     return layers
 
 
-def publish(store: Store, sources: Tables | None = None) -> dict[str, DataFrame]:
-    """Rebuild the marts, from the store's own raw tables unless others are given, and register all layers."""
+def publish(store: Store, sources: Tables | None = None, keep_figures: bool = False) -> dict[str, DataFrame]:
+    """Rebuild the marts, from the store's own raw tables unless others are given, and register all layers.
+
+    With ``keep_figures`` the results keep their key figures and only take their filing's keys anew.
+    """
     sources = sources or read_sources(store.spark, store.root)
-    write_marts(store, sources)
+    marts = {name: compute_model(name, sources) for name in MARTS}
+    if keep_figures:
+        figures = store.read("mart_business_results").select(*RESULT_KEY, *ALL_METRICS)
+        marts["mart_business_results"] = with_filing_keys(figures, sources["raw_documents"])
+    write_marts(store, marts)
     return register_views(store, sources)
 
 
@@ -91,7 +97,7 @@ def build_tables(store: Store, source_folder: str, doc_types_csv: str) -> DataFr
 
 def _written_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
     store = Store.scratch(spark)
-    write_marts(store, read_sources(spark, folder, MODELS[name][1]), [name])
+    write_marts(store, {name: compute_model(name, read_sources(spark, folder, MODELS[name][1]))})
     return store.read(name)
 
 

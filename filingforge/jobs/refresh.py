@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from filingforge.catalog import PUBLISHED
 from filingforge.jobs.loading import CommitListener, load_delivery, load_masters, log_commit
-from filingforge.jobs.publishing import publish, table_sizes
+from filingforge.jobs.publishing import Tables, publish, table_sizes
+from filingforge.models.results import business_results
 from filingforge.plans.days import plan_days
 from filingforge.plans.filings import plan_filings
 from filingforge.schemas import LEDGER_SCHEMAS
@@ -21,12 +22,22 @@ from filingforge.store.layout import SOURCE_TABLES, Store
 logger = logging.getLogger(__name__)
 
 
-def refresh(store: Store, landing: Landing, settings: RunSettings, on_commit: CommitListener = log_commit) -> DataFrame:
-    """Bring ``store`` up to date and return the sizes of its source tables, ledgers and published tables.
+def refresh(
+    store: Store,
+    landing: Landing,
+    settings: RunSettings,
+    incremental: bool = False,
+    on_commit: CommitListener = log_commit,
+) -> dict[str, DataFrame]:
+    """Bring ``store`` up to date and return its source tables, ledgers and published tables by name.
 
     The run keeps no state but the store: it plans from the ledgers, so after a failure it is simply
     started again. Landed files that the plan does not ask for are left for a later run. The store must
     hold ``doc_types``; any other table is created if it is absent.
+
+    An ``incremental`` run computes key figures from the new archives only and never reads the stored
+    facts. It trusts the published figures, so run ``publish`` once after the facts or the metric map have
+    changed in any other way.
     """
     logger.info("refreshing %s with %s", store.root, settings)
     store.create_missing()
@@ -36,24 +47,35 @@ def refresh(store: Store, landing: Landing, settings: RunSettings, on_commit: Co
     load_delivery(store, "raw_documents", read_filing_lists(replies), on_commit)
     load_masters(store, landing.code_lists)
 
-    filings = plan_filings(store.read("raw_documents"), store.read("financial_fetch_progress"), settings)
-    load_delivery(store, "raw_financial_facts", read_archives(landing.fact_archives, filings), on_commit)
+    listings, results = store.read("raw_documents"), store.table("mart_business_results")
+    filings = plan_filings(listings, store.read("financial_fetch_progress"), settings)
+    archives = read_archives(landing.fact_archives, filings)
+    keep_figures = incremental and results.exists()
+    if keep_figures:
+        # This comes before the ledger entry, so a recorded filing always has its figures.
+        results.replace(archives.chosen, business_results(archives.rows, listings))
+    load_delivery(store, "raw_financial_facts", archives, on_commit)
+
+    layers = publish(store, keep_figures=keep_figures) | {name: store.read(name) for name in LEDGER_SCHEMAS}
+    return {name: layers[name] for name in [*SOURCE_TABLES, *PUBLISHED]}
+
 
-    tables = {**publish(store), **{name: store.read(name) for name in LEDGER_SCHEMAS}}
-    return table_sizes({name: tables[name] for name in [*SOURCE_TABLES, *PUBLISHED]}).drop("column_count")
+def _row_and_key_counts(tables: Tables) -> DataFrame:
+    return table_sizes(tables).drop("column_count")
 
 
 def daily_refresh(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
-    """Run the daily refresh on a copy of the stored tables of ``folder``, with the files landed there."""
+    """Run the daily refresh on a copy of the stored tables of ``folder``, and report the copy's sizes."""
     store = working_copy(spark, folder, *SOURCE_TABLES, "doc_types")
-    return refresh(store, read_landing(spark, folder), settings)
+    return _row_and_key_counts(refresh(store, read_landing(spark, folder), settings))
 
 
 def first_run_bootstrap(spark: SparkSession, folder: str, settings: RunSettings = UNCAPPED_RUN) -> DataFrame:
-    """Fill an empty store with all the history that has landed in ``folder``, in one run."""
-    return refresh(working_copy(spark, folder, "doc_types"), read_landing(spark, folder), settings)
+    """Fill an empty store with all the history landed in ``folder``, in one run, and report its sizes."""
+    store = working_copy(spark, folder, "doc_types")
+    return _row_and_key_counts(refresh(store, read_landing(spark, folder), settings))
 
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The sizes of the source tables and ledgers as they are, to set beside those that a run reports."""
-    return table_sizes({name: read_table(spark, folder, name) for name in SOURCE_TABLES}).drop("column_count")
+    return _row_and_key_counts({name: read_table(spark, folder, name) for name in SOURCE_TABLES})

@@ -68,7 +68,7 @@ def _keys(filers: DataFrame) -> DataFrame:
         "corporate_number": "array(corporate_number)",
         "similar_name_same_address": f"transform({_spellings('name')}, spelling -> spelling || '@' || place)",
         "same_name_similar_address": f"transform({_spellings('place')}, spelling -> name || '@' || spelling)",
-        "same_name_no_address": "array(if(is_corporation, name, NULL))",
+        "name_alone": "array(if(is_corporation, name, NULL))",
     }
     stacked = f"stack({len(kinds)}, {', '.join(f'{kind!r}, {keys}' for kind, keys in kinds.items())})"
     return (
@@ -78,6 +78,21 @@ def _keys(filers: DataFrame) -> DataFrame:
     )
 
 
+def _matches(keys: DataFrame) -> DataFrame:
+    """Link each holder of a shared, unambiguous key to the key's least holder, its ``anchor``."""
+    holders = keys.groupBy("evidence", "key").agg(
+        F.min("filer_code").alias("anchor"),
+        F.expr("count(*) > 1 AS is_shared"),
+        F.expr("min(corporate_number) <=> max(corporate_number) AS has_one_number"),
+        F.expr("count(place) < count(*) AND min(place) <=> max(place) AS only_lacks_address"),
+    )
+    # A name alone links only where an address is missing and those that are given agree.
+    telling = holders.where("is_shared AND has_one_number AND (evidence != 'name_alone' OR only_lacks_address)")
+    anchors = materialize(telling.select("evidence", "key", "anchor"))
+    matches = lookup_join(keys, anchors, ["evidence", "key"], "inner", spread="filer_code")
+    return matches.select("filer_code", "anchor", "evidence").distinct()
+
+
 def link_filers(raw_companies: DataFrame, raw_documents: DataFrame) -> DataFrame:
     """Each filer code that shares its body with another.
 
@@ -85,24 +100,16 @@ def link_filers(raw_companies: DataFrame, raw_documents: DataFrame) -> DataFrame
     body in which a chain of similar entries has joined two corporate numbers.
     """
     filers = materialize(_describe_filers(raw_companies, raw_documents))
-    keys = _keys(filers)
-    # A name alone only links a filer without an address, and only if the others all have the same one.
-    is_telling = """count(*) > 1 AND min(bigint(corporate_number)) <=> max(bigint(corporate_number))
-        AND (evidence != 'same_name_no_address' OR (count(place) < count(*) AND min(place) <=> max(place)))"""
-    shared = keys.groupBy("evidence", "key").agg(F.min("filer_code").alias("anchor"), F.expr(f"{is_telling} AS telling"))
-    shared = materialize(shared.where("telling"))
-    matches = lookup_join(keys, shared, ["evidence", "key"], "inner", spread="filer_code")
-    matches = materialize(matches.select("filer_code", "anchor", "evidence").distinct())
-
-    reasons = matches.groupBy("filer_code").agg(F.expr("array_join(sort_array(collect_set(evidence)), ',') AS evidence"))
+    matches = materialize(_matches(_keys(filers)))
     bodies = connected_components(undirected(matches.select("filer_code", "anchor")))
     members = materialize(bodies.toDF("filer_code", "body_code", "code_count").join(filers, "filer_code"))
     conflicts = members.groupBy("body_code").agg(
         F.expr("min(corporate_number) IS DISTINCT FROM max(corporate_number) AS needs_review")
     )
+    kinds_of_evidence = F.array_join(F.sort_array(F.collect_set("evidence")), ",")
     return (
         lookup_join(members, conflicts, "body_code", spread="filer_code")
-        .join(reasons, "filer_code")
+        .join(matches.groupBy("filer_code").agg(kinds_of_evidence.alias("evidence")), "filer_code")
         .drop("is_corporation", "name", "place")
     )
 

@@ -42,8 +42,8 @@ def _similarity(ours: str, theirs: str) -> str:
 
 def _describe_elements(raw_facts: DataFrame) -> DataFrame:
     """Each element that has a unit, with its most frequent label and unit and their character pairs."""
-    uses = raw_facts.where("element_id IS NOT NULL AND unit_id IS NOT NULL").groupBy("element_id", "item_name", "unit_id")
-    usual = greatest_per(uses.count(), ["element_id"], ["count", "item_name", "unit_id"])
+    uses = raw_facts.dropna(subset=["element_id", "unit_id"]).groupBy("element_id", "item_name", "unit_id").count()
+    usual = greatest_per(uses, ["element_id"], ["count", "item_name", "unit_id"])
     local_name = F.translate(F.substring_index("element_id", ":", -1), ascii_uppercase, ascii_lowercase)
     return usual.select(
         "element_id",

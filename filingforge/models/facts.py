@@ -17,10 +17,10 @@ def with_numbers(facts: DataFrame) -> DataFrame:
 
 
 def with_filing(
-    rows: DataFrame, raw_documents: DataFrame, columns: Sequence[str], spread: str | Sequence[str] = "row_seq"
+    rows: DataFrame, raw_documents: DataFrame, columns: Sequence[str], spread: str = "row_seq", costly: bool = False
 ) -> DataFrame:
     """Add ``columns`` of each row's filing, null if it was never listed. No row is added or lost."""
-    return lookup_join(rows, latest_listings(raw_documents, columns), "doc_id", spread=spread)
+    return lookup_join(rows, latest_listings(raw_documents, columns), "doc_id", spread=spread, costly=costly)
 
 
 def stage_facts(raw_facts: DataFrame, raw_documents: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ from filingforge.session import materialize
 from filingforge.sources.tables import read_table
 
 ALL_METRICS = tuple(METRICS)
-BASIS_KEY = ["doc_id", "year_offset", "is_consolidated"]
+RESULT_KEY = ["doc_id", "year_offset"]
+BASIS_KEY = [*RESULT_KEY, "is_consolidated"]
 
 
 def summary_rows(raw_facts: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filingforge.session import materialize
+
 ROWS_PER_SLICE_SETTING = "spark.filingforge.rowsPerSlice"
 ROWS_PER_SLICE = 50_000
 
@@ -30,6 +32,7 @@ def lookup_join(
     *,
     spread: str | Sequence[str],
     where: Column | None = None,
+    costly: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a table with one or a few rows per key.
 
@@ -44,12 +47,13 @@ def lookup_join(
             sends each row to the same place. Exact copies share a slice, which adaptive execution can
             split, since the salt makes both sides plain shuffles.
         where: a further join condition.
+        costly: whether ``rows`` should be written out before its keys are counted, rather than computed twice.
     """
     keys = _as_list(on)
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     else:
-        rows, lookup = _salted(rows, lookup, keys, _as_list(spread))
+        rows, lookup = _salted(materialize(rows) if costly else rows, lookup, keys, _as_list(spread))
         keys = [*keys, _SALT]
     theirs = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(ours) == F.col(other) for ours, other in theirs.items()]

@@ -60,7 +60,8 @@ def ignored_summary_elements(raw_facts: DataFrame) -> DataFrame:
     per_year = unmapped.groupBy(*BASIS_KEY, "element_id").agg(
         F.count("*").alias("facts"), F.count("numeric_value").alias("numbers")
     )
-    picked = lookup_join(per_year, key_figures(raw_facts, ["net_sales"]), BASIS_KEY, "inner", spread="element_id")
+    sales = key_figures(raw_facts, ["net_sales"])
+    picked = lookup_join(per_year, sales, BASIS_KEY, "inner", spread="element_id", costly=True)
     return picked.groupBy("element_id").agg(
         F.sum("facts").alias("fact_count"),
         F.sum("numbers").alias("numeric_count"),

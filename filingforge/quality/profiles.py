@@ -29,7 +29,7 @@ def describe_elements(raw_facts: DataFrame, raw_documents: DataFrame) -> DataFra
         F.count("*").alias("facts"), F.count("numeric_value").alias("numbers")
     )
     reach = (
-        with_filing(per_filing, raw_documents, ["filer_code", "period_end"], spread="element_id")
+        with_filing(per_filing, raw_documents, ["filer_code", "period_end"], spread="element_id", costly=True)
         .groupBy("element_id")
         .agg(
             F.sum("facts").alias("fact_count"),

@@ -8,5 +8,6 @@ SELECT reference, missing_code, count(*) AS row_count FROM (
         FROM raw_documents ANTI JOIN doc_types USING (doc_type_code)
     UNION ALL SELECT 'raw_documents.parent_doc_id', parent_doc_id
         FROM raw_documents WHERE parent_doc_id NOT IN (SELECT doc_id FROM raw_documents)
-    UNION ALL SELECT 'raw_financial_facts.doc_id', doc_id FROM raw_financial_facts ANTI JOIN raw_documents USING (doc_id)
+    UNION ALL SELECT 'raw_financial_facts.doc_id', doc_id
+        FROM raw_financial_facts ANTI JOIN raw_documents USING (doc_id)
 ) WHERE missing_code IS NOT NULL GROUP BY ALL

@@ -13,7 +13,8 @@ SELECT table_name, column_name, raw_text, CASE
     WHEN column_name = 'capital' THEN try_cast(try_cast(number AS DECIMAL(38, 0)) AS BIGINT) IS NULL
     WHEN column_name = 'seq_number' THEN try_cast(try_cast(number AS DECIMAL(38, 0)) AS INTEGER) IS NULL
     WHEN column_name LIKE 'period%' THEN try_cast(regexp_extract(text,
-        '^(\d{4}-\d\d?-\d\d?|\d{4}/\d\d?/\d\d?)([ T]([01]?\d|2[0-3]):[0-5]?\d(:[0-5]?\d(\.\d+)?)?)?$', 1) AS DATE) IS NULL
+        '^(\d{4}-\d\d?-\d\d?|\d{4}/\d\d?/\d\d?)([ T]([01]?\d|2[0-3]):[0-5]?\d(:[0-5]?\d(\.\d+)?)?)?$',
+        1) AS DATE) IS NULL
     ELSE try_strptime(regexp_extract(text, '^\d{4}-\d\d?-\d\d? +([01]?\d|2[0-3]):\d\d?$'), '%Y-%m-%d %H:%M') IS NULL
     END AS failed
 FROM trimmed

@@ -22,7 +22,7 @@ class Landing(NamedTuple):
 def read_landing(spark: SparkSession, folder: str) -> Landing:
     """Read the three kinds of download from ``folder``.
 
-    Each kind is a table ``<kind>.parquet`` or a tree of files, see ``read_downloads``. A kind that is
+    Each kind is a table ``<kind>.parquet`` or a tree of files, see ``download_rows``. A kind that is
     absent has nothing landed, but a folder without any of them is taken for a wrong path.
     """
     present = set(files.list_names(spark, folder))
@@ -30,23 +30,25 @@ def read_landing(spark: SparkSession, folder: str) -> Landing:
     def read(name: str) -> DataFrame:
         if f"{name}.parquet" in present:
             return read_table(spark, folder, name, verify=True)
-        return read_downloads(spark, folder, name) if name in present else empty_frame(spark, LANDED_SCHEMAS[name])
+        if name in present:
+            return download_rows(spark.read.load(f"{folder}/{name}", "binaryFile", recursiveFileLookup=True), name)
+        return empty_frame(spark, LANDED_SCHEMAS[name])
 
     if not any(entry.removesuffix(".parquet") in LANDED_SCHEMAS for entry in present):
         raise SourceError(f"{folder} holds none of {', '.join(LANDED_SCHEMAS)}")
     return Landing(*map(read, Landing._fields))
 
 
-def read_downloads(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read files saved as ``<folder>/<name>/<item>/<download time>/<any name>`` as the landed table ``name``.
+def download_rows(binary_files: DataFrame, name: str) -> DataFrame:
+    """Turn files saved as ``<name>/<item>/<download time>/<any name>`` into rows of the landed table ``name``.
 
     The item is the day, the filing or the kind of list, for example
-    ``list_replies/2025-06-27/20250630T180300/page-1.json``. A file's id is a hash of its path.
+    ``list_replies/2025-06-27/20250630T180300/page-1.json``. A file's id is a hash of its path. Spark skips
+    files of no bytes, so an answer without content must be saved as some text, such as its status line.
     """
     file_id, item, _, payload = LANDED_SCHEMAS[name]
-    downloads = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{folder}/{name}")
     steps = F.split("path", "/")
-    return downloads.select(
+    return binary_files.select(
         F.xxhash64("path").alias(file_id.name),
         F.element_at(steps, -3).cast(item.dataType).alias(item.name),
         F.to_timestamp_ntz(F.element_at(steps, -2), F.lit(DOWNLOAD_TIME_FORMAT)).alias("fetched_at"),

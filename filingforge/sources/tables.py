@@ -1,6 +1,7 @@
 """Read input tables with their fixed schemas, from a folder of Parquet tables or from a store."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +27,7 @@ def read_table(spark: SparkSession, folder: str, name: str, verify: bool = False
             _require_columns(spark.read.parquet(path), name)
         return spark.read.schema(schema).parquet(path)
     store = Store(spark, folder)
-    if name in LEDGER_SCHEMAS or (name in STORED_SCHEMAS and store.table(name).loads()):
+    if name in LEDGER_SCHEMAS or (name in STORED_SCHEMAS and store.table(name).exists()):
         return store.read(name)
     raise SourceError(f"{folder} holds no table {name}")
 
@@ -49,7 +50,7 @@ def import_tables(store: Store, folder: str, names: Iterable[str]) -> None:
     def copy(name: str) -> None:
         store.table(name).overwrite(read_table(store.spark, folder, name, verify=True))
 
-    run_together(store.spark, [lambda name=name: copy(name) for name in names])
+    run_together(store.spark, [partial(copy, name) for name in names])
 
 
 def working_copy(spark: SparkSession, folder: str, *names: str) -> Store:

@@ -1,6 +1,7 @@
 """Which tables a store holds and by what key each is replaced."""
 
-from collections.abc import Sequence
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,16 +22,16 @@ STORED_SCHEMAS = {
     **{name: PUBLISHED[name].schema for name in MARTS},
 }
 
-# Tables that are not named here are only ever replaced whole.
-_KEYS = {
-    "raw_documents": ["fetch_date"],
-    "raw_financial_facts": ["doc_id"],
-    "fetch_progress": ["fetch_date"],
-    "financial_fetch_progress": ["doc_id"],
-    "rejected_files": ["table_name", "file_id"],
-    "mart_business_results": ["doc_id"],
+# Arguments of Table. Tables that are not named here are only ever replaced whole. Compacting the facts
+# rewrites most of the store, so it is left to a maintenance window.
+_LAYOUTS = {
+    "raw_documents": {"key": ["fetch_date"], "spread": ["doc_id"]},
+    "raw_financial_facts": {"key": ["doc_id"], "spread": ["row_seq"], "max_loads": None},
+    "fetch_progress": {"key": ["fetch_date"]},
+    "financial_fetch_progress": {"key": ["doc_id"]},
+    "rejected_files": {"key": ["table_name", "file_id"]},
+    "mart_business_results": {"key": ["doc_id"]},
 }
-_SPREAD = {"raw_documents": ["doc_id"], "raw_financial_facts": ["row_seq"]}
 
 
 class Store:
@@ -46,9 +47,9 @@ class Store:
 
     def table(self, name: str) -> Table:
         """One of the standard tables."""
-        return self.own_table(name, STORED_SCHEMAS[name], key=_KEYS.get(name, ()), spread=_SPREAD.get(name, ()))
+        return self.own_table(name, STORED_SCHEMAS[name], **_LAYOUTS.get(name, {}))
 
-    def own_table(self, name: str, schema: StructType, **layout: Sequence[str]) -> Table:
+    def own_table(self, name: str, schema: StructType, **layout: Any) -> Table:
         """A table that one job keeps beside the standard ones; ``layout`` is passed on to ``Table``."""
         return Table(self.spark, f"{self.root}/{name}", schema, **layout)
 
@@ -58,6 +59,5 @@ class Store:
 
     def create_missing(self) -> None:
         """Create each absent source table and ledger, empty and typed."""
-        absent = [table for table in map(self.table, SOURCE_TABLES) if not table.loads()]
-        jobs = [lambda table=table: table.overwrite(empty_frame(self.spark, table.schema)) for table in absent]
-        run_together(self.spark, jobs)
+        absent = [table for table in map(self.table, SOURCE_TABLES) if not table.exists()]
+        run_together(self.spark, [partial(table.overwrite, empty_frame(self.spark, table.schema)) for table in absent])

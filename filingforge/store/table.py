@@ -15,6 +15,7 @@ A table has one writer at a time and any number of readers.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,7 @@ class Table:
         key: the non-null columns by which rows are replaced. Without one the table is replaced whole.
         spread: columns that vary among the rows of one key, if a key can have many.
         partition_by: columns that get a folder per value, for a table that is replaced whole.
+        max_loads: the table compacts itself beyond this many loads. ``None`` leaves that to the operator.
     """
 
     spark: SparkSession
@@ -56,6 +58,7 @@ class Table:
     key: Sequence[str] = ()
     spread: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    max_loads: int | None = 32
 
     def loads(self) -> list[Load]:
         """The committed loads that make up the table, from its last full load on."""
@@ -64,6 +67,9 @@ class Table:
         last_full = max((load.number for load in loads if load.kind == "full"), default=0)
         return [load for load in loads if load.number >= last_full]
 
+    def exists(self) -> bool:
+        return bool(self.loads())
+
     def read(self) -> DataFrame:
         """The current rows. Later loads do not change the returned DataFrame."""
         loads = self.loads()
@@ -125,8 +131,10 @@ class Table:
             writer = rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*self.partition_by)
             writer.parquet(self._folder(load, part))
 
-        run_together(self.spark, [lambda part=part: write(part) for part in parts])
+        run_together(self.spark, [partial(write, part) for part in parts])
         files.create_marker(self.spark, f"{self.path}/{load.number:08d}.{kind}")
+        if kind != "full" and self.max_loads is not None and len(self.loads()) > self.max_loads:
+            self.compact()
 
     def _folder(self, load: Load, part: str) -> str:
         return f"{self.path}/{load.number:08d}/{part}"

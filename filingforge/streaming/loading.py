@@ -1,5 +1,7 @@
 """Load daily lists and financial archives as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,10 +40,8 @@ def start_list_loading(store: Store, replies: DataFrame, interval: str | None =
     def load(pages: DataFrame, _: int) -> None:
         days = materialize(pages.select("fetch_date").distinct())
         first_seen = days.join(inbox.read().select("fetch_date").distinct(), "fetch_date", "left_anti")
-        run_together(
-            store.spark,
-            [lambda name=name: originals[name].upsert(_on_days(tables[name].read(), first_seen)) for name in tables],
-        )
+        backups = [partial(originals[name].upsert, _on_days(tables[name].read(), first_seen)) for name in tables]
+        run_together(store.spark, backups)
         inbox.upsert(pages)
 
         lists = read_filing_lists(_on_days(inbox.read(), days))

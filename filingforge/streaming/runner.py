@@ -10,19 +10,37 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from filingforge.schemas import INPUT_SCHEMAS
+from filingforge.sources.landing import download_rows
+from filingforge.sources.tables import SourceError
+from filingforge.store import files
 from filingforge.store.layout import Store
 
+_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
+
+def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    # By default Spark ignores a file that is a week older than the newest, as a copied backfill can be.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of ``folder/name.parquet`` as a stream, with the table's fixed schema."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not files.exists(spark, f"{folder}/{name}.parquet"):
+        raise SourceError(f"{folder} holds no {name}.parquet to stream")
     # As a pattern the path may name a single file as well as a folder that files are added to.
-    return reader.parquet(f"{folder}/{{{name}}}.parquet")
+    return _file_reader(spark, files_per_batch).schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{{{name}}}.parquet")
+
+
+def stream_landing(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """One kind of download as a stream, from its table or from its tree of files."""
+    if not files.exists(spark, f"{folder}/{name}"):
+        return stream_table(spark, folder, name, files_per_batch)
+    reader = _file_reader(spark, files_per_batch).option("recursiveFileLookup", True)
+    return download_rows(reader.load(f"{folder}/{name}", "binaryFile", _BINARY_FILE), name)
 
 
 def start_job(

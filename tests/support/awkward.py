@@ -32,7 +32,8 @@ def _listing_choices(doc_ids: list[str]) -> dict[str, list]:
         "jcn": ["0000000000001", "0000000000002", "123", "0000000000003\n", None, None],
         "filer_name": ["山ＨＤ", "山HD ", "　山HD", "川ﾃｯｸ", "Reit", " ", None],
         "fund_code": [None] * 8 + ["G1", "G2", "G9"],
-        "doc_type_code": ["120"] * 9 + ["130", "350"] * 4 + ["140", "180", "240", "250", "260", "270", "290", "9", None],
+        "doc_type_code": ["120"] * 9 + ["130", "350"] * 4
+        + ["140", "180", "240", "250", "260", "270", "290", "9", None],
         "period_start": ["2024-04-01", "2024/4/1", "2024-04/01", "2024-04-01T25:00", None],
         "period_end": [f"{year}-03-31" for year in range(2019, 2026)] + ["2024/12/31 00:00", "2023-02-30", None],
         "submit_datetime": [f"2025-6-{day} {hour}:00" for day in (24, 27) for hour in (9, 15)]

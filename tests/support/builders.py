@@ -46,6 +46,12 @@ def land_file(folder: Path, name: str, records: Iterable[Mapping]) -> None:
     pq.write_table(arrow_table(name, records), table / f"{len(list(table.iterdir()))}.parquet")
 
 
+def save_files(folder: Path, contents: Mapping[str, bytes]) -> None:
+    for path, content in contents.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+
+
 def listing(doc_id: str | None, **columns) -> dict:
     usual = {
         "filer_code": "E1",
@@ -94,7 +100,7 @@ def delimited(records: Iterable[Iterable], delimiter: str) -> str:
 
 def facts_zip(facts: Iterable[Mapping], encoding: str = "utf-16-le") -> bytes:
     text = delimited([FACT_CELLS, *([row.get(name) for name in FACT_CELLS] for row in facts)], "\t")
-    return zipped({"XBRL_TO_CSV/form_E1.csv": f"﻿{text}".encode(encoding)})
+    return zipped({"XBRL_TO_CSV/form_E1.csv": f"\ufeff{text}".encode(encoding)})
 
 
 def archive(archive_id: int, doc_id: str, content: bytes | None, hour: int = 12) -> dict:

@@ -5,7 +5,7 @@ import pytest
 
 from filingforge.cli import main
 from filingforge.reports import available_reports
-from tests.support.builders import archive, code_list, fact, facts_zip, land_file, listing, page_body, summary
+from tests.support.builders import code_list, fact, facts_zip, listing, page_body, save_files, summary
 
 
 def equity_ratio(value):
@@ -20,9 +20,7 @@ def test_from_downloads_to_reports(spark, tmp_path, capsys):
         "code_lists/company/20250630T092000/1.zip": code_list(1, "company", [["E1", "法人", "上場"]])["content"],
         "types.csv": b"doc_type_code,doc_type_name\n120,Yearly\n",
     }
-    for path, content in downloads.items():
-        (landing / path).parent.mkdir(parents=True, exist_ok=True)
-        (landing / path).write_bytes(content)
+    save_files(landing, downloads)
 
     main(["init", store, str(landing / "types.csv")])
     main(["plan", store, "days", "--run-date", "2025-06-30", "--max-days", "8", "--output", str(tmp_path / "days")])
@@ -33,8 +31,8 @@ def test_from_downloads_to_reports(spark, tmp_path, capsys):
     main(["sql", store, "SELECT doc_type_name FROM mart_documents JOIN mart_companies USING (filer_code)"])
     assert "Yearly" in capsys.readouterr().out
 
-    land_file(tmp_path, "fact_archives", [archive(1, "A", equity_ratio("40"))])
-    main(["stream", store, str(tmp_path), "fact_archives"])
+    save_files(landing, {"fact_archives/A/20250630T100000/tables.zip": equity_ratio("40")})
+    main(["stream", store, str(landing), "fact_archives"])
     main(["compact", store, "raw_financial_facts"])
     main(["publish", store])
     main(["report", store, "ratio_violations"])

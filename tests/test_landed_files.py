@@ -11,7 +11,7 @@ from filingforge.sources.code_lists import read_snapshot
 from filingforge.sources.filing_lists import inspect_pages, read_filing_lists
 from filingforge.sources.landing import read_landing
 from filingforge.sources.tables import SourceError
-from tests.support.builders import DAY, archive, at, code_list, fact, facts_zip, frame, reply, zipped
+from tests.support.builders import DAY, archive, at, code_list, fact, facts_zip, frame, reply, save_files, zipped
 from tests.support.compare import assert_same_rows, rows_of
 
 RECORDS_PER_BODY = {
@@ -139,10 +139,11 @@ def test_an_empty_snapshot_is_not_an_unreadable_one(spark):
 def test_downloads_are_read_from_their_folders(spark, tmp_path):
     with pytest.raises(SourceError):
         read_landing(spark, str(tmp_path))
-    saved = {"list_replies/2025-06-27/20250630T180300/1.json": "{}日".encode(), "fact_archives/A/20250630T190000/a": b"PK"}
-    for path, content in saved.items():
-        (tmp_path / path).parent.mkdir(parents=True)
-        (tmp_path / path).write_bytes(content)
+    saved = {
+        "list_replies/2025-06-27/20250630T180300/1.json": "{}日".encode(),
+        "fact_archives/A/20250630T190000/a": b"PK",
+    }
+    save_files(tmp_path, saved)
     landing = read_landing(spark, str(tmp_path))
     assert [row[1:] for row in rows_of(landing.list_replies)] == [(DAY, datetime(2025, 6, 30, 18, 3), "{}日")]
     assert [row[1:] for row in rows_of(landing.fact_archives)] == [("A", at(19), b"PK")]

@@ -104,7 +104,9 @@ def test_the_sales_model_beats_repeating_last_year(spark, large_sample):
 def test_a_forecast_does_not_see_its_own_or_later_years(panel, forecast):
     is_held_out = F.col("fiscal_year") > 2022
     factors = {"net_sales": 3, "profit": -2, "net_assets": 5}
-    altered = panel.withColumns({name: F.col(name) * F.when(is_held_out, f).otherwise(1) for name, f in factors.items()})
+    altered = panel.withColumns(
+        {name: F.col(name) * F.when(is_held_out, factor).otherwise(1) for name, factor in factors.items()}
+    )
     first_year = [forecast(rows).predictions.where("fiscal_year = 2023") for rows in (panel, altered)]
     usual, changed = (rows.toPandas().sort_values("filer_code").iloc[:, -1].to_numpy() for rows in first_year)
     assert len(usual) > 10 and np.allclose(usual, changed, rtol=1e-6)

@@ -129,12 +129,12 @@ def test_incremental_results_report_the_difference_to_a_full_rebuild(spark, fold
 
 
 def test_the_merged_table_equals_a_full_rebuild_and_merging_again_changes_nothing(spark, tmp_path, awkward):
-    *stored, replies, downloads = read_tables(
+    facts, listings, replies, downloads = read_tables(
         spark, awkward, "raw_financial_facts", "raw_documents", "list_replies", "fact_archives"
     )
     results = Store(spark, tmp_path).table("mart_business_results")
-    results.overwrite(business_results(*stored))
+    results.overwrite(business_results(facts, listings))
     deliveries = read_filing_lists(replies), read_archives(downloads)
-    assert incremental.merge_results(results, *stored, *deliveries).select("change_type").distinct().count() == 3
-    assert incremental.merge_results(results, *stored, *deliveries).count() == 0
+    assert incremental.merge_results(results, listings, *deliveries).select("change_type").distinct().count() == 3
+    assert incremental.merge_results(results, listings, *deliveries).count() == 0
     assert_same_rows(results.read(), tuples(results_after_loading(awkward)))

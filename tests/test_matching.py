@@ -81,9 +81,8 @@ def test_what_links_filers_and_what_does_not(spark):
     ]
     names = ["filer_code", "filer_name", "address", "corporate_number"]
     listings = [listing("A", filer_code="renamed2", jcn=one), listing("B", filer_code="form3", filer_name="㈱山川HD")]
-    found = link_filers(
-        frame(spark, "raw_companies", [dict(zip(names, row)) for row in master]), frame(spark, "raw_documents", listings)
-    )
+    companies = frame(spark, "raw_companies", [dict(zip(names, row)) for row in master])
+    found = link_filers(companies, frame(spark, "raw_documents", listings))
     sizes = {"form": 3, "typo": 2, "renamed": 2, "chain": 3}
     assert_same_rows(
         found.select("filer_code", "body_code", "code_count", "needs_review"),

@@ -46,6 +46,19 @@ def test_salted_lookup_spreads_hot_and_null_keys(spark, as_if_large, skewed):
     assert largest_task_share(joined) < 0.25
 
 
+def test_adaptive_execution_can_split_a_pile_of_exact_copies(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(0, 300_000, 1, 8).selectExpr("if(id % 3000 = 0, id, 1) AS key", "7 AS number")
+    joined = lookup_join(rows, rows.groupBy("key").count(), "key", spread="number").groupBy("key").sum("count")
+    assert len(joined.collect()) == 101
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_broadcast_needs_a_small_size(spark):
     assert fits_broadcast(spark.range(10)) and not fits_broadcast(spark.range(10**9))
 

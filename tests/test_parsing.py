@@ -29,7 +29,7 @@ def test_decimals(spark):
     }
     refused = [
         "", " ", ".", "-", "e3", "1e", "1,234", "1_000", "0x10", "1 2", "12abc", "1d", "NaN", "inf", "－", "△123",
-        "１２３", "　12", "12 ", "\x0112", "9" * 35, "9" * 34 + ".99995", "1e34", "1e2147483647",
+        "１２３", "　12", "12\u2028", "\x0112", "9" * 35, "9" * 34 + ".99995", "1e34", "1e2147483647",
     ]
     check(spark, parse_decimal("text"), {text: Decimal(value) for text, value in accepted.items()}, refused)
 

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from filingforge.crosscheck import sql_for
+from filingforge.jobs.publishing import table_sizes
 from filingforge.jobs.recovery import refresh_until, resume_after_stop
 from filingforge.jobs.refresh import daily_refresh, first_run_bootstrap, refresh
 from filingforge.settings import DEFAULT_RUN, UNCAPPED_RUN, RunSettings
@@ -28,7 +29,7 @@ PUBLISHED_STATEMENTS = {
 def expected_store(folder, tables):
     """The rows of all eleven tables, given the source tables and ledgers."""
     sources = {name: arrow_table(name, tables[name]) for name in SOURCE_TABLES}
-    published = {name: run_sql(folder, sql_for(statement), **sources) for name, statement in PUBLISHED_STATEMENTS.items()}
+    published = {name: run_sql(folder, sql_for(model), **sources) for name, model in PUBLISHED_STATEMENTS.items()}
     return {name: tuples(table) for name, table in (sources | published).items()}
 
 
@@ -52,11 +53,12 @@ def test_bootstrap_without_files_creates_empty_tables(spark, empty):
     assert_same_rows(first_run_bootstrap(spark, empty), sizes(expected_store(empty, read_folder(empty))))
 
 
-def test_capped_runs_work_through_the_backlog(spark, awkward):
+@pytest.mark.parametrize("incremental", [False, True])
+def test_capped_runs_work_through_the_backlog(spark, awkward, incremental):
     run = RunSettings(max_days=300, max_filings=25, filing_types=("120", "130"))
     store, tables = working_copy(spark, awkward, *SOURCE_TABLES, "doc_types"), read_folder(awkward)
     for _ in range(2):
-        refresh(store, read_landing(spark, awkward), run)
+        refresh(store, read_landing(spark, awkward), run, incremental)
         tables = run_refresh(tables, run)
     for name, rows in expected_store(awkward, tables).items():
         assert_same_rows(store.read(name) if name in SOURCE_TABLES else spark.table(name), rows)
@@ -67,6 +69,13 @@ def test_capped_runs_work_through_the_backlog(spark, awkward):
     assert ("code_lists", 5, "BadZipFile: File is not a zip file") in rejected
 
 
+def test_a_second_bootstrap_changes_no_count(spark, awkward):
+    store, landing = working_copy(spark, awkward, "doc_types"), read_landing(spark, awkward)
+    first, second = (rows_of(table_sizes(refresh(store, landing, UNCAPPED_RUN))) for _ in range(2))
+    assert all(row_count for _, row_count, *_ in first)
+    assert_same_rows(second, first)
+
+
 def test_a_stopped_run_has_recorded_nothing_ahead_of_its_data(spark, awkward):
     store, before = working_copy(spark, awkward, *SOURCE_TABLES, "doc_types"), read_folder(awkward)
     refresh_until(store, read_landing(spark, awkward), UNCAPPED_RUN, "raw_documents")

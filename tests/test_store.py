@@ -17,6 +17,7 @@ from tests.support.builders import arrow_table
 from tests.support.compare import assert_same_rows, rows_of
 
 SCHEMA = schema_of(["key"], value=BIGINT)
+VALUES_PER_KEY = st.dictionaries(st.sampled_from("abc"), st.lists(st.integers(0, 2), max_size=3))
 
 
 def frame(spark, rows):
@@ -36,7 +37,7 @@ def test_an_absent_table_is_empty_and_typed(spark, tmp_path):
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.dictionaries(st.sampled_from("abc"), st.lists(st.integers(0, 2), max_size=3)), min_size=2, max_size=3))
+@given(st.lists(VALUES_PER_KEY, min_size=2, max_size=3))
 def test_replacing_keys_behaves_like_a_dictionary_and_can_be_repeated(spark, loads):
     held = {"a": [7, 7], "z": [8]}
     table = new_table(spark, scratch_folder(spark, "table"), [("a", 7), ("a", 7), ("z", 8)])
@@ -72,6 +73,14 @@ def test_readers_keep_their_snapshot_and_no_file_is_removed(spark, tmp_path):
     ]
 
 
+def test_a_table_compacts_itself_after_many_loads(spark, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA, key=["key"], max_loads=2)
+    for value, key in enumerate("abac"):
+        table.upsert(frame(spark, [(key, value)]))
+    assert [load.kind for load in table.loads()] == ["full", "upsert"]
+    assert_same_rows(table.read(), [("a", 2), ("b", 1), ("c", 3)])
+
+
 def test_of_two_writers_that_pick_one_number_the_second_writes_nothing(spark, tmp_path, monkeypatch):
     table = new_table(spark, tmp_path, [("a", 1)])
     with monkeypatch.context() as patch, pytest.raises(Exception, match="already exists"):

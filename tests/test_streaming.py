@@ -1,5 +1,6 @@
 """Streams give the batch results whatever the order and batching, and after crashing in mid-batch."""
 
+import os
 from pathlib import Path
 from random import Random
 
@@ -110,6 +111,14 @@ def test_filing_status(awkward, store, shuffled_stream, run_with_crash):
     assert_matches_sql(monitors.status_table(store).read(), awkward, sql_for("filing_status"))
 
 
+def test_a_file_with_an_old_timestamp_is_still_read(spark, tmp_path, store):
+    for number, doc_id in enumerate(["new", "backfilled"]):
+        land_file(tmp_path, "raw_documents", [listing(doc_id)])
+        os.utime(tmp_path / f"raw_documents.parquet/{number}.parquet", (0, 10**9 - number * 10**8))
+        monitors.start_filing_status(store, stream_table(spark, str(tmp_path), "raw_documents")).awaitTermination()
+    assert_same_rows(monitors.status_table(store).read().select("doc_id"), [("new",), ("backfilled",)])
+
+
 def test_submission_counts(awkward, store, shuffled_stream, run_with_crash):
     listings = shuffled_stream("raw_documents")
     run_with_crash(lambda: monitors.start_submission_counts(store, listings), "submission_counts")

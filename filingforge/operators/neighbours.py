@@ -19,17 +19,18 @@ from filingforge.session import materialize
 
 FAN_OUT = 32
 POINTS_PER_STRETCH = 4096
-CURVE_BITS = 48
+MAX_CURVE_AXES = 5
+BITS_PER_AXIS = 12
 
 
 def _z_order(coordinates: Sequence[str]) -> str:
-    """Interleave the bits of the coordinates, after squeezing each from around zero into [0, 1)."""
-    bits = CURVE_BITS // len(coordinates)
-    cells = ", ".join(f"bigint((atan({name}) / pi() + 0.5) * {2**bits - 1})" for name in coordinates)
-    axes = len(coordinates)
-    return f"""aggregate(sequence({bits * axes - 1}, 0), struct(0L AS code, array({cells}) AS cells),
-                         (z, i) -> struct(2 * z.code + bit_get(z.cells[i % {axes}], i DIV {axes}) AS code, z.cells),
-                         z -> z.code)"""
+    """Interleave the bits of the coordinates, each squeezed from around zero into a whole number.
+
+    Reading a number's binary digits in base 2**n leaves room for n - 1 other bits after each of them.
+    """
+    axes = coordinates[:MAX_CURVE_AXES]
+    cells = [f"bigint((atan({name}) / pi() + 0.5) * {2**BITS_PER_AXIS - 1})" for name in axes]
+    return " + ".join(f"bigint(conv(bin({cell}), {2 ** len(axes)}, 10)) * {2**axis}" for axis, cell in enumerate(cells))
 
 
 def _squared_gap(coordinates: Sequence[str], low: str, high: str) -> str:

@@ -13,6 +13,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spares sorting the facts for a join whenever the other side's measured partitions are this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Beyond 2,000 shuffle partitions Spark reports average block sizes, which would hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The streams keep state for every filing ever seen, which must not live on the heap.

@@ -17,6 +17,7 @@ NUMBERS = [
     "1", "5", "5.0", " 7 ", "-3", "0", "100", "500", "1e3", "250000", ".5", "1.00005", "9" * 34, "9" * 35, "1,234",
     "－", "△1", "１２", "NaN", "", None,
 ]
+PLAIN_NUMBERS = ["20", "30", "40", "60", "90", "2000"]
 SENTENCES = ["為替が動く", "訴訟 と\n為替", "ＥＳＧを重視", "esgesg", "　", "変化はない"]
 YEARS = ["CurrentYear", "CurrentYear", "Prior1Year", "Prior2Year", "Prior3Year", "Prior4Year", "Prior5Year"]
 MEMBERS = ["", "", "", "_NonConsolidatedMember", "_AMember", "_BMember", "_NonConsolidatedMember_AMember", "_"]
@@ -31,8 +32,8 @@ def _listing_choices(doc_ids: list[str]) -> dict[str, list]:
         "sec_code": ["A0010", "A0020", "A0030", None],
         "jcn": ["0000000000001", "0000000000002", "123", "0000000000003\n", None, None],
         "filer_name": ["山ＨＤ", "山HD ", "　山HD", "川ﾃｯｸ", "Reit", " ", None],
-        "fund_code": [None] * 8 + ["G1", "G2", "G9"],
-        "doc_type_code": ["120"] * 9 + ["130", "350"] * 4
+        "fund_code": [None] * 10 + ["G1", "G1", "G2", "G3", "G9"],
+        "doc_type_code": ["120"] * 12 + ["130", "350"] * 4
         + ["140", "180", "240", "250", "260", "270", "290", "9", None],
         "period_start": ["2024-04-01", "2024/4/1", "2024-04/01", "2024-04-01T25:00", None],
         "period_end": [f"{year}-03-31" for year in range(2019, 2026)] + ["2024/12/31 00:00", "2023-02-30", None],
@@ -64,7 +65,7 @@ def _listings(random: Random, doc_ids: list[str]) -> list[dict]:
 
 
 def _facts(random: Random, doc_id: str, count: int) -> list[dict]:
-    headline = [summary(name) for name in ("NetSales", "TotalAssets", "NetAssets", "NetIncomeLoss")]
+    headline = [summary(name) for name in ("NetSales", "NetSales", "TotalAssets", "NetAssets", "NetIncomeLoss")]
     near_misses = [summary(""), summary("Staff"), "jpcrpXcor:NetSalesSummaryOfBusinessResults", "bare", None]
     elements = headline * 14 + list(METRIC_OF_ELEMENT) + near_misses + [f"jppfs_cor:{n}" for n in STATEMENT_LINES] * 6
     members = random.choice([MEMBERS, MEMBERS, ["_NonConsolidatedMember"]])
@@ -78,13 +79,13 @@ def _facts(random: Random, doc_id: str, count: int) -> list[dict]:
                 doc_id,
                 element,
                 random.choice([context] * 20 + ["FilingDateInstant", "", None]),
-                random.choice(NUMBERS),
+                random.choice(NUMBERS + PLAIN_NUMBERS * 4),
                 unit_id=random.choice(["JPY"] * 4 + ["JPYPerShares", "USD", None]),
                 item_name=random.choice(["売上", "資産", None]),
             )
         )
-    for section in random.choices(["BusinessRisks", "BusinessRisks", "Outlook"], k=random.randrange(4)):
-        prose = "。".join(random.choices(SENTENCES, k=random.randrange(4)))
+    for section in random.choices(["BusinessRisks", "BusinessRisks", "Outlook"], k=random.randrange(5)):
+        prose = "。".join(random.choices(SENTENCES, k=random.randrange(5)))
         rows += [fact(doc_id, f"jpcrp_cor:{section}TextBlock", "FilingDateInstant", prose, unit_id=None)] * 2
     rows = [row | {"row_seq": number} for number, row in enumerate(rows)]
     return rows + rows[:2]
@@ -145,10 +146,11 @@ def _archives(random: Random, doc_ids: list[str]) -> list[dict]:
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
-    doc_ids, new_ids = [f"D{number}" for number in range(320)], [f"N{number}" for number in range(40)]
+    doc_ids, new_ids = [f"D{number}" for number in range(400)], [f"N{number}" for number in range(40)]
     stored = _listings(random, doc_ids)
-    loaded = [*random.sample(doc_ids, 200), "orphan"]
-    facts = [row for doc_id in loaded for row in _facts(random, doc_id, random.choice([1, 8, 40, 60]))]
+    reports = {row["doc_id"] for row in stored if row["doc_type_code"] in ("120", "130")}
+    loaded = [doc_id for doc_id in doc_ids if random.random() < (0.95 if doc_id in reports else 0.3)] + ["orphan"]
+    facts = [row for doc_id in loaded for row in _facts(random, doc_id, random.choice([1, 40, 60, 80]))]
     companies, funds = _masters(random)
     next_companies, next_funds = _masters(random)
     company_records = [[row.get(name) for name in COMPANY_CELLS] for row in companies[:5] + next_companies[3:8]]

@@ -63,9 +63,10 @@ def run_sql(folder: str, sql: str, **tables: pa.Table) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
+def assert_matches_sql(frame: DataFrame, folder: str, sql: str, may_be_empty: bool = False) -> None:
     """``frame`` has the names, types and rows that ``sql`` gives."""
     actual, expected = frame.toArrow(), run_sql(folder, sql)
+    assert may_be_empty or expected.num_rows, "the tables give this statement nothing to compare"
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema], (
         f"{actual.schema.names} {actual.schema.types} != {expected.schema.names} {expected.schema.types}"
     )

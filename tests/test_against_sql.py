@@ -35,4 +35,4 @@ def test_report_matches_its_sql(spark, folder, name):
     ],
 )
 def test_report_on_empty_tables(spark, empty, name):
-    assert_matches_sql(REPORTS[name](spark, empty), empty, sql_for(STATEMENTS[name]))
+    assert_matches_sql(REPORTS[name](spark, empty), empty, sql_for(STATEMENTS[name]), may_be_empty=True)

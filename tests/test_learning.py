@@ -79,6 +79,11 @@ def test_identical_companies_have_zero_profiles_and_one_cluster(panel):
     assert_same_rows(peers.cluster_profiles(profiles, 8).select("cluster_id", "distance").distinct(), [(0, 0.0)])
 
 
+def test_fewer_companies_than_clusters_each_get_their_own(panel):
+    three = peers.company_profiles(panel).orderBy("filer_code").limit(3)
+    assert_same_rows(peers.cluster_profiles(three, 8).select("cluster_id", "distance"), [(0, 0.0), (1, 0.0), (2, 0.0)])
+
+
 def test_the_loss_model_beats_repeating_last_year(spark, large_sample):
     examples = later_examples(large_sample, "profit", "profit.notna()")
     forecast = forecasts.loss_forecast(spark, large_sample)

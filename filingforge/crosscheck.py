@@ -16,6 +16,7 @@ def _statements() -> dict[str, str]:
 
 
 def statement_names() -> list[str]:
+    """The names that ``sql_for`` knows."""
     return list(_statements())
 
 

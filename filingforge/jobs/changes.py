@@ -7,7 +7,7 @@ from filingforge.codes import NOT_WITHDRAWN
 from filingforge.schemas import COMPANY_CELLS, LISTING_KEYS
 from filingforge.sources.code_lists import read_snapshot
 from filingforge.sources.delivery import Delivery
-from filingforge.sources.filing_lists import read_filing_lists
+from filingforge.sources.filing_lists import on_days, read_filing_lists
 from filingforge.sources.tables import read_tables
 
 
@@ -36,8 +36,8 @@ def listing_changes(raw_documents: DataFrame, lists: Delivery) -> DataFrame:
 
     Entries are compared as sets and without their sequence number, which shifts when any entry is added.
     """
-    stored = raw_documents.join(F.broadcast(lists.chosen), "fetch_date", "left_semi")
-    fetched = lists.rows.join(F.broadcast(stored.select("fetch_date").distinct()), "fetch_date", "left_semi")
+    stored = on_days(raw_documents, lists.chosen)
+    fetched = on_days(lists.rows, stored.select("fetch_date").distinct())
     entries = (
         _both_sides(stored, fetched)
         .where("doc_id IS NOT NULL")

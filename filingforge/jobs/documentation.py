@@ -3,8 +3,9 @@
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from filingforge.catalog import FACT_FILING_COLUMNS, PUBLISHED
 from filingforge.jobs.publishing import MODEL_SOURCES, Tables, compute_model
@@ -15,9 +16,7 @@ from filingforge.sources.tables import read_table
 from filingforge.store.layout import MARTS, Store
 
 _DOCUMENTATION = schema_of(["table_name", "column_name"], ordinal=INT, data_type=TEXT, title=TEXT, description=TEXT)
-CATALOG_SCHEMA = schema_of(
-    **{field.name: field.dataType for field in _DOCUMENTATION}, row_count=BIGINT, filled_count=BIGINT
-)
+CATALOG_SCHEMA = StructType([*_DOCUMENTATION, *schema_of(row_count=BIGINT, filled_count=BIGINT)])
 
 
 def column_documentation(spark: SparkSession) -> DataFrame:
@@ -30,44 +29,44 @@ def column_documentation(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table(list(zip(*rows)), _DOCUMENTATION.names), _DOCUMENTATION)
 
 
-def _fill_counts(table_name: str, rows: DataFrame, row_count: Column, filled: list[str]) -> DataFrame:
-    counted = rows.agg(row_count.alias("row_count"), F.expr(f"array({', '.join(filled)}) AS filled"))
-    return counted.selectExpr("row_count", "posexplode(filled)").selectExpr(
-        f"'{table_name}' AS table_name",
-        "pos + 1 AS ordinal",
-        "coalesce(row_count, 0) AS row_count",
-        "coalesce(col, 0) AS filled_count",
-    )
+def _per_column(table_name: str, totals: DataFrame) -> DataFrame:
+    """Turn one row with ``row_count`` and a count under each column's name into one row per column."""
+    counts = totals.fillna(0).unpivot("row_count", None, "column_name", "filled_count")
+    return counts.withColumn("table_name", F.lit(table_name))
 
 
-def _mart_fill_counts(name: str, sources: Tables) -> DataFrame:
-    filled = [f"count({column})" for column in PUBLISHED[name].schema.names]
-    return _fill_counts(name, compute_model(name, sources), F.count("*"), filled)
+def _mart_totals(mart: DataFrame) -> DataFrame:
+    return mart.selectExpr("count(*) AS row_count", *[f"count({name}) AS {name}" for name in mart.columns])
 
 
-def _fact_fill_counts(sources: Tables) -> DataFrame:
-    """Count per filing and join the filings afterwards, so that no fact is shuffled."""
-    columns = PUBLISHED["stg_financial_facts"].schema.names
-    own_counts = [F.count(name).alias(f"filled_{name}") for name in columns if name not in FACT_FILING_COLUMNS]
-    facts = with_numbers(sources["raw_financial_facts"])
-    per_filing = facts.groupBy("doc_id").agg(F.count("*").alias("n"), *own_counts)
-    filled = [
-        f"sum(n) FILTER (WHERE {name} IS NOT NULL)" if name in FACT_FILING_COLUMNS else f"sum(filled_{name})"
-        for name in columns
-    ]
-    joined = per_filing.join(latest_listings(sources["raw_documents"], FACT_FILING_COLUMNS), "doc_id", "left")
-    return _fill_counts("stg_financial_facts", joined, F.sum("n"), filled)
+def _fact_totals(raw_facts: DataFrame, raw_documents: DataFrame) -> DataFrame:
+    """The same for the staged facts. They are counted per filing before the join, so that none is shuffled."""
+    own = [name for name in PUBLISHED["stg_financial_facts"].schema.names if name not in FACT_FILING_COLUMNS]
+    per_filing = with_numbers(raw_facts).groupBy("doc_id").agg(
+        F.count("*").alias("facts"), *[F.count(name).alias(f"filled_{name}") for name in own]
+    )
+    return per_filing.join(latest_listings(raw_documents, FACT_FILING_COLUMNS), "doc_id", "left").selectExpr(
+        "sum(facts) AS row_count",
+        *[f"sum(filled_{name}) AS {name}" for name in own],
+        *[f"sum(facts) FILTER (WHERE {name} IS NOT NULL) AS {name}" for name in FACT_FILING_COLUMNS],
+    )
+
 
+def write_catalog(store: Store, tables: Tables) -> DataFrame:
+    """Write ``catalog_columns``: each published column with its documentation and how often it is filled.
 
-def write_catalog(store: Store, sources: Tables) -> DataFrame:
-    """Write ``catalog_columns``: each published column with its documentation and how often it is filled."""
-    counts = [_fact_fill_counts(sources), *(_mart_fill_counts(name, sources) for name in MARTS)]
-    described = reduce(DataFrame.unionByName, counts).join(column_documentation(store.spark), ["table_name", "ordinal"])
+    ``tables`` holds the marts and the raw tables, as ``publish`` returns them.
+    """
+    totals = {name: _mart_totals(tables[name]) for name in MARTS}
+    totals["stg_financial_facts"] = _fact_totals(tables["raw_financial_facts"], tables["raw_documents"])
+    counts = reduce(DataFrame.unionByName, [_per_column(name, row) for name, row in totals.items()])
     table = store.own_table("catalog_columns", CATALOG_SCHEMA)
-    table.overwrite(described)
+    table.overwrite(counts.join(column_documentation(store.spark), ["table_name", "column_name"]))
     return table.read()
 
 
 def catalog_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Document every column of the published tables, with its position, type, title and filled rows."""
-    return write_catalog(Store.scratch(spark), {name: read_table(spark, folder, name) for name in MODEL_SOURCES})
+    sources = {name: read_table(spark, folder, name) for name in MODEL_SOURCES}
+    marts = {name: compute_model(name, sources).to(PUBLISHED[name].schema) for name in MARTS}
+    return write_catalog(Store.scratch(spark), sources | marts)

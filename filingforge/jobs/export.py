@@ -15,6 +15,7 @@ EXPORT_SCHEMA = StructType([*PUBLISHED["stg_financial_facts"].schema, *schema_of
 
 
 def export_table(store: Store) -> Table:
+    """The exported facts. Each export is a new load, so readers see the old one until the new one is whole."""
     return store.own_table("facts_by_year", EXPORT_SCHEMA, partition_by=["period_year"])
 
 

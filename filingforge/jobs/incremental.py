@@ -8,7 +8,7 @@ from filingforge.operators.lookup import lookup_join
 from filingforge.session import materialize, run_together
 from filingforge.sources.archives import read_archives
 from filingforge.sources.delivery import Delivery
-from filingforge.sources.filing_lists import read_filing_lists
+from filingforge.sources.filing_lists import on_days, read_filing_lists
 from filingforge.sources.tables import read_tables
 from filingforge.store.layout import Store
 from filingforge.store.table import Table
@@ -30,12 +30,11 @@ def merge_results(results: Table, raw_documents: DataFrame, lists: Delivery, arc
     The stored facts are never read: an archive holds all the facts of its filing, and a new listing changes
     only the filing's keys, not its figures.
     """
-    replaced_days = F.broadcast(lists.chosen.select("fetch_date"))
-    displaced = raw_documents.join(replaced_days, "fetch_date", "left_semi")
+    displaced = on_days(raw_documents, lists.chosen)
     touched = displaced.select("doc_id").union(lists.rows.select("doc_id")).union(archives.chosen.select("doc_id"))
     affected = materialize(touched.where("doc_id IS NOT NULL").distinct())
 
-    kept_days = raw_documents.join(replaced_days, "fetch_date", "left_anti")
+    kept_days = on_days(raw_documents, lists.chosen, "left_anti")
     listings = lookup_join(kept_days, affected, "doc_id", "left_semi", spread="fetch_date").unionByName(lists.rows)
     old = results.read().join(affected, "doc_id", "left_semi")
     kept_figures = old.join(archives.chosen, "doc_id", "left_anti").select(*RESULT_KEY, *ALL_METRICS)

@@ -38,6 +38,7 @@ def read_sources(spark: SparkSession, folder: str, names: Iterable[str] = MODEL_
 
 
 def compute_model(name: str, sources: Tables) -> DataFrame:
+    """The derived table ``name`` as a lazy plan over ``sources``."""
     model, inputs = MODELS[name]
     return model(*(sources[table] for table in inputs))
 

@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from filingforge.catalog import PUBLISHED
 from filingforge.jobs.loading import CommitListener, load_delivery, load_masters, log_commit
@@ -14,7 +13,7 @@ from filingforge.plans.filings import plan_filings
 from filingforge.schemas import LEDGER_SCHEMAS
 from filingforge.settings import DEFAULT_RUN, UNCAPPED_RUN, RunSettings
 from filingforge.sources.archives import read_archives
-from filingforge.sources.filing_lists import read_filing_lists
+from filingforge.sources.filing_lists import on_days, read_filing_lists
 from filingforge.sources.landing import Landing, read_landing
 from filingforge.sources.tables import read_table, working_copy
 from filingforge.store.layout import SOURCE_TABLES, Store
@@ -43,8 +42,7 @@ def refresh(
     store.create_missing()
 
     days = plan_days(store.read("fetch_progress"), settings)
-    replies = landing.list_replies.join(F.broadcast(days), "fetch_date", "left_semi")
-    load_delivery(store, "raw_documents", read_filing_lists(replies), on_commit)
+    load_delivery(store, "raw_documents", read_filing_lists(on_days(landing.list_replies, days)), on_commit)
     load_masters(store, landing.code_lists)
 
     listings, results = store.read("raw_documents"), store.table("mart_business_results")

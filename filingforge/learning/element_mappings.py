@@ -74,37 +74,33 @@ def _compare_values(raw_facts: DataFrame, figures: DataFrame) -> DataFrame:
     )
 
 
+def _mapped_elements(elements: DataFrame, figures: DataFrame) -> DataFrame:
+    """The elements of the metric map, 38 rows at most, each with its metric and how often that is filled."""
+    fill_rates = figures.selectExpr(*[f"avg(int({name} IS NOT NULL)) AS {name}" for name in METRICS])
+    metric = " ".join(f"WHEN '{element_id}' THEN '{name}'" for element_id, name in METRIC_OF_ELEMENT.items())
+    return elements.selectExpr(
+        f"CASE element_id {metric} END AS metric", "unit_id", "label_pairs AS known_label", "name_pairs AS known_name"
+    ).join(fill_rates.unpivot([], None, "metric", "usual_fill"), "metric")
+
+
 def suggest_metrics(raw_facts: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """The best metric for each element outside the metric map whose ``score`` reaches ``min_score``."""
     elements, figures = run_together(
         raw_facts.sparkSession,
         [lambda: materialize(_describe_elements(raw_facts)), lambda: materialize(figures_per_basis(raw_facts))],
     )
-    figure_rows, *filled = figures.selectExpr("count(*)", *[f"count({name})" for name in METRICS]).first()
-    usual_fill = {name: count / max(figure_rows, 1) for name, count in zip(METRICS, filled)}
-
-    is_mapped = F.col("element_id").isin(*METRIC_OF_ELEMENT)
-    metric_of = " ".join(
-        f"WHEN '{element_id}' THEN struct('{name}' AS metric, {usual_fill[name]}D AS usual_fill)"
-        for element_id, name in METRIC_OF_ELEMENT.items()
-    )
-    # One row per element of the metric map at most.
-    standards = elements.where(is_mapped).selectExpr(
-        "unit_id", "label_pairs AS known_label", "name_pairs AS known_name", f"CASE element_id {metric_of} END AS known"
-    )
+    unusual_gaps = f"(usual_fill * years - present[metric]) / (years + {PRIOR_OBSERVATIONS})"
     evidence = {
         "value_agreement": f"coalesce(equal[metric] / (present[metric] + {PRIOR_OBSERVATIONS}), 0D)",
-        "gap_filling": f"""if(contains(element_id, '{SUMMARY_SUFFIX}'),
-            greatest((usual_fill * years - present[metric]) / (years + {PRIOR_OBSERVATIONS}), 0D), 0D)""",
+        "gap_filling": f"if(contains(element_id, '{SUMMARY_SUFFIX}'), greatest({unusual_gaps}, 0D), 0D)",
         "label_similarity": _similarity("label_pairs", "known_label"),
         "name_similarity": _similarity("name_pairs", "known_name"),
     }
     element = ["element_id", "item_name", "unit_id"]
     candidates = (
-        elements.where(~is_mapped)
+        elements.where(~F.col("element_id").isin(*METRIC_OF_ELEMENT))
         .join(_compare_values(raw_facts, figures), "element_id", "left")
-        .join(F.broadcast(standards), "unit_id")
-        .select("*", "known.*")
+        .join(F.broadcast(_mapped_elements(elements, figures)), "unit_id")
         .selectExpr(*element, "metric", *[f"{formula} AS {name}" for name, formula in evidence.items()])
         .withColumn("score", F.expr(SCORE))
     )

@@ -81,10 +81,10 @@ def forecast_losses(panel: DataFrame, last_training_year: int = LAST_TRAINING_YE
         logger.warning("the training years do not hold both losses and profits; using their smoothed loss rate")
         scored = later.withColumn("loss_probability", F.lit((losses + 1) / (seen + 2)))
 
-    scores = {
-        name: BinaryClassificationEvaluator(rawPredictionCol=column).evaluate(scored)
-        for name, column in [("roc_auc", "loss_probability"), ("naive_roc_auc", "last_loss")]
-    }
+    scores = {}
+    if later.selectExpr("min(label) < max(label)").first()[0]:
+        for name, column in [("roc_auc", "loss_probability"), ("naive_roc_auc", "last_loss")]:
+            scores[name] = BinaryClassificationEvaluator(rawPredictionCol=column).evaluate(scored)
     return Forecast(scored.selectExpr("filer_code", "fiscal_year", "label = 1 AS is_loss", "loss_probability"), scores)
 
 

@@ -56,6 +56,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
         # The default block solver fails when there are fewer distinct profiles than clusters.
         k_means = KMeans(k=clusters, seed=CLUSTER_SEED, maxIter=40, tol=0.02, solver="row", predictionCol="cluster_id")
         assigned = k_means.fit(laid_out).transform(laid_out)
+    # One row per cluster.
     means = assigned.groupBy("cluster_id").agg(*[F.avg(name).alias(f"mean_{name}") for name in TRAITS])
     squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in TRAITS)
     return assigned.join(F.broadcast(means), "cluster_id").selectExpr(

@@ -37,6 +37,7 @@ def schedule_days(day_ledger: DataFrame, settings: RunSettings) -> DataFrame:
 
     ``run_no`` is null if the recent days use up the cap, since the backlog would then never move.
     """
+    # The backlog cannot be longer than the calendar, so this numbers all of it.
     all_days = max(1, (settings.run_date - settings.start_date).days + 1)
     places = all_days if settings.backlog_places is None else settings.backlog_places
     return top(_backlog(day_ledger, settings), [F.desc("fetch_date")], all_days).selectExpr(

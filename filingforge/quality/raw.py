@@ -33,27 +33,31 @@ FOREIGN_KEYS = {
 }
 
 
+def _parse_outcomes(table: str, rows: DataFrame, parsed: Mapping[str, Column]) -> DataFrame:
+    """One row per cell of the ``parsed`` columns, with its ``raw_text`` if that fails to parse."""
+    cells = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.when(typed.isNull(), F.col(name)).alias("raw_text"),
+            F.col(name).isNotNull().alias("is_filled"),
+        )
+        for name, typed in parsed.items()
+    ]
+    # One row of nulls keeps a column in the report when its table is empty.
+    padded = rows.unionByName(rows.sparkSession.range(1, numPartitions=1), allowMissingColumns=True)
+    return padded.select(F.lit(table).alias("table_name"), F.inline(F.array(*cells)))
+
+
 def _failure_counts(raw_documents: DataFrame, raw_companies: DataFrame, raw_facts: DataFrame) -> DataFrame:
     """Per typed column, the rows of each text that fails to parse. A null ``raw_text`` counts those that parse."""
-
-    def outcomes(table: str, rows: DataFrame, parsed: Mapping[str, Column]) -> DataFrame:
-        cells = [
-            F.struct(F.lit(name), F.when(typed.isNull(), F.col(name)), F.col(name).isNotNull()).cast(cell_type)
-            for name, typed in parsed.items()
-        ]
-        # One row of nulls keeps a column in the report when its table is empty.
-        blank = rows.sparkSession.range(1, numPartitions=1)
-        padded = rows.select(*parsed).unionByName(blank, allowMissingColumns=True)
-        return padded.select(F.lit(table).alias("table_name"), F.inline(F.array(*cells)))
-
-    cell_type = "STRUCT<column_name STRING, raw_text STRING, is_filled BOOLEAN>"
-    checked = [
-        outcomes("raw_documents", raw_documents, parsed_listing_columns()),
-        outcomes("raw_companies", raw_companies, {"capital": parse_integer("capital")}),
-        outcomes("raw_financial_facts", raw_facts.where("unit_id IS NOT NULL"), {"value": parse_decimal("value")}),
-    ]
-    by_text = reduce(DataFrame.unionByName, checked).groupBy("table_name", "column_name", "raw_text")
-    return by_text.agg(F.count_if("is_filled").alias("row_count"))
+    amounts = raw_facts.where("unit_id IS NOT NULL")
+    return (
+        _parse_outcomes("raw_documents", raw_documents, parsed_listing_columns())
+        .union(_parse_outcomes("raw_companies", raw_companies, {"capital": parse_integer("capital")}))
+        .union(_parse_outcomes("raw_financial_facts", amounts, {"value": parse_decimal("value")}))
+        .groupBy("table_name", "column_name", "raw_text")
+        .agg(F.count_if("is_filled").alias("row_count"))
+    )
 
 
 def summarise_failures(raw_documents: DataFrame, raw_companies: DataFrame, raw_facts: DataFrame) -> DataFrame:

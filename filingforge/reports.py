@@ -19,6 +19,7 @@ def _is_report(member: object) -> bool:
 
 
 def available_reports() -> dict[str, Callable[..., DataFrame]]:
+    """Every report of the library, by its function's name."""
     packages = [importlib.import_module(f"filingforge.{name}") for name in _PACKAGES]
     modules = [
         importlib.import_module(module.name)

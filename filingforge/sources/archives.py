@@ -52,10 +52,6 @@ def fact_rows(archives: DataFrame, chosen: DataFrame) -> DataFrame:
     return records.selectExpr(*RAW_SCHEMAS["raw_financial_facts"].names)
 
 
-def unreadable_archives(inspected: DataFrame) -> DataFrame:
-    return unreadable_files(inspected, "fact_archives", "archive_id", "doc_id")
-
-
 def read_archives(archives: DataFrame, filings: DataFrame | None = None) -> Delivery:
     """Read the latest readable archive of each filing, or only of those in ``filings``.
 
@@ -64,4 +60,5 @@ def read_archives(archives: DataFrame, filings: DataFrame | None = None) -> Deli
     wanted = archives if filings is None else lookup_join(archives, filings, "doc_id", "left_semi", spread="archive_id")
     inspected = materialize(inspect_archives(wanted))
     chosen = materialize(latest_readable_archives(inspected))
-    return Delivery(fact_rows(archives, chosen), chosen, unreadable_archives(inspected))
+    rejected = unreadable_files(inspected, "fact_archives", "archive_id", "doc_id")
+    return Delivery(fact_rows(archives, chosen), chosen, rejected)

@@ -63,6 +63,14 @@ def latest_readable_fetches(pages: DataFrame) -> DataFrame:
     return greatest_per(fetches.where("problems = 0"), ["fetch_date"], ["fetched_at", "doc_count"])
 
 
+def on_days(rows: DataFrame, days: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The ``rows`` whose ``fetch_date`` is among ``days``, or with 'left_anti' those whose is not.
+
+    ``days`` has one row per calendar day at most, a few thousand in all, so it is always broadcast.
+    """
+    return rows.join(F.broadcast(days), "fetch_date", how)
+
+
 def listing_rows(replies: DataFrame, fetches: DataFrame) -> DataFrame:
     """The entries of ``fetches`` as rows of raw_documents.
 
@@ -73,10 +81,6 @@ def listing_rows(replies: DataFrame, fetches: DataFrame) -> DataFrame:
     return pages.select(F.inline(entries), "fetch_date").toDF(*LISTING_KEYS, "fetch_date")
 
 
-def unreadable_pages(pages: DataFrame) -> DataFrame:
-    return unreadable_files(pages, "list_replies", "reply_id", "fetch_date")
-
-
 def warn_of_error_replies(pages: DataFrame) -> None:
     """Log one line per error status. Such a reply is readable and empties its day, so someone should look."""
     statuses = (
@@ -94,4 +98,5 @@ def read_filing_lists(replies: DataFrame) -> Delivery:
     pages = materialize(inspect_pages(replies))
     warn_of_error_replies(pages)
     fetches = materialize(latest_readable_fetches(pages))
-    return Delivery(listing_rows(replies, fetches), fetches, unreadable_pages(pages))
+    rejected = unreadable_files(pages, "list_replies", "reply_id", "fetch_date")
+    return Delivery(listing_rows(replies, fetches), fetches, rejected)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from filingforge.operators.lookup import lookup_join
+from filingforge.operators.lookup import fits_broadcast, lookup_join
 from filingforge.session import run_together
 from filingforge.store import files
 
@@ -68,6 +68,7 @@ class Table:
         return [load for load in loads if load.number >= last_full]
 
     def exists(self) -> bool:
+        """Whether any load was committed, even one without rows."""
         return bool(self.loads())
 
     def read(self) -> DataFrame:
@@ -94,7 +95,12 @@ class Table:
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Give each of ``keys`` its ``rows``, possibly none. ``rows`` must hold no other keys."""
-        self._commit("replace", rows=self._conform(rows), keys=keys.select(*self.key))
+        keys = keys.select(*self.key)
+        if not fits_broadcast(keys):
+            # Readers would have to shuffle the table against so many keys. Most of a large load is new,
+            # and a new key replaces nothing.
+            keys = keys.join(self.read().select(*self.key).distinct(), list(self.key), "left_semi")
+        self._commit("replace", rows=self._conform(rows), keys=keys)
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace the stored rows of the keys that ``rows`` holds."""

@@ -11,7 +11,7 @@ from filingforge.schemas import BIGINT, LANDED_SCHEMAS, TIMESTAMP, schema_of
 from filingforge.session import materialize, run_together
 from filingforge.sources.archives import fact_rows, read_archives
 from filingforge.sources.delivery import Delivery
-from filingforge.sources.filing_lists import read_filing_lists
+from filingforge.sources.filing_lists import on_days, read_filing_lists
 from filingforge.sources.tables import working_copy
 from filingforge.store.layout import Store
 from filingforge.streaming.runner import start_job, stream_table
@@ -19,10 +19,6 @@ from filingforge.streaming.runner import start_job, stream_table
 LOADED_ARCHIVES = schema_of(["doc_id"], fetched_at=TIMESTAMP, archive_id=BIGINT)
 
 
-def _on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
-    return rows.join(F.broadcast(days), "fetch_date", "left_semi")
-
-
 def start_list_loading(store: Store, replies: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep ``raw_documents`` and the day ledger at the latest readable fetch of each day.
 
@@ -40,15 +36,15 @@ def start_list_loading(store: Store, replies: DataFrame, interval: str | None =
     def load(pages: DataFrame, _: int) -> None:
         days = materialize(pages.select("fetch_date").distinct())
         first_seen = days.join(inbox.read().select("fetch_date").distinct(), "fetch_date", "left_anti")
-        backups = [partial(originals[name].upsert, _on_days(tables[name].read(), first_seen)) for name in tables]
+        backups = [partial(originals[name].upsert, on_days(tables[name].read(), first_seen)) for name in tables]
         run_together(store.spark, backups)
         inbox.upsert(pages)
 
-        lists = read_filing_lists(_on_days(inbox.read(), days))
+        lists = read_filing_lists(on_days(inbox.read(), days))
         voided = days.join(lists.chosen, "fetch_date", "left_anti")
         set_aside(store, lists.rejected)
         for name, rows in [("raw_documents", lists.rows), ("fetch_progress", lists.chosen)]:
-            tables[name].replace(days, rows.unionByName(_on_days(originals[name].read(), voided)))
+            tables[name].replace(days, rows.unionByName(on_days(originals[name].read(), voided)))
 
     return start_job(store, "list_loading", replies, load, interval)
 

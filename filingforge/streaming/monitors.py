@@ -36,24 +36,28 @@ _IS_OPEN_LISTING = f"withdrawal_status = '{codes.NOT_WITHDRAWN}' AND disclosure_
 
 
 def status_table(store: Store) -> Table:
+    """One row per filing, with its present status."""
     return store.own_table("filing_status", FILING_STATUS, key=["doc_id"])
 
 
 def submissions_table(store: Store) -> Table:
+    """What each batch added to the counts per day and type."""
     return store.own_table("submission_counts", SUBMISSION_COUNTS, key=["batch_id"], spread=["submit_date"])
 
 
 def alerts_table(store: Store) -> Table:
+    """All alerts raised. It is keyed by batch, so a replayed batch replaces its own rows and no others."""
     return store.own_table("holding_alerts", HOLDING_ALERTS, key=["batch_id"], spread=ALERT_KEY)
 
 
 def queue_table(store: Store) -> Table:
+    """One row per filing whose archive is still to be downloaded."""
     return store.own_table("fetch_queue", FETCH_QUEUE, key=["doc_id"])
 
 
 def start_filing_status(store: Store, listings: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Maintain ``status_table``: whether each filing is 'active', 'withdrawn' or 'other', and when it was listed."""
-    status = f"""CASE WHEN was_withdrawn THEN 'withdrawn' WHEN {_IS_OPEN_LISTING} THEN 'active' ELSE 'other' END"""
+    status = f"CASE WHEN was_withdrawn THEN 'withdrawn' WHEN {_IS_OPEN_LISTING} THEN 'active' ELSE 'other' END"
     filings = (
         type_listings(listings.where("doc_id IS NOT NULL"))
         .groupBy("doc_id")

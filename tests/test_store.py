@@ -48,6 +48,15 @@ def test_replacing_keys_behaves_like_a_dictionary_and_can_be_repeated(spark, loa
     assert_same_rows(table.read(), [(key, value) for key, values in held.items() for value in values])
 
 
+def test_a_large_load_lists_only_the_keys_that_it_really_replaces(spark, as_if_large, tmp_path):
+    table = new_table(spark, tmp_path, [("kept", 1), ("changed", 2), ("emptied", 3)])
+    rows = [("changed", 4), ("new", 5)]
+    table.replace(frame(spark, [*rows, ("emptied", 0)]), frame(spark, rows))
+    assert_same_rows(table.read(), [("kept", 1), *rows])
+    listed = spark.read.parquet(str(tmp_path / "00000002/keys")).select("key")
+    assert_same_rows(listed, [("changed",), ("emptied",)])
+
+
 def test_a_failed_write_changes_nothing(spark, tmp_path):
     table = new_table(spark, tmp_path, [("a", 1), ("b", 2)])
     failing = frame(spark, [("a", 5)]).withColumn("value", F.raise_error("disk full").cast("bigint"))

@@ -18,7 +18,7 @@ from filingforge.reports import available_reports
 from filingforge.session import build_session
 from filingforge.settings import DEFAULT_RUN, RunSettings, parse_type_list
 from filingforge.sources.landing import read_landing
-from filingforge.sources.tables import import_tables, read_doc_types
+from filingforge.sources.tables import SourceError, import_tables, read_doc_types
 from filingforge.store.layout import SOURCE_TABLES, STORED_SCHEMAS, Store
 from filingforge.streaming.loading import start_archive_loading, start_list_loading
 from filingforge.streaming.runner import stream_landing
@@ -99,6 +99,8 @@ def _sql(store: Store, options: argparse.Namespace) -> DataFrame:
 
 
 def _cap(text: str) -> int | None:
+    if text != "none" and not text.isdigit():
+        raise argparse.ArgumentTypeError("give a number from 0 up, or 'none'")
     return None if text == "none" else int(text)
 
 
@@ -147,7 +149,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("filingforge").setLevel(logging.INFO)
-    result = options.action(Store(build_session(), options.store), options)
+    try:
+        result = options.action(Store(build_session(), options.store), options)
+    except SourceError as error:
+        raise SystemExit(f"error: {error}") from error
     if result is not None and options.output:
         result.write.parquet(options.output)
     elif result is not None:

@@ -60,13 +60,13 @@ def load_delivery(store: Store, table_name: str, delivery: Delivery, on_commit:
 def load_masters(store: Store, code_lists: DataFrame, kinds: Sequence[str] = tuple(MASTER_TABLES)) -> None:
     """Replace the master of each kind by its latest readable snapshot. Without one it stays as it is."""
     snapshots = run_together(store.spark, [partial(read_snapshot, code_lists, kind) for kind in kinds])
-    writes = [
-        partial(store.table(MASTER_TABLES[kind]).overwrite, snapshot.rows)
-        for kind, snapshot in zip(kinds, snapshots)
-        if snapshot.rows is not None
-    ]
-    rejected = reduce(DataFrame.union, [snapshot.rejected for snapshot in snapshots])
-    run_together(store.spark, [*writes, partial(set_aside, store, rejected)])
+    writes = [partial(set_aside, store, reduce(DataFrame.union, [snapshot.rejected for snapshot in snapshots]))]
+    for kind, snapshot in zip(kinds, snapshots):
+        if snapshot.rows is None:
+            logger.warning("no readable %s list has landed; %s stays as it is", kind, MASTER_TABLES[kind])
+        else:
+            writes.append(partial(store.table(MASTER_TABLES[kind]).overwrite, snapshot.rows))
+    run_together(store.spark, writes)
 
 
 def ingest_filing_list(spark: SparkSession, folder: str) -> DataFrame:

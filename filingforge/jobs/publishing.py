@@ -1,5 +1,6 @@
 """Build the published tables and make every layer readable by name."""
 
+import logging
 from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 
@@ -13,9 +14,11 @@ from filingforge.models.masters import stage_companies, stage_funds
 from filingforge.models.results import ALL_METRICS, RESULT_KEY, business_results, with_filing_keys
 from filingforge.schemas import RAW_SCHEMAS
 from filingforge.session import run_together
-from filingforge.sources.tables import read_doc_types, read_table
+from filingforge.sources.tables import SourceError, read_doc_types, read_table
 from filingforge.store.layout import MARTS, Store
 
+logger = logging.getLogger(__name__)
+
 # Each derived table with the function that computes it and the source tables that it takes.
 MODELS = {
     "stg_documents": (stage_documents, ["raw_documents", "doc_types"]),
@@ -46,6 +49,7 @@ def compute_model(name: str, sources: Tables) -> DataFrame:
 def write_marts(store: Store, marts: Tables) -> None:
     """Replace the given marts. None depends on another, so they are written side by side."""
     run_together(store.spark, [partial(store.table(name).overwrite, rows) for name, rows in marts.items()])
+    logger.info("published %s", ", ".join(marts))
 
 
 def register_views(store: Store, sources: Tables) -> dict[str, DataFrame]:
@@ -53,6 +57,8 @@ def register_views(store: Store, sources: Tables) -> dict[str, DataFrame]:
 
     The staged facts stay a view: a second copy of the largest table would double the store.
     """
+    if absent := [name for name in MARTS if not store.table(name).exists()]:
+        raise SourceError(f"{store.root} has not published {', '.join(absent)} yet")
     derived = {name: store.read(name) if name in MARTS else compute_model(name, sources) for name in MODELS}
     layers = {**sources, **derived}
     for name, rows in layers.items():

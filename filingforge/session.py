@@ -8,31 +8,38 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-SESSION_DEFAULTS = {
+# Settings that can only be made when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Beyond 2,000 shuffle partitions Spark reports average block sizes, which would hide skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A refresh has more code-generated stages than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spares sorting the facts for a join whenever the other side's measured partitions are this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Beyond 2,000 shuffle partitions Spark reports average block sizes, which would hide skew.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The streams keep state for every filing ever seen, which must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A refresh has more code-generated stages than the default cache of 100 holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. The library also works in any other session."""
-    builder = SparkSession.builder.appName("filingforge").config(map={**SESSION_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session with the recommended settings and ``conf``. The library also works in any other session."""
+    builder = SparkSession.builder.appName("filingforge").config(map={**STARTUP_SETTINGS, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

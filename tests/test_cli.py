@@ -5,6 +5,7 @@ import pytest
 
 from filingforge.cli import main
 from filingforge.reports import available_reports
+from filingforge.session import SQL_DEFAULTS, build_session
 from tests.support.builders import code_list, fact, facts_zip, listing, page_body, save_files, summary
 
 
@@ -23,6 +24,8 @@ def test_from_downloads_to_reports(spark, tmp_path, capsys):
     save_files(landing, downloads)
 
     main(["init", store, str(landing / "types.csv")])
+    with pytest.raises(SystemExit, match="has not published"):
+        main(["check", store])
     main(["plan", store, "days", "--run-date", "2025-06-30", "--max-days", "8", "--output", str(tmp_path / "days")])
     assert pq.read_table(tmp_path / "days").num_rows == 8
 
@@ -41,5 +44,13 @@ def test_from_downloads_to_reports(spark, tmp_path, capsys):
         main(["check", store])
 
 
+def test_session_defaults_yield_to_settings_already_made(spark):
+    name = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+    spark.conf.set(name, "1m")
+    assert build_session().conf.get(name) == "1m"
+    spark.conf.unset(name)
+    assert build_session().conf.get(name) == SQL_DEFAULTS[name]
+
+
 def test_every_report_says_what_it_is_for():
     assert all(report.__doc__ for report in available_reports().values())

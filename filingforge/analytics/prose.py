@@ -47,7 +47,8 @@ def compare_sections(raw_facts: DataFrame, raw_documents: DataFrame, element_id:
     then shows on which sides each sentence stands, without pairing sentences.
     """
     has_sentence = F.col("value").rlike(f"[^{BLANKS}{FULL_STOP}]")
-    texts = raw_facts.where((F.col("element_id") == element_id) & has_sentence).select("doc_id", "row_seq", "value")
+    section = raw_facts.where((F.col("element_id") == element_id) & has_sentence)
+    texts = materialize(section.select("doc_id", "row_seq", "value").hint("rebalance"))
     reports = materialize(
         in_order(
             company_reports(raw_documents).join(texts.select("doc_id").distinct(), "doc_id"),

@@ -96,7 +96,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if seed and not fits_broadcast(names):
             labels = materialize(labels)
         half = lookup_join(links, names.toDF("a", "new_a"), "a", spread="b")
-        whole = lookup_join(half, names.toDF("b", "new_b"), "b", spread="a")
+        whole = lookup_join(half, names.toDF("b", "new_b"), "b", spread="a", costly=True)
         links = materialize(undirected(whole.select("new_a", "new_b")))
         if links.isEmpty():
             break

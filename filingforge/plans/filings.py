@@ -14,7 +14,7 @@ from filingforge.sources.tables import read_tables
 FILINGS_PER_BATCH = 50
 
 # Up to this cap the head of the queue is a top-k. A longer head is cut from the numbered queue.
-MAX_TOP_K = 100_000
+MAX_TOP_K = 10_000
 
 # Annual reports, their corrections, quarterly and half-year reports.
 PERIODIC_REPORTS_RUN = RunSettings(filing_types=parse_type_list("120, 130, 140, 160"))

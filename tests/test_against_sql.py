@@ -13,6 +13,7 @@ STATEMENTS = {name: name for name in statement_names() if name in REPORTS} | {
     "mart_funds": "stg_funds",
     "mart_business_results": "business_results",
     "export_facts_by_year": "export_manifest",
+    "stream_filing_lists": "replace_by_date",
     "stream_business_results": "business_results",
     "stream_filing_status": "filing_status",
     "stream_daily_submissions": "daily_submissions",

@@ -23,18 +23,22 @@ def spark():
     return session
 
 
-@pytest.fixture
-def as_if_large(spark):
+@pytest.fixture(scope="session")
+def large_table_settings():
     """Make small tables take the paths of large ones: no broadcasts, salted keys and groups cut into slices."""
-    settings = {
+    return {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         ROWS_PER_SLICE_SETTING: "4",
     }
-    for name, value in settings.items():
+
+
+@pytest.fixture
+def as_if_large(spark, large_table_settings):
+    for name, value in large_table_settings.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in large_table_settings:
         spark.conf.unset(name)
 
 

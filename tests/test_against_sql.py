@@ -1,5 +1,8 @@
 """Every report that SQL can state gives the columns, types and rows of its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from filingforge.crosscheck import sql_for, statement_names
@@ -21,19 +24,34 @@ STATEMENTS = {name: name for name in statement_names() if name in REPORTS} | {
     "stream_fetch_queue": "fetch_queue",
 }
 
+# Reports that owe rows even for empty tables, or that loop or write on the way.
+ALSO_ON_EMPTY_TABLES = [
+    "mart_business_results", "export_facts_by_year", "grain_check", "parse_failures", "company_census",
+    "dates_to_fetch", "facts_backfill_runs", "amendment_chain_roots", "holding_groups", "subsidiary_closure",
+    "industry_comparison", "stream_fetch_queue",
+]
+CASES = [*product(["sample", "awkward"], STATEMENTS), *product(["empty"], ALSO_ON_EMPTY_TABLES)]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, large_table_settings, sample, awkward, empty):
+    """Start the selected cases side by side. Each is a chain of tiny jobs that alone would leave most cores idle."""
+    as_if_large = spark.newSession()
+    for name, value in large_table_settings.items():
+        as_if_large.conf.set(name, value)
+    inputs = {"sample": (spark, sample), "awkward": (as_if_large, awkward), "empty": (spark, empty)}
+
+    def compare(tables, name):
+        session, folder = inputs[tables]
+        result = REPORTS[name](session, folder)
+        assert_matches_sql(result, folder, sql_for(STATEMENTS[name]), may_be_empty=tables == "empty")
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_report_matches_its_sql(spark, folder, name):
-    assert_matches_sql(REPORTS[name](spark, folder), folder, sql_for(STATEMENTS[name]))
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "mart_business_results", "export_facts_by_year", "grain_check", "parse_failures", "company_census",
-        "dates_to_fetch", "facts_backfill_runs", "amendment_chain_roots", "holding_groups", "subsidiary_closure",
-        "industry_comparison", "stream_fetch_queue",
-    ],
-)
-def test_report_on_empty_tables(spark, empty, name):
-    assert_matches_sql(REPORTS[name](spark, empty), empty, sql_for(STATEMENTS[name]), may_be_empty=True)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_report_matches_its_sql(comparisons, case):
+    comparisons[case].result()

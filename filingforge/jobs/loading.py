@@ -81,18 +81,26 @@ def ingest_filing_list(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS["raw_documents"]).parquet(path)
 
 
+def _copy_and_read(
+    spark: SparkSession, folder: str, stored: str, landed: str, read: Callable[[DataFrame], Delivery]
+) -> list:
+    """A working copy of the table ``stored`` and the delivery in the table ``landed``, made side by side."""
+    jobs = [partial(working_copy, spark, folder, stored), partial(read, read_table(spark, folder, landed))]
+    return run_together(spark, jobs)
+
+
 def replace_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """A copy of the listing table after each landed day has replaced the stored one."""
-    store = working_copy(spark, folder, "raw_documents")
-    replace_rows(store, "raw_documents", read_filing_lists(read_table(spark, folder, "list_replies")))
+    store, lists = _copy_and_read(spark, folder, "raw_documents", "list_replies", read_filing_lists)
+    replace_rows(store, "raw_documents", lists)
     return store.read("raw_documents")
 
 
 def date_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """A copy of the day ledger with every readable landed day recorded."""
-    ledger = working_copy(spark, folder, "fetch_progress").table("fetch_progress")
-    ledger.upsert(read_filing_lists(read_table(spark, folder, "list_replies")).chosen)
-    return ledger.read()
+    store, lists = _copy_and_read(spark, folder, "fetch_progress", "list_replies", read_filing_lists)
+    store.table("fetch_progress").upsert(lists.chosen)
+    return store.read("fetch_progress")
 
 
 def ingest_fact_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,16 +112,16 @@ def ingest_fact_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_by_doc(spark: SparkSession, folder: str) -> DataFrame:
     """A copy of the fact table after each landed archive has replaced its filing's facts."""
-    store = working_copy(spark, folder, "raw_financial_facts")
-    replace_rows(store, "raw_financial_facts", read_archives(read_table(spark, folder, "fact_archives")))
+    store, archives = _copy_and_read(spark, folder, "raw_financial_facts", "fact_archives", read_archives)
+    replace_rows(store, "raw_financial_facts", archives)
     return store.read("raw_financial_facts")
 
 
 def facts_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """A copy of the filing ledger with every readable landed archive recorded as done or empty."""
-    ledger = working_copy(spark, folder, "financial_fetch_progress").table("financial_fetch_progress")
-    ledger.upsert(read_archives(read_table(spark, folder, "fact_archives")).chosen)
-    return ledger.read()
+    store, archives = _copy_and_read(spark, folder, "financial_fetch_progress", "fact_archives", read_archives)
+    store.table("financial_fetch_progress").upsert(archives.chosen)
+    return store.read("financial_fetch_progress")
 
 
 def _refreshed_master(spark: SparkSession, folder: str, kind: str) -> DataFrame:

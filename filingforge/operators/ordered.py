@@ -69,6 +69,15 @@ def group_total(name: str) -> Measure:
     )
 
 
+def total_before(name: str) -> Measure:
+    """The sum of column ``name`` over the earlier rows of the group; 0 for its first row."""
+    return Measure(
+        F.sum(name),
+        lambda part, slices: F.sum(part).over(_before(slices)),
+        lambda earlier, rows: F.coalesce(earlier, F.lit(0)) + F.coalesce(F.sum(name).over(_before(rows)), F.lit(0)),
+    )
+
+
 def previous(name: str) -> Measure:
     """Column ``name`` of the row before; null for a group's first row."""
     return _neighbour(name, F.max_by, F.lag)

@@ -54,7 +54,7 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
 def run_sql(folder: str, sql: str, **tables: pa.Table) -> pa.Table:
     """Run ``sql`` in DuckDB over the tables of ``folder``, or over ``tables`` where they are given."""
     with duckdb.connect() as database:
-        for name in INPUT_SCHEMAS:
+        for name in {**INPUT_SCHEMAS, **tables}:
             path = Path(folder, f"{name}.parquet")
             if name in tables:
                 database.register(name, tables[name])

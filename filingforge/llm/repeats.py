@@ -52,34 +52,12 @@ def repeated_spans(
     Args:
         bucket_limit: the most segments whose suffixes are sorted together. It does not change the result.
     """
-    if not 0 < window <= MAX_WINDOW or bucket_limit < 1:
-        raise ValueError(f"window must be from 1 to {MAX_WINDOW}, and bucket_limit positive")
-    content = F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("content")
-    texts = docs.select(*row_key(key, text), content).where(F.length("content") >= window)
-    anchor = min(ANCHOR_BYTES, -(-window // 2))
-    with releasing_shuffles(docs.sparkSession):
-        settled = materialize(_per_owner(_runs_with_lone_anchor(texts, window, anchor)))
-        segments = _segments(_unsettled(texts, settled, window), window, anchor)
-        buckets = reduce(DataFrame.union, _bounded_buckets(segments, window, anchor, bucket_limit))
-        earlier = settled.select(*_OWNER, F.inline(F.arrays_zip("starts", "stops")))
-        unique = materialize(_per_owner(_sort_buckets(buckets, window).union(earlier)))
-
-    own = F.coalesce(F.col("row")[text].cast("binary"), F.lit(b""))
-    marked = docs.select(whole_row(docs), *row_key(key, text)).join(unique, _OWNER, "left").withColumn("content", own)
-    # A byte stays if all windows over it are unique. Fewer windows cover the bytes at either end of a text.
-    inside_unique = f"""zip_with(starts, stops, (start, stop) -> struct(
-        if(start = 0, 0L, start + {window - 1}) AS start, if(stop + {window - 1} = n_bytes, n_bytes, stop) AS stop))"""
-    whole = f"array(struct(0L AS start, if(n_bytes < {window}, n_bytes, 0L) AS stop))"
-    return (
-        marked.withColumn("n_bytes", F.length("content").cast("long"))
-        .withColumn("kept", F.expr(f"filter(coalesce({inside_unique}, {whole}), span -> span.start < span.stop)"))
-        .select(
-            "row",
-            "n_bytes",
-            _gaps(F.col("kept.start"), F.col("kept.stop"), F.col("n_bytes")).alias("removed"),
-            "kept",
-            _joined(F.col("kept")).cast("binary").alias("kept_bytes"),
-        )
+    return _with_kept_ranges(docs, key, text, window, bucket_limit).select(
+        _row_with(text, F.col("content")),
+        "n_bytes",
+        _gaps(F.col("kept.start"), F.col("kept.stop"), F.col("n_bytes")).alias("removed"),
+        "kept",
+        _joined(F.col("kept")).cast("binary").alias("kept_bytes"),
     )
 
 
@@ -90,7 +68,6 @@ def remove_repeats(
 
     A character that loses one of its bytes goes altogether, so valid UTF-8 stays valid.
     """
-    spans = repeated_spans(docs, key, text, window=window, bucket_limit=bucket_limit)
 
     def nearest_boundary(place: Column, direction: int) -> Column:
         places = [place + direction * step for step in range(4)]
@@ -101,8 +78,40 @@ def remove_repeats(
         return F.struct(nearest_boundary(span.start, 1).alias("start"), nearest_boundary(span.stop, -1).alias("stop"))
 
     rest = F.when(F.col("content").isNotNull(), _joined(F.transform("kept", whole_characters)))
-    with_content = spans.select("row", "kept", F.col("row")[text].cast("binary").alias("content"))
-    return with_content.select(F.col("row").withField(f"`{text}`", rest).alias("row")).select("row.*")
+    return _with_kept_ranges(docs, key, text, window, bucket_limit).select(_row_with(text, rest)).select("row.*")
+
+
+def _row_with(text: str, value: Column) -> Column:
+    return F.col("row").withField(f"`{text}`", value.cast("string")).alias("row")
+
+
+def _with_kept_ranges(docs: DataFrame, key: str, text: str, window: int, bucket_limit: int) -> DataFrame:
+    """Each ``row`` without its text, the text as ``content`` of ``n_bytes``, and the ``kept`` ranges of it."""
+    if not 0 < window <= MAX_WINDOW or bucket_limit < 1:
+        raise ValueError(f"window must be from 1 to {MAX_WINDOW}, and bucket_limit positive")
+    rows = docs.select(whole_row(docs), *row_key(key, text), F.col(text).cast("binary").alias("content"))
+    unique = _unique_runs(rows.drop("row").where(F.length("content") >= window), window, bucket_limit)
+    # A byte stays if all windows over it are unique. Fewer windows cover the bytes at either end of a text.
+    inside_unique = f"""zip_with(starts, stops, (start, stop) -> struct(
+        if(start = 0, 0L, start + {window - 1}) AS start, if(stop + {window - 1} = n_bytes, n_bytes, stop) AS stop))"""
+    whole = f"array(struct(0L AS start, if(n_bytes < {window}, n_bytes, 0L) AS stop))"
+    return (
+        rows.withColumn("row", _row_with(text, F.lit(None)))
+        .join(unique, _OWNER, "left")
+        .withColumn("n_bytes", F.coalesce(F.length("content"), F.lit(0)).cast("long"))
+        .withColumn("kept", F.expr(f"filter(coalesce({inside_unique}, {whole}), span -> span.start < span.stop)"))
+    )
+
+
+def _unique_runs(texts: DataFrame, window: int, bucket_limit: int) -> DataFrame:
+    """The ``starts`` and ``stops`` of the runs of unique windows, for each document that has any."""
+    anchor = min(ANCHOR_BYTES, -(-window // 2))
+    with releasing_shuffles(texts.sparkSession):
+        settled = materialize(_per_owner(_runs_with_lone_anchor(texts, window, anchor)))
+        segments = _segments(_unsettled(texts, settled, window), window, anchor)
+        buckets = reduce(DataFrame.union, _bounded_buckets(segments, window, anchor, bucket_limit))
+        earlier = settled.select(*_OWNER, F.inline(F.arrays_zip("starts", "stops")))
+        return materialize(_per_owner(_sort_buckets(buckets, window).union(earlier)))
 
 
 def _gaps(starts: Column, stops: Column, end: Column) -> Column:

@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingforge.operators.lookup import fits_broadcast, lookup_join
+from filingforge.operators.lookup import balanced_join, fits_broadcast, lookup_join
 from filingforge.session import materialize
 
 # Joins to a broadcast table need no shuffle, so a pass over a small graph makes several for the price of one.
@@ -118,7 +118,10 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         if frontier.isEmpty():
             return known
         onward = known.toDF("via", "target", "depth")
-        extended = lookup_join(frontier, onward, "via", "inner", spread="source")
+        if fits_broadcast(onward):
+            extended = frontier.join(F.broadcast(onward), "via")
+        else:
+            extended = balanced_join(frontier, onward, "via", "source", "target")
         longer = extended.where("source != target").selectExpr("source", "target", f"depth + {reach} AS depth")
         known = materialize(known.union(longer).groupBy("source", "target").agg(F.min("depth").alias("depth")))
         reach *= 2

@@ -1,8 +1,8 @@
-"""Many-to-one joins that no single key can unbalance."""
+"""Joins that no single key can unbalance."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingforge.session import materialize
@@ -18,10 +18,15 @@ MAX_SLICES = 50_000
 _SLICES, _SALT = "_slices", "_salt"
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the files behind ``rows`` put it within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether the files behind ``rows`` put it within the ``broadcast_limit``."""
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= broadcast_limit(rows.sparkSession)
 
 
 def lookup_join(
@@ -33,6 +38,7 @@ def lookup_join(
     spread: str | Sequence[str],
     where: Column | None = None,
     costly: bool = False,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table with one or a few rows per key.
 
@@ -48,12 +54,17 @@ def lookup_join(
             split, since the salt makes both sides plain shuffles.
         where: a further join condition.
         costly: whether ``rows`` should be written out before its keys are counted, rather than computed twice.
+        sizes: the keys, once each, with their ``row_count`` as far as it is known. It spares counting them; a wrong
+            count only makes the tasks less even.
     """
     keys = _as_list(on)
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     else:
-        rows, lookup = _salted(materialize(rows) if costly else rows, lookup, keys, _as_list(spread))
+        rows = materialize(rows) if costly else rows
+        hot_keys = _hot_keys(_key_sizes(rows, keys) if sizes is None else sizes, keys)
+        rows = _with_salt(rows, hot_keys, keys, _SALT, _as_list(spread))
+        lookup = _with_salt(lookup, hot_keys, keys, _SALT)
         keys = [*keys, _SALT]
     theirs = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(ours) == F.col(other) for ours, other in theirs.items()]
@@ -61,29 +72,41 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(theirs), condition, how).drop(_SALT, *theirs.values())
 
 
-def _salted(rows: DataFrame, lookup: DataFrame, keys: list[str], spread: list[str]) -> tuple[DataFrame, DataFrame]:
-    slice_size = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(ROWS_PER_SLICE)))
-    slice_count = F.least(F.ceil(F.count("*") / slice_size), F.lit(MAX_SLICES)).cast("int")
-    hot_names = [f"_hot_{key}" for key in keys]
-    hot_keys = (
-        rows.groupBy(*keys)
-        .agg(slice_count.alias(_SLICES))
-        .where(F.col(_SLICES) > 1)
+def balanced_join(left: DataFrame, right: DataFrame, on: str, left_spread: str, right_spread: str) -> DataFrame:
+    """An inner join in which a key may be heavy on either side or on both.
+
+    Each side's rows of a heavy key are cut into slices by a hash of its spread column, and every slice of one side
+    meets every slice of the other in a task of its own.
+    """
+    left_hot, right_hot = (_hot_keys(_key_sizes(side, [on]), [on]) for side in (left, right))
+    left = _with_salt(_with_salt(left, left_hot, [on], "_left", [left_spread]), right_hot, [on], "_right")
+    right = _with_salt(_with_salt(right, right_hot, [on], "_right", [right_spread]), left_hot, [on], "_left")
+    return left.join(right, [on, "_left", "_right"]).drop("_left", "_right")
+
+
+def _key_sizes(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
+
+
+def _hot_keys(sizes: DataFrame, keys: list[str]) -> DataFrame:
+    slice_size = int(sizes.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(ROWS_PER_SLICE)))
+    slice_count = F.least(F.ceil(F.col("row_count") / slice_size), F.lit(MAX_SLICES)).cast("int")
+    return (
+        sizes.where(F.col("row_count") > slice_size)
+        .select(*keys, slice_count.alias(_SLICES))
         .orderBy(F.desc(_SLICES), *keys)
         .limit(MAX_HOT_KEYS)
-        .toDF(*hot_names, _SLICES)
+        .toDF(*[f"_hot_{key}" for key in keys], _SLICES)
     )
-    # Null is a key like any other here: rows without a code must be spread too.
-    same_key = [F.col(key).eqNullSafe(F.col(hot)) for key, hot in zip(keys, hot_names)]
-    slices = F.coalesce(_SLICES, F.lit(1))
 
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(hot_keys), same_key, "left").select(*side.columns, salt.alias(_SALT))
 
-    return (
-        with_salt(rows, F.pmod(F.xxhash64(*spread), slices).cast("int")),
-        with_salt(lookup, F.explode(F.sequence(F.lit(0), slices - 1))),
-    )
+def _with_salt(side: DataFrame, hot_keys: DataFrame, keys: list[str], name: str, spread: Sequence[str] = ()) -> DataFrame:
+    """Put each row into one slice of its key, by ``spread``, or without that into all of them."""
+    # Null is a key like any other here: rows without a code must be spread too.
+    same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
+    slices = F.coalesce(_SLICES, F.lit(1))
+    salt = F.pmod(F.xxhash64(*spread), slices).cast("int") if spread else F.explode(F.sequence(F.lit(0), slices - 1))
+    return side.join(F.broadcast(hot_keys), same_key, "left").select(*side.columns, salt.alias(name))
 
 
 def _as_list(names: str | Sequence[str]) -> list[str]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from filingforge.operators import graphs, neighbours, ordered
 from filingforge.operators.graphs import chain_roots, connected_components, shortest_paths, undirected
-from filingforge.operators.lookup import fits_broadcast, lookup_join
+from filingforge.operators.lookup import balanced_join, fits_broadcast, lookup_join
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -46,6 +46,22 @@ def test_salted_lookup_spreads_hot_and_null_keys(spark, as_if_large, skewed):
     assert largest_task_share(joined) < 0.25
 
 
+@pytest.mark.parametrize("owners, descendants", [(1, 600), (600, 1), (30, 30)])
+def test_a_hub_is_spread_whichever_side_it_is_heavy_on(spark, as_if_large, owners, descendants):
+    left = table(spark, [(n, "hub") for n in range(owners)] + [(-1, "other")], "source", "via")
+    right = table(spark, [("hub", n) for n in range(descendants)] + [("other", -2)], "via", "target")
+    joined = balanced_join(left, right, "via", "source", "target")
+    assert_same_rows(joined, left.join(right, "via"))
+    assert largest_task_share(joined) < 0.25
+
+
+def test_running_totals_cross_slice_boundaries(spark, as_if_large, skewed):
+    rows = table(spark, skewed, "key", "number", "value")
+    totals = ordered.in_order(rows, ["key"], ["number"], total=ordered.total_before("value"))
+    expected = [(n, sum(value or 0 for other, _, value in skewed[:n] if other == key)) for key, n, _ in skewed]
+    assert_same_rows(totals.select("number", "total"), expected)
+
+
 def test_adaptive_execution_can_split_a_pile_of_exact_copies(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -6,12 +6,12 @@ Titles and descriptions are field metadata, so they travel with the Parquet file
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql.types import BooleanType, DataType, DecimalType, StructField, StructType
+from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 
 from filingforge.metrics import METRICS, Metric
-from filingforge.schemas import BIGINT, DATE, FACT_CELLS, FUND_CELLS, INT, TEXT, TIMESTAMP
+from filingforge.schemas import BIGINT, DATE, FACT_CELLS, FLAG, FUND_CELLS, INT, TEXT, TIMESTAMP
 
-FLAG, AMOUNT = BooleanType(), DecimalType(38, 4)
+AMOUNT = DecimalType(38, 4)
 
 
 class ColumnDoc(NamedTuple):
@@ -30,6 +30,7 @@ class PublishedTable(NamedTuple):
     """``grain`` is the key that one row is documented to stand for."""
 
     title: str
+    description: str
     grain: tuple[str, ...]
     schema: StructType
 
@@ -136,16 +137,33 @@ def _schema(names: Iterable[str], docs: dict[str, ColumnDoc]) -> StructType:
 
 
 PUBLISHED = {
-    "mart_documents": PublishedTable("Filing list", ("doc_id",), _schema(_LISTING_COLUMNS, _LISTING_COLUMNS)),
-    "mart_companies": PublishedTable("Filer master", ("filer_code",), _schema(_COMPANY_COLUMNS, _COMPANY_COLUMNS)),
-    "mart_funds": PublishedTable("Fund master", ("fund_code",), _schema(FUND_CELLS, _FUND_COLUMNS)),
+    "mart_documents": PublishedTable(
+        "Filing list",
+        "One row per entry in a daily list. A filing that was edited or withdrawn is listed more than once.",
+        ("doc_id",),
+        _schema(_LISTING_COLUMNS, _LISTING_COLUMNS),
+    ),
+    "mart_companies": PublishedTable(
+        "Filer master",
+        "Companies, fund managers, other holders and persons, as of the latest snapshot.",
+        ("filer_code",),
+        _schema(_COMPANY_COLUMNS, _COMPANY_COLUMNS),
+    ),
+    "mart_funds": PublishedTable(
+        "Fund master",
+        "Funds and their managers, as of the latest snapshot. Funds are not in the filer master.",
+        ("fund_code",),
+        _schema(FUND_CELLS, _FUND_COLUMNS),
+    ),
     "stg_financial_facts": PublishedTable(
         "Financial facts in long form",
+        "Every reported number and text with the keys of its filing. Filter by element_id and context_id.",
         ("doc_id", "element_id", "context_id"),
         _schema(["doc_id", *FACT_FILING_COLUMNS, *FACT_CELLS, "numeric_value", "csv_type", "row_seq"], _FACT_COLUMNS),
     ),
     "mart_business_results": PublishedTable(
         "Key figures per filing and fiscal year",
+        "The five-year summary of each filing: consolidated where available, and comparable across standards.",
         ("doc_id", "year_offset"),
         _schema(["doc_id", *RESULT_FILING_COLUMNS, *_RESULT_COLUMNS], _RESULT_COLUMNS),
     ),

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
     DateType,
     IntegerType,
@@ -18,7 +19,7 @@ from pyspark.sql.types import (
 )
 
 TEXT, INT, BIGINT, BYTES = StringType(), IntegerType(), LongType(), BinaryType()
-DATE, TIMESTAMP = DateType(), TimestampNTZType()
+DATE, TIMESTAMP, FLAG = DateType(), TimestampNTZType(), BooleanType()
 
 # The text columns of raw_documents, each with its key in an entry of the daily list.
 LISTING_KEYS = {
@@ -53,6 +54,9 @@ LISTING_KEYS = {
     "legal_status": "legalStatus",
 }
 
+# The table inside the ZIP files of each kind of code list.
+LIST_MEMBERS = {"company": "company_codes.csv", "fund": "fund_codes.csv"}
+
 # The cells of a record in the financial tables, the filer list and the fund list, by position.
 FACT_CELLS = (
     "element_id", "item_name", "context_id", "relative_year", "consolidated_individual", "period_instant",
@@ -97,4 +101,10 @@ DOC_TYPES = schema_of(["doc_type_code", "doc_type_name"])
 # Landed files that could not be read; item is the day, filing or kind of list that the file was for.
 REJECTED_FILES = schema_of(table_name=TEXT, file_id=BIGINT, item=TEXT, fetched_at=TIMESTAMP, reason=TEXT)
 
+# Pages in which the service reported an error. They count as answers without entries.
+ERROR_REPLIES = schema_of(reply_id=BIGINT, fetch_date=DATE, fetched_at=TIMESTAMP, error_status=TEXT)
+
 INPUT_SCHEMAS = {**RAW_SCHEMAS, **LEDGER_SCHEMAS, **LANDED_SCHEMAS, "doc_types": DOC_TYPES}
+
+# Optional inputs from outside the store: further registrations of filers, and facts of earlier years.
+OUTSIDE_SCHEMAS = {"extra_companies": RAW_SCHEMAS["raw_companies"], "extra_facts": RAW_SCHEMAS["raw_financial_facts"]}

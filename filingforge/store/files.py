@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can read."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -26,3 +28,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     system, location = _open(spark, path)
     system.create(location, False).close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file, failing if it exists."""
+    system, location = _open(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, as another application needs it."""
+    system, location = _open(spark, path)
+    return system.makeQualified(location).toString()

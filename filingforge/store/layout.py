@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from filingforge.catalog import PUBLISHED
-from filingforge.schemas import DOC_TYPES, LEDGER_SCHEMAS, RAW_SCHEMAS, REJECTED_FILES
+from filingforge.schemas import DOC_TYPES, ERROR_REPLIES, LEDGER_SCHEMAS, RAW_SCHEMAS, REJECTED_FILES
 from filingforge.session import run_together, scratch_folder
 from filingforge.store.table import Table, empty_frame
 
@@ -19,17 +19,19 @@ STORED_SCHEMAS = {
     **LEDGER_SCHEMAS,
     "doc_types": DOC_TYPES,
     "rejected_files": REJECTED_FILES,
+    "error_replies": ERROR_REPLIES,
     **{name: PUBLISHED[name].schema for name in MARTS},
 }
 
 # Arguments of Table. Tables that are not named here are only ever replaced whole. Compacting the facts
-# rewrites most of the store, so it is left to a maintenance window.
+# rewrites most of the store, so the number of their loads alone never sets it off.
 _LAYOUTS = {
     "raw_documents": {"key": ["fetch_date"], "spread": ["doc_id"]},
-    "raw_financial_facts": {"key": ["doc_id"], "spread": ["row_seq"], "max_loads": None},
+    "raw_financial_facts": {"key": ["doc_id"], "spread": ["row_seq"], "max_loads": None, "indexed": True},
     "fetch_progress": {"key": ["fetch_date"]},
     "financial_fetch_progress": {"key": ["doc_id"]},
     "rejected_files": {"key": ["table_name", "file_id"]},
+    "error_replies": {"key": ["reply_id"]},
     "mart_business_results": {"key": ["doc_id"]},
 }
 

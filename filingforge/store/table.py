@@ -8,7 +8,8 @@ last, makes it count::
         00000001/rows/           00000001.full       every row of the table
         00000002/{rows,keys}/    00000002.replace    replaces all earlier rows of the listed keys
         00000003/rows/           00000003.upsert     the same for the keys found in its rows
-        00000004/rows/                               interrupted, so ignored
+        00000004/rows/           00000004.append     has new keys only, so it replaces nothing
+        00000005/rows/                               interrupted, so ignored
 
 A table has one writer at a time and any number of readers.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from filingforge.operators.lookup import fits_broadcast, lookup_join
+from filingforge.operators.lookup import broadcast_limit, fits_broadcast, lookup_join
 from filingforge.session import run_together
 from filingforge.store import files
 
@@ -50,6 +51,9 @@ class Table:
         spread: columns that vary among the rows of one key, if a key can have many.
         partition_by: columns that get a folder per value, for a table that is replaced whole.
         max_loads: the table compacts itself beyond this many loads. ``None`` leaves that to the operator.
+        indexed: for a table too large to shuffle when read. Each load keeps an ``index`` of its keys, so that a later
+            one can list just the keys that it really replaces without reading any rows. The table compacts itself
+            as soon as those keys no longer fit a broadcast.
     """
 
     spark: SparkSession
@@ -59,6 +63,7 @@ class Table:
     spread: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     max_loads: int | None = 32
+    indexed: bool = False
 
     def loads(self) -> list[Load]:
         """The committed loads that make up the table, from its last full load on."""
@@ -76,31 +81,40 @@ class Table:
         loads = self.loads()
         if not loads:
             return empty_frame(self.spark, self.schema)
-        row_folders = [self._folder(load, "rows") for load in loads]
-        if len(loads) == 1:
+        row_folders, key_folders = [self._folder(load, "rows") for load in loads], self._key_folders(loads)
+        if not key_folders:
             return self.spark.read.schema(self.schema).parquet(*row_folders)
+        rows, is_later = self._numbered(row_folders), F.col(_REPLACED_BY) > F.coalesce(_LOAD, F.lit(0))
+        spread = self.spread or self.key
+        return lookup_join(rows, self._replaced(loads), self.key, "left_anti", spread=spread, where=is_later).drop(_LOAD)
 
-        numbered = StructType([*self.schema, StructField(_LOAD, IntegerType())])
-        key_folders = [self._folder(load, "keys" if load.kind == "replace" else "rows") for load in loads[1:]]
-        rows = self.spark.read.schema(numbered).parquet(*row_folders)
-        keys = self.spark.read.schema(numbered).parquet(*key_folders)
-        replaced = keys.groupBy(*self.key).agg(F.max(_LOAD).alias(_REPLACED_BY))
-        is_later = F.col(_REPLACED_BY) > F.coalesce(_LOAD, F.lit(0))
-        current = lookup_join(rows, replaced, self.key, "left_anti", spread=self.spread or self.key, where=is_later)
-        return current.drop(_LOAD)
+    def as_query(self) -> str:
+        """What ``read`` gives now, as Spark SQL over the files, for readers who lack this class. Needs a load."""
+        loads, names, key = self.loads(), ", ".join(self.schema.names), ", ".join(self.key)
+
+        def select(columns: str, folder: str) -> str:
+            return f"SELECT {columns} FROM parquet.`{files.qualified(self.spark, folder)}`"
+
+        rows = " UNION ALL ".join(select(f"{names}, {x.number} AS {_LOAD}", self._folder(x, "rows")) for x in loads)
+        keys = " UNION ALL ".join(select(f"{key}, {_LOAD}", folder) for folder in self._key_folders(loads))
+        match = " AND ".join([f"k.{_LOAD} > r.{_LOAD}", *(f"k.{name} = r.{name}" for name in self.key)])
+        return f"SELECT {names} FROM ({rows}) r" + (f" ANTI JOIN ({keys}) k ON {match}" if keys else "")
+
+    def location(self) -> str:
+        """The one folder of plain Parquet that holds the table, after compacting it if need be."""
+        self.compact()
+        return files.qualified(self.spark, self._folder(self.loads()[0], "rows"))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._commit("full", rows=self._conform(rows))
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Give each of ``keys`` its ``rows``, possibly none. ``rows`` must hold no other keys."""
+    def replace(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """Give each of ``keys`` its ``rows``, possibly none, and return those as written. They have no other keys."""
         keys = keys.select(*self.key)
-        if not fits_broadcast(keys):
-            # Readers would have to shuffle the table against so many keys. Most of a large load is new,
-            # and a new key replaces nothing.
-            keys = keys.join(self.read().select(*self.key).distinct(), list(self.key), "left_semi")
-        self._commit("replace", rows=self._conform(rows), keys=keys)
+        if self.indexed:
+            keys = keys.join(self._stored_keys(), list(self.key), "left_semi")
+        return self._commit("replace", rows=self._conform(rows), keys=keys)
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace the stored rows of the keys that ``rows`` holds."""
@@ -124,7 +138,7 @@ class Table:
             raise ValueError(f"rows for {self.path} lack the columns {sorted(missing)}")
         return rows.to(self.schema)
 
-    def _commit(self, kind: str, **parts: DataFrame) -> None:
+    def _commit(self, kind: str, **parts: DataFrame) -> DataFrame:
         if kind != "full" and not self.key:
             raise ValueError(f"{self.path} has no key and can only be replaced whole")
         last_started = max((int(name.partition(".")[0]) for name in self._entries()), default=0)
@@ -138,9 +152,41 @@ class Table:
             writer.parquet(self._folder(load, part))
 
         run_together(self.spark, [partial(write, part) for part in parts])
+        written = self.spark.read.schema(self.schema).parquet(self._folder(load, "rows"))
+        if self.indexed:
+            written.select(*self.key).distinct().write.parquet(self._folder(load, "index"))
+            if kind == "replace" and self._numbered([self._folder(load, "keys")]).isEmpty():
+                kind = "append"
         files.create_marker(self.spark, f"{self.path}/{load.number:08d}.{kind}")
-        if kind != "full" and self.max_loads is not None and len(self.loads()) > self.max_loads:
+        if kind != "full" and self._needs_compacting():
             self.compact()
+        return written
+
+    def _needs_compacting(self) -> bool:
+        loads = self.loads()
+        if self.max_loads is not None and len(loads) > self.max_loads:
+            return True
+        relies_on_broadcast = self.indexed and self._key_folders(loads) and broadcast_limit(self.spark) >= 0
+        return bool(relies_on_broadcast) and not fits_broadcast(self._replaced(loads))
+
+    def _numbered(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(StructType([*self.schema, StructField(_LOAD, IntegerType())])).parquet(*folders)
+
+    def _key_folders(self, loads: list[Load]) -> list[str]:
+        parts = {"replace": "keys", "upsert": "rows"}
+        return [self._folder(load, parts[load.kind]) for load in loads[1:] if load.kind in parts]
+
+    def _replaced(self, loads: list[Load]) -> DataFrame:
+        """Each key that any load has replaced, with the last such load."""
+        return self._numbered(self._key_folders(loads)).groupBy(*self.key).agg(F.max(_LOAD).alias(_REPLACED_BY))
+
+    def _stored_keys(self) -> DataFrame:
+        """The keys that any current load has rows of. A load from before the table was indexed is its own index."""
+        loads = self.loads()
+        if not loads:
+            return empty_frame(self.spark, self.schema).select(*self.key)
+        parts = ["index" if files.exists(self.spark, self._folder(load, "index")) else "rows" for load in loads]
+        return self._numbered(list(map(self._folder, loads, parts))).select(*self.key).distinct()
 
     def _folder(self, load: Load, part: str) -> str:
         return f"{self.path}/{load.number:08d}/{part}"

@@ -15,6 +15,7 @@ from filingforge.store import files
 from filingforge.store.table import Table
 from tests.support.builders import arrow_table
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.plans import plan_of, shuffled_columns
 
 SCHEMA = schema_of(["key"], value=BIGINT)
 VALUES_PER_KEY = st.dictionaries(st.sampled_from("abc"), st.lists(st.integers(0, 2), max_size=3))
@@ -25,8 +26,8 @@ def frame(spark, rows):
     return spark.createDataFrame(pa.table(columns))
 
 
-def new_table(spark, path, rows):
-    table = Table(spark, str(path), SCHEMA, key=["key"], spread=["value"])
+def new_table(spark, path, rows, **layout):
+    table = Table(spark, str(path), SCHEMA, key=["key"], spread=["value"], **layout)
     table.overwrite(frame(spark, rows))
     return table
 
@@ -48,8 +49,8 @@ def test_replacing_keys_behaves_like_a_dictionary_and_can_be_repeated(spark, loa
     assert_same_rows(table.read(), [(key, value) for key, values in held.items() for value in values])
 
 
-def test_a_large_load_lists_only_the_keys_that_it_really_replaces(spark, as_if_large, tmp_path):
-    table = new_table(spark, tmp_path, [("kept", 1), ("changed", 2), ("emptied", 3)])
+def test_an_indexed_table_lists_only_the_keys_that_a_load_really_replaces(spark, as_if_large, tmp_path):
+    table = new_table(spark, tmp_path, [("kept", 1), ("changed", 2), ("emptied", 3)], indexed=True)
     rows = [("changed", 4), ("new", 5)]
     table.replace(frame(spark, [*rows, ("emptied", 0)]), frame(spark, rows))
     assert_same_rows(table.read(), [("kept", 1), *rows])
@@ -57,6 +58,38 @@ def test_a_large_load_lists_only_the_keys_that_it_really_replaces(spark, as_if_l
     assert_same_rows(listed, [("changed",), ("emptied",)])
 
 
+def test_an_indexed_table_is_loaded_without_reading_its_rows(spark, tmp_path):
+    table = new_table(spark, tmp_path, [("a", 1)], indexed=True)
+    for file in tmp_path.glob("00000001/rows/*.parquet"):
+        file.write_bytes(b"unreadable, made up for the test")
+    for key in "ba":
+        table.replace(frame(spark, [(key, 0)]), frame(spark, [(key, 2)]))
+    assert [load.kind for load in table.loads()] == ["full", "append", "replace"]
+
+
+def test_reads_stay_free_of_shuffles_over_a_hundred_small_loads(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    table, held = new_table(session, tmp_path, [("0", 0)], indexed=True, max_loads=None), {"0": 0}
+    for number in range(1, 101):
+        rows = [(str(number - 5 if number % 10 == 0 else number), number)]
+        table.replace(frame(session, rows), frame(session, rows))
+        held.update(rows)
+        if number % 10 == 0:
+            assert not any("value" in columns for columns in shuffled_columns(plan_of(table.read(), capsys)))
+    assert 1 < table.loads()[0].number
+    assert_same_rows(table.read(), held.items())
+
+
+def test_a_table_can_be_read_with_plain_sql(spark, tmp_path):
+    table = new_table(spark, tmp_path, [("a", 1), ("b", 2), ("c", 3)])
+    table.replace(frame(spark, [("a", 0), ("b", 0)]), frame(spark, [("a", 4)]))
+    table.upsert(frame(spark, [("a", 5), ("d", 6)]))
+    assert_same_rows(spark.sql(table.as_query()), [("a", 5), ("c", 3), ("d", 6)])
+
+
 def test_a_failed_write_changes_nothing(spark, tmp_path):
     table = new_table(spark, tmp_path, [("a", 1), ("b", 2)])
     failing = frame(spark, [("a", 5)]).withColumn("value", F.raise_error("disk full").cast("bigint"))

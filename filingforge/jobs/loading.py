@@ -7,11 +7,13 @@ tables. A run that stops in between therefore repeats some work but never loses
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from filingforge.schemas import RAW_SCHEMAS
 from filingforge.session import run_together, shuffle_partitions
+from filingforge.settings import USUAL_NAMES, InputNames
 from filingforge.sources.archives import read_archives
 from filingforge.sources.code_lists import read_snapshot
 from filingforge.sources.delivery import Delivery
@@ -27,39 +29,82 @@ LEDGER_TABLES = {"raw_documents": "fetch_progress", "raw_financial_facts": "fina
 
 CommitListener = Callable[[str], None]
 
+# Loads of different kinds run side by side, but a table has one writer at a time.
+_REJECTING = Lock()
+
 
 def log_commit(table_name: str) -> None:
-    logger.info("committed %s", table_name)
+    logger.info("%s is current", table_name)
+
+
+class RunStopped(Exception):
+    """A restart drill ended a run on purpose."""
+
+
+def stop_after(last_table: str) -> CommitListener:
+    """A listener for restart drills, which aborts the run as soon as it has committed ``last_table``."""
+
+    def stop(table_name: str) -> None:
+        if table_name == last_table:
+            raise RunStopped(table_name)
+
+    return stop
 
 
 def set_aside(store: Store, rejected: DataFrame) -> None:
     """Note unreadable files in ``rejected_files``. They get no ledger entry, so later runs ask for them again."""
     if count := rejected.count():
         table = store.table("rejected_files")
-        table.upsert(rejected)
+        with _REJECTING:
+            table.upsert(rejected)
         logger.warning("set %d unreadable files aside in %s", count, table.path)
 
 
-def replace_rows(store: Store, table_name: str, delivery: Delivery) -> None:
-    """Replace every day or filing of ``delivery`` in one commit, and set its unreadable files aside."""
-    table = store.table(table_name)
-    run_together(
-        store.spark,
-        [lambda: table.replace(delivery.chosen, delivery.rows), lambda: set_aside(store, delivery.rejected)],
-    )
+def note_faults(store: Store, delivery: Delivery) -> None:
+    """Set the unreadable files of ``delivery`` aside, and keep its error replies in ``error_replies``."""
+    jobs = [partial(set_aside, store, delivery.rejected)]
+    if delivery.error_replies is not None:
+        jobs.append(partial(store.table("error_replies").upsert, delivery.error_replies))
+    run_together(store.spark, jobs)
+
+
+def replace_rows(store: Store, table_name: str, delivery: Delivery) -> DataFrame | None:
+    """Replace every day or filing of ``delivery`` in one commit, and note its faults.
+
+    Returns the rows as written, or ``None`` if nothing readable has landed and so nothing was committed.
+    """
+
+    def replace() -> DataFrame | None:
+        return None if delivery.chosen.isEmpty() else store.table(table_name).replace(delivery.chosen, delivery.rows)
+
+    return run_together(store.spark, [replace, partial(note_faults, store, delivery)])[0]
+
 
+def load_delivery(
+    store: Store,
+    table_name: str,
+    delivery: Delivery,
+    on_commit: CommitListener = log_commit,
+    derive: Callable[[Delivery], object] | None = None,
+) -> None:
+    """Load listings or facts, then record them in their ledger. ``on_commit`` hears of each table once it is current.
 
-def load_delivery(store: Store, table_name: str, delivery: Delivery, on_commit: CommitListener = log_commit) -> None:
-    """Load listings or facts, then record them in their ledger. ``on_commit`` hears of each table changed."""
-    replace_rows(store, table_name, delivery)
+    ``derive`` is given the delivery with its written rows before the ledger records them.
+    """
+    written = replace_rows(store, table_name, delivery)
     on_commit(table_name)
-    store.table(LEDGER_TABLES[table_name]).upsert(delivery.chosen)
+    if written is not None:
+        if derive:
+            derive(delivery._replace(rows=written))
+        store.table(LEDGER_TABLES[table_name]).upsert(delivery.chosen)
     on_commit(LEDGER_TABLES[table_name])
 
 
-def load_masters(store: Store, code_lists: DataFrame, kinds: Sequence[str] = tuple(MASTER_TABLES)) -> None:
+def load_masters(
+    store: Store, code_lists: DataFrame, kinds: Sequence[str] = tuple(MASTER_TABLES), names: InputNames = USUAL_NAMES
+) -> None:
     """Replace the master of each kind by its latest readable snapshot. Without one it stays as it is."""
-    snapshots = run_together(store.spark, [partial(read_snapshot, code_lists, kind) for kind in kinds])
+    snapshots = run_together(store.spark, [partial(read_snapshot, code_lists, kind, names) for kind in kinds])
     writes = [partial(set_aside, store, reduce(DataFrame.union, [snapshot.rejected for snapshot in snapshots]))]
     for kind, snapshot in zip(kinds, snapshots):
         if snapshot.rows is None:
@@ -73,7 +118,7 @@ def ingest_filing_list(spark: SparkSession, folder: str) -> DataFrame:
     """Read the landed daily lists into all-text listing rows, written in one folder per day."""
     store, replies = Store.scratch(spark), read_table(spark, folder, "list_replies")
     delivery, path = read_filing_lists(replies), f"{store.root}/listings_by_day"
-    set_aside(store, delivery.rejected)
+    note_faults(store, delivery)
     # Ranges of pages give an ordinary day one file and share a very busy day among several tasks.
     pages = replies.repartitionByRange(shuffle_partitions(spark), "fetch_date", "reply_id")
     by_day = listing_rows(pages, delivery.chosen).write.partitionBy("fetch_date")

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingforge.jobs.loading import RunStopped, stop_after
 from filingforge.jobs.refresh import refresh
 from filingforge.settings import UNCAPPED_RUN, RunSettings
 from filingforge.sources.landing import Landing, read_landing
@@ -19,19 +20,10 @@ logger = logging.getLogger(__name__)
 UNRECORDED_MOMENTS = ("raw_documents", "raw_financial_facts")
 
 
-class RunStopped(Exception):
-    """The drill ended a run on purpose."""
-
-
 def refresh_until(store: Store, landing: Landing, settings: RunSettings, last_table: str) -> None:
     """Start a run and abort it as soon as it has committed ``last_table``."""
-
-    def stop(table_name: str) -> None:
-        if table_name == last_table:
-            raise RunStopped(table_name)
-
     try:
-        refresh(store, landing, settings, on_commit=stop)
+        refresh(store, landing, settings, on_commit=stop_after(last_table))
     except RunStopped:
         logger.info("stopped after committing %s", last_table)
     else:

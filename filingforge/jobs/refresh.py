@@ -5,14 +5,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from filingforge.catalog import PUBLISHED
-from filingforge.jobs.loading import CommitListener, load_delivery, load_masters, log_commit
+from filingforge.jobs.backfill import archive_commits
+from filingforge.jobs.loading import CommitListener, load_delivery, load_masters, log_commit, set_aside
 from filingforge.jobs.publishing import Tables, publish, table_sizes
 from filingforge.models.results import business_results
 from filingforge.plans.days import plan_days
-from filingforge.plans.filings import plan_filings
 from filingforge.schemas import LEDGER_SCHEMAS
+from filingforge.session import run_together
 from filingforge.settings import DEFAULT_RUN, UNCAPPED_RUN, RunSettings
-from filingforge.sources.archives import read_archives
+from filingforge.sources.delivery import Delivery
 from filingforge.sources.filing_lists import on_days, read_filing_lists
 from filingforge.sources.landing import Landing, read_landing
 from filingforge.sources.tables import read_table, working_copy
@@ -34,26 +35,32 @@ def refresh(
     started again. Landed files that the plan does not ask for are left for a later run. The store must
     hold ``doc_types``; any other table is created if it is absent.
 
-    An ``incremental`` run computes key figures from the new archives only and never reads the stored
-    facts. It trusts the published figures, so run ``publish`` once after the facts or the metric map have
-    changed in any other way.
+    An ``incremental`` run computes key figures from the new archives only. It does not read the stored facts,
+    unless so many filings have been replaced that the table compacts itself. It trusts the published figures, so
+    run ``publish`` once after the facts or the metric map have changed in any other way.
     """
     logger.info("refreshing %s with %s", store.root, settings)
     store.create_missing()
+    results = store.table("mart_business_results")
+    keep_figures = incremental and results.exists()
 
-    days = plan_days(store.read("fetch_progress"), settings)
-    load_delivery(store, "raw_documents", read_filing_lists(on_days(landing.list_replies, days)), on_commit)
-    load_masters(store, landing.code_lists)
+    def load_filings() -> None:
+        days = plan_days(store.read("fetch_progress"), settings)
+        lists = read_filing_lists(on_days(landing.list_replies, days), settings.names)
+        load_delivery(store, "raw_documents", lists, on_commit)
+        listings = store.read("raw_documents")
 
-    listings, results = store.read("raw_documents"), store.table("mart_business_results")
-    filings = plan_filings(listings, store.read("financial_fetch_progress"), settings)
-    archives = read_archives(landing.fact_archives, filings)
-    keep_figures = incremental and results.exists()
-    if keep_figures:
-        # This comes before the ledger entry, so a recorded filing always has its figures.
-        results.replace(archives.chosen, business_results(archives.rows, listings))
-    load_delivery(store, "raw_financial_facts", archives, on_commit)
+        def update_figures(loaded: Delivery) -> None:
+            results.replace(loaded.chosen, business_results(loaded.rows, listings))
+
+        for archives in archive_commits(store, listings, landing.fact_archives, settings):
+            load_delivery(store, "raw_financial_facts", archives, on_commit, update_figures if keep_figures else None)
+
+    def load_the_rest() -> None:
+        load_masters(store, landing.code_lists, names=settings.names)
+        set_aside(store, landing.strays)
 
+    run_together(store.spark, [load_filings, load_the_rest])
     layers = publish(store, keep_figures=keep_figures) | {name: store.read(name) for name in LEDGER_SCHEMAS}
     return {name: layers[name] for name in [*SOURCE_TABLES, *PUBLISHED]}
 

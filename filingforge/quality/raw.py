@@ -11,8 +11,9 @@ from filingforge.models.documents import parsed_listing_columns
 from filingforge.operators.groups import most_frequent
 from filingforge.schemas import RAW_SCHEMAS
 from filingforge.session import materialize
+from filingforge.settings import USUAL_NAMES, InputNames
 from filingforge.sources.archives import FACT_TABLES, form_code, inspect_archives
-from filingforge.sources.code_lists import LIST_LAYOUTS, inspect_code_lists
+from filingforge.sources.code_lists import LIST_CELLS, inspect_code_lists
 from filingforge.sources.filing_lists import inspect_pages
 from filingforge.sources.landing import Landing, read_landing
 from filingforge.sources.tables import read_table, read_tables
@@ -75,7 +76,7 @@ def list_failures(raw_documents: DataFrame, raw_companies: DataFrame, raw_facts:
     return _failure_counts(raw_documents, raw_companies, raw_facts).where("raw_text IS NOT NULL")
 
 
-def audit_files(landing: Landing) -> DataFrame:
+def audit_files(landing: Landing, names: InputNames = USUAL_NAMES) -> DataFrame:
     """A verdict and a record count for every landed file, each judged alone."""
 
     def verdicts(table: str, inspected: DataFrame, file_id: str, special_case: str = "") -> DataFrame:
@@ -84,14 +85,15 @@ def audit_files(landing: Landing) -> DataFrame:
         return inspected.selectExpr(f"'{table}' AS table_name", f"{file_id} AS file_id", verdict, "record_count")
 
     pages, archives = inspect_pages(landing.list_replies), inspect_archives(landing.fact_archives)
-    known_lists = [inspect_code_lists(landing.code_lists, kind) for kind in LIST_LAYOUTS]
-    unknown_lists = landing.code_lists.where(~F.col("list_kind").isin(*LIST_LAYOUTS)).selectExpr(
+    known_lists = [inspect_code_lists(landing.code_lists, kind, names) for kind in LIST_CELLS]
+    unknown_lists = landing.code_lists.where(~F.col("list_kind").isin(*LIST_CELLS)).selectExpr(
         "file_id", "'unknown kind of list' AS problem", "CAST(NULL AS BIGINT) AS record_count"
     )
     judged = [
         verdicts("list_replies", pages, "reply_id", "WHEN error_status IS NOT NULL THEN 'error_status'"),
         verdicts("fact_archives", archives, "archive_id", "WHEN NOT is_zip THEN 'no_archive'"),
         *(verdicts("code_lists", lists, "file_id") for lists in [*known_lists, unknown_lists]),
+        landing.strays.selectExpr("table_name", "file_id", "'unreadable' AS verdict", "bigint(NULL) AS record_count"),
     ]
     return reduce(DataFrame.unionByName, judged)
 
@@ -152,9 +154,9 @@ def unparsed_values(spark: SparkSession, folder: str) -> DataFrame:
     return list_failures(*read_tables(spark, folder, "raw_documents", "raw_companies", "raw_financial_facts"))
 
 
-def landing_audit(spark: SparkSession, folder: str) -> DataFrame:
+def landing_audit(spark: SparkSession, folder: str, names: InputNames = USUAL_NAMES) -> DataFrame:
     """Validate every landed file before loading, and count its records."""
-    return audit_files(read_landing(spark, folder))
+    return audit_files(read_landing(spark, folder), names)
 
 
 def archive_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """The settings of one loading run."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 
 from filingforge.codes import ANNUAL_REPORT
+from filingforge.schemas import LIST_MEMBERS, LISTING_KEYS
 
 
 def parse_type_list(text: str) -> tuple[str, ...]:
@@ -11,6 +13,30 @@ def parse_type_list(text: str) -> tuple[str, ...]:
     return tuple(filter(None, map(str.strip, text.split(","))))
 
 
+@dataclass(frozen=True)
+class InputNames:
+    """The names under which landed files hold their data. Give only those that differ from the usual ones.
+
+    Attributes:
+        entry_keys: for columns of ``raw_documents``, their keys in an entry of the daily list.
+        list_members: for 'company' and 'fund', the path of the table inside their ZIP files.
+    """
+
+    entry_keys: Mapping[str, str] = field(default_factory=dict)
+    list_members: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        for name, usual in [("entry_keys", LISTING_KEYS), ("list_members", LIST_MEMBERS)]:
+            if unknown := sorted(getattr(self, name).keys() - usual.keys()):
+                raise ValueError(f"{name} cannot name {', '.join(unknown)}")
+            object.__setattr__(self, name, {**usual, **getattr(self, name)})
+        if len(set(self.entry_keys.values())) < len(self.entry_keys):
+            raise ValueError("two columns have the same entry key")
+
+
+USUAL_NAMES = InputNames()
+
+
 @dataclass(frozen=True)
 class RunSettings:
     """What a run may load.
@@ -25,6 +51,8 @@ class RunSettings:
         max_days: days per run, the recent ones included. ``None`` lifts the cap.
         max_filings: financial archives per run. ``None`` lifts the cap.
         filing_types: the filing types whose financial archives are wanted.
+        filings_per_commit: a longer load is committed in parts of this size, and keeps them if it dies.
+        names: the names inside the landed files.
     """
 
     run_date: date = date(2025, 6, 30)
@@ -33,11 +61,15 @@ class RunSettings:
     max_days: int | None = 1000
     max_filings: int | None = 1000
     filing_types: tuple[str, ...] = (ANNUAL_REPORT,)
+    filings_per_commit: int = 100_000
+    names: InputNames = field(default_factory=InputNames)
 
     def __post_init__(self) -> None:
         for name in ("recent_days", "max_days", "max_filings"):
             if (getattr(self, name) or 0) < 0:
                 raise ValueError(f"{name} must not be negative")
+        if self.filings_per_commit < 1:
+            raise ValueError("filings_per_commit must be positive")
 
     @property
     def first_recent_day(self) -> date:

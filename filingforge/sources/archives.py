@@ -14,6 +14,10 @@ FACT_TABLES = ZipLayout(
     members=r"XBRL_TO_CSV/.*\.[cC][sS][vV]", encoding="utf-16", delimiter="\t", lead_records=1, columns=FACT_CELLS
 )
 
+# Tasks are sized by records, since these tables compress many times over. A small load uses the idle cores.
+FEWEST_RECORDS_PER_TASK = 25_000
+MOST_RECORDS_PER_TASK = 2_000_000
+
 
 def form_code(path: str) -> Column:
     """The form that a table was made from: its file name up to the first underscore."""
@@ -48,7 +52,9 @@ def latest_readable_archives(inspected: DataFrame) -> DataFrame:
 def fact_rows(archives: DataFrame, chosen: DataFrame) -> DataFrame:
     """The records of the ``chosen`` archives as rows of raw_financial_facts."""
     with_records = archives.join(chosen.where("row_count > 0"), "archive_id", "left_semi")
-    records = unpack_zips(with_records, FACT_TABLES).withColumn("csv_type", form_code("member"))
+    total, cores = chosen.agg(F.sum("row_count")).first()[0] or 0, archives.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(total // FEWEST_RECORDS_PER_TASK, cores), total // MOST_RECORDS_PER_TASK + 1)
+    records = unpack_zips(with_records, FACT_TABLES, tasks).withColumn("csv_type", form_code("member"))
     return records.selectExpr(*RAW_SCHEMAS["raw_financial_facts"].names)
 
 

@@ -1,5 +1,6 @@
 """Read the filer and fund lists: full snapshots made of zipped CP932 tables."""
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -7,14 +8,11 @@ from pyspark.sql import functions as F
 
 from filingforge.schemas import COMPANY_CELLS, FUND_CELLS
 from filingforge.session import materialize
+from filingforge.settings import USUAL_NAMES, InputNames
 from filingforge.sources.delivery import unreadable_files
 from filingforge.sources.zipped_tables import ZipLayout, inspect_zip, unpack_zips
 
-# Each table starts with a note and a header.
-LIST_LAYOUTS = {
-    "company": ZipLayout(r"company_codes\.csv", "cp932", ",", lead_records=2, columns=COMPANY_CELLS, needs_table=True),
-    "fund": ZipLayout(r"fund_codes\.csv", "cp932", ",", lead_records=2, columns=FUND_CELLS, needs_table=True),
-}
+LIST_CELLS = {"company": COMPANY_CELLS, "fund": FUND_CELLS}
 
 
 class Snapshot(NamedTuple):
@@ -24,19 +22,25 @@ class Snapshot(NamedTuple):
     rejected: DataFrame
 
 
-def inspect_code_lists(code_lists: DataFrame, kind: str) -> DataFrame:
+def _layout(kind: str, names: InputNames) -> ZipLayout:
+    """Each table starts with a note and a header."""
+    member = re.escape(names.list_members[kind])
+    return ZipLayout(member, "cp932", ",", lead_records=2, columns=LIST_CELLS[kind], needs_table=True)
+
+
+def inspect_code_lists(code_lists: DataFrame, kind: str, names: InputNames = USUAL_NAMES) -> DataFrame:
     """Judge each file of one kind alone, giving ``problem`` and ``record_count`` in place of its content."""
     return (
         code_lists.where(F.col("list_kind") == kind)
-        .withColumn("verdict", inspect_zip(F.col("content"), LIST_LAYOUTS[kind]))
+        .withColumn("verdict", inspect_zip(F.col("content"), _layout(kind, names)))
         .select("file_id", "list_kind", "fetched_at", "verdict.*")
     )
 
 
-def read_snapshot(code_lists: DataFrame, kind: str) -> Snapshot:
+def read_snapshot(code_lists: DataFrame, kind: str, names: InputNames = USUAL_NAMES) -> Snapshot:
     """Read the latest snapshot of ``kind``, 'company' or 'fund', all of whose files are readable."""
-    layout = LIST_LAYOUTS[kind]
-    inspected = materialize(inspect_code_lists(code_lists, kind))
+    layout = _layout(kind, names)
+    inspected = materialize(inspect_code_lists(code_lists, kind, names))
     rejected = unreadable_files(inspected, "code_lists", "file_id", "list_kind")
     readable = inspected.groupBy("fetched_at").agg(F.count("problem").alias("problems")).where("problems = 0")
     latest = readable.orderBy(F.desc("fetched_at")).first()

@@ -12,11 +12,13 @@ class Delivery(NamedTuple):
         rows: the rows of the files chosen for loading.
         chosen: one row per day or filing that they replace, with the columns of its ledger.
         rejected: the unreadable files, with the columns of ``rejected_files``.
+        error_replies: the readable pages that report an error, with the columns of that table; ``None`` if none does.
     """
 
     rows: DataFrame
     chosen: DataFrame
     rejected: DataFrame
+    error_replies: DataFrame | None = None
 
 
 def unreadable_files(inspected: DataFrame, table_name: str, file_id: str, item: str) -> DataFrame:

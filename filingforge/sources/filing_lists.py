@@ -5,56 +5,65 @@ since loading the others would silently drop filings from the day.
 """
 
 import logging
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingforge.operators.groups import greatest_per
-from filingforge.schemas import LISTING_KEYS
-from filingforge.session import materialize
+from filingforge.schemas import ERROR_REPLIES
+from filingforge.session import materialize, run_together
+from filingforge.settings import USUAL_NAMES, InputNames
 from filingforge.sources.delivery import Delivery, unreadable_files
 
 logger = logging.getLogger(__name__)
 
-MAX_WARNING_LINES = 20
-
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
+_ENVELOPE = "replies ARRAY<STRUCT<metadata STRING, results ARRAY<STRUCT<unread STRING>>>>, malformed STRING"
 
 
-def _parsed_body(entry_keys: Iterable[str]) -> Column:
-    """Parse ``body`` inside an envelope, which exposes the trailing text that from_json would ignore."""
-    entry = ", ".join(f"{key} STRING" for key in entry_keys)
-    reply = f"STRUCT<metadata STRING, results ARRAY<STRUCT<{entry}>>>"
-    enveloped = F.concat(F.lit('{"replies": ['), "body", F.lit('], "closed": true}'))
-    return F.from_json(enveloped, f"replies ARRAY<{reply}>, closed BOOLEAN, malformed STRING", _STRICT_JSON)
-
+def judge_pages(replies: DataFrame) -> DataFrame:
+    """Judge each page alone, adding ``problem``, ``error_status`` and ``record_count``.
 
-def inspect_pages(replies: DataFrame) -> DataFrame:
-    """Judge each page alone, giving ``problem``, ``error_status`` and ``record_count`` in place of its body."""
-    identity = [name for name in replies.columns if name != "body"]
+    from_json ignores whatever follows the first value. So the body is parsed as an element of an array, between two
+    that hold its digest. No body holds its own digest, so none can close or reopen the array and pass for whole.
+    """
+    seal = F.concat(F.lit('{"metadata": "'), "digest", F.lit('"}'))
+    envelope = F.concat(F.lit('{"replies": ['), seal, F.lit(","), "body", F.lit(","), seal, F.lit("]}"))
     # Exploding a one-element array keeps the optimiser from repeating the parse for each field used.
-    parsed = replies.select(*identity, F.inline(F.array(_parsed_body(["docID"]))))
-    reply = F.get("replies", 0)
-    is_whole = F.col("malformed").isNull() & F.col("closed") & (F.size("replies") == 1) & reply.isNotNull()
+    parsed = replies.withColumn("digest", F.md5("body")).select(
+        "*", F.inline(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON)))
+    )
+    opening, reply, closing = (F.get("replies", place) for place in range(3))
+    is_sealed = (opening["metadata"] == F.col("digest")) & (closing["metadata"] == F.col("digest"))
+    is_whole = F.col("malformed").isNull() & is_sealed & reply.isNotNull()
     problem = (
         F.when(~F.coalesce(is_whole, F.lit(False)), "not one complete JSON object with a list of entries")
         .when(F.exists(reply["results"], F.isnull), "an entry is null")
     )
-    status = F.from_json(reply["metadata"], "status STRING")["status"]
+    status, number = (F.from_json(reply["metadata"], f"status {kind}")["status"] for kind in ("STRING", "DOUBLE"))
     return parsed.select(
-        *identity,
+        *replies.columns,
         problem.alias("problem"),
-        F.when(problem.isNull() & ~status.isin("", "200", "200.0"), status).alias("error_status"),
+        F.when(problem.isNull() & ~status.isin("", "200") & ~number.eqNullSafe(200), status).alias("error_status"),
         F.when(problem.isNull(), F.coalesce(F.array_size(reply["results"]), F.lit(0))).cast("bigint")
         .alias("record_count"),
     )
 
 
+def inspect_pages(replies: DataFrame) -> DataFrame:
+    """The verdicts of ``judge_pages`` in place of the bodies."""
+    return judge_pages(replies).drop("body")
+
+
+def page_entries(entry_type: str) -> Column:
+    """The entries of a readable page's ``body``, as an array of ``entry_type``."""
+    return F.from_json("body", f"results ARRAY<{entry_type}>", _STRICT_JSON)["results"]
+
+
 def latest_readable_fetches(pages: DataFrame) -> DataFrame:
     """From inspected pages, one row per day that has a readable fetch, with the columns of the day ledger."""
     fetches = pages.groupBy("fetch_date", "fetched_at").agg(
@@ -71,32 +80,34 @@ def on_days(rows: DataFrame, days: DataFrame, how: str = "left_semi") -> DataFra
     return rows.join(F.broadcast(days), "fetch_date", how)
 
 
-def listing_rows(replies: DataFrame, fetches: DataFrame) -> DataFrame:
+def listing_rows(replies: DataFrame, fetches: DataFrame, names: InputNames = USUAL_NAMES) -> DataFrame:
     """The entries of ``fetches`` as rows of raw_documents.
 
     ``fetches`` has one row per calendar day at most, so it is broadcast and no body is shuffled.
     """
     pages = replies.join(F.broadcast(fetches), ["fetch_date", "fetched_at"], "left_semi")
-    entries = F.get(_parsed_body(LISTING_KEYS.values())["replies"], 0)["results"]
-    return pages.select(F.inline(entries), "fetch_date").toDF(*LISTING_KEYS, "fetch_date")
+    fields = ", ".join(f"`{key.replace('`', '``')}` STRING" for key in names.entry_keys.values())
+    return pages.select(F.inline(page_entries(f"STRUCT<{fields}>")), "fetch_date").toDF(*names.entry_keys, "fetch_date")
 
 
-def warn_of_error_replies(pages: DataFrame) -> None:
-    """Log one line per error status. Such a reply is readable and empties its day, so someone should look."""
-    statuses = (
-        pages.where("error_status IS NOT NULL")
-        .groupBy("error_status")
-        .agg(F.count("*").alias("pages"), F.min("fetch_date"), F.max("fetch_date"))
-        .orderBy(F.desc("pages"), "error_status")
-    )
-    for line in statuses.take(MAX_WARNING_LINES):
+def warn_of_error_replies(pages: DataFrame) -> DataFrame | None:
+    """Log every error status among inspected pages and return those pages, if any. Such a reply empties its day."""
+    errors, total = pages.where("error_status IS NOT NULL").select(*ERROR_REPLIES.names), 0
+    statuses = errors.groupBy("error_status").agg(F.count("*").alias("pages"), F.min("fetch_date"), F.max("fetch_date"))
+    for line in statuses.toLocalIterator():
         logger.warning("the service answered with status %s in %d replies for days from %s to %s", *line)
+        total += line.pages
+    if not total:
+        return None
+    logger.warning("%d replies in all report an error", total)
+    return errors
 
 
-def read_filing_lists(replies: DataFrame) -> Delivery:
+def read_filing_lists(replies: DataFrame, names: InputNames = USUAL_NAMES) -> Delivery:
     """Read the latest readable fetch of each day in ``replies``."""
     pages = materialize(inspect_pages(replies))
-    warn_of_error_replies(pages)
-    fetches = materialize(latest_readable_fetches(pages))
+    fetches, errors = run_together(
+        replies.sparkSession, [lambda: materialize(latest_readable_fetches(pages)), lambda: warn_of_error_replies(pages)]
+    )
     rejected = unreadable_files(pages, "list_replies", "reply_id", "fetch_date")
-    return Delivery(listing_rows(replies, fetches), fetches, rejected)
+    return Delivery(listing_rows(replies, fetches, names), fetches, rejected, errors)

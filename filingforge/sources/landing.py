@@ -1,11 +1,15 @@
 """The landing area: downloads that wait to be loaded, as Parquet tables or as the files themselves."""
 
+from functools import reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingforge.schemas import LANDED_SCHEMAS
+from filingforge.schemas import LANDED_SCHEMAS, REJECTED_FILES
+from filingforge.session import materialize
 from filingforge.sources.tables import SourceError, read_table
 from filingforge.store import files
 from filingforge.store.table import empty_frame
@@ -14,43 +18,68 @@ DOWNLOAD_TIME_FORMAT = "yyyyMMdd'T'HHmmss"
 
 
 class Landing(NamedTuple):
+    """The three kinds of download, and as rows of ``rejected_files`` the files that cannot be taken for one."""
+
     list_replies: DataFrame
     fact_archives: DataFrame
     code_lists: DataFrame
+    strays: DataFrame
 
 
 def read_landing(spark: SparkSession, folder: str) -> Landing:
     """Read the three kinds of download from ``folder``.
 
-    Each kind is a table ``<kind>.parquet`` or a tree of files, see ``download_rows``. A kind that is
+    Each kind is a table ``<kind>.parquet`` or a tree of files, see ``sort_downloads``. A kind that is
     absent has nothing landed, but a folder without any of them is taken for a wrong path.
     """
-    present = set(files.list_names(spark, folder))
+    present, no_strays = set(files.list_names(spark, folder)), empty_frame(spark, REJECTED_FILES)
 
-    def read(name: str) -> DataFrame:
+    def read(name: str) -> tuple[DataFrame, DataFrame]:
         if f"{name}.parquet" in present:
-            return read_table(spark, folder, name, verify=True)
+            return read_table(spark, folder, name, verify=True), no_strays
         if name in present:
-            return download_rows(spark.read.load(f"{folder}/{name}", "binaryFile", recursiveFileLookup=True), name)
-        return empty_frame(spark, LANDED_SCHEMAS[name])
+            tree = read_tree(spark, f"{folder}/{name}")
+            return sort_downloads(tree.union(files_without_bytes(tree)), name)
+        return empty_frame(spark, LANDED_SCHEMAS[name]), no_strays
 
     if not any(entry.removesuffix(".parquet") in LANDED_SCHEMAS for entry in present):
         raise SourceError(f"{folder} holds none of {', '.join(LANDED_SCHEMAS)}")
-    return Landing(*map(read, Landing._fields))
+    downloads, strays = zip(*map(read, LANDED_SCHEMAS))
+    return Landing(*downloads, reduce(DataFrame.union, strays))
+
+
+def read_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path``, ``length`` and ``content`` of the files below ``folder`` that have any bytes."""
+    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select("path", "length", "content")
 
 
-def download_rows(binary_files: DataFrame, name: str) -> DataFrame:
+def files_without_bytes(tree: DataFrame) -> DataFrame:
+    """The files that Spark lists for ``read_tree`` but gives no row for, such as downloads that broke off at once."""
+    paths = pa.array([unquote(uri).replace(":///", ":/", 1) for uri in tree.inputFiles()], pa.string())
+    listed = tree.sparkSession.createDataFrame(pa.table({"path": paths}))
+    return materialize(listed.join(tree, "path", "left_anti").selectExpr("path", "0L AS length", "X'' AS content"))
+
+
+def sort_downloads(tree: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     """Turn files saved as ``<name>/<item>/<download time>/<any name>`` into rows of the landed table ``name``.
 
     The item is the day, the filing or the kind of list, for example
-    ``list_replies/2025-06-27/20250630T180300/page-1.json``. A file's id is a hash of its path. Spark skips
-    files of no bytes, so an answer without content must be saved as some text, such as its status line.
+    ``list_replies/2025-06-27/20250630T180300/page-1.json``. A file's id is a hash of its path.
+
+    Returns those rows and the strays: files that lie elsewhere, and archives of no bytes, which must not pass for
+    the answer that a filing has no tables. Save that answer as some text, such as its status line.
     """
     file_id, item, _, payload = LANDED_SCHEMAS[name]
-    steps = F.split("path", "/")
-    return binary_files.select(
-        F.xxhash64("path").alias(file_id.name),
-        F.element_at(steps, -3).cast(item.dataType).alias(item.name),
-        F.to_timestamp_ntz(F.element_at(steps, -2), F.lit(DOWNLOAD_TIME_FORMAT)).alias("fetched_at"),
-        F.col("content").cast(payload.dataType).alias(payload.name),
+    kind, item_folder, time_folder = (F.try_element_at(F.split("path", "/"), F.lit(step)) for step in (-4, -3, -2))
+    about = item_folder.try_cast(item.dataType)
+    fetched_at = F.try_to_timestamp(time_folder, F.lit(DOWNLOAD_TIME_FORMAT))
+    fetched_at = F.when(fetched_at.isNotNull(), F.to_timestamp_ntz(time_folder, F.lit(DOWNLOAD_TIME_FORMAT)))
+    is_placed = kind.eqNullSafe(name) & about.isNotNull() & fetched_at.isNotNull()
+    fault = F.when(~is_placed, F.concat("path", F.lit(" is not in a folder <item>/<download time>")))
+    if name == "fact_archives":
+        fault = fault.when(F.col("length") == 0, "the file has no bytes")
+    downloads = tree.where(fault.isNull()).select(
+        F.xxhash64("path"), about, fetched_at, F.col("content").cast(payload.dataType)
     )
+    strays = tree.where(fault.isNotNull()).select(F.lit(name), F.xxhash64("path"), item_folder, fetched_at, fault)
+    return downloads.toDF(file_id.name, item.name, "fetched_at", payload.name), strays.toDF(*REJECTED_FILES.names)

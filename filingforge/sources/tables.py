@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filingforge.schemas import DOC_TYPES, INPUT_SCHEMAS, LEDGER_SCHEMAS
+from filingforge.schemas import DOC_TYPES, INPUT_SCHEMAS, LEDGER_SCHEMAS, OUTSIDE_SCHEMAS
 from filingforge.session import run_together
 from filingforge.store import files
 from filingforge.store.layout import STORED_SCHEMAS, Store
@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, folder: str, name: str, verify: bool = False
     An absent ledger is empty: nothing has been loaded yet. Parquet gives nulls for a column that its
     files lack, so jobs that write pass ``verify`` to refuse such a table.
     """
-    schema, path = INPUT_SCHEMAS[name], f"{folder}/{name}.parquet"
+    schema, path = (INPUT_SCHEMAS | OUTSIDE_SCHEMAS)[name], f"{folder}/{name}.parquet"
     if files.exists(spark, path):
         if verify:
             _require_columns(spark.read.parquet(path), name)

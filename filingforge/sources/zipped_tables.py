@@ -29,6 +29,9 @@ BATCH_RECORDS = 10_000
 BATCH_CHARACTERS = 8_000_000
 MAX_CELL_CHARACTERS = 2**31 - 1
 
+# A ZIP file ends with a record that starts with this signature and has the number of members, up to 65,535, here.
+_END_RECORD, _MEMBER_COUNT = b"PK\x05\x06", slice(10, 12)
+
 # What zipfile, its decompressors and the text codecs raise on damaged, encrypted or undecodable input.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
 
@@ -51,6 +54,24 @@ class ZipLayout(NamedTuple):
     needs_table: bool = False
 
 
+def _proven_members(content: bytes, read_later: str | None = None) -> list[str]:
+    """The paths of all members, after reading through those that do not match ``read_later``.
+
+    The directory has no checksum. Damage to it could hide a table or rename it, and the file would pass for empty.
+    """
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        members = archive.infolist()
+        end_record = content[content.rfind(_END_RECORD, 0, len(content) - len(archive.comment)) :]
+        if int.from_bytes(end_record[_MEMBER_COUNT], "little") not in (len(members), 0xFFFF):
+            raise zipfile.BadZipFile("the directory does not list all members")
+        for member in members:
+            if not (read_later and re.fullmatch(read_later, member.filename, re.DOTALL)):
+                with archive.open(member) as stream:
+                    while stream.read(BATCH_CHARACTERS):
+                        pass
+        return [member.filename for member in members]
+
+
 def _records(content: bytes, layout: ZipLayout) -> Iterator[tuple[str, int, list[str]]]:
     """Yield member path, record number and cells. A blank line yields nothing but uses up a number."""
     csv.field_size_limit(MAX_CELL_CHARACTERS)
@@ -69,8 +90,11 @@ def inspect_zip(content: Column, layout: ZipLayout) -> Column:
     """Read a file through, giving a struct of ``problem`` and ``record_count``. Null content has no records."""
 
     def verdict(data: bytes | None) -> dict:
+        if data is None:
+            return {"record_count": 0}
         try:
-            return {"record_count": 0 if data is None else sum(1 for _ in _records(data, layout))}
+            _proven_members(data, read_later=layout.members)
+            return {"record_count": sum(1 for _ in _records(data, layout))}
         except _DAMAGE as error:
             return {"problem": f"{type(error).__name__}: {error}"}
 
@@ -82,6 +106,22 @@ def inspect_zip(content: Column, layout: ZipLayout) -> Column:
     return inspect(content)
 
 
+def member_paths(content: Column) -> Column:
+    """The paths of a file's members; null unless the file is an intact ZIP."""
+
+    def paths(data: bytes | None) -> list[str] | None:
+        try:
+            return _proven_members(data or b"")
+        except _DAMAGE:
+            return None
+
+    @F.arrow_udf("ARRAY<STRING>")
+    def list_members(contents: pa.Array) -> pa.Array:
+        return pa.array([paths(data.as_py()) for data in contents], pa.list_(pa.string()))
+
+    return list_members(content)
+
+
 def _chunks(contents: pa.Array, layout: ZipLayout) -> Iterator[list[tuple]]:
     """Group the records of many files into bounded lists of (file index, member, number, cells...)."""
     width, chunk, characters = len(layout.columns), [], 0
@@ -96,11 +136,11 @@ def _chunks(contents: pa.Array, layout: ZipLayout) -> Iterator[list[tuple]]:
         yield chunk
 
 
-def unpack_zips(readable_files: DataFrame, layout: ZipLayout) -> DataFrame:
+def unpack_zips(readable_files: DataFrame, layout: ZipLayout, tasks: int | None = None) -> DataFrame:
     """Replace the ``content`` of each file by its records: ``member``, ``row_seq`` and the layout's columns.
 
-    Missing and empty cells are null and surplus ones are dropped. The files are rebalanced while still
-    compressed, which evens out the tasks and keeps the number of output files small.
+    Missing and empty cells are null and surplus ones are dropped. The files are dealt out while still
+    compressed, to so many ``tasks`` or else by their size, which keeps the number of output files small.
     """
     carried = readable_files.drop("content").schema
     added = schema_of(member=TEXT, row_seq=INT, **dict.fromkeys(layout.columns, TEXT))
@@ -114,7 +154,8 @@ def unpack_zips(readable_files: DataFrame, layout: ZipLayout) -> DataFrame:
                 place = [pa.array(members, pa.string()), pa.array(numbers, pa.int32())]
                 yield pa.record_batch([*of_file, *place, *(pa.array(cell, pa.string()) for cell in cells)], names)
 
-    records = readable_files.hint("rebalance").mapInArrow(unpack, StructType([*carried, *added]))
+    dealt = readable_files.repartition(tasks, *carried_names) if tasks else readable_files.hint("rebalance")
+    records = dealt.mapInArrow(unpack, StructType([*carried, *added]))
     return records.selectExpr(
         *carried_names, "member", "row_seq", *[f"nullif({name}, '') AS {name}" for name in layout.columns]
     )

@@ -1,56 +1,85 @@
 """Load daily lists and financial archives as they land."""
 
+from collections.abc import Callable
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from filingforge.jobs.loading import load_delivery, set_aside
-from filingforge.schemas import BIGINT, LANDED_SCHEMAS, TIMESTAMP, schema_of
+from filingforge.jobs.loading import load_delivery, note_faults, set_aside
+from filingforge.schemas import BIGINT, DATE, TIMESTAMP, schema_of
 from filingforge.session import materialize, run_together
+from filingforge.settings import USUAL_NAMES, InputNames
 from filingforge.sources.archives import fact_rows, read_archives
-from filingforge.sources.delivery import Delivery
-from filingforge.sources.filing_lists import on_days, read_filing_lists
+from filingforge.sources.delivery import Delivery, unreadable_files
+from filingforge.sources.filing_lists import (
+    inspect_pages,
+    latest_readable_fetches,
+    listing_rows,
+    on_days,
+    warn_of_error_replies,
+)
+from filingforge.sources.landing import files_without_bytes, read_tree, sort_downloads
 from filingforge.sources.tables import working_copy
+from filingforge.store import files
 from filingforge.store.layout import Store
-from filingforge.streaming.runner import start_job, stream_table
+from filingforge.streaming.runner import start_job, stream_table, stream_tree
 
 LOADED_ARCHIVES = schema_of(["doc_id"], fetched_at=TIMESTAMP, archive_id=BIGINT)
 
+# The verdict on each page seen so far, and the folder that holds its body.
+PAGE_INDEX = schema_of(["folder", "problem"], reply_id=BIGINT, fetch_date=DATE, fetched_at=TIMESTAMP, record_count=BIGINT)
 
-def start_list_loading(store: Store, replies: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep ``raw_documents`` and the day ledger at the latest readable fetch of each day.
+JOB_NAMES = {"list_replies": "list_loading", "fact_archives": "archive_loading"}
 
-    The pages of a fetch may come in different batches, and a late unreadable page voids a fetch that was
-    already loaded. So all pages are kept and each touched day is decided afresh. What a day held before
-    its first page is kept too, for the case that none of its fetches stays readable.
-    """
-    inbox = store.own_table("streamed_pages", LANDED_SCHEMAS["list_replies"], key=["reply_id"])
+BatchLoader = Callable[[DataFrame, int], None]
+
+
+def _list_loader(store: Store, names: InputNames) -> BatchLoader:
+    index, bodies = store.own_table("streamed_page_index", PAGE_INDEX, key=["reply_id"]), f"{store.root}/streamed_bodies"
     tables = {name: store.table(name) for name in ("raw_documents", "fetch_progress")}
     originals = {
         name: store.own_table(f"{name}_before_stream", table.schema, key=table.key, spread=table.spread)
         for name, table in tables.items()
     }
 
-    def load(pages: DataFrame, _: int) -> None:
-        days = materialize(pages.select("fetch_date").distinct())
-        first_seen = days.join(inbox.read().select("fetch_date").distinct(), "fetch_date", "left_anti")
-        backups = [partial(originals[name].upsert, on_days(tables[name].read(), first_seen)) for name in tables]
+    def load(pages: DataFrame, batch_id: int) -> None:
+        folder = f"{batch_id:08d}-{uuid4().hex}"
+        pages = pages.withColumn("folder", F.lit(folder))
+        pages.write.parquet(f"{bodies}/{folder}")
+        reader = store.spark.read.schema(pages.schema)
+        inspected = materialize(inspect_pages(reader.parquet(f"{bodies}/{folder}")))
+        days = materialize(inspected.select("fetch_date").distinct())
+
+        def touched(rows: DataFrame) -> DataFrame:
+            return on_days(rows.where(F.col("fetch_date").between(first_day, last_day)), days)
+
+        first_day, last_day = days.agg(F.min("fetch_date"), F.max("fetch_date")).first()
+        if first_day is None:
+            return
+        first_seen = days.join(touched(index.read()).select("fetch_date").distinct(), "fetch_date", "left_anti")
+        backups = [partial(originals[name].upsert, on_days(touched(tables[name].read()), first_seen)) for name in tables]
         run_together(store.spark, backups)
-        inbox.upsert(pages)
+        index.upsert(inspected)
 
-        lists = read_filing_lists(on_days(inbox.read(), days))
-        voided = days.join(lists.chosen, "fetch_date", "left_anti")
-        set_aside(store, lists.rejected)
-        for name, rows in [("raw_documents", lists.rows), ("fetch_progress", lists.chosen)]:
-            tables[name].replace(days, rows.unionByName(on_days(originals[name].read(), voided)))
+        known = touched(index.read())
+        fetches = materialize(latest_readable_fetches(known))
+        needed = materialize(known.join(fetches, ["fetch_date", "fetched_at"], "left_semi"))
+        folders = {folder, *(row.folder for row in needed.select("folder").distinct().collect())}
+        chosen_pages = reader.parquet(*[f"{bodies}/{name}" for name in folders])
+        rows = listing_rows(chosen_pages.join(needed, ["reply_id", "folder"], "left_semi"), fetches, names)
+        voided = days.join(fetches, "fetch_date", "left_anti")
+        for name, current in [("raw_documents", rows), ("fetch_progress", fetches)]:
+            tables[name].replace(days, current.unionByName(on_days(touched(originals[name].read()), voided)))
+        rejected = unreadable_files(inspected, "list_replies", "reply_id", "fetch_date")
+        note_faults(store, Delivery(rows, fetches, rejected, warn_of_error_replies(inspected)))
 
-    return start_job(store, "list_loading", replies, load, interval)
+    return load
 
 
-def start_archive_loading(store: Store, archives: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep ``raw_financial_facts`` and the filing ledger at the latest readable archive of each filing."""
+def _archive_loader(store: Store) -> BatchLoader:
     loaded = store.own_table("streamed_archives", LOADED_ARCHIVES, key=["doc_id"])
 
     def load(downloads: DataFrame, _: int) -> None:
@@ -61,7 +90,50 @@ def start_archive_loading(store: Store, archives: DataFrame, interval: str | Non
         load_delivery(store, "raw_financial_facts", Delivery(fact_rows(downloads, chosen), chosen, offered.rejected))
         loaded.upsert(chosen)
 
-    return start_job(store, "archive_loading", archives, load, interval)
+    return load
+
+
+def start_list_loading(
+    store: Store, replies: DataFrame, interval: str | None = None, names: InputNames = USUAL_NAMES
+) -> StreamingQuery:
+    """Keep ``raw_documents`` and the day ledger at the latest readable fetch of each day.
+
+    The pages of a fetch may come in different batches, and a late unreadable page voids a fetch that was already
+    loaded. So each touched day is decided afresh from a narrow index of all pages. Bodies are written once, and read
+    again only for a fetch that wins a touched day. What a day held before its first page is kept too, for the case
+    that none of its fetches stays readable.
+    """
+    return start_job(store, JOB_NAMES["list_replies"], replies, _list_loader(store, names), interval)
+
+
+def start_archive_loading(store: Store, archives: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Keep ``raw_financial_facts`` and the filing ledger at the latest readable archive of each filing."""
+    return start_job(store, JOB_NAMES["fact_archives"], archives, _archive_loader(store), interval)
+
+
+def start_landing_job(
+    store: Store,
+    folder: str,
+    kind: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+    names: InputNames = USUAL_NAMES,
+) -> StreamingQuery:
+    """Start either job on the landing area ``folder``, whether that holds ``kind`` as a table or as a tree of files."""
+    spark, tree = store.spark, f"{folder}/{kind}"
+    load = _list_loader(store, names) if kind == "list_replies" else _archive_loader(store)
+    if not files.exists(spark, tree):
+        return start_job(store, JOB_NAMES[kind], stream_table(spark, folder, kind, files_per_batch), load, interval)
+
+    def load_files(arrived: DataFrame, batch_id: int) -> None:
+        # A file of no bytes is offered until it has been set aside, which is the last thing that a batch does.
+        is_noted = F.xxhash64("path") == F.col("file_id")
+        unnoted = files_without_bytes(read_tree(spark, tree)).join(store.read("rejected_files"), is_noted, "left_anti")
+        downloads, strays = sort_downloads(arrived.union(unnoted), kind)
+        load(downloads, batch_id)
+        set_aside(store, strays)
+
+    return start_job(store, JOB_NAMES[kind], stream_tree(spark, tree, files_per_batch), load_files, interval)
 
 
 def stream_filing_lists(spark: SparkSession, folder: str) -> DataFrame:

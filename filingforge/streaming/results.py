@@ -1,12 +1,14 @@
 """Keep the business results current as fact rows arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from filingforge.catalog import FLAG, PUBLISHED
-from filingforge.models.results import BASIS_KEY, consolidated_first, figures_per_basis, with_filing_keys
-from filingforge.schemas import schema_of
+from filingforge.catalog import PUBLISHED, RESULT_FILING_COLUMNS
+from filingforge.models.documents import latest_listings
+from filingforge.models.results import BASIS_KEY, consolidated_first, figures_per_basis, with_fiscal_year
+from filingforge.schemas import FLAG, schema_of
 from filingforge.session import materialize
 from filingforge.sources.tables import read_table
 from filingforge.store.layout import Store
@@ -29,15 +31,25 @@ def start_live_results(
     Spark's state holds the running maxima per filing, year and basis. When some of them change, they are
     merged with the filing's written rows and the consolidated-first rule is applied again, which deletes
     the company-only rows once the first consolidated one arrives.
+
+    The listings are reduced once and written in the order of their ids. A batch asks them, and the results, for its
+    own range of ids, so Parquet skips the rest.
     """
     table = live_results_table(store)
+    filing_keys = materialize(latest_listings(raw_documents, RESULT_FILING_COLUMNS).orderBy("doc_id"))
 
     def merge(updates: DataFrame, _: int) -> None:
         updates = materialize(updates)
-        filings = updates.select("doc_id").distinct()
-        unchanged = table.read().join(filings, "doc_id", "left_semi").join(updates, BASIS_KEY, "left_anti")
+        filings, (first, last) = updates.select("doc_id").distinct(), updates.agg(F.min("doc_id"), F.max("doc_id")).first()
+        if first is None:
+            return
+        written, keys = (
+            rows.where(F.col("doc_id").between(first, last)).join(filings, "doc_id", "left_semi")
+            for rows in (table.read(), filing_keys)
+        )
+        unchanged = written.join(updates, BASIS_KEY, "left_anti")
         figures = consolidated_first(unchanged.select(*updates.columns).union(updates))
-        table.replace(filings, with_filing_keys(figures, raw_documents))
+        table.replace(filings, with_fiscal_year(figures.join(keys, "doc_id", "left")))
 
     return start_job(store, "live_results", figures_per_basis(facts), merge, interval)
 

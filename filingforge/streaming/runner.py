@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from filingforge.schemas import INPUT_SCHEMAS
-from filingforge.sources.landing import download_rows
 from filingforge.sources.tables import SourceError
 from filingforge.store import files
 from filingforge.store.layout import Store
@@ -35,12 +34,10 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return _file_reader(spark, files_per_batch).schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{{{name}}}.parquet")
 
 
-def stream_landing(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """One kind of download as a stream, from its table or from its tree of files."""
-    if not files.exists(spark, f"{folder}/{name}"):
-        return stream_table(spark, folder, name, files_per_batch)
+def stream_tree(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of ``sources.landing.read_tree`` as a stream. A new file of no bytes starts a batch but has no row."""
     reader = _file_reader(spark, files_per_batch).option("recursiveFileLookup", True)
-    return download_rows(reader.load(f"{folder}/{name}", "binaryFile", _BINARY_FILE), name)
+    return reader.load(folder, "binaryFile", _BINARY_FILE).select("path", "length", "content")
 
 
 def start_job(

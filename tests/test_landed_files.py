@@ -26,6 +26,10 @@ RECORDS_PER_BODY = {
     '{"results": []}}': None,
     '{"results": []}]}': None,
     '{"results": []}, {}': None,
+    '{"results":[]}],"closed":true} junk': None,
+    '{"results":[{"docID":"A"}]}],"x":[1': None,
+    '{"results": []}, {"metadata": "d41d8cd98f00b204e9800998ecf8427e"}]}': None,
+    '{}], "replies": [{"results": []}': None,
     '[{"results": []}]': None,
     "{'results': []}": None,
     '{"results": [{"docID": NaN}]}': None,

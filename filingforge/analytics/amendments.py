@@ -8,6 +8,7 @@ from filingforge.metrics import METRICS
 from filingforge.models.documents import active_listings, is_company_report, latest_listings
 from filingforge.models.results import key_figures
 from filingforge.operators.graphs import chain_roots
+from filingforge.operators.groups import greatest_per
 from filingforge.operators.lookup import lookup_join
 from filingforge.operators.ordered import in_order, position, previous
 from filingforge.session import materialize, run_together
@@ -74,10 +75,13 @@ def list_annual_reports(raw_documents: DataFrame) -> DataFrame:
 def follow_tender_offers(raw_documents: DataFrame) -> DataFrame:
     """Each tender offer with its corrections, the target's opinions and the first filing that ends it."""
     endings = {codes.TENDER_OFFER_WITHDRAWAL: "withdrawn", codes.TENDER_OFFER_RESULT: "reported"}
+    types = [codes.TENDER_OFFER, codes.TENDER_OFFER_CORRECTION, codes.TENDER_OFFER_OPINION, *endings]
+    # These types are rare, so only the filings that were ever listed with one are parsed and reduced.
+    candidates = materialize(raw_documents.where(F.col("doc_type_code").isin(types)).select("doc_id").distinct())
     filings = active_listings(
-        raw_documents,
+        lookup_join(raw_documents, candidates, "doc_id", "left_semi", spread="fetch_date"),
         ["filer_code", "subject_code", "doc_type_code", "submit_datetime", "submit_date", "parent_doc_id"],
-        [codes.TENDER_OFFER, codes.TENDER_OFFER_CORRECTION, codes.TENDER_OFFER_OPINION, *endings],
+        types,
     )
     kind = F.col("doc_type_code")
     is_offer = kind == codes.TENDER_OFFER
@@ -117,17 +121,17 @@ def apply_corrections(raw_facts: DataFrame, raw_documents: DataFrame) -> DataFra
         ],
     )
     is_report = F.col("doc_type_code") == codes.ANNUAL_REPORT
-    latest_values = [
-        F.expr(f"max(struct(submit_datetime, doc_id, {name} AS value)) FILTER (WHERE {name} IS NOT NULL) AS new_{name}")
-        for name in METRICS
-    ]
+    corrected = figures.join(filings.where(~is_report).join(roots.where("depth > 0"), "doc_id"), "doc_id").unpivot(
+        ["root_doc_id", "year_offset", "submit_datetime", "doc_id"], list(METRICS), "metric", "value"
+    )
+    version = ["submit_datetime", "doc_id", "value"]
     corrections = (
-        figures.join(filings.where(~is_report).join(roots.where("depth > 0"), "doc_id"), "doc_id")
-        .groupBy("root_doc_id", "year_offset")
-        .agg(*latest_values)
-        .withColumnRenamed("root_doc_id", "doc_id")
+        greatest_per(corrected.where("value IS NOT NULL"), ["root_doc_id", "year_offset", "metric"], version)
+        .groupBy(F.col("root_doc_id").alias("report_id"), "year_offset")
+        .agg(F.expr("map_from_entries(collect_list(struct(metric, struct(doc_id, value)))) AS latest"))
+        .withColumnRenamed("report_id", "doc_id")
     )
-    cells = ", ".join(f"struct('{name}' AS metric, {name} AS original_value, new_{name} AS new)" for name in METRICS)
+    cells = ", ".join(f"struct('{x}' AS metric, {x} AS original_value, latest['{x}'] AS new)" for x in METRICS)
     return (
         figures.join(corrections, ["doc_id", "year_offset"], "full")
         .join(filings.where(is_report), "doc_id", "left_semi")

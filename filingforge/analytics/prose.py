@@ -43,15 +43,17 @@ def count_mentions(raw_facts: DataFrame, raw_documents: DataFrame, terms: Sequen
 def compare_sections(raw_facts: DataFrame, raw_documents: DataFrame, element_id: str) -> DataFrame:
     """The sentences of one section that each annual report keeps, adds and removes against the one before.
 
-    A report's sentences are filed under its own id and under its successor's. Grouping by id and sentence
-    then shows on which sides each sentence stands, without pairing sentences.
+    Sentences are replaced by their SHA-256 digests where they are read. A report's digests are filed under its own id
+    and under its successor's. Grouping by id and digest then shows on which sides each sentence stands.
     """
-    has_sentence = F.col("value").rlike(f"[^{BLANKS}{FULL_STOP}]")
-    section = raw_facts.where((F.col("element_id") == element_id) & has_sentence)
-    texts = materialize(section.select("doc_id", "row_seq", "value").hint("rebalance"))
+    sentences = F.array_remove(F.split(F.regexp_replace("value", f"[{BLANKS}]+", ""), FULL_STOP), "")
+    section = raw_facts.where(F.col("element_id") == element_id)
+    section = section.select("doc_id", F.explode(F.array_distinct(sentences)).alias("sentence"))
+    digests = materialize(section.select("doc_id", F.unhex(F.sha2("sentence", 256)).alias("digest")))
+    sizes = materialize(digests.groupBy("doc_id").agg(F.count("*").alias("row_count")))
     reports = materialize(
         in_order(
-            company_reports(raw_documents).join(texts.select("doc_id").distinct(), "doc_id"),
+            company_reports(raw_documents).join(sizes, "doc_id", "left_semi"),
             ["filer_code"],
             ["period_end", "doc_id"],
             previous_doc_id=previous("doc_id"),
@@ -61,11 +63,9 @@ def compare_sections(raw_facts: DataFrame, raw_documents: DataFrame, element_id:
     roles = reports.selectExpr(
         "doc_id", "stack(2, nvl2(previous_doc_id, doc_id, NULL), true, next_doc_id, false) AS (report_id, is_new)"
     ).where("report_id IS NOT NULL")
-    sentences = F.array_remove(F.split(F.regexp_replace("value", f"[{BLANKS}]+", ""), FULL_STOP), "")
     changes = (
-        lookup_join(texts, roles, "doc_id", "inner", spread="row_seq")
-        .select("report_id", "is_new", F.explode(sentences).alias("sentence"))
-        .groupBy("report_id", "sentence")
+        lookup_join(digests, roles, "doc_id", "inner", spread="digest", sizes=sizes)
+        .groupBy("report_id", "digest")
         .agg(F.expr("max(is_new) AS in_new"), F.expr("NOT min(is_new) AS in_old"))
         .groupBy(F.col("report_id").alias("doc_id"))
         .agg(

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from filingforge.catalog import PUBLISHED
-from filingforge.models.facts import stage_facts
+from filingforge.catalog import FACT_FILING_COLUMNS, PUBLISHED
+from filingforge.models.documents import latest_listings
+from filingforge.models.facts import STAGED_FACT_SOURCES, stage_facts
+from filingforge.operators.lookup import fits_broadcast
 from filingforge.schemas import INT, schema_of
 from filingforge.sources.tables import read_tables
 from filingforge.store.layout import Store
@@ -19,15 +21,17 @@ def export_table(store: Store) -> Table:
     return store.own_table("facts_by_year", EXPORT_SCHEMA, partition_by=["period_year"])
 
 
-def export_facts(store: Store, staged_facts: DataFrame) -> DataFrame:
+def export_facts(store: Store, raw_facts: DataFrame, raw_documents: DataFrame, filing_ledger: DataFrame) -> DataFrame:
     """Replace the export and return its manifest, counted on the written files.
 
-    Rebalancing gives a small year one file and cuts a large one, or one large filing, into pieces of the
-    advisory partition size.
+    The facts are shuffled once, into pieces of about the advisory partition size: by the join to their filings, or
+    by year if the filings are broadcast. Each file is sorted by element, so a reader of one element skips the rest.
     """
-    by_year = staged_facts.withColumn("period_year", F.year("period_end")).hint("rebalance", "period_year")
+    by_year = stage_facts(raw_facts, raw_documents, filing_ledger).withColumn("period_year", F.year("period_end"))
+    if fits_broadcast(latest_listings(raw_documents, FACT_FILING_COLUMNS)):
+        by_year = by_year.hint("rebalance", "period_year")
     table = export_table(store)
-    table.overwrite(by_year)
+    table.overwrite(by_year.sortWithinPartitions("period_year", "element_id"))
     return table.read().groupBy("period_year").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("doc_id").alias("filing_count"),
@@ -38,5 +42,4 @@ def export_facts(store: Store, staged_facts: DataFrame) -> DataFrame:
 
 def export_facts_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Export the long facts by reporting year to a scratch store and return one manifest row per year."""
-    staged = stage_facts(*read_tables(spark, folder, "raw_financial_facts", "raw_documents"))
-    return export_facts(Store.scratch(spark), staged)
+    return export_facts(Store.scratch(spark), *read_tables(spark, folder, *STAGED_FACT_SOURCES))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filingforge.catalog import PUBLISHED
 from filingforge.models.documents import stage_documents
-from filingforge.models.facts import stage_facts
+from filingforge.models.facts import STAGED_FACT_SOURCES, stage_facts
 from filingforge.models.masters import stage_companies, stage_funds
 from filingforge.models.results import ALL_METRICS, RESULT_KEY, business_results, with_filing_keys
 from filingforge.schemas import RAW_SCHEMAS
@@ -24,13 +24,13 @@ MODELS = {
     "stg_documents": (stage_documents, ["raw_documents", "doc_types"]),
     "stg_companies": (stage_companies, ["raw_companies"]),
     "stg_funds": (stage_funds, ["raw_funds"]),
-    "stg_financial_facts": (stage_facts, ["raw_financial_facts", "raw_documents"]),
+    "stg_financial_facts": (stage_facts, STAGED_FACT_SOURCES),
     "mart_documents": (stage_documents, ["raw_documents", "doc_types"]),
     "mart_companies": (stage_companies, ["raw_companies"]),
     "mart_funds": (stage_funds, ["raw_funds"]),
     "mart_business_results": (business_results, ["raw_financial_facts", "raw_documents"]),
 }
-MODEL_SOURCES = (*RAW_SCHEMAS, "doc_types")
+MODEL_SOURCES = (*RAW_SCHEMAS, "financial_fetch_progress", "doc_types")
 
 Tables = Mapping[str, DataFrame]
 
@@ -80,26 +80,29 @@ def publish(store: Store, sources: Tables | None = None, keep_figures: bool = Fa
     return register_views(store, sources)
 
 
-def table_sizes(tables: Tables) -> DataFrame:
-    """Per table its rows, the distinct values of its first column and its number of columns."""
+def table_sizes(tables: Tables, names: Iterable[str] | None = None) -> DataFrame:
+    """Per table, or for those named, its rows, the distinct values of its first column and its number of columns.
+
+    The staged view has one row per raw fact, so the raw facts are counted for it and no fact passes through its join.
+    """
     sizes = [
-        rows.select(
+        tables["raw_financial_facts" if name == "stg_financial_facts" else name].select(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
-            F.count_distinct(rows.columns[0]).alias("key_count"),
-            F.lit(len(rows.columns)).alias("column_count"),
+            F.count_distinct(tables[name].columns[0]).alias("key_count"),
+            F.lit(len(tables[name].columns)).alias("column_count"),
         )
-        for name, rows in tables.items()
+        for name in names or tables
     ]
     return reduce(DataFrame.unionByName, sizes)
 
 
 def build_tables(store: Store, source_folder: str, doc_types_csv: str) -> DataFrame:
     """Store the type list, publish the raw tables of ``source_folder`` and report what readers now find."""
-    raw_tables = read_sources(store.spark, source_folder, RAW_SCHEMAS)
+    raw_tables = read_sources(store.spark, source_folder, [*RAW_SCHEMAS, "financial_fetch_progress"])
     store.table("doc_types").overwrite(read_doc_types(store.spark, doc_types_csv))
     layers = publish(store, {**raw_tables, "doc_types": store.read("doc_types")})
-    return table_sizes({name: layers[name] for name in [*PUBLISHED, "doc_types"]})
+    return table_sizes(layers, [*PUBLISHED, "doc_types"])
 
 
 def _written_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:

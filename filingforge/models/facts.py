@@ -10,6 +10,8 @@ from filingforge.models.documents import active_listings, latest_listings, with_
 from filingforge.operators.lookup import lookup_join
 from filingforge.sources.tables import read_tables
 
+STAGED_FACT_SOURCES = ("raw_financial_facts", "raw_documents", "financial_fetch_progress")
+
 
 def with_numbers(facts: DataFrame) -> DataFrame:
     """Add ``numeric_value``: ``value`` as a number, null if it is anything else."""
@@ -23,9 +25,14 @@ def with_filing(
     return lookup_join(rows, latest_listings(raw_documents, columns), "doc_id", spread=spread, costly=costly)
 
 
-def stage_facts(raw_facts: DataFrame, raw_documents: DataFrame) -> DataFrame:
-    """The published facts: every raw row with its filing's keys and a number beside the raw value."""
-    staged = with_numbers(with_filing(raw_facts, raw_documents, FACT_FILING_COLUMNS))
+def stage_facts(raw_facts: DataFrame, raw_documents: DataFrame, filing_ledger: DataFrame | None = None) -> DataFrame:
+    """The published facts: every raw row with its filing's keys and a number beside the raw value.
+
+    The ledger tells which filings are large enough to be split among tasks, so that a query on the view scans only
+    the facts that it asks for. Without one, all facts are counted.
+    """
+    filings = latest_listings(raw_documents, FACT_FILING_COLUMNS)
+    staged = with_numbers(lookup_join(raw_facts, filings, "doc_id", spread="row_seq", sizes=filing_ledger))
     return staged.to(PUBLISHED["stg_financial_facts"].schema)
 
 
@@ -46,7 +53,7 @@ def facts_of_active_filings(raw_facts: DataFrame, raw_documents: DataFrame, doc_
 
 def stg_financial_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Every fact in long form, with its filing's keys and a parsed number."""
-    return stage_facts(*read_tables(spark, folder, "raw_financial_facts", "raw_documents"))
+    return stage_facts(*read_tables(spark, folder, *STAGED_FACT_SOURCES))
 
 
 def facts_with_filing(spark: SparkSession, folder: str) -> DataFrame:

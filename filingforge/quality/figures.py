@@ -20,14 +20,12 @@ MIN_YEARS_FOR_SCALE = 3
 def contradictions(raw_facts: DataFrame) -> DataFrame:
     """Facts that one filing reports with two or more different numbers in the same context and unit.
 
-    Nearly every key occurs once. A first pass shuffles only a hash of each key to find the others, and only
-    those rows are parsed and grouped exactly. A collision adds a candidate but cannot change the result.
+    Values are parsed where they are read, so only keys and numbers are shuffled, and never prose.
     """
     key = ["doc_id", "element_id", "context_id", "unit_id"]
-    facts = raw_facts.where("element_id IS NOT NULL AND context_id IS NOT NULL").withColumn("hash", F.xxhash64(*key))
-    repeated = materialize(facts.groupBy("hash").count().where("count > 1").select("hash"))
     return (
-        with_numbers(lookup_join(facts, repeated, "hash", "left_semi", spread="row_seq"))
+        with_numbers(raw_facts)
+        .dropna(subset=["element_id", "context_id", "numeric_value"])
         .groupBy(*key)
         .agg(
             F.count("numeric_value").alias("fact_count"),

@@ -2,14 +2,17 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 from filingforge.catalog import PUBLISHED
 from filingforge.crosscheck import sql_for
 from filingforge.jobs.documentation import catalog_columns
 from filingforge.jobs.export import export_facts, export_table
 from filingforge.jobs.publishing import build_tables
 from filingforge.models.documents import active_listings, latest_listings
-from filingforge.models.facts import stg_financial_facts
+from filingforge.models.facts import STAGED_FACT_SOURCES, stg_financial_facts
 from filingforge.models.results import business_results
+from filingforge.sources.tables import read_tables
 from filingforge.store.layout import Store
 from tests.support.builders import fact, frame, listing, summary
 from tests.support.compare import assert_same_rows, records_of, rows_of, run_sql
@@ -107,10 +110,14 @@ def test_the_catalogue_counts_what_the_tables_hold(spark, folder):
 
 def test_the_export_reads_back_exactly_and_replaces_the_one_before(spark, tmp_path, awkward):
     store, staged = Store(spark, tmp_path), stg_financial_facts(spark, awkward)
-    export_facts(store, staged.replace("JPY", "stale"))
-    years = [row[0] for row in rows_of(export_facts(store, staged))]
+    facts, *others = read_tables(spark, awkward, *STAGED_FACT_SOURCES)
+    export_facts(store, facts.replace("JPY", "stale"), *others)
+    years = [row[0] for row in rows_of(export_facts(store, facts, *others))]
 
     exported = export_table(store).read()
     assert_same_rows(exported.drop("period_year"), staged)
     folders = [Path(file).parent.name for file in exported.inputFiles()]
     assert None in years and len(folders) == len(set(folders)) == len(years)
+    for file in exported.inputFiles():
+        elements = pq.read_table(file, columns=["element_id"])[0].drop_null().to_pylist()
+        assert elements == sorted(elements)

@@ -1,20 +1,16 @@
 """Properties of the physical plans that decide the cost on large tables."""
 
-import re
+from pyspark.sql import functions as F
 
+from filingforge.analytics.prose import risk_text_changes
+from filingforge.jobs.publishing import compute_model, read_sources, table_sizes
 from filingforge.models.facts import facts_with_filing, stg_financial_facts
 from filingforge.models.results import business_results
+from filingforge.quality.figures import conflicting_facts
+from filingforge.quality.published import grain_check
 from filingforge.sources.filing_lists import inspect_pages
 from filingforge.sources.tables import read_table, read_tables
-
-
-def plan_of(rows, capsys):
-    rows.explain("formatted")
-    return capsys.readouterr().out
-
-
-def shuffled_columns(plan):
-    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)]
+from tests.support.plans import plan_of, scans_of, shuffled_columns
 
 
 def test_results_filter_at_the_scan_and_shuffle_only_aggregates(spark, as_if_large, sample, capsys):
@@ -28,12 +24,27 @@ def test_results_filter_at_the_scan_and_shuffle_only_aggregates(spark, as_if_lar
 
 def test_filters_on_the_staged_view_reach_the_scan_through_the_salt(spark, as_if_large, sample, capsys):
     plan = plan_of(stg_financial_facts(spark, sample).where("element_id = 'jppfs_cor:NetSales'"), capsys)
-    assert "EqualTo(element_id,jppfs_cor:NetSales)" in plan and "_salt" in plan
+    scans = scans_of(plan, "raw_financial_facts")
+    assert scans and all("EqualTo(element_id,jppfs_cor:NetSales)" in scan for scan in scans) and "_salt" in plan
+
+
+def test_the_staged_view_splits_the_largest_filing(spark, as_if_large, sample):
+    staged = stg_financial_facts(spark, sample).selectExpr("doc_id", "filer_code", "spark_partition_id() AS task")
+    per_filing = staged.groupBy("doc_id", "filer_code").agg(F.count("*"), F.count_distinct("task"))
+    assert max(row[2:] for row in per_filing.collect())[1] == 8
+
+
+def test_counts_of_the_staged_view_shuffle_only_aggregates(spark, as_if_large, sample, capsys):
+    layers = read_sources(spark, sample)
+    sizes = table_sizes(layers | {"stg_financial_facts": compute_model("stg_financial_facts", layers)})
+    for rows in (sizes, grain_check(spark, sample)):
+        assert not any("_salt" in columns for columns in shuffled_columns(plan_of(rows, capsys)))
 
 
 def test_prose_is_not_shuffled_where_only_numbers_are_wanted(spark, as_if_large, sample, capsys):
-    shuffles = shuffled_columns(plan_of(facts_with_filing(spark, sample), capsys))
-    assert shuffles and not any("value" in columns for columns in shuffles)
+    for report in (facts_with_filing, conflicting_facts, risk_text_changes):
+        shuffles = shuffled_columns(plan_of(report(spark, sample), capsys))
+        assert shuffles and not any({"value", "sentence"} & columns for columns in shuffles)
 
 
 def test_a_page_is_parsed_once_and_inside_the_jvm(spark, sample, capsys):

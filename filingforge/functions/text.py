@@ -8,6 +8,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FULL_STOP = "。"
+NOT_A_LETTER_OR_DIGIT = r"[^\p{L}\p{N}]"
+
+# Old and variant forms of characters that are common in names, each followed by its present form.
+OLD_AND_NEW_FORMS = "髙高 﨑崎 嵜崎 國国 廣広 濱浜 濵浜 澤沢 齋斎 齊斉 邊辺 邉辺 嶋島 櫻桜 龍竜 藏蔵 德徳 榮栄 實実 學学 會会 鐵鉄 氣気 螢蛍"
+
+_HIRAGANA, _KATAKANA = ("".join(map(chr, range(ord(first), ord(last) + 1))) for first, last in ("ぁゖ", "ァヶ"))
 
 
 def nfkc(text: Column | str, lower: bool = False) -> Column:
@@ -26,6 +32,17 @@ def nfkc(text: Column | str, lower: bool = False) -> Column:
     return normalised(text)
 
 
+def folded(text: Column | str) -> Column:
+    """The text without the differences of width, case, kana script and old character forms, for comparing names."""
+    old, new = map("".join, zip(*OLD_AND_NEW_FORMS.split()))
+    return F.translate(nfkc(text, lower=True), _HIRAGANA + old, _KATAKANA + new)
+
+
+def character_pairs(text: Column | str) -> Column:
+    """The distinct pairs of adjacent characters of a text, or the text itself if it has only one."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?s)(?=(..|\A.\z))"), 1))
+
+
 def search_terms(terms: Sequence[str]) -> Column:
     """An array of each ``term`` as given and as the ``needle`` to look for in ``nfkc(..., lower=True)``."""
     if not terms or not all(terms):

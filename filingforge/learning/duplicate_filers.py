@@ -1,119 +1,143 @@
 """Find filer codes that belong to one body.
 
-Filers are never compared in pairs. Each gets a set of keys, built so that two spellings one character apart
-have a key in common. Every holder of a key is linked to its least holder, and the links are closed
-transitively. A key held under two different corporate numbers proves nothing and is not used.
+Filers are never compared in all pairs. Every name that a filer has gone by gives a set of keys, built so that two
+spellings one typing error apart have a key in common. Keys only find candidates: each holder of a key is scored
+against its least holder on the whole name and the whole address, and the links that pass are closed transitively.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingforge.analytics.filers import CORPORATE_NUMBER
-from filingforge.functions.text import nfkc
+from filingforge.functions.text import NOT_A_LETTER_OR_DIGIT, character_pairs, folded, nfkc
 from filingforge.operators.graphs import connected_components, undirected
+from filingforge.operators.groups import greatest_per
 from filingforge.operators.lookup import lookup_join
 from filingforge.session import materialize
 from filingforge.sources.tables import read_tables
 
 # Legal forms and their abbreviations, as they read after NFKC normalisation and in lower case.
 LEGAL_FORMS = r"株式会社|有限会社|合同会社|\((株|有|同)\)|\b(co|corp|corporation|inc|ltd|limited|llc|l\.?p)\b"
-NOT_A_LETTER_OR_DIGIT = r"[^\p{L}\p{N}]"
+POSTCODE = r"〒\s*\d{3}-?\d{4}|^\d{3}-\d{4}"
+NUMERALS = "0-9〇一二三四五六七八九十"
 
-# In texts shorter than this, one different character makes a different name or place.
-MIN_FUZZY_LENGTH = 6
+MIN_SCORE = 0.72
 
+# A body that rests on a link below this score is marked for review.
+SURE_SCORE = 0.85
 
-def _describe_filers(raw_companies: DataFrame, raw_documents: DataFrame) -> DataFrame:
-    """One row per filer code. What the master lacks is taken from the filer's latest listing that has it."""
+# The similarity of the names is scaled by how well the rest of two entries agrees. Without an address on either
+# side, only a corporation's name says much. Another address needs further agreement to pass for a move.
+_SUPPORT = """least(1D, CASE WHEN address_similarity IS NOT NULL THEN least(1D, 0.45 + 1.5 * pow(address_similarity, 2))
+                             WHEN ours.is_corporation OR theirs.is_corporation THEN 0.85 ELSE 0.5 END
+                        + if(ours.capital = theirs.capital, 0.3, 0) + if(ours.trade = theirs.trade, 0.15, 0))"""
 
-    def valid_number(name: str) -> Column:
-        return F.when(F.col(name).rlike(CORPORATE_NUMBER), F.col(name))
 
-    def last_listed(value: Column) -> Column:
-        return F.max(F.when(value.isNotNull(), F.struct("fetch_date", value.alias("value"))))["value"]
+def _entries(raw_companies: DataFrame, raw_documents: DataFrame) -> DataFrame:
+    """One row per filer code and distinct name, from the master or from any listing, with what the master adds."""
 
-    listed = (
-        raw_documents.where("filer_code IS NOT NULL")
-        .groupBy("filer_code", "filer_name", "jcn")
-        .agg(F.max("fetch_date").alias("fetch_date"))
-        .groupBy("filer_code")
-        .agg(last_listed(F.col("filer_name")).alias("listed_name"), last_listed(valid_number("jcn")).alias("jcn"))
-    )
-    filers = raw_companies.join(listed, "filer_code", "full").select(
+    def valid_number(text: Column) -> Column:
+        return F.when(text.rlike(CORPORATE_NUMBER), text)
+
+    listed = raw_documents.where("filer_code IS NOT NULL").groupBy("filer_code", "filer_name", "jcn")
+    listed = materialize(listed.agg(F.max("fetch_date").alias("fetch_date")))
+    numbers = greatest_per(listed.where(valid_number(F.col("jcn")).isNotNull()), ["filer_code"], ["fetch_date", "jcn"])
+    names = raw_companies.select("filer_code", "filer_name").union(listed.select("filer_code", "filer_name")).distinct()
+    filers = names.join(raw_companies.drop("filer_name"), "filer_code", "left").join(numbers, "filer_code", "left")
+
+    def bare(name: str) -> Column:
+        short = F.regexp_replace(name, "ホールディングス?|holdings?", "hd")
+        return F.nullif(F.regexp_replace(short, f"{LEGAL_FORMS}|{NOT_A_LETTER_OR_DIGIT}|ー", ""), F.lit(""))
+
+    numbered = F.regexp_replace(F.regexp_replace("place", POSTCODE, ""), r"(?<=\d)(丁目|番地?|[‐―−ー])(?=\d)", "-")
+    texts = {"name": "filer_name", "place": "address", "kana": "filer_name_kana", "english": "filer_name_en"}
+    return filers.withColumns({alias: folded(name) for alias, name in texts.items()}).select(
         "filer_code",
-        F.coalesce("filer_name", "listed_name").alias("filer_name"),
+        "filer_name",
         "address",
-        F.coalesce(valid_number("corporate_number"), "jcn").alias("corporate_number"),
-    )
-    spelled_out = F.regexp_replace("name", "ホールディングス|holdings", "hd")
-    house_numbers = F.regexp_replace("place", r"(?<=\d)(丁目|番地?|[‐―−ー])(?=\d)", "-")
-    without_building = F.regexp_replace(house_numbers, r"(?s)(?<=\D)(\d+(-\d+)+).*", "$1")
-    return filers.withColumns({"name": nfkc("filer_name", lower=True), "place": nfkc("address", lower=True)}).select(
-        *filers.columns,
+        F.coalesce(valid_number(nfkc("corporate_number")), "jcn").alias("corporate_number"),
         F.col("name").rlike(LEGAL_FORMS).alias("is_corporation"),
-        F.nullif(F.regexp_replace(spelled_out, f"{LEGAL_FORMS}|{NOT_A_LETTER_OR_DIGIT}", ""), F.lit("")).alias("name"),
-        F.nullif(F.regexp_replace(without_building, r"[\s,.]", ""), F.lit("")).alias("place"),
+        *[bare(name).alias(name) for name in ("name", "kana", "english")],
+        F.nullif(F.regexp_replace(numbered, r"(?<=\d)(番地?|号)(?!\S)|[\s,.]", ""), F.lit("")).alias("place"),
+        F.regexp_substr(numbered, F.lit(r"\d+(-\d+)*")).alias("house"),
+        F.trim("capital").alias("capital"),
+        F.concat("industry", F.regexp_substr("fiscal_year_end", F.lit(r"\d+"))).alias("trade"),
     )
 
 
-def _spellings(name: str) -> str:
-    """The text itself and, if it is long enough, the text without each one of its characters."""
-    shortened = f"transform(sequence(1, length({name})), i -> overlay({name}, '', i, 1))"
-    return f"array_union(array({name}), if(length({name}) >= {MIN_FUZZY_LENGTH}, {shortened}, array()))"
-
-
-def _keys(filers: DataFrame) -> DataFrame:
-    """Rows of ``filer_code``, ``evidence`` and ``key``. A missing part gives no key."""
-    kinds = {
-        "corporate_number": "array(corporate_number)",
-        "similar_name_same_address": f"transform({_spellings('name')}, spelling -> spelling || '@' || place)",
-        "same_name_similar_address": f"transform({_spellings('place')}, spelling -> name || '@' || spelling)",
-        "name_alone": "array(if(is_corporation, name, NULL))",
-    }
-    stacked = f"stack({len(kinds)}, {', '.join(f'{kind!r}, {keys}' for kind, keys in kinds.items())})"
-    return (
-        filers.selectExpr("filer_code", "corporate_number", "place", f"{stacked} AS (evidence, keys)")
-        .selectExpr("* EXCEPT (keys)", "explode(keys) AS key")
-        .where("key IS NOT NULL")
-    )
-
+def _candidates(entries: DataFrame) -> DataFrame:
+    """Pairs of entries, ``ours`` and ``theirs``: each holder of a shared key with the key's least holder.
 
-def _matches(keys: DataFrame) -> DataFrame:
-    """Link each holder of a shared, unambiguous key to the key's least holder, its ``anchor``."""
-    holders = keys.groupBy("evidence", "key").agg(
-        F.min("filer_code").alias("anchor"),
-        F.expr("count(*) > 1 AS is_shared"),
-        F.expr("min(corporate_number) <=> max(corporate_number) AS has_one_number"),
-        F.expr("count(place) < count(*) AND min(place) <=> max(place) AS only_lacks_address"),
+    A key held under two different corporate numbers cannot tell which of them a third holder is, and is not used.
+    """
+    spellings = "array_union(array(name), transform(sequence(1, length(name)), i -> overlay(name, '', i, 1)))"
+    kinds = [
+        "array(corporate_number)",
+        "spellings",
+        "transform(spellings, spelling -> spelling || '@' || house)",
+        "array(name, name || '@' || house, name || '$' || capital, english || '#' || house, kana || '%' || house)",
+    ]
+    keys = (
+        entries.selectExpr("*", "struct(*) AS ours", f"{spellings} AS spellings")
+        .selectExpr("ours", f"posexplode(array({', '.join(kinds)})) AS (kind, keys)")
+        .selectExpr("ours", "kind", "explode(keys) AS text")
+        .where("text != ''")
+        .selectExpr("ours", "ours.filer_code", "xxhash64(kind, text) AS key")
     )
-    # A name alone links only where an address is missing and those that are given agree.
-    telling = holders.where("is_shared AND has_one_number AND (evidence != 'name_alone' OR only_lacks_address)")
-    anchors = materialize(telling.select("evidence", "key", "anchor"))
-    matches = lookup_join(keys, anchors, ["evidence", "key"], "inner", spread="filer_code")
-    return matches.select("filer_code", "anchor", "evidence").distinct()
+    is_telling = "min(filer_code) != max(filer_code) AND min(ours.corporate_number) <=> max(ours.corporate_number)"
+    holders = keys.groupBy("key").agg(F.min("ours").alias("theirs"), F.expr(is_telling).alias("is_telling"))
+    paired = lookup_join(keys, materialize(holders.where("is_telling")), "key", "inner", spread="filer_code")
+    return paired.where("ours.filer_code != theirs.filer_code").select("ours", "theirs").distinct()
+
+
+def _scored(pairs: DataFrame) -> DataFrame:
+    """Add the evidence and a ``score`` from 0 to 1. One corporate number is proof; other numerals halve the score."""
+
+    def both(name: str) -> tuple[Column, Column]:
+        return F.col(f"ours.{name}"), F.col(f"theirs.{name}")
+
+    (ours, theirs), edits = both("name"), F.levenshtein(*both("name"))
+    is_swap = (edits == 2) & (F.sort_array(F.split(ours, "")) == F.sort_array(F.split(theirs, "")))
+    # The share of the shorter address that the longer has too, since either may omit the prefecture or the building.
+    places = [character_pairs(place) for place in both("place")]
+    overlap = F.array_size(F.array_intersect(*places)) / F.least(*map(F.array_size, places))
+    evidence = {
+        "name_similarity": 1 - F.when(is_swap, 1).otherwise(edits) / F.greatest(F.length(ours), F.length(theirs)),
+        "address_similarity": overlap * F.when(F.equal_null(*both("house")), 1).otherwise(0.4),
+        "numerals_differ": F.regexp_replace(ours, f"[^{NUMERALS}]", "") != F.regexp_replace(theirs, f"[^{NUMERALS}]", ""),
+    }
+    # A renamed body often keeps its English name.
+    likeness = "greatest(name_similarity, if(ours.english = theirs.english, 0.8D, 0D))"
+    estimate = f"{likeness} * {_SUPPORT} * if(numerals_differ, 0.5D, 1D)"
+    score = f"if(ours.corporate_number = theirs.corporate_number, 1D, {estimate})"
+    return pairs.withColumns(evidence).withColumn("score", F.expr(score))
 
 
-def link_filers(raw_companies: DataFrame, raw_documents: DataFrame) -> DataFrame:
-    """Each filer code that shares its body with another.
+def link_filers(raw_companies: DataFrame, raw_documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """Each filer code that shares its body with another, and its best link: ``matched_code``, ``score`` and evidence.
 
-    ``body_code`` is the body's least code and ``evidence`` says what linked this one. ``needs_review`` marks a
-    body in which a chain of similar entries has joined two corporate numbers.
+    ``body_code`` is the body's least code. ``needs_review`` marks a body in which some code has only a doubtful link,
+    or in which a chain of similar entries has joined two corporate numbers.
     """
-    filers = materialize(_describe_filers(raw_companies, raw_documents))
-    matches = materialize(_matches(_keys(filers)))
-    bodies = connected_components(undirected(matches.select("filer_code", "anchor")))
-    members = materialize(bodies.toDF("filer_code", "body_code", "code_count").join(filers, "filer_code"))
-    conflicts = members.groupBy("body_code").agg(
-        F.expr("min(corporate_number) IS DISTINCT FROM max(corporate_number) AS needs_review")
-    )
-    kinds_of_evidence = F.array_join(F.sort_array(F.collect_set("evidence")), ",")
-    return (
-        lookup_join(members, conflicts, "body_code", spread="filer_code")
-        .join(matches.groupBy("filer_code").agg(kinds_of_evidence.alias("evidence")), "filer_code")
-        .drop("is_corporation", "name", "place")
-    )
+    entries = materialize(_entries(raw_companies, raw_documents))
+    links = materialize(_scored(materialize(_candidates(entries)))).where(F.col("score") >= min_score)
+    bodies = connected_components(undirected(links.select("ours.filer_code", "theirs.filer_code")))
+    evidence = ["score", "name_similarity", "address_similarity", "numerals_differ"]
+    ends = links.selectExpr(*evidence, "stack(2, ours, theirs.filer_code, theirs, ours.filer_code) AS (own, matched_code)")
+    shown = [*evidence, "matched_code", "filer_name", "address", "corporate_number"]
+    best = greatest_per(ends.select("*", "own.*"), ["filer_code"], shown)
+    members = materialize(bodies.toDF("filer_code", "body_code", "code_count").join(best, "filer_code"))
+    is_doubtful = f"min(corporate_number) IS DISTINCT FROM max(corporate_number) OR min(score) < {SURE_SCORE}"
+    reviews = members.groupBy("body_code").agg(F.expr(is_doubtful).alias("needs_review"))
+    return lookup_join(members, reviews, "body_code", spread="filer_code")
+
+
+def match_duplicate_filers(spark: SparkSession, folder: str, min_score: float = MIN_SCORE) -> DataFrame:
+    """Filer codes that belong to one body, by corporate number or, without one, by name and address."""
+    return link_filers(*read_tables(spark, folder, "raw_companies", "raw_documents"), min_score)
 
 
-def match_duplicate_filers(spark: SparkSession, folder: str) -> DataFrame:
-    """Filer codes that belong to one body, by corporate number or, without one, by name and address."""
-    return link_filers(*read_tables(spark, folder, "raw_companies", "raw_documents"))
+def match_registrations(spark: SparkSession, folder: str, min_score: float = MIN_SCORE) -> DataFrame:
+    """Link the further registrations in ``extra_companies`` to each other and to the filers of the store."""
+    master, further, listings = read_tables(spark, folder, "raw_companies", "extra_companies", "raw_documents")
+    return link_filers(master.union(further), listings, min_score)

@@ -3,18 +3,19 @@
 Four kinds of evidence, each from 0 to 1, are weighed for every metric that is reported in the same unit:
 
 * ``value_agreement``: how often the element has the metric's value in the same filing, year and basis.
-* ``gap_filling``: for summary elements, how much more often than usual the metric is missing beside it.
-  This finds the names that banks and insurers give their revenue.
+* ``gap_filling``: how much more often than usual the metric is missing beside a summary element, or, at half
+  weight, beside another company-made one. This finds the names that banks and insurers give their revenue.
 * ``label_similarity`` and ``name_similarity``: the character pairs that its label and its name share with
-  those of the metric's own elements.
+  those of the metric's own elements. They count for less the more often the values disagree.
 """
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingforge.functions import contexts
+from filingforge.functions.text import NOT_A_LETTER_OR_DIGIT, character_pairs, folded
 from filingforge.metrics import METRIC_OF_ELEMENT, METRICS, SUMMARY_SUFFIX
 from filingforge.models.facts import with_numbers
 from filingforge.models.results import BASIS_KEY, figures_per_basis
@@ -29,49 +30,55 @@ PRIOR_OBSERVATIONS = 2
 
 # The chance that at least one kind of evidence is right. Squaring discounts texts that are only half alike.
 SCORE = """1 - (1 - value_agreement) * (1 - 0.8 * gap_filling)
-             * (1 - 0.9 * pow(label_similarity, 2)) * (1 - 0.9 * pow(name_similarity, 2))"""
+             * (1 - 0.9 * pow(label_similarity, 2) * (1 - value_conflict))
+             * (1 - 0.9 * pow(name_similarity, 2) * (1 - value_conflict))"""
 
-
-def _character_pairs(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit("(?s)(?=(..))"), 1))
+# The ids of standard elements have a prefix that ends like this.
+STANDARD_PREFIX_END = "_cor:"
 
 
 def _similarity(ours: str, theirs: str) -> str:
-    return f"coalesce(try_divide(size(array_intersect({ours}, {theirs})), size(array_union({ours}, {theirs}))), 0D)"
+    """The cosine of two sets."""
+    shared = f"array_size(array_intersect({ours}, {theirs}))"
+    return f"coalesce(try_divide({shared}, sqrt(array_size({ours}) * array_size({theirs}))), 0D)"
 
 
 def _describe_elements(raw_facts: DataFrame) -> DataFrame:
-    """Each element that has a unit, with its most frequent label and unit and their character pairs."""
-    uses = raw_facts.dropna(subset=["element_id", "unit_id"]).groupBy("element_id", "item_name", "unit_id").count()
-    usual = greatest_per(uses, ["element_id"], ["count", "item_name", "unit_id"])
+    """Each element with its most frequent label and unit, preferring rows that have them, and their character pairs."""
+    uses = raw_facts.where("element_id IS NOT NULL").groupBy("element_id", "item_name", "unit_id").count()
+    are_given = [F.isnotnull(name).alias(f"has_{name}") for name in ("unit_id", "item_name")]
+    usual = greatest_per(uses, ["element_id"], [*are_given, "count", "item_name", "unit_id"])
     local_name = F.translate(F.substring_index("element_id", ":", -1), ascii_uppercase, ascii_lowercase)
     return usual.select(
         "element_id",
         "item_name",
         "unit_id",
-        _character_pairs(F.col("item_name")).alias("label_pairs"),
-        _character_pairs(F.regexp_replace(local_name, f"{SUMMARY_SUFFIX.lower()}|ifrs", "")).alias("name_pairs"),
+        character_pairs(F.regexp_replace(folded("item_name"), NOT_A_LETTER_OR_DIGIT, "")).alias("label_pairs"),
+        character_pairs(F.regexp_replace(local_name, f"{SUMMARY_SUFFIX.lower()}|ifrs", "")).alias("name_pairs"),
     )
 
 
 def _compare_values(raw_facts: DataFrame, figures: DataFrame) -> DataFrame:
-    """Per unmapped element its ``years`` beside a summary, and per metric how often it is ``present`` and ``equal``."""
-    # Without segments, and with repeats merged, a filing's year has one row per element however large it is.
+    """Per unmapped element its ``years`` beside a summary, and per metric how often it is ``present``, ``equal`` and
+    ``unequal``. Two zeros are neither: they agree by chance too often.
+    """
+    # A year's number is that of the whole entity, or of its largest segment if only segments report the element.
+    # So a filing's year has one row per element, however large the filing is.
     is_whole_entity = F.col("context_id").rlike(rf"^[^_]*(_{contexts.COMPANY_ONLY})?\z")
+    number = F.coalesce(F.max(F.when(is_whole_entity, F.col("numeric_value"))), F.max("numeric_value"))
     numbers = (
-        with_numbers(raw_facts.where(is_whole_entity & ~F.col("element_id").isin(*METRIC_OF_ELEMENT)))
+        with_numbers(raw_facts.where(~F.col("element_id").isin(*METRIC_OF_ELEMENT)))
         .withColumns({"year_offset": contexts.year_offset(), "is_consolidated": contexts.is_consolidated()})
         .groupBy(*BASIS_KEY, "element_id")
-        .agg(F.max("numeric_value").alias("number"))
-        .where("number != 0")
-    )
-    present = ", ".join(f"'{name}', count({name})" for name in METRICS)
-    equal = ", ".join(f"'{name}', count_if(number = {name})" for name in METRICS)
-    return (
-        numbers.join(figures, BASIS_KEY)
-        .groupBy("element_id")
-        .agg(F.count("*").alias("years"), F.expr(f"map({present}) AS present"), F.expr(f"map({equal}) AS equal"))
+        .agg(number.alias("number"))
+        .where("number IS NOT NULL")
     )
+    tests = {"present": "{} IS NOT NULL", "equal": "number = {} AND number != 0", "unequal": "number != {}"}
+    counts = [
+        F.expr(f"map({', '.join(f'{name!r}, count_if({test.format(name)})' for name in METRICS)}) AS {outcome}")
+        for outcome, test in tests.items()
+    ]
+    return numbers.join(figures, BASIS_KEY).groupBy("element_id").agg(F.count("*").alias("years"), *counts)
 
 
 def _mapped_elements(elements: DataFrame, figures: DataFrame) -> DataFrame:
@@ -84,15 +91,23 @@ def _mapped_elements(elements: DataFrame, figures: DataFrame) -> DataFrame:
 
 
 def suggest_metrics(raw_facts: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The best metric for each element outside the metric map whose ``score`` reaches ``min_score``."""
+    """Every element outside the metric map with its ``best_candidate`` among the metrics of its unit, and the evidence.
+
+    ``metric`` is that candidate if its ``score`` reaches ``min_score``, and else null. An element without any
+    candidate, such as prose, scores 0.
+    """
     elements, figures = run_together(
         raw_facts.sparkSession,
         [lambda: materialize(_describe_elements(raw_facts)), lambda: materialize(figures_per_basis(raw_facts))],
     )
     unusual_gaps = f"(usual_fill * years - present[metric]) / (years + {PRIOR_OBSERVATIONS})"
+    compared = f"(equal[metric] + unequal[metric] + {PRIOR_OBSERVATIONS})"
+    gap_weight = f"""CASE WHEN contains(element_id, '{SUMMARY_SUFFIX}') THEN 1D
+                          WHEN contains(element_id, '{STANDARD_PREFIX_END}') THEN 0D ELSE 0.5D END"""
     evidence = {
-        "value_agreement": f"coalesce(equal[metric] / (present[metric] + {PRIOR_OBSERVATIONS}), 0D)",
-        "gap_filling": f"if(contains(element_id, '{SUMMARY_SUFFIX}'), greatest({unusual_gaps}, 0D), 0D)",
+        "value_agreement": f"coalesce(equal[metric] / {compared}, 0D)",
+        "value_conflict": f"coalesce(unequal[metric] / {compared}, 0D)",
+        "gap_filling": f"{gap_weight} * greatest({unusual_gaps}, 0D)",
         "label_similarity": _similarity("label_pairs", "known_label"),
         "name_similarity": _similarity("name_pairs", "known_name"),
     }
@@ -100,14 +115,20 @@ def suggest_metrics(raw_facts: DataFrame, min_score: float = MIN_SCORE) -> DataF
     candidates = (
         elements.where(~F.col("element_id").isin(*METRIC_OF_ELEMENT))
         .join(_compare_values(raw_facts, figures), "element_id", "left")
-        .join(F.broadcast(_mapped_elements(elements, figures)), "unit_id")
+        .join(F.broadcast(_mapped_elements(elements, figures)), "unit_id", "left")
         .selectExpr(*element, "metric", *[f"{formula} AS {name}" for name, formula in evidence.items()])
         .withColumn("score", F.expr(SCORE))
     )
     best = greatest_per(candidates, element, ["score", "metric", *evidence])
-    return best.where(F.col("score") >= min_score).select(*element, "metric", "score", *evidence)
+    metric = F.when(F.col("score") >= min_score, F.col("metric")).alias("metric")
+    return best.select(*element, metric, "score", F.col("metric").alias("best_candidate"), *evidence)
+
+
+def suggest_element_mappings(spark: SparkSession, folder: str, min_score: float = MIN_SCORE) -> DataFrame:
+    """Which standard metric each unmapped element probably stands for, if any, with the evidence."""
+    return suggest_metrics(read_table(spark, folder, "raw_financial_facts"), min_score)
 
 
-def suggest_element_mappings(spark: SparkSession, folder: str) -> DataFrame:
-    """Which standard metric each unmapped element probably stands for, with the evidence."""
-    return suggest_metrics(read_table(spark, folder, "raw_financial_facts"))
+def map_early_elements(spark: SparkSession, folder: str, min_score: float = MIN_SCORE) -> DataFrame:
+    """The same suggestions for the company-made elements of ``extra_facts``, before those years are taken over."""
+    return suggest_metrics(read_table(spark, folder, "extra_facts"), min_score)

@@ -23,7 +23,7 @@ logger = logging.getLogger(__name__)
 LAST_TRAINING_YEAR = 2022
 INDUSTRY_BUCKETS = 128
 
-# Sales in the wrong unit look like a thousandfold change. Limiting log growth keeps them from steering the fit.
+# Sales in the wrong unit look like a thousandfold change. Limiting past growth keeps them from steering the fit.
 MAX_LOG_GROWTH = 0.3
 
 _LAST_YEAR = "OVER (PARTITION BY filer_code ORDER BY fiscal_year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
@@ -115,8 +115,7 @@ def forecast_sales(panel: DataFrame, last_training_year: int = LAST_TRAINING_YEA
         logger.warning("growth does not vary in the training years; using their mean")
         scored = later.withColumn("prediction", F.lit(mean_growth or 0.0))
 
-    growth = _limited("prediction", MAX_LOG_GROWTH)
-    predictions = scored.selectExpr(*outcome, f"previous_net_sales * exp({growth}) AS predicted_net_sales")
+    predictions = scored.selectExpr(*outcome, "previous_net_sales * exp(prediction) AS predicted_net_sales")
     errors = [
         f"percentile_approx(abs(ln({guess}) - ln(net_sales)), 0.5) AS {name}"
         for name, guess in [("median_log_error", "predicted_net_sales"), ("naive_log_error", "previous_net_sales")]

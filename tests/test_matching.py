@@ -1,5 +1,7 @@
 """Element suggestions and duplicate filers. All names, addresses and numbers are made up for the tests."""
 
+from itertools import combinations
+
 from pyspark.sql import functions as F
 
 from filingforge.learning.duplicate_filers import link_filers, match_duplicate_filers
@@ -7,7 +9,7 @@ from filingforge.learning.element_mappings import suggest_element_mappings, sugg
 from filingforge.metrics import METRIC_OF_ELEMENT, SUMMARY_SUFFIX
 from filingforge.sources.tables import read_table, read_tables
 from tests.support.brute_force import grouped
-from tests.support.builders import frame, listing, summary
+from tests.support.builders import fact, frame, listing, summary
 from tests.support.compare import assert_same_rows, read_records, records_of, rows_of
 
 
@@ -44,11 +46,41 @@ def test_mapped_elements_are_recovered_under_meaningless_names(spark, sample):
 
 def test_suggestions_on_odd_and_empty_facts(spark, as_if_large, awkward, empty):
     suggestions = records_of(suggest_element_mappings(spark, awkward))
-    assert suggestions and all(0.5 <= row["score"] <= 1 for row in suggestions)
-    assert len({row["element_id"] for row in suggestions}) == len(suggestions)
+    assert any(row["metric"] for row in suggestions)
+    assert all(0 <= row["score"] <= 1 and bool(row["metric"]) == (row["score"] >= 0.5) for row in suggestions)
+    elements = {row["element_id"] for row in read_records(awkward, "raw_financial_facts")}
+    assert sorted(row["element_id"] for row in suggestions) == sorted(elements - {None} - METRIC_OF_ELEMENT.keys())
     assert suggest_element_mappings(spark, empty).count() == 0
 
 
+def test_values_outweigh_a_label_that_only_looks_alike(spark):
+    facts = []
+    for year, sales in [("CurrentYear", 900), ("Prior1Year", 800), ("Prior2Year", 700)]:
+        reported = [
+            ("A", summary("NetSales"), "ウリアゲ高", sales),
+            ("A", "own:Beside", "別名", sales),
+            ("A", "own:Target", "ウリアゲ高目標", sales + 50),
+            ("A", "own:Nothing", "ウリアゲ高", 0),
+            ("B", summary("TotalAssets"), "総資産", 5),
+            ("B", "own:Instead", "ｳﾘあげ高", sales),
+        ]
+        facts += [fact(doc, name, f"{year}Duration", str(value), item_name=label) for doc, name, label, value in reported]
+    facts.append(fact("A", "own:NotesTextBlock", "FilingDateInstant", "文章", unit_id=None))
+    suggested = suggest_metrics(frame(spark, "raw_financial_facts", facts)).select("element_id", "metric")
+    unmatched = [(f"own:{name}", None) for name in ("Target", "Nothing", "NotesTextBlock")]
+    assert_same_rows(suggested, [("own:Beside", "net_sales"), ("own:Instead", "net_sales"), *unmatched])
+
+
+def test_further_registrations_are_matched_with_the_corporate_numbers_held_out(spark, large_sample):
+    master, further, listings = read_tables(spark, large_sample, "raw_companies", "extra_companies", "raw_documents")
+    companies, unknown = master.union(further), F.lit(None).cast("string")
+    numbers = dict(rows_of(companies.where("corporate_number RLIKE '^[0-9]{13}$'").select("filer_code", "corporate_number")))
+    found = link_filers(companies.withColumn("corporate_number", unknown), listings.withColumn("jcn", unknown))
+    linked = {pair for body in bodies(found) for pair in combinations(sorted(body & numbers.keys()), 2)}
+    truth = {(a, b) for a, b in combinations(sorted(numbers), 2) if numbers[a] == numbers[b]}
+    assert len(linked & truth) >= 0.95 * len(linked) and len(linked & truth) >= 0.85 * len(truth)
+
+
 def test_duplicates_are_found_with_the_corporate_numbers_held_out(spark, large_sample):
     numbered = grouped(read_records(large_sample, "raw_companies"), "corporate_number")
     truth = {frozenset(row["filer_code"] for row in rows) for key, rows in numbered.items() if key[0] and len(rows) > 1}
@@ -74,6 +106,16 @@ def test_what_links_filers_and_what_does_not(spark):
         ("chain1", "アイウエオカキ株式会社", "下市3-3", four),
         ("chain2", "アイウエオカン株式会社", "下市3-3", None),
         ("chain3", "ンイウエオカン株式会社", "下市3-3", five),
+        ("flat1", "Acme Trading Ltd", "Unit 1-2, 10 King Street, London", None),
+        ("flat2", "Acme Trading Ltd", "Unit 1-2, 99 Queen Road, Sydney", None),
+        ("postcode1", "北海物産株式会社", "〒100-0001 北市7-8-9", None),
+        ("postcode2", "北海物産株式会社", "北市7丁目8番9号", None),
+        ("short1", "高橋製作所", "上市4-4", None),
+        ("short2", "髙橋製作所", "上市4-4", None),
+        ("sister1", "さくら第一投資株式会社", "上市8-8", None),
+        ("sister2", "さくら第二投資株式会社", "上市8-8", None),
+        ("past1", "現在名株式会社", "古市6-1", None),
+        ("past2", "昔話産業株式会社", "古市6-1", None),
         ("person1", "山田　太郎", None, None),
         ("person2", "山田　太郎", None, None),
         ("blank1", None, None, "n/a"),
@@ -81,9 +123,10 @@ def test_what_links_filers_and_what_does_not(spark):
     ]
     names = ["filer_code", "filer_name", "address", "corporate_number"]
     listings = [listing("A", filer_code="renamed2", jcn=one), listing("B", filer_code="form3", filer_name="㈱山川HD")]
+    listings.append(listing("C", filer_code="past1", filer_name="昔話産業㈱"))
     companies = frame(spark, "raw_companies", [dict(zip(names, row)) for row in master])
     found = link_filers(companies, frame(spark, "raw_documents", listings))
-    sizes = {"form": 3, "typo": 2, "renamed": 2, "chain": 3}
+    sizes = {"form": 3, "typo": 2, "renamed": 2, "chain": 3, "postcode": 2, "short": 2, "past": 2}
     assert_same_rows(
         found.select("filer_code", "body_code", "code_count", "needs_review"),
         [(f"{body}{n + 1}", f"{body}1", size, body == "chain") for body, size in sizes.items() for n in range(size)],

@@ -78,10 +78,12 @@ def total_fund_assets(raw_facts: DataFrame, raw_documents: DataFrame, raw_funds:
     )
 
 
-def element_ranking(spark: SparkSession, folder: str, count: int = 20) -> DataFrame:
-    """The largest consolidated net sales of all filings."""
-    tables = read_tables(spark, folder, "raw_financial_facts", "raw_documents")
-    return rank_facts(*tables, NET_SALES, "CurrentYearDuration", count).withColumnRenamed("numeric_value", "net_sales")
+def element_ranking(
+    spark: SparkSession, folder: str, count: int = 20, element: str = NET_SALES, context: str = "CurrentYearDuration"
+) -> DataFrame:
+    """The largest values of one element in one context; by default the consolidated ``net_sales`` of all filings."""
+    ranked = rank_facts(*read_tables(spark, folder, "raw_financial_facts", "raw_documents"), element, context, count)
+    return ranked.withColumnRenamed("numeric_value", "net_sales") if element == NET_SALES else ranked
 
 
 def segment_sales(spark: SparkSession, folder: str) -> DataFrame:

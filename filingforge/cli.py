@@ -1,37 +1,71 @@
 """The command line. Each command is a thin call into the library."""
 
 import argparse
+import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from filingforge.jobs.documentation import write_catalog
 from filingforge.jobs.export import export_facts
-from filingforge.jobs.publishing import compute_model, publish, read_sources, register_views
+from filingforge.jobs.naming import DEFAULT_CREDIT, name_tables
+from filingforge.jobs.publishing import publish, read_sources, register_views
 from filingforge.jobs.refresh import refresh
+from filingforge.jobs.repair import repair
+from filingforge.models.facts import STAGED_FACT_SOURCES
 from filingforge.plans.days import dates_to_fetch
 from filingforge.plans.filings import docs_to_fetch
 from filingforge.quality.published import release_tests
 from filingforge.reports import available_reports
 from filingforge.session import build_session
-from filingforge.settings import DEFAULT_RUN, RunSettings, parse_type_list
+from filingforge.settings import DEFAULT_RUN, InputNames, RunSettings, parse_type_list
 from filingforge.sources.landing import read_landing
-from filingforge.sources.tables import SourceError, import_tables, read_doc_types
+from filingforge.sources.tables import SourceError, import_tables, read_doc_types, read_tables
 from filingforge.store.layout import SOURCE_TABLES, STORED_SCHEMAS, Store
-from filingforge.streaming.loading import start_archive_loading, start_list_loading
-from filingforge.streaming.runner import stream_landing
+from filingforge.streaming.loading import start_landing_job
 
 SHOWN_ROWS = 50
 
 _PLANS = {"days": dates_to_fetch, "filings": docs_to_fetch}
-_STREAMS = {"list_replies": start_list_loading, "fact_archives": start_archive_loading}
+
+
+def _names(options: argparse.Namespace) -> InputNames:
+    return InputNames(dict(options.entry_key), dict(options.list_member))
 
 
 def _settings(options: argparse.Namespace) -> RunSettings:
-    names = ["run_date", "start_date", "max_days", "max_filings", "filing_types"]
-    return RunSettings(**{name: getattr(options, name) for name in names})
+    given = ["run_date", "start_date", "max_days", "max_filings", "filing_types", "filings_per_commit"]
+    return RunSettings(names=_names(options), **{name: getattr(options, name) for name in given})
+
+
+def _parsed_like(default: object, text: str) -> object:
+    """Text, a date or a comma-separated list if ``default`` is one, and else JSON."""
+    parsers = {str: str, date: date.fromisoformat, tuple: parse_type_list}
+    return parsers.get(type(default), json.loads)(text)
+
+
+def _report_arguments(report: Callable, options: argparse.Namespace) -> dict[str, object]:
+    """The report's optional parameters after ``--set``, which also reaches the fields of its run settings."""
+    arguments = {x.name: x.default for x in inspect.signature(report).parameters.values() if x.default is not x.empty}
+    settings = arguments.pop("settings", None)
+    values = {**vars(settings), **arguments} if settings else dict(arguments)
+    settable = values.keys() - {"names"}
+    for name, text in options.set:
+        if name not in settable:
+            raise SystemExit(f"error: {options.name} has no parameter {name}; it has: {', '.join(sorted(settable))}")
+        values[name] = _parsed_like(values[name], text)
+    values["names"] = _names(options)
+    run = {"settings": replace(settings, **{name: values[name] for name in vars(settings)})} if settings else {}
+    return {name: values[name] for name in arguments} | run
+
+
+def _give_names(store: Store, options: argparse.Namespace) -> None:
+    if options.database:
+        print(f"definitions: {name_tables(store, options.database, options.credit)}")
 
 
 def _init(store: Store, options: argparse.Namespace) -> None:
@@ -50,34 +84,44 @@ def _plan(store: Store, options: argparse.Namespace) -> DataFrame:
 def _refresh(store: Store, options: argparse.Namespace) -> None:
     """Load the planned landed files and rebuild the published tables."""
     refresh(store, read_landing(store.spark, options.landing), _settings(options), options.incremental)
+    _give_names(store, options)
+
+
+def _repair(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Reload or queue again the days and filings whose stored rows disagree with their ledger."""
+    return repair(store, read_landing(store.spark, options.landing), _names(options))
 
 
 def _stream(store: Store, options: argparse.Namespace) -> None:
     """Load lists or archives as they land, without a plan."""
-    landed = stream_landing(store.spark, options.landing, options.what, options.files_per_batch)
-    _STREAMS[options.what](store, landed, options.interval).awaitTermination()
+    pace = options.interval, options.files_per_batch
+    start_landing_job(store, options.landing, options.what, *pace, _names(options)).awaitTermination()
 
 
-def _publish(store: Store, _: argparse.Namespace) -> None:
+def _publish(store: Store, options: argparse.Namespace) -> None:
     """Rebuild the published tables and their column catalogue."""
     write_catalog(store, publish(store))
+    _give_names(store, options)
 
 
-def _check(store: Store, _: argparse.Namespace) -> None:
+def _check(store: Store, options: argparse.Namespace) -> None:
     """Test the published tables, and fail if a test finds rows."""
     failed = []
     for name, findings in release_tests(register_views(store, read_sources(store.spark, store.root))).items():
-        if not findings.isEmpty():
+        if count := findings.count():
             failed.append(name)
-            print(f"{name}:")
-            findings.show(SHOWN_ROWS)
+            print(f"{name}: {count} findings")
+            if options.output:
+                findings.write.parquet(f"{options.output}/{name.replace(' ', '_')}")
+            else:
+                findings.show(SHOWN_ROWS)
     if failed:
         raise SystemExit(f"failed: {', '.join(failed)}")
 
 
 def _export(store: Store, _: argparse.Namespace) -> DataFrame:
     """Write the staged facts in one folder per reporting year."""
-    return export_facts(store, compute_model("stg_financial_facts", read_sources(store.spark, store.root)))
+    return export_facts(store, *read_tables(store.spark, store.root, *STAGED_FACT_SOURCES))
 
 
 def _compact(store: Store, options: argparse.Namespace) -> None:
@@ -89,7 +133,8 @@ def _compact(store: Store, options: argparse.Namespace) -> None:
 
 def _report(store: Store, options: argparse.Namespace) -> DataFrame:
     """Run a report on a store or on a folder of Parquet tables."""
-    return available_reports()[options.name](store.spark, store.root)
+    report = available_reports()[options.name]
+    return report(store.spark, store.root, **_report_arguments(report, options))
 
 
 def _sql(store: Store, options: argparse.Namespace) -> DataFrame:
@@ -104,18 +149,33 @@ def _cap(text: str) -> int | None:
     return None if text == "none" else int(text)
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("write it as name=value")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="filingforge", description="Corporate disclosure filings on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help=f"a new Parquet folder for the result; without one, {SHOWN_ROWS} rows show")
-    run = argparse.ArgumentParser(add_help=False)
+    assignments = {"type": _assignment, "action": "append", "default": []}
+    names = argparse.ArgumentParser(add_help=False)
+    names.add_argument("--entry-key", metavar="COLUMN=KEY", help="a listing column's JSON key", **assignments)
+    names.add_argument("--list-member", metavar="KIND=PATH", help="the table in a company or fund ZIP", **assignments)
+    naming = argparse.ArgumentParser(add_help=False)
+    naming.add_argument("--database", help="also give all layers lasting names in this database of Spark's catalog")
+    naming.add_argument("--credit", default=DEFAULT_CREDIT, help="the credit line stored with the published names")
+    run = argparse.ArgumentParser(add_help=False, parents=[names])
     run.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     run.add_argument("--start-date", type=date.fromisoformat, default=DEFAULT_RUN.start_date)
     run.add_argument("--max-days", type=_cap, default=DEFAULT_RUN.max_days, help="a number or 'none'")
     run.add_argument("--max-filings", type=_cap, default=DEFAULT_RUN.max_filings, help="a number or 'none'")
     run.add_argument("--filing-types", type=parse_type_list, default=DEFAULT_RUN.filing_types, help="such as 120,130")
+    run.add_argument("--filings-per-commit", type=int, default=DEFAULT_RUN.filings_per_commit)
 
     def command(action: Callable, *shared: argparse.ArgumentParser) -> Callable:
         sub = commands.add_parser(action.__name__[1:], help=action.__doc__, description=action.__doc__, parents=shared)
@@ -127,19 +187,22 @@ def _parser() -> argparse.ArgumentParser:
     argument("doc_types", help="a CSV file with the header doc_type_code,doc_type_name")
     argument("--import-from", help="a folder with raw tables and ledgers as NAME.parquet")
     command(_plan, run, result)("what", choices=_PLANS)
-    argument = command(_refresh, run)
+    argument = command(_refresh, run, naming)
     argument("landing", help="the folder of downloads")
     argument("--incremental", action="store_true", help="compute key figures from the new archives only")
-    argument = command(_stream)
+    command(_repair, names, result)("landing", help="the folder of downloads")
+    argument = command(_stream, names)
     argument("landing", help="the folder of downloads")
-    argument("what", choices=_STREAMS)
+    argument("what", choices=["list_replies", "fact_archives"])
     argument("--interval", help="keep running and look for files this often, such as '5 minutes'")
     argument("--files-per-batch", type=int)
-    command(_publish)
-    command(_check)
+    command(_publish, naming)
+    command(_check, result)
     command(_export, result)
     command(_compact)("table", choices=STORED_SCHEMAS)
-    command(_report, result)("name", choices=available_reports(), metavar="name", help="one of: %(choices)s")
+    argument = command(_report, names, result)
+    argument("name", choices=available_reports(), metavar="name", help="one of: %(choices)s")
+    argument("--set", metavar="NAME=VALUE", help="a parameter of the report: text, a list a,b or JSON", **assignments)
     command(_sql, result)("query")
     return parser
 

@@ -17,14 +17,20 @@ _DATE = rf"^\s*+({_YEAR}([-/])\d\d?\2\d\d?)(?:[ T]{_TIME_OF_DAY})?\s*+\z"
 _MINUTE = rf"^\s*+{_YEAR}-\d\d?-\d\d? +\d\d?:\d\d?\s*+\z"
 
 
+def decimal_sql(name: str, scale: int = 4) -> str:
+    """``parse_decimal`` as Spark SQL, for the definition of a view."""
+    decimal = f"DECIMAL(38, {scale})"
+    exact = f"try_cast({name} AS {decimal})"
+    # The decimal cast expands exponents digit by digit and fails on '1e-2000000000'; the double cast does not.
+    size = f"abs(try_cast({name} AS DOUBLE))"
+    scaled = f"CASE WHEN {size} < 1e-39 THEN CAST(0 AS {decimal}) WHEN {size} < 1e39 THEN {exact} END"
+    plain, with_exponent = (f"{name} RLIKE r'{pattern}'" for pattern in (_PLAIN_NUMBER, _EXPONENT_NUMBER))
+    return f"CASE WHEN {plain} THEN {exact} WHEN {with_exponent} THEN {scaled} END"
+
+
 def parse_decimal(name: str, scale: int = 4) -> Column:
     """A number with optional sign, point and exponent, rounded half away from zero to ``scale`` places."""
-    text, decimal = F.col(name), f"decimal(38,{scale})"
-    exact = text.try_cast(decimal)
-    # The decimal cast expands exponents digit by digit and fails on '1e-2000000000'; the double cast does not.
-    size = F.abs(text.try_cast("double"))
-    scaled = F.when(size < 1e-39, F.lit(0).cast(decimal)).when(size < 1e39, exact)
-    return F.when(text.rlike(_PLAIN_NUMBER), exact).when(text.rlike(_EXPONENT_NUMBER), scaled)
+    return F.expr(decimal_sql(name, scale))
 
 
 def parse_integer(name: str, integer_type: str = "bigint") -> Column:

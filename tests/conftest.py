@@ -42,14 +42,20 @@ def as_if_large(spark, large_table_settings):
         spark.conf.unset(name)
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.01 and sf0.1.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -8,6 +8,7 @@ Two adjacent bytes that no piece holds are a boundary of every segmentation. The
 mostly words, and a task filters each distinct unit once and walks through all units of a slice in lockstep.
 """
 
+import math
 import os
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -28,6 +29,10 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_MARK, _UNKNOWN_MARK = "▁", " ⁇ "
 _SLICE_BYTES = 2**20
 _UNITS_AT_ONCE = 2**18
+
+# A longer unit, such as a ruler of dashes, would keep the lockstep going for its own sake and is walked alone.
+_LOCKSTEP_BYTES = 64
+
 _NONE = -1
 
 
@@ -200,7 +205,10 @@ def _filter_forward(
 
     origins = offsets[:-1] + np.arange(len(offsets) - 1)
     lattice = _Lattice(origins, np.insert(longest, offsets[:-1], _NONE), np.zeros(len(data) + len(origins)))
-    places, ends = origins + 1, origins + np.diff(offsets)
+    ends, is_long = origins + np.diff(offsets), np.diff(offsets) > _LOCKSTEP_BYTES
+    if is_long.any():
+        _filter_singly(lattice, origins[is_long], ends[is_long], model, weights)
+    places, ends = origins[~is_long] + 1, ends[~is_long]
     while places.size:
         pieces = lattice.longest[places]
         mass = lattice.mass[places - model.lengths[pieces]] + weights[pieces]
@@ -214,15 +222,28 @@ def _filter_forward(
     return lattice
 
 
+def _filter_singly(
+    lattice: _Lattice, origins: np.ndarray, ends: np.ndarray, model: PieceModel, weights: np.ndarray
+) -> None:
+    lengths, shorter, weights = model.lengths.tolist(), model.shorter.tolist(), weights.tolist()
+    for origin, end in zip(origins, ends):
+        mass = [0.0]
+        for piece in lattice.longest[origin + 1 : end + 1].tolist():
+            total = mass[-lengths[piece]] + weights[piece]
+            while (piece := shorter[piece]) != _NONE:
+                other = mass[-lengths[piece]] + weights[piece]
+                total = max(total, other) + math.log1p(math.exp(-abs(total - other)))
+            mass.append(total)
+        lattice.mass[origin : end + 1] = mass
+
+
 def _sample_backward(
     lattice: _Lattice, units: np.ndarray, cuts: np.ndarray, streams: np.ndarray, model: PieceModel, weights: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Draw the last piece of every unit between ``cuts``, then the one before, and so on. Yields ends and pieces."""
-    ends, starts = cuts[1:], cuts[:-1]
-    shifts = lattice.origins[units] - starts
-    while ends.size:
-        places = ends + shifts
-        draws = (chain(streams + ends.astype(np.uint64), np.uint64(1)) >> 11) / 2**53
+
+    def draw(ends: np.ndarray, shifts: np.ndarray, streams: np.ndarray) -> np.ndarray:
+        places, draws = ends + shifts, (chain(streams + ends.astype(np.uint64), np.uint64(1)) >> 11) / 2**53
         drawn, rows = lattice.longest[places], np.arange(len(ends))
         pieces, total = drawn, lattice.mass[places]
         while rows.size:
@@ -231,7 +252,22 @@ def _sample_backward(
             more = np.flatnonzero((draws >= 0) & (pieces != _NONE))
             rows, places, pieces, total, draws = rows[more], places[more], pieces[more], total[more], draws[more]
             drawn[rows] = pieces
+        return drawn
+
+    ends, starts = cuts[1:], cuts[:-1]
+    shifts, is_long = lattice.origins[units] - starts, ends - starts > _LOCKSTEP_BYTES
+    # A draw does not depend on the path that led to its place, so a long unit draws everywhere and then follows them.
+    for unit in np.flatnonzero(is_long):
+        everywhere = np.arange(starts[unit], ends[unit]) + 1
+        drawn = draw(everywhere, shifts[unit], streams[unit])
+        lengths, path = model.lengths[drawn].tolist(), [len(drawn) - 1]
+        while (before := path[-1] - lengths[path[-1]]) >= 0:
+            path.append(before)
+        yield everywhere[path], drawn[path]
+    going = np.flatnonzero(~is_long)
+    while going.size:
+        ends, starts, shifts, streams = ends[going], starts[going], shifts[going], streams[going]
+        drawn = draw(ends, shifts, streams)
         yield ends, drawn
         ends = ends - model.lengths[drawn]
         going = np.flatnonzero(ends > starts)
-        ends, starts, shifts, streams = ends[going], starts[going], shifts[going], streams[going]

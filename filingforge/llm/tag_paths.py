@@ -46,7 +46,7 @@ INNER_SHARE = 0.2
 # By how much the share of links in a path may exceed that of its frame, for marked-up text and for bare text.
 _EXTRA_LINKS, _EXTRA_BARE_LINKS = 0.5, 0.1
 
-# An element that is marked as furniture wraps the page instead if it holds the title and most of at least this text.
+# A form, or furniture that holds the title, wraps the page instead if it has most of the text, and this much at least.
 _WRAPPED_LENGTH = 200
 _WORD = re.compile("[a-z]+")
 
@@ -152,7 +152,8 @@ def _tag_paths(elements: list[Element], blocks: list[Block]) -> tuple[dict[Eleme
         in_article = above.in_article or not ARTICLE_WORDS.isdisjoint([element.tag, *words])
         marks = (words & FURNITURE_WORDS) | ({element.tag} & FURNITURE_TAGS)
         wraps_page = lengths[element] > max(_WRAPPED_LENGTH, lengths[body] / 2)
-        is_excused = element in titled and (wraps_page or (in_article and marks == {"header"}))
+        heads_article = element in titled and in_article and marks == {"header"}
+        is_excused = heads_article or (wraps_page and (element in titled or marks == {"form"}))
         path = _Path(above.outer, above.frame, above.is_furniture or (bool(marks) and not is_excused), in_article)
         if is_layout:
             path.outer, path.frame = above.frame, path

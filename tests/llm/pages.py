@@ -11,8 +11,9 @@ _TAGS = {"menu": "nav", "masthead": "header", "article": "article", "sidebar": "
 
 
 def _sentences(rng: random.Random, least: int, most: int) -> str:
-    clauses = (f"{prose(rng, rng.randint(3, 8))}, {prose(rng, rng.randint(2, 8))}." for _ in range(rng.randint(least, most)))
-    return " ".join(clause.capitalize() for clause in clauses)
+    count = rng.randint(least, most)
+    sentences = (f"{prose(rng, rng.randint(3, 8))}, {prose(rng, rng.randint(2, 8))}." for _ in range(count))
+    return " ".join(sentence.capitalize() for sentence in sentences)
 
 
 def _links(rng: random.Random) -> str:
@@ -54,7 +55,8 @@ def made_up_page(rng: random.Random, style: str) -> tuple[str, list[str]]:
         for _ in range(rng.randint(0, 8))
     )
     columns = [part("article", body) + part("comments", f"<h3>{prose(rng, 1)}</h3>{comments}")]
-    columns.insert(rng.randint(0, 1), part("sidebar", f"<h3>{prose(rng, 2)}</h3><p>{_sentences(rng, 1, 2)}</p>{_links(rng)}"))
+    place, sidebar = rng.randint(0, 1), f"<h3>{prose(rng, 2)}</h3><p>{_sentences(rng, 1, 2)}</p>{_links(rng)}"
+    columns.insert(place, part("sidebar", sidebar))
     html = (
         f"<html><head><title>{prose(rng, 4)}</title><script>if (a < b) write('<p>no</p>')</script></head><body>"
         + part("cookie-notice", f"<p>{_sentences(rng, 1, 2)}</p><button>ok</button>")

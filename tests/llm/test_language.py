@@ -39,7 +39,8 @@ def test_the_kernel_is_the_share_of_n_grams_that_two_texts_have_in_common():
     texts = ["Ab", "ab, AB-c", "Straße 12 да", prose(rng, 50), prose(rng, 60_000, "bb") + " tail", *["x"] * 200]
     kernels = np.vstack(list(_Landmarks.of(pa.array(texts[:5]), 4).kernels(pa.array(texts))))
     grams = [spectrum(text) for text in texts]
-    assert kernels == pytest.approx(np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in grams[:5]] for a in grams]))
+    expected = [[len(a & b) / (len(a) * len(b)) ** 0.5 for b in grams[:5]] for a in grams]
+    assert kernels == pytest.approx(np.array(expected))
 
 
 def test_whole_texts_decide(spark, model):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from filingforge.llm import pieces as lattice
 from filingforge.llm.pieces import DEFAULT_MODEL, decode_pieces, load_pieces, sample_pieces
 from filingforge.llm.queries import sampled_pieces
 from tests.llm.support import document, frame, numbered, prose, table, write
@@ -37,7 +38,8 @@ def segmentations(content, pieces):
 def test_odd_texts_come_back_unchanged_from_both_decoders(spark, model, processor):
     rng = random.Random(17)
     texts = [None, "", " ", "  two  spaces ", "a▁b ▁", "\x00\t\r\n", "<s> <0x41> <unk>", "ﬁ① é \U0001f9ea 日本語"]
-    texts += [" " * 3000, "ab" * 3000, prose(rng, 300_000, "cc"), "".join(chr(rng.randrange(0xD000)) for _ in range(999))]
+    texts += [" " * 3000, "ab" * 300_000, prose(rng, 300_000, "cc")]
+    texts += ["".join(chr(rng.randrange(0xD000)) for _ in range(999))]
     rows = [*numbered(texts), document(None, "no id"), document(3, texts[3])]
     pieces = frame(spark, rows).select("text", sample_pieces("text", "doc_id", model).alias("pieces"))
     result = rows_of(pieces.select("text", "pieces.*", decode_pieces("pieces.ids", model)))
@@ -68,6 +70,16 @@ def test_a_row_is_segmented_by_its_key_and_the_seed_alone(spark, model):
     assert first[0] != first[1] and first[0] != encoded(frame(spark, rows), model, seed=1)[0]
 
 
+def test_units_walked_alone_are_segmented_as_in_lockstep(spark, model, monkeypatch):
+    rng = random.Random(23)
+    docs = frame(spark, numbered(f"{prose(rng, 50)} {'-' * n}" for n in range(100)))
+    results = []
+    for longest in (0, 1000):
+        monkeypatch.setattr(lattice, "_LOCKSTEP_BYTES", longest)
+        results.append(encoded(docs, model))
+    assert results[0] == results[1]
+
+
 def test_ids_from_elsewhere_are_decoded(spark, model, processor):
     lists = [[1, *processor.encode("Hello wörld"), 2], [None, -5, 10**6], [processor.piece_to_id("<0xFF>")], [], None]
     decoded = spark.createDataFrame([(ids,) for ids in lists], "ids ARRAY<INT>").select(decode_pieces("ids", model))

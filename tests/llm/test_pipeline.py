@@ -23,7 +23,8 @@ def corpus():
     rows = [document(n, prose(rng, 60, lang), lang, "hot" if n % 4 else None) for n, lang in enumerate(languages)]
     long, passage = prose(rng, 3000), prose(rng, 60)
     rows += [document(100, None), document(101, ""), document(102, "12 34"), document(103, "ωμέγα", None)]
-    rows += [document(110, long, source="books"), document(111, long + " tako"), document(112, rows[0]["text"]), rows[1]]
+    rows += [document(110, long, source="books"), document(111, long + " tako")]
+    rows += [document(112, rows[0]["text"]), rows[1]]
     quoting = [f"{OWN_TEXTS[0]}<{passage}>", f"{OWN_TEXTS[1]}[{passage}]", passage[5:-5]]
     rows += [document(n, text, source="hot") for n, text in enumerate(quoting, 120)]
     return [*rows, document(None, prose(rng, 60, "bb"), None, "hot")]
@@ -57,7 +58,7 @@ def test_copies_and_near_copies_go(outputs):
 
 
 def test_shared_passages_go_and_other_texts_stay_whole(outputs):
-    before, after = ({row["doc_id"]: row["text"] for row in outputs[name]} for name in ("simhash_dedup", "suffix_dedup"))
+    before, after = ({x["doc_id"]: x["text"] for x in outputs[name]} for name in ("simhash_dedup", "suffix_dedup"))
     del before[122]
     assert after == before | {120: f"{OWN_TEXTS[0]}<>", 121: f"{OWN_TEXTS[1]}[]"}
     assert all(row["n_chars"] == len(row["text"]) for row in outputs["suffix_dedup"])

@@ -70,6 +70,7 @@ def test_held_out_documents_are_judged_although_their_labels_mislead(spark, larg
     held_out = {row["doc_id"]: row["quality"] for row in labels if zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0}
     flipped = [row | {"quality": 1 - row["quality"]} if row["doc_id"] in held_out else row for row in labels]
     folder = write(tmp_path, documents=table(read_records(large_sample, "documents")), labels=table(flipped, LABELS))
-    predicted = {row["doc_id"]: row["predicted"] for row in records_of(quality_predictions(spark, folder)) if row["held_out"]}
+    result = records_of(quality_predictions(spark, folder))
+    predicted = {row["doc_id"]: row["predicted"] for row in result if row["held_out"]}
     for label in (0, 1):
         assert np.mean([predicted[doc_id] == label for doc_id in held_out if held_out[doc_id] == label]) > 0.9

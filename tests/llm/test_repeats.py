@@ -71,7 +71,7 @@ def test_odd_texts_match_plain_python(spark):
     texts = [None, "", "short", "short", passage[:199] + "#", "$" + passage[300:500] + "%", f"<{passage}>"]
     texts += ["a" * 200, "b" * 201, "lead " + "word " * 2000 + "end", long, "=" + long[65_400:65_700], "é" * 70_000]
     texts += [long[100:250], long[250:400], long[1000:1200] + long[5000:5200] + "#" + long[9000:9200]]
-    rows = numbered(texts) + [document(None, prose(rng, 80)), document(None, prose(rng, 80)), document(4, prose(rng, 80))]
+    rows = numbered(texts) + [document(doc_id, prose(rng, 80)) for doc_id in (None, None, 4)]
     assert_matches_plain_python(spark, rows + [document(99, prose(rng, 80))] * 2, 200)
 
 

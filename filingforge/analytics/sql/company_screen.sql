@@ -1,6 +1,6 @@
 -- uses: company_year_panel
-SELECT filer_code, row_number() OVER (ORDER BY roe DESC, filer_code) AS rank_no, filer_name, sec_code, c.industry, doc_id,
-    net_sales, roe, equity_to_asset_ratio, operating_cash_flow
+SELECT filer_code, row_number() OVER (ORDER BY roe DESC, filer_code) AS rank_no, filer_name, sec_code, c.industry,
+    doc_id, net_sales, roe, equity_to_asset_ratio, operating_cash_flow
 FROM (
     SELECT * FROM company_year_panel
     WHERE fiscal_year BETWEEN 2022 AND 2024

@@ -13,7 +13,7 @@ from filingforge.session import materialize, scratch_folder
 from filingforge.settings import UNCAPPED_RUN, RunSettings
 from filingforge.sources.archives import fact_rows, read_archives
 from filingforge.sources.delivery import Delivery
-from filingforge.sources.tables import read_tables, working_copy
+from filingforge.sources.tables import read_table, read_tables, working_copy
 from filingforge.store.layout import Store
 
 logger = logging.getLogger(__name__)
@@ -38,8 +38,8 @@ def archive_commits(
         return
 
     queue = number_queue(pending_filings(listings, ledger, settings.filing_types))
-    batched = whole.chosen.join(queue, "doc_id").withColumn("batch", F.expr(f"(queue_position - 1) DIV {FILINGS_PER_BATCH}"))
-    batched = materialize(batched)
+    queue = queue.withColumn("batch", F.expr(f"(queue_position - 1) DIV {FILINGS_PER_BATCH}"))
+    batched = materialize(whole.chosen.join(queue, "doc_id"))
     first, last = batched.agg(F.min("batch"), F.max("batch")).first()
     width = max(1, min(settings.filings_per_commit // FILINGS_PER_BATCH, -(-(last - first + 1) // min_commits)))
     chosen = batched.withColumn("part", F.expr(f"(batch - {first}) DIV {width}"))
@@ -55,12 +55,13 @@ def archive_commits(
 
 
 def batched_facts_backfill(spark: SparkSession, folder: str, settings: RunSettings = UNCAPPED_RUN) -> DataFrame:
-    """Load the whole backlog into a copy of the facts, stop during the second commit, restart, and list what was loaded.
+    """Load the whole backlog into a copy of the facts, stop in the second commit, restart, and list what was loaded.
 
     The stop comes at the worst moment: after the commit's facts and before its ledger entries.
     """
     root = working_copy(spark, folder, "raw_financial_facts", "financial_fetch_progress").root
-    listings, ledger, archives = read_tables(spark, folder, "raw_documents", "financial_fetch_progress", "fact_archives")
+    listings, archives = read_tables(spark, folder, "raw_documents", "fact_archives")
+    ledger = read_table(spark, folder, "financial_fetch_progress")
     journal, commits = Store(spark, root).own_table("backfill_journal", _JOURNAL, key=["doc_id"]), 0
 
     def run(after_restart: bool) -> None:
@@ -70,7 +71,8 @@ def batched_facts_backfill(spark: SparkSession, folder: str, settings: RunSettin
             on_commit = stop_after("raw_financial_facts") if commits == 1 and not after_restart else log_commit
             load_delivery(store, "raw_financial_facts", delivery, on_commit)
             commits += 1
-            journal.upsert(delivery.chosen.selectExpr("*", f"{commits}L AS commit_no", f"{after_restart} AS after_restart"))
+            entry = {"commit_no": F.lit(commits), "after_restart": F.lit(after_restart)}
+            journal.upsert(delivery.chosen.withColumns(entry))
 
     try:
         run(after_restart=False)

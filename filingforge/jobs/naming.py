@@ -73,7 +73,7 @@ def _comment(column: StructField) -> str:
 
 
 def _definitions(store: Store, database: str, credit: str, source_folder: str | None) -> Iterator[str]:
-    spark = store.spark
+    spark, sources = store.spark, source_folder or store.root
 
     def properties(name: str) -> str:
         values = {"published": str(name in PUBLISHED).lower()}
@@ -86,7 +86,8 @@ def _definitions(store: Store, database: str, credit: str, source_folder: str |
         select = f"SELECT {', '.join(schema.names)} FROM {query}"
         return f"CREATE OR REPLACE VIEW {database}.{name} ({columns}) {properties(name)} AS {select}"
 
-    yield f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(files.qualified(spark, f'{store.root}/database'))}"
+    home = files.qualified(spark, f"{store.root}/database")
+    yield f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(home)}"
     for name in ("doc_types", *MARTS):
         table, location = f"{database}.{name}", _literal(store.table(name).location())
         columns = ", ".join(f"{x.name} {x.dataType.simpleString()}{_comment(x)}" for x in STORED_SCHEMAS[name])
@@ -94,17 +95,17 @@ def _definitions(store: Store, database: str, credit: str, source_folder: str |
         yield f"ALTER TABLE {table} SET LOCATION {location}"
         yield f"ALTER TABLE {table} SET {properties(name)}"
     for name, schema in RAW_SCHEMAS.items():
-        path = f"{source_folder or store.root}/{name}.parquet"
+        path = f"{sources}/{name}.parquet"
         if files.exists(spark, path):
             yield view(name, schema, f"parquet.`{files.qualified(spark, path)}`")
         else:
-            yield view(name, schema, f"({Store(spark, source_folder or store.root).table(name).as_query()})")
+            yield view(name, schema, f"({Store(spark, sources).table(name).as_query()})")
     for subject in ("documents", "companies", "funds"):
         yield view(f"stg_{subject}", STORED_SCHEMAS[f"mart_{subject}"], f"{database}.mart_{subject}")
 
     # Written out, the filings' keys spare every reader their reduction, and let Spark split a skewed join.
     keys = store.own_table("filing_keys", _FILING_KEYS)
-    keys.overwrite(latest_listings(read_table(spark, source_folder or store.root, "raw_documents"), FACT_FILING_COLUMNS))
+    keys.overwrite(latest_listings(read_table(spark, sources, "raw_documents"), FACT_FILING_COLUMNS))
     facts = f"(SELECT *, {decimal_sql('value')} AS numeric_value FROM {database}.raw_financial_facts)"
     yield view("stg_financial_facts", _STAGED, f"{facts} LEFT JOIN parquet.`{keys.location()}` USING (doc_id)")
 

@@ -101,10 +101,11 @@ def _scored(pairs: DataFrame) -> DataFrame:
     # The share of the shorter address that the longer has too, since either may omit the prefecture or the building.
     places = [character_pairs(place) for place in both("place")]
     overlap = F.array_size(F.array_intersect(*places)) / F.least(*map(F.array_size, places))
+    our_numerals, their_numerals = (F.regexp_replace(name, f"[^{NUMERALS}]", "") for name in both("name"))
     evidence = {
         "name_similarity": 1 - F.when(is_swap, 1).otherwise(edits) / F.greatest(F.length(ours), F.length(theirs)),
         "address_similarity": overlap * F.when(F.equal_null(*both("house")), 1).otherwise(0.4),
-        "numerals_differ": F.regexp_replace(ours, f"[^{NUMERALS}]", "") != F.regexp_replace(theirs, f"[^{NUMERALS}]", ""),
+        "numerals_differ": our_numerals != their_numerals,
     }
     # A renamed body often keeps its English name.
     likeness = "greatest(name_similarity, if(ours.english = theirs.english, 0.8D, 0D))"
@@ -123,7 +124,8 @@ def link_filers(raw_companies: DataFrame, raw_documents: DataFrame, min_score: f
     links = materialize(_scored(materialize(_candidates(entries)))).where(F.col("score") >= min_score)
     bodies = connected_components(undirected(links.select("ours.filer_code", "theirs.filer_code")))
     evidence = ["score", "name_similarity", "address_similarity", "numerals_differ"]
-    ends = links.selectExpr(*evidence, "stack(2, ours, theirs.filer_code, theirs, ours.filer_code) AS (own, matched_code)")
+    from_either_end = "stack(2, ours, theirs.filer_code, theirs, ours.filer_code) AS (own, matched_code)"
+    ends = links.selectExpr(*evidence, from_either_end)
     shown = [*evidence, "matched_code", "filer_name", "address", "corporate_number"]
     best = greatest_per(ends.select("*", "own.*"), ["filer_code"], shown)
     members = materialize(bodies.toDF("filer_code", "body_code", "code_count").join(best, "filer_code"))

@@ -100,7 +100,9 @@ def _hot_keys(sizes: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _with_salt(side: DataFrame, hot_keys: DataFrame, keys: list[str], name: str, spread: Sequence[str] = ()) -> DataFrame:
+def _with_salt(
+    side: DataFrame, hot_keys: DataFrame, keys: list[str], name: str, spread: Sequence[str] = ()
+) -> DataFrame:
     """Put each row into one slice of its key, by ``spread``, or without that into all of them."""
     # Null is a key like any other here: rows without a code must be spread too.
     same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]

@@ -7,8 +7,6 @@ from filingforge.metrics import METRICS
 from filingforge.models.facts import with_numbers
 from filingforge.models.results import summary_rows, trace_metrics
 from filingforge.models.statements import wide_statements
-from filingforge.operators.lookup import lookup_join
-from filingforge.session import materialize
 from filingforge.sources.tables import read_table
 
 # Amounts that both the summary and the statements give, and that move little from year to year.

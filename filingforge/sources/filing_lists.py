@@ -106,8 +106,7 @@ def warn_of_error_replies(pages: DataFrame) -> DataFrame | None:
 def read_filing_lists(replies: DataFrame, names: InputNames = USUAL_NAMES) -> Delivery:
     """Read the latest readable fetch of each day in ``replies``."""
     pages = materialize(inspect_pages(replies))
-    fetches, errors = run_together(
-        replies.sparkSession, [lambda: materialize(latest_readable_fetches(pages)), lambda: warn_of_error_replies(pages)]
-    )
+    jobs = [lambda: materialize(latest_readable_fetches(pages)), lambda: warn_of_error_replies(pages)]
+    fetches, errors = run_together(replies.sparkSession, jobs)
     rejected = unreadable_files(pages, "list_replies", "reply_id", "fetch_date")
     return Delivery(listing_rows(replies, fetches, names), fetches, rejected, errors)

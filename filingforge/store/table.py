@@ -85,8 +85,8 @@ class Table:
         if not key_folders:
             return self.spark.read.schema(self.schema).parquet(*row_folders)
         rows, is_later = self._numbered(row_folders), F.col(_REPLACED_BY) > F.coalesce(_LOAD, F.lit(0))
-        spread = self.spread or self.key
-        return lookup_join(rows, self._replaced(loads), self.key, "left_anti", spread=spread, where=is_later).drop(_LOAD)
+        replaced, spread = self._replaced(loads), self.spread or self.key
+        return lookup_join(rows, replaced, self.key, "left_anti", spread=spread, where=is_later).drop(_LOAD)
 
     def as_query(self) -> str:
         """What ``read`` gives now, as Spark SQL over the files, for readers who lack this class. Needs a load."""

@@ -25,12 +25,15 @@ from filingforge.sources.landing import files_without_bytes, read_tree, sort_dow
 from filingforge.sources.tables import working_copy
 from filingforge.store import files
 from filingforge.store.layout import Store
+from filingforge.store.table import Table
 from filingforge.streaming.runner import start_job, stream_table, stream_tree
 
 LOADED_ARCHIVES = schema_of(["doc_id"], fetched_at=TIMESTAMP, archive_id=BIGINT)
 
 # The verdict on each page seen so far, and the folder that holds its body.
-PAGE_INDEX = schema_of(["folder", "problem"], reply_id=BIGINT, fetch_date=DATE, fetched_at=TIMESTAMP, record_count=BIGINT)
+PAGE_INDEX = schema_of(
+    ["folder", "problem"], reply_id=BIGINT, fetch_date=DATE, fetched_at=TIMESTAMP, record_count=BIGINT
+)
 
 JOB_NAMES = {"list_replies": "list_loading", "fact_archives": "archive_loading"}
 
@@ -38,7 +41,8 @@ BatchLoader = Callable[[DataFrame, int], None]
 
 
 def _list_loader(store: Store, names: InputNames) -> BatchLoader:
-    index, bodies = store.own_table("streamed_page_index", PAGE_INDEX, key=["reply_id"]), f"{store.root}/streamed_bodies"
+    index = store.own_table("streamed_page_index", PAGE_INDEX, key=["reply_id"])
+    bodies = f"{store.root}/streamed_bodies"
     tables = {name: store.table(name) for name in ("raw_documents", "fetch_progress")}
     originals = {
         name: store.own_table(f"{name}_before_stream", table.schema, key=table.key, spread=table.spread)
@@ -52,19 +56,19 @@ def _list_loader(store: Store, names: InputNames) -> BatchLoader:
         reader = store.spark.read.schema(pages.schema)
         inspected = materialize(inspect_pages(reader.parquet(f"{bodies}/{folder}")))
         days = materialize(inspected.select("fetch_date").distinct())
-
-        def touched(rows: DataFrame) -> DataFrame:
-            return on_days(rows.where(F.col("fetch_date").between(first_day, last_day)), days)
-
         first_day, last_day = days.agg(F.min("fetch_date"), F.max("fetch_date")).first()
         if first_day is None:
             return
-        first_seen = days.join(touched(index.read()).select("fetch_date").distinct(), "fetch_date", "left_anti")
-        backups = [partial(originals[name].upsert, on_days(touched(tables[name].read()), first_seen)) for name in tables]
+
+        def read_days(table: Table, wanted: DataFrame) -> DataFrame:
+            return on_days(table.read().where(F.col("fetch_date").between(first_day, last_day)), wanted)
+
+        first_seen = days.join(read_days(index, days).select("fetch_date").distinct(), "fetch_date", "left_anti")
+        backups = [partial(originals[name].upsert, read_days(tables[name], first_seen)) for name in tables]
         run_together(store.spark, backups)
         index.upsert(inspected)
 
-        known = touched(index.read())
+        known = read_days(index, days)
         fetches = materialize(latest_readable_fetches(known))
         needed = materialize(known.join(fetches, ["fetch_date", "fetched_at"], "left_semi"))
         folders = {folder, *(row.folder for row in needed.select("folder").distinct().collect())}
@@ -72,7 +76,7 @@ def _list_loader(store: Store, names: InputNames) -> BatchLoader:
         rows = listing_rows(chosen_pages.join(needed, ["reply_id", "folder"], "left_semi"), fetches, names)
         voided = days.join(fetches, "fetch_date", "left_anti")
         for name, current in [("raw_documents", rows), ("fetch_progress", fetches)]:
-            tables[name].replace(days, current.unionByName(on_days(touched(originals[name].read()), voided)))
+            tables[name].replace(days, current.unionByName(read_days(originals[name], voided)))
         rejected = unreadable_files(inspected, "list_replies", "reply_id", "fetch_date")
         note_faults(store, Delivery(rows, fetches, rejected, warn_of_error_replies(inspected)))
 

@@ -40,7 +40,8 @@ def start_live_results(
 
     def merge(updates: DataFrame, _: int) -> None:
         updates = materialize(updates)
-        filings, (first, last) = updates.select("doc_id").distinct(), updates.agg(F.min("doc_id"), F.max("doc_id")).first()
+        filings = updates.select("doc_id").distinct()
+        first, last = updates.agg(F.min("doc_id"), F.max("doc_id")).first()
         if first is None:
             return
         written, keys = (

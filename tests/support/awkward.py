@@ -144,6 +144,14 @@ def _archives(random: Random, doc_ids: list[str]) -> list[dict]:
     return downloads
 
 
+def _steady_facts(doc_id: str) -> list[dict]:
+    """Three sound years in a row, which random figures hardly ever give."""
+    values = {"RateOfReturnOnEquity": "0.05", "EquityToAssetRatio": "1"}
+    values["NetCashProvidedByUsedInOperatingActivities"] = "0"
+    years = ("CurrentYear", "Prior1Year", "Prior2Year")
+    return [fact(doc_id, summary(name), f"{year}Duration", value) for name, value in values.items() for year in years]
+
+
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
     doc_ids, new_ids = [f"D{number}" for number in range(400)], [f"N{number}" for number in range(40)]
@@ -155,9 +163,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     next_companies, next_funds = _masters(random)
     company_records = [[row.get(name) for name in COMPANY_CELLS] for row in companies[:5] + next_companies[3:8]]
     return {
-        "raw_documents": stored,
-        "raw_financial_facts": facts + _facts(random, loaded[0], len(facts) // 2),
-        "raw_companies": companies,
+        "raw_documents": [*stored, listing("steady", filer_code="E70", period_end="2024-03-31")],
+        "raw_financial_facts": facts + _facts(random, loaded[0], len(facts) // 2) + _steady_facts("steady"),
+        "raw_companies": [*companies, companies[0] | {"filer_code": "E70", "listing_status": "上場"}],
         "raw_funds": funds,
         "doc_types": [{"doc_type_code": code, "doc_type_name": f"Type, {code}"} for code in ("012", "120", "350")],
         "fetch_progress": [

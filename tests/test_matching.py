@@ -64,7 +64,8 @@ def test_values_outweigh_a_label_that_only_looks_alike(spark):
             ("B", summary("TotalAssets"), "総資産", 5),
             ("B", "own:Instead", "ｳﾘあげ高", sales),
         ]
-        facts += [fact(doc, name, f"{year}Duration", str(value), item_name=label) for doc, name, label, value in reported]
+        for doc_id, element, label, value in reported:
+            facts.append(fact(doc_id, element, f"{year}Duration", str(value), item_name=label))
     facts.append(fact("A", "own:NotesTextBlock", "FilingDateInstant", "文章", unit_id=None))
     suggested = suggest_metrics(frame(spark, "raw_financial_facts", facts)).select("element_id", "metric")
     unmatched = [(f"own:{name}", None) for name in ("Target", "Nothing", "NotesTextBlock")]
@@ -74,7 +75,8 @@ def test_values_outweigh_a_label_that_only_looks_alike(spark):
 def test_further_registrations_are_matched_with_the_corporate_numbers_held_out(spark, large_sample):
     master, further, listings = read_tables(spark, large_sample, "raw_companies", "extra_companies", "raw_documents")
     companies, unknown = master.union(further), F.lit(None).cast("string")
-    numbers = dict(rows_of(companies.where("corporate_number RLIKE '^[0-9]{13}$'").select("filer_code", "corporate_number")))
+    numbered = companies.where("corporate_number RLIKE '^[0-9]{13}$'")
+    numbers = dict(rows_of(numbered.select("filer_code", "corporate_number")))
     found = link_filers(companies.withColumn("corporate_number", unknown), listings.withColumn("jcn", unknown))
     linked = {pair for body in bodies(found) for pair in combinations(sorted(body & numbers.keys()), 2)}
     truth = {(a, b) for a, b in combinations(sorted(numbers), 2) if numbers[a] == numbers[b]}

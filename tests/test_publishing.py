@@ -119,5 +119,5 @@ def test_the_export_reads_back_exactly_and_replaces_the_one_before(spark, tmp_pa
     folders = [Path(file).parent.name for file in exported.inputFiles()]
     assert None in years and len(folders) == len(set(folders)) == len(years)
     for file in exported.inputFiles():
-        elements = pq.read_table(file, columns=["element_id"])[0].drop_null().to_pylist()
+        elements = pq.read_table(file, columns=["element_id"], partitioning=None)[0].drop_null().to_pylist()
         assert elements == sorted(elements)

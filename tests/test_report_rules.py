@@ -40,7 +40,8 @@ def company(filer_code, industry, **columns):
 def test_only_ratios_above_one_are_violations(run):
     facts = figures("A", "EquityToAssetRatio", "1", "1.0001", "-3", "－", "1.00004")
     facts += figures("unlisted", "EquityToAssetRatio", 45)
-    found = run("ratio_violations", "doc_id year_offset equity_to_asset_ratio", [listing("A", withdrawal_status="2")], facts)
+    listings = [listing("A", withdrawal_status="2")]
+    found = run("ratio_violations", "doc_id year_offset equity_to_asset_ratio", listings, facts)
     assert_same_rows(found, [("A", -1, Decimal("1.0001")), ("unlisted", 0, 45)])
 
 
@@ -63,7 +64,9 @@ def test_the_panel_takes_each_year_whole_from_the_newest_report(run):
 
 def test_industry_statistics_skip_impossible_ratios_and_average_the_middle_two(run):
     reported = {"A": (1, "1"), "B": (2, "-0.5"), "C": (4, "1.01"), "D": (13, "0.4"), "unknown": ("－", "40")}
-    facts = [x for doc, (a, b) in reported.items() for x in figures(doc, "NetSales", a) + figures(doc, "EquityToAssetRatio", b)]
+    facts = []
+    for code, (sales, ratio) in reported.items():
+        facts += figures(code, "NetSales", sales) + figures(code, "EquityToAssetRatio", ratio)
     columns = "industry company_count mean_net_sales median_net_sales mean_equity_ratio median_equity_ratio"
     listings = [listing(code, filer_code=code) for code in reported]
     found = run("industry_comparison", columns, listings, facts, [company(code, "food") for code in "ABCD"])
@@ -132,7 +135,8 @@ def test_growth_needs_exactly_the_earlier_year(run):
     facts = figures("A", "NetSales", 16, 8, 4, 4, 1) + figures("B", "NetSales", 9, 0, 3)
     columns = "filer_code fiscal_year growth compound_growth rising_years"
     expected = [("E1", 2021, None, None, 0), ("E1", 2022, 3.0, None, 1), ("E1", 2023, 0.0, None, 0)]
-    expected += [("E1", 2024, 1.0, None, 1), ("E1", 2025, 1.0, 1.0, 2), ("E2", 2023, None, None, 0), ("E2", 2025, None, None, 0)]
+    expected += [("E1", 2024, 1.0, None, 1), ("E1", 2025, 1.0, 1.0, 2)]
+    expected += [("E2", 2023, None, None, 0), ("E2", 2025, None, None, 0)]
     assert_same_rows(run("sales_growth", columns, [listing("A"), listing("B", filer_code="E2")], facts), expected)
 
 
@@ -142,7 +146,8 @@ def test_segment_shares_need_a_positive_total(run):
     facts = [fact("A", "jppfs_cor:NetSales", f"CurrentYearDuration{part}", str(value)) for part, value in cells]
     facts.append(fact("A", "jppfs_cor:NetSales", "Prior1YearDuration_AMember", "50"))
     found = run("segment_sales", "is_consolidated segment sales_share rank_no", [], facts)
-    expected = [(True, "A", 0.75, 1), (True, "B", 0.75, 2), (True, "C", -0.5, 3), (False, "A", None, 1), (False, "B", None, 2)]
+    expected = [(True, "A", 0.75, 1), (True, "B", 0.75, 2), (True, "C", -0.5, 3)]
+    expected += [(False, "A", None, 1), (False, "B", None, 2)]
     assert_same_rows(found.selectExpr("is_consolidated", "left(segment, 1)", "sales_share", "rank_no"), expected)
 
 
@@ -190,8 +195,9 @@ def test_the_element_ranking_counts_repeats_and_puts_nulls_last(run):
 def test_annual_reports_are_ordered_with_nulls_last(run):
     listings = [listing("B"), listing("A", submit_datetime=None), listing("0", period_end=None)]
     listings += [listing("Z", period_end="2024-03-31"), listing("fix", doc_type_code="130", parent_doc_id="B")]
-    found = run("annual_report_history", "doc_id report_no previous_doc_id days_since_previous correction_count", listings)
-    assert_same_rows(found, [("Z", 1, None, None, 0), ("B", 2, "Z", 365, 1), ("A", 3, "B", 0, 0), ("0", 4, "A", None, 0)])
+    columns = "doc_id report_no previous_doc_id days_since_previous correction_count"
+    expected = [("Z", 1, None, None, 0), ("B", 2, "Z", 365, 1), ("A", 3, "B", 0, 0), ("0", 4, "A", None, 0)]
+    assert_same_rows(run("annual_report_history", columns, listings), expected)
 
 
 def test_any_withdrawal_decides_the_streamed_status(run):
@@ -205,7 +211,8 @@ def test_any_withdrawal_decides_the_streamed_status(run):
 
 def test_a_submission_is_late_only_if_all_its_counted_listings_are(run):
     listings = [listing("A"), listing("A", fetch_date=NEXT_DAY), listing("B", fetch_date=NEXT_DAY)]
-    listings += [listing("B", withdrawal_status="1"), listing("C", doc_type_code=None), listing("D", submit_datetime="?")]
+    listings += [listing("B", withdrawal_status="1"), listing("C", doc_type_code=None)]
+    listings.append(listing("D", submit_datetime="?"))
     found = run("stream_daily_submissions", "submit_date doc_type_code filing_count late_count", listings)
     assert_same_rows(found, [(DAY, "120", 2, 1), (DAY, None, 1, 0)])
 

@@ -37,7 +37,7 @@ def tables_with(records):
 
 
 def test_a_stopped_backfill_keeps_its_first_commit(spark, tmp_path):
-    landed = {"F000": tables_with(2), "F003": None, "F004": b"PK cut off", "F120": tables_with(3), "F121": tables_with(1)}
+    landed = {"F000": tables_with(2), "F003": None, "F004": b"PK cut", "F120": tables_with(3), "F121": tables_with(1)}
     folder = write_tables(
         tmp_path,
         raw_documents=[listing(f"F{n:03}") for n in range(130)],
@@ -59,7 +59,7 @@ def test_a_repair_reloads_what_has_rows_and_queues_the_rest(spark, tmp_path):
         "raw_documents": [listing("old", fetch_date=day) for day in days],
         "fetch_progress": [{"fetch_date": day, "fetched_at": at(1), "doc_count": n} for day, n in zip(days, [5, 0, 1])],
         "raw_financial_facts": [fact(doc_id, "old", "c", "1") for doc_id in "AB"],
-        "financial_fetch_progress": [{"doc_id": x, "fetched_at": at(1), "row_count": 7, "status": "done"} for x in "BC"],
+        "financial_fetch_progress": [{"doc_id": doc_id, "row_count": 7, "status": "done"} for doc_id in "BC"],
     }
     two = page_body([listing("new")] * 2)
     folder = write_tables(
@@ -162,7 +162,8 @@ def test_another_application_registers_the_names_from_the_written_script(spark,
         reader.sql(statement)
     for database in ("upkeep", "elsewhere"):
         properties = dict(rows_of(reader.sql(f"SHOW TBLPROPERTIES {database}.mart_funds")))
-        assert properties.items() >= {"title": "Fund master", "published": "true", "credit": "It's ours; \\ yours"}.items()
+        expected = {"title": "Fund master", "published": "true", "credit": "It's ours; \\ yours"}
+        assert properties.items() >= expected.items()
         query = f"SELECT filer_code FROM {database}.stg_financial_facts WHERE numeric_value = 7"
         assert rows_of(reader.sql(query)) == [("E07",)]
 

@@ -111,10 +111,11 @@ class Table:
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Give each of ``keys`` its ``rows``, possibly none, and return those as written. They have no other keys."""
-        keys = keys.select(*self.key)
+        parts = {"rows": self._conform(rows), "keys": keys.select(*self.key)}
         if self.indexed:
-            keys = keys.join(self._stored_keys(), list(self.key), "left_semi")
-        return self._commit("replace", rows=self._conform(rows), keys=keys)
+            parts["index"] = parts["keys"]
+            parts["keys"] = parts["keys"].join(self._stored_keys(), list(self.key), "left_semi")
+        return self._commit("replace", **parts)
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace the stored rows of the keys that ``rows`` holds."""
@@ -147,16 +148,17 @@ class Table:
         files.create_marker(self.spark, self._folder(load, "_claimed"))
 
         def write(part: str) -> None:
+            nonlocal kind
             rows = parts[part] if kind == "full" else parts[part].withColumn(_LOAD, F.lit(load.number))
             writer = rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*self.partition_by)
             writer.parquet(self._folder(load, part))
+            if self.indexed and part == "keys" and self._numbered([self._folder(load, part)]).isEmpty():
+                kind = "append"
 
         run_together(self.spark, [partial(write, part) for part in parts])
         written = self.spark.read.schema(self.schema).parquet(self._folder(load, "rows"))
-        if self.indexed:
+        if self.indexed and "index" not in parts:
             written.select(*self.key).distinct().write.parquet(self._folder(load, "index"))
-            if kind == "replace" and self._numbered([self._folder(load, "keys")]).isEmpty():
-                kind = "append"
         files.create_marker(self.spark, f"{self.path}/{load.number:08d}.{kind}")
         if kind != "full" and self._needs_compacting():
             self.compact()

@@ -9,7 +9,7 @@ from random import Random
 
 from filingforge.metrics import METRIC_OF_ELEMENT
 from filingforge.schemas import COMPANY_CELLS, FUND_CELLS
-from tests.support.builders import NOON, archive, code_list, fact, facts_zip, page_body, reply, summary
+from tests.support.builders import NOON, archive, code_list, fact, facts_zip, listing, page_body, reply, summary
 
 FILERS = [f"E{number}" for number in range(1, 13)]
 DAYS = [date(2025, 6, 30) - timedelta(days=back) for back in (0, 2, 3, 6, 7, 30, 400, 401)]

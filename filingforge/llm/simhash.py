@@ -23,7 +23,7 @@ from filingforge.llm.arrays import offsets_of, owners, packed_ranges
 from filingforge.llm.frames import as_column, row_key, whole_row
 from filingforge.operators.graphs import connected_components, undirected
 from filingforge.operators.lookup import lookup_join
-from filingforge.session import materialize, releasing_shuffles
+from filingforge.session import materialize, releasing_shuffles, shuffle_partitions
 
 BITS = 64
 HASH_SEED = 42
@@ -101,7 +101,10 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = 3, bucket_limit: in
     family = F.array(*[F.lit(mask).cast("long") for mask in covering_masks(radius)])
     pending = fingerprints.toDF("fingerprint").distinct().withColumn("family", family)
     while True:
-        entries = pending.select("fingerprint", F.explode("family").alias("mask"))
+        # Spark would size the tasks by the fingerprints, each of which is about to become a row per mask. It would
+        # also skip a second shuffle by the fingerprint itself, hence the hash.
+        dealt = pending.repartition(shuffle_partitions(pending.sparkSession), F.xxhash64("fingerprint"))
+        entries = dealt.select("fingerprint", F.explode("family").alias("mask"))
         entries = entries.withColumn("bits", F.expr("fingerprint & mask"))
         crowded = entries.groupBy(*bucket).count().where(F.col("count") > bucket_limit)
         crowded = materialize(crowded.select(*bucket, refined("mask").alias("family")))

@@ -6,8 +6,9 @@ The blocks of an article share a few paths from the root of the page, and those
 2. The sums are smoothed: paths that differ only in the tags that structure a text, such as headings and lists,
    pool them in their common layout path, their frame.
 3. The ratios of length and punctuation to containers, and of length to blocks, are fused into one score, which is
-   weighted by what the markup declares and shared with the frames just inside.
-4. Paths that reach a share of the best score, and are not mostly links, select the blocks of the main text.
+   weighted by what the markup declares.
+4. Paths that reach a share of the best score, and are not mostly links, select the blocks of the main text. The
+   other parts of the best path's article need a smaller share.
 
 Everything is local to a page, so it runs in the scan's tasks and nothing is shuffled.
 """
@@ -26,11 +27,11 @@ from filingforge.llm.html_blocks import HEADINGS, TEXT_TAGS, Block, Element, spl
 # Tags, and words in classes, ids and roles, by which pages mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs comment commentlist comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header hidden legal "
-    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
-    "related replies reply respond search share sharing side sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
+    "ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs byline comment commentlist "
+    "comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header hidden "
+    "legal login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
+    "recommended related replies reply respond search share sharing side sidebar signup social sponsor sponsored "
+    "subscribe toolbar topbar widget".split()
 )
 
 # Tags and words by which pages mark an article, and first words of classes that give an element's state or topic.
@@ -41,7 +42,9 @@ PUNCTUATION = ".,;:!?。、！？"
 
 # The factor for each sign of an article: being marked as one, following the title, and being the first long text.
 SIGN_WEIGHT = 2.0
-INNER_SHARE = 0.2
+
+# What the other parts of an article need, as a multiple of the threshold.
+PART_THRESHOLD = 0.5
 
 # By how much the share of links in a path may exceed that of its frame, for marked-up text and for bare text.
 _EXTRA_LINKS, _EXTRA_BARE_LINKS = 0.5, 0.1
@@ -59,6 +62,7 @@ class _Path:
     frame: "_Path | None" = None
     is_furniture: bool = False
     in_article: bool = False
+    tag: str = "body"
 
 
 @dataclass
@@ -154,7 +158,8 @@ def _tag_paths(elements: list[Element], blocks: list[Block]) -> tuple[dict[Eleme
         wraps_page = lengths[element] > max(_WRAPPED_LENGTH, lengths[body] / 2)
         heads_article = element in titled and in_article and marks == {"header"}
         is_excused = heads_article or (wraps_page and (element in titled or marks == {"form"}))
-        path = _Path(above.outer, above.frame, above.is_furniture or (bool(marks) and not is_excused), in_article)
+        is_furniture = above.is_furniture or (bool(marks) and not is_excused)
+        path = _Path(above.outer, above.frame, is_furniture, in_article, element.tag)
         if is_layout:
             path.outer, path.frame = above.frame, path
         return path
@@ -176,28 +181,35 @@ def _tag_paths(elements: list[Element], blocks: list[Block]) -> tuple[dict[Eleme
 
 def _chosen_frames(prose: list[tuple[Block, _Path]], by_frame: dict[_Path, _Sums], threshold: float) -> set[_Path]:
     """The frames that reach the threshold. ``by_frame`` is in page order."""
-    after_title = {frame for (before, _), (_, frame) in zip(prose, prose[1:]) if before.element.tag == "h1"}
-    scores = {
-        frame: sums.fused_ratios() * SIGN_WEIGHT ** (frame.in_article + (frame in after_title))
-        for frame, sums in by_frame.items()
-    }
-    if not scores:
+    if not by_frame:
         return set()
-    best = max(scores.values())
-    scores[next(frame for frame, score in scores.items() if score * SIGN_WEIGHT >= best)] *= SIGN_WEIGHT
-    floor = threshold * max(scores.values())
-    return {frame for frame, score in scores.items() if score + INNER_SHARE * scores.get(frame.outer, 0) >= floor}
+    ratios = {frame: sums.fused_ratios() for frame, sums in by_frame.items()}
+    after_title = {frame for (before, _), (_, frame) in zip(prose, prose[1:]) if before.element.tag == "h1"}
+    scores = {frame: ratios[frame] * SIGN_WEIGHT ** (frame.in_article + (frame in after_title)) for frame in ratios}
+    highest = max(scores.values())
+    scores[next(frame for frame, score in scores.items() if score * SIGN_WEIGHT >= highest)] *= SIGN_WEIGHT
+    best = max(scores, key=scores.get)
+    chosen = {frame for frame, score in scores.items() if score >= threshold * scores[best]}
+
+    whole = best if best.tag == "article" else best.outer
+    titled = {frame for block, frame in prose if block.element.tag == "h1" and frame.tag != "body"}
+    if whole and (whole.tag == "article" or whole in titled):
+        floor = PART_THRESHOLD * threshold * ratios[best]
+        chosen |= {frame for frame, ratio in ratios.items() if whole in (frame, frame.outer) and ratio >= floor}
+    return chosen
 
 
 def _selected_texts(prose: list[tuple[Block, _Path]], chosen: set[_Path]) -> list[str]:
-    """The blocks of the chosen frames, the headings that lead up to them, and the marked-up text that they enclose."""
+    """The blocks of the chosen frames, the title and headings that lead up to them, and the text that they enclose."""
     inside = [index for index, (_, frame) in enumerate(prose) if frame in chosen]
+    nearby = chosen | {frame.outer for frame in chosen if frame.outer and frame.outer.tag != "body"}
     texts, next_is_kept = [], False
     for index in reversed(range(inside[-1] + 1 if inside else 0)):
         block, frame = prose[index]
-        tag = block.element.tag
-        is_enclosed = index > inside[0] and tag in TEXT_TAGS and frame.outer in chosen and not block.link_length
-        if next_is_kept := frame in chosen or is_enclosed or (tag in HEADINGS and next_is_kept):
+        tag, is_near = block.element.tag, frame in nearby or frame.outer in nearby
+        is_enclosed = is_near and index > inside[0] and tag in TEXT_TAGS and not block.link_length
+        is_heading = (tag in HEADINGS and next_is_kept) or (tag == "h1" and is_near)
+        if next_is_kept := frame in chosen or is_enclosed or is_heading:
             texts.append(block.text)
         if tag == "h1" and index <= inside[0]:
             break

@@ -48,9 +48,9 @@ def read_landing(spark: SparkSession, folder: str) -> Landing:
     return Landing(*downloads, reduce(DataFrame.union, strays))
 
 
-def read_tree(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path``, ``length`` and ``content`` of the files below ``folder`` that have any bytes."""
-    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select("path", "length", "content")
+def read_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The ``path``, ``length`` and ``content`` of the files below ``root`` that have any bytes."""
+    return spark.read.load(root, "binaryFile", recursiveFileLookup=True).select("path", "length", "content")
 
 
 def files_without_bytes(tree: DataFrame) -> DataFrame:

@@ -34,10 +34,10 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return _file_reader(spark, files_per_batch).schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{{{name}}}.parquet")
 
 
-def stream_tree(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_tree(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of ``sources.landing.read_tree`` as a stream. A new file of no bytes starts a batch but has no row."""
     reader = _file_reader(spark, files_per_batch).option("recursiveFileLookup", True)
-    return reader.load(folder, "binaryFile", _BINARY_FILE).select("path", "length", "content")
+    return reader.load(root, "binaryFile", _BINARY_FILE).select("path", "length", "content")
 
 
 def start_job(

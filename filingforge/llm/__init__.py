@@ -1,4 +1,8 @@
-"""Prepare text corpora for training language models. Nothing else in the library depends on this package."""
+"""Prepare text corpora for training language models. Nothing else in the library depends on this package.
+
+Every operator reads whole texts of any length, gives no rows for an empty table, and looks only at the columns that it
+is told to use, so other columns may have any name. Each one's docstring covers nulls, ties and repeated rows.
+"""
 
 import sys
 

@@ -86,7 +86,8 @@ def cross_entropy_difference(
 
     Losses are in bits per token, and the score is their difference. Tokens are the lower-cased ``words`` and an end
     token, which is all that a null or empty text has. Repeated rows count each time, and keys may be null. With
-    an empty target every word is unknown and the target model is uniform.
+    an empty target every word is unknown and the target model is uniform. Other columns are ignored, and an empty
+    table has no scores.
 
     Args:
         target: a corpus with a column ``text``.

@@ -5,7 +5,7 @@ straight lines between them. The integral of the schedule decides how many words
 running integral how many of them are due by any moment. Each source is read as one stream of shuffled epochs;
 inverting the demand at a document's place in that stream gives the moment at which the document is trained on.
 
-Only ids and sizes are shuffled, and every order is a range sort, so a source may be of any size.
+Planning shuffles only ids and sizes, and every order is a range sort, so a source may be of any size.
 """
 
 from typing import NamedTuple
@@ -43,7 +43,7 @@ def _identity(key: str, source: str, text: str) -> list[Column]:
 def size_documents(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """Read the texts once, giving each row's ``key``, ``source``, ``size`` in words and a ``row_no`` of its own.
 
-    A null text has size 0. Repeated rows are separate documents.
+    A null text has size 0, and a key may be null. Repeated rows are separate documents. Other columns are ignored.
     """
     size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
     sized = docs.select(
@@ -62,7 +62,7 @@ def mix_sources(
     its target by half a document at most. The result depends on the rows and the seed alone.
 
     Null is a source like any other. A source without a schedule and a document without words are never taken.
-    Empty input gives an empty mix.
+    Uses that tie in position are ordered by a hash of the document. Empty input gives an empty mix.
 
     Args:
         schedules: one row per ``source``, with ``weights``: an array of one or more weights. Null and negative

@@ -77,6 +77,7 @@ def exact_top_k(
     Ties go to the smaller id. A query never finds its own id, nor vectors of another length; see
     ``shards.deal_vectors`` for the rows and queries that take no part. If both sides hold integers, scores are
     exact longs, and one beyond the range of a long counts as ±(2**63 - 2). Otherwise they are doubles.
+    If either side is empty, so is the result.
 
     Args:
         metric: 'inner_product', highest first, or 'squared_distance', lowest first.

@@ -80,6 +80,7 @@ def fit_language_model(
 
     Each counts whole and once more as a short excerpt, which teaches the model what little text looks like.
     Rows without a language or without a letter teach nothing; if there are no others, the model has no languages.
+    Repeated rows count each time, keys may be null, and other columns are ignored.
     """
     labelled = docs.select(
         F.col(key).alias("key"), valid_text(text).alias("text"), F.col(lang).cast("string").alias("lang")

@@ -113,6 +113,7 @@ def sample_pieces(
     A segmentation is drawn in proportion to its probability to the power ``alpha``: 0 makes all equally likely, and
     large values approach the best one. Equal keys, texts and seeds give equal ids; null is a key like any other.
     As in SentencePiece, a text starts with an added space. An empty text has no ids, and a null text null ids.
+    No text is cut, however long.
     """
     if alpha < 0:
         raise ValueError("alpha must not be negative")

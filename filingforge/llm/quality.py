@@ -80,7 +80,8 @@ def fit_quality_model(
     """Learn from the whole texts of at most ``max_examples`` labelled keys, drawn by a hash of the key.
 
     Labels other than 0 and 1 are ignored, and those of one key are averaged. A null text is an empty one, and
-    repeated rows count once. Without any example all weights are 0, and every score is 0.5.
+    repeated rows count once. Null keys and other columns are ignored. Without any example all weights are 0, and
+    every score is 0.5.
     """
     if not 0 < max_examples <= MOST_EXAMPLES or not 0 < bits <= 26:
         raise ValueError(f"max_examples must be from 1 to {MOST_EXAMPLES}, and bits from 1 to 26")

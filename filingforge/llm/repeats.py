@@ -48,6 +48,7 @@ def repeated_spans(
 
     Matches may overlap and lie in one document, but never cross documents. Every occurrence is removed, so repeated
     rows remove each other. A null text is empty, and a text shorter than the window is kept. Keys may be null.
+    Other columns, whatever their names, come back inside ``row``. An empty table gives no rows.
 
     Args:
         bucket_limit: the most segments whose suffixes are sorted together. It does not change the result.

@@ -25,6 +25,7 @@ def deal_vectors(rows: DataFrame, key: str, vector: str, element_type: str, part
 
     Equal vectors therefore spread like any others. A row takes no part if its id is null, or if its vector is null,
     empty or has a null or non-finite component. An id that is repeated counts once, with its least vector.
+    Other columns are ignored.
     """
     named = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
     is_finite = "forall(vector, x -> abs(double(x)) < double('Infinity'))"

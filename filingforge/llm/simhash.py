@@ -129,7 +129,8 @@ def near_duplicate_groups(
     """One row per row of ``docs``: ``key``, ``fingerprint`` and ``component``, the least key that links reach.
 
     Fingerprints link at ``radius`` or fewer differing bits. Texts without words share the fingerprint 0 and link like
-    any others. A null key is never the least, unless a group has no other.
+    any others. A null key is never the least, unless a group has no other. Repeated rows each get the same result,
+    other columns are ignored, and an empty table has no groups.
     """
     return _grouped(docs, key, text, shingle_words, radius, bucket_limit).select("key", "fingerprint", "component")
 

@@ -95,7 +95,7 @@ def extract_main_text(html: Column | str, threshold: float = 0.5) -> Column:
     """The blocks of a page's article in page order, joined by blank lines, with references decoded.
 
     A page that is null or empty, or has nothing but furniture and links, gives an empty text. Broken markup is
-    read as far as it goes. Paths that tie are all selected.
+    read as far as it goes, and no page is cut, however long. Paths that tie are all selected.
 
     Args:
         threshold: the share of the best path's score that selects a path.

@@ -18,9 +18,15 @@ _LAYOUT_TAGS = frozenset("article aside center dialog div fieldset footer form h
 # Elements whose content is not shown as text, each with a pattern for its end.
 _UNSHOWN = {
     tag: re.compile(rf"</{tag}\s*>|\Z", re.IGNORECASE)
-    for tag in "audio canvas iframe noscript script select style svg template textarea title video".split()
+    for tag in "audio canvas datalist iframe noscript object script select style svg template textarea title video".split()
 }
 
+# Elements that have no content and no end tag.
+_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+
+# Words in classes and ids by which pages mark adverts.
+ADVERT_WORDS = frozenset("ad ads adsbygoogle adsense advert advertisement adverts promo sponsor sponsored".split())
+
 # Elements whose end tag may be left out: the open elements that the start of each one closes.
 _CLOSES = {
     "li": {"li"},
@@ -36,18 +42,20 @@ _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|<[!?/][^>]*+>?""",
     re.DOTALL,
 )
-_NAMING = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""")
+_NAMING = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
+_CAMEL_HUMP = re.compile("(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
 _HIDING = re.compile(r"""\shidden(?:=|\s*/?$|\s+[\w-]+=)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""")
 _HUGE_REFERENCE = re.compile(r"&#0*+(\d{1,8})\d*")
 
 
 @dataclass(eq=False)
 class Element:
-    """An element, with its lower-case ``classes`` and its ``names``: the classes, the id and the role."""
+    """An element, with its lower-case ``classes``, its ``id`` and its ``names``: those two and the role."""
 
     tag: str
     parent: "Element | None"
     classes: str = ""
+    id: str = ""
     names: str = ""
 
 
@@ -58,16 +66,22 @@ class Block(NamedTuple):
     element: Element
     link_length: int
 
+    @property
+    def ends_sentence(self) -> bool:
+        return self.text[-1] in ".!?。！？"
+
 
 def split_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """The elements that are not inline, after a root that stands for the body, and the non-empty blocks, in order.
 
-    One line break is white space, and two in a row end a block. End tags without a start are ignored.
+    One line break is white space, and two in a row end a block. End tags without a start are ignored. Buttons and inline
+    elements that are hidden or named as adverts give no text, up to their end or that of their block.
     """
     elements = [Element("body", None)]
     current, open_tags = elements[0], Counter()
     blocks, pieces, link_length = [], [], 0
-    in_link = in_button = after_break = False
+    in_link = after_break = False
+    muted_tag, muted_depth = "", 0
 
     def end_block() -> None:
         nonlocal link_length
@@ -86,7 +100,7 @@ def split_blocks(html: str) -> tuple[list[Element], list[Block]]:
     while place < len(html):
         markup = _MARKUP.search(html, place)
         text, place = (html[place : markup.start()], markup.end()) if markup else (html[place:], len(html))
-        if text and not in_button:
+        if text and not muted_depth:
             pieces.append(unescape(_HUGE_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             link_length += len(pieces[-1].strip()) if in_link else 0
             after_break = after_break and text.isspace()
@@ -95,7 +109,7 @@ def split_blocks(html: str) -> tuple[list[Element], list[Block]]:
         is_end, tag, attributes = markup[1], markup[2].lower(), markup[3]
         if tag in TEXT_TAGS or tag in _LAYOUT_TAGS:
             end_block()
-            in_button = False
+            muted_depth = 0
             if is_end:
                 in_link = False
                 while open_tags[tag] and close() != tag:
@@ -103,9 +117,15 @@ def split_blocks(html: str) -> tuple[list[Element], list[Block]]:
             else:
                 while current.tag == "p" or current.tag in HEADINGS or current.tag in _CLOSES.get(tag, ()):
                     close()
-                current = Element(tag, current, *_names(attributes.lower()))
+                current = Element(tag, current, *_names(attributes))
                 elements.append(current)
                 open_tags[tag] += 1
+        elif tag in _UNSHOWN:
+            place = place if is_end or attributes.endswith("/") else _UNSHOWN[tag].search(html, place).end()
+        elif muted_depth:
+            muted_depth += (tag == muted_tag) * (-1 if is_end else 1)
+        elif not is_end and _is_muted(tag, attributes):
+            muted_tag, muted_depth = tag, 1
         elif tag == "a":
             in_link = not is_end and "href" in attributes.lower()
         elif tag == "hr" or (tag == "br" and after_break):
@@ -113,16 +133,21 @@ def split_blocks(html: str) -> tuple[list[Element], list[Block]]:
         elif tag == "br":
             pieces.append(" ")
             after_break = True
-        elif tag == "button":
-            in_button = not is_end
-        elif tag in _UNSHOWN and not is_end and not attributes.endswith("/"):
-            place = _UNSHOWN[tag].search(html, place).end()
     end_block()
     return elements, blocks
 
 
-def _names(attributes: str) -> tuple[str, str]:
+def _names(attributes: str) -> tuple[str, str, str]:
+    """The classes, the id and all names, in lower case and with hyphens between the words of 'camelCase'."""
     if not attributes:
-        return "", ""
-    values = {name: "".join(spellings) for name, *spellings in _NAMING.findall(attributes)}
-    return values.get("class", ""), " ".join([*values.values(), *(["hidden"] if _HIDING.search(attributes) else [])])
+        return "", "", ""
+    values = {name.lower(): _CAMEL_HUMP.sub("-", "".join(ways)).lower() for name, *ways in _NAMING.findall(attributes)}
+    hidden = ["hidden"] if _HIDING.search(attributes.lower()) else []
+    return values.get("class", ""), values.get("id", ""), " ".join([*values.values(), *hidden])
+
+
+def _is_muted(tag: str, attributes: str) -> bool:
+    if not attributes or tag in _VOID_TAGS or tag in ("html", "body") or attributes.endswith("/"):
+        return tag == "button"
+    names = _names(attributes)[-1].split()
+    return tag == "button" or "hidden" in names or any(name.partition("-")[0] in ADVERT_WORDS for name in names)

@@ -6,14 +6,13 @@ The blocks of an article share a few paths from the root of the page, and those
 2. The sums are smoothed: paths that differ only in the tags that structure a text, such as headings and lists,
    pool them in their common layout path, their frame.
 3. The ratios of length and punctuation to containers, and of length to blocks, are fused into one score, which is
-   weighted by what the markup declares.
+   weighted by what the markup declares (see ``html_marks``).
 4. Paths that reach a share of the best score, and are not mostly links, select the blocks of the main text. The
    other parts of the best path's article need a smaller share.
 
 Everything is local to a page, so it runs in the scan's tasks and nothing is shuffled.
 """
 
-import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
@@ -23,20 +22,7 @@ from pyspark.sql import functions as F
 
 from filingforge.llm.frames import valid_text
 from filingforge.llm.html_blocks import HEADINGS, TEXT_TAGS, Block, Element, split_blocks
-
-# Tags, and words in classes, ids and roles, by which pages mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs byline comment commentlist "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header hidden "
-    "legal login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond search share sharing side sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
-)
-
-# Tags and words by which pages mark an article, and first words of classes that give an element's state or topic.
-ARTICLE_WORDS = frozenset("article content entry main post story".split())
-_MODIFIERS = frozenset("category has is no tag with without".split())
+from filingforge.llm.html_marks import read_marks
 
 PUNCTUATION = ".,;:!?。、！？"
 
@@ -49,9 +35,8 @@ PART_THRESHOLD = 0.5
 # By how much the share of links in a path may exceed that of its frame, for marked-up text and for bare text.
 _EXTRA_LINKS, _EXTRA_BARE_LINKS = 0.5, 0.1
 
-# A form, or furniture that holds the title, wraps the page instead if it has most of the text, and this much at least.
-_WRAPPED_LENGTH = 200
-_WORD = re.compile("[a-z]+")
+# Parts of a text that pages wrap in elements of their own, to scroll or colour them.
+_WRAPPED_TAGS = frozenset("figure pre table".split())
 
 
 @dataclass(eq=False)
@@ -130,9 +115,14 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     return "\n\n".join(_selected_texts(prose, _chosen_frames(prose, by_frame, threshold)))
 
 
-def _words(element: Element) -> set[str]:
-    names = [_WORD.findall(name) for name in element.names.split()]
-    return {word for words in names if words and words[0] not in _MODIFIERS for word in words}
+def _wrappers(elements: list[Element], counts: Counter) -> set[Element]:
+    """The divisions that hold nothing but one listing, table or figure. ``counts`` has the blocks in each element."""
+    found = set()
+    for element in reversed(elements[1:]):
+        is_alone = element.parent.tag == "div" and counts[element] == counts[element.parent]
+        if is_alone and (element.tag in _WRAPPED_TAGS or element in found):
+            found.add(element.parent)
+    return found
 
 
 def _tag_paths(elements: list[Element], blocks: list[Block]) -> tuple[dict[Element, _Path], dict[Element, Element]]:
@@ -140,26 +130,13 @@ def _tag_paths(elements: list[Element], blocks: list[Block]) -> tuple[dict[Eleme
 
     Containers without classes are told from their siblings by their position.
     """
-    counts, lengths, body = Counter(), Counter(), elements[0]
-    for block in blocks:
-        counts[block.element] += 1
-        lengths[block.element] += len(block.text) - block.link_length
-    titled = {element for element in elements if element.tag in ("h1", "main")}
+    counts, body = Counter(block.element for block in blocks), elements[0]
     for element in reversed(elements[1:]):
         counts[element.parent] += counts[element]
-        lengths[element.parent] += lengths[element]
-        if element in titled:
-            titled.add(element.parent)
+    marks, wrappers = read_marks(elements, blocks), _wrappers(elements, counts)
 
     def extended(above: _Path, element: Element, is_layout: bool) -> _Path:
-        words = _words(element)
-        in_article = above.in_article or not ARTICLE_WORDS.isdisjoint([element.tag, *words])
-        marks = (words & FURNITURE_WORDS) | ({element.tag} & FURNITURE_TAGS)
-        wraps_page = lengths[element] > max(_WRAPPED_LENGTH, lengths[body] / 2)
-        heads_article = element in titled and in_article and marks == {"header"}
-        is_excused = heads_article or (wraps_page and (element in titled or marks == {"form"}))
-        is_furniture = above.is_furniture or (bool(marks) and not is_excused)
-        path = _Path(above.outer, above.frame, is_furniture, in_article, element.tag)
+        path = _Path(above.outer, above.frame, element in marks.furniture, element in marks.in_article, element.tag)
         if is_layout:
             path.outer, path.frame = above.frame, path
         return path
@@ -169,9 +146,10 @@ def _tag_paths(elements: list[Element], blocks: list[Block]) -> tuple[dict[Eleme
     path_of, container_of, known = {body: root}, {body: body}, {}
     for element in elements[1:]:
         above, tag, is_bare = path_of[element.parent], element.tag, not element.classes
-        structures_text = (tag in TEXT_TAGS and tag != "td") or (tag == "section" and is_bare and above.in_article)
+        is_part = above.in_article and ((tag == "section" and is_bare) or element in wrappers)
+        structures_text = is_part or (tag in TEXT_TAGS and tag != "td")
         is_container = counts[element] > 1 and not structures_text
-        step = (above, tag, element.names, element if is_container and is_bare else None)
+        step = (above, tag, element.names, element in marks.furniture, element if is_container and is_bare else None)
         if step not in known:
             is_plain = structures_text or tag == "td" or (tag == "div" and is_bare)
             known[step] = extended(above, element, is_container or not is_plain)
@@ -196,21 +174,35 @@ def _chosen_frames(prose: list[tuple[Block, _Path]], by_frame: dict[_Path, _Sums
     if whole and (whole.tag == "article" or whole in titled):
         floor = PART_THRESHOLD * threshold * ratios[best]
         chosen |= {frame for frame, ratio in ratios.items() if whole in (frame, frame.outer) and ratio >= floor}
+        if best.tag == "section":
+            chosen |= {frame for frame in _headed_sections(prose) if frame.outer is whole}
     return chosen
 
 
+def _headed_sections(prose: list[tuple[Block, _Path]]) -> set[_Path]:
+    """The sections in which a sentence follows a heading."""
+    return {
+        frame
+        for (heading, headed), (block, frame) in zip(prose, prose[1:])
+        if frame is headed and frame.tag == "section" and heading.element.tag in HEADINGS and block.ends_sentence
+    }
+
+
 def _selected_texts(prose: list[tuple[Block, _Path]], chosen: set[_Path]) -> list[str]:
-    """The blocks of the chosen frames, the title and headings that lead up to them, and the text that they enclose."""
+    """The blocks of the chosen frames, the title, lead and headings before them, and the text that they enclose."""
     inside = [index for index, (_, frame) in enumerate(prose) if frame in chosen]
     nearby = chosen | {frame.outer for frame in chosen if frame.outer and frame.outer.tag != "body"}
+    if not inside:
+        return []
+    title = max((index for index in range(inside[0] + 1) if prose[index][0].element.tag == "h1"), default=None)
+    has_lead = title is not None and prose[title][1].tag == "article"
     texts, next_is_kept = [], False
-    for index in reversed(range(inside[-1] + 1 if inside else 0)):
+    for index in reversed(range(title or 0, inside[-1] + 1)):
         block, frame = prose[index]
         tag, is_near = block.element.tag, frame in nearby or frame.outer in nearby
         is_enclosed = is_near and index > inside[0] and tag in TEXT_TAGS and not block.link_length
         is_heading = (tag in HEADINGS and next_is_kept) or (tag == "h1" and is_near)
-        if next_is_kept := frame in chosen or is_enclosed or is_heading:
+        is_lead = has_lead and is_near and index < inside[0] and block.ends_sentence and not block.link_length
+        if next_is_kept := frame in chosen or is_enclosed or is_heading or is_lead:
             texts.append(block.text)
-        if tag == "h1" and index <= inside[0]:
-            break
     return texts[::-1]

@@ -42,6 +42,12 @@ def trace_originals(raw_documents: DataFrame) -> DataFrame:
     )
 
 
+def _linked_listings(raw_documents: DataFrame) -> DataFrame:
+    """All listings of the filings that ever name a parent or are named as one. No chain passes through any other."""
+    ends = raw_documents.where("parent_doc_id IS NOT NULL").selectExpr("stack(2, doc_id, parent_doc_id) AS doc_id")
+    return lookup_join(raw_documents, materialize(ends.distinct()), "doc_id", "left_semi", spread="fetch_date")
+
+
 def list_annual_reports(raw_documents: DataFrame) -> DataFrame:
     """Each company's annual reports in order, with the gap to the one before and the number of corrections."""
     details = ["filer_code", "filer_name", "period_end", "submit_datetime"]
@@ -117,7 +123,7 @@ def apply_corrections(raw_facts: DataFrame, raw_documents: DataFrame) -> DataFra
         [
             lambda: materialize(active_listings(raw_documents, ["doc_type_code", "submit_datetime"], annual_types)),
             lambda: materialize(key_figures(raw_facts)),
-            lambda: trace_originals(raw_documents),
+            lambda: trace_originals(_linked_listings(raw_documents)),
         ],
     )
     is_report = F.col("doc_type_code") == codes.ANNUAL_REPORT

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from filingforge.operators.lookup import ROWS_PER_SLICE_SETTING
+from filingforge.reports import available_reports
 from filingforge.schemas import INPUT_SCHEMAS
 from filingforge.session import build_session
 from tests.support.awkward import awkward_tables
@@ -42,6 +43,18 @@ def as_if_large(spark, large_table_settings):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a report on the given rows, and select the columns that a text names."""
+
+    def report(name, columns, listings=(), facts=(), companies=(), **others):
+        tables = {"raw_documents": listings, "raw_financial_facts": facts, "raw_companies": companies, "doc_types": []}
+        folder = write_tables(tmp_path / name, **tables | others)
+        return available_reports()[name](spark, folder).select(*columns.split())
+
+    return report
+
+
 def sample_folder(name):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.01 and sf0.1.", pytrace=False)

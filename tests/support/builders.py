@@ -16,7 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from filingforge.schemas import FACT_CELLS, INPUT_SCHEMAS, LISTING_KEYS
 
 DAY = date(2025, 6, 27)
+NEXT_DAY = date(2025, 6, 28)
 NOON = datetime(2025, 6, 30, 12)
+YEARS = ["CurrentYear", "Prior1Year", "Prior2Year", "Prior3Year", "Prior4Year"]
 
 
 def at(hour: int) -> datetime:
@@ -75,6 +77,20 @@ def summary(name: str) -> str:
     return f"jpcrp_cor:{name}SummaryOfBusinessResults"
 
 
+def figures(doc_id: str, element: str, *values: object) -> list[dict]:
+    """One summary element from the current year back; None leaves a year out."""
+    given = [(year, value) for year, value in zip(YEARS, values) if value is not None]
+    return [fact(doc_id, summary(element), f"{year}Duration", str(value)) for year, value in given]
+
+
+def filed(doc_id: str, doc_type: str | None, time: str | None, **columns) -> dict:
+    return listing(doc_id, doc_type_code=doc_type, submit_datetime=time and f"2025-06-{time}", **columns)
+
+
+def company(filer_code: str, industry: str | None, **columns) -> dict:
+    return {"filer_code": filer_code, "industry": industry, "listing_status": "上場", **columns}
+
+
 def page_body(listings: Iterable[Mapping], status: object = "200") -> str:
     entries = [{key: row[name] for name, key in LISTING_KEYS.items() if name in row} for row in listings]
     return json.dumps({"metadata": {"status": status}, "results": entries}, ensure_ascii=False)

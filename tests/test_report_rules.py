@@ -1,41 +1,10 @@
 """The tie rules, null rules and boundaries of the reports, on made-up filings with hand-written expected rows."""
 
-from datetime import date
 from decimal import Decimal
 
-import pytest
-
-from filingforge.reports import available_reports
-from tests.support.builders import DAY, NOON, fact, listing, summary, write_tables
+from tests.support.builders import DAY, NEXT_DAY, NOON, company, fact, figures, filed, listing
 from tests.support.compare import assert_same_rows
 
-REPORTS = available_reports()
-YEARS = ["CurrentYear", "Prior1Year", "Prior2Year", "Prior3Year", "Prior4Year"]
-NEXT_DAY = date(2025, 6, 28)
-
-
-@pytest.fixture
-def run(spark, tmp_path):
-    def report(name, columns, listings=(), facts=(), companies=(), **others):
-        tables = {"raw_documents": listings, "raw_financial_facts": facts, "raw_companies": companies, **others}
-        return REPORTS[name](spark, write_tables(tmp_path, doc_types=[], **tables)).select(*columns.split())
-
-    return report
-
-
-def figures(doc_id, element, *values):
-    """One summary element from the current year back; None leaves a year out."""
-    given = [(year, value) for year, value in zip(YEARS, values) if value is not None]
-    return [fact(doc_id, summary(element), f"{year}Duration", str(value)) for year, value in given]
-
-
-def filed(doc_id, doc_type, time, **columns):
-    return listing(doc_id, doc_type_code=doc_type, submit_datetime=time and f"2025-06-{time}", **columns)
-
-
-def company(filer_code, industry, **columns):
-    return {"filer_code": filer_code, "industry": industry, "listing_status": "上場", **columns}
-
 
 def test_only_ratios_above_one_are_violations(run):
     facts = figures("A", "EquityToAssetRatio", "1", "1.0001", "-3", "－", "1.00004")

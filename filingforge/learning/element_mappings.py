@@ -1,12 +1,19 @@
 """Suggest which published metric an unmapped or company-made element stands for.
 
-Four kinds of evidence, each from 0 to 1, are weighed for every metric that is reported in the same unit:
+Five kinds of evidence, each from 0 to 1, are weighed for every metric that is reported in the same unit:
 
 * ``value_agreement``: how often the element has the metric's value in the same filing, year and basis.
-* ``gap_filling``: how much more often than usual the metric is missing beside a summary element, or, at half
-  weight, beside another company-made one. This finds the names that banks and insurers give their revenue.
+* ``gap_filling``: how much more often than usual the metric is missing beside a standard summary element. This finds
+  the names that banks and insurers give their revenue. A company-made element gets half the weight, too little to
+  decide alone, since all elements of one company lie beside the same gaps.
 * ``label_similarity`` and ``name_similarity``: the character pairs that its label and its name share with
-  those of the metric's own elements. They count for less the more often the values disagree.
+  those of the metric's own elements.
+* ``shared_label``: whether its label has a word that is typical of the elements whose values equal the metric's.
+  This carries a synonym from the companies that report both elements to those that report only their own.
+
+Texts count for less the more often the values disagree (``value_conflict``). All but the values count for less if the
+label has a word, such as 'target', that is typical of look-alikes whose values disagree (``label_doubt``). Both kinds
+of word are learned from the facts.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -20,6 +27,7 @@ from filingforge.metrics import METRIC_OF_ELEMENT, METRICS, SUMMARY_SUFFIX
 from filingforge.models.facts import with_numbers
 from filingforge.models.results import BASIS_KEY, figures_per_basis
 from filingforge.operators.groups import greatest_per
+from filingforge.operators.lookup import lookup_join
 from filingforge.session import materialize, run_together
 from filingforge.sources.tables import read_table
 
@@ -29,9 +37,21 @@ MIN_SCORE = 0.5
 PRIOR_OBSERVATIONS = 2
 
 # The chance that at least one kind of evidence is right. Squaring discounts texts that are only half alike.
-SCORE = """1 - (1 - value_agreement) * (1 - 0.8 * gap_filling)
-             * (1 - 0.9 * pow(label_similarity, 2) * (1 - value_conflict))
-             * (1 - 0.9 * pow(name_similarity, 2) * (1 - value_conflict))"""
+SCORE = """1 - (1 - value_agreement) * (label_doubt + (1 - label_doubt) * (1 - 0.8 * gap_filling)
+             * (1 - 0.9 * greatest(pow(label_similarity, 2), shared_label) * (1 - value_conflict))
+             * (1 - 0.9 * pow(name_similarity, 2) * (1 - value_conflict)))"""
+
+# From this much evidence on, an element counts as confirmed by its values, as a look-alike, or as refuted.
+SETTLED = 0.5
+
+# What the ``lessons`` of a label's character pairs say. A word has two pairs at least, so the second best counts for a
+# metric. A pair raises doubt only if over three in four of the settled elements that have it are refuted.
+LEARNED_EVIDENCE = {
+    "shared_label": """coalesce(get(sort_array(
+        transform(lessons, pair -> coalesce(pair.by_metric[metric], 0) / (pair.confirmed + 1)), false), 1), 0D)""",
+    "label_doubt": f"""greatest(0D, array_max(transform(lessons,
+        pair -> (pair.refuted - 3 * pair.confirmed) / (pair.refuted + pair.confirmed + 2 * {PRIOR_OBSERVATIONS}))))""",
+}
 
 # The ids of standard elements have a prefix that ends like this.
 STANDARD_PREFIX_END = "_cor:"
@@ -90,6 +110,26 @@ def _mapped_elements(elements: DataFrame, figures: DataFrame) -> DataFrame:
     ).join(fill_rates.unpivot([], None, "metric", "usual_fill"), "metric")
 
 
+def _label_lessons(candidates: DataFrame, elements: DataFrame) -> DataFrame:
+    """Per element and pair of its label, how many elements with that pair the values have confirmed or refuted.
+
+    All refuted elements together weigh no more than the confirmed ones, so a pair that every label has raises no doubt.
+    """
+    is_refuted = f"greatest(label_similarity, name_similarity) >= {SETTLED} AND value_conflict >= {SETTLED}"
+    tested = candidates.where(f"value_agreement >= {SETTLED} OR ({is_refuted})")
+    best = greatest_per(tested, ["element_id"], ["value_agreement", "metric"])
+    settled = materialize(best.selectExpr("element_id", f"if(value_agreement >= {SETTLED}, metric, NULL) AS metric"))
+    confirmed, refuted = settled.selectExpr("count(metric)", "count_if(metric IS NULL)").first()
+    weight = min(1.0, confirmed / max(refuted, 1))
+    pairs = elements.select("element_id", F.explode("label_pairs").alias("pair"))
+    lesson = f"""struct(
+        sum(nvl2(metric, count, 0)) AS confirmed, {weight}D * sum(nvl2(metric, 0, count)) AS refuted,
+        map_from_entries(collect_list(nvl2(metric, struct(metric, count), NULL))) AS by_metric) AS lesson"""
+    lessons = pairs.join(settled, "element_id").groupBy("pair", "metric").count().groupBy("pair").agg(F.expr(lesson))
+    taught = lookup_join(pairs, materialize(lessons), "pair", "inner", spread="element_id")
+    return taught.groupBy("element_id").agg(F.collect_list("lesson").alias("lessons"))
+
+
 def suggest_metrics(raw_facts: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Every element outside the metric map with its ``best_candidate`` among the metrics of its unit, and the evidence.
 
@@ -102,8 +142,8 @@ def suggest_metrics(raw_facts: DataFrame, min_score: float = MIN_SCORE) -> DataF
     )
     unusual_gaps = f"(usual_fill * years - present[metric]) / (years + {PRIOR_OBSERVATIONS})"
     compared = f"(equal[metric] + unequal[metric] + {PRIOR_OBSERVATIONS})"
-    gap_weight = f"""CASE WHEN contains(element_id, '{SUMMARY_SUFFIX}') THEN 1D
-                          WHEN contains(element_id, '{STANDARD_PREFIX_END}') THEN 0D ELSE 0.5D END"""
+    gap_weight = f"""CASE WHEN NOT contains(element_id, '{STANDARD_PREFIX_END}') THEN 0.5D
+                          WHEN contains(element_id, '{SUMMARY_SUFFIX}') THEN 1D ELSE 0D END"""
     evidence = {
         "value_agreement": f"coalesce(equal[metric] / {compared}, 0D)",
         "value_conflict": f"coalesce(unequal[metric] / {compared}, 0D)",
@@ -112,16 +152,21 @@ def suggest_metrics(raw_facts: DataFrame, min_score: float = MIN_SCORE) -> DataF
         "name_similarity": _similarity("name_pairs", "known_name"),
     }
     element = ["element_id", "item_name", "unit_id"]
-    candidates = (
+    candidates = materialize(
         elements.where(~F.col("element_id").isin(*METRIC_OF_ELEMENT))
         .join(_compare_values(raw_facts, figures), "element_id", "left")
         .join(F.broadcast(_mapped_elements(elements, figures)), "unit_id", "left")
         .selectExpr(*element, "metric", *[f"{formula} AS {name}" for name, formula in evidence.items()])
+    )
+    scored = (
+        candidates.join(_label_lessons(candidates, elements), "element_id", "left")
+        .withColumns({name: F.expr(formula) for name, formula in LEARNED_EVIDENCE.items()})
         .withColumn("score", F.expr(SCORE))
     )
-    best = greatest_per(candidates, element, ["score", "metric", *evidence])
+    reasons = [*evidence, *LEARNED_EVIDENCE]
+    best = greatest_per(scored, element, ["score", "metric", *reasons])
     metric = F.when(F.col("score") >= min_score, F.col("metric")).alias("metric")
-    return best.select(*element, metric, "score", F.col("metric").alias("best_candidate"), *evidence)
+    return best.select(*element, metric, "score", F.col("metric").alias("best_candidate"), *reasons)
 
 
 def suggest_element_mappings(spark: SparkSession, folder: str, min_score: float = MIN_SCORE) -> DataFrame:

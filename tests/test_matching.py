@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from filingforge.learning.duplicate_filers import link_filers, match_duplicate_filers
 from filingforge.learning.element_mappings import suggest_element_mappings, suggest_metrics
 from filingforge.metrics import METRIC_OF_ELEMENT, SUMMARY_SUFFIX
+from filingforge.session import materialize
 from filingforge.sources.tables import read_table, read_tables
 from tests.support.brute_force import grouped
-from tests.support.builders import fact, frame, listing, summary
+from tests.support.builders import YEARS, fact, frame, listing, summary
 from tests.support.compare import assert_same_rows, read_records, records_of, rows_of
 
 
@@ -44,6 +45,35 @@ def test_mapped_elements_are_recovered_under_meaningless_names(spark, sample):
     assert sum(recovered) >= 0.9 * len(recovered) > 0
 
 
+def test_company_elements_are_mapped_with_their_standard_twins_held_out(spark, large_sample):
+    facts = read_table(spark, large_sample, "extra_facts")
+    is_refuted = "value_conflict > 0.5 AND greatest(label_similarity, name_similarity) > 0.5"
+    settled = suggest_metrics(facts).where(f"value_agreement > 0.5 OR ({is_refuted})")
+    held_out = materialize(settled.where("pmod(hash(substring_index(element_id, ':', 1)), 3) = 0"))
+    truth = dict(rows_of(held_out.selectExpr("element_id", "if(value_agreement > 0.5, best_candidate, NULL)")))
+
+    twins = facts.join(held_out, "element_id").select("doc_id", "best_candidate")
+    metric = F.create_map(*[F.lit(cell) for pair in METRIC_OF_ELEMENT.items() for cell in pair])[F.col("element_id")]
+    without_twins = facts.withColumn("best_candidate", metric).join(twins, twins.columns, "left_anti")
+    suggested = rows_of(suggest_metrics(without_twins.select(facts.columns)).select("element_id", "metric"))
+    outcomes = [metric == truth[element] for element, metric in suggested if metric and element in truth]
+    assert sum(outcomes) >= 0.9 * len(outcomes) and sum(outcomes) >= 0.85 * sum(map(bool, truth.values())) > 0
+
+
+def test_synonyms_and_qualifiers_are_learned_from_other_companies(spark):
+    reported = [("Z", summary("TotalAssets"), "総資産", 5), ("Z", "Z:One", "商い総額", 7), ("Z", "Z:Two", "売上高目標", 9)]
+    for code in "ABCDEFGH":
+        reported += [(code, summary("NetSales"), "売上高", 7), (code, f"{code}:One", "商い総額", 7)]
+        reported.append((code, f"{code}:Two", "売上高目標", 9))
+    facts = [
+        fact(doc_id, element, f"{year}Duration", str(value), item_name=label)
+        for doc_id, element, label, value in reported
+        for year in YEARS
+    ]
+    suggested = suggest_metrics(frame(spark, "raw_financial_facts", facts)).where("element_id LIKE 'Z:%'")
+    assert_same_rows(suggested.select("element_id", "metric"), [("Z:One", "net_sales"), ("Z:Two", None)])
+
+
 def test_suggestions_on_odd_and_empty_facts(spark, as_if_large, awkward, empty):
     suggestions = records_of(suggest_element_mappings(spark, awkward))
     assert any(row["metric"] for row in suggestions)

@@ -16,10 +16,8 @@ TEXT_TAGS = HEADINGS | frozenset(
 _LAYOUT_TAGS = frozenset("article aside center dialog div fieldset footer form header main menu nav section".split())
 
 # Elements whose content is not shown as text, each with a pattern for its end.
-_UNSHOWN = {
-    tag: re.compile(rf"</{tag}\s*>|\Z", re.IGNORECASE)
-    for tag in "audio canvas datalist iframe noscript object script select style svg template textarea title video".split()
-}
+_UNSHOWN_TAGS = "audio canvas datalist iframe noscript object script select style svg template textarea title video"
+_UNSHOWN = {tag: re.compile(rf"</{tag}\s*>|\Z", re.IGNORECASE) for tag in _UNSHOWN_TAGS.split()}
 
 # Elements that have no content and no end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -74,8 +72,8 @@ class Block(NamedTuple):
 def split_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """The elements that are not inline, after a root that stands for the body, and the non-empty blocks, in order.
 
-    One line break is white space, and two in a row end a block. End tags without a start are ignored. Buttons and inline
-    elements that are hidden or named as adverts give no text, up to their end or that of their block.
+    One line break is white space, and two in a row end a block. End tags without a start are ignored. Buttons and
+    inline elements that are hidden or named as adverts give no text, up to their end or that of their block.
     """
     elements = [Element("body", None)]
     current, open_tags = elements[0], Counter()

@@ -152,3 +152,32 @@ def test_the_export_counts_code_points_and_keeps_the_unknown_year(run):
     columns = "period_year row_count filing_count numeric_count value_chars"
     found = run("export_facts_by_year", columns, [listing("A")], facts)
     assert_same_rows(found, [(2025, 4, 1, 2, 5), (None, 1, 1, 0, 0)])
+
+
+def test_a_year_is_hidden_only_if_it_has_no_consolidated_row(run):
+    facts = [fact(doc_id, summary("NetSales"), COMPANY_ONLY, "1") for doc_id in "AB"] + figures("A", "NetSales", "－")
+    facts.append(fact("A", summary("NetSales"), "Prior1YearDuration_NonConsolidatedMember", "1"))
+    found = run("doc_preference", "doc_id has_consolidated picked_rows hidden_rows hidden_years", [], facts)
+    assert_same_rows(found, [("A", True, 1, 2, 1), ("B", False, 1, 0, 0)])
+
+
+def test_the_choice_of_standard_matters_only_between_unequal_numbers(run):
+    facts = figures("A", "RevenueIFRS", 1, 2, 3, "－") + figures("A", "NetSales", "1.0", 9, None, 4)
+    found = run("gaap_precedence", "metric figure_count ifrs_count both_count differing_count", [], facts)
+    assert_same_rows(found, [("net_sales", 4, 3, 2, 1)])
+
+
+def test_a_missing_unit_is_refused_like_a_wrong_one(run):
+    cells = [("JPYPerShares", "1"), ("pure", "2"), ("pure", "3"), (None, "4"), ("USDPerShares", "－")]
+    element = summary("EquityToAssetRatioIFRS")
+    facts = [fact("A", element, "CurrentYearInstant", value, unit_id=unit) for unit, value in cells]
+    assert_same_rows(run("unit_guard", "unit_id refused_value", [], facts), [("pure", 3), (None, 4)])
+
+
+def test_repeated_rows_count_in_sizes_violations_and_unparsed_values(run):
+    facts = [fact("A", None, "c", value) for value in ("?", "?", None, "1")]
+    tables = {"facts": facts, "raw_funds": [], "fetch_progress": [], "financial_fetch_progress": []}
+    assert_same_rows(run("table_counts", "row_count key_count", **tables), [(4, 1)] + [(0, 0)] * 5)
+    key = '{"doc_id":"A","element_id":null,"context_id":"c"}'
+    assert_same_rows(run("grain_violations", "key row_count", **tables), [(key, 4)])
+    assert_same_rows(run("unparsed_values", "column_name raw_text row_count", **tables), [("value", "?", 2)])

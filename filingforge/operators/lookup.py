@@ -29,6 +29,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= broadcast_limit(rows.sparkSession)
 
 
+def has_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether any key has so many ``rows`` that ``lookup_join`` would cut it into slices."""
+    return not _hot_keys(_key_sizes(rows, list(keys)), list(keys)).isEmpty()
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -76,14 +76,14 @@ def fit_language_model(
     max_n: int = 4,
     ridge: float = 0.01,
 ) -> LanguageModel:
-    """Learn from at most ``max_per_language`` documents of each language, drawn by a hash of ``key``.
+    """Learn from at most ``max_per_language`` documents of each language, drawn by a hash of key and text.
 
     Each counts whole and once more as a short excerpt, which teaches the model what little text looks like.
     Rows without a language or without a letter teach nothing; if there are no others, the model has no languages.
-    Repeated rows count each time, keys may be null, and other columns are ignored.
+    Repeated rows are drawn together and count each time. Keys may be null or shared, and other columns are ignored.
     """
     labelled = docs.select(
-        F.col(key).alias("key"), valid_text(text).alias("text"), F.col(lang).cast("string").alias("lang")
+        F.xxhash64(key, text).alias("key"), valid_text(text).alias("text"), F.col(lang).cast("string").alias("lang")
     ).where("lang IS NOT NULL")
     counts = labelled.groupBy("lang").count().limit(landmarks + 1).collect()
     if len(counts) > landmarks:

@@ -61,6 +61,14 @@ def test_the_model_does_not_depend_on_the_partitioning(spark, training_rows, mod
     assert np.array_equal(again.weights, model.weights)
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_documents_that_share_a_key_are_sampled_one_by_one(spark, doc_id):
+    rng = random.Random(5)
+    rows = [document(doc_id, prose(rng, 20, lang), lang) for lang in ["aa", "bb"] * 1500]
+    model = fit_language_model(frame(spark, rows), max_per_language=20)
+    assert [lang for lang, _ in identified(spark, model, [prose(rng, 30, "bb"), prose(rng, 30)])] == ["bb", "aa"]
+
+
 @pytest.mark.parametrize("rows", [[], [document(1, "some words", None)]])
 def test_nothing_is_learned_without_labels(spark, tmp_path, rows):
     result = records_of(language_predictions(spark, write(tmp_path, documents=table(rows))))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingforge.llm.frames import row_key, whole_row
-from filingforge.operators.lookup import lookup_join
+from filingforge.operators.lookup import has_heavy_keys, lookup_join
 from filingforge.operators.ordered import in_order, position, total_before
 from filingforge.session import materialize
 
@@ -58,8 +58,9 @@ def mix_sources(
     """Decide how often and when each document of ``size_documents`` is trained on.
 
     Sources share the budget by the integrals of their schedules. None gives more than ``max_epochs`` times its
-    size; what it cannot give is shared among the others by weight. Documents are taken whole, so a source misses
-    its target by half a document at most. The result depends on the rows and the seed alone.
+    size; what it cannot give is shared among the others by weight. Documents are taken whole. From the first
+    that would overshoot the target, the shortest ones left in the epoch fill the gap, so a source misses its target by
+    half of such a document at most. The result depends on the rows and the seed alone.
 
     Null is a source like any other. A source without a schedule and a document without words are never taken.
     Uses that tie in position are ordered by a hash of the document. Empty input gives an empty mix.
@@ -75,9 +76,7 @@ def mix_sources(
     documents = lookup_join(_keyed(sized), sources.drop("source"), "source_key", spread="row_no")
     epochs = F.sequence(F.lit(0), F.least(F.ceil(F.try_divide("target", "source_size")), F.lit(max_epochs)) - 1)
     uses = documents.where("size > 0 AND target > 0").withColumn("epoch", F.explode(epochs))
-    shuffled = ["epoch", F.xxhash64("key_hash", "epoch", F.lit(seed)), *_IDENTITY, "row_no"]
-    streams = in_order(uses, ["source"], shuffled, offset=total_before("size"))
-    due = streams.withColumn("share", F.expr("(offset + size / 2) / target")).where("share < 1")
+    due = _streams(uses, seed).withColumn("share", F.expr("(offset + size / 2) / target")).where("share < 1")
     placed = due.select("row_no", "key", *_IDENTITY, "size", "epoch", _moment_of(F.col("share")).alias("position"))
     order = in_order(placed, [], ["position", *_IDENTITY, "row_no"], step=position())
     return Mix(documents.select(*sized.columns, "source_size", "target"), order.withColumn("step", F.col("step") - 1))
@@ -86,7 +85,23 @@ def mix_sources(
 def arrange(docs: DataFrame, mix: Mix, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """The rows of ``docs``, each as often as ``mix`` takes it, range-sorted into training order."""
     rows = docs.select(whole_row(docs), *_identity(key, source, text)).dropDuplicates(_IDENTITY)
-    return rows.join(mix.order.select(*_IDENTITY, "step"), _IDENTITY).orderBy("step").select("row.*")
+    uses = mix.order.select(*_IDENTITY, "step")
+    # Spreading the uses of a row that is repeated very often costs the texts one more shuffle.
+    is_skewed = has_heavy_keys(uses, _IDENTITY)
+    used = lookup_join(uses, rows, _IDENTITY, "inner", spread="step") if is_skewed else uses.join(rows, _IDENTITY)
+    return used.orderBy("step").select("row.*")
+
+
+def _streams(uses: DataFrame, seed: int) -> DataFrame:
+    """Add the ``offset`` in words of each use in its source's stream: shuffled while they fit, then shortest first."""
+    shuffled = ["epoch", F.xxhash64(*_IDENTITY, "epoch", F.lit(seed)), *_IDENTITY, "row_no"]
+    streams = materialize(in_order(uses, ["source"], shuffled, offset=total_before("size")))
+    fits = F.expr("offset + size <= target")
+    ends = materialize(streams.where(~fits).groupBy("source_key").agg(F.min("offset").alias("filled")))
+    spare = lookup_join(streams.where(~fits).drop("offset"), ends, "source_key", spread="row_no")
+    short = spare.where("filled + size / 2 < target")
+    tails = in_order(short, ["source"], ["size", *shuffled], rest=total_before("size"))
+    return streams.where(fits).union(tails.withColumn("offset", F.expr("filled + rest")).select(*streams.columns))
 
 
 def _keyed(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from filingforge.llm.curriculum import arrange, mix_sources, size_documents
 from filingforge.llm.queries import curriculum_mix
-from tests.llm.support import document, frame, prose, table, words_of, write
+from tests.llm.support import document, frame, numbered, prose, table, words_of, write
 from tests.support.compare import records_of
 
 
@@ -85,6 +85,22 @@ def test_training_order_follows_the_schedules(spark):
         assert all(abs(seen[source] - 400 * share) <= 2 for source, share in due.items())
 
 
+def level_weights(spark):
+    return spark.createDataFrame([("web", [1.0])], "source STRING, weights ARRAY<DOUBLE>")
+
+
+def test_short_documents_fill_the_gap_that_a_long_one_would_overshoot(spark):
+    docs = frame(spark, numbered(["word " * 1000] * 10 + ["word"] * 300))
+    mix = mix_sources(size_documents(docs), level_weights(spark), budget=5300 / 10300)
+    assert Counter(row["size"] for row in records_of(mix.order)) == {1000: 5, 1: 300}
+
+
+def test_a_row_that_is_repeated_very_often_keeps_all_its_uses(spark, as_if_large):
+    docs = frame(spark, numbered(["one two"] * 20) + [document(None, "the same")] * 40)
+    arranged = arrange(docs, mix_sources(size_documents(docs), level_weights(spark), budget=2))
+    assert Counter(row["doc_id"] for row in records_of(arranged)) == dict.fromkeys(range(20), 2) | {None: 80}
+
+
 @pytest.mark.parametrize("rows", [[], [document(1, None, source=None), document(2, "")]])
 def test_a_corpus_without_words_takes_nothing(spark, tmp_path, rows):
     result = records_of(curriculum_mix(spark, write(tmp_path, documents=table(rows))))

@@ -15,9 +15,13 @@ TEXT_TAGS = HEADINGS | frozenset(
 )
 _LAYOUT_TAGS = frozenset("article aside center dialog div fieldset footer form header main menu nav section".split())
 
-# Elements whose content is not shown as text, each with a pattern for its end.
+# Elements whose content is not shown as text, each with a pattern for its tags, and those that may hold their like.
 _UNSHOWN_TAGS = "audio canvas datalist iframe noscript object script select style svg template textarea title video"
-_UNSHOWN = {tag: re.compile(rf"</{tag}\s*>|\Z", re.IGNORECASE) for tag in _UNSHOWN_TAGS.split()}
+_UNSHOWN = {tag: re.compile(rf"<(/?){tag}(?=[\s/>])([^<>]*+)>?", re.IGNORECASE) for tag in _UNSHOWN_TAGS.split()}
+_NESTING_TAGS = frozenset("object svg template".split())
+
+# Inline elements whose text belongs to a form.
+_CONTROL_TAGS = frozenset("button label legend".split())
 
 # Elements that have no content and no end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -37,7 +41,8 @@ _CLOSES = {
 
 # A comment, a tag with its attributes, or a declaration. Each runs to the end of the page if it is not closed.
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|<[!?/][^>]*+>?""",
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|"
+    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|<[!?/][^>]*+>?""",
     re.DOTALL,
 )
 _NAMING = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
@@ -72,21 +77,22 @@ class Block(NamedTuple):
 def split_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """The elements that are not inline, after a root that stands for the body, and the non-empty blocks, in order.
 
-    One line break is white space, and two in a row end a block. End tags without a start are ignored. Buttons and
-    inline elements that are hidden or named as adverts give no text, up to their end or that of their block.
+    One line break is white space, and two in a row end a block. End tags without a start are ignored. Form controls
+    and inline elements that are hidden or named as adverts give no text, up to their end or that of their block.
+    A custom element, such as 'site-header', is inline within a text and lays out the page elsewhere.
     """
     elements = [Element("body", None)]
     current, open_tags = elements[0], Counter()
     blocks, pieces, link_length = [], [], 0
-    in_link = after_break = False
+    in_link = after_break = has_text = False
     muted_tag, muted_depth = "", 0
 
     def end_block() -> None:
-        nonlocal link_length
+        nonlocal link_length, has_text
         if text := " ".join("".join(pieces).split()):
             blocks.append(Block(text, current, min(link_length, len(text))))
         pieces.clear()
-        link_length = 0
+        link_length, has_text = 0, False
 
     def close() -> str:
         nonlocal current
@@ -101,11 +107,13 @@ def split_blocks(html: str) -> tuple[list[Element], list[Block]]:
         if text and not muted_depth:
             pieces.append(unescape(_HUGE_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             link_length += len(pieces[-1].strip()) if in_link else 0
-            after_break = after_break and text.isspace()
+            after_break, has_text = after_break and text.isspace(), has_text or not text.isspace()
         if not markup or not markup[2]:
             continue
         is_end, tag, attributes = markup[1], markup[2].lower(), markup[3]
-        if tag in TEXT_TAGS or tag in _LAYOUT_TAGS:
+        in_text = has_text or muted_depth or current.tag in TEXT_TAGS
+        is_custom = "-" in tag and (open_tags[tag] if is_end else not (in_text or attributes.endswith("/")))
+        if tag in TEXT_TAGS or tag in _LAYOUT_TAGS or is_custom:
             end_block()
             muted_depth = 0
             if is_end:
@@ -119,7 +127,7 @@ def split_blocks(html: str) -> tuple[list[Element], list[Block]]:
                 elements.append(current)
                 open_tags[tag] += 1
         elif tag in _UNSHOWN:
-            place = place if is_end or attributes.endswith("/") else _UNSHOWN[tag].search(html, place).end()
+            place = place if is_end else _end_of_unshown(html, tag, place, attributes.endswith("/"))
         elif muted_depth:
             muted_depth += (tag == muted_tag) * (-1 if is_end else 1)
         elif not is_end and _is_muted(tag, attributes):
@@ -135,6 +143,19 @@ def split_blocks(html: str) -> tuple[list[Element], list[Block]]:
     return elements, blocks
 
 
+def _end_of_unshown(html: str, tag: str, start: int, closes_itself: bool) -> int:
+    """Where the element ends whose content begins at ``start``. A slash closes it only if no end tag comes next."""
+    tags, depth = _UNSHOWN[tag].finditer(html, start), 1
+    if closes_itself:
+        following = next(tags, None)
+        return following.end() if following and following[1] else start
+    for found in tags:
+        depth += -1 if found[1] else tag in _NESTING_TAGS and not found[2].endswith("/")
+        if not depth:
+            return found.end()
+    return len(html)
+
+
 def _names(attributes: str) -> tuple[str, str, str]:
     """The classes, the id and all names, in lower case and with hyphens between the words of 'camelCase'."""
     if not attributes:
@@ -146,6 +167,6 @@ def _names(attributes: str) -> tuple[str, str, str]:
 
 def _is_muted(tag: str, attributes: str) -> bool:
     if not attributes or tag in _VOID_TAGS or tag in ("html", "body") or attributes.endswith("/"):
-        return tag == "button"
+        return tag in _CONTROL_TAGS
     names = _names(attributes)[-1].split()
-    return tag == "button" or "hidden" in names or any(name.partition("-")[0] in ADVERT_WORDS for name in names)
+    return tag in _CONTROL_TAGS or "hidden" in names or any(name.partition("-")[0] in ADVERT_WORDS for name in names)

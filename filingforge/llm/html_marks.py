@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from filingforge.llm.html_blocks import ADVERT_WORDS, HEADINGS, Block, Element
 
-# Tags, and words in classes, ids and roles, by which pages mark what surrounds an article.
+# Tags, and words in classes, ids, roles and custom tags, by which pages mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply respond responses".split())
 FURNITURE_WORDS = ADVERT_WORDS | COMMENT_WORDS | frozenset(
@@ -62,6 +62,8 @@ def read_marks(elements: list[Element], blocks: list[Block]) -> Marks:
 
     for element in elements[1:]:
         words = _words(name for name in element.names.split() if name != element.id or element not in anchored)
+        if "-" in element.tag:
+            words |= _words([element.tag])
         if element.parent in in_article or not ARTICLE_WORDS.isdisjoint([element.tag, *words]):
             in_article.add(element)
         marks = (words & FURNITURE_WORDS) | ({element.tag} & FURNITURE_TAGS)

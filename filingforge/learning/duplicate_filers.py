@@ -1,8 +1,8 @@
 """Find filer codes that belong to one body.
 
 Filers are never compared in all pairs. Every name that a filer has gone by gives a set of keys, built so that two
-spellings one typing error apart have a key in common. Keys only find candidates: each holder of a key is scored
-against its least holder on the whole name and the whole address, and the links that pass are closed transitively.
+spellings one typing error apart have a key in common. Keys only find candidates: every two distinct entries with a
+key in common are scored on the whole name and the whole address, and the links that pass are closed transitively.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +12,8 @@ from filingforge.analytics.filers import CORPORATE_NUMBER
 from filingforge.functions.text import NOT_A_LETTER_OR_DIGIT, character_pairs, folded, nfkc
 from filingforge.operators.graphs import connected_components, undirected
 from filingforge.operators.groups import greatest_per
-from filingforge.operators.lookup import lookup_join
-from filingforge.session import materialize
+from filingforge.operators.lookup import balanced_join, lookup_join
+from filingforge.session import materialize, shuffle_partitions
 from filingforge.sources.tables import read_tables
 
 # Legal forms and their abbreviations, as they read after NFKC normalisation and in lower case.
@@ -26,6 +26,12 @@ MIN_SCORE = 0.72
 # A body that rests on a link below this score is marked for review.
 SURE_SCORE = 0.85
 
+# The holders of a key are compared in blocks of about this many, so that a common name is spread over many tasks.
+BLOCK_SIZE = 200
+
+# All that the keys and the score read. Entries that agree in it share a profile, which is compared only once.
+_COMPARED = ["corporate_number", "is_corporation", "name", "kana", "english", "place", "house", "capital", "trade"]
+
 # The similarity of the names is scaled by how well the rest of two entries agrees. Without an address on either
 # side, only a corporation's name says much. Another address needs further agreement to pass for a move.
 _SUPPORT = """least(1D, CASE WHEN address_similarity IS NOT NULL THEN least(1D, 0.45 + 1.5 * pow(address_similarity, 2))
@@ -51,7 +57,7 @@ def _entries(raw_companies: DataFrame, raw_documents: DataFrame) -> DataFrame:
 
     numbered = F.regexp_replace(F.regexp_replace("place", POSTCODE, ""), r"(?<=\d)(丁目|番地?|[‐―−ー])(?=\d)", "-")
     texts = {"name": "filer_name", "place": "address", "kana": "filer_name_kana", "english": "filer_name_en"}
-    return filers.withColumns({alias: folded(name) for alias, name in texts.items()}).select(
+    entries = filers.withColumns({alias: folded(name) for alias, name in texts.items()}).select(
         "filer_code",
         "filer_name",
         "address",
@@ -63,31 +69,51 @@ def _entries(raw_companies: DataFrame, raw_documents: DataFrame) -> DataFrame:
         F.trim("capital").alias("capital"),
         F.concat("industry", F.regexp_substr("fiscal_year_end", F.lit(r"\d+"))).alias("trade"),
     )
+    return entries.withColumn("profile", F.unhex(F.sha2(F.to_json(F.struct(*_COMPARED)), 256)))
 
 
-def _candidates(entries: DataFrame) -> DataFrame:
-    """Pairs of entries, ``ours`` and ``theirs``: each holder of a shared key with the key's least holder.
-
-    A key held under two different corporate numbers cannot tell which of them a third holder is, and is not used.
-    """
+def _profiles(entries: DataFrame) -> DataFrame:
+    """One row per ``profile``, with its ``keys`` and the ``first_code`` and ``last_code`` of the filers behind it."""
     spellings = "array_union(array(name), transform(sequence(1, length(name)), i -> overlay(name, '', i, 1)))"
     kinds = [
         "array(corporate_number)",
-        "spellings",
-        "transform(spellings, spelling -> spelling || '@' || house)",
+        spellings,
+        f"transform({spellings}, spelling -> spelling || '@' || house)",
         "array(name, name || '@' || house, name || '$' || capital, english || '#' || house, kana || '%' || house)",
     ]
-    keys = (
-        entries.selectExpr("*", "struct(*) AS ours", f"{spellings} AS spellings")
-        .selectExpr("ours", f"posexplode(array({', '.join(kinds)})) AS (kind, keys)")
-        .selectExpr("ours", "kind", "explode(keys) AS text")
-        .where("text != ''")
-        .selectExpr("ours", "ours.filer_code", "xxhash64(kind, text) AS key")
+    hashes = [
+        f"transform(filter(coalesce({texts}, array()), text -> text != ''), text -> xxhash64({kind}, text))"
+        for kind, texts in enumerate(kinds)
+    ]
+    codes = [F.min("filer_code").alias("first_code"), F.max("filer_code").alias("last_code")]
+    merged = entries.groupBy("profile", *_COMPARED).agg(*codes)
+    return merged.withColumn("keys", F.array_distinct(F.concat(*map(F.expr, hashes))))
+
+
+def _candidates(profiles: DataFrame, block_size: int) -> DataFrame:
+    """Each pair of profiles with a key in common once, as ``ours`` and ``theirs``, unless their numbers conflict.
+
+    A profile of several filers is paired with itself too. Every block of a key meets every block of that key.
+    """
+    keys = profiles.selectExpr("struct(*) AS ours", "profile", "explode(keys) AS key")
+    sizes = keys.groupBy("key").agg(
+        F.ceil(F.count("*") / block_size).alias("blocks"),
+        F.expr("min(ours.first_code) != max(ours.last_code) AS is_shared"),
+    )
+    holders = lookup_join(keys, materialize(sizes.where("is_shared")), "key", "inner", spread="profile").selectExpr(
+        "key", "ours", "pmod(xxhash64(profile), blocks) AS our_block", "explode(sequence(0, blocks - 1)) AS their_block"
+    )
+    cell, partitions = ["key", "our_block", "their_block"], shuffle_partitions(profiles.sparkSession)
+    others = holders.toDF("key", "theirs", "their_block", "our_block")
+    return (
+        holders.repartition(partitions, *cell)
+        .join(others.repartition(partitions, *cell), cell)
+        .where("ours.profile <= theirs.profile")
+        .where("least(ours.first_code, theirs.first_code) != greatest(ours.last_code, theirs.last_code)")
+        .where("(ours.corporate_number != theirs.corporate_number) IS NOT TRUE")
+        .where("key = array_min(array_intersect(ours.keys, theirs.keys))")
+        .select("ours", "theirs")
     )
-    is_telling = "min(filer_code) != max(filer_code) AND min(ours.corporate_number) <=> max(ours.corporate_number)"
-    holders = keys.groupBy("key").agg(F.min("ours").alias("theirs"), F.expr(is_telling).alias("is_telling"))
-    paired = lookup_join(keys, materialize(holders.where("is_telling")), "key", "inner", spread="filer_code")
-    return paired.where("ours.filer_code != theirs.filer_code").select("ours", "theirs").distinct()
 
 
 def _scored(pairs: DataFrame) -> DataFrame:
@@ -114,20 +140,48 @@ def _scored(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns(evidence).withColumn("score", F.expr(score))
 
 
-def link_filers(raw_companies: DataFrame, raw_documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def _unambiguous(links: DataFrame) -> DataFrame:
+    """Decide between the corporate numbers that a profile without one is linked to.
+
+    Each of its keys speaks for the number that scores best among the key's holders, or for none if two numbers tie.
+    Links between two profiles without a number, or with the same one, need no decision.
+    """
+    is_settled = F.expr("ours.corporate_number <=> theirs.corporate_number")
+    claims = links.where(~is_settled).selectExpr(
+        "*",
+        "nvl2(ours.corporate_number, theirs.profile, ours.profile) AS claimant",
+        "coalesce(ours.corporate_number, theirs.corporate_number) AS number",
+    )
+    by_key = claims.withColumn("key", F.explode(F.array_intersect("ours.keys", "theirs.keys")))
+    best = by_key.groupBy("claimant", "key").agg(
+        F.expr("max(struct(score, number)).number AS number"), F.expr("min(struct(-score, number)).number AS rival")
+    )
+    chosen = materialize(best.where("number = rival").select("claimant", "number").distinct())
+    upheld = lookup_join(claims, chosen, chosen.columns, "left_semi", spread=["ours.profile", "theirs.profile"])
+    return links.where(is_settled).union(upheld.select(links.columns))
+
+
+def link_filers(
+    raw_companies: DataFrame, raw_documents: DataFrame, min_score: float = MIN_SCORE, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Each filer code that shares its body with another, and its best link: ``matched_code``, ``score`` and evidence.
 
     ``body_code`` is the body's least code. ``needs_review`` marks a body in which some code has only a doubtful link,
-    or in which a chain of similar entries has joined two corporate numbers.
+    or in which a chain of similar entries has joined two corporate numbers. ``block_size`` only spreads the work.
     """
     entries = materialize(_entries(raw_companies, raw_documents))
-    links = materialize(_scored(materialize(_candidates(entries)))).where(F.col("score") >= min_score)
-    bodies = connected_components(undirected(links.select("ours.filer_code", "theirs.filer_code")))
+    pairs = _candidates(materialize(_profiles(entries)), block_size)
+    links = _unambiguous(materialize(_scored(pairs).where(F.col("score") >= min_score)))
     evidence = ["score", "name_similarity", "address_similarity", "numerals_differ"]
-    from_either_end = "stack(2, ours, theirs.filer_code, theirs, ours.filer_code) AS (own, matched_code)"
+    from_either_end = "stack(2, ours.profile, theirs, theirs.profile, ours) AS (profile, other)"
     ends = links.selectExpr(*evidence, from_either_end)
+    ends = ends.select(*evidence, "profile", "other.first_code", "other.last_code")
+    matches = balanced_join(entries, ends, "profile", "filer_code", "first_code")
+    matches = matches.withColumn("matched_code", F.expr("if(filer_code = first_code, last_code, first_code)"))
     shown = [*evidence, "matched_code", "filer_name", "address", "corporate_number"]
-    best = greatest_per(ends.select("*", "own.*"), ["filer_code"], shown)
+    matches = materialize(matches.where("filer_code != matched_code").select("filer_code", *shown))
+    bodies = connected_components(undirected(matches.select("filer_code", "matched_code")))
+    best = greatest_per(matches, ["filer_code"], shown)
     members = materialize(bodies.toDF("filer_code", "body_code", "code_count").join(best, "filer_code"))
     is_doubtful = f"min(corporate_number) IS DISTINCT FROM max(corporate_number) OR min(score) < {SURE_SCORE}"
     reviews = members.groupBy("body_code").agg(F.expr(is_doubtful).alias("needs_review"))

@@ -165,5 +165,40 @@ def test_what_links_filers_and_what_does_not(spark):
     )
 
 
+def link_master(spark, master, **options):
+    names = ["filer_code", "filer_name", "address", "corporate_number"]
+    companies = frame(spark, "raw_companies", [dict(zip(names, row)) for row in master])
+    return link_filers(companies, frame(spark, "raw_documents", []), **options)
+
+
+def test_namesakes_do_not_hide_duplicates(spark):
+    one, two, three, four = (f"{number:013}" for number in range(1, 5))
+    master = [
+        ("lookalike", "アイウ1株式会社", None, None),
+        ("plain1", "アイウ株式会社", "東市1-2", None),
+        ("plain2", "アイウ株式会社", None, None),
+        ("bare", "山川物産", None, None),
+        ("hidden1", "山川物産", "北市本町", None),
+        ("hidden2", "山川物産", "海県北市本町", None),
+        ("elsewhere", "大空商事株式会社", "南郡港村", one),
+        ("numbered1", "大空商事株式会社", "西市緑町", two),
+        ("numbered2", "大空商事株式会社", "西市緑町", None),
+        ("rival1", "双子株式会社", "中市2-2", three),
+        ("rival2", "双子株式会社", "中市2-2", four),
+        ("undecided1", "双子株式会社", "中市2-2", None),
+        ("undecided2", "双子株式会社", "中市2-2", None),
+    ]
+    expected = {frozenset({f"{body}1", f"{body}2"}) for body in ("plain", "hidden", "numbered", "undecided")}
+    assert bodies(link_master(spark, master)) == expected
+
+
+def test_all_holders_of_a_common_name_meet_across_blocks(spark, as_if_large):
+    towns = [chr(ord("亜") + number) * 4 for number in range(12)]
+    forms = {"plain": "{}", "copy": "{}", "long": "海県{}"}
+    master = [(town + form, "山田　太郎", text.format(town), None) for town in towns for form, text in forms.items()]
+    expected = {frozenset(town + form for form in forms) for town in towns}
+    assert bodies(link_master(spark, master, block_size=5)) == expected
+
+
 def test_no_filers_give_no_duplicates(spark, empty):
     assert match_duplicate_filers(spark, empty).count() == 0

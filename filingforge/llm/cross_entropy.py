@@ -2,14 +2,15 @@
 
 Two n-gram models are matched in order, smoothing and vocabulary: one of a target corpus, and a background model of
 all documents. A document scores the mean, over its tokens, of the target's loss less the background's; the lower,
-the more it is like the target and unlike the rest.
+the more it is like the target and unlike the rest. The vocabulary is every word of either corpus.
 
-The counts stay in a distributed table. Documents are scored in blocks: a block asks for each of its n-grams once,
-so even the most frequent n-gram meets the counts only once per block.
+N-grams are known by 64-bit hashes, and their counts stay distributed. Documents are scored in blocks: a block asks
+for each of its n-grams once, so even the most frequent n-gram meets the counts only once per block.
 """
 
+import zlib
 from collections.abc import Iterator
-from typing import NamedTuple
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,55 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from filingforge.llm.arrays import SLICE_BYTES, binary_array, flat_bytes, offsets_of, positions_in, text_slices
+from filingforge.llm.arrays import chain, offsets_of, text_slices
 from filingforge.llm.frames import valid_text
 from filingforge.llm.words import split_words
 from filingforge.session import materialize, releasing_shuffles
 
-# Words are numbered after these tokens, and the unknown word comes last. No token is 0, so the n-grams of all
-# lengths can be packed into longs without meeting; 0 itself is the empty n-gram, which counts all tokens.
-_START, _END, _FIRST_WORD = 1, 2, 3
+_START, _END = 1, 2
 
-
-class _Coding(NamedTuple):
-    """The shared vocabulary, as sorted word hashes, and the ``order`` of both models."""
-
-    vocabulary: np.ndarray
-    order: int
-
-    @property
-    def unknown(self) -> int:
-        return _FIRST_WORD + len(self.vocabulary)
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """Each text's tokens as one binary value, after ``order - 1`` start tokens and followed by the end token."""
-        words = split_words(pc.utf8_lower(texts))
-        offsets = offsets_of(np.diff(words.offsets) + self.order)
-        tokens = np.zeros(offsets[-1], np.min_scalar_type(self.unknown))
-        tokens[offsets[:-1, None] + np.arange(self.order - 1)], tokens[offsets[1:] - 1] = _START, _END
-        distinct = pa.array(words.hashes).dictionary_encode()
-        numbers = _FIRST_WORD + positions_in(self.vocabulary, distinct.dictionary.to_numpy())
-        tokens[tokens == 0] = numbers[distinct.indices.to_numpy()]
-        return binary_array(tokens.view(np.uint8), offsets * tokens.itemsize)
-
-    def events(self, encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Every token to be predicted with its history, as one packed n-gram, and the offsets between the texts."""
-        data, offsets = flat_bytes(encoded)
-        tokens = np.frombuffer(data, np.min_scalar_type(self.unknown))
-        grams = tokens.astype(np.int64)
-        for back in range(1, self.order):
-            grams[back:] |= tokens[:-back].astype(np.int64) << back * self.unknown.bit_length()
-        return grams[tokens != _START], offsets // tokens.itemsize - np.arange(len(offsets)) * (self.order - 1)
-
-    def keys(self, events: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length from 1 up, the keys that count the events' last tokens, and those that count their history.
-
-        A history's key is the negative of its n-gram.
-        """
-        bits = self.unknown.bit_length()
-        for length in range(1, self.order + 1):
-            grams = events & (2 ** (length * bits) - 1)
-            yield grams, -(grams >> bits)
+# Counts are summed in buckets, which are ranges of hashes. Their number grows with the text, so their size does not.
+_TASK_BYTES, _BUCKETS_PER_TASK = 2**25, 8
 
 
 def cross_entropy_difference(
@@ -77,110 +38,132 @@ def cross_entropy_difference(
     text: str = "text",
     *,
     order: int = 3,
-    min_count: int = 2,
     prior: float = 100.0,
-    max_words: int = 2**21 - 4,
     block_bytes: int = 2**22,
 ) -> DataFrame:
     """One row per row of ``docs``: ``key``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``.
 
     Losses are in bits per token, and the score is their difference. Tokens are the lower-cased ``words`` and an end
     token, which is all that a null or empty text has. Repeated rows count each time, and keys may be null. With
-    an empty target every word is unknown and the target model is uniform. Other columns are ignored, and an empty
-    table has no scores.
+    an empty target the target model is uniform. Other columns are ignored, and an empty table has no scores.
 
     Args:
         target: a corpus with a column ``text``.
-        min_count: the vocabulary is the words that the target has this often. All others are one unknown word.
-        max_words: the most frequent words that the vocabulary may hold, which bounds its broadcast. It is lowered to
-            what lets ``order`` tokens share 63 bits.
         prior: each estimate is interpolated with that of the next shorter history, as if the target had given this
             many further tokens. The background's prior is scaled by its size, so both are smoothed equally.
     """
     if not 1 <= order <= 6 or prior <= 0:
         raise ValueError("order must be from 1 to 6, and prior positive")
+    spark = docs.sparkSession
+    texts = docs.select(F.col(key).alias("key"), valid_text(text).alias("text"))
     target = target.select(F.lit(0).alias("key"), valid_text(text).alias("text"))
-    coding = _Coding(_vocabulary(target, min_count, min(max_words, 2 ** (63 // order) - _FIRST_WORD - 1)), order)
-    with releasing_shuffles(docs.sparkSession):
-        texts = docs.select(F.col(key).alias("key"), valid_text(text).alias("text"))
-        blocks = materialize(_encoded_blocks(texts, coding, block_bytes))
-        seen = materialize(_count_per_block(blocks, coding))
-        in_target = _count_per_block(_encoded_blocks(target, coding, block_bytes), coding)
-        both = seen.selectExpr("gram", "0L AS target", "count AS background").union(
-            in_target.selectExpr("gram", "count", "0L")
-        )
-        counts = materialize(both.groupBy("gram").agg(*[F.sum(name).alias(name) for name in ("target", "background")]))
+    with releasing_shuffles(spark):
+        blocks, in_target = (materialize(_blocks(side, block_bytes)) for side in (texts, target))
+        both = blocks.withColumn("is_target", F.lit(False)).union(in_target.withColumn("is_target", F.lit(True)))
+        size = both.agg(F.sum("size")).first()[0] or 0
+        tasks = max(spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
+        counts = [materialize(_counts(both, length, tasks)) for length in range(1, order + 1)]
+    sums = ["distinct_grams", "target_total", "background_total"]
+    vocabulary_size, *totals = counts[0].select("bucket", *sums).distinct().agg(*map(F.sum, sums)).first()
 
     def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-        events, offsets = coding.events(block["tokens"].combine_chunks())
-        distinct = pa.array(events).dictionary_encode()
-        losses = _losses(distinct.dictionary.to_numpy(), answers, coding, prior)
-        sizes, places = np.diff(offsets), distinct.indices.to_numpy()
-        means = [np.add.reduceat(loss[places], offsets[:-1]) / sizes for loss in losses]
-        return pa.table([block["key"], sizes, *means], ["key", "n_tokens", "target_loss", "background_loss"])
-
-    answers = seen.select("block", "gram").join(counts, "gram")
+        rows = _unpacked(block["rows"][0])
+        grams, offsets = _grams(rows["text"], order)
+        tried = np.array(totals)[:, None]
+        priors, chances = prior * tried.clip(1) / max(totals[0], 1), 1 / vocabulary_size
+        for length, hashes in enumerate(grams, 1):
+            parts = answers.filter(pc.field("length") == length).sort_by("bucket")["counts"].to_pylist()
+            found = np.frombuffer(b"".join(map(zlib.decompress, parts)), np.int64).reshape(-1, 2)
+            seen = found[np.unique(hashes, return_inverse=True)[1]].T
+            chances = (seen + priors * chances) / (tried + priors)
+            if length == 1:
+                text_counts = seen[:, -1:]
+            # An n-gram is the history of the next token. The start of a text is as frequent as the end token.
+            tried = np.roll(seen, 1, axis=1)
+            tried[:, offsets[:-1]] = text_counts
+        sizes = np.diff(offsets)
+        means = [np.add.reduceat(loss, offsets[:-1]) / sizes for loss in -np.log2(chances)]
+        return pa.table([rows["key"], sizes, *means], ["key", "n_tokens", "target_loss", "background_loss"])
+
+    answers = reduce(DataFrame.union, counts).where("NOT is_target").select("block", "length", "bucket", "counts")
     added = StructType.fromDDL("n_tokens LONG, target_loss DOUBLE, background_loss DOUBLE")
     pairs = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-    scored = pairs.applyInArrow(score_block, StructType([blocks.schema["key"], *added]))
+    scored = pairs.applyInArrow(score_block, StructType([texts.schema["key"], *added]))
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _vocabulary(target: DataFrame, min_count: int, max_words: int) -> np.ndarray:
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """Neighbouring texts of about ``block_bytes``, packed with their keys into one row, which no later step splits."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
         for batch in batches:
-            for texts in text_slices(batch["text"]):
-                words, counts = np.unique(split_words(pc.utf8_lower(texts)).hashes, return_counts=True)
-                yield pa.record_batch([words.view(np.int64), counts], ["word", "count"])
+            start = 0
+            for part in text_slices(batch["text"], block_bytes):
+                rows = pa.record_batch([batch["key"][start : start + len(part)], pc.utf8_lower(part)], ["key", "text"])
+                packed = pa.BufferOutputStream()
+                with pa.ipc.new_stream(packed, rows.schema, options=options) as writer:
+                    writer.write_batch(rows)
+                yield pa.record_batch({"block": [block], "size": [rows.nbytes], "rows": [bytes(packed.getvalue())]})
+                start, block = start + len(part), block + 1
 
-    counts = target.mapInArrow(count_words, "word LONG, count LONG").groupBy("word").agg(F.sum("count").alias("count"))
-    frequent = counts.where(F.col("count") >= min_count).orderBy(F.desc("count"), "word").limit(max_words)
-    return np.sort(frequent.toArrow()["word"].to_numpy().view(np.uint64))
+    return texts.mapInArrow(pack, "block LONG, size LONG, rows BINARY")
 
 
-def _encoded_blocks(texts: DataFrame, coding: _Coding, block_bytes: int) -> DataFrame:
-    """Each text's ``key`` and ``tokens``. Neighbouring texts share a ``block`` of about ``block_bytes`` of tokens."""
-    schema = StructType([texts.schema["key"], *StructType.fromDDL("block LONG, tokens BINARY")])
+def _unpacked(rows: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(rows.as_py()).read_next_batch()
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_block, written = TaskContext.get().partitionId() << 32, 0
-        for batch in batches:
-            start = 0
-            for part in text_slices(batch["text"], min(block_bytes, SLICE_BYTES)):
-                tokens = coding.encode(part)
-                block = np.full(len(part), first_block + written // block_bytes)
-                yield pa.record_batch([batch["key"][start : start + len(part)], block, tokens], schema.names)
-                start, written = start + len(part), written + tokens.nbytes
 
-    return texts.mapInArrow(encode, schema)
+def _grams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each length up to ``order``, the hash of the n-gram that ends at each token; and the texts' offsets."""
+    words = split_words(texts)
+    tokens, offsets = np.insert(words.hashes, words.offsets[1:], _END), offsets_of(np.diff(words.offsets) + 1)
+    grams, histories = [], np.zeros_like(tokens)
+    for _ in range(order):
+        grams.append(chain(histories, tokens))
+        histories = np.roll(grams[-1], 1)
+        histories[offsets[:-1]] = _START
+    return grams, offsets
+
 
+def _counts(blocks: DataFrame, length: int, tasks: int) -> DataFrame:
+    """For each block and ``bucket`` of hashes, the target's and the background's ``counts`` of the block's n-grams.
 
-def _count_per_block(blocks: DataFrame, coding: _Coding) -> DataFrame:
-    """Partial counts of the n-grams and histories of each block. A key may have several rows."""
+    The counts are compressed and in the order of the hashes, which therefore need not be sent back. Each row also has
+    its bucket's ``distinct_grams``, ``target_total`` and ``background_total``.
+    """
+    buckets = tasks * _BUCKETS_PER_TASK
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = np.array([(bucket << 64) // buckets for bucket in range(buckets)], np.uint64)
         for batch in batches:
-            for block in batch["block"].unique():
-                events, _ = coding.events(batch["tokens"].filter(pc.equal(batch["block"], block)))
-                events, counts = np.unique(events, return_counts=True)
-                keys = [key for pair in coding.keys(events) for key in pair]
-                pooled = pa.table({"gram": np.concatenate(keys), "count": np.tile(counts, len(keys))})
-                sums = pooled.group_by("gram", use_threads=False).aggregate([("count", "sum")])
-                columns = [pa.repeat(block, len(sums)), sums["gram"], sums["count_sum"]]
-                yield from pa.table(columns, ["block", "gram", "count"]).to_batches()
-
-    return blocks.select("block", "tokens").mapInArrow(count, "block LONG, gram LONG, count LONG")
-
-
-def _losses(events: np.ndarray, answers: pa.Table, coding: _Coding, prior: float) -> np.ndarray:
-    """Two rows with the bits that each event costs under the target model and under the background model."""
-    grams = answers["gram"].to_numpy()
-    order = np.argsort(grams)
-    grams, counts = grams[order], np.stack([answers[name].to_numpy()[order] for name in ("target", "background")])
-    totals = counts[:, np.searchsorted(grams, [0])].clip(1)
-    priors = prior * totals / totals[0]
-    chances = 1 / (len(coding.vocabulary) + 2)
-    for keys, histories in coding.keys(events):
-        seen, tried = counts[:, np.searchsorted(grams, keys)], counts[:, np.searchsorted(grams, histories)]
-        chances = (seen + priors * chances) / (tried + priors)
-    return -np.log2(chances)
+            for block, is_target, rows in zip(batch["block"], batch["is_target"], batch["rows"]):
+                grams, counts = np.unique(_grams(_unpacked(rows)["text"], length)[0][-1], return_counts=True)
+                cuts = np.append(np.searchsorted(grams, edges), len(grams)).astype(np.int32)
+                columns = {
+                    "block": pa.repeat(block, buckets),
+                    "is_target": pa.repeat(is_target, buckets),
+                    "bucket": np.arange(buckets),
+                    "grams": pa.ListArray.from_arrays(cuts, grams.view(np.int64)),
+                    "counts": pa.ListArray.from_arrays(cuts, counts.astype(np.int32)),
+                }
+                yield pa.record_batch(columns).filter(np.diff(cuts) > 0)
+
+    def add_up(asked: pa.Table) -> pa.Table:
+        sizes = pc.list_value_length(asked["grams"]).to_numpy()
+        grams, places = np.unique(pc.list_flatten(asked["grams"]).to_numpy(), return_inverse=True)
+        cells = 2 * places + np.repeat(~asked["is_target"].to_numpy(), sizes)
+        sums = np.bincount(cells, pc.list_flatten(asked["counts"]).to_numpy(), 2 * len(grams))
+        sums = sums.astype(np.int64).reshape(-1, 2)
+        counts = [zlib.compress(part.tobytes(), 1) for part in np.split(sums[places], np.cumsum(sizes)[:-1])]
+        totals = [np.full(len(asked), total) for total in (len(grams), *sums.sum(axis=0))]
+        return pa.table([asked["block"], asked["is_target"], asked["bucket"], counts, *totals], schema.names)
+
+    address = "block LONG, is_target BOOLEAN, bucket LONG"
+    schema = StructType.fromDDL(
+        f"{address}, counts BINARY, distinct_grams LONG, target_total LONG, background_total LONG"
+    )
+    asked = blocks.mapInArrow(count, f"{address}, grams ARRAY<LONG>, counts ARRAY<INT>")
+    by_bucket = asked.repartition(tasks, "bucket").groupBy("bucket")
+    return by_bucket.applyInArrow(add_up, schema).withColumn("length", F.lit(length))

@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from filingforge.llm.cross_entropy import cross_entropy_difference
 from filingforge.llm.curriculum import Mix, mix_sources, size_documents
 from filingforge.llm.hnsw import build_index, search_index
+from filingforge.llm.infilling import fill_in_middle
 from filingforge.llm.kdtree import exact_top_k
 from filingforge.llm.language import fit_language_model, identify_language
+from filingforge.llm.minhash import jaccard_groups
 from filingforge.llm.pieces import load_pieces, sample_pieces
 from filingforge.llm.quality import fit_quality_model, quality_score
 from filingforge.llm.repeats import repeated_spans
 from filingforge.llm.simhash import near_duplicate_groups
 from filingforge.llm.tag_paths import extract_main_text
+from filingforge.llm.whitening import fit_whitening, identity_error, is_usable, whiten
 from filingforge.operators.ordered import in_order, position
 from filingforge.session import materialize
 
@@ -25,6 +28,10 @@ QUERY_EVERY = 100
 QUANTISATION = 1024
 QUALITY_THRESHOLD = 0.3
 
+# Embeddings are whitened on a grid of this many steps per unit, which lies this far from the origin.
+GRID_STEPS, GRID_OFFSET = 64, 1_000_000
+WHITENED_COMPONENTS = 16
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -131,6 +138,53 @@ def sampled_pieces(spark: SparkSession, folder: str, model_path: str | None = No
     return piece_columns(read(spark, folder, "documents").select("doc_id", pieces.alias("pieces")))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of three-word shingles, and the least document that steps of 85% similarity reach."""
+    groups = jaccard_groups(read(spark, folder, "documents"), shingle_words=3, similarity=0.85)
+    return groups.selectExpr("key AS doc_id", "n_shingles", "component AS component_id", "key <=> component AS kept")
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut and arranged for infilling, with digests of the result and of its restored text."""
+    arranged = read(spark, folder, "documents").select("doc_id", fill_in_middle("text", "doc_id").alias("arranged"))
+    return arranged.select("doc_id", "arranged.*").selectExpr(
+        "doc_id", "n_tokens AS n", "form", "prefix_chars", "middle_chars", "sha256 AS output_sha256", "restored_sha256"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's whitened coordinates on the first sixteen components, after rounding down to a grid of integers.
+
+    The fit counts each distinct grid point once; ``n`` is their number. ``deviation`` is the exact squared distance
+    from their mean, times n squared, and null where that exceeds a long. A vector beyond the grid's range has no rows.
+    """
+    on_grid = f"if(abs(double(x)) < {2.0**62 / GRID_STEPS}D, floor({GRID_STEPS} * double(x)) + {GRID_OFFSET}, NULL)"
+    points = read(spark, folder, "embeddings").selectExpr("vec_id", f"transform(embedding, x -> {on_grid}) AS point")
+    fitted = materialize(points.select("point").where(is_usable("point")).distinct())
+    model = fit_whitening(fitted, "point", WHITENED_COMPONENTS)
+
+    count, sums = model.centre
+    # n x - S is taken as n (x - S div n) - S mod n, so that no step overflows unless the result does.
+    means = F.array(*[F.lit(list(divmod(total, count))) for total in sums]).cast("array<array<long>>")
+    n = F.lit(count).cast("long")
+
+    def gap(entry: Column, mean: Column) -> Column:
+        return F.try_subtract(F.try_multiply(n, F.try_subtract(entry, mean[0])), mean[1])
+
+    gaps = F.zip_with("point", means, gap)
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    whitened = points.select("vec_id", deviation.alias("deviation"), whiten(spark, "point", model).alias("coordinates"))
+    return whitened.selectExpr("vec_id", "deviation", "posexplode(coordinates) AS (place, whitened)").select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(identity_error(fitted, model, "point")).alias("identity_error"),
+    )
+
+
 def piece_columns(encoded: DataFrame) -> DataFrame:
     """Replace the struct ``pieces`` by ``token_ids``, ``n_tokens`` (0 for a null text) and ``is_lossless``."""
     columns = {

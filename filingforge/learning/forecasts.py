@@ -88,12 +88,19 @@ def forecast_losses(panel: DataFrame, last_training_year: int = LAST_TRAINING_YE
     return Forecast(scored.selectExpr("filer_code", "fiscal_year", "label = 1 AS is_loss", "loss_probability"), scores)
 
 
-def forecast_sales(panel: DataFrame, last_training_year: int = LAST_TRAINING_YEAR) -> Forecast:
-    """Next year's sales, by ridge regression of log growth on the company's past growth."""
+def forecast_sales(
+    panel: DataFrame, last_training_year: int = LAST_TRAINING_YEAR, max_log_growth: float = MAX_LOG_GROWTH
+) -> Forecast:
+    """Next year's sales, by ridge regression of log growth on the company's past growth.
+
+    Args:
+        max_log_growth: the fit takes a greater rise or fall for one of this size. No row is left out for it, and the
+            predictions are not limited.
+    """
     yearly = (
         panel.where("net_sales > 0")
         .selectExpr("*", f"max(net_sales) {_LAST_YEAR} AS previous_net_sales")
-        .selectExpr("*", f"{_limited('ln(net_sales) - ln(previous_net_sales)', MAX_LOG_GROWTH)} AS label")
+        .selectExpr("*", f"{_limited('ln(net_sales) - ln(previous_net_sales)', max_log_growth)} AS label")
     )
     inputs = {
         "last_growth": f"max(label) {_LAST_YEAR}",
@@ -136,7 +143,12 @@ def loss_forecast(spark: SparkSession, folder: str, last_training_year: int = LA
     return _reported(forecast_losses(panel, last_training_year), "loss_probability")
 
 
-def sales_forecast(spark: SparkSession, folder: str, last_training_year: int = LAST_TRAINING_YEAR) -> DataFrame:
+def sales_forecast(
+    spark: SparkSession,
+    folder: str,
+    last_training_year: int = LAST_TRAINING_YEAR,
+    max_log_growth: float = MAX_LOG_GROWTH,
+) -> DataFrame:
     """Each company's sales, predicted one year ahead, for each year after the training years."""
     panel = company_year_panel(spark, folder, ["net_sales"])
-    return _reported(forecast_sales(panel, last_training_year), "predicted_net_sales")
+    return _reported(forecast_sales(panel, last_training_year, max_log_growth), "predicted_net_sales")

@@ -1,8 +1,9 @@
 """Find filer codes that belong to one body.
 
 Filers are never compared in all pairs. Every name that a filer has gone by gives a set of keys, built so that two
-spellings one typing error apart have a key in common. Keys only find candidates: every two distinct entries with a
-key in common are scored on the whole name and the whole address, and the links that pass are closed transitively.
+spellings one typing error apart have a key in common. Keys only find candidates. Two holders of a key meet if they
+also share some evidence without which no score can pass, and are then scored on the whole name and the whole address.
+The links that pass are closed transitively, but never so as to join two corporate numbers.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +39,10 @@ _SUPPORT = """least(1D, CASE WHEN address_similarity IS NOT NULL THEN least(1D,
                              WHEN ours.is_corporation OR theirs.is_corporation THEN 0.85 ELSE 0.5 END
                         + if(ours.capital = theirs.capital, 0.3, 0) + if(ours.trade = theirs.trade, 0.15, 0))"""
 
+# What two entries must share, unless one has no address, for their support to exceed that of like streets alone.
+_EVIDENCE = ("house", "capital", "trade")
+_MOST_WITHOUT_EVIDENCE = 0.7
+
 
 def _entries(raw_companies: DataFrame, raw_documents: DataFrame) -> DataFrame:
     """One row per filer code and distinct name, from the master or from any listing, with what the master adds."""
@@ -90,28 +95,46 @@ def _profiles(entries: DataFrame) -> DataFrame:
     return merged.withColumn("keys", F.array_distinct(F.concat(*map(F.expr, hashes))))
 
 
-def _candidates(profiles: DataFrame, block_size: int) -> DataFrame:
-    """Each pair of profiles with a key in common once, as ``ours`` and ``theirs``, unless their numbers conflict.
+def _candidates(profiles: DataFrame, min_score: float, block_size: int) -> DataFrame:
+    """Each pair of profiles that has a key in common and could pass, once, as ``ours`` and ``theirs``.
 
-    A profile of several filers is paired with itself too. Every block of a key meets every block of that key.
+    The holders of a key meet in one room per value of each kind of evidence, so namesakes in other houses never meet.
+    In a last room they all sit, but only those who could pass without evidence ask. A profile of several filers is
+    paired with itself too. Every block of a room's askers meets every block of the room.
     """
-    keys = profiles.selectExpr("struct(*) AS ours", "profile", "explode(keys) AS key")
-    sizes = keys.groupBy("key").agg(
-        F.ceil(F.count("*") / block_size).alias("blocks"),
-        F.expr("min(ours.first_code) != max(ours.last_code) AS is_shared"),
+    number_key = "xxhash64(0, ours.corporate_number)"
+    needs_none = f"ours.place IS NULL OR key = {number_key} OR {min_score < _MOST_WITHOUT_EVIDENCE}"
+    rooms = ", ".join([*(f"'{kind}', ours.{kind}, true" for kind in _EVIDENCE), f"'none', '', {needs_none}"])
+    seats = (
+        profiles.selectExpr("struct(*) AS ours", "profile", "explode(keys) AS key")
+        .selectExpr("*", f"stack({len(_EVIDENCE) + 1}, {rooms}) AS (kind, value, asks)")
+        .where("value IS NOT NULL OR kind = 'house'")
+        .withColumn("room", F.xxhash64("key", "kind", "value"))
     )
-    holders = lookup_join(keys, materialize(sizes.where("is_shared")), "key", "inner", spread="profile").selectExpr(
-        "key", "ours", "pmod(xxhash64(profile), blocks) AS our_block", "explode(sequence(0, blocks - 1)) AS their_block"
+    sizes = seats.groupBy("room").agg(
+        F.ceil(F.count_if("asks") / block_size).alias("our_blocks"),
+        F.ceil(F.count("*") / block_size).alias("their_blocks"),
+        F.expr("min(ours.first_code) != max(ours.last_code) AS is_shared"),
     )
-    cell, partitions = ["key", "our_block", "their_block"], shuffle_partitions(profiles.sparkSession)
-    others = holders.toDF("key", "theirs", "their_block", "our_block")
+    in_use = materialize(sizes.where("is_shared AND our_blocks > 0"))
+    seated = lookup_join(seats, in_use, "room", "inner", spread="profile")
+
+    def in_blocks(rows: DataFrame, own: str, other: str, *columns: str) -> DataFrame:
+        blocks = f"pmod(xxhash64(profile), {own}s) AS {own}", f"explode(sequence(0, {other}s - 1)) AS {other}"
+        return rows.selectExpr("room", *columns, *blocks).repartition(shuffle_partitions(rows.sparkSession), *cell)
+
+    cell = ["room", "our_block", "their_block"]
+    first_kind = """CASE WHEN ours.house <=> theirs.house THEN 'house' WHEN ours.capital = theirs.capital THEN 'capital'
+                         WHEN ours.trade = theirs.trade THEN 'trade' ELSE 'none' END"""
+    least_key = "array_min(array_intersect(ours.keys, theirs.keys))"
+    first_key = f"if(ours.corporate_number = theirs.corporate_number, {number_key}, {least_key})"
     return (
-        holders.repartition(partitions, *cell)
-        .join(others.repartition(partitions, *cell), cell)
-        .where("ours.profile <= theirs.profile")
+        in_blocks(seated.where("asks"), "our_block", "their_block", "ours", "key", "kind")
+        .join(in_blocks(seated, "their_block", "our_block", "ours AS theirs", "asks AS they_ask"), cell)
+        .where("ours.profile <= theirs.profile OR NOT they_ask")
         .where("least(ours.first_code, theirs.first_code) != greatest(ours.last_code, theirs.last_code)")
         .where("(ours.corporate_number != theirs.corporate_number) IS NOT TRUE")
-        .where("key = array_min(array_intersect(ours.keys, theirs.keys))")
+        .where(f"kind = {first_kind} AND key = {first_key}")
         .select("ours", "theirs")
     )
 
@@ -140,25 +163,26 @@ def _scored(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns(evidence).withColumn("score", F.expr(score))
 
 
-def _unambiguous(links: DataFrame) -> DataFrame:
-    """Decide between the corporate numbers that a profile without one is linked to.
+def _bodies(matches: DataFrame) -> DataFrame:
+    """The ``body`` of each matched ``filer_code``, and whether another corporate number ``had_claim`` to it.
 
-    Each of its keys speaks for the number that scores best among the key's holders, or for none if two numbers tie.
-    Links between two profiles without a number, or with the same one, need no decision.
+    A corporate number is a body. Codes without one form groups among themselves, and a whole group joins the one number
+    that any of its codes matches best, or none if two numbers tie.
     """
-    is_settled = F.expr("ours.corporate_number <=> theirs.corporate_number")
-    claims = links.where(~is_settled).selectExpr(
-        "*",
-        "nvl2(ours.corporate_number, theirs.profile, ours.profile) AS claimant",
-        "coalesce(ours.corporate_number, theirs.corporate_number) AS number",
+    unnumbered = matches.where("corporate_number IS NULL")
+    among_themselves = undirected(unnumbered.where("matched_number IS NULL").select("filer_code", "matched_code"))
+    groups = connected_components(materialize(among_themselves)).selectExpr("node AS filer_code", "component")
+    grouped = lookup_join(unnumbered, groups, "filer_code", spread="matched_code")
+    grouped = materialize(grouped.withColumn("group", F.concat(F.lit("code "), F.coalesce("component", "filer_code"))))
+    is_claim = "FILTER (WHERE matched_number IS NOT NULL)"
+    best, rival = (f"({x}(struct({sign}score, matched_number)) {is_claim})" for x, sign in [("max", ""), ("min", "-")])
+    decided = grouped.groupBy("group").agg(
+        F.expr(f"if({best}.matched_number = {rival}.matched_number, {best}.matched_number, group) AS body"),
+        F.expr("min(matched_number) IS DISTINCT FROM max(matched_number) AS had_claim"),
     )
-    by_key = claims.withColumn("key", F.explode(F.array_intersect("ours.keys", "theirs.keys")))
-    best = by_key.groupBy("claimant", "key").agg(
-        F.expr("max(struct(score, number)).number AS number"), F.expr("min(struct(-score, number)).number AS rival")
-    )
-    chosen = materialize(best.where("number = rival").select("claimant", "number").distinct())
-    upheld = lookup_join(claims, chosen, chosen.columns, "left_semi", spread=["ours.profile", "theirs.profile"])
-    return links.where(is_settled).union(upheld.select(links.columns))
+    joined = lookup_join(grouped, decided, "group", spread=["filer_code", "matched_code"])
+    numbered = matches.where("corporate_number IS NOT NULL").selectExpr("filer_code", "corporate_number", "false")
+    return materialize(joined.select("filer_code", "body", "had_claim").union(numbered).distinct())
 
 
 def link_filers(
@@ -167,25 +191,33 @@ def link_filers(
     """Each filer code that shares its body with another, and its best link: ``matched_code``, ``score`` and evidence.
 
     ``body_code`` is the body's least code. ``needs_review`` marks a body in which some code has only a doubtful link,
-    or in which a chain of similar entries has joined two corporate numbers. ``block_size`` only spreads the work.
+    or also fits a company with another corporate number. ``block_size`` only spreads the work.
     """
     entries = materialize(_entries(raw_companies, raw_documents))
-    pairs = _candidates(materialize(_profiles(entries)), block_size)
-    links = _unambiguous(materialize(_scored(pairs).where(F.col("score") >= min_score)))
+    pairs = _candidates(materialize(_profiles(entries)), min_score, block_size)
     evidence = ["score", "name_similarity", "address_similarity", "numerals_differ"]
     from_either_end = "stack(2, ours.profile, theirs, theirs.profile, ours) AS (profile, other)"
-    ends = links.selectExpr(*evidence, from_either_end)
-    ends = ends.select(*evidence, "profile", "other.first_code", "other.last_code")
+    ends = _scored(pairs).where(F.col("score") >= min_score).selectExpr(*evidence, from_either_end)
+    other = ["other.first_code", "other.last_code", "other.corporate_number AS matched_number"]
+    ends = materialize(ends.selectExpr(*evidence, "profile", *other))
     matches = balanced_join(entries, ends, "profile", "filer_code", "first_code")
     matches = matches.withColumn("matched_code", F.expr("if(filer_code = first_code, last_code, first_code)"))
     shown = [*evidence, "matched_code", "filer_name", "address", "corporate_number"]
-    matches = materialize(matches.where("filer_code != matched_code").select("filer_code", *shown))
-    bodies = connected_components(undirected(matches.select("filer_code", "matched_code")))
-    best = greatest_per(matches, ["filer_code"], shown)
-    members = materialize(bodies.toDF("filer_code", "body_code", "code_count").join(best, "filer_code"))
-    is_doubtful = f"min(corporate_number) IS DISTINCT FROM max(corporate_number) OR min(score) < {SURE_SCORE}"
-    reviews = members.groupBy("body_code").agg(F.expr(is_doubtful).alias("needs_review"))
-    return lookup_join(members, reviews, "body_code", spread="filer_code")
+    matches = materialize(matches.where("filer_code != matched_code").select("filer_code", "matched_number", *shown))
+
+    bodies = _bodies(matches)
+    theirs = bodies.selectExpr("filer_code AS matched_code", "body AS matched_body")
+    placed = lookup_join(matches, bodies, "filer_code", spread="matched_code")
+    placed = lookup_join(placed, theirs, "matched_code", spread="filer_code")
+    within_first = [F.expr("body = matched_body AS is_within"), *shown, "body", "had_claim"]
+    members = materialize(greatest_per(placed, ["filer_code"], within_first))
+    summaries = members.groupBy("body").agg(
+        F.min("filer_code").alias("body_code"),
+        F.count("*").alias("code_count"),
+        F.expr(f"any(had_claim) OR min(score) < {SURE_SCORE}").alias("needs_review"),
+    )
+    shared = lookup_join(members, summaries.where("code_count > 1"), "body", "inner", spread="filer_code")
+    return shared.select("filer_code", "body_code", "code_count", *shown, "needs_review")
 
 
 def match_duplicate_filers(spark: SparkSession, folder: str, min_score: float = MIN_SCORE) -> DataFrame:

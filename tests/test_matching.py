@@ -4,6 +4,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from filingforge.learning import duplicate_filers
 from filingforge.learning.duplicate_filers import link_filers, match_duplicate_filers
 from filingforge.learning.element_mappings import suggest_element_mappings, suggest_metrics
 from filingforge.metrics import METRIC_OF_ELEMENT, SUMMARY_SUFFIX
@@ -158,15 +159,15 @@ def test_what_links_filers_and_what_does_not(spark):
     listings.append(listing("C", filer_code="past1", filer_name="昔話産業㈱"))
     companies = frame(spark, "raw_companies", [dict(zip(names, row)) for row in master])
     found = link_filers(companies, frame(spark, "raw_documents", listings))
-    sizes = {"form": 3, "typo": 2, "renamed": 2, "chain": 3, "postcode": 2, "short": 2, "past": 2}
+    sizes = {"form": 3, "typo": 2, "renamed": 2, "postcode": 2, "short": 2, "past": 2}
     assert_same_rows(
         found.select("filer_code", "body_code", "code_count", "needs_review"),
-        [(f"{body}{n + 1}", f"{body}1", size, body == "chain") for body, size in sizes.items() for n in range(size)],
+        [(f"{body}{n + 1}", f"{body}1", size, False) for body, size in sizes.items() for n in range(size)],
     )
 
 
 def link_master(spark, master, **options):
-    names = ["filer_code", "filer_name", "address", "corporate_number"]
+    names = ["filer_code", "filer_name", "address", "corporate_number", "capital"]
     companies = frame(spark, "raw_companies", [dict(zip(names, row)) for row in master])
     return link_filers(companies, frame(spark, "raw_documents", []), **options)
 
@@ -192,6 +193,31 @@ def test_namesakes_do_not_hide_duplicates(spark):
     assert bodies(link_master(spark, master)) == expected
 
 
+def test_two_corporate_numbers_never_become_one_body(spark):
+    one, two, three, four = (f"{number:013}" for number in range(1, 5))
+    master = [
+        ("exact", "アイウエオ株式会社", "東市1-2", one),
+        ("entry", "アイウエオ株式会社", "東市1-2", None),
+        ("similar", "アイウエン株式会社", "東市1-2", two),
+        ("left", "カキクケコサシ株式会社", "西市3-4", three),
+        ("left entry", "カキクケコサシ株式会社", "西市3-4", None),
+        ("right entry", "カキクケコサン株式会社", "西市3-4", None),
+        ("right", "ンキクケコサン株式会社", "西市3-4", four),
+    ]
+    found = link_master(spark, master)
+    assert bodies(found) == {frozenset({"exact", "entry"}), frozenset({"left", "left entry", "right entry"})}
+    assert all(row["needs_review"] for row in records_of(found))
+
+
+def test_namesakes_are_scored_only_if_they_share_evidence(spark, monkeypatch):
+    scored, score = [], duplicate_filers._scored
+    monkeypatch.setattr(duplicate_filers, "_scored", lambda pairs: scored.append(pairs.count()) or score(pairs))
+    master = [(f"E{n:03}", "山田　太郎", f"東市{n}-1", None, str(n)) for n in range(400)]
+    master += [("moved", "山田　太郎", "西郡7-7", None, "1"), ("unplaced", "山田　太郎", None, None, "2")]
+    assert bodies(link_master(spark, master)) == {frozenset({"E001", "moved"}), frozenset({"E002", "unplaced"})}
+    assert scored == [1 + 401]
+
+
 def test_all_holders_of_a_common_name_meet_across_blocks(spark, as_if_large):
     towns = [chr(ord("亜") + number) * 4 for number in range(12)]
     forms = {"plain": "{}", "copy": "{}", "long": "海県{}"}

@@ -10,21 +10,37 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from filingforge.jobs.documentation import write_catalog
-from filingforge.jobs.export import export_facts
-from filingforge.jobs.naming import DEFAULT_CREDIT, name_tables
-from filingforge.jobs.publishing import publish, read_sources, register_views
+from filingforge.jobs.compaction import SMALL_FILE_ROWS, clean_up, merge_small_files
+from filingforge.jobs.day_copy import day_table, publish_day_copy
+from filingforge.jobs.definitions import DEFAULT_CREDIT, name_tables
+from filingforge.jobs.documentation import catalog_table
+from filingforge.jobs.export import export_facts, export_table
+from filingforge.jobs.fact_copy import copy_table, facts_of_companies, open_fact_copy, publish_fact_copy
+from filingforge.jobs.inventory import write_manifest
+from filingforge.jobs.loading import load_and_balance, load_delivery
+from filingforge.jobs.publishing import ReleaseBlocked, publish, register_views
 from filingforge.jobs.refresh import refresh
 from filingforge.jobs.repair import repair
 from filingforge.models.facts import STAGED_FACT_SOURCES
+from filingforge.models.layers import read_sources
 from filingforge.plans.days import dates_to_fetch
 from filingforge.plans.filings import docs_to_fetch
+from filingforge.quality.audit import select_tests
 from filingforge.quality.published import release_tests
 from filingforge.reports import available_reports
 from filingforge.session import build_session
 from filingforge.settings import DEFAULT_RUN, InputNames, RunSettings, parse_type_list
+from filingforge.sources.archive_files import read_archive_files
 from filingforge.sources.landing import read_landing
-from filingforge.sources.tables import SourceError, import_tables, read_doc_types, read_tables
+from filingforge.sources.tables import (
+    SourceError,
+    import_tables,
+    read_doc_types,
+    read_filing_sizes,
+    read_table,
+    read_tables,
+)
+from filingforge.sources.unzipped import read_unzipped
 from filingforge.store.layout import SOURCE_TABLES, STORED_SCHEMAS, Store
 from filingforge.streaming.loading import start_landing_job
 
@@ -32,6 +48,14 @@ SHOWN_ROWS = 50
 
 _PLANS = {"days": dates_to_fetch, "filings": docs_to_fetch}
 
+# The tables that jobs keep beside the standard ones and replace whole, so that their earlier loads pile up too.
+_OWN_TABLES = {
+    "catalog_columns": catalog_table,
+    "facts_by_filing": copy_table,
+    "facts_by_year": export_table,
+    "listings_by_day": day_table,
+}
+
 
 def _names(options: argparse.Namespace) -> InputNames:
     return InputNames(dict(options.entry_key), dict(options.list_member))
@@ -83,10 +107,31 @@ def _plan(store: Store, options: argparse.Namespace) -> DataFrame:
 
 def _refresh(store: Store, options: argparse.Namespace) -> None:
     """Load the planned landed files and rebuild the published tables."""
-    refresh(store, read_landing(store.spark, options.landing), _settings(options), options.incremental)
+    settings = replace(_settings(options), blocking_tests=options.block)
+    refresh(store, read_landing(store.spark, options.landing), settings, options.incremental)
     _give_names(store, options)
 
 
+def _load(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Load everything that has landed, with neither plan nor build, and show what each raw table gained and lost."""
+    return load_and_balance(store, read_landing(store.spark, options.landing), _names(options))
+
+
+def _load_archives(store: Store, options: argparse.Namespace) -> None:
+    """Load the archives of some filings, or of all, straight from their ZIP files, however large those are."""
+    load_delivery(store, "raw_financial_facts", read_archive_files(store.spark, options.archives, options.doc_ids))
+
+
+def _load_unzipped(store: Store, options: argparse.Namespace) -> None:
+    """Load archives that were unzipped as they landed."""
+    load_delivery(store, "raw_financial_facts", read_unzipped(store.spark, options.archives))
+
+
+def _inventory(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Write a manifest of every file in a landing folder."""
+    return write_manifest(store, options.landing)
+
+
 def _repair(store: Store, options: argparse.Namespace) -> DataFrame:
     """Reload or queue again the days and filings whose stored rows disagree with their ledger."""
     return repair(store, read_landing(store.spark, options.landing), _names(options))
@@ -99,8 +144,8 @@ def _stream(store: Store, options: argparse.Namespace) -> None:
 
 
 def _publish(store: Store, options: argparse.Namespace) -> None:
-    """Rebuild the published tables and their column catalogue."""
-    write_catalog(store, publish(store))
+    """Rebuild the marts and their column catalogue, and release them unless a blocking data test fails."""
+    publish(store, blocking_tests=options.block)
     _give_names(store, options)
 
 
@@ -121,14 +166,33 @@ def _check(store: Store, options: argparse.Namespace) -> None:
 
 def _export(store: Store, _: argparse.Namespace) -> DataFrame:
     """Write the staged facts in one folder per reporting year."""
-    return export_facts(store, *read_tables(store.spark, store.root, *STAGED_FACT_SOURCES))
+    sources = read_tables(store.spark, store.root, *STAGED_FACT_SOURCES)
+    return export_facts(store, *sources, read_filing_sizes(store.spark, store.root))
+
+
+def _arrange(store: Store, options: argparse.Namespace) -> None:
+    """Publish a copy of the facts in buckets by filing, or of the listings in folders by day."""
+    if options.what == "facts":
+        raw_facts = read_table(store.spark, store.root, "raw_financial_facts")
+        publish_fact_copy(store, raw_facts, read_filing_sizes(store.spark, store.root))
+    else:
+        publish_day_copy(store, read_table(store.spark, store.root, "raw_documents"))
+
+
+def _lookup(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Fetch all facts of some companies from the copy that 'arrange' has published."""
+    raw_documents = read_table(store.spark, store.root, "raw_documents")
+    return facts_of_companies(open_fact_copy(store), raw_documents, options.sec_codes)
 
 
 def _compact(store: Store, options: argparse.Namespace) -> None:
-    """Fold a table's loads into one and print the paths that it no longer needs."""
-    table = store.table(options.table)
-    table.compact()
-    print(*table.unused_paths(), sep="\n")
+    """Merge a table's small files, and print the paths that neither it nor any published name needs any more."""
+    table = _OWN_TABLES[options.table](store) if options.table in _OWN_TABLES else store.table(options.table)
+    if options.whole:
+        table.compact()
+    else:
+        merge_small_files(table, options.small_file_rows)
+    print(*clean_up(store, table), sep="\n")
 
 
 def _report(store: Store, options: argparse.Namespace) -> DataFrame:
@@ -149,6 +213,14 @@ def _cap(text: str) -> int | None:
     return None if text == "none" else int(text)
 
 
+def _test_names(text: str) -> tuple[str, ...]:
+    try:
+        select_tests(names := parse_type_list(text))
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+    return names
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -169,6 +241,12 @@ def _parser() -> argparse.ArgumentParser:
     naming = argparse.ArgumentParser(add_help=False)
     naming.add_argument("--database", help="also give all layers lasting names in this database of Spark's catalog")
     naming.add_argument("--credit", default=DEFAULT_CREDIT, help="the credit line stored with the published names")
+    naming.add_argument(
+        "--block",
+        type=_test_names,
+        default=DEFAULT_RUN.blocking_tests,
+        help="the data tests that stop a release, such as fanout,ratio,mart_funds.grain or all",
+    )
     run = argparse.ArgumentParser(add_help=False, parents=[names])
     run.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     run.add_argument("--start-date", type=date.fromisoformat, default=DEFAULT_RUN.start_date)
@@ -178,7 +256,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--filings-per-commit", type=int, default=DEFAULT_RUN.filings_per_commit)
 
     def command(action: Callable, *shared: argparse.ArgumentParser) -> Callable:
-        sub = commands.add_parser(action.__name__[1:], help=action.__doc__, description=action.__doc__, parents=shared)
+        name = action.__name__[1:].replace("_", "-")
+        sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__, parents=shared)
         sub.add_argument("store", help="the folder of the store")
         sub.set_defaults(action=action)
         return sub.add_argument
@@ -190,6 +269,12 @@ def _parser() -> argparse.ArgumentParser:
     argument = command(_refresh, run, naming)
     argument("landing", help="the folder of downloads")
     argument("--incremental", action="store_true", help="compute key figures from the new archives only")
+    command(_load, names, result)("landing", help="the folder of downloads")
+    argument = command(_load_archives)
+    argument("archives", help="a folder of FILING/DOWNLOAD_TIME/NAME.zip")
+    argument("--doc-ids", type=parse_type_list, help="such as S0000001,S0000002")
+    command(_load_unzipped)("archives", help="a folder of FILING/DOWNLOAD_TIME/XBRL_TO_CSV/NAME.csv")
+    command(_inventory, result)("landing", help="the folder of downloads")
     command(_repair, names, result)("landing", help="the folder of downloads")
     argument = command(_stream, names)
     argument("landing", help="the folder of downloads")
@@ -199,7 +284,12 @@ def _parser() -> argparse.ArgumentParser:
     command(_publish, naming)
     command(_check, result)
     command(_export, result)
-    command(_compact)("table", choices=STORED_SCHEMAS)
+    command(_arrange)("what", choices=["facts", "listings"])
+    command(_lookup, result)("sec_codes", type=parse_type_list, help="securities codes, such as A0010,A0020")
+    argument = command(_compact)
+    argument("table", choices=[*STORED_SCHEMAS, *_OWN_TABLES])
+    argument("--small-file-rows", type=int, default=SMALL_FILE_ROWS)
+    argument("--whole", action="store_true", help="rewrite all loads, the large ones too, into one")
     argument = command(_report, names, result)
     argument("name", choices=available_reports(), metavar="name", help="one of: %(choices)s")
     argument("--set", metavar="NAME=VALUE", help="a parameter of the report: text, a list a,b or JSON", **assignments)
@@ -214,7 +304,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("filingforge").setLevel(logging.INFO)
     try:
         result = options.action(Store(build_session(), options.store), options)
-    except SourceError as error:
+    except (SourceError, ReleaseBlocked) as error:
         raise SystemExit(f"error: {error}") from error
     if result is not None and options.output:
         result.write.parquet(options.output)

@@ -2,8 +2,13 @@
 
 Spark's casts accept more than the service's formats, such as full-width digits or a bare year, so a
 pattern decides what is well formed before each cast. In these patterns digits and white space are ASCII.
+Each rule is stated once, in Spark SQL, so that the DataFrame code and the functions published to SQL readers share it.
 """
 
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,8 +22,7 @@ _DATE = rf"^\s*+({_YEAR}([-/])\d\d?\2\d\d?)(?:[ T]{_TIME_OF_DAY})?\s*+\z"
 _MINUTE = rf"^\s*+{_YEAR}-\d\d?-\d\d? +\d\d?:\d\d?\s*+\z"
 
 
-def decimal_sql(name: str, scale: int = 4) -> str:
-    """``parse_decimal`` as Spark SQL, for the definition of a view."""
+def _decimal_sql(name: str, scale: int = 4) -> str:
     decimal = f"DECIMAL(38, {scale})"
     exact = f"try_cast({name} AS {decimal})"
     # The decimal cast expands exponents digit by digit and fails on '1e-2000000000'; the double cast does not.
@@ -28,22 +32,73 @@ def decimal_sql(name: str, scale: int = 4) -> str:
     return f"CASE WHEN {plain} THEN {exact} WHEN {with_exponent} THEN {scaled} END"
 
 
+def _integer_sql(name: str, integer_type: str) -> str:
+    return f"try_cast({_decimal_sql(name, scale=0)} AS {integer_type})"
+
+
+def _date_sql(name: str) -> str:
+    return f"try_cast(replace(nullif(regexp_extract({name}, r'{_DATE}', 1), ''), '/', '-') AS DATE)"
+
+
+def _minute_sql(name: str) -> str:
+    return f"CASE WHEN {name} RLIKE r'{_MINUTE}' THEN try_cast(regexp_replace({name}, '  +', ' ') AS TIMESTAMP_NTZ) END"
+
+
 def parse_decimal(name: str, scale: int = 4) -> Column:
     """A number with optional sign, point and exponent, rounded half away from zero to ``scale`` places."""
-    return F.expr(decimal_sql(name, scale))
+    return F.expr(_decimal_sql(name, scale))
 
 
 def parse_integer(name: str, integer_type: str = "bigint") -> Column:
     """A decimal number rounded to a whole one; null if it does not fit ``integer_type``."""
-    return parse_decimal(name, scale=0).try_cast(integer_type)
+    return F.expr(_integer_sql(name, integer_type))
 
 
 def parse_date(name: str) -> Column:
     """Year, month and day joined by '-' or by '/'. A valid time of day after them is dropped."""
-    day = F.nullif(F.regexp_extract(name, _DATE, 1), F.lit(""))
-    return F.replace(day, F.lit("/"), F.lit("-")).try_cast("date")
+    return F.expr(_date_sql(name))
 
 
 def parse_minute(name: str) -> Column:
     """'year-month-day hour:minute' as a timestamp without a zone."""
-    return F.when(F.col(name).rlike(_MINUTE), F.regexp_replace(name, "  +", " ").try_cast("timestamp_ntz"))
+    return F.expr(_minute_sql(name))
+
+
+class Parser(NamedTuple):
+    """A rule as ``sql`` over a column's name, the type that it gives, and what it ``accepts``."""
+
+    sql: Callable[[str], str]
+    result_type: str
+    accepts: str
+
+
+PARSERS = {
+    "decimal": Parser(_decimal_sql, "DECIMAL(38, 4)", "A number in ASCII digits, rounded to four places"),
+    "bigint": Parser(partial(_integer_sql, integer_type="BIGINT"), "BIGINT", "A number in ASCII digits, rounded"),
+    "integer": Parser(partial(_integer_sql, integer_type="INT"), "INT", "A number in ASCII digits, rounded"),
+    "date": Parser(_date_sql, "DATE", "Year, month and day joined by - or by /, with or without a time"),
+    "timestamp": Parser(_minute_sql, "TIMESTAMP_NTZ", "Year-month-day hour:minute"),
+}
+
+# The raw columns that the published tables type, each with its parser.
+PARSED_COLUMNS = {
+    "raw_documents": {
+        "seq_number": "integer",
+        "period_start": "date",
+        "period_end": "date",
+        "submit_datetime": "timestamp",
+        "ope_datetime": "timestamp",
+    },
+    "raw_companies": {"capital": "bigint"},
+    "raw_financial_facts": {"value": "decimal"},
+}
+
+
+def parsed_columns(table_name: str) -> dict[str, Column]:
+    """The typed form of each column of a raw table that is parsed from text."""
+    return {name: F.expr(PARSERS[parser].sql(name)) for name, parser in PARSED_COLUMNS.get(table_name, {}).items()}
+
+
+def rows_meant_to_parse(table_name: str) -> str:
+    """A SQL condition on the rows of a raw table. Facts without a unit are prose, so theirs is no failure."""
+    return "unit_id IS NOT NULL" if table_name == "raw_financial_facts" else "true"

@@ -6,12 +6,12 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingforge.jobs.loading import RunStopped, load_delivery, log_commit, stop_after
+from filingforge.jobs.loading import RunStopped, load_delivery, log_commit, note_faults, stop_after
 from filingforge.plans.filings import FILINGS_PER_BATCH, number_queue, pending_filings, plan_filings
 from filingforge.schemas import BIGINT, FLAG, schema_of
 from filingforge.session import materialize, scratch_folder
 from filingforge.settings import UNCAPPED_RUN, RunSettings
-from filingforge.sources.archives import fact_rows, read_archives
+from filingforge.sources.archives import read_archives
 from filingforge.sources.delivery import Delivery
 from filingforge.sources.tables import read_table, read_tables, working_copy
 from filingforge.store.layout import Store
@@ -22,36 +22,40 @@ _JOURNAL = schema_of(["doc_id"], commit_no=BIGINT, after_restart=FLAG)
 
 
 def archive_commits(
-    store: Store, listings: DataFrame, archives: DataFrame, settings: RunSettings, min_commits: int = 1
+    store: Store, listings: DataFrame, archives: DataFrame, settings: RunSettings, start_small: bool = False
 ) -> Iterator[Delivery]:
     """Plan from the store's ledger and yield the planned archives in queue order, as one delivery per commit.
 
-    A commit takes whole batches of the queue: as many as ``settings.filings_per_commit`` allows, or fewer to make
-    ``min_commits``. If there are several, the archives are first copied into a folder per commit, still compressed,
-    so that no commit scans those of the others.
+    A commit takes whole batches of the queue, as many as ``settings.filings_per_commit`` allows, and no archive is
+    decoded before its commit's turn. If there are several, the archives are first copied into a folder per commit,
+    still compressed, so that no commit scans those of the others.
+
+    Args:
+        start_small: take one batch at a time until something has been loaded.
     """
     ledger = store.read("financial_fetch_progress")
-    whole = read_archives(archives, plan_filings(listings, ledger, settings))
-    count = whole.chosen.count()
-    if count <= (settings.filings_per_commit if min_commits == 1 else 1):
-        yield whole
+    planned = plan_filings(listings, ledger, settings).select("doc_id")
+    landed = materialize(planned.join(archives, "doc_id", "left_semi"))
+    if not start_small and landed.count() <= settings.filings_per_commit:
+        yield read_archives(archives, landed)
         return
 
     queue = number_queue(pending_filings(listings, ledger, settings.filing_types))
-    queue = queue.withColumn("batch", F.expr(f"(queue_position - 1) DIV {FILINGS_PER_BATCH}"))
-    batched = materialize(whole.chosen.join(queue, "doc_id"))
-    first, last = batched.agg(F.min("batch"), F.max("batch")).first()
-    width = max(1, min(settings.filings_per_commit // FILINGS_PER_BATCH, -(-(last - first + 1) // min_commits)))
-    chosen = batched.withColumn("part", F.expr(f"(batch - {first}) DIV {width}"))
-    folder = scratch_folder(store.spark, "commits")
-    staged = archives.join(chosen.select("archive_id", "part"), "archive_id")
-    staged.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
-    rejected = whole.rejected
-    for (part,) in sorted(chosen.select("part").distinct().collect()):
-        own, files = chosen.where(F.col("part") == part), store.spark.read.parquet(f"{folder}/part={part}")
+    batch = f"(queue_position - 1) DIV {FILINGS_PER_BATCH} AS batch"
+    waiting = materialize(landed.join(queue, "doc_id").selectExpr("doc_id", batch))
+    while (first := waiting.agg(F.min("batch")).first()[0]) is not None and start_small:
+        delivery = read_archives(archives, waiting.where(F.col("batch") == first))
+        yield delivery
+        waiting, start_small = waiting.where(F.col("batch") > first), delivery.chosen.isEmpty()
+    if first is None:
+        return
+
+    width, folder = max(1, settings.filings_per_commit // FILINGS_PER_BATCH), scratch_folder(store.spark, "commits")
+    parts = waiting.selectExpr("doc_id", f"(batch - {first}) DIV {width} AS part")
+    archives.join(parts, "doc_id").hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+    for (part,) in sorted(parts.select("part").distinct().collect()):
         logger.info("loading batches %d to %d of the queue", first + part * width + 1, first + (part + 1) * width)
-        yield Delivery(fact_rows(files, own), own, rejected)
-        rejected = rejected.limit(0)
+        yield read_archives(store.spark.read.parquet(f"{folder}/part={part}"))
 
 
 def batched_facts_backfill(spark: SparkSession, folder: str, settings: RunSettings = UNCAPPED_RUN) -> DataFrame:
@@ -67,7 +71,10 @@ def batched_facts_backfill(spark: SparkSession, folder: str, settings: RunSettin
     def run(after_restart: bool) -> None:
         nonlocal commits
         store = Store(spark, root)
-        for delivery in archive_commits(store, listings, archives, settings, min_commits=1 if after_restart else 2):
+        for delivery in archive_commits(store, listings, archives, settings, start_small=not after_restart):
+            if delivery.chosen.isEmpty():
+                note_faults(store, delivery)
+                continue
             on_commit = stop_after("raw_financial_facts") if commits == 1 and not after_restart else log_commit
             load_delivery(store, "raw_financial_facts", delivery, on_commit)
             commits += 1

@@ -1,0 +1,47 @@
+"""A published copy of the listings with one folder per day, for work on a few days of a long history.
+
+The stored listings keep few large files, because every build reads all of them. This copy serves the other kind of
+reader: one that joins to some days, such as those that a run is about to fetch again.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from filingforge.plans.days import dates_to_fetch
+from filingforge.schemas import RAW_SCHEMAS
+from filingforge.session import materialize, shuffle_partitions
+from filingforge.settings import DEFAULT_RUN, RunSettings
+from filingforge.sources.filing_lists import on_days
+from filingforge.sources.tables import SourceError, read_table
+from filingforge.store.layout import Store
+from filingforge.store.table import Table
+
+
+def day_table(store: Store) -> Table:
+    return store.own_table("listings_by_day", RAW_SCHEMAS["raw_documents"], partition_by=["fetch_date"])
+
+
+def publish_day_copy(store: Store, raw_documents: DataFrame) -> None:
+    """Replace the store's copy. Ranges give an ordinary day one file and share a very busy day among several tasks."""
+    by_day = raw_documents.repartitionByRange(shuffle_partitions(store.spark), "fetch_date", "doc_id")
+    day_table(store).overwrite(by_day)
+
+
+def listings_of_days(store: Store, days: DataFrame) -> DataFrame:
+    """The copy's listings whose ``fetch_date`` is among ``days``. Only the folders of those days are read.
+
+    Spark prunes partitions by the other side of a join only if that side is filtered, hence the days' own bounds.
+    """
+    if not day_table(store).exists():
+        raise SourceError(f"{store.root} has no copy of the listings by day yet")
+    days = materialize(days.select("fetch_date").distinct())
+    first, last = days.agg(F.min("fetch_date"), F.max("fetch_date")).first()
+    listings = on_days(day_table(store).read(), days.where(F.col("fetch_date").between(first, last)))
+    return listings.select(*RAW_SCHEMAS["raw_documents"].names)
+
+
+def listings_to_refetch(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
+    """The stored listings that the next run may replace, those of its planned days, read from a copy by day."""
+    store = Store.scratch(spark)
+    publish_day_copy(store, read_table(spark, folder, "raw_documents", verify=True))
+    return listings_of_days(store, dates_to_fetch(spark, folder, settings))

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filingforge.catalog import FACT_FILING_COLUMNS, PUBLISHED
-from filingforge.jobs.publishing import MODEL_SOURCES, Tables, compute_model
-from filingforge.models.documents import latest_listings
-from filingforge.models.facts import with_numbers
+from filingforge.models.facts import attach_filings, with_numbers
+from filingforge.models.layers import FILING_SIZES, MODEL_SOURCES, Tables, compute_model
 from filingforge.schemas import BIGINT, INT, TEXT, schema_of
 from filingforge.sources.tables import read_table
 from filingforge.store.layout import MARTS, Store
+from filingforge.store.table import Table
 
 _DOCUMENTATION = schema_of(["table_name", "column_name"], ordinal=INT, data_type=TEXT, title=TEXT, description=TEXT)
 CATALOG_SCHEMA = StructType([*_DOCUMENTATION, *schema_of(row_count=BIGINT, filled_count=BIGINT)])
@@ -31,7 +31,7 @@ def column_documentation(spark: SparkSession) -> DataFrame:
 
 def _per_column(table_name: str, totals: DataFrame) -> DataFrame:
     """Turn one row with ``row_count`` and a count under each column's name into one row per column."""
-    counts = totals.fillna(0).unpivot("row_count", None, "column_name", "filled_count")
+    counts = totals.unpivot("row_count", None, "column_name", "filled_count")
     return counts.withColumn("table_name", F.lit(table_name))
 
 
@@ -39,34 +39,43 @@ def _mart_totals(mart: DataFrame) -> DataFrame:
     return mart.selectExpr("count(*) AS row_count", *[f"count({name}) AS {name}" for name in mart.columns])
 
 
-def _fact_totals(raw_facts: DataFrame, raw_documents: DataFrame) -> DataFrame:
-    """The same for the staged facts. They are counted per filing before the join, so that none is shuffled."""
+def _fact_totals(tables: Tables, read_facts: bool) -> DataFrame:
+    """The same for the staged facts. They are counted per filing before the view's join, so that none is shuffled."""
     own = [name for name in PUBLISHED["stg_financial_facts"].schema.names if name not in FACT_FILING_COLUMNS]
-    per_filing = with_numbers(raw_facts).groupBy("doc_id").agg(
-        F.count("*").alias("facts"), *[F.count(name).alias(f"filled_{name}") for name in own]
-    )
-    return per_filing.join(latest_listings(raw_documents, FACT_FILING_COLUMNS), "doc_id", "left").selectExpr(
-        "sum(facts) AS row_count",
-        *[f"sum(filled_{name}) AS {name}" for name in own],
-        *[f"sum(facts) FILTER (WHERE {name} IS NOT NULL) AS {name}" for name in FACT_FILING_COLUMNS],
+    if read_facts:
+        filled = [F.count(name).alias(f"filled_{name}") for name in own]
+        facts = with_numbers(tables["raw_financial_facts"])
+        per_filing = facts.groupBy("doc_id").agg(F.count("*").alias("row_count"), *filled)
+    else:
+        per_filing = tables[FILING_SIZES]
+    return attach_filings(per_filing, tables["raw_documents"]).selectExpr(
+        "coalesce(sum(row_count), 0) AS row_count",
+        *[f"coalesce(sum(filled_{name}), 0) AS {name}" if read_facts else f"bigint(NULL) AS {name}" for name in own],
+        *[f"coalesce(sum(row_count) FILTER (WHERE {name} IS NOT NULL), 0) AS {name}" for name in FACT_FILING_COLUMNS],
     )
 
 
-def write_catalog(store: Store, tables: Tables) -> DataFrame:
-    """Write ``catalog_columns``: each published column with its documentation and how often it is filled.
+def catalog_table(store: Store) -> Table:
+    """The written catalogue, which every build renews together with the marts."""
+    return store.own_table("catalog_columns", CATALOG_SCHEMA)
+
+
+def catalog_rows(tables: Tables, read_facts: bool = True) -> DataFrame:
+    """Each published column with its documentation and how often it is filled.
 
-    ``tables`` holds the marts and the raw tables, as ``publish`` returns them.
+    ``tables`` holds the marts and their sources. Without ``read_facts`` the staged facts are counted on the store's
+    index, and ``filled_count`` is null for the columns that do not come from the filing.
     """
     totals = {name: _mart_totals(tables[name]) for name in MARTS}
-    totals["stg_financial_facts"] = _fact_totals(tables["raw_financial_facts"], tables["raw_documents"])
+    totals["stg_financial_facts"] = _fact_totals(tables, read_facts)
     counts = reduce(DataFrame.unionByName, [_per_column(name, row) for name, row in totals.items()])
-    table = store.own_table("catalog_columns", CATALOG_SCHEMA)
-    table.overwrite(counts.join(column_documentation(store.spark), ["table_name", "column_name"]))
-    return table.read()
+    return counts.join(column_documentation(counts.sparkSession), ["table_name", "column_name"]).coalesce(1)
 
 
 def catalog_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Document every column of the published tables, with its position, type, title and filled rows."""
     sources = {name: read_table(spark, folder, name) for name in MODEL_SOURCES}
     marts = {name: compute_model(name, sources).to(PUBLISHED[name].schema) for name in MARTS}
-    return write_catalog(Store.scratch(spark), sources | marts)
+    table = catalog_table(Store.scratch(spark))
+    table.overwrite(catalog_rows(sources | marts))
+    return table.read()

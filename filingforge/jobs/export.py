@@ -9,7 +9,7 @@ from filingforge.models.documents import latest_listings
 from filingforge.models.facts import STAGED_FACT_SOURCES, stage_facts
 from filingforge.operators.lookup import fits_broadcast
 from filingforge.schemas import INT, schema_of
-from filingforge.sources.tables import read_tables
+from filingforge.sources.tables import read_filing_sizes, read_tables
 from filingforge.store.layout import Store
 from filingforge.store.table import Table
 
@@ -21,13 +21,15 @@ def export_table(store: Store) -> Table:
     return store.own_table("facts_by_year", EXPORT_SCHEMA, partition_by=["period_year"])
 
 
-def export_facts(store: Store, raw_facts: DataFrame, raw_documents: DataFrame, filing_ledger: DataFrame) -> DataFrame:
+def export_facts(
+    store: Store, raw_facts: DataFrame, raw_documents: DataFrame, filing_sizes: DataFrame | None = None
+) -> DataFrame:
     """Replace the export and return its manifest, counted on the written files.
 
     The facts are shuffled once, into pieces of about the advisory partition size: by the join to their filings, or
     by year if the filings are broadcast. Each file is sorted by element, so a reader of one element skips the rest.
     """
-    by_year = stage_facts(raw_facts, raw_documents, filing_ledger).withColumn("period_year", F.year("period_end"))
+    by_year = stage_facts(raw_facts, raw_documents, filing_sizes).withColumn("period_year", F.year("period_end"))
     if fits_broadcast(latest_listings(raw_documents, FACT_FILING_COLUMNS)):
         by_year = by_year.hint("rebalance", "period_year")
     table = export_table(store)
@@ -42,4 +44,5 @@ def export_facts(store: Store, raw_facts: DataFrame, raw_documents: DataFrame, f
 
 def export_facts_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Export the long facts by reporting year to a scratch store and return one manifest row per year."""
-    return export_facts(Store.scratch(spark), *read_tables(spark, folder, *STAGED_FACT_SOURCES))
+    sources = read_tables(spark, folder, *STAGED_FACT_SOURCES)
+    return export_facts(Store.scratch(spark), *sources, read_filing_sizes(spark, folder))

@@ -8,16 +8,20 @@ import logging
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from threading import Lock
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from filingforge.functions.parsing import parsed_columns, rows_meant_to_parse
 from filingforge.schemas import RAW_SCHEMAS
-from filingforge.session import run_together, shuffle_partitions
+from filingforge.session import run_together, shuffle_partitions, small_frame
 from filingforge.settings import USUAL_NAMES, InputNames
 from filingforge.sources.archives import read_archives
 from filingforge.sources.code_lists import read_snapshot
 from filingforge.sources.delivery import Delivery
 from filingforge.sources.filing_lists import listing_rows, read_filing_lists
+from filingforge.sources.landing import Landing, read_landing
 from filingforge.sources.tables import read_table, working_copy
 from filingforge.store.layout import Store
 from filingforge.store.table import MAX_ROWS_PER_FILE
@@ -33,6 +37,23 @@ CommitListener = Callable[[str], None]
 _REJECTING = Lock()
 
 
+class Loaded(NamedTuple):
+    """What one commit has brought to a raw table, counted while it was written. The defaults stand for no commit.
+
+    Attributes:
+        rows: the new rows as written.
+        replaced: the days or filings that they replace; ``None`` for a master, which they replace whole.
+        checked_cells: the filled cells of the new rows that the published tables will type.
+        failed_cells: those of them that will become null. They are loaded as they are.
+    """
+
+    rows: DataFrame | None = None
+    replaced: DataFrame | None = None
+    rows_loaded: int = 0
+    checked_cells: int = 0
+    failed_cells: int = 0
+
+
 def log_commit(table_name: str) -> None:
     logger.info("%s is current", table_name)
 
@@ -68,14 +89,32 @@ def note_faults(store: Store, delivery: Delivery) -> None:
     run_together(store.spark, jobs)
 
 
-def replace_rows(store: Store, table_name: str, delivery: Delivery) -> DataFrame | None:
-    """Replace every day or filing of ``delivery`` in one commit, and note its faults.
-
-    Returns the rows as written, or ``None`` if nothing readable has landed and so nothing was committed.
-    """
-
-    def replace() -> DataFrame | None:
-        return None if delivery.chosen.isEmpty() else store.table(table_name).replace(delivery.chosen, delivery.rows)
+def _write_counting(store: Store, table_name: str, rows: DataFrame, replaced: DataFrame | None = None) -> Loaded:
+    """Commit ``rows``, and let the tasks that write them count them. Spark counts a retried write task only once."""
+    checked, failed, is_meant = F.lit(0), F.lit(0), F.expr(rows_meant_to_parse(table_name))
+    for name, typed in parsed_columns(table_name).items():
+        is_checked = is_meant & F.col(name).isNotNull()
+        checked, failed = checked + F.count_if(is_checked), failed + F.count_if(is_checked & typed.isNull())
+    measures = {"rows_loaded": F.count("*"), "checked_cells": checked, "failed_cells": failed}
+    totals, table = Observation(), store.table(table_name)
+    counted = rows.observe(totals, *(measure.alias(name) for name, measure in measures.items()))
+    if replaced is None:
+        table.overwrite(counted)
+        written = table.read()
+    else:
+        written = table.replace(replaced, counted)
+    loaded = Loaded(written, replaced, **totals.get)
+    logger.info("%s gained %d rows with %d cells to type, of which %d do not parse", table_name, *loaded[2:])
+    return loaded
+
+
+def replace_rows(store: Store, table_name: str, delivery: Delivery) -> Loaded:
+    """Replace every day or filing of ``delivery`` in one commit, unless none is readable, and note its faults."""
+
+    def replace() -> Loaded:
+        if delivery.chosen.isEmpty():
+            return Loaded()
+        return _write_counting(store, table_name, delivery.rows, delivery.chosen)
 
     return run_together(store.spark, [replace, partial(note_faults, store, delivery)])[0]
 
@@ -86,32 +125,76 @@ def load_delivery(
     delivery: Delivery,
     on_commit: CommitListener = log_commit,
     derive: Callable[[Delivery], object] | None = None,
-) -> None:
+) -> Loaded:
     """Load listings or facts, then record them in their ledger. ``on_commit`` hears of each table once it is current.
 
     ``derive`` is given the delivery with its written rows before the ledger records them.
     """
-    written = replace_rows(store, table_name, delivery)
+    loaded = replace_rows(store, table_name, delivery)
     on_commit(table_name)
-    if written is not None:
+    if loaded.rows is not None:
         if derive:
-            derive(delivery._replace(rows=written))
+            derive(delivery._replace(rows=loaded.rows))
         store.table(LEDGER_TABLES[table_name]).upsert(delivery.chosen)
     on_commit(LEDGER_TABLES[table_name])
+    return loaded
 
 
 def load_masters(
     store: Store, code_lists: DataFrame, kinds: Sequence[str] = tuple(MASTER_TABLES), names: InputNames = USUAL_NAMES
-) -> None:
+) -> dict[str, Loaded]:
     """Replace the master of each kind by its latest readable snapshot. Without one it stays as it is."""
-    snapshots = run_together(store.spark, [partial(read_snapshot, code_lists, kind, names) for kind in kinds])
-    writes = [partial(set_aside, store, reduce(DataFrame.union, [snapshot.rejected for snapshot in snapshots]))]
-    for kind, snapshot in zip(kinds, snapshots):
-        if snapshot.rows is None:
+
+    def replace(kind: str, rows: DataFrame | None) -> Loaded:
+        if rows is None:
             logger.warning("no readable %s list has landed; %s stays as it is", kind, MASTER_TABLES[kind])
-        else:
-            writes.append(partial(store.table(MASTER_TABLES[kind]).overwrite, snapshot.rows))
-    run_together(store.spark, writes)
+            return Loaded()
+        return _write_counting(store, MASTER_TABLES[kind], rows)
+
+    snapshots = run_together(store.spark, [partial(read_snapshot, code_lists, kind, names) for kind in kinds])
+    writes = [partial(replace, kind, snapshot.rows) for kind, snapshot in zip(kinds, snapshots)]
+    writes.append(partial(set_aside, store, reduce(DataFrame.union, [snapshot.rejected for snapshot in snapshots])))
+    return dict(zip([MASTER_TABLES[kind] for kind in kinds], run_together(store.spark, writes)))
+
+
+def load_landed(store: Store, landing: Landing, names: InputNames = USUAL_NAMES) -> dict[str, Loaded]:
+    """Load everything that has landed into the four raw tables and their ledgers, with neither plan nor build."""
+    listings, facts, masters, _ = run_together(
+        store.spark,
+        [
+            lambda: load_delivery(store, "raw_documents", read_filing_lists(landing.list_replies, names)),
+            lambda: load_delivery(store, "raw_financial_facts", read_archives(landing.fact_archives)),
+            lambda: load_masters(store, landing.code_lists, names=names),
+            lambda: set_aside(store, landing.strays),
+        ],
+    )
+    return {"raw_documents": listings, "raw_financial_facts": facts, **masters}
+
+
+def load_and_balance(store: Store, landing: Landing, names: InputNames = USUAL_NAMES) -> DataFrame:
+    """Call ``load_landed``, and give per raw table the rows that it had, gained, lost and has, and its new cells.
+
+    Gains and cells are counted by the load itself, and the losses of the facts on their index. ``rows_after`` is
+    counted anew on the written table, so it proves the other three.
+    """
+    before = {name: store.table(name).key_sizes() for name in RAW_SCHEMAS}
+
+    def balance(name: str, loaded: Loaded) -> tuple:
+        table, removed = store.table(name), before[name]
+        if loaded.replaced is not None:
+            removed = removed.join(loaded.replaced, list(table.key), "left_semi")
+        had, lost = (rows.agg(F.sum("row_count")).first()[0] or 0 for rows in (before[name], removed))
+        changes = loaded.rows_loaded, 0 if loaded.rows is None else lost
+        return name, had, *changes, table.read().count(), loaded.checked_cells, loaded.failed_cells
+
+    rows = run_together(store.spark, [partial(balance, *entry) for entry in load_landed(store, landing, names).items()])
+    counts = ["rows_before", "rows_loaded", "rows_removed", "rows_after", "checked_cells", "failed_cells"]
+    return small_frame(store.spark, rows, ", ".join(["table_name STRING", *(f"{name} BIGINT" for name in counts)]))
+
+
+def load_totals(spark: SparkSession, folder: str, names: InputNames = USUAL_NAMES) -> DataFrame:
+    """Load all landed files into a copy of the raw tables, and report each one's gains, losses and untypable cells."""
+    return load_and_balance(working_copy(spark, folder, *RAW_SCHEMAS), read_landing(spark, folder), names)
 
 
 def ingest_filing_list(spark: SparkSession, folder: str) -> DataFrame:

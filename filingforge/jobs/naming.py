@@ -1,118 +1,166 @@
-"""Give all layers lasting names in Spark's catalog, for readers who have only SQL.
+"""What readers who have only SQL find under the lasting names: after a build, between builds and after a refused one.
 
-The marts become external Parquet tables, and the raw and staged layers become views over the files. Every name points
-to the loads that were current when it was published, so readers see one consistent release until the next.
+Each report works on a copy and reads back through a new session, which shares no temporary names with its own.
 """
 
-import uuid
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
-
-from filingforge.catalog import FACT_FILING_COLUMNS, PUBLISHED
-from filingforge.functions.parsing import decimal_sql
-from filingforge.jobs.publishing import publish, read_sources
-from filingforge.models.documents import latest_listings
-from filingforge.schemas import RAW_SCHEMAS
-from filingforge.sources.tables import read_table, working_copy
-from filingforge.store import files
-from filingforge.store.layout import MARTS, STORED_SCHEMAS, Store
-
-DEFAULT_CREDIT = "Source: disclosure service; no warranty"
-
-_STAGED = PUBLISHED["stg_financial_facts"].schema
-_FILING_KEYS = StructType([_STAGED[name] for name in ("doc_id", *FACT_FILING_COLUMNS)])
-_PROPERTIES = ("title", "description", "credit")
-
-
-def name_tables(store: Store, database: str, credit: str = DEFAULT_CREDIT, source_folder: str | None = None) -> str:
-    """Register a published store's layers in ``database``, and return the path of a script that does the same.
-
-    The names last as long as the catalog does. An application with another catalog runs the script, for example with
-    ``spark-sql -f``. Each name has the property ``published``, and the published ones ``title``, ``description`` and
-    ``credit``. ``source_folder`` holds the raw tables if the store does not.
-    """
-    statements = list(_definitions(store, "`{}`".format(database.replace("`", "``")), credit, source_folder))
-    for statement in statements:
-        store.spark.sql(statement)
-    folder = f"{store.root}/definitions"
-    script = f"{folder}/{len(files.list_names(store.spark, folder)) + 1:08d}.sql"
-    files.write_text(store.spark, script, "".join(f"{statement};\n" for statement in statements))
-    return script
+from pyspark.sql import functions as F
+
+from filingforge.catalog import PUBLISHED
+from filingforge.functions.parsing import PARSED_COLUMNS, PARSERS, rows_meant_to_parse
+from filingforge.jobs.definitions import (
+    DEFAULT_CREDIT,
+    PROPERTIES,
+    literal,
+    name_parsers,
+    name_sources,
+    name_tables,
+    new_database_name,
+)
+from filingforge.jobs.documentation import catalog_table
+from filingforge.jobs.loading import load_landed
+from filingforge.jobs.publishing import ReleaseBlocked, build_candidate, publish, release
+from filingforge.models.layers import MODEL_SOURCES, read_sources
+from filingforge.quality.audit import ALL_TESTS, select_tests
+from filingforge.session import run_together, scratch_folder, small_frame
+from filingforge.settings import USUAL_BLOCKING_TESTS
+from filingforge.sources.landing import read_landing
+from filingforge.sources.tables import working_copy
+from filingforge.store.layout import MARTS, Store
+
+# The column of ``sql_parsers`` that holds the results of each type; whole numbers go with the decimals.
+_VALUE_COLUMNS = {"DECIMAL(38, 4)": "number_value", "DATE": "date_value", "TIMESTAMP_NTZ": "time_value"}
+
+
+def _lasting_names(spark: SparkSession, database: str, kinds: str = "TABLES") -> list[str]:
+    return [name for _, name, is_temporary in spark.sql(f"SHOW {kinds} IN {database}").collect() if not is_temporary]
 
 
 def describe_names(spark: SparkSession, database: str) -> DataFrame:
     """Each table and view of ``database`` with its kind, its properties and its number of rows, all found by name."""
-    descriptions = []
-    for table in spark.catalog.listTables(database):
-        if not table.isTemporary:
-            found = dict(spark.sql(f"SHOW TBLPROPERTIES {database}.{table.name}").collect())
-            texts = [f"string({_literal(found.get(name))}) AS {name}" for name in _PROPERTIES]
-            descriptions.append(
-                spark.table(f"{database}.{table.name}").selectExpr(
-                    f"'{table.name}' AS table_name",
-                    f"'{'view' if table.tableType == 'VIEW' else 'table'}' AS kind",
-                    f"{found.get('published') == 'true'} AS is_published",
-                    *texts,
-                    "count(*) AS row_count",
-                )
-            )
-    return reduce(DataFrame.union, descriptions)
-
-
-def _literal(text: str | None) -> str:
-    if text is None:
-        return "NULL"
-    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n"))
-
-
-def _comment(column: StructField) -> str:
-    return f" COMMENT {_literal(column.metadata['comment'])}" if "comment" in column.metadata else ""
-
-
-def _definitions(store: Store, database: str, credit: str, source_folder: str | None) -> Iterator[str]:
-    spark, sources = store.spark, source_folder or store.root
-
-    def properties(name: str) -> str:
-        values = {"published": str(name in PUBLISHED).lower()}
-        if name in PUBLISHED:
-            values |= dict(zip(_PROPERTIES, [PUBLISHED[name].title, PUBLISHED[name].description, credit]))
-        return f"TBLPROPERTIES ({', '.join(f'{key!r} = {_literal(value)}' for key, value in values.items())})"
-
-    def view(name: str, schema: StructType, query: str) -> str:
-        columns = ", ".join(column.name + _comment(column) for column in schema)
-        select = f"SELECT {', '.join(schema.names)} FROM {query}"
-        return f"CREATE OR REPLACE VIEW {database}.{name} ({columns}) {properties(name)} AS {select}"
-
-    home = files.qualified(spark, f"{store.root}/database")
-    yield f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(home)}"
-    for name in ("doc_types", *MARTS):
-        table, location = f"{database}.{name}", _literal(store.table(name).location())
-        columns = ", ".join(f"{x.name} {x.dataType.simpleString()}{_comment(x)}" for x in STORED_SCHEMAS[name])
-        yield f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION {location}"
-        yield f"ALTER TABLE {table} SET LOCATION {location}"
-        yield f"ALTER TABLE {table} SET {properties(name)}"
-    for name, schema in RAW_SCHEMAS.items():
-        path = f"{sources}/{name}.parquet"
-        if files.exists(spark, path):
-            yield view(name, schema, f"parquet.`{files.qualified(spark, path)}`")
-        else:
-            yield view(name, schema, f"({Store(spark, sources).table(name).as_query()})")
-    for subject in ("documents", "companies", "funds"):
-        yield view(f"stg_{subject}", STORED_SCHEMAS[f"mart_{subject}"], f"{database}.mart_{subject}")
-
-    # Written out, the filings' keys spare every reader their reduction, and let Spark split a skewed join.
-    keys = store.own_table("filing_keys", _FILING_KEYS)
-    keys.overwrite(latest_listings(read_table(spark, sources, "raw_documents"), FACT_FILING_COLUMNS))
-    facts = f"(SELECT *, {decimal_sql('value')} AS numeric_value FROM {database}.raw_financial_facts)"
-    yield view("stg_financial_facts", _STAGED, f"{facts} LEFT JOIN parquet.`{keys.location()}` USING (doc_id)")
+    views = _lasting_names(spark, database, "VIEWS")
+
+    def describe(name: str) -> DataFrame:
+        found = dict(spark.sql(f"SHOW TBLPROPERTIES {database}.{name}").collect())
+        return spark.table(f"{database}.{name}").selectExpr(
+            f"'{name}' AS table_name",
+            f"'{'view' if name in views else 'table'}' AS kind",
+            f"{found.get('published') == 'true'} AS is_published",
+            *[f"string({literal(found.get(key))}) AS {key}" for key in PROPERTIES],
+            "count(*) AS row_count",
+        )
+
+    return reduce(DataFrame.union, map(describe, _lasting_names(spark, database)))
+
+
+def count_by_name(spark: SparkSession, database: str) -> dict[str, tuple[int, int | None]]:
+    """For each table and view of ``database``, its rows and those with a ``filer_code``, if it has that column."""
+
+    def count(name: str) -> tuple[int, int | None]:
+        rows = spark.table(f"{database}.{name}")
+        filer_rows = F.count("filer_code") if "filer_code" in rows.columns else F.lit(None)
+        return tuple(rows.select(F.count("*"), filer_rows).first())
+
+    names = _lasting_names(spark, database)
+    return dict(zip(names, run_together(spark, [partial(count, name) for name in names])))
+
+
+def parse_by_name(spark: SparkSession, database: str) -> DataFrame:
+    """Every distinct text of the typed raw columns, with its cells and what the named parser makes of it."""
+    selects = []
+    for table_name, columns in PARSED_COLUMNS.items():
+        for parser in dict.fromkeys(columns.values()):
+            cells = f"explode(array({', '.join(name for name in columns if columns[name] == parser)})) AS raw_text"
+            texts = f"SELECT {cells} FROM {database}.{table_name} WHERE {rows_meant_to_parse(table_name)}"
+            counted = f"SELECT raw_text, count(*) AS cell_count FROM ({texts}) WHERE raw_text IS NOT NULL GROUP BY ALL"
+            own, call = _VALUE_COLUMNS.get(PARSERS[parser].result_type, "number_value"), f"{database}.parse_{parser}"
+            values = [
+                f"CAST({f'{call}(raw_text)' if name == own else 'NULL'} AS {value_type}) AS {name}"
+                for value_type, name in _VALUE_COLUMNS.items()
+            ]
+            selects.append(f"SELECT '{parser}' AS parser, *, {', '.join(values)} FROM ({counted})")
+    return spark.sql(" UNION ALL ".join(selects))
 
 
 def publish_named_tables(spark: SparkSession, folder: str, credit: str = DEFAULT_CREDIT) -> DataFrame:
     """Publish the tables of ``folder`` in a new database, and list what a new session finds there."""
-    store, database = working_copy(spark, folder, "doc_types"), f"filings_{uuid.uuid4().hex}"
+    store, database = working_copy(spark, folder, "doc_types"), new_database_name()
     publish(store, read_sources(spark, folder))
     name_tables(store, database, credit, folder)
     return spark.createDataFrame(describe_names(spark.newSession(), database).toArrow())
+
+
+def sql_parsers(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the number, date and time parsers, and let a new session type every raw text through their names."""
+    store, database, path = Store.scratch(spark), new_database_name(), scratch_folder(spark, "parsed")
+    name_parsers(store, database)
+    name_sources(store, database, PARSED_COLUMNS, folder)
+    parse_by_name(spark.newSession(), database).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _published_copy(spark: SparkSession, folder: str) -> tuple[Store, str]:
+    store, database = working_copy(spark, folder, *MODEL_SOURCES), new_database_name()
+    publish(store)
+    name_tables(store, database)
+    return store, database
+
+
+def live_staged_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Count every name once published, after the landed files are loaded, and after the next build.
+
+    The views follow the load, while the marts and the catalogue's ``catalog_rows`` wait for the build.
+    """
+    store, database = _published_copy(spark, folder)
+
+    def take_stock(phase: str) -> list[tuple]:
+        catalogued = dict(catalog_table(store).read().groupBy("table_name").max("row_count").take(len(PUBLISHED)))
+        counts = count_by_name(spark.newSession(), database)
+        return [(phase, name, *counted, catalogued.get(name)) for name, counted in counts.items()]
+
+    rows = take_stock("published")
+    load_landed(store, read_landing(spark, folder))
+    rows += take_stock("loaded")
+    publish(store)
+    rows += take_stock("rebuilt")
+    counts = "row_count BIGINT, filer_rows BIGINT, catalog_rows BIGINT"
+    return small_frame(spark, rows, f"phase STRING, table_name STRING, {counts}")
+
+
+def audited_release(
+    spark: SparkSession,
+    folder: str,
+    first_blocking: Sequence[str] = ("all",),
+    second_blocking: Sequence[str] = USUAL_BLOCKING_TESTS,
+) -> DataFrame:
+    """Publish, load the landed files, build and test new marts aside, and try twice to release them.
+
+    One row per attempt and test, with the rows of the candidate table and those that readers find after the attempt.
+    """
+    attempts = [select_tests(names) for names in (first_blocking, second_blocking)]
+    store, database = _published_copy(spark, folder)
+    load_landed(store, read_landing(spark, folder))
+    candidate = build_candidate(store, read_sources(spark, store.root), ALL_TESTS)
+    sizes = dict(zip(PUBLISHED, run_together(spark, [candidate.layers[name].count for name in PUBLISHED])))
+
+    rows = []
+    for attempt_no, blocking in enumerate(attempts, 1):
+        try:
+            release(store, candidate, blocking)
+        except ReleaseBlocked:
+            is_released = False
+        else:
+            is_released = True
+        reader = spark.newSession()
+        visible = {name: reader.table(f"{database}.{name}").count() for name in MARTS}
+        for test, failures in candidate.failures.items():
+            table_rows = sizes[test.table_name], visible.get(test.table_name)
+            rows.append((attempt_no, *test, test in blocking, failures, is_released, *table_rows))
+    schema = (
+        "attempt_no INT, table_name STRING, test_name STRING, is_blocking BOOLEAN, failure_count BIGINT, "
+        "is_released BOOLEAN, candidate_rows BIGINT, visible_rows BIGINT"
+    )
+    return small_frame(spark, rows, schema)

@@ -1,114 +1,170 @@
-"""Build the published tables and make every layer readable by name."""
+"""Build the published tables, audit them and release them.
 
+New marts are first written where no reader looks, and tested there. One file then makes all of them and their
+catalogue count at once. If a blocking test fails, that file is not written and readers keep the earlier marts.
+"""
+
+import json
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingforge.catalog import PUBLISHED
-from filingforge.models.documents import stage_documents
-from filingforge.models.facts import STAGED_FACT_SOURCES, stage_facts
-from filingforge.models.masters import stage_companies, stage_funds
-from filingforge.models.results import ALL_METRICS, RESULT_KEY, business_results, with_filing_keys
+from filingforge.jobs.definitions import renew_names
+from filingforge.jobs.documentation import catalog_rows, catalog_table
+from filingforge.models.facts import attach_filings
+from filingforge.models.layers import MODELS, Tables, compute_model, read_sources
+from filingforge.models.results import ALL_METRICS, RESULT_KEY, with_filing_keys
+from filingforge.operators.lookup import key_sizes
+from filingforge.quality.audit import ROUTINE_TESTS, DataTest, count_failures, select_tests
 from filingforge.schemas import RAW_SCHEMAS
 from filingforge.session import run_together
-from filingforge.sources.tables import SourceError, read_doc_types, read_table
+from filingforge.settings import USUAL_BLOCKING_TESTS
+from filingforge.sources.tables import SourceError, read_doc_types
 from filingforge.store.layout import MARTS, Store
+from filingforge.store.table import Load, Table
 
 logger = logging.getLogger(__name__)
 
-# Each derived table with the function that computes it and the source tables that it takes.
-MODELS = {
-    "stg_documents": (stage_documents, ["raw_documents", "doc_types"]),
-    "stg_companies": (stage_companies, ["raw_companies"]),
-    "stg_funds": (stage_funds, ["raw_funds"]),
-    "stg_financial_facts": (stage_facts, STAGED_FACT_SOURCES),
-    "mart_documents": (stage_documents, ["raw_documents", "doc_types"]),
-    "mart_companies": (stage_companies, ["raw_companies"]),
-    "mart_funds": (stage_funds, ["raw_funds"]),
-    "mart_business_results": (business_results, ["raw_financial_facts", "raw_documents"]),
-}
-MODEL_SOURCES = (*RAW_SCHEMAS, "financial_fetch_progress", "doc_types")
 
-Tables = Mapping[str, DataFrame]
+class ReleaseBlocked(Exception):
+    """A build has failed a blocking data test, and readers keep the earlier marts."""
 
 
-def read_sources(spark: SparkSession, folder: str, names: Iterable[str] = MODEL_SOURCES) -> dict[str, DataFrame]:
-    """The tables that the models start from. One that lacks a column is refused."""
-    return {name: read_table(spark, folder, name, verify=True) for name in names}
+class Candidate(NamedTuple):
+    """A build that is written and tested, but that no reader sees yet.
 
+    Attributes:
+        drafts: the marts and the catalogue, each with its uncommitted load.
+        layers: every table and view as it would be after the release.
+        failures: the number of findings of each test that was run.
+    """
 
-def compute_model(name: str, sources: Tables) -> DataFrame:
-    """The derived table ``name`` as a lazy plan over ``sources``."""
-    model, inputs = MODELS[name]
-    return model(*(sources[table] for table in inputs))
+    drafts: list[tuple[Table, Load]]
+    layers: dict[str, DataFrame]
+    failures: dict[DataTest, int]
 
 
-def write_marts(store: Store, marts: Tables) -> None:
-    """Replace the given marts. None depends on another, so they are written side by side."""
-    run_together(store.spark, [partial(store.table(name).overwrite, rows) for name, rows in marts.items()])
-    logger.info("published %s", ", ".join(marts))
+def build_candidate(
+    store: Store, sources: Tables, tests: Sequence[DataTest] = ROUTINE_TESTS, figures: DataFrame | None = None
+) -> Candidate:
+    """Write the marts and their catalogue aside, and run ``tests`` on the written marts and on the staged facts.
 
+    Args:
+        figures: key figures that are already current, so that they only take their filings' keys anew. No stored fact
+            is read then, unless their grain is among the tests, and the catalogue leaves their cells uncounted.
+    """
+    read_facts = figures is None
+
+    def draft_mart(name: str) -> tuple[Table, Load]:
+        if name == "mart_business_results" and not read_facts:
+            rows = with_filing_keys(figures.select(*RESULT_KEY, *ALL_METRICS), sources["raw_documents"])
+        else:
+            rows = compute_model(name, sources)
+        return store.table(name), store.table(name).draft(rows)
+
+    def draft_catalog() -> tuple[Table, Load]:
+        return catalog_table(store), catalog_table(store).draft(catalog_rows(layers, read_facts))
+
+    jobs = [partial(_staged_views, sources), *(partial(draft_mart, name) for name in MARTS)]
+    views, *drafts = run_together(store.spark, jobs)
+    layers = {**sources, **views, **{name: table.read_load(load) for name, (table, load) in zip(MARTS, drafts)}}
+    catalog, failures = run_together(store.spark, [draft_catalog, partial(count_failures, layers, tests, read_facts)])
+    return Candidate([*drafts, catalog], layers, failures)
 
-def register_views(store: Store, sources: Tables) -> dict[str, DataFrame]:
-    """Make the raw tables, the staged views and the written marts readable by name in this session.
 
-    The staged facts stay a view: a second copy of the largest table would double the store.
+def release(store: Store, candidate: Candidate, blocking: Collection[DataTest]) -> None:
+    """Replace all marts and the catalogue at once and point the store's lasting names to them, or change nothing.
+
+    Every failed test is logged. The release's file keeps the outcome of all tests.
+
+    Raises:
+        ReleaseBlocked: if one of the ``blocking`` tests has failed or was not run.
+    """
+    for test, count in candidate.failures.items():
+        if count:
+            logger.log(logging.ERROR if test in blocking else logging.WARNING, "%s has %d findings", test, count)
+    if failed := sorted(test for test in blocking if candidate.failures.get(test) != 0):
+        raise ReleaseBlocked(f"the build is not released, since it does not pass {', '.join(map(str, failed))}")
+    store.release(candidate.drafts, json.dumps({str(test): count for test, count in candidate.failures.items()}))
+    renew_names(store)
+    logger.info("published %s", ", ".join(MARTS))
+
+
+def publish(
+    store: Store,
+    sources: Tables | None = None,
+    blocking_tests: Iterable[str] = USUAL_BLOCKING_TESTS,
+    figures: DataFrame | None = None,
+) -> dict[str, DataFrame]:
+    """Build, audit and release the marts, from the store's raw tables unless others are given; register all layers.
+
+    The routine tests always run, and any other if it is among ``blocking_tests`` (see ``select_tests``).
     """
+    blocking = select_tests(blocking_tests)
+    sources = sources or read_sources(store.spark, store.root)
+    candidate = build_candidate(store, sources, sorted({*ROUTINE_TESTS, *blocking}), figures)
+    release(store, candidate, blocking)
+    return _as_temporary_views(candidate.layers)
+
+
+def register_views(store: Store, sources: Tables) -> dict[str, DataFrame]:
+    """Make the raw tables, the staged views and the released marts readable by name in this session."""
     if absent := [name for name in MARTS if not store.table(name).exists()]:
         raise SourceError(f"{store.root} has not published {', '.join(absent)} yet")
-    derived = {name: store.read(name) if name in MARTS else compute_model(name, sources) for name in MODELS}
-    layers = {**sources, **derived}
-    for name, rows in layers.items():
-        rows.createOrReplaceTempView(name)
-    return layers
+    return _as_temporary_views({**sources, **_staged_views(sources), **{name: store.read(name) for name in MARTS}})
 
 
-def publish(store: Store, sources: Tables | None = None, keep_figures: bool = False) -> dict[str, DataFrame]:
-    """Rebuild the marts, from the store's own raw tables unless others are given, and register all layers.
+def _staged_views(sources: Tables) -> dict[str, DataFrame]:
+    """The staged facts stay a view: a second copy of the largest table would double the store."""
+    return {name: compute_model(name, sources) for name in MODELS if name not in MARTS}
 
-    With ``keep_figures`` the results keep their key figures and only take their filing's keys anew.
-    """
-    sources = sources or read_sources(store.spark, store.root)
-    marts = {name: compute_model(name, sources) for name in MARTS}
-    if keep_figures:
-        figures = store.read("mart_business_results").select(*RESULT_KEY, *ALL_METRICS)
-        marts["mart_business_results"] = with_filing_keys(figures, sources["raw_documents"])
-    write_marts(store, marts)
-    return register_views(store, sources)
+
+def _as_temporary_views(layers: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    for name, rows in layers.items():
+        rows.createOrReplaceTempView(name)
+    return layers
 
 
 def table_sizes(tables: Tables, names: Iterable[str] | None = None) -> DataFrame:
     """Per table, or for those named, its rows, the distinct values of its first column and its number of columns.
 
-    The staged view has one row per raw fact, so the raw facts are counted for it and no fact passes through its join.
+    The facts are counted per filing, and for the staged view those counts pass through its join in place of the facts.
     """
-    sizes = [
-        tables["raw_financial_facts" if name == "stg_financial_facts" else name].select(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(tables[name].columns[0]).alias("key_count"),
-            F.lit(len(tables[name].columns)).alias("column_count"),
+
+    def size(name: str) -> DataFrame:
+        key = tables[name].columns[0]
+        if name == "stg_financial_facts":
+            joined = attach_filings(key_sizes(tables["raw_financial_facts"], [key]), tables["raw_documents"])
+            per_key = joined.groupBy(key).agg(F.sum("row_count").alias("row_count"))
+        else:
+            per_key = key_sizes(tables[name], [key])
+        return per_key.selectExpr(
+            f"'{name}' AS table_name",
+            "coalesce(sum(row_count), 0) AS row_count",
+            f"count({key}) AS key_count",
+            f"{len(tables[name].columns)} AS column_count",
         )
-        for name in names or tables
-    ]
-    return reduce(DataFrame.unionByName, sizes)
+
+    return reduce(DataFrame.unionByName, map(size, names or tables))
 
 
 def build_tables(store: Store, source_folder: str, doc_types_csv: str) -> DataFrame:
     """Store the type list, publish the raw tables of ``source_folder`` and report what readers now find."""
-    raw_tables = read_sources(store.spark, source_folder, [*RAW_SCHEMAS, "financial_fetch_progress"])
+    raw_tables = read_sources(store.spark, source_folder, RAW_SCHEMAS)
     store.table("doc_types").overwrite(read_doc_types(store.spark, doc_types_csv))
     layers = publish(store, {**raw_tables, "doc_types": store.read("doc_types")})
     return table_sizes(layers, [*PUBLISHED, "doc_types"])
 
 
 def _written_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    store = Store.scratch(spark)
-    write_marts(store, {name: compute_model(name, read_sources(spark, folder, MODELS[name][1]))})
-    return store.read(name)
+    table = Store.scratch(spark).table(name)
+    table.overwrite(compute_model(name, read_sources(spark, folder, MODELS[name][1])))
+    return table.read()
 
 
 def mart_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from filingforge.catalog import PUBLISHED
 from filingforge.jobs.backfill import archive_commits
 from filingforge.jobs.loading import CommitListener, load_delivery, load_masters, log_commit, set_aside
-from filingforge.jobs.publishing import Tables, publish, table_sizes
+from filingforge.jobs.publishing import publish, table_sizes
+from filingforge.models.layers import Tables
 from filingforge.models.results import business_results
 from filingforge.plans.days import plan_days
 from filingforge.schemas import LEDGER_SCHEMAS
@@ -18,6 +19,7 @@ from filingforge.sources.filing_lists import on_days, read_filing_lists
 from filingforge.sources.landing import Landing, read_landing
 from filingforge.sources.tables import read_table, working_copy
 from filingforge.store.layout import SOURCE_TABLES, Store
+from filingforge.store.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -33,7 +35,8 @@ def refresh(
 
     The run keeps no state but the store: it plans from the ledgers, so after a failure it is simply
     started again. Landed files that the plan does not ask for are left for a later run. The store must
-    hold ``doc_types``; any other table is created if it is absent.
+    hold ``doc_types``; any other table is created if it is absent. If the build fails one of the run's blocking
+    tests, the loads stay, readers keep the earlier marts, and ``ReleaseBlocked`` is raised.
 
     An ``incremental`` run computes key figures from the new archives only. It does not read the stored facts,
     unless so many filings have been replaced that the table compacts itself. It trusts the published figures, so
@@ -41,8 +44,7 @@ def refresh(
     """
     logger.info("refreshing %s with %s", store.root, settings)
     store.create_missing()
-    results = store.table("mart_business_results")
-    keep_figures = incremental and results.exists()
+    figures = _working_figures(store) if incremental else None
 
     def load_filings() -> None:
         days = plan_days(store.read("fetch_progress"), settings)
@@ -51,20 +53,32 @@ def refresh(
         listings = store.read("raw_documents")
 
         def update_figures(loaded: Delivery) -> None:
-            results.replace(loaded.chosen, business_results(loaded.rows, listings))
+            figures.replace(loaded.chosen, business_results(loaded.rows, listings))
 
         for archives in archive_commits(store, listings, landing.fact_archives, settings):
-            load_delivery(store, "raw_financial_facts", archives, on_commit, update_figures if keep_figures else None)
+            load_delivery(store, "raw_financial_facts", archives, on_commit, update_figures if figures else None)
 
     def load_the_rest() -> None:
         load_masters(store, landing.code_lists, names=settings.names)
         set_aside(store, landing.strays)
 
     run_together(store.spark, [load_filings, load_the_rest])
-    layers = publish(store, keep_figures=keep_figures) | {name: store.read(name) for name in LEDGER_SCHEMAS}
+    layers = publish(store, blocking_tests=settings.blocking_tests, figures=figures and figures.read())
+    layers |= {name: store.read(name) for name in LEDGER_SCHEMAS}
     return {name: layers[name] for name in [*SOURCE_TABLES, *PUBLISHED]}
 
 
+def _working_figures(store: Store) -> Table | None:
+    """A copy of the released results, if there are any, that takes the new figures until the next release."""
+    results = store.table("mart_business_results")
+    if not (loads := results.loads()):
+        return None
+    figures = store.own_table(f"working_figures/{loads[-1].number:08d}", results.schema, key=results.key)
+    if not figures.exists():
+        figures.overwrite(results.read())
+    return figures
+
+
 def _row_and_key_counts(tables: Tables) -> DataFrame:
     return table_sizes(tables).drop("column_count")
 

@@ -1,0 +1,2 @@
+-- uses: dates_to_fetch
+SELECT * FROM raw_documents WHERE fetch_date IN (SELECT fetch_date FROM dates_to_fetch)

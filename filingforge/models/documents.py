@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from filingforge import codes
 from filingforge.catalog import PUBLISHED
-from filingforge.functions.parsing import parse_date, parse_integer, parse_minute
+from filingforge.functions.parsing import parsed_columns
 from filingforge.operators.groups import greatest_per
 from filingforge.operators.lookup import lookup_join
 from filingforge.sources.tables import read_tables
@@ -26,6 +26,14 @@ FILE_FLAGS = {
     "has_csv": "csv_flag",
 }
 
+# The columns that follow from a listing once its numbers and times are parsed.
+DERIVED_LISTING_COLUMNS = (
+    "jcn AS corporate_number",
+    "CAST(submit_datetime AS DATE) AS submit_date",
+    f"withdrawal_status != '{codes.NOT_WITHDRAWN}' AS is_withdrawn",
+    *(f"{raw} = '{codes.FILE_EXISTS}' AS {flag}" for flag, raw in FILE_FLAGS.items()),
+)
+
 # Of a filing's listings, the one that is greatest in these columns stands for it. The type name follows
 # from the type code and so never decides.
 PRECEDENCE = (
@@ -35,26 +43,10 @@ PRECEDENCE = (
 )
 
 
-def parsed_listing_columns() -> dict[str, Column]:
-    """The columns of raw_documents that are parsed from text."""
-    return {
-        "seq_number": parse_integer("seq_number", "int"),
-        "period_start": parse_date("period_start"),
-        "period_end": parse_date("period_end"),
-        "submit_datetime": parse_minute("submit_datetime"),
-        "ope_datetime": parse_minute("ope_datetime"),
-    }
-
-
 def type_listings(raw_documents: DataFrame) -> DataFrame:
     """Every listing with typed numbers, dates and flags, and its ``fetch_date``. Works on streams too."""
-    return raw_documents.withColumns(parsed_listing_columns()).selectExpr(
-        f"* EXCEPT (jcn, {', '.join(FILE_FLAGS.values())})",
-        "jcn AS corporate_number",
-        "CAST(submit_datetime AS DATE) AS submit_date",
-        f"withdrawal_status != '{codes.NOT_WITHDRAWN}' AS is_withdrawn",
-        *[f"{raw} = '{codes.FILE_EXISTS}' AS {flag}" for flag, raw in FILE_FLAGS.items()],
-    )
+    parsed = raw_documents.withColumns(parsed_columns("raw_documents"))
+    return parsed.selectExpr(f"* EXCEPT (jcn, {', '.join(FILE_FLAGS.values())})", *DERIVED_LISTING_COLUMNS)
 
 
 def with_type_names(rows: DataFrame, doc_types: DataFrame, spread: str = "doc_id") -> DataFrame:

@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filingforge.catalog import FACT_FILING_COLUMNS, PUBLISHED
 from filingforge.functions.parsing import parse_decimal
 from filingforge.models.documents import active_listings, latest_listings, with_type_names
-from filingforge.operators.lookup import lookup_join
-from filingforge.sources.tables import read_tables
+from filingforge.operators.lookup import fits_broadcast, key_sizes, lookup_join
+from filingforge.session import materialize
+from filingforge.sources.tables import read_filing_sizes, read_tables
 
-STAGED_FACT_SOURCES = ("raw_financial_facts", "raw_documents", "financial_fetch_progress")
+STAGED_FACT_SOURCES = ("raw_financial_facts", "raw_documents")
 
 
 def with_numbers(facts: DataFrame) -> DataFrame:
@@ -25,17 +27,32 @@ def with_filing(
     return lookup_join(rows, latest_listings(raw_documents, columns), "doc_id", spread=spread, costly=costly)
 
 
-def stage_facts(raw_facts: DataFrame, raw_documents: DataFrame, filing_ledger: DataFrame | None = None) -> DataFrame:
+def attach_filings(
+    rows: DataFrame, raw_documents: DataFrame, spread: Sequence[str] = (), sizes: DataFrame | None = None
+) -> DataFrame:
+    """The join of the staged view: add the keys of each row's filing. It takes facts, or totals per filing."""
+    filings = latest_listings(raw_documents, FACT_FILING_COLUMNS)
+    if spread and sizes is None and not fits_broadcast(filings):
+        sizes = materialize(key_sizes(rows, ["doc_id"]))
+    return lookup_join(rows, filings, "doc_id", spread=spread, sizes=sizes)
+
+
+def stage_facts(raw_facts: DataFrame, raw_documents: DataFrame, filing_sizes: DataFrame | None = None) -> DataFrame:
     """The published facts: every raw row with its filing's keys and a number beside the raw value.
 
-    The ledger tells which filings are large enough to be split among tasks, so that a query on the view scans only
-    the facts that it asks for. Without one, all facts are counted.
+    ``filing_sizes``, from a store's index, tells which filings are large enough to be split among tasks. Without it
+    the ids of the facts are counted, once and now, so that a query on the view scans only the facts that it asks for.
     """
-    filings = latest_listings(raw_documents, FACT_FILING_COLUMNS)
-    staged = with_numbers(lookup_join(raw_facts, filings, "doc_id", spread="row_seq", sizes=filing_ledger))
+    staged = with_numbers(attach_filings(raw_facts, raw_documents, ["row_seq"], filing_sizes))
     return staged.to(PUBLISHED["stg_financial_facts"].schema)
 
 
+def staged_copies(filings: DataFrame, raw_documents: DataFrame) -> DataFrame:
+    """For one row per ``doc_id``, how many ``copies`` of each of its facts the staged view's join makes. 1 is right."""
+    copies = attach_filings(filings, raw_documents).groupBy("doc_id").agg(F.count("*").alias("copies"))
+    return filings.where("doc_id IS NOT NULL").select("doc_id").join(copies, "doc_id", "left").fillna(0, "copies")
+
+
 def facts_of_active_filings(raw_facts: DataFrame, raw_documents: DataFrame, doc_types: DataFrame) -> DataFrame:
     """The facts of active filings with their filing's type, period and submit time.
 
@@ -53,7 +70,7 @@ def facts_of_active_filings(raw_facts: DataFrame, raw_documents: DataFrame, doc_
 
 def stg_financial_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Every fact in long form, with its filing's keys and a parsed number."""
-    return stage_facts(*read_tables(spark, folder, *STAGED_FACT_SOURCES))
+    return stage_facts(*read_tables(spark, folder, *STAGED_FACT_SOURCES), read_filing_sizes(spark, folder))
 
 
 def facts_with_filing(spark: SparkSession, folder: str) -> DataFrame:

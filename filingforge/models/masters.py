@@ -1,18 +1,19 @@
 """The filer master and the fund master."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from filingforge.catalog import PUBLISHED
 from filingforge.codes import HAS_GROUP_ACCOUNTS
-from filingforge.functions.parsing import parse_integer
+from filingforge.functions.parsing import parsed_columns
 from filingforge.sources.tables import read_table
 
+CONSOLIDATION_FLAG = f"consolidated = '{HAS_GROUP_ACCOUNTS}' AS is_consolidated"
+
 
 def stage_companies(raw_companies: DataFrame) -> DataFrame:
     """The filer master with its capital as a number and its group accounts as a flag."""
-    typed = {"is_consolidated": F.col("consolidated") == HAS_GROUP_ACCOUNTS, "capital": parse_integer("capital")}
-    return raw_companies.withColumns(typed).selectExpr(*PUBLISHED["mart_companies"].schema.names)
+    typed = raw_companies.withColumns(parsed_columns("raw_companies")).selectExpr("*", CONSOLIDATION_FLAG)
+    return typed.selectExpr(*PUBLISHED["mart_companies"].schema.names)
 
 
 def stage_funds(raw_funds: DataFrame) -> DataFrame:

@@ -29,9 +29,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= broadcast_limit(rows.sparkSession)
 
 
+def rows_per_slice(spark: SparkSession) -> int:
+    """The rows from which a key is cut into slices."""
+    return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(ROWS_PER_SLICE)))
+
+
+def key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each value of ``keys`` with its ``row_count``."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
+
+
 def has_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether any key has so many ``rows`` that ``lookup_join`` would cut it into slices."""
-    return not _hot_keys(_key_sizes(rows, list(keys)), list(keys)).isEmpty()
+    return not _hot_keys(key_sizes(rows, list(keys)), list(keys)).isEmpty()
 
 
 def lookup_join(
@@ -56,7 +66,7 @@ def lookup_join(
         how: 'left', 'inner', 'left_semi' or 'left_anti'.
         spread: columns of ``rows`` that vary within a key. Their hash picks the slice, so a retried task
             sends each row to the same place. Exact copies share a slice, which adaptive execution can
-            split, since the salt makes both sides plain shuffles.
+            split, since the salt makes both sides plain shuffles. None are needed if every key has one row.
         where: a further join condition.
         costly: whether ``rows`` should be written out before its keys are counted, rather than computed twice.
         sizes: the keys, once each, with their ``row_count`` as far as it is known. It spares counting them; a wrong
@@ -65,9 +75,9 @@ def lookup_join(
     keys = _as_list(on)
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
-    else:
+    elif spread:
         rows = materialize(rows) if costly else rows
-        hot_keys = _hot_keys(_key_sizes(rows, keys) if sizes is None else sizes, keys)
+        hot_keys = _hot_keys(key_sizes(rows, keys) if sizes is None else sizes, keys)
         rows = _with_salt(rows, hot_keys, keys, _SALT, _as_list(spread))
         lookup = _with_salt(lookup, hot_keys, keys, _SALT)
         keys = [*keys, _SALT]
@@ -83,18 +93,14 @@ def balanced_join(left: DataFrame, right: DataFrame, on: str, left_spread: str,
     Each side's rows of a heavy key are cut into slices by a hash of its spread column, and every slice of one side
     meets every slice of the other in a task of its own.
     """
-    left_hot, right_hot = (_hot_keys(_key_sizes(side, [on]), [on]) for side in (left, right))
+    left_hot, right_hot = (_hot_keys(key_sizes(side, [on]), [on]) for side in (left, right))
     left = _with_salt(_with_salt(left, left_hot, [on], "_left", [left_spread]), right_hot, [on], "_right")
     right = _with_salt(_with_salt(right, right_hot, [on], "_right", [right_spread]), left_hot, [on], "_left")
     return left.join(right, [on, "_left", "_right"]).drop("_left", "_right")
 
 
-def _key_sizes(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
-
-
 def _hot_keys(sizes: DataFrame, keys: list[str]) -> DataFrame:
-    slice_size = int(sizes.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(ROWS_PER_SLICE)))
+    slice_size = rows_per_slice(sizes.sparkSession)
     slice_count = F.least(F.ceil(F.col("row_count") / slice_size), F.lit(MAX_SLICES)).cast("int")
     return (
         sizes.where(F.col("row_count") > slice_size)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from filingforge.catalog import PUBLISHED
 from filingforge.models.documents import type_listings
-from filingforge.models.facts import stg_financial_facts
+from filingforge.models.facts import staged_copies, stg_financial_facts
 from filingforge.models.masters import stage_companies, stage_funds
 from filingforge.models.results import business_results
+from filingforge.operators.lookup import key_sizes, lookup_join
+from filingforge.session import materialize
 from filingforge.sources.tables import read_tables
 
 
@@ -24,14 +26,29 @@ def impossible_equity_ratios(results: DataFrame) -> DataFrame:
     )
 
 
-def _rows_per_key(name: str, rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*PUBLISHED[name].grain).agg(F.count("*").alias("row_count"))
+def rows_per_key(published: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """For each published table, its documented keys with their ``row_count``."""
+    return {name: key_sizes(rows, PUBLISHED[name].grain) for name, rows in published.items()}
 
 
-def grain_summary(published: Mapping[str, DataFrame]) -> DataFrame:
-    """Per published table, whether each documented key has one row, and by how much it fails."""
+def staged_rows_per_key(raw_facts: DataFrame, raw_documents: DataFrame) -> DataFrame:
+    """The same for the staged view, without shuffling every fact for its join as well.
+
+    One row per filing passes through the view's own join. A filing that comes out twice, or not at all, has the rows
+    of all its keys multiplied likewise.
+    """
+    grain = PUBLISHED["stg_financial_facts"].grain
+    faults = materialize(staged_copies(key_sizes(raw_facts, ["doc_id"]), raw_documents).where("copies != 1"))
+    if faults.isEmpty():
+        return key_sizes(raw_facts, grain)
+    keys = lookup_join(key_sizes(raw_facts, grain), faults, "doc_id", spread=grain)
+    return keys.selectExpr(*grain, "row_count * coalesce(copies, 1) AS row_count").where("row_count > 0")
+
+
+def grain_summary(counted: Mapping[str, DataFrame]) -> DataFrame:
+    """From ``rows_per_key``: per table, whether each documented key has one row, and by how much it fails."""
     summaries = [
-        _rows_per_key(name, rows).selectExpr(
+        keys.selectExpr(
             f"'{name}' AS table_name",
             "coalesce(sum(row_count), 0) AS row_count",
             "count(*) AS key_count",
@@ -39,22 +56,20 @@ def grain_summary(published: Mapping[str, DataFrame]) -> DataFrame:
             "coalesce(max(row_count), 0) AS max_rows_per_key",
             "count_if(row_count > 1) = 0 AS passed",
         )
-        for name, rows in published.items()
+        for name, keys in counted.items()
     ]
     return reduce(DataFrame.unionByName, summaries)
 
 
-def repeated_keys(published: Mapping[str, DataFrame]) -> DataFrame:
-    """Each documented key that has more than one row, written as JSON."""
+def repeated_keys(counted: Mapping[str, DataFrame]) -> DataFrame:
+    """From ``rows_per_key``: each documented key that has more than one row, written as JSON."""
     repeats = [
-        _rows_per_key(name, rows)
-        .where("row_count > 1")
-        .select(
+        keys.where("row_count > 1").select(
             F.lit(name).alias("table_name"),
             F.to_json(F.struct(*PUBLISHED[name].grain), {"ignoreNullFields": "false"}).alias("key"),
             "row_count",
         )
-        for name, rows in published.items()
+        for name, keys in counted.items()
     ]
     return reduce(DataFrame.unionByName, repeats)
 
@@ -75,7 +90,7 @@ def compare_fact_counts(raw_facts: DataFrame, staged_facts: DataFrame, raw_docum
 
 
 def release_tests(layers: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The tests that a build must pass, by name; each passes if it has no rows.
+    """The tests that released tables should pass, by name; each passes if it has no rows.
 
     Listings and facts keep the service's repeats on purpose, so their grain is not among them.
     """
@@ -83,23 +98,22 @@ def release_tests(layers: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     counts = compare_fact_counts(layers["raw_financial_facts"], layers["stg_financial_facts"], layers["raw_documents"])
     return {
         "equity ratios above 1": impossible_equity_ratios(layers["mart_business_results"]),
-        "repeated keys": repeated_keys(keyed),
+        "repeated keys": repeated_keys(rows_per_key(keyed)),
         "facts multiplied or lost": counts.where("NOT passed"),
     }
 
 
-def _published_rows(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def _published_keys(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     documents, facts, companies, funds = read_tables(
         spark, folder, "raw_documents", "raw_financial_facts", "raw_companies", "raw_funds"
     )
-    return {
+    marts = {
         "mart_documents": type_listings(documents),
         "mart_companies": stage_companies(companies),
         "mart_funds": stage_funds(funds),
-        # The staged view has one row per raw fact and takes its grain from it, so its join need not run.
-        "stg_financial_facts": facts,
         "mart_business_results": business_results(facts, documents),
     }
+    return rows_per_key(marts) | {"stg_financial_facts": staged_rows_per_key(facts, documents)}
 
 
 def ratio_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,12 +124,12 @@ def ratio_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def grain_check(spark: SparkSession, folder: str) -> DataFrame:
     """Test each published table against its documented grain."""
-    return grain_summary(_published_rows(spark, folder))
+    return grain_summary(_published_keys(spark, folder))
 
 
 def grain_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The keys behind a failed ``grain_check``."""
-    return repeated_keys(_published_rows(spark, folder))
+    return repeated_keys(_published_keys(spark, folder))
 
 
 def fanout_check(spark: SparkSession, folder: str) -> DataFrame:

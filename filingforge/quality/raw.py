@@ -3,21 +3,18 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingforge.functions.parsing import parse_decimal, parse_integer
-from filingforge.models.documents import parsed_listing_columns
+from filingforge.functions.parsing import parsed_columns, rows_meant_to_parse
 from filingforge.operators.groups import most_frequent
 from filingforge.schemas import RAW_SCHEMAS
-from filingforge.session import materialize
 from filingforge.settings import USUAL_NAMES, InputNames
-from filingforge.sources.archives import FACT_TABLES, form_code, inspect_archives
+from filingforge.sources.archives import form_code, inspect_archives, unpack_archives
 from filingforge.sources.code_lists import LIST_CELLS, inspect_code_lists
 from filingforge.sources.filing_lists import inspect_pages
 from filingforge.sources.landing import Landing, read_landing
 from filingforge.sources.tables import read_table, read_tables
-from filingforge.sources.zipped_tables import unpack_zips
 
 # For each table, its columns that hold a code and the table whose first column should have that code.
 FOREIGN_KEYS = {
@@ -34,28 +31,28 @@ FOREIGN_KEYS = {
 }
 
 
-def _parse_outcomes(table: str, rows: DataFrame, parsed: Mapping[str, Column]) -> DataFrame:
-    """One row per cell of the ``parsed`` columns, with its ``raw_text`` if that fails to parse."""
+def _parse_outcomes(table: str, rows: DataFrame) -> DataFrame:
+    """One row per cell of a raw table's typed columns, with its ``raw_text`` if that fails to parse."""
     cells = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.when(typed.isNull(), F.col(name)).alias("raw_text"),
             F.col(name).isNotNull().alias("is_filled"),
         )
-        for name, typed in parsed.items()
+        for name, typed in parsed_columns(table).items()
     ]
     # One row of nulls keeps a column in the report when its table is empty.
-    padded = rows.unionByName(rows.sparkSession.range(1, numPartitions=1), allowMissingColumns=True)
+    blank = rows.sparkSession.range(1, numPartitions=1)
+    padded = rows.where(rows_meant_to_parse(table)).unionByName(blank, allowMissingColumns=True)
     return padded.select(F.lit(table).alias("table_name"), F.inline(F.array(*cells)))
 
 
 def _failure_counts(raw_documents: DataFrame, raw_companies: DataFrame, raw_facts: DataFrame) -> DataFrame:
     """Per typed column, the rows of each text that fails to parse. A null ``raw_text`` counts those that parse."""
-    amounts = raw_facts.where("unit_id IS NOT NULL")
     return (
-        _parse_outcomes("raw_documents", raw_documents, parsed_listing_columns())
-        .union(_parse_outcomes("raw_companies", raw_companies, {"capital": parse_integer("capital")}))
-        .union(_parse_outcomes("raw_financial_facts", amounts, {"value": parse_decimal("value")}))
+        _parse_outcomes("raw_documents", raw_documents)
+        .union(_parse_outcomes("raw_companies", raw_companies))
+        .union(_parse_outcomes("raw_financial_facts", raw_facts))
         .groupBy("table_name", "column_name", "raw_text")
         .agg(F.count_if("is_filled").alias("row_count"))
     )
@@ -100,12 +97,10 @@ def audit_files(landing: Landing, names: InputNames = USUAL_NAMES) -> DataFrame:
 
 def list_archive_tables(archives: DataFrame) -> DataFrame:
     """Each table with records in the readable archives, with the form code that its facts would get."""
-    readable = materialize(inspect_archives(archives)).where("record_count > 0")
-    return (
-        unpack_zips(archives.join(readable, "archive_id", "left_semi"), FACT_TABLES._replace(columns=()))
-        .groupBy("archive_id", "doc_id", "member", form_code("member").alias("csv_type"))
-        .agg(F.count("*").alias("record_count"))
-    )
+    verdicts, records = unpack_archives(archives, columns=())
+    tables = records.groupBy("archive_id", "doc_id", "member", form_code("member").alias("csv_type"))
+    counted = tables.agg(F.count("*").alias("record_count"))
+    return counted.join(verdicts.where("problem IS NULL"), "archive_id", "left_semi")
 
 
 def reconcile(ledger: DataFrame, rows: DataFrame, key: str, recorded: str) -> DataFrame:

@@ -7,6 +7,9 @@ from datetime import date, timedelta
 from filingforge.codes import ANNUAL_REPORT
 from filingforge.schemas import LIST_MEMBERS, LISTING_KEYS
 
+# The data tests whose failure means a fault in the build itself, and not in what was filed.
+USUAL_BLOCKING_TESTS = ("fanout", "mart_business_results.grain")
+
 
 def parse_type_list(text: str) -> tuple[str, ...]:
     """Read a comma-separated list of filing types, ignoring blanks."""
@@ -52,6 +55,7 @@ class RunSettings:
         max_filings: financial archives per run. ``None`` lifts the cap.
         filing_types: the filing types whose financial archives are wanted.
         filings_per_commit: a longer load is committed in parts of this size, and keeps them if it dies.
+        blocking_tests: the data tests that the run's build must pass to be released, see ``quality.audit``.
         names: the names inside the landed files.
     """
 
@@ -62,6 +66,7 @@ class RunSettings:
     max_filings: int | None = 1000
     filing_types: tuple[str, ...] = (ANNUAL_REPORT,)
     filings_per_commit: int = 100_000
+    blocking_tests: tuple[str, ...] = USUAL_BLOCKING_TESTS
     names: InputNames = field(default_factory=InputNames)
 
     def __post_init__(self) -> None:

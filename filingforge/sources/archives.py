@@ -8,15 +8,13 @@ from filingforge.operators.lookup import lookup_join
 from filingforge.schemas import FACT_CELLS, RAW_SCHEMAS
 from filingforge.session import materialize
 from filingforge.sources.delivery import Delivery, unreadable_files
-from filingforge.sources.zipped_tables import ZipLayout, inspect_zip, unpack_zips
+from filingforge.sources.zipped_tables import Unpacked, ZipLayout, inspect_zip, unpack_zips
 
 FACT_TABLES = ZipLayout(
     members=r"XBRL_TO_CSV/.*\.[cC][sS][vV]", encoding="utf-16", delimiter="\t", lead_records=1, columns=FACT_CELLS
 )
 
-# Tasks are sized by records, since these tables compress many times over. A small load uses the idle cores.
-FEWEST_RECORDS_PER_TASK = 25_000
-MOST_RECORDS_PER_TASK = 2_000_000
+ZIP_SIGNATURE = b"PK"
 
 
 def form_code(path: str) -> Column:
@@ -24,19 +22,25 @@ def form_code(path: str) -> Column:
     return F.substring_index(F.substring_index(path, "/", -1), "_", 1)
 
 
+def _is_zip() -> Column:
+    """For a filing without tables the service sends nothing or an error text: a valid answer with no records."""
+    return F.coalesce(F.substring("content", 1, len(ZIP_SIGNATURE)) == F.lit(ZIP_SIGNATURE), F.lit(False))
+
+
 def inspect_archives(archives: DataFrame) -> DataFrame:
-    """Judge each download alone, giving ``is_zip``, ``problem`` and ``record_count`` in place of its content.
-
-    For a filing without tables the service sends nothing or an error text. That is a valid answer with
-    no records, unlike a ZIP that cannot be read.
-    """
-    is_zip = F.coalesce(F.substring("content", 1, 2) == F.lit(b"PK"), F.lit(False))
-    verdict = inspect_zip(F.when(is_zip, F.col("content")), FACT_TABLES)
-    return archives.withColumns({"is_zip": is_zip, "verdict": verdict}).select(
+    """Judge each download alone, giving ``is_zip``, ``problem`` and ``record_count`` in place of its content."""
+    verdict = inspect_zip(F.when(_is_zip(), F.col("content")), FACT_TABLES)
+    return archives.withColumns({"is_zip": _is_zip(), "verdict": verdict}).select(
         "archive_id", "doc_id", "fetched_at", "is_zip", "verdict.*"
     )
 
 
+def unpack_archives(archives: DataFrame, columns: tuple[str, ...] = FACT_CELLS) -> Unpacked:
+    """Decode every download once, keeping as many of each record's cells as ``columns`` names."""
+    zips = archives.select("archive_id", "doc_id", "fetched_at", F.when(_is_zip(), F.col("content")).alias("content"))
+    return unpack_zips(zips, FACT_TABLES._replace(columns=columns))
+
+
 def latest_readable_archives(inspected: DataFrame) -> DataFrame:
     """One row per filing that has a readable download: its ``archive_id`` and the filing ledger's columns."""
     readable = inspected.where("problem IS NULL")
@@ -49,22 +53,22 @@ def latest_readable_archives(inspected: DataFrame) -> DataFrame:
     )
 
 
-def fact_rows(archives: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The records of the ``chosen`` archives as rows of raw_financial_facts."""
-    with_records = archives.join(chosen.where("row_count > 0"), "archive_id", "left_semi")
-    total, cores = chosen.agg(F.sum("row_count")).first()[0] or 0, archives.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(total // FEWEST_RECORDS_PER_TASK, cores), total // MOST_RECORDS_PER_TASK + 1)
-    records = unpack_zips(with_records, FACT_TABLES, tasks).withColumn("csv_type", form_code("member"))
-    return records.selectExpr(*RAW_SCHEMAS["raw_financial_facts"].names)
+def deliver_latest(archives: Unpacked) -> Delivery:
+    """The facts of each filing's latest readable archive. No row of one that breaks half way is among them."""
+    chosen = materialize(latest_readable_archives(archives.verdicts))
+    ids = chosen.select("archive_id")
+    records = lookup_join(archives.records, ids, "archive_id", "left_semi", spread="row_seq", sizes=chosen)
+    rows = records.withColumn("csv_type", form_code("member")).select(*RAW_SCHEMAS["raw_financial_facts"].names)
+    return Delivery(rows, chosen, unreadable_files(archives.verdicts, "fact_archives", "archive_id", "doc_id"))
 
 
 def read_archives(archives: DataFrame, filings: DataFrame | None = None) -> Delivery:
-    """Read the latest readable archive of each filing, or only of those in ``filings``.
-
-    Every archive is read through first, so that no row of one that breaks half way is ever written.
-    """
+    """Read the latest readable archive of each filing, or only of those in ``filings``."""
     wanted = archives if filings is None else lookup_join(archives, filings, "doc_id", "left_semi", spread="archive_id")
-    inspected = materialize(inspect_archives(wanted))
-    chosen = materialize(latest_readable_archives(inspected))
-    rejected = unreadable_files(inspected, "fact_archives", "archive_id", "doc_id")
-    return Delivery(fact_rows(archives, chosen), chosen, rejected)
+    return deliver_latest(unpack_archives(wanted))
+
+
+def only_filings(archives: Delivery, chosen: DataFrame) -> Delivery:
+    """Narrow a delivery to some of its ``chosen`` rows. Nothing is decoded again."""
+    rows = lookup_join(archives.rows, chosen.select("doc_id"), "doc_id", "left_semi", spread="row_seq", sizes=chosen)
+    return archives._replace(rows=rows, chosen=chosen)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingforge.schemas import COMPANY_CELLS, FUND_CELLS
-from filingforge.session import materialize
 from filingforge.settings import USUAL_NAMES, InputNames
 from filingforge.sources.delivery import unreadable_files
 from filingforge.sources.zipped_tables import ZipLayout, inspect_zip, unpack_zips
@@ -40,13 +39,11 @@ def inspect_code_lists(code_lists: DataFrame, kind: str, names: InputNames = USU
 def read_snapshot(code_lists: DataFrame, kind: str, names: InputNames = USUAL_NAMES) -> Snapshot:
     """Read the latest snapshot of ``kind``, 'company' or 'fund', all of whose files are readable."""
     layout = _layout(kind, names)
-    inspected = materialize(inspect_code_lists(code_lists, kind, names))
+    inspected, records = unpack_zips(code_lists.where(F.col("list_kind") == kind), layout)
     rejected = unreadable_files(inspected, "code_lists", "file_id", "list_kind")
     readable = inspected.groupBy("fetched_at").agg(F.count("problem").alias("problems")).where("problems = 0")
     latest = readable.orderBy(F.desc("fetched_at")).first()
     if latest is None:
         return Snapshot(None, rejected)
     taken_at = F.lit(latest.fetched_at.isoformat()).cast("timestamp_ntz")
-    files = code_lists.where((F.col("list_kind") == kind) & (F.col("fetched_at") == taken_at))
-    rows = unpack_zips(files.select("fetched_at", "content"), layout)
-    return Snapshot(rows.selectExpr(*layout.columns, "fetched_at"), rejected)
+    return Snapshot(records.where(F.col("fetched_at") == taken_at).select(*layout.columns, "fetched_at"), rejected)

@@ -5,17 +5,21 @@ from typing import NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingforge.schemas import LANDED_SCHEMAS, REJECTED_FILES
 from filingforge.session import materialize
 from filingforge.sources.tables import SourceError, read_table
+from filingforge.sources.walk import file_content, tasks_can_open, walk
 from filingforge.store import files
 from filingforge.store.table import empty_frame
 
 DOWNLOAD_TIME_FORMAT = "yyyyMMdd'T'HHmmss"
 
+# A task reads about this many bytes of landed files. Opening a file counts as much as reading this many.
+BYTES_PER_TASK, BYTES_PER_OPENING = 2**27, 2**16
+
 
 class Landing(NamedTuple):
     """The three kinds of download, and as rows of ``rejected_files`` the files that cannot be taken for one."""
@@ -38,8 +42,7 @@ def read_landing(spark: SparkSession, folder: str) -> Landing:
         if f"{name}.parquet" in present:
             return read_table(spark, folder, name, verify=True), no_strays
         if name in present:
-            tree = read_tree(spark, f"{folder}/{name}")
-            return sort_downloads(tree.union(files_without_bytes(tree)), name)
+            return sort_downloads(read_tree(spark, f"{folder}/{name}"), name)
         return empty_frame(spark, LANDED_SCHEMAS[name]), no_strays
 
     if not any(entry.removesuffix(".parquet") in LANDED_SCHEMAS for entry in present):
@@ -49,15 +52,35 @@ def read_landing(spark: SparkSession, folder: str) -> Landing:
 
 
 def read_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The ``path``, ``length`` and ``content`` of the files below ``root`` that have any bytes."""
-    return spark.read.load(root, "binaryFile", recursiveFileLookup=True).select("path", "length", "content")
+    """The ``path``, ``length`` and ``content`` of the files below ``root``, those without bytes too.
+
+    Executors list the tree, and read a file only if a query keeps its row and asks for its content. As in Spark's
+    readers, names that start with a dot or an underscore are hidden.
+    """
+    location = files.qualified(spark, root)
+    if not tasks_can_open(location):
+        return _read_tree_through_hadoop(spark, root)
+    listed = walk(spark, root).where(~F.col("path").rlike(r"(^|/)[._]|\._COPYING_$"))
+    cost = listed.agg(F.sum(F.col("size_bytes") + BYTES_PER_OPENING)).first()[0] or 0
+    return listed.repartition(cost // BYTES_PER_TASK + 1, "path").select(
+        F.concat(F.lit(f"{location}/"), "path").alias("path"),
+        F.col("size_bytes").alias("length"),
+        file_content(location, "path").alias("content"),
+    )
 
 
-def files_without_bytes(tree: DataFrame) -> DataFrame:
-    """The files that Spark lists for ``read_tree`` but gives no row for, such as downloads that broke off at once."""
+def _read_tree_through_hadoop(spark: SparkSession, root: str) -> DataFrame:
+    """For a file system that only Spark can open. The driver lists it, which finds the files that give no row."""
+    tree = spark.read.load(root, "binaryFile", recursiveFileLookup=True).select("path", "length", "content")
     paths = pa.array([unquote(uri).replace(":///", ":/", 1) for uri in tree.inputFiles()], pa.string())
-    listed = tree.sparkSession.createDataFrame(pa.table({"path": paths}))
-    return materialize(listed.join(tree, "path", "left_anti").selectExpr("path", "0L AS length", "X'' AS content"))
+    without_bytes = spark.createDataFrame(pa.table({"path": paths})).join(tree, "path", "left_anti")
+    return tree.union(materialize(without_bytes.selectExpr("path", "0L AS length", "X'' AS content")))
+
+
+def download_time(folder_name: Column) -> Column:
+    """The time that a folder is named after; null for any other name."""
+    pattern = F.lit(DOWNLOAD_TIME_FORMAT)
+    return F.when(F.try_to_timestamp(folder_name, pattern).isNotNull(), F.to_timestamp_ntz(folder_name, pattern))
 
 
 def sort_downloads(tree: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
@@ -72,8 +95,7 @@ def sort_downloads(tree: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     file_id, item, _, payload = LANDED_SCHEMAS[name]
     kind, item_folder, time_folder = (F.try_element_at(F.split("path", "/"), F.lit(step)) for step in (-4, -3, -2))
     about = item_folder.try_cast(item.dataType)
-    fetched_at = F.try_to_timestamp(time_folder, F.lit(DOWNLOAD_TIME_FORMAT))
-    fetched_at = F.when(fetched_at.isNotNull(), F.to_timestamp_ntz(time_folder, F.lit(DOWNLOAD_TIME_FORMAT)))
+    fetched_at = download_time(time_folder)
     is_placed = kind.eqNullSafe(name) & about.isNotNull() & fetched_at.isNotNull()
     fault = F.when(~is_placed, F.concat("path", F.lit(" is not in a folder <item>/<download time>")))
     if name == "fact_archives":

@@ -37,6 +37,13 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def read_filing_sizes(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Each ``doc_id`` with the ``row_count`` of its facts, if ``folder`` is a store and so has an index of them."""
+    if files.exists(spark, f"{folder}/raw_financial_facts.parquet"):
+        return None
+    return Store(spark, folder).table("raw_financial_facts").key_sizes()
+
+
 def read_doc_types(spark: SparkSession, path: str) -> DataFrame:
     """The list of filing types from a CSV file with a header. Codes stay text, with their leading zeros."""
     return spark.read.csv(

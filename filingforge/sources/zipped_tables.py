@@ -1,7 +1,8 @@
-"""Read delimited tables out of ZIP files held in a binary column.
+"""Read delimited tables out of ZIP files.
 
-Spark has no reader for ZIP members, so this runs in Python tasks. Members are decompressed and decoded as
-a stream and leave in Arrow batches of bounded size, so a very large table is never held in memory.
+Spark has no reader for ZIP members, so this runs in Python tasks. A file is first cut into its tables, still
+compressed, and those are dealt out, so that several tasks share a large file. Each table is then decoded once, as a
+stream, and leaves in Arrow batches of bounded size, followed by a verdict. One bad verdict voids the whole file.
 """
 
 import csv
@@ -11,29 +12,51 @@ import re
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from functools import partial
+from itertools import islice
+from typing import IO, NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from filingforge.schemas import INT, TEXT, schema_of
+from filingforge.session import materialize
 
 # Tasks receive this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BATCH_RECORDS = 10_000
-BATCH_CHARACTERS = 8_000_000
+BATCH_BYTES = 2**24
 MAX_CELL_CHARACTERS = 2**31 - 1
 
+# What zipfile, its decompressors and the text codecs raise on damaged, encrypted or undecodable input.
+DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
+
+# A decoded table is its records, each with ``row_seq`` and ``cells``, and then a verdict, which has neither.
+DECODED = pa.schema(
+    {
+        "member": pa.string(),
+        "row_seq": pa.int32(),
+        "cells": pa.list_(pa.string()),
+        "problem": pa.string(),
+        "record_count": pa.int64(),
+    }
+)
+
 # A ZIP file ends with a record that starts with this signature and has the number of members, up to 65,535, here.
 _END_RECORD, _MEMBER_COUNT = b"PK\x05\x06", slice(10, 12)
+_END_RECORD_BYTES, _MAX_COMMENT_BYTES = 22, 0xFFFF
 
-# What zipfile, its decompressors and the text codecs raise on damaged, encrypted or undecodable input.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
+# What the directory says of a member and is needed to read it. It travels with the member's bytes.
+_DIRECTORY_ENTRY = ("flag_bits", "compress_type", "CRC", "compress_size", "file_size")
+_CUT = pa.schema({"member": pa.string(), "entry": pa.list_(pa.int64()), "bytes": pa.binary(), "problem": pa.string()})
+
+_RECORDS_AT_ONCE = 128
 
 
 class ZipLayout(NamedTuple):
@@ -53,50 +76,123 @@ class ZipLayout(NamedTuple):
     columns: tuple[str, ...]
     needs_table: bool = False
 
+    def holds_table(self, member: zipfile.ZipInfo) -> bool:
+        return bool(re.fullmatch(self.members, member.filename, re.DOTALL))
+
+
+class Piece(NamedTuple):
+    """A table of the file numbered ``file`` and a way to ``open`` it, or else the file's own ``problem``, if any."""
+
+    file: int
+    member: str | None = None
+    open: Callable[[], IO[bytes]] | None = None
+    problem: str | None = None
+
+
+class Unpacked(NamedTuple):
+    """Some files, decoded. Both tables have the files' own columns.
+
+    Attributes:
+        verdicts: one row per file, with its ``problem`` or else its ``record_count``.
+        records: ``member``, ``row_seq`` and the layout's columns, also of files that turned out to be unreadable.
+    """
+
+    verdicts: DataFrame
+    records: DataFrame
+
+
+def describe(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
 
-def _proven_members(content: bytes, read_later: str | None = None) -> list[str]:
-    """The paths of all members, after reading through those that do not match ``read_later``.
+
+def proven_tables(file: IO[bytes], archive: zipfile.ZipFile, layout: ZipLayout | None) -> list[zipfile.ZipInfo]:
+    """The members of ``archive``, opened from ``file``, that are tables, after reading through all others.
 
     The directory has no checksum. Damage to it could hide a table or rename it, and the file would pass for empty.
     """
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        members = archive.infolist()
-        end_record = content[content.rfind(_END_RECORD, 0, len(content) - len(archive.comment)) :]
-        if int.from_bytes(end_record[_MEMBER_COUNT], "little") not in (len(members), 0xFFFF):
-            raise zipfile.BadZipFile("the directory does not list all members")
-        for member in members:
-            if not (read_later and re.fullmatch(read_later, member.filename, re.DOTALL)):
-                with archive.open(member) as stream:
-                    while stream.read(BATCH_CHARACTERS):
-                        pass
-        return [member.filename for member in members]
-
-
-def _records(content: bytes, layout: ZipLayout) -> Iterator[tuple[str, int, list[str]]]:
-    """Yield member path, record number and cells. A blank line yields nothing but uses up a number."""
-    csv.field_size_limit(MAX_CELL_CHARACTERS)
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        tables = [member for member in archive.infolist() if re.fullmatch(layout.members, member.filename, re.DOTALL)]
-        if layout.needs_table and not tables:
-            raise zipfile.BadZipFile(f"no member matches {layout.members}")
-        for table in tables:
-            with io.TextIOWrapper(archive.open(table), layout.encoding, newline="") as text:
-                for number, cells in enumerate(csv.reader(text, delimiter=layout.delimiter), -layout.lead_records):
-                    if cells and number >= 0:
-                        yield table.filename, number, cells
+    file.seek(max(0, file.seek(0, io.SEEK_END) - _END_RECORD_BYTES - _MAX_COMMENT_BYTES))
+    tail, members, tables = file.read(), archive.infolist(), []
+    end_record = tail[tail.rfind(_END_RECORD, 0, len(tail) - len(archive.comment)) :]
+    if int.from_bytes(end_record[_MEMBER_COUNT], "little") not in (len(members), 0xFFFF):
+        raise zipfile.BadZipFile("the directory does not list all members")
+    for member in members:
+        with archive.open(member) as stream:
+            if layout and layout.holds_table(member):
+                tables.append(member)
+            else:
+                while stream.read(BATCH_BYTES):
+                    pass
+    if layout and layout.needs_table and not tables:
+        raise zipfile.BadZipFile(f"no member matches {layout.members}")
+    return tables
+
+
+def decode(files: pa.RecordBatch, pieces: Iterable[Piece], layout: ZipLayout) -> Iterator[pa.RecordBatch]:
+    """The ``DECODED`` rows of the pieces, each after the columns of its row of ``files``, in bounded batches."""
+
+    def runs(piece: Piece) -> Iterator[tuple[list[tuple], int]]:
+        (file, member, open_table, problem), count = piece, 0
+        try:
+            for records, size in _record_runs(open_table(), layout) if open_table else ():
+                count += len(records)
+                yield [(file, member, number, cells, None, None) for number, cells in records], size
+        except DAMAGE as error:
+            problem = describe(error)
+        yield [(file, member, None, None, problem, count)], 0
+
+    return _batches(files, (run for piece in pieces for run in runs(piece)), DECODED)
+
+
+def unpack_zips(files: DataFrame, layout: ZipLayout) -> Unpacked:
+    """Decode the ``content`` of each file, whose other columns must tell it from the rest. Null has no records."""
+    own = files.drop("content").schema
+    own_names = own.names
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents = enumerate(content.as_py() for content in batch["content"])
+            runs = ((_cut(place, content, layout), len(content or b"")) for place, content in contents)
+            yield from _batches(batch.select(own_names), runs, _CUT)
+
+    def decode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def piece(place: int) -> Piece:
+            member, entry, content, problem = (batch[name][place].as_py() for name in _CUT.names)
+            return Piece(place, member, entry and partial(_open_cut, member, entry, content), problem)
+
+        for batch in batches:
+            yield from decode(batch.select(own_names), map(piece, range(len(batch))), layout)
+
+    pieces = files.mapInArrow(cut, StructType([*own, *from_arrow_schema(_CUT)]))
+    dealt = pieces.hint("rebalance", *own_names, "member")
+    return sort_out(dealt.mapInArrow(decode_pieces, StructType([*own, *from_arrow_schema(DECODED)])), layout)
+
+
+def sort_out(decoded: DataFrame, layout: ZipLayout) -> Unpacked:
+    """Write the rows of ``decode`` to the shared folder, once, and tell the records from the verdicts.
+
+    Missing and empty cells become null, and surplus ones are dropped.
+    """
+    own = [name for name in decoded.columns if name not in DECODED.names]
+    cells = [f"nullif(get(cells, {place}), '') AS {name}" for place, name in enumerate(layout.columns)]
+    staged = materialize(decoded.selectExpr("* EXCEPT (cells)", *cells))
+    verdicts = staged.where("record_count IS NOT NULL").groupBy(*own).agg(
+        F.min("problem").alias("problem"), F.when(F.count("problem") == 0, F.sum("record_count")).alias("record_count")
+    )
+    return Unpacked(verdicts, staged.where("row_seq IS NOT NULL").drop("problem", "record_count"))
 
 
 def inspect_zip(content: Column, layout: ZipLayout) -> Column:
-    """Read a file through, giving a struct of ``problem`` and ``record_count``. Null content has no records."""
+    """Read a file through and keep nothing but a struct of ``problem`` and ``record_count``. Null has no records."""
 
     def verdict(data: bytes | None) -> dict:
         if data is None:
             return {"record_count": 0}
         try:
-            _proven_members(data, read_later=layout.members)
-            return {"record_count": sum(1 for _ in _records(data, layout))}
-        except _DAMAGE as error:
-            return {"problem": f"{type(error).__name__}: {error}"}
+            with _opened(data, layout) as (archive, tables):
+                runs = (run for table in tables for run, _ in _record_runs(archive.open(table), layout))
+                return {"record_count": sum(map(len, runs))}
+        except DAMAGE as error:
+            return {"problem": describe(error)}
 
     @F.arrow_udf("problem STRING, record_count BIGINT")
     def inspect(contents: pa.Array) -> pa.Array:
@@ -111,8 +207,9 @@ def member_paths(content: Column) -> Column:
 
     def paths(data: bytes | None) -> list[str] | None:
         try:
-            return _proven_members(data or b"")
-        except _DAMAGE:
+            with _opened(data or b"", None) as (archive, _):
+                return archive.namelist()
+        except DAMAGE:
             return None
 
     @F.arrow_udf("ARRAY<STRING>")
@@ -122,40 +219,64 @@ def member_paths(content: Column) -> Column:
     return list_members(content)
 
 
-def _chunks(contents: pa.Array, layout: ZipLayout) -> Iterator[list[tuple]]:
-    """Group the records of many files into bounded lists of (file index, member, number, cells...)."""
-    width, chunk, characters = len(layout.columns), [], 0
-    for index, content in enumerate(contents):
-        for member, number, cells in _records(content.as_py(), layout):
-            chunk.append((index, member, number, *cells[:width], *[""] * (width - len(cells))))
-            characters += sum(map(len, cells))
-            if len(chunk) == BATCH_RECORDS or characters > BATCH_CHARACTERS:
-                yield chunk
-                chunk, characters = [], 0
-    if chunk:
-        yield chunk
-
-
-def unpack_zips(readable_files: DataFrame, layout: ZipLayout, tasks: int | None = None) -> DataFrame:
-    """Replace the ``content`` of each file by its records: ``member``, ``row_seq`` and the layout's columns.
-
-    Missing and empty cells are null and surplus ones are dropped. The files are dealt out while still
-    compressed, to so many ``tasks`` or else by their size, which keeps the number of output files small.
-    """
-    carried = readable_files.drop("content").schema
-    added = schema_of(member=TEXT, row_seq=INT, **dict.fromkeys(layout.columns, TEXT))
-    carried_names, names = carried.names, carried.names + added.names
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in _chunks(batch["content"], layout):
-                indexes, members, numbers, *cells = zip(*chunk)
-                of_file = batch.select(carried_names).take(pa.array(indexes)).columns
-                place = [pa.array(members, pa.string()), pa.array(numbers, pa.int32())]
-                yield pa.record_batch([*of_file, *place, *(pa.array(cell, pa.string()) for cell in cells)], names)
-
-    dealt = readable_files.repartition(tasks, *carried_names) if tasks else readable_files.hint("rebalance")
-    records = dealt.mapInArrow(unpack, StructType([*carried, *added]))
-    return records.selectExpr(
-        *carried_names, "member", "row_seq", *[f"nullif({name}, '') AS {name}" for name in layout.columns]
-    )
+def _record_runs(stream: IO[bytes], layout: ZipLayout) -> Iterator[tuple[list[tuple[int, list[str]]], int]]:
+    """Short runs of numbered records, each with the bytes read for it. A blank line uses up a number."""
+    csv.field_size_limit(MAX_CELL_CHARACTERS)
+    with io.TextIOWrapper(stream, layout.encoding, newline="") as text:
+        lines, done = enumerate(csv.reader(text, delimiter=layout.delimiter), -layout.lead_records), 0
+        while run := list(islice(lines, _RECORDS_AT_ONCE)):
+            yield [line for line in run if line[1] and line[0] >= 0], stream.tell() - done
+            done = stream.tell()
+
+
+def _batches(files: pa.RecordBatch, runs: Iterable[tuple[list, int]], added: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Gather runs of rows, given with their bytes, into batches. A row starts with its file's place in ``files``."""
+
+    def batch() -> pa.RecordBatch:
+        places, *columns = zip(*rows)
+        own = [pa.array(column, field.type) for column, field in zip(columns, added)]
+        return pa.record_batch([*files.take(pa.array(places)).columns, *own], [*files.schema.names, *added.names])
+
+    rows, size = [], 0
+    for run, run_size in runs:
+        rows += run
+        size += run_size
+        if len(rows) >= BATCH_RECORDS or size >= BATCH_BYTES:
+            yield batch()
+            rows, size = [], 0
+    if rows:
+        yield batch()
+
+
+@contextmanager
+def _opened(content: bytes, layout: ZipLayout | None) -> Iterator[tuple[zipfile.ZipFile, list[zipfile.ZipInfo]]]:
+    with zipfile.ZipFile(file := io.BytesIO(content)) as archive:
+        yield archive, proven_tables(file, archive, layout)
+
+
+def _cut(place: int, content: bytes | None, layout: ZipLayout) -> list[tuple]:
+    """The ``_CUT`` rows of one file: each table with its bytes up to the next member, or one row without a table."""
+    pieces = []
+    try:
+        if content is not None:
+            with _opened(content, layout) as (archive, tables):
+                starts = sorted({member.header_offset for member in archive.infolist()})
+                ends = dict(zip(starts, [*starts[1:], len(content)]))
+                for table in tables:
+                    entry, start = [getattr(table, name) for name in _DIRECTORY_ENTRY], table.header_offset
+                    if max(entry) >= 2**63:
+                        raise zipfile.BadZipFile(f"{table.filename} has an impossible size")
+                    pieces.append((place, table.orig_filename, entry, content[start : ends[start]], None))
+    except DAMAGE as error:
+        return [(place, None, None, None, describe(error))]
+    return pieces or [(place, None, None, None, None)]
+
+
+def _open_cut(member: str, entry: list[int], content: bytes) -> IO[bytes]:
+    """Read a member that was cut out of its file, as the only one of a ZIP file whose directory is empty."""
+    info = zipfile.ZipInfo(member)
+    info.header_offset = 0
+    for name, value in zip(_DIRECTORY_ENTRY, entry):
+        setattr(info, name, value)
+    empty_directory = bytes(_END_RECORD_BYTES) + _END_RECORD.ljust(_END_RECORD_BYTES, b"\0")
+    return zipfile.ZipFile(io.BytesIO(content + empty_directory)).open(info)

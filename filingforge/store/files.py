@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can read."""
 
 from contextlib import closing
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entries[index].getPath().getName() for index in range(len(entries))]
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    system, location = _open(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     system, location = _open(spark, path)
@@ -31,13 +37,40 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file, failing if it exists."""
+    """Create a small UTF-8 file, failing if it exists. Readers find it whole or not at all."""
     system, location = _open(spark, path)
-    with closing(system.create(location, False)) as stream:
+    _, hidden = _open(spark, f"{path.rpartition('/')[0]}/_{uuid4().hex}")
+    with closing(system.create(hidden, False)) as stream:
         stream.write(text.encode())
+    if system.exists(location) or not system.rename(hidden, location):
+        raise FileExistsError(f"{path} already exists")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _open(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and from the root, as another application needs it."""
     system, location = _open(spark, path)
     return system.makeQualified(location).toString()
+
+
+class OwnPaths:
+    """The files and folders that one run has created. They are the only ones that it may remove."""
+
+    def __init__(self) -> None:
+        self._paths: set[str] = set()
+
+    def add(self, path: str) -> None:
+        self._paths.add(path)
+
+    def remove_if_own(self, spark: SparkSession, path: str) -> bool:
+        """Remove ``path`` with all that it holds if this run created it, and tell whether it is gone."""
+        if path not in self._paths:
+            return False
+        self._paths.remove(path)
+        system, location = _open(spark, path)
+        return system.delete(location, True)

@@ -1,7 +1,9 @@
 """Which tables a store holds and by what key each is replaced."""
 
+from collections.abc import Iterable
 from functools import partial
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,7 +11,8 @@ from pyspark.sql.types import StructType
 from filingforge.catalog import PUBLISHED
 from filingforge.schemas import DOC_TYPES, ERROR_REPLIES, LEDGER_SCHEMAS, RAW_SCHEMAS, REJECTED_FILES
 from filingforge.session import run_together, scratch_folder
-from filingforge.store.table import Table, empty_frame
+from filingforge.store import files
+from filingforge.store.table import RELEASES, Load, Table, empty_frame
 
 SOURCE_TABLES = (*RAW_SCHEMAS, *LEDGER_SCHEMAS)
 MARTS = ("mart_documents", "mart_companies", "mart_funds", "mart_business_results")
@@ -23,11 +26,12 @@ STORED_SCHEMAS = {
     **{name: PUBLISHED[name].schema for name in MARTS},
 }
 
-# Arguments of Table. Tables that are not named here are only ever replaced whole. Compacting the facts
-# rewrites most of the store, so the number of their loads alone never sets it off.
+# Arguments of Table. Tables that are not named here are only ever replaced whole.
 _LAYOUTS = {
-    "raw_documents": {"key": ["fetch_date"], "spread": ["doc_id"]},
-    "raw_financial_facts": {"key": ["doc_id"], "spread": ["row_seq"], "max_loads": None, "indexed": True},
+    "raw_documents": {"key": ["fetch_date"], "spread": ["doc_id"], "followed": True},
+    "raw_financial_facts": {"key": ["doc_id"], "spread": ["row_seq"], "indexed": True, "followed": True},
+    "raw_companies": {"followed": True},
+    "raw_funds": {"followed": True},
     "fetch_progress": {"key": ["fetch_date"]},
     "financial_fetch_progress": {"key": ["doc_id"]},
     "rejected_files": {"key": ["table_name", "file_id"]},
@@ -41,6 +45,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark, self.root = spark, str(root).rstrip("/")
+        self.own_paths = files.OwnPaths()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
@@ -53,12 +58,21 @@ class Store:
 
     def own_table(self, name: str, schema: StructType, **layout: Any) -> Table:
         """A table that one job keeps beside the standard ones; ``layout`` is passed on to ``Table``."""
-        return Table(self.spark, f"{self.root}/{name}", schema, **layout)
+        return Table(self.spark, f"{self.root}/{name}", schema, own_paths=self.own_paths, **layout)
 
     def read(self, name: str) -> DataFrame:
         """The rows of a standard table; none if it does not exist yet."""
         return self.table(name).read()
 
+    def release(self, drafts: Iterable[tuple[Table, Load]], note: str) -> None:
+        """Make the drafts of several tables count in the same instant, through one file that holds ``note``."""
+        folder = f"{self.root}/{RELEASES}"
+        # A release that was cut short must not come to count through a later one of the same number.
+        name = f"{len(files.list_names(self.spark, folder)) + 1:08d}-{uuid4().hex[:12]}"
+        for table, load in drafts:
+            table.commit(load, release=name)
+        files.write_text(self.spark, f"{folder}/{name}", note)
+
     def create_missing(self) -> None:
         """Create each absent source table and ledger, empty and typed."""
         absent = [table for table in map(self.table, SOURCE_TABLES) if not table.exists()]

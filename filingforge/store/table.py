@@ -1,35 +1,46 @@
-"""A Parquet table that is changed by adding loads, never by rewriting or deleting files.
+"""A Parquet table that is changed by adding loads, never by overwriting files.
 
 Overwriting plain Parquet is not atomic, and replacing a thousand filings would rewrite nearly every file
-of a large table. So each change goes into a numbered folder of its own, and an empty marker file, created
-last, makes it count::
+of a large table. So each change goes into a numbered folder of its own, and a marker file, created last, makes
+it count. The marker lists the numbers of the loads that make up the table from then on, newest first::
 
     raw_financial_facts/
         00000001/rows/           00000001.full       every row of the table
         00000002/{rows,keys}/    00000002.replace    replaces all earlier rows of the listed keys
         00000003/rows/           00000003.upsert     the same for the keys found in its rows
         00000004/rows/           00000004.append     has new keys only, so it replaces nothing
-        00000005/rows/                               interrupted, so ignored
+        00000005/rows/                               interrupted or never released, so ignored
+        00000006/{rows,keys}/    00000006.merge      stands for some small loads, which its marker leaves out
 
 A table has one writer at a time and any number of readers.
 """
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from filingforge.operators.lookup import broadcast_limit, fits_broadcast, lookup_join
+from filingforge.operators.lookup import broadcast_limit, fits_broadcast, key_sizes, lookup_join
+from filingforge.schemas import BIGINT, INT, schema_of
 from filingforge.session import run_together
 from filingforge.store import files
 
 MAX_ROWS_PER_FILE = 5_000_000
 
+# An indexed table merges loads below this size by itself, into files of about this many rows.
+SMALL_LOAD_BYTES = 2**27
+MERGED_FILE_ROWS = 2_000_000
+
+# The folder, beside the tables, whose files each make the loads of several tables count at once.
+RELEASES = "releases"
+
 _LOAD, _REPLACED_BY = "_load", "_replaced_by"
+_KEY_PARTS = {"replace": "keys", "merge": "keys", "upsert": "rows"}
 
 
 class Load(NamedTuple):
@@ -50,10 +61,13 @@ class Table:
         key: the non-null columns by which rows are replaced. Without one the table is replaced whole.
         spread: columns that vary among the rows of one key, if a key can have many.
         partition_by: columns that get a folder per value, for a table that is replaced whole.
-        max_loads: the table compacts itself beyond this many loads. ``None`` leaves that to the operator.
-        indexed: for a table too large to shuffle when read. Each load keeps an ``index`` of its keys, so that a later
-            one can list just the keys that it really replaces without reading any rows. The table compacts itself
-            as soon as those keys no longer fit a broadcast.
+        max_loads: after so many loads the table compacts itself, or if it is indexed merges its small loads.
+            ``None`` leaves that to the operator.
+        indexed: for a table too large to shuffle when read. Each load keeps an ``index`` of its keys and their rows,
+            so that a later one can list just the keys that it really replaces without reading any rows. The table
+            compacts itself as soon as those keys no longer fit a broadcast.
+        followed: for a table that SQL views follow from load to load, see ``as_query``.
+        own_paths: takes note of what is written through this object.
     """
 
     spark: SparkSession
@@ -64,70 +78,134 @@ class Table:
     partition_by: Sequence[str] = ()
     max_loads: int | None = 32
     indexed: bool = False
+    followed: bool = False
+    own_paths: files.OwnPaths = field(default_factory=files.OwnPaths)
 
     def loads(self) -> list[Load]:
-        """The committed loads that make up the table, from its last full load on."""
+        """The committed loads that make up the table, oldest first."""
         markers = [name.split(".") for name in self._entries() if "." in name]
-        loads = sorted(Load(int(number), kind) for number, kind in markers)
-        last_full = max((load.number for load in loads if load.kind == "full"), default=0)
-        return [load for load in loads if load.number >= last_full]
+        awaits_release = any(release for _, _, *release in markers)
+        made = files.list_names(self.spark, f"{self.path.rpartition('/')[0]}/{RELEASES}") if awaits_release else []
+        loads = sorted(Load(int(number), kind) for number, kind, *release in markers if set(release) <= set(made))
+        base = max((load for load in loads if load.kind in ("full", "merge")), default=Load(0, "full"))
+        kept = json.loads(files.read_text(self.spark, self._marker(base))) if base.kind == "merge" else []
+        return [load for load in loads if load.number >= base.number or load.number in kept]
 
     def exists(self) -> bool:
         """Whether any load was committed, even one without rows."""
         return bool(self.loads())
 
+    def folder(self, load: Load, part: str = "rows") -> str:
+        return f"{self.path}/{load.number:08d}/{part}"
+
     def read(self) -> DataFrame:
         """The current rows. Later loads do not change the returned DataFrame."""
         loads = self.loads()
-        if not loads:
-            return empty_frame(self.spark, self.schema)
-        row_folders, key_folders = [self._folder(load, "rows") for load in loads], self._key_folders(loads)
-        if not key_folders:
-            return self.spark.read.schema(self.schema).parquet(*row_folders)
-        rows, is_later = self._numbered(row_folders), F.col(_REPLACED_BY) > F.coalesce(_LOAD, F.lit(0))
-        replaced, spread = self._replaced(loads), self.spread or self.key
-        return lookup_join(rows, replaced, self.key, "left_anti", spread=spread, where=is_later).drop(_LOAD)
+        return self._unreplaced(list(map(self.folder, loads)), self.schema, loads, self.spread or self.key)
 
-    def as_query(self) -> str:
-        """What ``read`` gives now, as Spark SQL over the files, for readers who lack this class. Needs a load."""
-        loads, names, key = self.loads(), ", ".join(self.schema.names), ", ".join(self.key)
+    def read_load(self, load: Load) -> DataFrame:
+        """The rows that one load has written, whether or not it counts."""
+        return self.spark.read.schema(self.schema).parquet(self.folder(load))
 
-        def select(columns: str, folder: str) -> str:
-            return f"SELECT {columns} FROM parquet.`{files.qualified(self.spark, folder)}`"
+    def key_sizes(self) -> DataFrame:
+        """Each key with its current ``row_count``. An indexed table reads no rows for this."""
+        if not self.indexed:
+            return key_sizes(self.read(), self.key)
+        loads, schema = self.loads(), StructType([*(self.schema[x] for x in self.key), *schema_of(row_count=BIGINT)])
+        return self._unreplaced([self.folder(load, "index") for load in loads], schema, loads).where("row_count > 0")
 
-        rows = " UNION ALL ".join(select(f"{names}, {x.number} AS {_LOAD}", self._folder(x, "rows")) for x in loads)
-        keys = " UNION ALL ".join(select(f"{key}, {_LOAD}", folder) for folder in self._key_folders(loads))
+    def as_query(self) -> str:
+        """Spark SQL that gives what ``read`` gives whenever it runs, for readers who lack this class. Needs a load.
+
+        It finds the current loads in the newest marker. Spark lists the markers first, so it finds every load that
+        they name whole. Parquet's statistics let it skip the rows from before the last full load.
+        """
+        if not self.followed:
+            raise ValueError(f"{self.path} is not laid out to be followed")
+        root, markers = files.qualified(self.spark, self.path), "[0-9]*.*"
+        head = f"WITH head AS (SELECT max(from_json(value, 'ARRAY<INT>')) AS loads FROM text.`{root}/{markers}`)"
+
+        def current(part: str, number: str) -> str:
+            return f"SELECT * FROM parquet.`{root}/*/{part}` WHERE array_contains((SELECT loads FROM head), {number})"
+
+        # Spark would fold a plain array_min into the other subquery, and could then not push it down to Parquet.
+        oldest = "(SELECT min(number) FROM head LATERAL VIEW explode(loads) AS number)"
+        rows = f"{current('rows', _LOAD)} AND {_LOAD} >= {oldest}"
+        query = f"{head} SELECT {', '.join(self.schema.names)} FROM ({rows}) r"
+        if not self.key:
+            return query
+        # Spark refuses a pattern that matches nothing, as that of the keys does until a load has replaced some.
+        empty_frame(self.spark, self._numbered_schema()).write.mode("ignore").parquet(f"{self.path}/blank/keys")
+        keys = current("keys", "try_cast(split_part(_metadata.file_path, '/', -3) AS INT)")
         match = " AND ".join([f"k.{_LOAD} > r.{_LOAD}", *(f"k.{name} = r.{name}" for name in self.key)])
-        return f"SELECT {names} FROM ({rows}) r" + (f" ANTI JOIN ({keys}) k ON {match}" if keys else "")
+        return f"{query} ANTI JOIN ({keys}) k ON {match}"
 
     def location(self) -> str:
         """The one folder of plain Parquet that holds the table, after compacting it if need be."""
         self.compact()
-        return files.qualified(self.spark, self._folder(self.loads()[0], "rows"))
+        return files.qualified(self.spark, self.folder(self.loads()[0]))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._commit("full", rows=self._conform(rows))
+        self.commit(self.draft(rows))
+
+    def draft(self, rows: DataFrame) -> Load:
+        """Write a replacement for the whole table where readers do not look. It counts once it is committed."""
+        return self._write("full", rows=self._conform(rows))
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
-        """Give each of ``keys`` its ``rows``, possibly none, and return those as written. They have no other keys."""
+        """Give each of ``keys`` its ``rows``, possibly none, and return those as written. They have no other keys.
+
+        If ``keys`` has their ``row_count``, an indexed table need not count the rows.
+        """
         parts = {"rows": self._conform(rows), "keys": keys.select(*self.key)}
         if self.indexed:
-            parts["index"] = parts["keys"]
             parts["keys"] = parts["keys"].join(self._stored_keys(), list(self.key), "left_semi")
-        return self._commit("replace", **parts)
+            if "row_count" in keys.columns:
+                parts["index"] = keys.selectExpr(*self.key, "bigint(row_count) AS row_count")
+        return self._add(self._write("replace", **parts))
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace the stored rows of the keys that ``rows`` holds."""
-        self._commit("upsert", rows=self._conform(rows))
+        if self.followed:
+            self.replace(rows.select(*self.key).distinct(), rows)
+        else:
+            self._add(self._write("upsert", rows=self._conform(rows)))
 
     def compact(self) -> None:
         """Fold the current loads into one, which spares readers a join and many small files."""
         if len(self.loads()) > 1:
             self.overwrite(self.read())
 
+    def merge(self, chosen: Sequence[Load], file_rows: int = MERGED_FILE_ROWS) -> None:
+        """Fold the ``chosen`` loads into one and leave the others as they are. No row of the table changes.
+
+        The result has no more files than they had, all of one size: ``file_rows`` or more, unless there is only one.
+        Each replaced key keeps the number of the load that replaced it, so it hides exactly the rows that it hid.
+        """
+        folders = list(map(self.folder, chosen))
+        rows = self._unreplaced(folders, self.schema, self.loads(), self.spread or self.key)
+        file_count = max(1, min(rows.count() // file_rows, len(self._numbered(folders).inputFiles())))
+        packed = rows.repartition(file_count).sortWithinPartitions(*self.key, *self.spread)
+        keys = self._replaced(chosen).withColumnRenamed(_REPLACED_BY, _LOAD).hint("rebalance")
+        self.commit(self._write("merge", rows=packed, keys=keys), merged=chosen)
+
+    def claim(self, kind: str = "full") -> Load:
+        """Start the next load. A second writer that picked the same number fails here, before it writes anything."""
+        load = Load(max((int(name.partition(".")[0]) for name in self._entries()), default=0) + 1, kind)
+        files.create_marker(self.spark, self.folder(load, "_claimed"))
+        self.own_paths.add(self.folder(load, "").rstrip("/"))
+        return load
+
+    def commit(self, load: Load, release: str | None = None, merged: Sequence[Load] = ()) -> None:
+        """Make a written load count: now, or from the moment that the file ``release`` appears in ``RELEASES``."""
+        earlier = [] if load.kind == "full" else [x.number for x in reversed(self.loads()) if x not in merged]
+        marker = ".".join(filter(None, [self._marker(load), release]))
+        files.write_text(self.spark, marker, json.dumps([load.number, *earlier]))
+        self.own_paths.add(marker)
+
     def unused_paths(self) -> list[str]:
-        """Folders and markers of superseded or interrupted loads, for a retention job to remove."""
+        """Folders and markers of superseded, merged or interrupted loads."""
         needed = {load.number for load in self.loads()}
         newest = max(needed, default=0)
         numbers = {name: int(name.partition(".")[0]) for name in sorted(self._entries())}
@@ -139,59 +217,71 @@ class Table:
             raise ValueError(f"rows for {self.path} lack the columns {sorted(missing)}")
         return rows.to(self.schema)
 
-    def _commit(self, kind: str, **parts: DataFrame) -> DataFrame:
+    def _write(self, kind: str, **parts: DataFrame) -> Load:
         if kind != "full" and not self.key:
             raise ValueError(f"{self.path} has no key and can only be replaced whole")
-        last_started = max((int(name.partition(".")[0]) for name in self._entries()), default=0)
-        load = Load(last_started + 1, kind)
-        # A second writer that picked the same number fails here, before it can mix its files with ours.
-        files.create_marker(self.spark, self._folder(load, "_claimed"))
+        load, is_plain = self.claim(kind), kind == "full" and not self.followed
 
-        def write(part: str) -> None:
+        def write(part: str, rows: DataFrame) -> None:
             nonlocal kind
-            rows = parts[part] if kind == "full" else parts[part].withColumn(_LOAD, F.lit(load.number))
-            writer = rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*self.partition_by)
-            writer.parquet(self._folder(load, part))
-            if self.indexed and part == "keys" and self._numbered([self._folder(load, part)]).isEmpty():
-                kind = "append"
-
-        run_together(self.spark, [partial(write, part) for part in parts])
-        written = self.spark.read.schema(self.schema).parquet(self._folder(load, "rows"))
-        if self.indexed and "index" not in parts:
-            written.select(*self.key).distinct().write.parquet(self._folder(load, "index"))
-        files.create_marker(self.spark, f"{self.path}/{load.number:08d}.{kind}")
-        if kind != "full" and self._needs_compacting():
-            self.compact()
-        return written
-
-    def _needs_compacting(self) -> bool:
+            numbered = rows if is_plain or _LOAD in rows.columns else rows.withColumn(_LOAD, F.lit(load.number))
+            writer = numbered.write.option("maxRecordsPerFile", 0 if load.kind == "merge" else MAX_ROWS_PER_FILE)
+            writer.partitionBy(*self.partition_by).parquet(self.folder(load, part))
+            if self.indexed and part == "rows" and "index" not in parts:
+                write("index", key_sizes(self.read_load(load), self.key))
+            if self.indexed and (load.kind, part) == ("replace", "keys"):
+                kind = "append" if self._numbered([self.folder(load, part)]).isEmpty() else kind
+
+        run_together(self.spark, [partial(write, *part) for part in parts.items()])
+        return load._replace(kind=kind)
+
+    def _add(self, load: Load) -> DataFrame:
+        """Commit a load that changes some keys, and keep the number of loads and of replaced keys in bounds."""
+        self.commit(load)
         loads = self.loads()
-        if self.max_loads is not None and len(loads) > self.max_loads:
-            return True
-        relies_on_broadcast = self.indexed and self._key_folders(loads) and broadcast_limit(self.spark) >= 0
-        return bool(relies_on_broadcast) and not fits_broadcast(self._replaced(loads))
+        if not self.indexed:
+            if self.max_loads is not None and len(loads) > self.max_loads:
+                self.compact()
+        elif broadcast_limit(self.spark) >= 0 and not fits_broadcast(self._replaced(loads[1:])):
+            self.compact()
+        elif self.max_loads is not None:
+            last_merge = max((place for place, x in enumerate(loads) if x.kind == "merge"), default=0)
+            if len(loads[last_merge + 1 :]) % self.max_loads == 0:
+                small = [x for x in loads[1:] if files.size_in_bytes(self.spark, self.folder(x)) < SMALL_LOAD_BYTES]
+                if len(small) > 1:
+                    self.merge(small)
+        return self.read_load(load)
+
+    def _unreplaced(
+        self, folders: list[str], schema: StructType, loads: list[Load], spread: Sequence[str] = ()
+    ) -> DataFrame:
+        """What ``folders`` hold, but for the keys that a later one of ``loads`` has replaced."""
+        if not folders:
+            return empty_frame(self.spark, schema)
+        if not any(load.kind in _KEY_PARTS for load in loads[1:]):
+            return self.spark.read.schema(schema).parquet(*folders)
+        rows, is_later = self._numbered(folders, schema), F.col(_REPLACED_BY) > F.coalesce(_LOAD, F.lit(0))
+        replaced = self._replaced(loads[1:])
+        return lookup_join(rows, replaced, self.key, "left_anti", spread=spread, where=is_later).drop(_LOAD)
 
-    def _numbered(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(StructType([*self.schema, StructField(_LOAD, IntegerType())])).parquet(*folders)
+    def _numbered_schema(self, schema: StructType | None = None) -> StructType:
+        return StructType([*(schema or (self.schema[name] for name in self.key)), *schema_of(**{_LOAD: INT})])
 
-    def _key_folders(self, loads: list[Load]) -> list[str]:
-        parts = {"replace": "keys", "upsert": "rows"}
-        return [self._folder(load, parts[load.kind]) for load in loads[1:] if load.kind in parts]
+    def _numbered(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
+        """The keys in ``folders``, or the columns of ``schema``, with the number of their load."""
+        numbered = self._numbered_schema(schema)
+        return self.spark.read.schema(numbered).parquet(*folders) if folders else empty_frame(self.spark, numbered)
 
-    def _replaced(self, loads: list[Load]) -> DataFrame:
-        """Each key that any load has replaced, with the last such load."""
-        return self._numbered(self._key_folders(loads)).groupBy(*self.key).agg(F.max(_LOAD).alias(_REPLACED_BY))
+    def _replaced(self, loads: Sequence[Load]) -> DataFrame:
+        """Each key that any of ``loads`` has replaced, with the last such load."""
+        folders = [self.folder(load, _KEY_PARTS[load.kind]) for load in loads if load.kind in _KEY_PARTS]
+        return self._numbered(folders).groupBy(*self.key).agg(F.max(_LOAD).alias(_REPLACED_BY))
 
     def _stored_keys(self) -> DataFrame:
-        """The keys that any current load has rows of. A load from before the table was indexed is its own index."""
-        loads = self.loads()
-        if not loads:
-            return empty_frame(self.spark, self.schema).select(*self.key)
-        parts = ["index" if files.exists(self.spark, self._folder(load, "index")) else "rows" for load in loads]
-        return self._numbered(list(map(self._folder, loads, parts))).select(*self.key).distinct()
+        return self._numbered([self.folder(load, "index") for load in self.loads()]).drop(_LOAD).distinct()
 
-    def _folder(self, load: Load, part: str) -> str:
-        return f"{self.path}/{load.number:08d}/{part}"
+    def _marker(self, load: Load) -> str:
+        return f"{self.path}/{load.number:08d}.{load.kind}"
 
     def _entries(self) -> list[str]:
         return [name for name in files.list_names(self.spark, self.path) if name[0].isdigit()]

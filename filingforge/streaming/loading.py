@@ -12,7 +12,7 @@ from filingforge.jobs.loading import load_delivery, note_faults, set_aside
 from filingforge.schemas import BIGINT, DATE, TIMESTAMP, schema_of
 from filingforge.session import materialize, run_together
 from filingforge.settings import USUAL_NAMES, InputNames
-from filingforge.sources.archives import fact_rows, read_archives
+from filingforge.sources.archives import only_filings, read_archives
 from filingforge.sources.delivery import Delivery, unreadable_files
 from filingforge.sources.filing_lists import (
     inspect_pages,
@@ -21,7 +21,7 @@ from filingforge.sources.filing_lists import (
     on_days,
     warn_of_error_replies,
 )
-from filingforge.sources.landing import files_without_bytes, read_tree, sort_downloads
+from filingforge.sources.landing import read_tree, sort_downloads
 from filingforge.sources.tables import working_copy
 from filingforge.store import files
 from filingforge.store.layout import Store
@@ -91,7 +91,7 @@ def _archive_loader(store: Store) -> BatchLoader:
         current = loaded.read().selectExpr("doc_id", "struct(fetched_at, archive_id) AS loaded")
         is_newer = "loaded IS NULL OR struct(fetched_at, archive_id) > loaded"
         chosen = materialize(offered.chosen.join(current, "doc_id", "left").where(is_newer))
-        load_delivery(store, "raw_financial_facts", Delivery(fact_rows(downloads, chosen), chosen, offered.rejected))
+        load_delivery(store, "raw_financial_facts", only_filings(offered, chosen))
         loaded.upsert(chosen)
 
     return load
@@ -132,7 +132,8 @@ def start_landing_job(
     def load_files(arrived: DataFrame, batch_id: int) -> None:
         # A file of no bytes is offered until it has been set aside, which is the last thing that a batch does.
         is_noted = F.xxhash64("path") == F.col("file_id")
-        unnoted = files_without_bytes(read_tree(spark, tree)).join(store.read("rejected_files"), is_noted, "left_anti")
+        without_bytes = read_tree(spark, tree).where("length = 0").withColumn("content", F.lit(b""))
+        unnoted = materialize(without_bytes.join(store.read("rejected_files"), is_noted, "left_anti"))
         downloads, strays = sort_downloads(arrived.union(unnoted), kind)
         load(downloads, batch_id)
         set_aside(store, strays)

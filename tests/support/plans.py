@@ -1,6 +1,7 @@
 """Read physical plans."""
 
 import re
+from collections import Counter
 
 
 def plan_of(rows, capsys):
@@ -14,3 +15,19 @@ def shuffled_columns(plan):
 
 def scans_of(plan, table_name):
     return [node for node in plan.split("\n\n") if re.search(f"Location: .*{table_name}", node)]
+
+
+def scan_totals(rows, column):
+    """The metrics, added up, of the file scans that read ``column`` when ``rows`` was collected."""
+    totals, pending = Counter(), [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            pending.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            pending.append(node.plan())
+        elif kind == "FileSourceScanExec" and column in node.schema().fieldNames():
+            totals.update({name: node.metrics().apply(name).value() for name in ("numOutputRows", "numFiles")})
+        pending += [children.apply(index) for index in range(children.size())]
+    return totals

@@ -42,6 +42,8 @@ def test_from_downloads_to_reports(spark, tmp_path, capsys):
     assert "40.0000" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="equity ratios"):
         main(["check", store])
+    with pytest.raises(SystemExit, match="not released, since it does not pass mart_business_results.ratio"):
+        main(["publish", store, "--block", "ratio,fanout"])
 
 
 def test_session_defaults_yield_to_settings_already_made(spark):

@@ -3,7 +3,7 @@
 from datetime import date
 from decimal import Decimal
 
-from tests.support.builders import DAY, NEXT_DAY, NOON, company, fact, figures, listing, summary
+from tests.support.builders import NEXT_DAY, NOON, company, fact, figures, listing, summary
 from tests.support.compare import assert_same_rows
 
 COMPANY_ONLY = "CurrentYearDuration_NonConsolidatedMember"

@@ -1,15 +1,18 @@
 """Properties of the physical plans that decide the cost on large tables."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from filingforge.analytics.prose import risk_text_changes
-from filingforge.jobs.publishing import compute_model, read_sources, table_sizes
+from filingforge.jobs.publishing import table_sizes
 from filingforge.models.facts import facts_with_filing, stg_financial_facts
+from filingforge.models.layers import compute_model, read_sources
 from filingforge.models.results import business_results
 from filingforge.quality.figures import conflicting_facts
 from filingforge.quality.published import grain_check
 from filingforge.sources.filing_lists import inspect_pages
-from filingforge.sources.tables import read_table, read_tables
+from filingforge.sources.tables import read_table, read_tables, working_copy
+from tests.support.builders import fact, listing, write_tables
 from tests.support.plans import plan_of, scans_of, shuffled_columns
 
 
@@ -34,6 +37,15 @@ def test_the_staged_view_splits_the_largest_filing(spark, as_if_large, sample):
     assert max(row[2:] for row in per_filing.collect())[1] == 8
 
 
+@pytest.mark.parametrize("in_a_store", [False, True])
+def test_a_huge_filing_is_split_although_no_ledger_knows_it(spark, as_if_large, tmp_path, in_a_store):
+    facts = [fact("A", "e", "c", "1", row_seq=n) for n in range(400)]
+    tables = {"raw_financial_facts": facts, "raw_documents": [listing("A")]}
+    folder = write_tables(tmp_path, **tables)
+    staged = stg_financial_facts(spark, working_copy(spark, folder, *tables).root if in_a_store else folder)
+    assert staged.selectExpr("filer_code", "spark_partition_id()").distinct().count() == 8
+
+
 def test_counts_of_the_staged_view_shuffle_only_aggregates(spark, as_if_large, sample, capsys):
     layers = read_sources(spark, sample)
     sizes = table_sizes(layers | {"stg_financial_facts": compute_model("stg_financial_facts", layers)})

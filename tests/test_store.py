@@ -15,7 +15,7 @@ from filingforge.store import files
 from filingforge.store.table import Table
 from tests.support.builders import arrow_table
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.plans import plan_of, shuffled_columns
+from tests.support.plans import plan_of, scan_totals, shuffled_columns
 
 SCHEMA = schema_of(["key"], value=BIGINT)
 VALUES_PER_KEY = st.dictionaries(st.sampled_from("abc"), st.lists(st.integers(0, 2), max_size=3))
@@ -83,11 +83,46 @@ def test_reads_stay_free_of_shuffles_over_a_hundred_small_loads(spark, tmp_path,
     assert_same_rows(table.read(), held.items())
 
 
-def test_a_table_can_be_read_with_plain_sql(spark, tmp_path):
-    table = new_table(spark, tmp_path, [("a", 1), ("b", 2), ("c", 3)])
+def test_plain_sql_follows_a_table_from_load_to_load(spark, tmp_path):
+    table = new_table(spark, tmp_path, [("a", 1), ("b", 2), ("c", 3)], followed=True)
+    query = table.as_query()
+    assert_same_rows(spark.sql(query), [("a", 1), ("b", 2), ("c", 3)])
     table.replace(frame(spark, [("a", 0), ("b", 0)]), frame(spark, [("a", 4)]))
+    table._write("replace", rows=frame(spark, [("c", 9)]), keys=frame(spark, [("c", 0)]))
     table.upsert(frame(spark, [("a", 5), ("d", 6)]))
-    assert_same_rows(spark.sql(table.as_query()), [("a", 5), ("c", 3), ("d", 6)])
+    table.draft(frame(spark, [("never committed", 0)]))
+    assert_same_rows(spark.sql(query), [("a", 5), ("c", 3), ("d", 6)])
+
+    table.overwrite(frame(spark, [("e", 7)]))
+    current = spark.sql(query)
+    assert current.collect() == [("e", 7)] and scan_totals(current, "value")["numOutputRows"] == 1
+
+
+def test_merging_some_loads_changes_no_row(spark, tmp_path):
+    table = new_table(spark, tmp_path, [("emptied", 1), ("twice", 1), ("kept", 1)], indexed=True, followed=True)
+    for load in [{"emptied": [], "twice": [2], "gone": [2]}, {"twice": [3, 3], "late": [3]}, {"late": [4], "gone": []}]:
+        rows = [(key, value) for key, values in load.items() for value in values]
+        table.replace(frame(spark, [(key, 0) for key in load]), frame(spark, rows))
+    first, small, large, last = table.loads()
+    table.merge([small, last])
+
+    assert table.loads() == [first, large, (5, "merge")]
+    assert rows_of(table.read_load(table.loads()[-1])) == [("late", 4)]
+    for rows in (table.read(), spark.sql(table.as_query())):
+        assert_same_rows(rows, [("kept", 1), ("twice", 3), ("twice", 3), ("late", 4)])
+    assert_same_rows(table.key_sizes(), [("kept", 1), ("twice", 2), ("late", 1)])
+
+
+def test_the_files_of_an_indexed_table_stay_few_and_its_first_load_untouched(spark, tmp_path):
+    table, held = new_table(spark, tmp_path, [("0", 0), ("first", 0)], indexed=True, max_loads=3), {"first": 0}
+    first_files = set(table.read().inputFiles())
+    for number in range(10):
+        rows = [(str(number % 7), number)]
+        table.replace(frame(spark, rows), frame(spark, rows))
+        held.update(rows)
+        assert len(table.loads()) <= 1 + 3
+    assert first_files <= set(table.read().inputFiles())
+    assert_same_rows(table.read(), held.items())
 
 
 def test_a_failed_write_changes_nothing(spark, tmp_path):

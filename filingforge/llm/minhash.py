@@ -30,6 +30,9 @@ from filingforge.session import materialize, releasing_shuffles, shuffle_partiti
 # Circles of very long documents are cut into more slices, of about this many shingles.
 SLICE_SHINGLES = 2**21
 
+# The bitmap that keeps most unwanted rows out of a join has this many bits at most: 16 MB, at any size of corpus.
+SIEVE_BITS = 2**27
+
 _IDENTITY = ["key_hash", "text_hash"]
 
 
@@ -66,7 +69,7 @@ def jaccard_groups(
         circles = materialize(_circles(sets))
 
         wanted = materialize(sets.join(circles, "id", "left_semi").select("id", *_IDENTITY))
-        candidates = texts.join(wanted, _IDENTITY).select("id", "text").dropDuplicates(["id"])
+        candidates = _sieved(texts, wanted, "text_hash").join(wanted, _IDENTITY).dropDuplicates(["id"])
         shingles = materialize(candidates.select("id", shingle_set("text", shingle_words).alias("shingles")))
         verify = partial(_verified_links, shingles=shingles, threshold=threshold, slice_sets=slice_sets)
 
@@ -85,6 +88,16 @@ def jaccard_groups(
     return lookup_join(labelled, least, "label", spread="id").select("key", "n_shingles", "component")
 
 
+def _sieved(rows: DataFrame, wanted: DataFrame, hashed: str) -> DataFrame:
+    """All ``rows`` whose column ``hashed`` is among ``wanted``, and some others, found without shuffling them.
+
+    The more are wanted, the more others pass, until the join that follows has to shuffle all of them once.
+    """
+    word, bit = F.expr(f"pmod({hashed}, {SIEVE_BITS}) DIV 64"), F.expr(f"shiftleft(1L, int(pmod({hashed}, 64)))")
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
+
+
 def _circles(sets: DataFrame) -> DataFrame:
     """``leader``, ``id`` and ``size``, such that any two sets that share a bucket also share a leader.
 
@@ -93,7 +106,7 @@ def _circles(sets: DataFrame) -> DataFrame:
     """
     entries = sets.select("id", "size", F.explode("bands").alias("bucket"))
     shared = materialize(entries.groupBy("bucket").agg(F.count("*").alias("row_count")).where("row_count > 1"))
-    members = lookup_join(entries, shared, "bucket", "inner", spread="id", sizes=shared)
+    members = lookup_join(_sieved(entries, shared, "bucket"), shared, "bucket", "inner", spread="id", sizes=shared)
     members = materialize(members.withColumn("company", F.sum("row_count").over(Window.partitionBy("id"))))
     leaders = greatest_per(members, ["bucket"], ["company", F.col("id").alias("leader")]).drop("company")
     led = lookup_join(members, leaders, "bucket", "inner", spread="id", sizes=shared)

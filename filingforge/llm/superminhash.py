@@ -66,7 +66,7 @@ def shingle_set(text: Column | str, shingle_words: int) -> Column:
 
 
 def sketch(text: Column | str, shingle_words: int, banding: Banding) -> Column:
-    """What stands for a text's ``shingle_set``: its ``size``, a 128-bit ``digest`` and one hash for each of ``bands``."""
+    """What stands for a text's ``shingle_set``: its ``size``, a 128-bit ``digest`` and the hashes of its ``bands``."""
 
     def describe(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
         slots = signatures(hashes, offsets, banding.bands * banding.rows).reshape(-1, *banding)

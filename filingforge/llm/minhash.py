@@ -24,8 +24,8 @@ from filingforge.llm.frames import row_key
 from filingforge.llm.superminhash import choose_banding, shingle_set, sketch
 from filingforge.operators.graphs import connected_components, undirected
 from filingforge.operators.groups import greatest_per
-from filingforge.operators.lookup import balanced_join, lookup_join
-from filingforge.session import materialize, releasing_shuffles, shuffle_partitions
+from filingforge.operators.lookup import balanced_join, key_sizes, lookup_join
+from filingforge.session import materialize, releasing_shuffles
 
 # Circles of very long documents are cut into more slices, of about this many shingles.
 SLICE_SHINGLES = 2**21
@@ -105,7 +105,7 @@ def _circles(sets: DataFrame) -> DataFrame:
     original, or the copy nearest to it, which is the set that most of the others link to.
     """
     entries = sets.select("id", "size", F.explode("bands").alias("bucket"))
-    shared = materialize(entries.groupBy("bucket").agg(F.count("*").alias("row_count")).where("row_count > 1"))
+    shared = materialize(key_sizes(entries, ["bucket"]).where("row_count > 1"))
     members = lookup_join(_sieved(entries, shared, "bucket"), shared, "bucket", "inner", spread="id", sizes=shared)
     members = materialize(members.withColumn("company", F.sum("row_count").over(Window.partitionBy("id"))))
     leaders = greatest_per(members, ["bucket"], ["company", F.col("id").alias("leader")]).drop("company")
@@ -177,17 +177,32 @@ def _possible_links(members: DataFrame, shingles: DataFrame, threshold: Fraction
     rare to common. Two sets have no more in common than what either has left from their first common shingle on, which
     limits how large a partner that shingle can still ``reach``. Sets that only share a passage have used up their
     allowance on their own shingles before they come to it, so they form no pair at all.
+
+    The leader's shingles, which are most of every member's, are taken for the commonest without being counted.
     """
     key, part, whole = ["leader", "shingle"], threshold.numerator, threshold.denominator
-    dealt = members.join(shingles, "id").repartition(shuffle_partitions(members.sparkSession), "leader", "id")
-    entries = materialize(dealt).select(*members.columns, F.explode("shingles").alias("shingle"))
-    repeated = materialize(entries.groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1"))
-    from_the_end = Window.partitionBy("leader", "id").orderBy(F.desc("row_count"), "shingle")
+    of_leaders = materialize(shingles.toDF("leader", "usual").join(members, "leader", "left_semi"))
+    circle_sizes = key_sizes(members, ["leader"])
+    paired = lookup_join(members.join(shingles, "id"), of_leaders, "leader", spread="id", sizes=circle_sizes)
+    least_rest = f"int((size * {part} + {whole - 1}) DIV {whole})"
+    ends = materialize(
+        paired.selectExpr(
+            *members.columns,
+            "array_except(shingles, usual) AS unusual",
+            f"slice(array_intersect(shingles, usual), {least_rest}, int(size)) AS first_usual",
+        )
+    )
+    usual = ends.selectExpr("*", "posexplode(first_usual) AS (place, shingle)")
+    unusual = ends.selectExpr(*members.columns, "size - size(unusual) AS usual_count", "explode(unusual) AS shingle")
+    repeated = materialize(key_sizes(unusual, key).where("row_count > 1"))
+    shared = lookup_join(unusual, repeated, key, "inner", spread="id", sizes=repeated)
+    from_the_end = F.row_number().over(Window.partitionBy("leader", "id").orderBy(F.desc("row_count"), "shingle"))
+    entry = [*key, "id", "label", "size"]
     prefixes = materialize(
-        lookup_join(entries, repeated, key, "inner", spread="id", sizes=repeated)
-        .withColumn("rest", F.row_number().over(from_the_end).cast("long"))
-        .where(f"rest * {whole} >= size * {part}")
-        .selectExpr(*key, "id", "label", "size", f"(rest * {part + whole}) DIV {part} - size AS reach")
+        shared.select(*entry, (F.col("usual_count") + from_the_end).alias("rest"))
+        .union(usual.selectExpr(*entry, f"{least_rest} + place"))
+        .where(f"rest >= {least_rest}")
+        .selectExpr(*entry, f"(rest * {part + whole}) DIV {part} - size AS reach")
     )
 
     # Of the groups that hold a shingle, the largest only answers. Its members are never paired with each other.

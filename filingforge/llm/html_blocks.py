@@ -15,9 +15,11 @@ TEXT_TAGS = HEADINGS | frozenset(
 )
 _LAYOUT_TAGS = frozenset("article aside center dialog div fieldset footer form header main menu nav section".split())
 
-# Elements whose content is not shown as text, each with a pattern for its tags, and those that may hold their like.
-_UNSHOWN_TAGS = "audio canvas datalist iframe noscript object script select style svg template textarea title video"
-_UNSHOWN = {tag: re.compile(rf"<(/?){tag}(?=[\s/>])([^<>]*+)>?", re.IGNORECASE) for tag in _UNSHOWN_TAGS.split()}
+# Elements whose content is not shown as text. The first kind runs to its end tag, for which each has a pattern. The
+# second also ends with its parent. Some of both may hold their like.
+_OPAQUE_TAGS = "script style template textarea"
+_OPAQUE = {tag: re.compile(rf"<(/?){tag}(?=[\s/>])([^<>]*+)>?", re.IGNORECASE) for tag in _OPAQUE_TAGS.split()}
+_EMBEDDING_TAGS = frozenset("audio canvas datalist iframe noscript object select svg title video".split())
 _NESTING_TAGS = frozenset("object svg template".split())
 
 # Inline elements whose text belongs to a form.
@@ -48,7 +50,7 @@ _MARKUP = re.compile(
 _NAMING = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
 _CAMEL_HUMP = re.compile("(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
 _HIDING = re.compile(r"""\shidden(?:=|\s*/?$|\s+[\w-]+=)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""")
-_HUGE_REFERENCE = re.compile(r"&#0*+(\d{1,8})\d*")
+_HUGE_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 
 @dataclass(eq=False)
@@ -85,7 +87,7 @@ def split_blocks(html: str) -> tuple[list[Element], list[Block]]:
     current, open_tags = elements[0], Counter()
     blocks, pieces, link_length = [], [], 0
     in_link = after_break = has_text = False
-    muted_tag, muted_depth = "", 0
+    muted_tag, muted_depth, unclosed_until = "", 0, 0
 
     def end_block() -> None:
         nonlocal link_length, has_text
@@ -126,8 +128,12 @@ def split_blocks(html: str) -> tuple[list[Element], list[Block]]:
                 current = Element(tag, current, *_names(attributes))
                 elements.append(current)
                 open_tags[tag] += 1
-        elif tag in _UNSHOWN:
-            place = place if is_end else _end_of_unshown(html, tag, place, attributes.endswith("/"))
+        elif tag in _OPAQUE:
+            place = place if is_end else _end_of_opaque(html, tag, place, attributes.endswith("/"))
+        elif tag in _EMBEDDING_TAGS:
+            if not is_end:
+                ends = _end_of_embedded(html, tag, place, attributes.endswith("/"), open_tags, place < unclosed_until)
+                place, unclosed_until = ends[0], max(unclosed_until, ends[1])
         elif muted_depth:
             muted_depth += (tag == muted_tag) * (-1 if is_end else 1)
         elif not is_end and _is_muted(tag, attributes):
@@ -143,9 +149,9 @@ def split_blocks(html: str) -> tuple[list[Element], list[Block]]:
     return elements, blocks
 
 
-def _end_of_unshown(html: str, tag: str, start: int, closes_itself: bool) -> int:
+def _end_of_opaque(html: str, tag: str, start: int, closes_itself: bool) -> int:
     """Where the element ends whose content begins at ``start``. A slash closes it only if no end tag comes next."""
-    tags, depth = _UNSHOWN[tag].finditer(html, start), 1
+    tags, depth = _OPAQUE[tag].finditer(html, start), 1
     if closes_itself:
         following = next(tags, None)
         return following.end() if following and following[1] else start
@@ -156,6 +162,32 @@ def _end_of_unshown(html: str, tag: str, start: int, closes_itself: bool) -> int
     return len(html)
 
 
+def _end_of_embedded(
+    html: str, tag: str, start: int, closes_itself: bool, open_tags: Counter, ends_at_blocks: bool
+) -> tuple[int, int]:
+    """Where the page goes on after the element whose content begins at ``start``, and how far that was searched for.
+
+    If its end tag does not come before its parent's, the page goes on with the first block that began within it. Text
+    that was searched once is not searched past a block again, which ``ends_at_blocks`` tells.
+    """
+    inner, first_block, stop = Counter({tag: 1}), None, len(html)
+    for markup in _MARKUP.finditer(html, start):
+        is_end, name = markup[1], (markup[2] or "").lower()
+        is_block = name in TEXT_TAGS or name in _LAYOUT_TAGS
+        is_successor = name == tag and not is_end and (closes_itself or tag not in _NESTING_TAGS)
+        if is_successor or (is_block and ends_at_blocks) or (is_end and not inner[name] and open_tags[name]):
+            stop = markup.start()
+            break
+        if is_end:
+            inner[name] -= bool(inner[name])
+            if not inner[tag]:
+                return markup.end(), start
+        elif name:
+            inner[name] += name != tag or not markup[3].endswith("/")
+            first_block = markup.start() if is_block and first_block is None else first_block
+    return start if closes_itself else first_block or stop, stop
+
+
 def _names(attributes: str) -> tuple[str, str, str]:
     """The classes, the id and all names, in lower case and with hyphens between the words of 'camelCase'."""
     if not attributes:

@@ -1,4 +1,7 @@
-"""Read what a page's markup declares: which elements hold its article, and which are furniture around it."""
+"""Read what a page's markup says: which elements hold its article, and which are furniture around it.
+
+HTML's own tags, such as ``nav``, are taken at their word. Class names are only evidence, and lower an element's weight.
+"""
 
 import re
 from collections import Counter
@@ -17,6 +20,10 @@ FURNITURE_WORDS = ADVERT_WORDS | COMMENT_WORDS | frozenset(
     "widget".split()
 )
 
+# The weight under a name with such a word: beside another last word, as in 'social-impact'; as the last word, which
+# tells what a thing is, as in 'left-sidebar'; and if the word marks comments or adverts, which can be very long.
+HINTED, NAMED, FOREIGN = 0.25, 0.01, 0.001
+
 # Tags and words by which pages mark an article.
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
@@ -32,11 +39,20 @@ _WORD = re.compile("[a-z]+")
 
 
 class Marks(NamedTuple):
-    """The elements that are or lie in ``furniture``, and those that are or lie in something marked as an article."""
+    """A page's ``elements``, the weight of each doubtful tag or name of theirs, and those marked as an article."""
 
-    furniture: set[Element]
+    elements: list[Element]
+    doubts: dict[Element, dict[str, float]]
     in_article: set[Element]
 
+    def weights(self, harmless: Iterable[Element] = ()) -> dict[Element, float]:
+        """Each element's weight: the least on its path, not counting the names that the ``harmless`` ones have."""
+        ignored, weights = {name for element in harmless for name in self.doubts.get(element, ())}, {None: 1.0}
+        for element in self.elements:
+            own = (weight for name, weight in self.doubts.get(element, {}).items() if name not in ignored)
+            weights[element] = min([weights[element.parent], *own])
+        return weights
+
 
 def read_marks(elements: list[Element], blocks: list[Block]) -> Marks:
     """Judge the result of ``split_blocks`` by its tags and names."""
@@ -48,11 +64,13 @@ def read_marks(elements: list[Element], blocks: list[Block]) -> Marks:
     articles = [element for element in elements if element.tag == "article"]
     around_articles = _with_ancestors(articles)
     titled = _with_ancestors(element for element in elements if element.tag in ("h1", "main"))
-    anchored = _anchored(blocks)
-    furniture, in_article = _replies(elements, blocks) - titled if len(articles) > 1 else set(), set()
+    with_headings = _with_ancestors(element for element in elements if element.tag in HEADINGS)
+    anchored, replies = _anchored(blocks), _replies(elements, blocks) - titled if len(articles) > 1 else set()
+    doubts, in_article = {element: {"<reply>": 0.0} for element in replies}, set()
 
     def is_excused(element: Element, marks: set[str]) -> bool:
-        if marks == {"header"} and (element.tag in _TABLE_HEADS or (element in titled and element in in_article)):
+        heads_a_text = element in with_headings and (element in in_article or element.parent.tag == "section")
+        if marks == {"header"} and (heads_a_text or element.tag in _TABLE_HEADS or element.tag in HEADINGS):
             return True
         wraps_page = lengths[element] > max(_WRAPPED_LENGTH, lengths[body] / 2)
         if marks == {"form"}:
@@ -61,21 +79,35 @@ def read_marks(elements: list[Element], blocks: list[Block]) -> Marks:
         return wraps_page and (element in titled or (holds_only_article and marks.isdisjoint(COMMENT_WORDS)))
 
     for element in elements[1:]:
-        words = _words(name for name in element.names.split() if name != element.id or element not in anchored)
-        if "-" in element.tag:
-            words |= _words([element.tag])
+        names = [name for name in element.names.split() if name != element.id or element not in anchored]
+        roles = _roles([*names, element.tag] if "-" in element.tag else names)
+        words = {word for role in roles.values() for word in role}
         if element.parent in in_article or not ARTICLE_WORDS.isdisjoint([element.tag, *words]):
             in_article.add(element)
         marks = (words & FURNITURE_WORDS) | ({element.tag} & FURNITURE_TAGS)
-        if element.parent in furniture or (marks and not is_excused(element, marks)):
-            furniture.add(element)
-    return Marks(furniture, in_article)
-
-
-def _words(names: Iterable[str]) -> set[str]:
-    spelt = (words for name in names if (words := _WORD.findall(name)))
-    roles = (words for words in spelt if words[0] not in _STATE_PREFIXES and words[-1] not in _STATE_SUFFIXES)
-    return {word for words in roles for word in words}
+        if not marks or element in replies or is_excused(element, marks):
+            continue
+        if marks == {"header"} and element in with_headings and element not in titled and element.parent is not body:
+            doubts[element] = {"<heading>": HINTED}
+        elif element.tag in FURNITURE_TAGS or "hidden" in names:
+            doubts[element] = {f"<{element.tag}>": 0.0}
+        else:
+            doubts[element] = {name: _weight(role) for name, role in roles.items()}
+    return Marks(elements, doubts, in_article)
+
+
+def _roles(names: Iterable[str]) -> dict[str, list[str]]:
+    """The words of each name that may tell an element's role."""
+    spelt = ((name, words) for name in names if (words := _WORD.findall(name)))
+    return {name: own for name, own in spelt if own[0] not in _STATE_PREFIXES and own[-1] not in _STATE_SUFFIXES}
+
+
+def _weight(words: list[str]) -> float:
+    if not (ADVERT_WORDS.isdisjoint(words) and COMMENT_WORDS.isdisjoint(words)):
+        return FOREIGN
+    if words[-1] in FURNITURE_WORDS:
+        return NAMED
+    return 1.0 if FURNITURE_WORDS.isdisjoint(words) else HINTED
 
 
 def _with_ancestors(elements: Iterable[Element]) -> set[Element]:

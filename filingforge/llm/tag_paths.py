@@ -6,15 +6,18 @@ The blocks of an article share a few paths from the root of the page, and those
 2. The sums are smoothed: paths that differ only in the tags that structure a text, such as headings and lists,
    pool them in their common layout path, their frame.
 3. The ratios of length and punctuation to containers, and of length to blocks, are fused into one score, which is
-   weighted by what the markup declares (see ``html_marks``).
-4. Paths that reach a share of the best score, and are not mostly links, select the blocks of the main text. The
-   other parts of the best path's article need a smaller share.
+   weighted by what the markup suggests (see ``html_marks``). No class name rules a path out.
+4. Paths that reach a share of the best score select the article's blocks, within the element around the best path.
+   The headings, lists and short blocks that this root holds besides are kept with them, and nothing outside it is.
 
 Everything is local to a page, so it runs in the scan's tasks and nothing is shuffled.
 """
 
-from collections import Counter, defaultdict
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -22,14 +25,20 @@ from pyspark.sql import functions as F
 
 from filingforge.llm.frames import valid_text
 from filingforge.llm.html_blocks import HEADINGS, TEXT_TAGS, Block, Element, split_blocks
-from filingforge.llm.html_marks import read_marks
+from filingforge.llm.html_marks import HINTED, Marks, read_marks
 
 PUNCTUATION = ".,;:!?。、！？"
 
 # The factor for each sign of an article: being marked as one, following the title, and being the first long text.
 SIGN_WEIGHT = 2.0
 
-# What the other parts of an article need, as a multiple of the threshold.
+# A path under a doubtful name needs this score, that of a few words, to count even where nothing competes with it.
+LEAST_DOUBTED_SCORE = 5.0
+
+# Within an article, such a path needs this share of the best path's length per block, after weighting.
+DOUBTED_PART_SHARE = 0.05
+
+# What the last parts of an article need, as a multiple of the threshold, if the markup does not tell where it ends.
 PART_THRESHOLD = 0.5
 
 # By how much the share of links in a path may exceed that of its frame, for marked-up text and for bare text.
@@ -41,11 +50,10 @@ _WRAPPED_TAGS = frozenset("figure pre table".split())
 
 @dataclass(eq=False)
 class _Path:
-    """A tag path. Its ``frame`` is the path of its last layout element, and ``outer`` the frame around that."""
+    """A tag path. Its ``frame`` is the path of its last layout element."""
 
-    outer: "_Path | None" = None
     frame: "_Path | None" = None
-    is_furniture: bool = False
+    weight: float = 1.0
     in_article: bool = False
     tag: str = "body"
 
@@ -55,6 +63,7 @@ class _Sums:
     """What the blocks of a path, or of all paths of a frame, add up to."""
 
     blocks: int = 0
+    headings: int = 0
     length: int = 0
     link_length: int = 0
     punctuation: int = 0
@@ -62,6 +71,7 @@ class _Sums:
 
     def add(self, other: "_Sums") -> None:
         self.blocks += other.blocks
+        self.headings += other.headings
         self.length += other.length
         self.link_length += other.link_length
         self.punctuation += other.punctuation
@@ -70,12 +80,51 @@ class _Sums:
     def link_share(self) -> float:
         return self.link_length / max(self.length, 1)
 
+    def length_per_block(self) -> float:
+        return (self.length - self.link_length) / max(self.blocks - self.headings, 1)
+
     def fused_ratios(self) -> float:
         """A geometric mean. Ratios per container keep many short comments from outweighing one article."""
         plain, containers = self.length - self.link_length, len(self.containers)
         return (plain / containers) ** 0.6 * (plain / self.blocks) ** 0.2 * (1 + self.punctuation / containers) ** 0.2
 
 
+class _Page(NamedTuple):
+    """A page's blocks that are not declared as furniture, in order, with their paths and what those add up to.
+
+    Attributes:
+        spans: the numbers of the blocks within each element that has any.
+        by_frame: in page order, and without the paths that are mostly links.
+    """
+
+    blocks: list[Block]
+    paths: list[_Path]
+    spans: dict[Element, range]
+    marks: Marks
+    by_path: dict[_Path, _Sums]
+    by_frame: dict[_Path, _Sums]
+
+    def is_linked(self, index: int) -> bool:
+        """Whether a block's path has more links than prose does."""
+        path = self.paths[index]
+        usual = self.by_frame[path.frame].link_share() if path.frame in self.by_frame else 0
+        allowance = _EXTRA_LINKS if path.tag in TEXT_TAGS and path.tag != "td" else _EXTRA_BARE_LINKS
+        return self.by_path[path].link_share() > usual + allowance
+
+    def is_bare(self, index: int) -> bool:
+        """Whether a block lies straight in a layout element, or in a table cell that is alone in its row."""
+        element = self.blocks[index].element
+        return element.tag not in TEXT_TAGS or (element.tag == "td" and len(self.spans[element.parent]) == 1)
+
+
+class _Root(NamedTuple):
+    """The element that holds an article, the number of its title, and whether it holds little but the article."""
+
+    element: Element
+    title: int | None
+    is_tight: bool
+
+
 def extract_main_text(html: Column | str, threshold: float = 0.5) -> Column:
     """The blocks of a page's article in page order, joined by blank lines, with references decoded.
 
@@ -95,114 +144,179 @@ def extract_main_text(html: Column | str, threshold: float = 0.5) -> Column:
 
 def main_text(html: str, threshold: float = 0.5) -> str:
     """What ``extract_main_text`` gives for one page."""
+    page = _read_page(html)
+    scores = _scores(page)
+    return "\n\n".join(page.blocks[index].text for index in _selected(page, scores, threshold)) if scores else ""
+
+
+def _read_page(html: str) -> _Page:
     elements, blocks = split_blocks(html)
-    path_of, container_of = _tag_paths(elements, blocks)
-    placed = [(block, path) for block in blocks if not (path := path_of[block.element]).is_furniture]
-    by_path, by_frame = defaultdict(_Sums), defaultdict(_Sums)
-    for block, path in placed:
-        marks = sum(map(block.text.count, PUNCTUATION))
-        by_path[path].add(_Sums(1, len(block.text), block.link_length, marks, {container_of[block.element]}))
+    marks = read_marks(elements, blocks)
+    weights = marks.weights()
+    blocks = [block for block in blocks if weights[block.element]]
+    spans = _spans(elements, blocks)
+    path_of, container_of = _tag_paths([x for x in elements if x in spans], spans, weights, marks.in_article)
+    paths, by_path, by_frame = [path_of[block.element] for block in blocks], defaultdict(_Sums), defaultdict(_Sums)
+    for block, path in zip(blocks, paths):
+        punctuation, container = sum(map(block.text.count, PUNCTUATION)), container_of[block.element]
+        by_path[path].add(_Sums(1, path.tag in HEADINGS, len(block.text), block.link_length, punctuation, {container}))
     for path, sums in by_path.items():
         if sums.link_share() <= _EXTRA_LINKS:
             by_frame[path.frame].add(sums)
+    return _Page(blocks, paths, spans, marks, dict(by_path), dict(by_frame))
+
 
-    def is_prose(block: Block, path: _Path) -> bool:
-        tag, usual = block.element.tag, by_frame[path.frame].link_share() if path.frame in by_frame else 0
-        allowance = _EXTRA_LINKS if tag in TEXT_TAGS and tag != "td" else _EXTRA_BARE_LINKS
-        return tag == "h1" or by_path[path].link_share() <= usual + allowance
+def _spans(elements: list[Element], blocks: list[Block]) -> dict[Element, range]:
+    spans = {}
 
-    prose = [(block, path.frame) for block, path in placed if is_prose(block, path)]
-    return "\n\n".join(_selected_texts(prose, _chosen_frames(prose, by_frame, threshold)))
+    def widen(element: Element, span: range) -> None:
+        known = spans.get(element, span)
+        spans[element] = range(min(known.start, span.start), max(known.stop, span.stop))
 
+    for index, block in enumerate(blocks):
+        widen(block.element, range(index, index + 1))
+    for element in reversed(elements[1:]):
+        if element in spans:
+            widen(element.parent, spans[element])
+    return spans
 
-def _wrappers(elements: list[Element], counts: Counter) -> set[Element]:
-    """The divisions that hold nothing but one listing, table or figure. ``counts`` has the blocks in each element."""
+
+def _wrappers(elements: list[Element], spans: dict[Element, range]) -> set[Element]:
+    """The divisions that hold nothing but one listing, table or figure."""
     found = set()
     for element in reversed(elements[1:]):
-        is_alone = element.parent.tag == "div" and counts[element] == counts[element.parent]
+        is_alone = element.parent.tag == "div" and spans[element] == spans[element.parent]
         if is_alone and (element.tag in _WRAPPED_TAGS or element in found):
             found.add(element.parent)
     return found
 
 
-def _tag_paths(elements: list[Element], blocks: list[Block]) -> tuple[dict[Element, _Path], dict[Element, Element]]:
+def _tag_paths(
+    elements: list[Element], spans: dict[Element, range], weights: dict[Element, float], in_article: set[Element]
+) -> tuple[dict[Element, _Path], dict[Element, Element]]:
     """Each element's path, and its container: the nearest layout element that holds several blocks.
 
     Containers without classes are told from their siblings by their position.
     """
-    counts, body = Counter(block.element for block in blocks), elements[0]
-    for element in reversed(elements[1:]):
-        counts[element.parent] += counts[element]
-    marks, wrappers = read_marks(elements, blocks), _wrappers(elements, counts)
-
-    def extended(above: _Path, element: Element, is_layout: bool) -> _Path:
-        path = _Path(above.outer, above.frame, element in marks.furniture, element in marks.in_article, element.tag)
-        if is_layout:
-            path.outer, path.frame = above.frame, path
-        return path
-
-    root = _Path()
+    root, wrappers, known = _Path(), _wrappers(elements, spans), {}
     root.frame = root
-    path_of, container_of, known = {body: root}, {body: body}, {}
+    path_of, container_of = dict.fromkeys(elements[:1], root), {body: body for body in elements[:1]}
     for element in elements[1:]:
-        above, tag, is_bare = path_of[element.parent], element.tag, not element.classes
+        above, tag, weight, is_bare = path_of[element.parent], element.tag, weights[element], not element.classes
         is_part = above.in_article and ((tag == "section" and is_bare) or element in wrappers)
-        structures_text = is_part or (tag in TEXT_TAGS and tag != "td")
-        is_container = counts[element] > 1 and not structures_text
-        step = (above, tag, element.names, element in marks.furniture, element if is_container and is_bare else None)
+        structures_text = weight == above.weight and (is_part or (tag in TEXT_TAGS and tag != "td"))
+        is_container = len(spans[element]) > 1 and not structures_text
+        step = (above, tag, element.names, weight, element if is_container and is_bare else None)
         if step not in known:
-            is_plain = structures_text or tag == "td" or (tag == "div" and is_bare)
-            known[step] = extended(above, element, is_container or not is_plain)
+            known[step] = _Path(above.frame, weight, element in in_article, tag)
+            is_plain = structures_text or (weight == above.weight and (tag == "td" or (tag == "div" and is_bare)))
+            if is_container or not is_plain:
+                known[step].frame = known[step]
         path_of[element], container_of[element] = known[step], element if is_container else container_of[element.parent]
     return path_of, container_of
 
 
-def _chosen_frames(prose: list[tuple[Block, _Path]], by_frame: dict[_Path, _Sums], threshold: float) -> set[_Path]:
-    """The frames that reach the threshold. ``by_frame`` is in page order."""
-    if not by_frame:
-        return set()
-    ratios = {frame: sums.fused_ratios() for frame, sums in by_frame.items()}
-    after_title = {frame for (before, _), (_, frame) in zip(prose, prose[1:]) if before.element.tag == "h1"}
-    scores = {frame: ratios[frame] * SIGN_WEIGHT ** (frame.in_article + (frame in after_title)) for frame in ratios}
-    highest = max(scores.values())
-    scores[next(frame for frame, score in scores.items() if score * SIGN_WEIGHT >= highest)] *= SIGN_WEIGHT
-    best = max(scores, key=scores.get)
-    chosen = {frame for frame, score in scores.items() if score >= threshold * scores[best]}
-
-    whole = best if best.tag == "article" else best.outer
-    titled = {frame for block, frame in prose if block.element.tag == "h1" and frame.tag != "body"}
-    if whole and (whole.tag == "article" or whole in titled):
-        floor = PART_THRESHOLD * threshold * ratios[best]
-        chosen |= {frame for frame, ratio in ratios.items() if whole in (frame, frame.outer) and ratio >= floor}
-        if best.tag == "section":
-            chosen |= {frame for frame in _headed_sections(prose) if frame.outer is whole}
-    return chosen
-
-
-def _headed_sections(prose: list[tuple[Block, _Path]]) -> set[_Path]:
-    """The sections in which a sentence follows a heading."""
-    return {
-        frame
-        for (heading, headed), (block, frame) in zip(prose, prose[1:])
-        if frame is headed and frame.tag == "section" and heading.element.tag in HEADINGS and block.ends_sentence
+def _scores(page: _Page) -> dict[_Path, float]:
+    """The weighted score of each frame that could be the article's, in page order."""
+    after_title, follows = set(), False
+    for path in page.paths:
+        if follows:
+            after_title.add(path.frame)
+        follows = path.tag == "h1" or (follows and path.weight < 1)
+    scores = {}
+    for frame, sums in page.by_frame.items():
+        score = sums.fused_ratios() * frame.weight * SIGN_WEIGHT ** (frame.in_article + (frame in after_title))
+        if frame.weight == 1 or score >= LEAST_DOUBTED_SCORE:
+            scores[frame] = score
+    with_text = {x: score for x, score in scores.items() if page.by_frame[x].blocks > page.by_frame[x].headings}
+    if scores := with_text or scores:
+        highest = max(scores.values())
+        scores[next(frame for frame, score in scores.items() if score * SIGN_WEIGHT >= highest)] *= SIGN_WEIGHT
+    return scores
+
+
+def _ancestry(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
+def _find_root(page: _Page, core: list[int], weights: dict[Element, float]) -> _Root:
+    """The article element around the ``core`` blocks, or else the least element that holds them and their title."""
+    blocks, spans = page.blocks, page.spans
+    titles = (n for n in range(core[0], -1, -1) if page.paths[n].tag == "h1" and weights[blocks[n].element] >= HINTED)
+    title = next(titles, None)
+    holders = [x for x in _ancestry(blocks[core[0]].element) if core[-1] in spans[x]]
+    holders = [x for x in holders if x.tag not in TEXT_TAGS or x.tag == "td"]
+    if articles := [element for element in holders if element.tag == "article"]:
+        return _Root(articles[0], title, True)
+    root = next((element for element in holders if title is not None and title in spans[element]), holders[-1])
+    return _Root(root, title, root is holders[0] and root.parent is not None)
+
+
+def _nesting(page: _Page, selected: list[int]) -> dict[Element, int]:
+    """For each element after the ``selected`` blocks, the groups of blocks that it lies in. Comments lie in two."""
+    depths = {}
+    for element in (x for x in page.marks.elements if x in page.spans):
+        span = page.spans[element]
+        if span.start <= selected[-1]:
+            depths[element] = 0
+        else:
+            is_group = 1 < len(span) < len(page.spans[element.parent])
+            is_subsection = element.tag == element.parent.tag == "section"
+            depths[element] = depths[element.parent] + (is_group and element.tag not in TEXT_TAGS and not is_subsection)
+    return depths
+
+
+def _selected(page: _Page, scores: dict[_Path, float], threshold: float) -> list[int]:
+    """The numbers of the article's blocks."""
+    blocks, paths, best = page.blocks, page.paths, max(scores, key=scores.get)
+    chosen = {frame for frame, score in scores.items() if score >= min(threshold, 1) * scores[best]}
+    prose = [index for index, path in enumerate(paths) if path.frame in chosen and not page.is_linked(index)]
+    core = [index for index in prose if paths[index].frame is best]
+    # The names above the best path have proved harmless on this page, wherever else they stand.
+    weights = page.marks.weights(harmless=_ancestry(blocks[core[0]].element))
+    root = _find_root(page, core, weights)
+    span, is_inner = page.spans[root.element], root.element.parent is not None
+    inside = [index for index in prose if index in span and index >= (root.title or 0)]
+    nesting, usual, nothing = _nesting(page, inside), page.by_frame[best], _Sums()
+    headed = {
+        path.frame
+        for (_, heading), (block, path) in pairwise(zip(blocks, paths))
+        if heading.tag in HEADINGS and heading.frame is path.frame and block.ends_sentence
     }
 
-
-def _selected_texts(prose: list[tuple[Block, _Path]], chosen: set[_Path]) -> list[str]:
-    """The blocks of the chosen frames, the title, lead and headings before them, and the text that they enclose."""
-    inside = [index for index, (_, frame) in enumerate(prose) if frame in chosen]
-    nearby = chosen | {frame.outer for frame in chosen if frame.outer and frame.outer.tag != "body"}
-    if not inside:
-        return []
-    title = max((index for index in range(inside[0] + 1) if prose[index][0].element.tag == "h1"), default=None)
-    has_lead = title is not None and prose[title][1].tag == "article"
-    texts, next_is_kept = [], False
-    for index in reversed(range(title or 0, inside[-1] + 1)):
-        block, frame = prose[index]
-        tag, is_near = block.element.tag, frame in nearby or frame.outer in nearby
-        is_enclosed = is_near and index > inside[0] and tag in TEXT_TAGS and not block.link_length
-        is_heading = (tag in HEADINGS and next_is_kept) or (tag == "h1" and is_near)
-        is_lead = has_lead and is_near and index < inside[0] and block.ends_sentence and not block.link_length
-        if next_is_kept := frame in chosen or is_enclosed or is_heading or is_lead:
-            texts.append(block.text)
-    return texts[::-1]
+    def is_credible(frame: _Path, weight: float) -> bool:
+        if weight == 1 or (weight >= HINTED and frame.tag == "section" and frame in headed):
+            return True
+        own = page.by_frame.get(frame, nothing)
+        return weight * own.length_per_block() >= DOUBTED_PART_SHARE * usual.length_per_block()
+
+    def belongs(index: int, next_is_kept: bool) -> bool:
+        block, tag, frame = blocks[index], paths[index].tag, paths[index].frame
+        weight, is_enclosed = weights[block.element], inside[0] < index < inside[-1]
+        if tag in HEADINGS:
+            if weight == 1:
+                return next_is_kept or is_enclosed or (frame in chosen and not page.is_linked(index))
+            return next_is_kept and (is_inner or is_enclosed) and (weight >= HINTED or is_credible(frame, weight))
+        if not is_credible(frame, weight):
+            return False
+        if page.is_linked(index):
+            is_last_part = root.is_tight and frame in chosen and index > inside[-1]
+            return not page.is_bare(index) and (is_enclosed or is_last_part)
+        if frame in chosen:
+            return True
+        if page.is_bare(index) and (block.link_length or not block.ends_sentence):
+            return False
+        if index < inside[0]:
+            return is_inner and (block.ends_sentence or (root.is_tight and tag != "p"))
+        if is_enclosed or not is_inner or nesting[block.element] > 1:
+            return is_enclosed
+        is_substantial = page.by_frame[frame].fused_ratios() >= PART_THRESHOLD * threshold * usual.fused_ratios()
+        return root.is_tight or is_substantial or (frame.tag == best.tag == "section" and frame in headed)
+
+    kept, next_is_kept = [], False
+    for index in reversed(range(span.start if root.title is None else max(span.start, root.title + 1), span.stop)):
+        if next_is_kept := belongs(index, next_is_kept):
+            kept.append(index)
+    return kept[::-1] if root.title is None else [root.title, *reversed(kept)]

@@ -3,22 +3,36 @@
 The graphs are hierarchical navigable small worlds (Malkov and Yashunin, 2018). Nodes are numbered from the highest
 level down, so each layer is a flat array of neighbours for the first so many nodes, and node 0 is the entry point.
 Many nodes are inserted, and many queries answered, in lockstep, which turns every step into an array operation.
+
+Shards hold nearby vectors (see ``shards``), and a query visits only the nearest cells. How many is measured on a
+bounded sample of the queries: few if the vectors form clusters, and most if they are evenly spread in many dimensions.
 """
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from filingforge.llm.arrays import as_matrix, list_array, matrix_rows, mix, offsets_of, run_heads
-from filingforge.llm.shards import deal_vectors, merge_results, search_shards
-from filingforge.session import shuffle_partitions
+from filingforge.llm.shards import (
+    centre_distances,
+    deal_by_position,
+    describe_cells,
+    merge_results,
+    plan_visits,
+    search_shards,
+    usable_vectors,
+)
+from filingforge.session import materialize, shuffle_partitions
+
+logger = logging.getLogger(__name__)
 
 INDEX_SCHEMA = (
-    "part LONG, dims INT, node LONG, level LONG, ids ARRAY<LONG>, vector ARRAY<DOUBLE>, neighbours ARRAY<INT>"
+    "cell LONG, part LONG, dims INT, node LONG, level LONG, ids ARRAY<LONG>, rows ARRAY<LONG>, "
+    "vector ARRAY<DOUBLE>, neighbours ARRAY<INT>"
 )
 
 _LOCKSTEP = 256
@@ -42,9 +56,9 @@ def build_index(
     degree: int = 16,
     build_width: int = 64,
 ) -> DataFrame:
-    """Index every usable vector (see ``shards.deal_vectors``). Write the result to search it more than once.
+    """Index every usable vector (see ``shards.usable_vectors``). Write the result to search it more than once.
 
-    It has one row per graph node. ``ids`` lists the shard's rows that have the node's ``vector``. ``neighbours``
+    It has one row per graph node. ``ids`` and ``rows`` list the shard's rows with its ``vector``. ``neighbours``
     holds 2 x ``degree`` slots for the bottom layer and ``degree`` for each of ``level`` further ones; -1 is unused.
 
     Args:
@@ -52,12 +66,13 @@ def build_index(
     """
     if degree < 2 or build_width < 1:
         raise ValueError("degree must be 2 at least, and build_width positive")
+    address = ["cell", "part", "dims"]
 
     def build_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("id")
-        ids, vectors = shard["id"].to_numpy(), as_matrix(shard["vector"])
+        shard = shard.sort_by([("id", "ascending"), ("row", "ascending")])
+        ids, keys, vectors = shard["id"].to_numpy(), shard["row"].to_numpy(), as_matrix(shard["vector"])
         _, firsts, copy_of = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
-        draws = (mix(ids[firsts].view(np.uint64) + 1) + 1.0) / 2.0**64
+        draws = (mix(keys[firsts].view(np.uint64) + 1) + 1.0) / 2.0**64
         order = np.argsort(draws)
         levels = (-np.log(draws[order]) / np.log(degree)).astype(np.int64)
         vectors, nodes = vectors[firsts[order]], np.argsort(order)[copy_of.ravel()]
@@ -65,20 +80,21 @@ def build_index(
         neighbours = np.empty(offsets[-1], np.int32)
         for level, links in enumerate(_build_layers(vectors, levels, degree, build_width)):
             neighbours[_slots(offsets, levels, degree, level)] = links
+        by_node, copies = np.argsort(nodes, kind="stable"), offsets_of(np.bincount(nodes))
         columns = {
-            "part": shard["part"][: len(order)],
-            "dims": shard["dims"][: len(order)],
+            **{name: shard[name][: len(order)] for name in address},
             "node": np.arange(len(order)),
             "level": levels,
-            "ids": list_array(ids[np.argsort(nodes, kind="stable")], offsets_of(np.bincount(nodes))),
+            "ids": list_array(ids[by_node], copies),
+            "rows": list_array(keys[by_node], copies),
             "vector": matrix_rows(vectors),
             "neighbours": list_array(neighbours, offsets),
         }
         return pa.table(columns)
 
-    shards = deal_vectors(rows, key, vector, "DOUBLE", shard_rows).rows
-    shards = shards.repartition(shuffle_partitions(rows.sparkSession), "part", "dims")
-    return shards.groupBy("part", "dims").applyInArrow(build_shard, INDEX_SCHEMA)
+    placed = deal_by_position(usable_vectors(rows, key, vector, "DOUBLE"), shard_rows)
+    shards = placed.repartition(shuffle_partitions(rows.sparkSession), *address)
+    return shards.groupBy(*address).applyInArrow(build_shard, INDEX_SCHEMA)
 
 
 def search_index(
@@ -89,23 +105,28 @@ def search_index(
     vector: str = "embedding",
     *,
     search_width: int = 200,
+    cell_recall: float = 0.99,
+    trial_queries: int = 128,
     block_rows: int = 16384,
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found in a written ``index``: ``query_id``, ``rank``, ``id`` and ``distance``.
 
-    Distances are exact, in double precision, and ties go to the smaller id. A query never finds its own id, nor
-    vectors of another length. Queries that are not usable, and all queries of an empty index, have no rows.
+    Distances are exact, in double precision, and ties go to the smaller id. A query never finds its own row, one
+    with its id and vector, nor vectors of another length. Queries that share an id each have their own results.
+    Queries that are not usable, and all queries of an empty index, have no rows.
 
     Args:
         search_width: how many near nodes are tracked in each shard. More gives a higher recall.
+        cell_recall: the share of their neighbours that the nearest cells must hold for the ``trial_queries``, which
+            visit all cells. Every query then visits that many, or more if those have too few rows.
     """
 
     def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
         shard = shard.sort_by("node")
         vectors, layers, points = as_matrix(shard["vector"]), _read_layers(shard), as_matrix(block["vector"])
         # One more than k, in case the query itself is among them.
-        ids, found = pc.list_slice(shard["ids"], 0, k + 1), []
-        least_ids = pc.list_element(ids, 0).to_numpy()
+        ids, keys = (pc.list_slice(shard[name], 0, k + 1) for name in ("ids", "rows"))
+        least_ids, found = pc.list_element(ids, 0).to_numpy(), []
         for start in range(0, len(points), _LOCKSTEP):
             some = points[start : start + _LOCKSTEP]
             beam = _descend(vectors, layers[1:], some)
@@ -113,15 +134,30 @@ def search_index(
             order = np.lexsort((least_ids[beam.nodes], beam.distances))[:, : k + 1]
             nodes, distances = (np.take_along_axis(values, order, 1) for values in beam)
             rows, places = np.nonzero(nodes != _NONE)
-            columns = [block["id"].take(start + rows), ids.take(nodes[rows, places]), np.sqrt(distances[rows, places])]
-            found.append(pa.table(columns, ["query_id", "ids", "cost"]))
+            asking, near = block.select(["id", "row"]).take(start + rows), nodes[rows, places]
+            columns = [*asking.columns, ids.take(near), keys.take(near), np.sqrt(distances[rows, places])]
+            columns.append(block["turn"].take(start + rows))
+            found.append(pa.table(columns, ["query_id", "query_row", "id", "row", "cost", "turn"]))
         return pa.concat_tables(found)
 
-    shards = range((index.agg(F.max("part")).first()[0] or 0) + 1)
-    blocks = deal_vectors(queries, key, vector, "DOUBLE", block_rows)
-    nodes = search_shards(index, shards, blocks, search_shard, "query_id LONG, ids ARRAY<LONG>, cost DOUBLE")
-    found = nodes.select("query_id", F.explode("ids").alias("id"), "cost").where("id != query_id")
-    return merge_results(found, k).selectExpr("query_id", "rank", "id", "cost AS distance")
+    def search(asked: DataFrame, probes: int) -> DataFrame:
+        def nearest_cells(some: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            order = np.argsort(centre_distances(as_matrix(some["vector"]), cells.centres), axis=1, kind="stable")
+            nodes_before = np.cumsum(cells.sizes[order], axis=1) - cells.sizes[order]
+            return order, (np.arange(order.shape[1]) < probes) | (nodes_before <= k)
+
+        schema = "query_id LONG, query_row LONG, id ARRAY<LONG>, row ARRAY<LONG>, cost DOUBLE, turn LONG"
+        nodes = search_shards(index, plan_visits(asked, cells, nearest_cells), block_rows, search_shard, schema)
+        found = nodes.selectExpr("query_id", "query_row", "inline(arrays_zip(id, row))", "cost", "turn")
+        return merge_results(found.where("row != query_row"), k)
+
+    cells, asked = describe_cells(index), usable_vectors(queries, key, vector, "DOUBLE")
+    probes = len(cells.numbers)
+    if probes > 1 and asked.count() > trial_queries:
+        trial = search(materialize(asked.orderBy("row").limit(trial_queries)), probes).select("turn").toArrow()["turn"]
+        probes = int(np.quantile(trial.to_numpy(), cell_recall, method="higher")) + 1 if len(trial) else probes
+    logger.info("each query visits %d of %d cells", probes, len(cells.numbers))
+    return search(asked, probes).selectExpr("query_id", "rank", "id", "cost AS distance")
 
 
 def _slots(offsets: np.ndarray, levels: np.ndarray, degree: int, level: int) -> np.ndarray:

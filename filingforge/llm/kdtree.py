@@ -1,12 +1,14 @@
 """Exact top-k search by inner product or Euclidean distance, with one KD-tree per shard.
 
 A tree splits its points at the median of their widest dimension and keeps a tight box around every node. Each
-query opens the node whose box allows the best score, and stops once no box can match its kth result. Shards are
-searched in waves of growing size, and the kth result of the earlier waves is the bound with which a query enters
-the next, so later shards open fewer boxes and return only rows that improve the result.
+query opens the node whose box allows the best score, and stops once no box can match its kth result. The same rule
+applies between shards, which hold nearby vectors (see ``shards``): a query visits the cells in the order of their
+boxes, in waves of growing size, and enters each wave with its kth result so far. It is never sent to a cell whose box
+cannot match that result, and the others return only rows that improve it.
 """
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from filingforge.llm.arrays import as_matrix
-from filingforge.llm.shards import Parts, deal_vectors, merge_results, search_shards
-from filingforge.session import materialize
+from filingforge.llm.shards import (
+    deal_by_position,
+    describe_cells,
+    merge_results,
+    plan_visits,
+    search_shards,
+    usable_vectors,
+)
+from filingforge.session import materialize, small_frame
 
 WAVE_GROWTH = 16
 
@@ -57,6 +66,7 @@ class _Tree(NamedTuple):
     high: np.ndarray
     points: np.ndarray
     ids: np.ndarray
+    keys: np.ndarray
     is_filled: np.ndarray
 
 
@@ -74,10 +84,10 @@ def exact_top_k(
 ) -> DataFrame:
     """Each query's ``k`` best ``rows``, or all if there are fewer: ``query_id``, ``rank``, ``id`` and ``score``.
 
-    Ties go to the smaller id. A query never finds its own id, nor vectors of another length; see
-    ``shards.deal_vectors`` for the rows and queries that take no part. If both sides hold integers, scores are
-    exact longs, and one beyond the range of a long counts as ±(2**63 - 2). Otherwise they are doubles.
-    If either side is empty, so is the result.
+    Ties go to the smaller id. A query never finds its own row, one with its id and vector, nor vectors of another
+    length. Queries that share an id each have their own results. See ``shards.usable_vectors`` for the rows and
+    queries that take no part. If both sides hold integers, scores are exact longs, and one beyond the range of a long
+    counts as ±(2**63 - 2). Otherwise they are doubles. If either side is empty, so is the result.
 
     Args:
         metric: 'inner_product', highest first, or 'squared_distance', lowest first.
@@ -89,28 +99,38 @@ def exact_top_k(
 
     def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
         points, asked = as_matrix(shard["vector"]), as_matrix(block["vector"])
-        tree, found = _build_tree(points, shard["id"].to_numpy(), leaf_rows), []
+        tree, found = _build_tree(points, shard["id"].to_numpy(), shard["row"].to_numpy(), leaf_rows), []
         measure = _without_overflow(_METRICS[metric], points, asked) if is_whole else _METRICS[metric]
         for start in range(0, len(block), _LOCKSTEP):
             some = block[start : start + _LOCKSTEP]
             kth = some["kth_cost"].fill_null(no_bound).to_numpy(), some["kth_id"].fill_null(-(2**63)).to_numpy()
-            own_ids = some["id"].to_numpy()
-            costs, ids = _traverse(tree, measure, asked[start : start + _LOCKSTEP], own_ids, kth, k, no_bound)
+            own_keys = some["row"].to_numpy()
+            costs, ids = _traverse(tree, measure, asked[start : start + _LOCKSTEP], own_keys, kth, k, no_bound)
             is_new = (costs != kth[0][:, None]) | (ids != kth[1][:, None])
-            columns = [own_ids[np.nonzero(is_new)[0]], ids[is_new], costs[is_new]]
-            found.append(pa.table(columns, ["query_id", "id", "cost"]))
+            columns = [*some.select(["id", "row"]).take(np.nonzero(is_new)[0]).columns, ids[is_new], costs[is_new]]
+            found.append(pa.table(columns, ["query_id", "query_row", "id", "cost"]))
         return pa.concat_tables(found)
 
-    shards = deal_vectors(rows, key, vector, number, shard_rows)
-    blocks = deal_vectors(queries, key, vector, number, block_rows)
-    schema = f"query_id LONG, id LONG, cost {number}"
-    best, done = rows.sparkSession.createDataFrame([], f"{schema}, rank INT").limit(0), 0
-    while done < shards.count:
-        wave = range(done, min(max(done * WAVE_GROWTH, 1), shards.count))
-        bounds = best.where(F.col("rank") == k).selectExpr("query_id AS id", "id AS kth_id", "cost AS kth_cost")
-        bounded = Parts(blocks.rows.join(bounds, "id", "left"), blocks.count)
-        found = search_shards(shards.rows, wave, bounded, search_shard, schema)
-        best, done = materialize(merge_results(best.drop("rank").union(found), k)), wave.stop
+    def promising_cells(wave: range, some: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        asked, corners = as_matrix(some["vector"]), np.vstack([cells.low, cells.high])
+        measure = _without_overflow(_METRICS[metric], corners, asked) if is_whole else _METRICS[metric]
+        bounds = measure.cost(measure.best_point(cells.low, cells.high, asked[:, None]), asked[:, None])
+        order, kth_costs = np.argsort(bounds, axis=1, kind="stable"), some["kth_cost"].fill_null(no_bound).to_numpy()
+        is_due = np.isin(np.arange(order.shape[1]), wave)
+        return order, is_due & (np.take_along_axis(bounds, order, 1) <= kth_costs[:, None])
+
+    placed = deal_by_position(usable_vectors(rows, key, vector, number), shard_rows)
+    cells, asking = describe_cells(placed), usable_vectors(queries, key, vector, number)
+    schema = f"query_id LONG, query_row LONG, id LONG, cost {number}"
+    best, wave = small_frame(rows.sparkSession, [], f"{schema}, rank INT"), range(1)
+    while wave:
+        bounds = best.where(F.col("rank") == k).selectExpr("query_row AS row", "id AS kth_id", "cost AS kth_cost")
+        visits = plan_visits(asking.join(bounds, "row", "left"), cells, partial(promising_cells, wave), 0 in wave)
+        if visits.isEmpty():
+            break
+        found = search_shards(placed, visits, block_rows, search_shard, schema)
+        best = materialize(merge_results(best.drop("rank").union(found), k))
+        wave = range(wave.stop, min(wave.stop * WAVE_GROWTH, len(cells.numbers)))
     return best.select("query_id", "rank", "id", (F.col("cost") * _METRICS[metric].sign).alias("score"))
 
 
@@ -127,7 +147,7 @@ def _without_overflow(metric: _Metric, points: np.ndarray, queries: np.ndarray)
     return metric._replace(cost=cost)
 
 
-def _build_tree(points: np.ndarray, ids: np.ndarray, leaf_rows: int) -> _Tree:
+def _build_tree(points: np.ndarray, ids: np.ndarray, keys: np.ndarray, leaf_rows: int) -> _Tree:
     leaves = 1 << ((len(points) - 1) // leaf_rows).bit_length()
     low, high = np.zeros((2, 2 * leaves, points.shape[1]), points.dtype)
     members = {1: np.arange(len(points))}
@@ -141,14 +161,14 @@ def _build_tree(points: np.ndarray, ids: np.ndarray, leaf_rows: int) -> _Tree:
             members[2 * node], members[2 * node + 1] = np.split(own[np.argpartition(inside[:, widest], half)], [half])
         else:
             places[node - leaves, : len(own)] = own
-    return _Tree(low, high, points[places], ids[places], places >= 0)
+    return _Tree(low, high, points[places], ids[places], keys[places], places >= 0)
 
 
 def _traverse(
     tree: _Tree,
     metric: _Metric,
     queries: np.ndarray,
-    own_ids: np.ndarray,
+    own_keys: np.ndarray,
     kth: tuple[np.ndarray, np.ndarray],
     k: int,
     closed: float,
@@ -166,7 +186,7 @@ def _traverse(
         frontier[rows[:, None], nodes] = metric.cost(best_points, queries[rows])
 
     def scan(rows: np.ndarray, leaf: np.ndarray) -> None:
-        is_candidate = tree.is_filled[leaf] & (tree.ids[leaf] != own_ids[rows, None])
+        is_candidate = tree.is_filled[leaf] & (tree.keys[leaf] != own_keys[rows, None])
         measured = np.where(is_candidate, metric.cost(tree.points[leaf], queries[rows]), closed)
         gains = measured.min(axis=1) <= costs[rows, -1]
         rows = rows[gains]

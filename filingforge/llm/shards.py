@@ -1,57 +1,142 @@
-"""What the vector searches share: bounded shards of candidates, bounded blocks of queries, and merging results."""
+"""What the vector searches share: cells of nearby vectors, bounded shards and blocks, and merging results.
 
-from collections.abc import Callable
+Vectors are dealt into cells by their nearest centre, so that a query need only visit the cells that can matter to it.
+A cell with too many rows, such as that of a very frequent vector, is cut into several shards by a hash.
+"""
+
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from filingforge.llm.arrays import as_matrix
 from filingforge.operators.groups import top_per
 from filingforge.session import materialize, shuffle_partitions
 
+# The centres and boxes of all cells go to every task, so their number is limited. Further rows make more shards a cell.
+MAX_CELLS = 4096
+
+# The cell of all vectors that have another length than most.
+OTHER_LENGTHS = -1
+
+_SAMPLE_PER_CELL, _MAX_SAMPLE_ENTRIES, _LLOYD_STEPS = 64, 2**24, 8
+_ENTRIES_AT_ONCE = 2**22
 
-class Parts(NamedTuple):
-    """Rows that are dealt out evenly, by their column ``part``, over the numbers from 0 to below ``count``."""
 
-    rows: DataFrame
-    count: int
+class Cells(NamedTuple):
+    """The cells of the vectors of the usual length: their ``numbers``, ``sizes``, ``centres`` and tight boxes."""
 
+    numbers: np.ndarray
+    sizes: np.ndarray
+    centres: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
 
-def deal_vectors(rows: DataFrame, key: str, vector: str, element_type: str, part_rows: int) -> Parts:
-    """The usable vectors as ``id``, ``vector`` and ``dims``, in parts of about ``part_rows`` by a hash of the id.
 
-    Equal vectors therefore spread like any others. A row takes no part if its id is null, or if its vector is null,
-    empty or has a null or non-finite component. An id that is repeated counts once, with its least vector.
-    Other columns are ignored.
+def usable_vectors(rows: DataFrame, key: str, vector: str, element_type: str) -> DataFrame:
+    """The rows that take part as ``id``, ``vector``, ``dims`` and ``row``, a key that follows from the row itself.
+
+    A row takes no part if its id is null, or if its vector is null, empty or has a null or non-finite component. Rows
+    that share an id, or are repeated, each count on their own. Other columns are ignored.
     """
     named = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
     is_finite = "forall(vector, x -> abs(double(x)) < double('Infinity'))"
     usable = named.where(f"id IS NOT NULL AND size(vector) > 0 AND {is_finite}")
-    vectors = materialize(usable.groupBy("id").agg(F.min("vector").alias("vector")))
-    count = max(1, -(-vectors.count() // part_rows))
-    columns = [f"CAST(vector AS ARRAY<{element_type}>) AS vector", "size(vector) AS dims"]
-    return Parts(vectors.selectExpr("id", *columns, f"pmod(xxhash64(id), {count}) AS part"), count)
+    counted = usable.groupBy("id", "vector").count()
+    copies = counted.selectExpr("id", f"CAST(vector AS ARRAY<{element_type}>) AS vector", "explode(sequence(1, count))")
+    return materialize(copies.selectExpr("id", "vector", "size(vector) AS dims", "xxhash64(id, vector, col) AS row"))
+
+
+def deal_by_position(vectors: DataFrame, shard_rows: int) -> DataFrame:
+    """Add to ``usable_vectors`` their ``cell``, and their ``part`` of it, which has about ``shard_rows`` at most.
+
+    The centres come from k-means on a bounded sample. They decide only how much a search can skip.
+    """
+    dims, count = vectors.groupBy("dims").count().orderBy(F.desc("count"), "dims").first() or (0, 0)
+    is_usual, cell = F.col("dims") == dims, F.lit(0).cast("long")
+    if count > shard_rows:
+        # Cells differ in size, so they are made smaller than shards, and most fit into one.
+        wanted = min(3 * count // (2 * shard_rows) + 1, MAX_CELLS)
+        size = max(min(wanted * _SAMPLE_PER_CELL, _MAX_SAMPLE_ENTRIES // dims), 1)
+        thinned = vectors.where(is_usual & (F.pmod("row", F.lit(count)) <= 2 * size + 30))
+        centres = _k_means(as_matrix(thinned.orderBy("row").limit(size).toArrow()["vector"]).astype(float), wanted)
+
+        @F.arrow_udf("long")
+        def nearest(points: pa.Array) -> pa.Array:
+            return pa.array(_nearest(as_matrix(points), centres))
+
+        cell = nearest("vector")
+    others = vectors.where(~is_usual).withColumn("cell", F.lit(OTHER_LENGTHS))
+    placed = materialize(vectors.where(is_usual).withColumn("cell", cell).union(others))
+    shards = placed.groupBy("cell").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
+    part = F.pmod(F.xxhash64("row"), "shards")
+    return placed.join(F.broadcast(shards), "cell").withColumn("part", part).drop("shards")
+
+
+def describe_cells(placed: DataFrame) -> Cells:
+    """Sum up the vectors that have a ``cell``, all of them."""
+    entries = placed.where(F.col("cell") != OTHER_LENGTHS).selectExpr("cell", "posexplode(vector) AS (dim, entry)")
+    measures = F.count("*"), F.avg("entry"), F.min("entry"), F.max("entry")
+    found = entries.groupBy("cell", "dim").agg(*measures).toArrow().sort_by([(x, "ascending") for x in ("cell", "dim")])
+    dims = found["dim"][-1].as_py() + 1 if len(found) else 1
+    numbers, _, sizes, *shapes = (column.to_numpy().reshape(-1, dims) for column in found.columns)
+    return Cells(numbers[:, 0], sizes[:, 0], *shapes)
+
+
+def centre_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The squared distance of each point from each centre, less the point's own squared length."""
+    with np.errstate(all="ignore"):
+        return (centres**2).sum(axis=1) - 2 * (points @ centres.T)
+
+
+def plan_visits(
+    queries: DataFrame,
+    cells: Cells,
+    choose: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
+    with_other_lengths: bool = True,
+) -> DataFrame:
+    """Each query once for every ``cell`` that it visits, with that cell's ``turn`` in its order, from 0.
+
+    Args:
+        choose: gives for some queries their order of the places in ``cells``, and which of those turns they take.
+    """
+    step, dims = max(1, _ENTRIES_AT_ONCE // max(cells.centres.size, 1)), cells.centres.shape[1]
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
+            order, is_taken = choose(some)
+            rows, turns = np.nonzero(is_taken)
+            columns = [*some.take(rows).columns, cells.numbers[order[rows, turns]], turns]
+            yield pa.record_batch(columns, [*some.schema.names, "cell", "turn"])
+
+    is_usual = F.col("dims") == (dims if len(cells.numbers) else 0)
+    visits = queries.where(is_usual).mapInArrow(route, f"{queries.schema.toDDL()}, cell LONG, turn LONG")
+    others = queries.where(~is_usual).select("*", F.lit(OTHER_LENGTHS), F.lit(0))
+    return materialize(visits.union(others) if with_other_lengths else visits)
 
 
 def search_shards(
-    candidates: DataFrame, shards: range, queries: Parts, search: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    placed: DataFrame, visits: DataFrame, block_rows: int, search: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Call ``search`` with each of ``shards`` and each block of queries whose vectors have the same length.
+    """Call ``search`` with each shard of a visited cell and each block of its visitors that have the same length.
 
-    A task holds one shard and one block at a time, however many there are of either.
+    A task holds one shard and one block at a time, however many there are of either. Other cells are not shuffled.
     """
-    tasks, tile = shuffle_partitions(candidates.sparkSession), ["shard", "block", "dims"]
+    tasks, tile = shuffle_partitions(placed.sparkSession), ["cell", "part", "block", "dims"]
     nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
-    shard_side = candidates.where(F.col("part").between(shards[0], shards[-1])).selectExpr(
-        "*", "part AS shard", f"explode(sequence(0L, {queries.count - 1}L)) AS block"
-    )
-    query_side = queries.rows.selectExpr(
-        "*", "part AS block", f"explode(sequence({shards[0]}L, {shards[-1]}L)) AS shard"
+    blocks = visits.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    sizes = F.broadcast(materialize(blocks.join(placed.groupBy("cell").agg(F.max("part").alias("last_part")), "cell")))
+    shard_side = placed.join(sizes, "cell").selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
+    query_side = visits.join(sizes, "cell").selectExpr(
+        "*", "pmod(row, blocks) AS block", "explode(sequence(0, last_part)) AS part"
     )
-    left, right = (side.repartition(tasks, *tile).groupBy(*tile) for side in (shard_side, query_side))
+    sides = (side.drop("blocks", "last_part").repartition(tasks, *tile) for side in (shard_side, query_side))
+    left, right = (side.groupBy(*tile) for side in sides)
 
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
         return search(shard, block) if len(shard) and len(block) else nothing
@@ -60,5 +145,20 @@ def search_shards(
 
 
 def merge_results(found: DataFrame, k: int) -> DataFrame:
-    """Each ``query_id``'s ``k`` rows of least ``cost``, ties to the smaller ``id``, with their ``rank`` from 1."""
-    return top_per(found, ["query_id"], ["cost", "id"], k).withColumnRenamed("rank_no", "rank")
+    """Each ``query_row``'s ``k`` rows of least ``cost``, ties to the smaller ``id``, with their ``rank`` from 1."""
+    return top_per(found, ["query_row"], ["cost", "id"], k).withColumnRenamed("rank_no", "rank")
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    parts = np.array_split(points, len(points) * len(centres) // _ENTRIES_AT_ONCE + 1)
+    return np.concatenate([centre_distances(part, centres).argmin(axis=1) for part in parts])
+
+
+def _k_means(sample: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` centres, starting from the first points. One that is nearest to no point goes."""
+    centres = np.unique(sample[:count], axis=0)
+    for _ in range(_LLOYD_STEPS):
+        _, owner, sizes = np.unique(_nearest(sample, centres), return_inverse=True, return_counts=True)
+        centres = np.zeros((len(sizes), sample.shape[1]))
+        np.add.at(centres, owner, sample / sizes[owner, None])
+    return centres

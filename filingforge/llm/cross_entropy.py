@@ -6,17 +6,24 @@ the more it is like the target and unlike the rest. The vocabulary is every word
 
 N-grams are known by 64-bit hashes, and their counts stay distributed. Documents are scored in blocks: a block asks
 for each of its n-grams once, so even the most frequent n-gram meets the counts only once per block.
+
+The counts are summed in buckets, which are ranges of hashes and grow in number with the text. No block writes to all of
+them. Its questions travel through relays, each of which merges what it gets and splits it into a bounded number of
+narrower ranges, and the answers return the same way. So the work per block is bounded at every level, and the levels
+grow with the logarithm of the corpus: one up to 4 GB, two up to 4 TB and three beyond.
 """
 
+import math
 import zlib
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,9 +34,25 @@ from filingforge.session import materialize, releasing_shuffles
 
 _START, _END = 1, 2
 
-# Counts are summed in buckets, which are ranges of hashes. Their number grows with the text, so their size does not.
 _TASK_BYTES, _BUCKETS_PER_TASK = 2**25, 8
 
+# A parcel is the sorted n-grams that one sender, a block or a relay, has in one range of hashes.
+_ADDRESS = "sender LONG, is_target BOOLEAN, bucket LONG"
+_ANSWER = ["sender", "is_target", "bucket", "counts"]
+_TOTALS = ["distinct_grams", "target_total", "background_total"]
+
+
+class _Route(NamedTuple):
+    """At each of ``levels``, a range of hashes is split into ``width`` narrower ones."""
+
+    levels: int
+    width: int
+
+    @classmethod
+    def to(cls, buckets: int, fan_out: int) -> "_Route":
+        levels = next(levels for levels in range(1, 64) if fan_out**levels >= buckets)
+        return cls(levels, min(fan_out, math.ceil(buckets ** (1 / levels))))
+
 
 def cross_entropy_difference(
     docs: DataFrame,
@@ -40,6 +63,7 @@ def cross_entropy_difference(
     order: int = 3,
     prior: float = 100.0,
     block_bytes: int = 2**22,
+    fan_out: int = 1024,
 ) -> DataFrame:
     """One row per row of ``docs``: ``key``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``.
 
@@ -51,9 +75,10 @@ def cross_entropy_difference(
         target: a corpus with a column ``text``.
         prior: each estimate is interpolated with that of the next shorter history, as if the target had given this
             many further tokens. The background's prior is scaled by its size, so both are smoothed equally.
+        fan_out: the most ranges into which a block or a relay splits its n-grams. It changes no score.
     """
-    if not 1 <= order <= 6 or prior <= 0:
-        raise ValueError("order must be from 1 to 6, and prior positive")
+    if not 1 <= order <= 6 or prior <= 0 or fan_out < 2:
+        raise ValueError("order must be from 1 to 6, prior positive and fan_out 2 at least")
     spark = docs.sparkSession
     texts = docs.select(F.col(key).alias("key"), valid_text(text).alias("text"))
     target = target.select(F.lit(0).alias("key"), valid_text(text).alias("text"))
@@ -62,9 +87,9 @@ def cross_entropy_difference(
         both = blocks.withColumn("is_target", F.lit(False)).union(in_target.withColumn("is_target", F.lit(True)))
         size = both.agg(F.sum("size")).first()[0] or 0
         tasks = max(spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
-        counts = [materialize(_counts(both, length, tasks)) for length in range(1, order + 1)]
-    sums = ["distinct_grams", "target_total", "background_total"]
-    vocabulary_size, *totals = counts[0].select("bucket", *sums).distinct().agg(*map(F.sum, sums)).first()
+        route = _Route.to(tasks * _BUCKETS_PER_TASK, fan_out)
+        counts, per_bucket = zip(*(_counts(both, length, tasks, route) for length in range(1, order + 1)))
+    vocabulary_size, *totals = per_bucket[0].agg(*map(F.sum, _TOTALS)).first()
 
     def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         rows = _unpacked(block["rows"][0])
@@ -72,8 +97,7 @@ def cross_entropy_difference(
         tried = np.array(totals)[:, None]
         priors, chances = prior * tried.clip(1) / max(totals[0], 1), 1 / vocabulary_size
         for length, hashes in enumerate(grams, 1):
-            parts = answers.filter(pc.field("length") == length).sort_by("bucket")["counts"].to_pylist()
-            found = np.frombuffer(b"".join(map(zlib.decompress, parts)), np.int64).reshape(-1, 2)
+            found = _answered(answers.filter(pc.field("length") == length))
             seen = found[np.unique(hashes, return_inverse=True)[1]].T
             chances = (seen + priors * chances) / (tried + priors)
             if length == 1:
@@ -85,7 +109,7 @@ def cross_entropy_difference(
         means = [np.add.reduceat(loss, offsets[:-1]) / sizes for loss in -np.log2(chances)]
         return pa.table([rows["key"], sizes, *means], ["key", "n_tokens", "target_loss", "background_loss"])
 
-    answers = reduce(DataFrame.union, counts).where("NOT is_target").select("block", "length", "bucket", "counts")
+    answers = reduce(DataFrame.union, counts).selectExpr("sender AS block", "length", "bucket", "counts")
     added = StructType.fromDDL("n_tokens LONG, target_loss DOUBLE, background_loss DOUBLE")
     pairs = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     scored = pairs.applyInArrow(score_block, StructType([texts.schema["key"], *added]))
@@ -127,43 +151,92 @@ def _grams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
     return grams, offsets
 
 
-def _counts(blocks: DataFrame, length: int, tasks: int) -> DataFrame:
-    """For each block and ``bucket`` of hashes, the target's and the background's ``counts`` of the block's n-grams.
+def _counts(blocks: DataFrame, length: int, tasks: int, route: _Route) -> tuple[DataFrame, DataFrame]:
+    """For each block of documents and each of its parcels, the target's and the background's ``counts``.
 
-    The counts are compressed and in the order of the hashes, which therefore need not be sent back. Each row also has
-    its bucket's ``distinct_grams``, ``target_total`` and ``background_total``.
+    The counts are compressed and in the order of the hashes, which therefore need not be sent back. The second result
+    has the ``_TOTALS`` of each bucket.
     """
-    buckets = tasks * _BUCKETS_PER_TASK
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges = np.array([(bucket << 64) // buckets for bucket in range(buckets)], np.uint64)
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, is_target, rows in zip(batch["block"], batch["is_target"], batch["rows"]):
                 grams, counts = np.unique(_grams(_unpacked(rows)["text"], length)[0][-1], return_counts=True)
-                cuts = np.append(np.searchsorted(grams, edges), len(grams)).astype(np.int32)
-                columns = {
-                    "block": pa.repeat(block, buckets),
-                    "is_target": pa.repeat(is_target, buckets),
-                    "bucket": np.arange(buckets),
-                    "grams": pa.ListArray.from_arrays(cuts, grams.view(np.int64)),
-                    "counts": pa.ListArray.from_arrays(cuts, counts.astype(np.int32)),
-                }
-                yield pa.record_batch(columns).filter(np.diff(cuts) > 0)
-
-    def add_up(asked: pa.Table) -> pa.Table:
-        sizes = pc.list_value_length(asked["grams"]).to_numpy()
-        grams, places = np.unique(pc.list_flatten(asked["grams"]).to_numpy(), return_inverse=True)
-        cells = 2 * places + np.repeat(~asked["is_target"].to_numpy(), sizes)
-        sums = np.bincount(cells, pc.list_flatten(asked["counts"]).to_numpy(), 2 * len(grams))
+                yield _parcels(block, is_target, grams, counts.astype(np.int32), route, level=1)
+
+    def pass_on(parcels: pa.Table) -> pa.Table:
+        grams, places = _merged(parcels)
+        counts = np.bincount(places, pc.list_flatten(parcels["counts"]).to_numpy()).astype(np.int64)
+        relay, is_target, level, within = (parcels[name][0] for name in ("relay", "is_target", "level", "bucket"))
+        return pa.table(_parcels(relay, is_target, grams, counts, route, level.as_py(), within.as_py()))
+
+    def add_up(parcels: pa.Table) -> pa.Table:
+        grams, places = _merged(parcels)
+        sides = np.repeat(~parcels["is_target"].to_numpy(), pc.list_value_length(parcels["grams"]).to_numpy())
+        sums = np.bincount(2 * places + sides, pc.list_flatten(parcels["counts"]).to_numpy(), 2 * len(grams))
         sums = sums.astype(np.int64).reshape(-1, 2)
-        counts = [zlib.compress(part.tobytes(), 1) for part in np.split(sums[places], np.cumsum(sizes)[:-1])]
-        totals = [np.full(len(asked), total) for total in (len(grams), *sums.sum(axis=0))]
-        return pa.table([asked["block"], asked["is_target"], asked["bucket"], counts, *totals], schema.names)
-
-    address = "block LONG, is_target BOOLEAN, bucket LONG"
-    schema = StructType.fromDDL(
-        f"{address}, counts BINARY, distinct_grams LONG, target_total LONG, background_total LONG"
-    )
-    asked = blocks.mapInArrow(count, f"{address}, grams ARRAY<LONG>, counts ARRAY<INT>")
-    by_bucket = asked.repartition(tasks, "bucket").groupBy("bucket")
-    return by_bucket.applyInArrow(add_up, schema).withColumn("length", F.lit(length))
+        totals = [np.full(len(parcels), total) for total in (len(grams), *sums.sum(axis=0))]
+        return pa.table([*_answers(parcels, sums[places]).columns, *totals], [*_ANSWER, *_TOTALS])
+
+    def hand_back(parcels: pa.Table, answers: pa.Table) -> pa.Table:
+        return _answers(parcels, _answered(answers)[_merged(parcels)[1]])
+
+    def grouped(rows: DataFrame, *names: str) -> GroupedData:
+        return rows.repartition(tasks, *names).groupBy(*names)
+
+    asked, relayed = blocks.mapInArrow(ask, f"{_ADDRESS}, grams ARRAY<LONG>, counts ARRAY<INT>"), []
+    for level in range(2, route.levels + 1):
+        relay = F.pmod(F.xxhash64("sender"), F.lit(route.width ** (route.levels - level + 1)))
+        relayed.append(materialize(asked.withColumns({"relay": relay, "level": F.lit(level)})))
+        by_relay = grouped(relayed[-1], "bucket", "relay", "is_target")
+        asked = by_relay.applyInArrow(pass_on, f"{_ADDRESS}, grams ARRAY<LONG>, counts ARRAY<LONG>")
+    answer = f"{_ADDRESS}, counts BINARY"
+    with_totals = ", ".join([answer, *(f"{name} LONG" for name in _TOTALS)])
+    summed = materialize(grouped(asked, "bucket").applyInArrow(add_up, with_totals))
+    answers = summed.where("NOT is_target").select(*_ANSWER)
+    for parcels in reversed(relayed):
+        returned = grouped(answers.withColumn("wider", F.expr(f"bucket DIV {route.width}")), "wider", "sender")
+        by_relay = grouped(parcels.where("NOT is_target"), "bucket", "relay")
+        answers = materialize(by_relay.cogroup(returned).applyInArrow(hand_back, answer))
+    return answers.withColumn("length", F.lit(length)), summed.select("bucket", *_TOTALS).distinct()
+
+
+def _parcels(
+    sender: pa.Scalar,
+    is_target: pa.Scalar,
+    grams: np.ndarray,
+    counts: np.ndarray,
+    route: _Route,
+    level: int,
+    within: int = 0,
+) -> pa.RecordBatch:
+    """Split sorted ``grams``, which lie ``within`` one bucket of the level before, among its buckets of ``level``."""
+    buckets = range(within * route.width, (within + 1) * route.width)
+    edges = np.array([(bucket << 64) // route.width**level for bucket in buckets], np.uint64)
+    cuts = np.append(np.searchsorted(grams, edges), len(grams)).astype(np.int32)
+    columns = {
+        "sender": pa.repeat(sender, route.width),
+        "is_target": pa.repeat(is_target, route.width),
+        "bucket": np.array(buckets),
+        "grams": pa.ListArray.from_arrays(cuts, grams.view(np.int64)),
+        "counts": pa.ListArray.from_arrays(cuts, counts),
+    }
+    return pa.record_batch(columns).filter(np.diff(cuts) > 0)
+
+
+def _merged(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct n-grams of some parcels, and the place among them of each one asked for."""
+    return np.unique(pc.list_flatten(parcels["grams"]).to_numpy().view(np.uint64), return_inverse=True)
+
+
+def _answers(parcels: pa.Table, counts: np.ndarray) -> pa.Table:
+    """Give each parcel its part of ``counts``, which has a row for every n-gram asked for."""
+    ends = np.cumsum(pc.list_value_length(parcels["grams"]).to_numpy())
+    packed = [zlib.compress(part.tobytes(), 1) for part in np.split(counts, ends[:-1])]
+    return pa.table([parcels["sender"], parcels["is_target"], parcels["bucket"], packed], _ANSWER)
+
+
+def _answered(answers: pa.Table) -> np.ndarray:
+    """The two counts of each n-gram that one sender has asked for, in the order of their hashes."""
+    parts = answers.sort_by("bucket")["counts"].to_pylist()
+    return np.frombuffer(b"".join(map(zlib.decompress, parts)), np.int64).reshape(-1, 2)

@@ -1,5 +1,6 @@
 """Split texts into hashed words, for the models that count word n-grams."""
 
+import unicodedata
 from typing import NamedTuple
 
 import numpy as np
@@ -7,18 +8,22 @@ import pyarrow as pa
 
 from filingforge.llm.arrays import SLICE_BYTES, flat_bytes, packed_ranges, span_hashes
 
-_BLANK, _LETTER, _SYMBOL, _LINE_BREAK = range(4)
+_BLANK, _LETTER, _SYMBOL, _LINE_BREAK, _UNSPACED = range(5)
 
+# How Unicode's names begin for the scripts that are written without spaces between words.
+_UNSPACED_SCRIPTS = ("CJK", "HALFWIDTH KATAKANA", "HIRAGANA", "KATAKANA", "KHMER", "LAO", "MYANMAR", "THAI", "TIBETAN")
 
-def _kind(byte: int) -> int:
-    if byte >= 0x80 or chr(byte).isalnum():
-        return _LETTER
-    if chr(byte).isspace():
-        return _LINE_BREAK if chr(byte) == "\n" else _BLANK
-    return _SYMBOL
 
+def _kind(point: int) -> int:
+    character = chr(min(point, 0x10FFFF))
+    if character.isspace():
+        return _LINE_BREAK if character == "\n" else _BLANK
+    if unicodedata.category(character)[0] not in "LMN":
+        return _SYMBOL
+    return _UNSPACED if unicodedata.name(character, "").startswith(_UNSPACED_SCRIPTS) else _LETTER
 
-_KINDS = np.array([_kind(byte) for byte in range(256)], np.uint8)
+
+_KINDS = np.array([_kind(byte) if byte < 0x80 else _SYMBOL for byte in range(256)], np.uint8)
 
 
 class Words(NamedTuple):
@@ -32,12 +37,15 @@ class Words(NamedTuple):
 
 
 def split_words(texts: pa.Array) -> Words:
-    """A word is a run of letters, digits and non-ASCII characters, a run of other symbols, or a run of line breaks."""
+    """A word is a run of letters and digits, of other symbols or of line breaks, in any script.
+
+    In scripts without spaces, such as Japanese, each character is a word.
+    """
     data, offsets = flat_bytes(texts)
-    kinds = _KINDS[data]
+    kinds, leads = _byte_kinds(data)
     is_edge = np.ones(len(data) + 1, bool)
     is_edge[1:-1] = kinds[1:] != kinds[:-1]
-    is_edge[offsets] = True
+    is_edge[offsets] = is_edge[leads[kinds[leads] == _UNSPACED]] = True
     starts = np.flatnonzero(is_edge[:-1] & (kinds != _BLANK))
     stops = np.flatnonzero(is_edge[1:] & (kinds != _BLANK)) + 1
     hashes = np.empty(len(starts), np.uint64)
@@ -45,3 +53,17 @@ def split_words(texts: pa.Array) -> Words:
         origin, part = starts[first], slice(first, last)
         hashes[part] = span_hashes(data[origin : stops[last - 1]], starts[part] - origin, stops[part] - origin)
     return Words(hashes, data[starts], data[stops - 1], stops - starts, np.searchsorted(starts, offsets))
+
+
+def _byte_kinds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of UTF-8, the kind of its character; and where the characters of several bytes begin."""
+    kinds, leads = _KINDS[data], np.flatnonzero(data >= 0xC0)
+    widths = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
+    points = data[leads] & (0x7F >> widths)
+    for step in range(1, 4):
+        points = np.where(step < widths, points << 6 | data.take(leads + step, mode="clip") & 0x3F, points)
+    distinct, places = np.unique(points, return_inverse=True)
+    found = np.array([_kind(point) for point in distinct.tolist()], np.uint8)[places]
+    for step in range(4):
+        kinds.put(leads[step < widths] + step, found[step < widths], mode="clip")
+    return kinds, leads

@@ -93,7 +93,7 @@ def fit_quality_model(
     dealt = present.withColumn("shard", F.pmod(F.xxhash64("key"), shards))
     sample = bounded_sample(dealt, "key", max_examples // shards, F.lit(count / shards), ["shard"])
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    examples = texts.join(F.broadcast(sample), "key").repartition(shuffle_partitions(docs.sparkSession), "shard")
+    examples = texts.join(F.broadcast(sample), "key").distinct()
 
     def train(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("rank_no", "ascending"), ("text", "ascending")])
@@ -102,7 +102,8 @@ def fit_quality_model(
         # Integers add up to the same model in any order.
         return pa.table({"feature": features, "units": np.round(weights[features] / _WEIGHT_UNIT).astype(np.int64)})
 
-    trained = examples.distinct().groupBy("shard").applyInArrow(train, "feature LONG, units LONG")
+    by_shard = examples.repartition(shuffle_partitions(docs.sparkSession), "shard").groupBy("shard")
+    trained = by_shard.applyInArrow(train, "feature LONG, units LONG")
     totals = trained.groupBy("feature").agg(F.sum("units").alias("units")).toArrow()
     return QualityModel(bits, max_n, totals["feature"].to_numpy(), totals["units"].to_numpy() * _WEIGHT_UNIT / shards)
 

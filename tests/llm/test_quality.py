@@ -1,11 +1,12 @@
 import math
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from filingforge.llm.quality import Ftrl, _features, _follow_the_leader, fit_quality_model, quality_score
 from filingforge.llm.queries import quality_predictions
@@ -42,6 +43,38 @@ def test_features_do_not_depend_on_neighbouring_texts():
         assert np.array_equal(together.values[own], alone.values)
 
 
+def plain_features(text):
+    words = text.split()
+
+    def shape(place, word):
+        for back in (1, 2):
+            if place >= back and words[place - back] == word:
+                return back
+        return word[0].isupper(), word[-1].isupper(), min(len(word), 8)
+
+    sequences = words, [shape(place, word) for place, word in enumerate(words)]
+    grams = Counter(gram for own in sequences for gram in [*zip(own), *zip(own, own[1:])])
+    return {gram: math.sqrt(count / (grams.total() + 1)) for gram, count in grams.items()} | {"bias": 1.0}
+
+
+def test_scores_equal_averaged_shards_over_plain_n_grams(spark):
+    rng, ftrl = random.Random(10), Ftrl(min_updates=0)
+    texts = [rng.choice([str.lower, str.title, str.upper])(prose(rng, 12)) for _ in range(30)]
+    labels = frame(spark, [{"doc_id": n, "quality": int(texts[n].islower())} for n in range(24)], LABELS)
+    draws = F.pmod(F.xxhash64("doc_id"), 3).alias("shard"), F.pmod(F.xxhash64("doc_id", F.lit("sample")), 2**52)
+    dealt, features = sorted(rows_of(labels.select(*draws, "doc_id", "quality"))), list(map(plain_features, texts))
+    columns = {gram: place for place, gram in enumerate({gram for own in features for gram in own})}
+    examples = [(np.array([columns[gram] for gram in own]), np.array(list(own.values()))) for own in features]
+    shards = [[(examples[n], label) for shard, _, n, label in dealt if shard == number] for number in range(3)]
+    weights = np.mean([_follow_the_leader(*zip(*shard), 12, ftrl) for shard in shards], axis=0)
+
+    docs = frame(spark, numbered(texts))
+    model = fit_quality_model(docs, labels, shard_examples=8, bits=23, ftrl=ftrl)
+    scores = dict(rows_of(docs.select("doc_id", quality_score("text", model))))
+    expected = {n: 1 / (1 + math.exp(-weights[places] @ values)) for n, (places, values) in enumerate(examples)}
+    assert scores == pytest.approx(expected, abs=1e-5)
+
+
 def test_shards_learn_from_odd_rows_and_score_whole_texts(spark, as_if_large):
     rng = random.Random(9)
 

@@ -36,6 +36,12 @@ LANDMARK_LENGTHS = (16, 2048)
 EXCERPT_LENGTHS = (8, 256)
 TRAINING_TASKS = 16
 
+# Every language needs a landmark, and the driver solves one equation per landmark.
+MAX_LANGUAGES = 4096
+
+# Up to this many n-grams times languages, the landmarks are folded into weights per n-gram, which score faster.
+MAX_FOLDED_WEIGHTS = 2**23
+
 # An n-gram of a batch is one integer: its hash, with the number of its text in the lowest bits.
 _ROW_BITS = 7
 _BLOCK_COLUMNS = 4096
@@ -46,14 +52,22 @@ class LanguageModel(NamedTuple):
 
     Attributes:
         vocabulary: the sorted hashes of the landmarks' n-grams: at most landmarks x their length x ``max_n``.
-        weights: one row per n-gram and one column per language: the landmarks' presence matrix times their
-            coefficients. Multiplying a text's presence vector by it sums the text's kernels with all landmarks.
+        weights: one column per language. Without ``landmarks`` it has a row per n-gram: the landmarks' presence
+            matrix times their coefficients, so that a text's presence vector times it sums the text's kernels with
+            all landmarks. With them it has the coefficients themselves.
     """
 
     languages: list[str]
     max_n: int
     vocabulary: np.ndarray
     weights: np.ndarray
+    landmarks: "_Landmarks | None" = None
+
+    def responses(self, presence: "_Presence") -> np.ndarray:
+        """Each language's regression for each text."""
+        if self.landmarks:
+            return self.landmarks.kernel(presence) @ self.weights
+        return _product(presence, self.vocabulary, self.weights.__getitem__, len(self.languages))
 
 
 class _Presence(NamedTuple):
@@ -67,41 +81,50 @@ class _Presence(NamedTuple):
 
 def fit_language_model(
     docs: DataFrame,
-    key: str = "doc_id",
     text: str = "text",
     lang: str = "lang",
     *,
     max_per_language: int = 2000,
     landmarks: int = 512,
+    landmark_lengths: tuple[int, int] = LANDMARK_LENGTHS,
+    excerpt_lengths: tuple[int, int] = EXCERPT_LENGTHS,
     max_n: int = 4,
     ridge: float = 0.01,
 ) -> LanguageModel:
-    """Learn from at most ``max_per_language`` documents of each language, drawn by a hash of key and text.
+    """Learn from at most ``max_per_language`` distinct texts of each language, drawn by their hash.
 
     Each counts whole and once more as a short excerpt, which teaches the model what little text looks like.
-    Rows without a language or without a letter teach nothing; if there are no others, the model has no languages.
-    Repeated rows are drawn together and count each time. Keys may be null or shared, and other columns are ignored.
+    Rows without a language or without a letter teach nothing and take no place in the sample; if there are no others,
+    the model has no languages. Repeated texts count once, and other columns are ignored.
+
+    Args:
+        landmarks: how many there are, unless there are more languages: each has one at least.
+        landmark_lengths: the shortest and the longest passage that serves as one, which bounds the model's size.
+        excerpt_lengths: the same for the excerpts.
+
+    Raises:
+        ValueError: for more than ``MAX_LANGUAGES`` distinct labels.
     """
-    labelled = docs.select(
-        F.xxhash64(key, text).alias("key"), valid_text(text).alias("text"), F.col(lang).cast("string").alias("lang")
-    ).where("lang IS NOT NULL")
-    counts = labelled.groupBy("lang").count().limit(landmarks + 1).collect()
-    if len(counts) > landmarks:
-        raise ValueError(f"there are more languages than the {landmarks} landmarks can represent")
-    population = F.create_map(*[F.lit(cell) for row in counts for cell in row])[F.col("lang")] if counts else F.lit(0)
-    drawn = bounded_sample(labelled, "key", max_per_language, population, ["lang"])
-    sample = materialize(drawn.where(F.col("text").rlike(r"\p{L}")))
-    chosen = sample.select("rank_no", "lang", _passage(*LANDMARK_LENGTHS).alias("text"))
-    chosen = chosen.orderBy("rank_no", "lang").limit(landmarks).toArrow()
+    named = docs.select(valid_text(text).alias("text"), F.col(lang).cast("string").alias("lang"))
+    usable = named.where("lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}")).withColumn("key", F.xxhash64("text"))
+    counts = materialize(usable.groupBy("lang").agg(F.count_distinct("key").alias("population")))
+    if (language_count := counts.count()) > MAX_LANGUAGES:
+        raise ValueError(f"{lang} has {language_count} values, but a model holds {MAX_LANGUAGES} languages at most")
+    counted = usable.join(F.broadcast(counts), "lang")
+    sample = materialize(bounded_sample(counted, "key", max_per_language, F.col("population"), ["lang"]))
+    chosen = sample.select("rank_no", "lang", _passage(*landmark_lengths).alias("text"))
+    chosen = chosen.orderBy("rank_no", "lang").limit(max(landmarks, language_count)).toArrow()
     languages = sorted(set(chosen["lang"].to_pylist()))
     if not languages:
         return LanguageModel([], max_n, np.empty(0, np.uint64), np.empty((1, 0)))
 
     basis = _Landmarks.of(chosen["text"].combine_chunks(), max_n)
-    examples = sample.select("lang", F.explode(F.array("text", _passage(*EXCERPT_LENGTHS))).alias("text"))
+    examples = sample.select("lang", F.explode(F.array("text", _passage(*excerpt_lengths))).alias("text"))
     squares, responses = np.hsplit(_normal_equations(examples, basis, languages), [len(chosen)])
     among_landmarks = np.vstack(list(basis.kernels(chosen["text"].combine_chunks())))
     coefficients = np.linalg.pinv(squares + ridge * among_landmarks, rcond=1e-12, hermitian=True) @ responses
+    if len(basis.vocabulary) * len(languages) > MAX_FOLDED_WEIGHTS:
+        return LanguageModel(languages, max_n, basis.vocabulary, coefficients, basis)
     return LanguageModel(languages, max_n, basis.vocabulary, basis.fold(coefficients))
 
 
@@ -118,7 +141,7 @@ def identify_language(text: Column | str, model: LanguageModel) -> Column:
     def identify(texts: pa.Array) -> pa.Array:
         winners, scores = [], []
         for presence in _presences(texts, model.max_n):
-            responses = _product(presence, model.vocabulary, model.weights.__getitem__, len(model.languages))
+            responses = model.responses(presence)
             is_blank = presence.norms == 0
             winners.append(np.column_stack([responses, np.where(is_blank, np.inf, -np.inf)]).argmax(axis=1))
             support = responses.clip(0)
@@ -213,10 +236,13 @@ class _Landmarks(NamedTuple):
     def rows_at(self, indexes: np.ndarray | slice) -> np.ndarray:
         return np.unpackbits(self.bits[indexes], axis=1, count=len(self.norms)).astype(np.float32)
 
+    def kernel(self, presence: _Presence) -> np.ndarray:
+        """The kernel of each text with each landmark."""
+        return _product(presence, self.vocabulary, self.rows_at, len(self.norms)) / self.norms
+
     def kernels(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The kernel of each text with each landmark, in blocks of rows."""
-        for presence in _presences(texts, self.max_n):
-            yield _product(presence, self.vocabulary, self.rows_at, len(self.norms)) / self.norms
+        """The same for any number of texts, in blocks of rows."""
+        return map(self.kernel, _presences(texts, self.max_n))
 
     def fold(self, coefficients: np.ndarray) -> np.ndarray:
         """Turn coefficients per landmark into weights per n-gram."""
@@ -236,7 +262,8 @@ def _normal_equations(examples: DataFrame, basis: _Landmarks, languages: list[st
             kernels = _on_grid(np.vstack(list(basis.kernels(batch["text"]))), 16)
             truth = batch["lang"].to_numpy(zero_copy_only=False)[:, None] == np.array(languages, object)
             sums += kernels.T @ np.hstack([kernels, truth])
-        yield pa.record_batch([matrix_rows(sums)], ["sums"])
+        yield pa.record_batch([np.arange(count), matrix_rows(sums)], ["row", "sums"])
 
-    parts = examples.repartition(TRAINING_TASKS).mapInArrow(partial_sums, "sums ARRAY<DOUBLE>").toArrow()
-    return as_matrix(parts["sums"]).reshape(-1, count, count + len(languages)).sum(axis=0)
+    parts = examples.repartition(TRAINING_TASKS).mapInArrow(partial_sums, "row LONG, sums ARRAY<DOUBLE>")
+    total = "aggregate(collect_list(sums), array(0D), (sums, more) -> zip_with(sums, more, (a, b) -> nvl(a, 0) + b))"
+    return as_matrix(parts.groupBy("row").agg(F.expr(total).alias("sums")).toArrow().sort_by("row")["sums"])

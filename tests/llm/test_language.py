@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from filingforge.llm.language import _Landmarks, fit_language_model, identify_language
+from filingforge.llm import language
+from filingforge.llm.language import _Landmarks, _passage, fit_language_model, identify_language
 from filingforge.llm.queries import language_predictions
 from tests.llm.support import SYLLABLES, document, frame, numbered, prose, table, write
-from tests.support.compare import read_records, records_of
+from tests.support.compare import read_records, records_of, rows_of
 
 
 def spectrum(text):
@@ -43,6 +44,41 @@ def test_the_kernel_is_the_share_of_n_grams_that_two_texts_have_in_common():
     assert kernels == pytest.approx(np.array(expected))
 
 
+@pytest.mark.parametrize("is_folded", [True, False])
+def test_scores_equal_a_plain_kernel_ridge_regression(spark, training_rows, is_folded, monkeypatch):
+    def kernels(texts, others):
+        return np.array([[len(a & b) / max(len(a) * len(b), 1) ** 0.5 for b in others] for a in map(spectrum, texts)])
+
+    docs, rng = frame(spark, training_rows[:30]), random.Random(6)
+    passages = _passage(20, 60).alias("landmark"), _passage(10, 30).alias("excerpt")
+    labels, texts, landmarks, excerpts = zip(*rows_of(docs.select("lang", "text", *passages)))
+    basis = list(map(spectrum, landmarks))
+    seen, truth = kernels(texts + excerpts, basis), np.array(labels * 2)[:, None] == list(SYLLABLES)
+    coefficients = np.linalg.solve(seen.T @ seen + 0.1 * kernels(landmarks, basis), seen.T @ truth)
+    unseen = [f"{prose(rng, 8, first)} {prose(rng, 2, second)}" for first in SYLLABLES for second in SYLLABLES]
+    support = (kernels(unseen, basis) @ coefficients).clip(0)
+
+    monkeypatch.setattr(language, "MAX_FOLDED_WEIGHTS", 2**23 * is_folded)
+    model = fit_language_model(docs, landmark_lengths=(20, 60), excerpt_lengths=(10, 30), ridge=0.1)
+    found, scores = zip(*identified(spark, model, unseen))
+    assert list(found) == [list(SYLLABLES)[place] for place in support.argmax(axis=1)]
+    assert scores == pytest.approx(support.max(axis=1) / support.sum(axis=1).clip(1), abs=1e-3)
+
+
+def test_empty_and_repeated_texts_do_not_use_up_the_sample(spark):
+    rng = random.Random(7)
+    rows = [document(n, prose(rng, 20, lang), lang) for n, lang in enumerate(["aa", "bb"] * 10)]
+    rows += [document(n, "12" if n % 2 else "ωμέγα", "bb") for n in range(20, 10_000)]
+    model = fit_language_model(frame(spark, rows), max_per_language=12)
+    assert [lang for lang, _ in identified(spark, model, [prose(rng, 30, "bb"), prose(rng, 30)])] == ["bb", "aa"]
+
+
+def test_there_may_be_more_languages_than_landmarks(spark):
+    texts = [chr(ord("一") + number) * 3 for number in range(600)]
+    model = fit_language_model(frame(spark, [document(0, text, text[0]) for text in texts]))
+    assert [lang for lang, _ in identified(spark, model, texts)] == [text[0] for text in texts]
+
+
 def test_whole_texts_decide(spark, model):
     rng = random.Random(4)
     texts = [prose(rng, 30, "aa"), prose(rng, 30, "cc").upper(), "0123456789 " * 100_000 + prose(rng, 30, "bb")]

@@ -5,7 +5,9 @@ straight lines between them. The integral of the schedule decides how many words
 running integral how many of them are due by any moment. Each source is read as one stream of shuffled epochs;
 inverting the demand at a document's place in that stream gives the moment at which the document is trained on.
 
-Planning shuffles only ids and sizes, and every order is a range sort, so a source may be of any size.
+That order follows from the rows taken and from nothing else, so ``training_order`` finds it again in a mixed table,
+however that has been stored since. Planning shuffles only ids and sizes, and every order is a range sort, so a
+source may be of any size.
 """
 
 from typing import NamedTuple
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from filingforge.llm.frames import row_key, whole_row
 from filingforge.operators.lookup import has_heavy_keys, lookup_join
-from filingforge.operators.ordered import in_order, position, total_before
+from filingforge.operators.ordered import group_total, in_order, position, total_before
 from filingforge.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -28,8 +30,9 @@ class Mix(NamedTuple):
 
     Attributes:
         documents: the sized documents, with their source's ``source_size`` and ``target`` in words.
-        order: one row per use of a document: ``row_no``, ``key``, ``size``, ``epoch`` (from 0), ``position`` (the
-            moment in training, from 0 to 1) and ``step`` (its rank among all uses, from 0).
+        order: one row per use of a document: the columns of the sized documents, ``epoch`` (its number among the
+            uses of equal rows, from 0), ``position`` (the moment in training, from 0 to 1) and ``step`` (its rank among
+            all uses, from 0).
     """
 
     documents: DataFrame
@@ -76,20 +79,48 @@ def mix_sources(
     documents = lookup_join(_keyed(sized), sources.drop("source"), "source_key", spread="row_no")
     epochs = F.sequence(F.lit(0), F.least(F.ceil(F.try_divide("target", "source_size")), F.lit(max_epochs)) - 1)
     uses = documents.where("size > 0 AND target > 0").withColumn("epoch", F.explode(epochs))
-    due = _streams(uses, seed).withColumn("share", F.expr("(offset + size / 2) / target")).where("share < 1")
-    placed = due.select("row_no", "key", *_IDENTITY, "size", "epoch", _moment_of(F.col("share")).alias("position"))
-    order = in_order(placed, [], ["position", *_IDENTITY, "row_no"], step=position())
-    return Mix(documents.select(*sized.columns, "source_size", "target"), order.withColumn("step", F.col("step") - 1))
+    taken = _streams(uses, seed).where("offset + size / 2 < target")
+    return Mix(documents.select(*sized.columns, "source_size", "target"), _placed(taken, sources, seed))
 
 
-def arrange(docs: DataFrame, mix: Mix, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
-    """The rows of ``docs``, each as often as ``mix`` takes it, range-sorted into training order."""
+def training_order(sized: DataFrame, schedules: DataFrame, seed: int = 0) -> DataFrame:
+    """The ``order`` of a ``Mix`` in which every row of ``size_documents`` is one use, as in the result of ``arrange``.
+
+    Rows without words or without a schedule have no position and take the last steps.
+    """
+    return _placed(sized, _integrated(sized, schedules), seed)
+
+
+def with_uses(
+    docs: DataFrame, order: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text"
+) -> DataFrame:
+    """One row per use in ``order``: the document as the struct ``row``, its ``epoch`` and its ``step``."""
     rows = docs.select(whole_row(docs), *_identity(key, source, text)).dropDuplicates(_IDENTITY)
-    uses = mix.order.select(*_IDENTITY, "step")
+    uses = order.select(*_IDENTITY, "epoch", "step")
     # Spreading the uses of a row that is repeated very often costs the texts one more shuffle.
     is_skewed = has_heavy_keys(uses, _IDENTITY)
     used = lookup_join(uses, rows, _IDENTITY, "inner", spread="step") if is_skewed else uses.join(rows, _IDENTITY)
-    return used.orderBy("step").select("row.*")
+    return used.select("row", "epoch", "step")
+
+
+def arrange(docs: DataFrame, mix: Mix, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+    """The rows of ``docs``, each as often as ``mix`` takes it, range-sorted into training order."""
+    return with_uses(docs, mix.order, key, source, text).orderBy("step").select("row.*")
+
+
+def _placed(uses: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Lay each source's uses end to end, in shuffled epochs, and give each the moment at which its middle is due."""
+    narrow = uses.select("row_no", "key", "source", "size", *_IDENTITY)
+    copies = in_order(narrow, _IDENTITY, ["row_no"], copy=position())
+    shuffled = ["epoch", F.xxhash64(*_IDENTITY, "epoch", F.lit(seed)), *_IDENTITY]
+    numbered = copies.withColumn("epoch", F.col("copy") - 1)
+    streams = in_order(numbered, ["source"], shuffled, offset=total_before("size"), total=group_total("size"))
+    curves = sources.select("source_key", "weights", "areas", "weight")
+    due = lookup_join(_keyed(streams), curves, "source_key", spread="row_no")
+    due = due.withColumn("share", F.expr("if(size > 0, (offset + size / 2) / total, NULL)"))
+    placed = due.select(*narrow.columns, "epoch", _moment_of(F.col("share")).alias("position"))
+    order = in_order(placed, [], [F.asc_nulls_last("position"), *_IDENTITY, "epoch"], step=position())
+    return order.withColumn("step", F.col("step") - 1)
 
 
 def _streams(uses: DataFrame, seed: int) -> DataFrame:

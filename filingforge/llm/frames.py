@@ -2,14 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingforge.operators.groups import top_per
-from filingforge.operators.lookup import lookup_join
-from filingforge.operators.ordered import in_order, total_before
-from filingforge.session import materialize
 
 # Drawn on top of twice a sample's size, so that even a tiny sample is all but certain to be full.
 _SPARE_DRAWS = 30
@@ -37,24 +33,9 @@ def whole_row(rows: DataFrame) -> Column:
 def bounded_sample(rows: DataFrame, key: str, size: int, population: Column, by: Sequence[str]) -> DataFrame:
     """At most ``size`` rows of each group, in the order of a hash of ``key`` and numbered from 1 in ``rank_no``.
 
-    ``population`` is the number of rows in a row's group. It lets the scan thin them out before they are ranked.
+    Rows with one key count once. ``population`` is the number of keys in a row's group. It lets the scan thin them out
+    before they are ranked.
     """
     draw = F.pmod(F.xxhash64(key, F.lit("sample")), 2**52) / 2**52
-    return top_per(rows.where(draw * population < 2 * size + _SPARE_DRAWS), by, [draw], size)
-
-
-def in_written_order(rows: DataFrame) -> DataFrame:
-    """Each ``row`` of a Parquet table with its ``position`` in the order in which the table was written, from 0.
-
-    Spark reads the largest files first, so a sorted table does not come back in order. Rows that do not come
-    straight from files are written out first.
-    """
-    try:
-        place = rows.metadataColumn("_metadata")
-    except AnalysisException:
-        rows = materialize(rows)
-        place = rows.metadataColumn("_metadata")
-    placed = rows.select(whole_row(rows), place["file_path"].alias("file"), place["row_index"].alias("index"))
-    files = placed.groupBy("file").agg((F.max("index") + 1).alias("size"))
-    starts = materialize(in_order(files, [], [F.length("file"), "file"], start=total_before("size")))
-    return lookup_join(placed, starts, "file", spread="index").selectExpr("row", "start + index AS position")
+    thinned = rows.where(draw * population < 2 * size + _SPARE_DRAWS)
+    return top_per(thinned.dropDuplicates([*by, key]), by, [draw], size)

@@ -64,6 +64,8 @@ def load_pieces(path: str | None = None) -> PieceModel:
     Only the submitting machine reads the file. A unigram model's scores are its log probabilities. A BPE model's are
     ranks, so its pieces get probabilities by Zipf's law. Texts are never normalised, which would lose information.
     """
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"give the path of a model, or set TOKENIZER_DIR to the folder that holds {DEFAULT_MODEL}")
     processor = SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     surfaces, byte_ids, ordinary = [], {}, {}
     for piece in range(len(processor)):

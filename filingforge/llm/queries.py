@@ -41,13 +41,18 @@ def _fold(count: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % count
 
 
-def tiered_mix(docs: DataFrame) -> Mix:
-    """Mix as many words as ``docs`` has. Sources take the three tiers in turn, by code point with null last."""
-    sized = size_documents(docs)
+def tier_schedules(sized: DataFrame) -> DataFrame:
+    """Let the sources of ``sized`` take the three tiers in turn, by code point with null last."""
     sources = in_order(sized.select("source").distinct(), [], [F.asc_nulls_last("source")], number=position())
     tiers = F.array(*[F.lit(list(schedule)) for schedule in TIER_SCHEDULES])
     weights = F.get(tiers, ((F.col("number") - 1) % len(TIER_SCHEDULES)).cast("int"))
-    return mix_sources(sized, sources.select("source", weights.alias("weights")))
+    return sources.select("source", weights.alias("weights"))
+
+
+def tiered_mix(docs: DataFrame) -> Mix:
+    """Mix as many words as ``docs`` has, by ``tier_schedules``."""
+    sized = size_documents(docs)
+    return mix_sources(sized, tier_schedules(sized))
 
 
 def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 
 from filingforge.llm.curriculum import arrange, mix_sources, size_documents
-from filingforge.llm.queries import curriculum_mix
+from filingforge.llm.queries import TIER_SCHEDULES, curriculum_mix
 from tests.llm.support import document, frame, numbered, prose, table, words_of, write
 from tests.support.compare import records_of
 
@@ -60,6 +61,45 @@ def test_each_source_meets_its_target_with_whole_documents_in_even_epochs(mixed)
         assert max(uses) - min(uses) <= 1
 
 
+def shuffle_key(row, epoch):
+    """Spark's hash of the row's two hashes, the epoch and the seed 0."""
+    digest = 42
+    for number, size in [(row["key_hash"], 8), (row["text_hash"], 8), (epoch, 8), (0, 4)]:
+        digest = xxhash.xxh64_intdigest(number.to_bytes(size, "little", signed=True), digest)
+    return epoch, digest ^ 2**63
+
+
+def plain_positions(rows, target, schedule):
+    """The moments of each id of one source: shuffled epochs while they fit, then the shortest that are left."""
+    epochs = range(int(np.ceil(round(target / sum(row["size"] for row in rows), 9))))
+    stream = [row for _, row in sorted(((shuffle_key(x, n), x) for n in epochs for x in rows), key=lambda use: use[0])]
+    fitting = np.searchsorted(np.cumsum([row["size"] for row in stream]), target + 1e-6)
+    stream[fitting:] = sorted(stream[fitting:], key=lambda row: row["size"])
+    taken, copies = [], Counter()
+    for row, end in zip(stream, np.cumsum([row["size"] for row in stream])):
+        if end - row["size"] / 2 < target:
+            taken.append((shuffle_key(row, copies[row["key"]]), row["key"], row["size"]))
+            copies[row["key"]] += 1
+    _, keys, sizes = map(list, zip(*sorted(taken)))
+    moments = np.linspace(0, 1, 100_001)
+    demand = np.cumsum(np.interp(moments, np.linspace(0, 1, len(schedule)), schedule))
+    return zip(keys, np.interp((np.cumsum(sizes) - np.array(sizes) / 2) / sum(sizes), demand / demand[-1], moments))
+
+
+def test_uses_and_positions_match_plain_python(spark, corpus, mixed):
+    by_source, expected, found = defaultdict(list), defaultdict(list), defaultdict(list)
+    for row in records_of(size_documents(frame(spark, corpus[0]))):
+        by_source[row["source"]] += [row] * bool(row["size"])
+    targets = plain_targets({source: sum(row["size"] for row in rows) for source, rows in by_source.items()})
+    for place, source in enumerate(sorted(by_source, key=lambda source: (source is None, source))):
+        if targets[source]:
+            for key, moment in plain_positions(by_source[source], targets[source], TIER_SCHEDULES[place % 3]):
+                expected[key].append(moment)
+    for row in mixed:
+        found[row["doc_id"]] += row["positions"]
+    assert all(sorted(moments) == pytest.approx(expected[key], abs=1e-4) for key, moments in found.items())
+
+
 def test_steps_number_the_positions(mixed):
     steps, positions = zip(*sorted(use for row in mixed for use in zip(row["steps"], row["positions"])))
     assert steps == tuple(range(len(steps)))

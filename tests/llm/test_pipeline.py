@@ -2,11 +2,11 @@ import os
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from filingforge.llm.frames import in_written_order
 from filingforge.llm.pieces import DEFAULT_MODEL
 from filingforge.session import materialize
 from tests.llm.support import SYLLABLES, document, frame, numbered, prose, table, write
@@ -32,11 +32,11 @@ def corpus():
 
 @pytest.fixture(scope="module")
 def outputs(spark, corpus):
-    """What each stage makes of the written result of the one before."""
+    """What each stage makes of the written result of the one before, in the order in which it is written."""
     docs, results = frame(spark, corpus), {}
     for name, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, ""))
-        results[name] = records_of(docs)
+        results[name] = [row for file in sorted(docs.inputFiles()) for row in pq.read_table(file).to_pylist()]
     return results
 
 
@@ -79,9 +79,21 @@ def test_each_use_of_a_document_is_segmented_anew_without_loss(outputs):
     assert len({tuple(row["token_ids"]) for row in tokens if row["doc_id"] == 0}) == 3
 
 
-def test_the_order_of_a_written_table_is_recovered(spark, as_if_large):
-    written = materialize(spark.range(0, 500, 1, 7).selectExpr("id", "repeat(string(id), int(id)) AS padding"))
-    assert_same_rows(in_written_order(written).select("row.id", "position"), [(n, n) for n in range(500)])
+def test_positions_are_those_of_the_mix_however_its_rows_are_stored(spark, outputs):
+    def by_position(tokens):
+        return {row["position"]: (row["doc_id"], row["epoch"], row["token_ids"]) for row in tokens}
+
+    mixed = outputs["source_mixing"]
+    rewritten = materialize(frame(spark, random.Random(23).sample(mixed, len(mixed))).repartition(5))
+    again = by_position(records_of(corpus_pipeline.tokenise(spark, rewritten, "")))
+    assert again == by_position(outputs["sentencepiece"])
+    assert [again[position][0] for position in range(len(mixed))] == [row["doc_id"] for row in mixed]
+
+
+def test_a_missing_tokenizer_fails_before_any_table_is_read(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, "absent")
 
 
 def test_stages_accept_null_and_repeated_rows_on_their_own(spark):

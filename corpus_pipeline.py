@@ -10,11 +10,11 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingforge.llm.curriculum import arrange
-from filingforge.llm.frames import in_written_order, whole_row
+from filingforge.llm.curriculum import arrange, size_documents, training_order, with_uses
+from filingforge.llm.frames import whole_row
 from filingforge.llm.language import fit_language_model, identify_language
 from filingforge.llm.pieces import load_pieces, sample_pieces
-from filingforge.llm.queries import piece_columns, read, tiered_mix
+from filingforge.llm.queries import piece_columns, read, tier_schedules, tiered_mix
 from filingforge.llm.repeats import remove_repeats
 from filingforge.llm.simhash import drop_near_duplicates
 from filingforge.session import build_session, materialize, releasing_shuffles
@@ -56,19 +56,26 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_in_training_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat each document as often as the curriculum takes it, from never to three times, in training order.
 
-    Null is a source like any other, repeated rows are separate documents, and texts without words go.
+    Null is a source like any other, repeated rows are separate documents, and texts without words go. If the mix
+    takes nothing of some source, it has no turn among the tiers that set the order, since the next stage cannot see it.
     """
-    return arrange(docs, tiered_mix(docs))
+    mix = tiered_mix(docs)
+    if not mix.documents.select("source").subtract(mix.order.select("source")).isEmpty():
+        mix = mix._replace(order=training_order(mix.order, tier_schedules(mix.order)))
+    return arrange(docs, mix)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of sampled token ids per row, with its ``position`` in the order in which ``docs`` was written.
+    """One row of sampled token ids per row, with its ``position`` in training and its ``epoch`` among its copies.
 
-    The position is part of the row's key, so each use of a document is segmented anew. A null text has null ids.
+    Both are those of the mix, and follow from the rows alone, so writing ``docs`` anew in any order changes nothing.
+    The key of a segmentation is the id and the epoch, so each use of a document has its own. Texts without words come
+    last, and a null text has null ids.
     """
-    pieces = sample_pieces("row.text", F.struct("row.doc_id", "position"), load_pieces())
-    rows = in_written_order(docs)
-    return piece_columns(rows.select("position", "row.doc_id", "row.lang", "row.source", pieces.alias("pieces")))
+    pieces, sized = sample_pieces("row.text", F.struct("row.doc_id", "epoch"), load_pieces()), size_documents(docs)
+    uses = with_uses(docs, training_order(sized, tier_schedules(sized))).withColumnRenamed("step", "position")
+    encoded = uses.select("position", "row.doc_id", "epoch", "row.lang", "row.source", pieces.alias("pieces"))
+    return piece_columns(encoded)
 
 
 STAGES = [
@@ -81,7 +88,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of ``sf_dir``."""
+    """Apply all stages to the table ``documents`` of ``sf_dir``. A missing tokenizer fails before the first."""
+    load_pieces()
     docs = read(spark, sf_dir, "documents")
     with releasing_shuffles(spark):
         for _, stage in STAGES[:-1]:

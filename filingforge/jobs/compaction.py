@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingforge.jobs.definitions import name_sources, named_locations, new_database_name
+from filingforge.jobs.definitions import name_sources, named_locations, new_database_name, reader_session
 from filingforge.jobs.loading import note_faults
 from filingforge.operators.ordered import in_order, position
 from filingforge.session import materialize, run_together, small_frame
@@ -76,7 +76,7 @@ def compact_fact_store(
     first = materialize(data_files(table, everywhere).select(*identity, F.lit(True).alias("is_first")))
 
     def take_stock(phase: str) -> tuple:
-        facts = spark.newSession().table(f"{database}.{name}")
+        facts = reader_session(spark).table(f"{database}.{name}")
         content = facts.selectExpr("count(*)", "count(DISTINCT doc_id)", "coalesce(sum(length(value)), 0)")
         on_disk = data_files(table, everywhere).join(first, identity, "left").selectExpr(
             "count(is_first)",

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
 
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from filingforge.catalog import FACT_FILING_COLUMNS, PUBLISHED
@@ -20,6 +21,7 @@ from filingforge.functions.parsing import PARSED_COLUMNS, PARSERS
 from filingforge.models.documents import DERIVED_LISTING_COLUMNS, deciding_columns
 from filingforge.models.masters import CONSOLIDATION_FLAG
 from filingforge.schemas import RAW_SCHEMAS
+from filingforge.session import shuffle_partitions, with_setting
 from filingforge.store import files
 from filingforge.store.layout import MARTS, STORED_SCHEMAS, Store
 
@@ -28,11 +30,22 @@ DEFAULT_CREDIT = "Source: disclosure service; no warranty"
 NAMED_TABLES = ("doc_types", *MARTS)
 PROPERTIES = ("title", "description", "credit")
 
+# Without this setting Spark takes each of the raw views' patterns for a stream's folder first, and logs a long warning.
+_SKIP_STREAM_METADATA = "spark.sql.streaming.fileStreamSink.ignoreMetadata"
+
 
 def new_database_name() -> str:
     return f"filings_{uuid.uuid4().hex}"
 
 
+def reader_session(spark: SparkSession) -> SparkSession:
+    """A new session, which finds the lasting names but none of the temporary ones of ``spark``."""
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.shuffle.partitions", shuffle_partitions(spark))
+    reader.conf.set(_SKIP_STREAM_METADATA, "true")
+    return reader
+
+
 def literal(text: str | None) -> str:
     """``text`` as it is written in Spark SQL, on one line."""
     if text is None:
@@ -95,8 +108,9 @@ def _named(store: Store) -> dict[str, dict]:
 def _register(store: Store, database: str, statements: Iterable[str]) -> str:
     home, folder = files.qualified(store.spark, f"{store.root}/database"), f"{store.root}/definitions"
     statements = [f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {literal(home)}", *statements]
-    for statement in statements:
-        store.spark.sql(statement)
+    with with_setting(store.spark, _SKIP_STREAM_METADATA, "true"):
+        for statement in statements:
+            store.spark.sql(statement)
     script = f"{folder}/{sum(name.endswith('.sql') for name in files.list_names(store.spark, folder)) + 1:08d}.sql"
     files.write_text(store.spark, script, "".join(f"{statement};\n" for statement in statements))
     return script

@@ -19,6 +19,7 @@ from filingforge.jobs.definitions import (
     name_sources,
     name_tables,
     new_database_name,
+    reader_session,
 )
 from filingforge.jobs.documentation import catalog_table
 from filingforge.jobs.loading import load_landed
@@ -90,7 +91,7 @@ def publish_named_tables(spark: SparkSession, folder: str, credit: str = DEFAULT
     store, database = working_copy(spark, folder, "doc_types"), new_database_name()
     publish(store, read_sources(spark, folder))
     name_tables(store, database, credit, folder)
-    return spark.createDataFrame(describe_names(spark.newSession(), database).toArrow())
+    return spark.createDataFrame(describe_names(reader_session(spark), database).toArrow())
 
 
 def sql_parsers(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +99,7 @@ def sql_parsers(spark: SparkSession, folder: str) -> DataFrame:
     store, database, path = Store.scratch(spark), new_database_name(), scratch_folder(spark, "parsed")
     name_parsers(store, database)
     name_sources(store, database, PARSED_COLUMNS, folder)
-    parse_by_name(spark.newSession(), database).write.parquet(path)
+    parse_by_name(reader_session(spark), database).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -118,7 +119,7 @@ def live_staged_views(spark: SparkSession, folder: str) -> DataFrame:
 
     def take_stock(phase: str) -> list[tuple]:
         catalogued = dict(catalog_table(store).read().groupBy("table_name").max("row_count").take(len(PUBLISHED)))
-        counts = count_by_name(spark.newSession(), database)
+        counts = count_by_name(reader_session(spark), database)
         return [(phase, name, *counted, catalogued.get(name)) for name, counted in counts.items()]
 
     rows = take_stock("published")
@@ -154,7 +155,7 @@ def audited_release(
             is_released = False
         else:
             is_released = True
-        reader = spark.newSession()
+        reader = reader_session(spark)
         visible = {name: reader.table(f"{database}.{name}").count() for name in MARTS}
         for test, failures in candidate.failures.items():
             table_rows = sizes[test.table_name], visible.get(test.table_name)

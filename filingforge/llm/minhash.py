@@ -6,7 +6,8 @@
 3. A second scan gives the full sets of the circles' members. A task verifies a circle with a union-find structure and
    reports a spanning forest of its links, never all pairs.
 4. A crowded circle is verified in slices, each with the leader. If that leaves it in several groups, an exact filter
-   finds the few pairs across slices that could still link, and those are verified too. No candidate is dropped.
+   finds the members that could still link across slices, and teams of them are verified against their possible
+   partners. No candidate is dropped. Only very many sets that all just miss each other make that work quadratic.
 5. The forests are merged into connected components.
 """
 
@@ -73,12 +74,11 @@ def jaccard_groups(
         shingles = materialize(candidates.select("id", shingle_set("text", shingle_words).alias("shingles")))
         verify = partial(_verified_links, shingles=shingles, threshold=threshold, slice_sets=slice_sets)
 
-        links = verify(circles)
-        labels = _labels(links)
+        labels = _labels(verify(circles))
         unsettled = materialize(_unsettled(circles, labels, slice_sets))
         if not unsettled.isEmpty():
-            doubts = materialize(_possible_links(unsettled, shingles, threshold))
-            if not doubts.isEmpty() and not (further := verify(doubts)).isEmpty():
+            hopeful = materialize(_hopeful(unsettled, shingles, threshold))
+            if not hopeful.isEmpty() and not (further := verify(materialize(_teams(hopeful, slice_sets)))).isEmpty():
                 labels = _labels(undirected(labels).union(further))
 
         set_labels = sets.join(labels, "id", "left").selectExpr("digest", "coalesce(label, id) AS label")
@@ -99,7 +99,7 @@ def _sieved(rows: DataFrame, wanted: DataFrame, hashed: str) -> DataFrame:
 
 
 def _circles(sets: DataFrame) -> DataFrame:
-    """``leader``, ``id`` and ``size``, such that any two sets that share a bucket also share a leader.
+    """``leader``, ``id``, ``size`` and ``meets_all``, such that any two sets that share a bucket share a leader.
 
     The leader of a bucket is the member whose buckets are fullest in all. In a group of edited copies that is the
     original, or the copy nearest to it, which is the set that most of the others link to.
@@ -110,7 +110,7 @@ def _circles(sets: DataFrame) -> DataFrame:
     members = materialize(members.withColumn("company", F.sum("row_count").over(Window.partitionBy("id"))))
     leaders = greatest_per(members, ["bucket"], ["company", F.col("id").alias("leader")]).drop("company")
     led = lookup_join(members, leaders, "bucket", "inner", spread="id", sizes=shared)
-    return led.select("leader", "id", "size").distinct()
+    return led.selectExpr("leader", "id", "size", "id = leader AS meets_all").distinct()
 
 
 def _crowded(circles: DataFrame, slice_sets: int) -> DataFrame:
@@ -119,13 +119,17 @@ def _crowded(circles: DataFrame, slice_sets: int) -> DataFrame:
     return circles.groupBy("leader").agg(F.count("*").alias("row_count"), slices.alias("slices")).where("slices > 1")
 
 
-def _verified_links(circles: DataFrame, shingles: DataFrame, threshold: Fraction, slice_sets: int) -> DataFrame:
-    """Links that connect what links within each slice of each circle. A leader is in all its slices."""
+def _sliced(circles: DataFrame, slice_sets: int) -> DataFrame:
+    """Put each member into one ``slice`` of its circle, or into all of them if it ``meets_all``."""
     crowded = materialize(_crowded(circles, slice_sets))
-    sliced = lookup_join(circles, crowded, "leader", spread="id", sizes=crowded).fillna(1, "slices")
-    own_slices = "if(id = leader, sequence(0, slices - 1), array(pmod(xxhash64(id), slices)))"
-    placed = sliced.selectExpr("leader", "id", f"explode({own_slices}) AS slice")
-    full = lookup_join(placed, shingles, "id", "inner", spread=["leader", "slice"])
+    sized = lookup_join(circles, crowded, "leader", spread="id", sizes=crowded).fillna(1, "slices")
+    own_slices = "if(meets_all, sequence(0, slices - 1), array(pmod(xxhash64(id), slices)))"
+    return sized.selectExpr("leader", "id", "size", f"explode({own_slices}) AS slice")
+
+
+def _verified_links(circles: DataFrame, shingles: DataFrame, threshold: Fraction, slice_sets: int) -> DataFrame:
+    """Links that connect what links within each slice of each circle."""
+    full = lookup_join(_sliced(circles, slice_sets), shingles, "id", "inner", spread=["leader", "slice"])
 
     def link_slice(members: pa.Table) -> pa.Table:
         ids, sizes = members["id"].to_numpy(), pc.list_value_length(members["shingles"]).to_numpy().astype(np.int64)
@@ -170,13 +174,13 @@ def _unsettled(circles: DataFrame, labels: DataFrame, slice_sets: int) -> DataFr
     return lookup_join(labelled, divided, "leader", "left_semi", spread="id")
 
 
-def _possible_links(members: DataFrame, shingles: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs from different groups of a circle that may be similar, as circles led by one side of each pair.
+def _hopeful(members: DataFrame, shingles: DataFrame, threshold: Fraction) -> DataFrame:
+    """The shingles, each as a ``meeting``, at which a member may find a similar one of another group in its circle.
 
     This is the prefix and position filter of Xiao et al. (2008), which loses no pair. Order a circle's shingles from
     rare to common. Two sets have no more in common than what either has left from their first common shingle on, which
     limits how large a partner that shingle can still ``reach``. Sets that only share a passage have used up their
-    allowance on their own shingles before they come to it, so they form no pair at all.
+    allowance on their own shingles before they come to it, so they meet nobody.
 
     The leader's shingles, which are most of every member's, are taken for the commonest without being counted.
     """
@@ -214,10 +218,26 @@ def _possible_links(members: DataFrame, shingles: DataFrame, threshold: Fraction
         F.count("*").alias("groups"),
     )
     hopeful = lookup_join(prefixes, materialize(contested.where("groups > 1")), key, "inner", spread="id")
-    hopeful = hopeful.where("reach >= least_size AND size <= longest_reach").withColumn("meeting", F.xxhash64(*key))
-    hopeful = materialize(hopeful)
-    side = F.struct("id", "label", "size", "reach")
-    asking = hopeful.where("label != largest_group").select("meeting", side.alias("a"))
-    pairs = balanced_join(asking, hopeful.select("meeting", side.alias("b")), "meeting", "a", "b")
-    possible = pairs.where("a.label != b.label AND a.size <= b.reach AND b.size <= a.reach")
-    return possible.selectExpr("a.id AS leader", "stack(2, a.id, a.size, b.id, b.size) AS (id, size)").distinct()
+    hopeful = hopeful.where("reach >= least_size AND size <= longest_reach")
+    meeting = "xxhash64(leader, shingle) AS meeting"
+    return hopeful.selectExpr("leader", meeting, "id", "label", "size", "reach", "label != largest_group AS asks")
+
+
+def _teams(hopeful: DataFrame, slice_sets: int) -> DataFrame:
+    """New circles, each of a team of members that ask, who meet all, and of everyone that one of them may link to.
+
+    A partner's set travels once per team, and not once per pair.
+    """
+    asking, team = hopeful.where("asks"), "xxhash64(leader, slice) AS team"
+    askers = asking.selectExpr("leader", "id", "size", "false AS meets_all").distinct()
+    teams = materialize(_sliced(askers, slice_sets).selectExpr("leader", "id", "size", team))
+    questions = asking.join(teams, ["leader", "id", "size"]).groupBy("meeting", "team").agg(
+        F.min("size").alias("least_size"),
+        F.max("reach").alias("longest_reach"),
+        F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_group"),
+    )
+    met = balanced_join(materialize(questions), hopeful, "meeting", "team", "id")
+    partners = met.where("NOT label <=> only_group AND reach >= least_size AND size <= longest_reach")
+    members = teams.selectExpr("team AS leader", "id", "size", "true AS asks")
+    everyone = members.union(partners.selectExpr("team", "id", "size", "false"))
+    return everyone.groupBy("leader", "id", "size").agg(F.max("asks").alias("meets_all"))

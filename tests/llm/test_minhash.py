@@ -111,14 +111,20 @@ def test_links_across_the_slices_of_a_crowded_circle_are_found(spark, as_if_larg
     assert_same_rows(jaccard_groups(frame(spark, docs), slice_sets=4), expected)
 
 
-def test_large_groups_are_verified_in_linear_work(spark, monkeypatch):
-    verified, verify = [], minhash._verified_links
+@pytest.fixture
+def verified(monkeypatch):
+    """The number of sets that each pass of verification is given."""
+    counts, verify = [], minhash._verified_links
 
     def counting(circles, **settings):
-        verified.append(circles.count())
+        counts.append(circles.count())
         return verify(circles, **settings)
 
     monkeypatch.setattr(minhash, "_verified_links", counting)
+    return counts
+
+
+def test_large_groups_are_verified_in_linear_work(spark, verified):
     near_copies = [f"{counted(0, 60)} copy{number}" for number in range(1000)]
     one_passage = [f"{counted(100, 160)} {counted(1000 + 6 * number, 1006 + 6 * number)}" for number in range(1000)]
     docs = frame(spark, numbered([*near_copies, *one_passage, *["the same words again"] * 1000]))
@@ -128,5 +134,13 @@ def test_large_groups_are_verified_in_linear_work(spark, monkeypatch):
     assert sum(verified) < 4 * 2000
 
 
+def test_sets_that_all_just_miss_each_other_meet_in_teams_and_not_in_pairs(spark, verified):
+    rng = random.Random(5)
+    changed = [rng.sample(range(2, 98, 3), 2) for _ in range(400)]
+    docs = numbered(" ".join(f"x{n}" if i in own else f"w{i}" for i in range(100)) for n, own in enumerate(changed))
+    assert_same_rows(jaccard_groups(frame(spark, docs), shingle_words=3, similarity=0.85), plain_groups(docs))
+    assert len(verified) == 2 and verified[1] < 400**2 / 10
+
+
 def test_an_empty_table_has_no_groups(spark, tmp_path):
     assert similar_documents(spark, write(tmp_path, documents=table([]))).count() == 0

@@ -11,7 +11,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from filingforge.jobs.compaction import SMALL_FILE_ROWS, clean_up, merge_small_files
-from filingforge.jobs.day_copy import day_table, publish_day_copy
 from filingforge.jobs.definitions import DEFAULT_CREDIT, name_tables
 from filingforge.jobs.documentation import catalog_table
 from filingforge.jobs.export import export_facts, export_table
@@ -49,12 +48,7 @@ SHOWN_ROWS = 50
 _PLANS = {"days": dates_to_fetch, "filings": docs_to_fetch}
 
 # The tables that jobs keep beside the standard ones and replace whole, so that their earlier loads pile up too.
-_OWN_TABLES = {
-    "catalog_columns": catalog_table,
-    "facts_by_filing": copy_table,
-    "facts_by_year": export_table,
-    "listings_by_day": day_table,
-}
+_OWN_TABLES = {"catalog_columns": catalog_table, "facts_by_filing": copy_table, "facts_by_year": export_table}
 
 
 def _names(options: argparse.Namespace) -> InputNames:
@@ -95,6 +89,8 @@ def _give_names(store: Store, options: argparse.Namespace) -> None:
 def _init(store: Store, options: argparse.Namespace) -> None:
     """Create a store, or replace its list of filing types."""
     store.table("doc_types").overwrite(read_doc_types(store.spark, options.doc_types))
+    if options.listings_by_day:
+        store.keep_listings_by_day()
     if options.import_from:
         import_tables(store, options.import_from, SOURCE_TABLES)
     store.create_missing()
@@ -170,13 +166,10 @@ def _export(store: Store, _: argparse.Namespace) -> DataFrame:
     return export_facts(store, *sources, read_filing_sizes(store.spark, store.root))
 
 
-def _arrange(store: Store, options: argparse.Namespace) -> None:
-    """Publish a copy of the facts in buckets by filing, or of the listings in folders by day."""
-    if options.what == "facts":
-        raw_facts = read_table(store.spark, store.root, "raw_financial_facts")
-        publish_fact_copy(store, raw_facts, read_filing_sizes(store.spark, store.root))
-    else:
-        publish_day_copy(store, read_table(store.spark, store.root, "raw_documents"))
+def _arrange(store: Store, _: argparse.Namespace) -> None:
+    """Publish a copy of the facts in buckets by filing."""
+    raw_facts = read_table(store.spark, store.root, "raw_financial_facts")
+    publish_fact_copy(store, raw_facts, read_filing_sizes(store.spark, store.root))
 
 
 def _lookup(store: Store, options: argparse.Namespace) -> DataFrame:
@@ -188,8 +181,8 @@ def _lookup(store: Store, options: argparse.Namespace) -> DataFrame:
 def _compact(store: Store, options: argparse.Namespace) -> None:
     """Merge a table's small files, and print the paths that neither it nor any published name needs any more."""
     table = _OWN_TABLES[options.table](store) if options.table in _OWN_TABLES else store.table(options.table)
-    if options.whole:
-        table.compact()
+    if options.whole and options.table in STORED_SCHEMAS:
+        table.overwrite(table.read())
     else:
         merge_small_files(table, options.small_file_rows)
     print(*clean_up(store, table), sep="\n")
@@ -265,6 +258,7 @@ def _parser() -> argparse.ArgumentParser:
     argument = command(_init)
     argument("doc_types", help="a CSV file with the header doc_type_code,doc_type_name")
     argument("--import-from", help="a folder with raw tables and ledgers as NAME.parquet")
+    argument("--listings-by-day", action="store_true", help="partition the listings; only for a new store")
     command(_plan, run, result)("what", choices=_PLANS)
     argument = command(_refresh, run, naming)
     argument("landing", help="the folder of downloads")
@@ -284,7 +278,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_publish, naming)
     command(_check, result)
     command(_export, result)
-    command(_arrange)("what", choices=["facts", "listings"])
+    command(_arrange)
     command(_lookup, result)("sec_codes", type=parse_type_list, help="securities codes, such as A0010,A0020")
     argument = command(_compact)
     argument("table", choices=[*STORED_SCHEMAS, *_OWN_TABLES])

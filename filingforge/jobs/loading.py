@@ -4,6 +4,7 @@ Data is committed first and its ledger afterwards, and loading the same files ag
 tables. A run that stops in between therefore repeats some work but never loses or doubles a row.
 """
 
+import dataclasses
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
@@ -14,15 +15,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from filingforge.functions.parsing import parsed_columns, rows_meant_to_parse
+from filingforge.plans.days import plan_days
 from filingforge.schemas import RAW_SCHEMAS
 from filingforge.session import run_together, shuffle_partitions, small_frame
-from filingforge.settings import USUAL_NAMES, InputNames
+from filingforge.settings import DEFAULT_RUN, USUAL_NAMES, InputNames, RunSettings
 from filingforge.sources.archives import read_archives
 from filingforge.sources.code_lists import read_snapshot
 from filingforge.sources.delivery import Delivery
-from filingforge.sources.filing_lists import listing_rows, read_filing_lists
+from filingforge.sources.filing_lists import listing_rows, on_days, read_filing_lists
 from filingforge.sources.landing import Landing, read_landing
-from filingforge.sources.tables import read_table, working_copy
+from filingforge.sources.tables import import_tables, read_table, working_copy
 from filingforge.store.layout import Store
 from filingforge.store.table import MAX_ROWS_PER_FILE
 
@@ -224,6 +226,19 @@ def replace_by_date(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("raw_documents")
 
 
+def refetched_listings(spark: SparkSession, folder: str, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
+    """The listings of the days that every run fetches again, after the landed lists have replaced those days.
+
+    The copy keeps a folder per day, so neither the load nor the reading opens the files of any other day.
+    """
+    store, replies = Store.scratch(spark), read_table(spark, folder, "list_replies")
+    store.keep_listings_by_day()
+    import_tables(store, folder, ["raw_documents"])
+    days = plan_days(store.read("fetch_progress"), dataclasses.replace(settings, max_days=0))
+    replace_rows(store, "raw_documents", read_filing_lists(on_days(replies, days), settings.names))
+    return on_days(store.read("raw_documents"), days).select(*RAW_SCHEMAS["raw_documents"].names)
+
+
 def date_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """A copy of the day ledger with every readable landed day recorded."""
     store, lists = _copy_and_read(spark, folder, "fetch_progress", "list_replies", read_filing_lists)

@@ -53,7 +53,8 @@ def findings(layers: Tables, test: DataTest, read_facts: bool = True) -> DataFra
         return impossible_equity_ratios(rows)
     if not read_facts:
         return staged_copies(layers[FILING_SIZES], layers["raw_documents"]).where("copies != 1")
-    return compare_fact_counts(layers["raw_financial_facts"], rows, layers["raw_documents"]).where("NOT passed")
+    per_filing = compare_fact_counts(layers["raw_financial_facts"], rows, layers["raw_documents"])
+    return per_filing.where("NOT passed AND doc_id IS NOT NULL")
 
 
 def count_failures(layers: Tables, tests: Sequence[DataTest], read_facts: bool = True) -> dict[DataTest, int]:

@@ -75,9 +75,11 @@ def latest_readable_fetches(pages: DataFrame) -> DataFrame:
 def on_days(rows: DataFrame, days: DataFrame, how: str = "left_semi") -> DataFrame:
     """The ``rows`` whose ``fetch_date`` is among ``days``, or with 'left_anti' those whose is not.
 
-    ``days`` has one row per calendar day at most, a few thousand in all, so it is always broadcast.
+    ``days`` has one row per calendar day at most, a few thousand in all, so it is always broadcast. If ``rows`` is
+    partitioned by day and ``days`` comes from a plan or a table, only the folders of those days are read.
     """
-    return rows.join(F.broadcast(days), "fetch_date", how)
+    # Spark prunes partitions by the other side of a join only if that side has a filter.
+    return rows.join(F.broadcast(days.where("fetch_date >= DATE '0001-01-01'")), "fetch_date", how)
 
 
 def listing_rows(replies: DataFrame, fetches: DataFrame, names: InputNames = USUAL_NAMES) -> DataFrame:

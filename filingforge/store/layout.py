@@ -39,6 +39,9 @@ _LAYOUTS = {
     "mart_business_results": {"key": ["doc_id"]},
 }
 
+# A store that has this file partitions its listings.
+_BY_DAY = "raw_documents/by_day"
+
 
 class Store:
     """A folder of tables: raw sources, ledgers, marts and what the streams keep."""
@@ -54,7 +57,18 @@ class Store:
 
     def table(self, name: str) -> Table:
         """One of the standard tables."""
-        return self.own_table(name, STORED_SCHEMAS[name], **_LAYOUTS.get(name, {}))
+        is_by_day = name == "raw_documents" and files.exists(self.spark, f"{self.root}/{_BY_DAY}")
+        partition_by = ["fetch_date"] if is_by_day else []
+        return self.own_table(name, STORED_SCHEMAS[name], partition_by=partition_by, **_LAYOUTS.get(name, {}))
+
+    def keep_listings_by_day(self) -> None:
+        """Give the listings a folder per day, so that work on a few days reads only those. Call it on a new store.
+
+        It pays once a day's listings fill a file. Below that, the many small files slow every build.
+        """
+        if self.table("raw_documents").exists():
+            raise ValueError(f"{self.root} already holds listings; import them into a new store")
+        files.create_marker(self.spark, f"{self.root}/{_BY_DAY}")
 
     def own_table(self, name: str, schema: StructType, **layout: Any) -> Table:
         """A table that one job keeps beside the standard ones; ``layout`` is passed on to ``Table``."""

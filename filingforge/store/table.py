@@ -18,7 +18,7 @@ A table has one writer at a time and any number of readers.
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +60,7 @@ class Table:
     Attributes:
         key: the non-null columns by which rows are replaced. Without one the table is replaced whole.
         spread: columns that vary among the rows of one key, if a key can have many.
-        partition_by: columns that get a folder per value, for a table that is replaced whole.
+        partition_by: columns that get a folder per value within each load.
         max_loads: after so many loads the table compacts itself, or if it is indexed merges its small loads.
             ``None`` leaves that to the operator.
         indexed: for a table too large to shuffle when read. Each load keeps an ``index`` of its keys and their rows,
@@ -126,16 +126,19 @@ class Table:
         head = f"WITH head AS (SELECT max(from_json(value, 'ARRAY<INT>')) AS loads FROM text.`{root}/{markers}`)"
 
         def current(part: str, number: str) -> str:
-            return f"SELECT * FROM parquet.`{root}/*/{part}` WHERE array_contains((SELECT loads FROM head), {number})"
+            everywhere = f"parquet.`{root}/*/{part}` WITH ('ignoreInvalidPartitionPaths' = 'true')"
+            return f"SELECT * FROM {everywhere} WHERE array_contains((SELECT loads FROM head), {number})"
 
         # Spark would fold a plain array_min into the other subquery, and could then not push it down to Parquet.
         oldest = "(SELECT min(number) FROM head LATERAL VIEW explode(loads) AS number)"
         rows = f"{current('rows', _LOAD)} AND {_LOAD} >= {oldest}"
-        query = f"{head} SELECT {', '.join(self.schema.names)} FROM ({rows}) r"
+        typed = {x: f"CAST({x} AS {self.schema[x].dataType.simpleString()}) AS {x}" for x in self.partition_by}
+        # An indexed table keeps its current keys within a broadcast, but Spark's estimate would count earlier ones too.
+        hint = "/*+ BROADCAST(k) */" if self.indexed and broadcast_limit(self.spark) >= 0 else ""
+        query = f"{head} SELECT {hint} {', '.join(typed.get(x, x) for x in self.schema.names)} FROM ({rows}) r"
+        self._write_blanks()
         if not self.key:
             return query
-        # Spark refuses a pattern that matches nothing, as that of the keys does until a load has replaced some.
-        empty_frame(self.spark, self._numbered_schema()).write.mode("ignore").parquet(f"{self.path}/blank/keys")
         keys = current("keys", "try_cast(split_part(_metadata.file_path, '/', -3) AS INT)")
         match = " AND ".join([f"k.{_LOAD} > r.{_LOAD}", *(f"k.{name} = r.{name}" for name in self.key)])
         return f"{query} ANTI JOIN ({keys}) k ON {match}"
@@ -151,7 +154,8 @@ class Table:
 
     def draft(self, rows: DataFrame) -> Load:
         """Write a replacement for the whole table where readers do not look. It counts once it is committed."""
-        return self._write("full", rows=self._conform(rows))
+        by_folder = rows.hint("rebalance", *self.partition_by) if self.key and self.partition_by else rows
+        return self._write("full", rows=self._conform(by_folder))
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Give each of ``keys`` its ``rows``, possibly none, and return those as written. They have no other keys.
@@ -226,7 +230,7 @@ class Table:
             nonlocal kind
             numbered = rows if is_plain or _LOAD in rows.columns else rows.withColumn(_LOAD, F.lit(load.number))
             writer = numbered.write.option("maxRecordsPerFile", 0 if load.kind == "merge" else MAX_ROWS_PER_FILE)
-            writer.partitionBy(*self.partition_by).parquet(self.folder(load, part))
+            writer.partitionBy(*self.partition_by if part == "rows" else ()).parquet(self.folder(load, part))
             if self.indexed and part == "rows" and "index" not in parts:
                 write("index", key_sizes(self.read_load(load), self.key))
             if self.indexed and (load.kind, part) == ("replace", "keys"):
@@ -235,6 +239,15 @@ class Table:
         run_together(self.spark, [partial(write, *part) for part in parts.items()])
         return load._replace(kind=kind)
 
+    def _write_blanks(self) -> None:
+        """SQL cannot read a pattern that matches no file, so the parts that may have none get one without rows."""
+        blank = empty_frame(self.spark, self._numbered_schema(self.schema))
+        if self.key:
+            blank.select(*self.key, _LOAD).write.parquet(f"{self.path}/blank/keys", "ignore")
+        if self.partition_by:
+            nulls = "/".join(f"{name}=__HIVE_DEFAULT_PARTITION__" for name in self.partition_by)
+            blank.drop(*self.partition_by).write.parquet(f"{self.path}/blank/rows/{nulls}", "ignore")
+
     def _add(self, load: Load) -> DataFrame:
         """Commit a load that changes some keys, and keep the number of loads and of replaced keys in bounds."""
         self.commit(load)
@@ -256,10 +269,8 @@ class Table:
         self, folders: list[str], schema: StructType, loads: list[Load], spread: Sequence[str] = ()
     ) -> DataFrame:
         """What ``folders`` hold, but for the keys that a later one of ``loads`` has replaced."""
-        if not folders:
-            return empty_frame(self.spark, schema)
         if not any(load.kind in _KEY_PARTS for load in loads[1:]):
-            return self.spark.read.schema(schema).parquet(*folders)
+            return self._scan(folders, schema)
         rows, is_later = self._numbered(folders, schema), F.col(_REPLACED_BY) > F.coalesce(_LOAD, F.lit(0))
         replaced = self._replaced(loads[1:])
         return lookup_join(rows, replaced, self.key, "left_anti", spread=spread, where=is_later).drop(_LOAD)
@@ -269,8 +280,14 @@ class Table:
 
     def _numbered(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
         """The keys in ``folders``, or the columns of ``schema``, with the number of their load."""
-        numbered = self._numbered_schema(schema)
-        return self.spark.read.schema(numbered).parquet(*folders) if folders else empty_frame(self.spark, numbered)
+        return self._scan(folders, self._numbered_schema(schema))
+
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, schema)
+        # One scan finds partitions below one folder only.
+        scans = [[folder] for folder in folders] if self.partition_by else [folders]
+        return reduce(DataFrame.unionByName, [self.spark.read.schema(schema).parquet(*some) for some in scans])
 
     def _replaced(self, loads: Sequence[Load]) -> DataFrame:
         """Each key that any of ``loads`` has replaced, with the last such load."""

@@ -29,7 +29,7 @@ STATEMENTS = {name: name for name in statement_names() if name in REPORTS} | {
 ALSO_ON_EMPTY_TABLES = [
     "mart_business_results", "export_facts_by_year", "grain_check", "parse_failures", "company_census",
     "dates_to_fetch", "facts_backfill_runs", "amendment_chain_roots", "holding_groups", "subsidiary_closure",
-    "industry_comparison", "stream_fetch_queue", "company_fact_lookup", "listings_to_refetch",
+    "industry_comparison", "stream_fetch_queue", "company_fact_lookup", "refetched_listings",
 ]
 CASES = [*product(["sample", "awkward"], STATEMENTS), *product(["empty"], ALSO_ON_EMPTY_TABLES)]
 

@@ -1,8 +1,7 @@
-"""The copies that are arranged by filing and by day. All filings and figures are made up for the tests."""
+"""The copy of the facts that is arranged by filing. All filings and figures are made up for the tests."""
 
 import re
 from collections import Counter
-from datetime import timedelta
 from pathlib import Path
 
 import duckdb
@@ -10,13 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from filingforge.cli import main
-from filingforge.jobs.day_copy import listings_of_days, publish_day_copy
 from filingforge.jobs.fact_copy import CopyLayout, facts_of_companies, open_fact_copy, publish_fact_copy, stage_copy
 from filingforge.models.facts import stage_facts
 from filingforge.operators.lookup import ROWS_PER_SLICE_SETTING
 from filingforge.sources.tables import SourceError, read_tables, working_copy
 from filingforge.store.layout import Store
-from tests.support.builders import DAY, fact, frame, listing, write_tables
+from tests.support.builders import fact, listing, write_tables
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plans import plan_of, scan_totals, shuffled_columns
 
@@ -83,19 +81,10 @@ def test_publishing_again_replaces_the_copy_for_every_application(spark, tmp_pat
         open_fact_copy(store)
     before = {table.tableName for table in spark.sql("SHOW TABLES LIKE 'facts_by_filing_*'").collect()}
     earlier = publish_fact_copy(store, store.read("raw_financial_facts").replace("1", "0"))
-    main(["arrange", store.root, "facts"])
+    main(["arrange", store.root])
     (name,) = {table.tableName for table in spark.sql("SHOW TABLES LIKE 'facts_by_filing_*'").collect()} - before
     spark.sql(f"DROP TABLE {name}")
 
     main(["lookup", store.root, "S,T", "--output", str(tmp_path / "found")])
     assert pq.read_table(tmp_path / "found")["value"].to_pylist() == ["1"]
     assert rows_of(earlier.facts.select("value")) == [("0",)]
-
-
-def test_a_join_to_some_days_reads_only_their_folders(spark, tmp_path):
-    store, days = Store(spark, tmp_path), [DAY - timedelta(back) for back in range(30)]
-    publish_day_copy(store, frame(spark, "raw_documents", [listing(str(day), fetch_date=day) for day in days * 2]))
-    wanted = [*days[:7], days[-1], DAY + timedelta(1)]
-    found = listings_of_days(store, frame(spark, "fetch_progress", [{"fetch_date": day} for day in wanted * 2]))
-    assert Counter(row.fetch_date for row in found.collect()) == dict.fromkeys(wanted[:-1], 2)
-    assert scan_totals(found, "doc_id") == {"numFiles": 8, "numOutputRows": 16}

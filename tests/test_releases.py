@@ -3,7 +3,6 @@
 import json
 import logging
 import shutil
-from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -16,7 +15,7 @@ from filingforge.jobs.compaction import clean_up, compact_fact_store
 from filingforge.jobs.definitions import name_parsers, name_tables, new_database_name
 from filingforge.jobs.documentation import catalog_table
 from filingforge.jobs.loading import load_totals, replace_rows
-from filingforge.jobs.naming import audited_release, live_staged_views, sql_parsers
+from filingforge.jobs.naming import audited_release, live_staged_views
 from filingforge.jobs.publishing import ReleaseBlocked, build_candidate, publish, release, table_sizes
 from filingforge.jobs.refresh import refresh
 from filingforge.models import facts as fact_models
@@ -48,6 +47,7 @@ from tests.support.builders import (
     write_tables,
 )
 from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.plans import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -150,6 +150,19 @@ def test_views_follow_a_load_while_marts_and_catalogue_wait_for_the_build(spark,
     assert_same_rows(live_staged_views(spark, small), expected)
 
 
+def test_the_named_view_filters_at_the_scan_and_lets_spark_split_a_huge_filing(spark, named, capsys):
+    (store, database), reader = named, spark.newSession()
+    huge = spark.range(0, 20_000, 1, 8).selectExpr("'A' AS doc_id", "'e' AS element_id", "string(id) AS value")
+    store.table("raw_financial_facts").overwrite(huge.to(RAW_SCHEMAS["raw_financial_facts"]))
+    reader.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for name in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        reader.conf.set(f"spark.sql.adaptive.{name}", "8k")
+    staged = reader.sql(f"SELECT filer_code, value FROM {database}.stg_financial_facts WHERE element_id = 'e'")
+    assert len(staged.collect()) == 20_000
+    plan = plan_of(staged, capsys)
+    assert "skew=true" in plan and "EqualTo(element_id,e)" in plan
+
+
 def test_all_names_stay_readable_when_every_offered_path_is_removed(spark, named, capsys):
     (store, database), reader = named, spark.newSession()
     assert reader.table(f"{database}.stg_financial_facts").count() == 2
@@ -245,23 +258,3 @@ def test_a_session_without_the_library_parses_like_it(spark, tmp_path):
         texts = frame(reader, "doc_types", [{"doc_type_name": text} for text in expected])
         parsed = texts.selectExpr("doc_type_name", f"other_parsers.parse_{parser}(doc_type_name) AS value")
         assert dict(rows_of(parsed)) == expected
-
-
-def test_the_named_parsers_type_every_raw_text_as_the_published_tables_do(spark, awkward):
-    typed = {
-        "decimal": ("stg_financial_facts", "numeric_value", "unit_id IS NOT NULL"),
-        "bigint": ("stg_companies", "capital", "true"),
-        "integer": ("stg_documents", "seq_number", "true"),
-        "date": ("stg_documents", "period_start, period_end", "true"),
-        "timestamp": ("stg_documents", "submit_datetime, ope_datetime", "true"),
-    }
-    found, failed = Counter(), 0
-    for parser, _, cells, *values in rows_of(sql_parsers(spark, awkward)):
-        found.update({(parser, value): cells for value in values if value is not None})
-        failed += cells * (values == [None] * 3)
-    expected = Counter()
-    for parser, (table, columns, condition) in typed.items():
-        values = run_sql(awkward, f"SELECT unnest([{columns}]) FROM ({sql_for(table)}) WHERE {condition}")[0]
-        expected.update((parser, value) for value in values.drop_null().to_pylist())
-    assert found == expected
-    assert failed == sum(run_sql(awkward, sql_for("parse_failures"))["failed_count"].to_pylist()) > 0

@@ -1,3 +1,4 @@
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,11 +9,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from filingforge.plans.days import plan_days
 from filingforge.schemas import BIGINT, schema_of
 from filingforge.session import scratch_folder, shared_folder
+from filingforge.settings import RunSettings
+from filingforge.sources.filing_lists import on_days
 from filingforge.sources.tables import SourceError, read_doc_types, read_table, working_copy
 from filingforge.store import files
+from filingforge.store.layout import Store
 from filingforge.store.table import Table
+from tests.support import builders
 from tests.support.builders import arrow_table
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plans import plan_of, scan_totals, shuffled_columns
@@ -125,6 +131,29 @@ def test_the_files_of_an_indexed_table_stay_few_and_its_first_load_untouched(spa
     assert_same_rows(table.read(), held.items())
 
 
+def test_listings_kept_by_day_are_read_only_for_the_days_of_a_join(spark, tmp_path):
+    def listed(doc_id, days):
+        return builders.frame(spark, "raw_documents", [builders.listing(doc_id, fetch_date=day) for day in days])
+
+    store, days = Store(spark, tmp_path), [builders.DAY - timedelta(back) for back in range(30)]
+    store.keep_listings_by_day()
+    store.create_missing()
+    table = Store(spark, tmp_path).table("raw_documents")
+    query = table.as_query()
+    assert spark.sql(query).schema == table.schema
+    table.overwrite(listed("old", days * 2).repartition(3))
+    table.replace(listed("", days[:2]), listed("new", days[:1]))
+    table.replace(listed("", days[2:3]), listed("", []))
+
+    recent = plan_days(store.read("fetch_progress"), RunSettings(run_date=days[0], max_days=7))
+    for rows in (table.read(), spark.sql(query)):
+        found = on_days(rows, recent).select("doc_id", "fetch_date")
+        assert_same_rows(found.collect(), [("new", days[0]), *[("old", day) for day in days[3:7] * 2]])
+        assert scan_totals(found, "doc_id")["numFiles"] == 7 + 1
+    with pytest.raises(ValueError, match="already holds"):
+        store.keep_listings_by_day()
+
+
 def test_a_failed_write_changes_nothing(spark, tmp_path):
     table = new_table(spark, tmp_path, [("a", 1), ("b", 2)])
     failing = frame(spark, [("a", 5)]).withColumn("value", F.raise_error("disk full").cast("bigint"))

@@ -23,16 +23,16 @@ def run_with_crash(monkeypatch):
     """Run a job that dies right after its second commit to a table, then start it again."""
 
     def run(start, table_name):
-        commit, commits = files.create_marker, []
+        commit, commits = files.write_text, []
 
-        def commit_and_crash(spark, path):
-            commit(spark, path)
+        def commit_and_crash(spark, path, text):
+            commit(spark, path, text)
             commits.extend([path] if Path(path).parent.name == table_name else [])
             if commits[1:] == [path]:
                 raise OSError("simulated power cut")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-            patch.setattr(files, "create_marker", commit_and_crash)
+            patch.setattr(files, "write_text", commit_and_crash)
             start().awaitTermination()
         start().awaitTermination()
 

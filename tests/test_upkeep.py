@@ -10,8 +10,9 @@ import pytest
 
 from filingforge.cli import main
 from filingforge.jobs.backfill import batched_facts_backfill
-from filingforge.jobs.naming import DEFAULT_CREDIT, publish_named_tables
-from filingforge.models.facts import stg_financial_facts
+from filingforge.jobs.definitions import DEFAULT_CREDIT
+from filingforge.jobs.naming import publish_named_tables
+from filingforge.models.layers import compute_model, read_sources
 from filingforge.quality.names import landing_name_drift
 from filingforge.sources.tables import working_copy
 from filingforge.store.layout import Store
@@ -110,6 +111,7 @@ def test_found_names_are_set_beside_the_expected_ones(spark, tmp_path, caplog):
 
 
 def test_a_new_session_finds_all_layers_by_name(spark, awkward):
+    before = {database.name for database in spark.catalog.listDatabases()}
     found = {row["table_name"]: row for row in records_of(publish_named_tables(spark, awkward))}
     assert len(found) == 13
     for name, row in found.items():
@@ -120,8 +122,9 @@ def test_a_new_session_finds_all_layers_by_name(spark, awkward):
     for name in ("documents", "companies", "funds", "financial_facts"):
         count = len(read_records(awkward, f"raw_{name}"))
         assert found[f"raw_{name}"]["row_count"] == found[f"stg_{name}"]["row_count"] == count
-    database = spark.catalog.listDatabases("filings_*")[-1].name
-    assert_same_rows(spark.table(f"{database}.stg_financial_facts"), stg_financial_facts(spark, awkward))
+    (database,) = {database.name for database in spark.catalog.listDatabases()} - before
+    for name in ("stg_documents", "stg_companies", "stg_funds", "stg_financial_facts"):
+        assert_same_rows(spark.table(f"{database}.{name}"), compute_model(name, read_sources(spark, awkward)))
 
 
 @pytest.fixture(scope="module")

@@ -163,29 +163,30 @@ def _end_of_opaque(html: str, tag: str, start: int, closes_itself: bool) -> int:
 
 
 def _end_of_embedded(
-    html: str, tag: str, start: int, closes_itself: bool, open_tags: Counter, ends_at_blocks: bool
+    html: str, tag: str, start: int, closes_itself: bool, open_tags: Counter, ends_at_once: bool
 ) -> tuple[int, int]:
     """Where the page goes on after the element whose content begins at ``start``, and how far that was searched for.
 
-    If its end tag does not come before its parent's, the page goes on with the first block that began within it. Text
-    that was searched once is not searched past a block again, which ``ends_at_blocks`` tells.
+    If its end tag does not come before its parent's, the page goes on with the first block, or end of an outer
+    element, within it. Text that was searched once is not searched past those again, which ``ends_at_once`` tells.
     """
-    inner, first_block, stop = Counter({tag: 1}), None, len(html)
+    inner, way_out, stop = Counter({tag: 1}), None, len(html)
     for markup in _MARKUP.finditer(html, start):
         is_end, name = markup[1], (markup[2] or "").lower()
-        is_block = name in TEXT_TAGS or name in _LAYOUT_TAGS
+        leads_out = not inner[name] if is_end else name in TEXT_TAGS or name in _LAYOUT_TAGS
         is_successor = name == tag and not is_end and (closes_itself or tag not in _NESTING_TAGS)
-        if is_successor or (is_block and ends_at_blocks) or (is_end and not inner[name] and open_tags[name]):
+        if is_successor or (leads_out and ends_at_once) or (is_end and leads_out and open_tags[name]):
             stop = markup.start()
             break
+        if leads_out and way_out is None:
+            way_out = markup.start()
         if is_end:
             inner[name] -= bool(inner[name])
             if not inner[tag]:
                 return markup.end(), start
         elif name:
             inner[name] += name != tag or not markup[3].endswith("/")
-            first_block = markup.start() if is_block and first_block is None else first_block
-    return start if closes_itself else first_block or stop, stop
+    return start if closes_itself else way_out or stop, stop
 
 
 def _names(attributes: str) -> tuple[str, str, str]:

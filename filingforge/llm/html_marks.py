@@ -93,7 +93,15 @@ def read_marks(elements: list[Element], blocks: list[Block]) -> Marks:
             doubts[element] = {f"<{element.tag}>": 0.0}
         else:
             doubts[element] = {name: _weight(role) for name, role in roles.items()}
-    return Marks(elements, doubts, in_article)
+
+    # Page builders give one name, such as 'widget', to the box of the title and to those of all paragraphs.
+    covered = Counter()
+    for element, own in doubts.items():
+        covered.update(dict.fromkeys(own, 0 if element in titled else lengths[element]))
+    of_titles = {name for element in titled for name, weight in doubts.get(element, {}).items() if weight > FOREIGN}
+    generic = {name for name in of_titles if covered[name] > lengths[body] / 2}
+    telling = {element: {name: own[name] for name in own.keys() - generic} for element, own in doubts.items()}
+    return Marks(elements, telling, in_article)
 
 
 def _roles(names: Iterable[str]) -> dict[str, list[str]]:

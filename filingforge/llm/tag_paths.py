@@ -16,7 +16,7 @@ Everything is local to a page, so it runs in the scan's tasks and nothing is shu
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from filingforge.llm.frames import valid_text
 from filingforge.llm.html_blocks import HEADINGS, TEXT_TAGS, Block, Element, split_blocks
-from filingforge.llm.html_marks import HINTED, Marks, read_marks
+from filingforge.llm.html_marks import HINTED, NAMED, Marks, read_marks
 
 PUNCTUATION = ".,;:!?。、！？"
 
@@ -35,8 +35,9 @@ SIGN_WEIGHT = 2.0
 # A path under a doubtful name needs this score, that of a few words, to count even where nothing competes with it.
 LEAST_DOUBTED_SCORE = 5.0
 
-# Within an article, such a path needs this share of the best path's length per block, after weighting.
-DOUBTED_PART_SHARE = 0.05
+# Within an article, such a path needs this share of the best path's length per block, after weighting. Under a mere
+# hint it is measured against a paragraph of this length at most.
+DOUBTED_PART_SHARE, _PARAGRAPH_LENGTH = 0.05, 120
 
 # What the last parts of an article need, as a multiple of the threshold, if the markup does not tell where it ends.
 PART_THRESHOLD = 0.5
@@ -223,11 +224,13 @@ def _scores(page: _Page) -> dict[_Path, float]:
         if follows:
             after_title.add(path.frame)
         follows = path.tag == "h1" or (follows and path.weight < 1)
-    scores = {}
+    scores, begun = {}, {path.frame for path in page.paths[: _end_of_articles(page)]}
     for frame, sums in page.by_frame.items():
-        score = sums.fused_ratios() * frame.weight * SIGN_WEIGHT ** (frame.in_article + (frame in after_title))
+        signs = frame.in_article + (frame in after_title)
+        weight = HINTED**2 if frame.weight == HINTED and not signs else frame.weight
+        score = sums.fused_ratios() * weight * SIGN_WEIGHT**signs
         if frame.weight == 1 or score >= LEAST_DOUBTED_SCORE:
-            scores[frame] = score
+            scores[frame] = score if frame in begun else score * NAMED
     with_text = {x: score for x, score in scores.items() if page.by_frame[x].blocks > page.by_frame[x].headings}
     if scores := with_text or scores:
         highest = max(scores.values())
@@ -235,6 +238,16 @@ def _scores(page: _Page) -> dict[_Path, float]:
     return scores
 
 
+def _end_of_articles(page: _Page) -> int | None:
+    """Where the last article element with a title and a sentence ends. What follows is most likely its comments."""
+    titles = [0, *accumulate(path.tag == "h1" for path in page.paths)]
+    is_prose = (path.weight == 1 and path.tag not in HEADINGS for path in page.paths)
+    sentences = [0, *accumulate(fits and block.ends_sentence for fits, block in zip(is_prose, page.blocks))]
+    spans = (span for element, span in page.spans.items() if element.tag == "article")
+    ends = (span.stop for span in spans if all(seen[span.stop] > seen[span.start] for seen in (titles, sentences)))
+    return max(ends, default=None)
+
+
 def _ancestry(element: Element | None) -> Iterator[Element]:
     while element:
         yield element
@@ -244,12 +257,15 @@ def _ancestry(element: Element | None) -> Iterator[Element]:
 def _find_root(page: _Page, core: list[int], weights: dict[Element, float]) -> _Root:
     """The article element around the ``core`` blocks, or else the least element that holds them and their title."""
     blocks, spans = page.blocks, page.spans
-    titles = (n for n in range(core[0], -1, -1) if page.paths[n].tag == "h1" and weights[blocks[n].element] >= HINTED)
-    title = next(titles, None)
+    titles = [n for n in range(core[0] + 1) if page.paths[n].tag == "h1" and weights[blocks[n].element] >= HINTED]
+    title = max(titles, default=None)
     holders = [x for x in _ancestry(blocks[core[0]].element) if core[-1] in spans[x]]
     holders = [x for x in holders if x.tag not in TEXT_TAGS or x.tag == "td"]
     if articles := [element for element in holders if element.tag == "article"]:
-        return _Root(articles[0], title, True)
+        start = spans[articles[0]].start
+        # A title that a menu parts from an article with a heading of its own is the site's.
+        is_parted = titles and page.paths[start].tag in HEADINGS and any(map(page.is_linked, range(title, start)))
+        return _Root(articles[0], None if is_parted else next((n for n in titles if n >= start), title), True)
     root = next((element for element in holders if title is not None and title in spans[element]), holders[-1])
     return _Root(root, title, root is holders[0] and root.parent is not None)
 
@@ -280,6 +296,7 @@ def _selected(page: _Page, scores: dict[_Path, float], threshold: float) -> list
     span, is_inner = page.spans[root.element], root.element.parent is not None
     inside = [index for index in prose if index in span and index >= (root.title or 0)]
     nesting, usual, nothing = _nesting(page, inside), page.by_frame[best], _Sums()
+    least_for_parts = PART_THRESHOLD * threshold * usual.fused_ratios()
     headed = {
         path.frame
         for (_, heading), (block, path) in pairwise(zip(blocks, paths))
@@ -289,8 +306,8 @@ def _selected(page: _Page, scores: dict[_Path, float], threshold: float) -> list
     def is_credible(frame: _Path, weight: float) -> bool:
         if weight == 1 or (weight >= HINTED and frame.tag == "section" and frame in headed):
             return True
-        own = page.by_frame.get(frame, nothing)
-        return weight * own.length_per_block() >= DOUBTED_PART_SHARE * usual.length_per_block()
+        measure = min(usual.length_per_block(), _PARAGRAPH_LENGTH) if weight >= HINTED else usual.length_per_block()
+        return weight * page.by_frame.get(frame, nothing).length_per_block() >= DOUBTED_PART_SHARE * measure
 
     def belongs(index: int, next_is_kept: bool) -> bool:
         block, tag, frame = blocks[index], paths[index].tag, paths[index].frame
@@ -302,7 +319,7 @@ def _selected(page: _Page, scores: dict[_Path, float], threshold: float) -> list
         if not is_credible(frame, weight):
             return False
         if page.is_linked(index):
-            is_last_part = root.is_tight and frame in chosen and index > inside[-1]
+            is_last_part = root.is_tight and index > inside[-1] and nesting[block.element] <= 1
             return not page.is_bare(index) and (is_enclosed or is_last_part)
         if frame in chosen:
             return True
@@ -312,8 +329,10 @@ def _selected(page: _Page, scores: dict[_Path, float], threshold: float) -> list
             return is_inner and (block.ends_sentence or (root.is_tight and tag != "p"))
         if is_enclosed or not is_inner or nesting[block.element] > 1:
             return is_enclosed
-        is_substantial = page.by_frame[frame].fused_ratios() >= PART_THRESHOLD * threshold * usual.fused_ratios()
-        return root.is_tight or is_substantial or (frame.tag == best.tag == "section" and frame in headed)
+        is_substantial = page.by_frame.get(frame, nothing).fused_ratios() >= least_for_parts
+        is_last_word = frame.in_article and block.ends_sentence and not nesting[block.element]
+        is_section = frame.tag == best.tag == "section" and frame in headed
+        return root.is_tight or is_substantial or is_last_word or is_section
 
     kept, next_is_kept = [], False
     for index in reversed(range(span.start if root.title is None else max(span.start, root.title + 1), span.stop)):

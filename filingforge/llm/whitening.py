@@ -96,6 +96,9 @@ def fit_whitening(rows: DataFrame, vector: Column | str = "embedding", component
     Repeated rows count each time, so pass distinct vectors to keep copies from pulling the fit their way. Directions
     without variance cannot be scaled and are left out: n vectors give n - 1 components at most, and an empty table
     none. Components of equal variance are some orthonormal basis of their subspace. Other columns are ignored.
+
+    Raises:
+        ValueError: for more than ``MAX_DIMENSIONS``, or a variance beyond the range of a double.
     """
     centre, covariance = moments(rows, vector)
     total = float(covariance.trace())

@@ -1,81 +1,83 @@
-"""Write the column catalogue of the published tables."""
+"""The column catalogue of the published tables."""
 
-from functools import reduce
+from collections.abc import Mapping
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from filingforge.catalog import FACT_FILING_COLUMNS, PUBLISHED
 from filingforge.models.facts import attach_filings, with_numbers
 from filingforge.models.layers import FILING_SIZES, MODEL_SOURCES, Tables, compute_model
 from filingforge.schemas import BIGINT, INT, TEXT, schema_of
+from filingforge.session import run_together, small_frame
 from filingforge.sources.tables import read_table
 from filingforge.store.layout import MARTS, Store
 from filingforge.store.table import Table
 
-_DOCUMENTATION = schema_of(["table_name", "column_name"], ordinal=INT, data_type=TEXT, title=TEXT, description=TEXT)
-CATALOG_SCHEMA = StructType([*_DOCUMENTATION, *schema_of(row_count=BIGINT, filled_count=BIGINT)])
+CATALOG_SCHEMA = schema_of(
+    ["table_name", "column_name"],
+    ordinal=INT,
+    data_type=TEXT,
+    title=TEXT,
+    description=TEXT,
+    row_count=BIGINT,
+    filled_count=BIGINT,
+)
 
+# A table's ``row_count``, and under each column's name the rows in which it is filled.
+Totals = Mapping[str, int]
 
-def column_documentation(spark: SparkSession) -> DataFrame:
-    """What the published schemas say of each column."""
-    rows = [
-        (name, field.name, ordinal, field.dataType.simpleString(), *map(field.metadata.get, ["title", "description"]))
-        for name, table in PUBLISHED.items()
-        for ordinal, field in enumerate(table.schema, 1)
-    ]
-    return spark.createDataFrame(pa.table(list(zip(*rows)), _DOCUMENTATION.names), _DOCUMENTATION)
 
+def catalog_table(store: Store) -> Table:
+    """The written catalogue, which every build renews together with the marts."""
+    return store.own_table("catalog_columns", CATALOG_SCHEMA)
 
-def _per_column(table_name: str, totals: DataFrame) -> DataFrame:
-    """Turn one row with ``row_count`` and a count under each column's name into one row per column."""
-    counts = totals.unpivot("row_count", None, "column_name", "filled_count")
-    return counts.withColumn("table_name", F.lit(table_name))
 
+def mart_totals(name: str) -> list[Column]:
+    """The aggregates that give a mart's ``Totals``. A build observes them while it writes the mart."""
+    return [F.expr("count(*) AS row_count"), *(F.expr(f"count({x}) AS {x}") for x in PUBLISHED[name].schema.names)]
 
-def _mart_totals(mart: DataFrame) -> DataFrame:
-    return mart.selectExpr("count(*) AS row_count", *[f"count({name}) AS {name}" for name in mart.columns])
 
+def count_staged_facts(sources: Tables, read_facts: bool = True) -> Totals:
+    """The ``Totals`` of the staged facts. They are counted per filing before the view's join, so none is shuffled.
 
-def _fact_totals(tables: Tables, read_facts: bool) -> DataFrame:
-    """The same for the staged facts. They are counted per filing before the view's join, so that none is shuffled."""
-    own = [name for name in PUBLISHED["stg_financial_facts"].schema.names if name not in FACT_FILING_COLUMNS]
+    Without ``read_facts`` they come from the store's index, and lack the columns that do not come from the filing.
+    """
     if read_facts:
-        filled = [F.count(name).alias(f"filled_{name}") for name in own]
-        facts = with_numbers(tables["raw_financial_facts"])
-        per_filing = facts.groupBy("doc_id").agg(F.count("*").alias("row_count"), *filled)
+        own = [name for name in PUBLISHED["stg_financial_facts"].schema.names if name not in FACT_FILING_COLUMNS]
+        counts = ["count(*) AS row_count", *(f"count({name}) AS filled_{name}" for name in own)]
+        per_filing = with_numbers(sources["raw_financial_facts"]).groupBy("doc_id").agg(*map(F.expr, counts))
     else:
-        per_filing = tables[FILING_SIZES]
-    return attach_filings(per_filing, tables["raw_documents"]).selectExpr(
-        "coalesce(sum(row_count), 0) AS row_count",
-        *[f"coalesce(sum(filled_{name}), 0) AS {name}" if read_facts else f"bigint(NULL) AS {name}" for name in own],
-        *[f"coalesce(sum(row_count) FILTER (WHERE {name} IS NOT NULL), 0) AS {name}" for name in FACT_FILING_COLUMNS],
+        own, per_filing = [], sources[FILING_SIZES]
+    totals = attach_filings(per_filing, sources["raw_documents"]).selectExpr(
+        "sum(row_count) AS row_count",
+        *[f"sum(filled_{name}) AS {name}" for name in own],
+        *[f"sum(row_count) FILTER (WHERE {name} IS NOT NULL) AS {name}" for name in FACT_FILING_COLUMNS],
     )
+    return {name: count or 0 for name, count in totals.first().asDict().items()}
 
 
-def catalog_table(store: Store) -> Table:
-    """The written catalogue, which every build renews together with the marts."""
-    return store.own_table("catalog_columns", CATALOG_SCHEMA)
-
-
-def catalog_rows(tables: Tables, read_facts: bool = True) -> DataFrame:
-    """Each published column with its documentation and how often it is filled.
-
-    ``tables`` holds the marts and their sources. Without ``read_facts`` the staged facts are counted on the store's
-    index, and ``filled_count`` is null for the columns that do not come from the filing.
-    """
-    totals = {name: _mart_totals(tables[name]) for name in MARTS}
-    totals["stg_financial_facts"] = _fact_totals(tables, read_facts)
-    counts = reduce(DataFrame.unionByName, [_per_column(name, row) for name, row in totals.items()])
-    return counts.join(column_documentation(counts.sparkSession), ["table_name", "column_name"]).coalesce(1)
+def catalog_rows(spark: SparkSession, totals: Mapping[str, Totals]) -> DataFrame:
+    """Each published column with what its schema says of it and how often it is filled, null if that is not known."""
+    rows = []
+    for name, table in PUBLISHED.items():
+        for ordinal, field in enumerate(table.schema, 1):
+            texts = field.dataType.simpleString(), field.metadata["title"], field.metadata.get("description")
+            rows.append((name, field.name, ordinal, *texts, totals[name]["row_count"], totals[name].get(field.name)))
+    return small_frame(spark, rows, CATALOG_SCHEMA.toDDL()).coalesce(1)
 
 
 def catalog_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Document every column of the published tables, with its position, type, title and filled rows."""
     sources = {name: read_table(spark, folder, name) for name in MODEL_SOURCES}
-    marts = {name: compute_model(name, sources).to(PUBLISHED[name].schema) for name in MARTS}
+
+    def count(name: str) -> Totals:
+        if name not in MARTS:
+            return count_staged_facts(sources)
+        return compute_model(name, sources).to(PUBLISHED[name].schema).select(*mart_totals(name)).first().asDict()
+
+    totals = run_together(spark, [partial(count, name) for name in PUBLISHED])
     table = catalog_table(Store.scratch(spark))
-    table.overwrite(catalog_rows(sources | marts))
+    table.overwrite(catalog_rows(spark, dict(zip(PUBLISHED, totals))))
     return table.read()

@@ -10,12 +10,12 @@ from collections.abc import Collection, Iterable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from filingforge.catalog import PUBLISHED
 from filingforge.jobs.definitions import renew_names
-from filingforge.jobs.documentation import catalog_rows, catalog_table
+from filingforge.jobs.documentation import catalog_rows, catalog_table, count_staged_facts, mart_totals
 from filingforge.models.facts import attach_filings
 from filingforge.models.layers import MODELS, Tables, compute_model, read_sources
 from filingforge.models.results import ALL_METRICS, RESULT_KEY, with_filing_keys
@@ -58,23 +58,33 @@ def build_candidate(
         figures: key figures that are already current, so that they only take their filings' keys anew. No stored fact
             is read then, unless their grain is among the tests, and the catalogue leaves their cells uncounted.
     """
-    read_facts = figures is None
+    spark, read_facts = store.spark, figures is None
+    layers, drafts, totals, failures = dict(sources), [], {}, {}
 
-    def draft_mart(name: str) -> tuple[Table, Load]:
+    def audit(name: str) -> None:
+        failures.update(count_failures(layers, [test for test in tests if test.table_name == name], read_facts))
+
+    def build_mart(name: str) -> None:
         if name == "mart_business_results" and not read_facts:
             rows = with_filing_keys(figures.select(*RESULT_KEY, *ALL_METRICS), sources["raw_documents"])
         else:
             rows = compute_model(name, sources)
-        return store.table(name), store.table(name).draft(rows)
-
-    def draft_catalog() -> tuple[Table, Load]:
-        return catalog_table(store), catalog_table(store).draft(catalog_rows(layers, read_facts))
-
-    jobs = [partial(_staged_views, sources), *(partial(draft_mart, name) for name in MARTS)]
-    views, *drafts = run_together(store.spark, jobs)
-    layers = {**sources, **views, **{name: table.read_load(load) for name, (table, load) in zip(MARTS, drafts)}}
-    catalog, failures = run_together(store.spark, [draft_catalog, partial(count_failures, layers, tests, read_facts)])
-    return Candidate([*drafts, catalog], layers, failures)
+        table, counted = store.table(name), Observation()
+        load = table.draft(rows.observe(counted, *mart_totals(name)))
+        drafts.append((table, load))
+        layers[name], totals[name] = table.read_load(load), counted.get
+        audit(name)
+
+    def build_views() -> None:
+        layers.update(_staged_views(sources))
+        audit("stg_financial_facts")
+
+    def count_facts() -> None:
+        totals["stg_financial_facts"] = count_staged_facts(sources, read_facts)
+
+    run_together(spark, [*(partial(build_mart, name) for name in reversed(MARTS)), count_facts, build_views])
+    catalog = catalog_table(store)
+    return Candidate([*drafts, (catalog, catalog.draft(catalog_rows(spark, totals)))], layers, failures)
 
 
 def release(store: Store, candidate: Candidate, blocking: Collection[DataTest]) -> None:

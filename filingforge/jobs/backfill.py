@@ -35,9 +35,10 @@ def archive_commits(
     """
     ledger = store.read("financial_fetch_progress")
     planned = plan_filings(listings, ledger, settings).select("doc_id")
-    landed = materialize(planned.join(archives, "doc_id", "left_semi"))
-    if not start_small and landed.count() <= settings.filings_per_commit:
-        yield read_archives(archives, landed)
+    landed = planned.join(archives, "doc_id", "left_semi")
+    is_capped = settings.max_filings is not None and settings.max_filings <= settings.filings_per_commit
+    if not start_small and (is_capped or landed.count() <= settings.filings_per_commit):
+        yield read_archives(archives, planned)
         return
 
     queue = number_queue(pending_filings(listings, ledger, settings.filing_types))

@@ -1,10 +1,10 @@
 """Read the financial archives: one ZIP of tab-separated UTF-16 tables per filing."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from filingforge.operators.groups import greatest_per
-from filingforge.operators.lookup import lookup_join
+from filingforge.operators.lookup import fits_broadcast, lookup_join
 from filingforge.schemas import FACT_CELLS, RAW_SCHEMAS
 from filingforge.session import materialize
 from filingforge.sources.delivery import Delivery, unreadable_files
@@ -16,6 +16,9 @@ FACT_TABLES = ZipLayout(
 
 ZIP_SIGNATURE = b"PK"
 
+# However many tasks have decoded a delivery, it is written in large files, or in a few if it is small.
+FEWEST_RECORDS_PER_FILE, MOST_RECORDS_PER_FILE, _FEW_FILES = 10_000, 2_000_000, 8
+
 
 def form_code(path: str) -> Column:
     """The form that a table was made from: its file name up to the first underscore."""
@@ -38,7 +41,9 @@ def inspect_archives(archives: DataFrame) -> DataFrame:
 def unpack_archives(archives: DataFrame, columns: tuple[str, ...] = FACT_CELLS) -> Unpacked:
     """Decode every download once, keeping as many of each record's cells as ``columns`` names."""
     zips = archives.select("archive_id", "doc_id", "fetched_at", F.when(_is_zip(), F.col("content")).alias("content"))
-    return unpack_zips(zips, FACT_TABLES._replace(columns=columns))
+    # By its compressed size a small load would get one task, so it takes the idle cores instead.
+    tasks = archives.sparkSession.sparkContext.defaultParallelism if fits_broadcast(archives) else None
+    return unpack_zips(zips, FACT_TABLES._replace(columns=columns), tasks)
 
 
 def latest_readable_archives(inspected: DataFrame) -> DataFrame:
@@ -55,11 +60,15 @@ def latest_readable_archives(inspected: DataFrame) -> DataFrame:
 
 def deliver_latest(archives: Unpacked) -> Delivery:
     """The facts of each filing's latest readable archive. No row of one that breaks half way is among them."""
-    chosen = materialize(latest_readable_archives(archives.verdicts))
+    total = Observation()
+    chosen = materialize(latest_readable_archives(archives.verdicts).observe(total, F.sum("row_count").alias("rows")))
+    count = total.get["rows"] or 0
+    file_count = max(min(count // FEWEST_RECORDS_PER_FILE, _FEW_FILES), count // MOST_RECORDS_PER_FILE + 1)
     ids = chosen.select("archive_id")
     records = lookup_join(archives.records, ids, "archive_id", "left_semi", spread="row_seq", sizes=chosen)
     rows = records.withColumn("csv_type", form_code("member")).select(*RAW_SCHEMAS["raw_financial_facts"].names)
-    return Delivery(rows, chosen, unreadable_files(archives.verdicts, "fact_archives", "archive_id", "doc_id"))
+    rejected = unreadable_files(archives.verdicts, "fact_archives", "archive_id", "doc_id")
+    return Delivery(rows.coalesce(file_count), chosen, rejected)
 
 
 def read_archives(archives: DataFrame, filings: DataFrame | None = None) -> Delivery:

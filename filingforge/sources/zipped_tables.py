@@ -143,8 +143,11 @@ def decode(files: pa.RecordBatch, pieces: Iterable[Piece], layout: ZipLayout) ->
     return _batches(files, (run for piece in pieces for run in runs(piece)), DECODED)
 
 
-def unpack_zips(files: DataFrame, layout: ZipLayout) -> Unpacked:
-    """Decode the ``content`` of each file, whose other columns must tell it from the rest. Null has no records."""
+def unpack_zips(files: DataFrame, layout: ZipLayout, tasks: int | None = None) -> Unpacked:
+    """Decode the ``content`` of each file, whose other columns must tell it from the rest. Null has no records.
+
+    The tables are dealt out to so many ``tasks``, or else by their compressed size.
+    """
     own = files.drop("content").schema
     own_names = own.names
 
@@ -163,7 +166,8 @@ def unpack_zips(files: DataFrame, layout: ZipLayout) -> Unpacked:
             yield from decode(batch.select(own_names), map(piece, range(len(batch))), layout)
 
     pieces = files.mapInArrow(cut, StructType([*own, *from_arrow_schema(_CUT)]))
-    dealt = pieces.hint("rebalance", *own_names, "member")
+    table = [*own_names, "member"]
+    dealt = pieces.repartition(tasks, *table) if tasks else pieces.hint("rebalance", *table)
     return sort_out(dealt.mapInArrow(decode_pieces, StructType([*own, *from_arrow_schema(DECODED)])), layout)
 
 

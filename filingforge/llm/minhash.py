@@ -72,14 +72,16 @@ def jaccard_groups(
         wanted = materialize(sets.join(circles, "id", "left_semi").select("id", *_IDENTITY))
         candidates = _sieved(texts, wanted, "text_hash").join(wanted, _IDENTITY).dropDuplicates(["id"])
         shingles = materialize(candidates.select("id", shingle_set("text", shingle_words).alias("shingles")))
-        verify = partial(_verified_links, shingles=shingles, threshold=threshold, slice_sets=slice_sets)
+        verify = partial(_verified_links, threshold=threshold, slice_sets=slice_sets)
 
-        labels = _labels(verify(circles))
+        labels = _labels(verify(circles, shingles=shingles))
         unsettled = materialize(_unsettled(circles, labels, slice_sets))
         if not unsettled.isEmpty():
-            hopeful = materialize(_hopeful(unsettled, shingles, threshold))
-            if not hopeful.isEmpty() and not (further := verify(materialize(_teams(hopeful, slice_sets)))).isEmpty():
-                labels = _labels(undirected(labels).union(further))
+            in_doubt = materialize(_sieved(shingles, unsettled, "xxhash64(id)"))
+            hopeful = materialize(_hopeful(unsettled, in_doubt, threshold))
+            if not hopeful.isEmpty():
+                further = verify(materialize(_teams(hopeful, slice_sets)), shingles=in_doubt)
+                labels = labels if further.isEmpty() else _labels(undirected(labels).union(further))
 
         set_labels = sets.join(labels, "id", "left").selectExpr("digest", "coalesce(label, id) AS label")
         labelled = lookup_join(rows, set_labels, "digest", spread="id")
@@ -89,7 +91,7 @@ def jaccard_groups(
 
 
 def _sieved(rows: DataFrame, wanted: DataFrame, hashed: str) -> DataFrame:
-    """All ``rows`` whose column ``hashed`` is among ``wanted``, and some others, found without shuffling them.
+    """All ``rows`` whose value of ``hashed`` is among ``wanted``, and some others, found without shuffling them.
 
     The more are wanted, the more others pass, until the join that follows has to shuffle all of them once.
     """

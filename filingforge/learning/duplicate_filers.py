@@ -3,17 +3,19 @@
 Filers are never compared in all pairs. Every name that a filer has gone by gives a set of keys, built so that two
 spellings one typing error apart have a key in common. Keys only find candidates. Two holders of a key meet if they
 also share some evidence without which no score can pass, and are then scored on the whole name and the whole address.
-The links that pass are closed transitively, but never so as to join two corporate numbers.
+The links that pass are thinned and closed transitively, but never so as to join two corporate numbers.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from math import sqrt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from filingforge.analytics.filers import CORPORATE_NUMBER
 from filingforge.functions.text import NOT_A_LETTER_OR_DIGIT, character_pairs, folded, nfkc
 from filingforge.operators.graphs import connected_components, undirected
 from filingforge.operators.groups import greatest_per
-from filingforge.operators.lookup import balanced_join, lookup_join
+from filingforge.operators.lookup import balanced_join, key_sizes, lookup_join
 from filingforge.session import materialize, shuffle_partitions
 from filingforge.sources.tables import read_tables
 
@@ -33,16 +35,26 @@ BLOCK_SIZE = 200
 # All that the keys and the score read. Entries that agree in it share a profile, which is compared only once.
 _COMPARED = ["corporate_number", "is_corporation", "name", "kana", "english", "place", "house", "capital", "trade"]
 
+# Two addresses give this much support, and the square of their similarity times this weight on top.
+_ANY_ADDRESS, _ADDRESS_WEIGHT = 0.45, 1.5
+
 # The similarity of the names is scaled by how well the rest of two entries agrees. Without an address on either
 # side, only a corporation's name says much. Another address needs further agreement to pass for a move.
-_SUPPORT = """least(1D, CASE WHEN address_similarity IS NOT NULL THEN least(1D, 0.45 + 1.5 * pow(address_similarity, 2))
-                             WHEN ours.is_corporation OR theirs.is_corporation THEN 0.85 ELSE 0.5 END
-                        + if(ours.capital = theirs.capital, 0.3, 0) + if(ours.trade = theirs.trade, 0.15, 0))"""
+_SUPPORT = f"""least(1D, CASE WHEN address_similarity IS NOT NULL
+                              THEN least(1D, {_ANY_ADDRESS} + {_ADDRESS_WEIGHT} * pow(address_similarity, 2))
+                              WHEN ours.is_corporation OR theirs.is_corporation THEN 0.85 ELSE 0.5 END
+                         + if(ours.capital = theirs.capital, 0.3, 0) + if(ours.trade = theirs.trade, 0.15, 0))"""
 
 # What two entries must share, unless one has no address, for their support to exceed that of like streets alone.
 _EVIDENCE = ("house", "capital", "trade")
 _MOST_WITHOUT_EVIDENCE = 0.7
 
+# Two blocks of one room, which one task compares.
+_CELL = ["room", "our_block", "their_block"]
+
+# What is reported of a link, in the order that decides which is best.
+_MEASURES = ["score", "name_similarity", "address_similarity", "numerals_differ"]
+
 
 def _entries(raw_companies: DataFrame, raw_documents: DataFrame) -> DataFrame:
     """One row per filer code and distinct name, from the master or from any listing, with what the master adds."""
@@ -95,47 +107,78 @@ def _profiles(entries: DataFrame) -> DataFrame:
     return merged.withColumn("keys", F.array_distinct(F.concat(*map(F.expr, hashes))))
 
 
+def _in_shared_rooms(seats: DataFrame, block_size: int) -> DataFrame:
+    """The seats of rooms that hold two filers and an asker, with the room's number of blocks of askers and of all."""
+    sizes = seats.groupBy("room").agg(
+        F.ceil(F.count_if("asks") / block_size).alias("our_blocks"),
+        F.ceil(F.count("*") / block_size).alias("their_blocks"),
+        F.expr("min(ours.first_code) != max(ours.last_code) AS is_shared"),
+    )
+    in_use = materialize(sizes.where("is_shared AND our_blocks > 0").drop("is_shared"))
+    return lookup_join(seats, in_use, "room", "inner", spread="profile")
+
+
+def _by_street(seats: DataFrame, min_score: float) -> DataFrame:
+    """Split rooms in which only the address can give support into one per ``piece``, a character pair of an address.
+
+    To pass, the shorter of two addresses can miss only so many of its pieces in the longer. So it asks with one more
+    than that, and picks its rarest, which keeps it out of the crowd that shares no more than a prefecture.
+    """
+    least_overlap = sqrt(max(min_score - _ANY_ADDRESS, 0) / _ADDRESS_WEIGHT)
+    places = materialize(seats.select("profile", "ours.place").distinct())
+    pieces = places.select("profile", F.explode(character_pairs(F.col("place"))).alias("piece"))
+    counted = lookup_join(pieces, materialize(key_sizes(pieces, ["piece"])), "piece", spread="profile")
+    streets = counted.groupBy("profile").agg(F.expr("sort_array(collect_list((row_count, piece))).piece AS pieces"))
+    needed = F.floor(F.size("pieces") * min(least_overlap, 1.0)).cast("int")
+    streets = streets.withColumn("rare_pieces", F.slice("pieces", 1, F.size("pieces") - needed + 1))
+    reseated = seats.join(materialize(streets), "profile").withColumn("piece", F.explode("pieces"))
+    return reseated.withColumns(
+        {"room": F.xxhash64("room", "piece"), "asks": F.array_contains("rare_pieces", F.col("piece"))}
+    ).drop("our_blocks", "their_blocks")
+
+
 def _candidates(profiles: DataFrame, min_score: float, block_size: int) -> DataFrame:
-    """Each pair of profiles that has a key in common and could pass, once, as ``ours`` and ``theirs``.
+    """Each pair of profiles that has a key in common and could pass, once, as ``ours`` and ``theirs`` with their cell.
 
     The holders of a key meet in one room per value of each kind of evidence, so namesakes in other houses never meet.
-    In a last room they all sit, but only those who could pass without evidence ask. A profile of several filers is
-    paired with itself too. Every block of a room's askers meets every block of the room.
+    Where more than a block of them have one house number, or none, that room is split by street. In a last room they
+    all sit, but only those who could pass without evidence ask. A profile of several filers is paired with itself too.
+    Every block of a room's askers meets every block of the room.
     """
-    number_key = "xxhash64(0, ours.corporate_number)"
-    needs_none = f"ours.place IS NULL OR key = {number_key} OR {min_score < _MOST_WITHOUT_EVIDENCE}"
+    number_key, is_lenient = "xxhash64(0, ours.corporate_number)", min_score < _MOST_WITHOUT_EVIDENCE
+    needs_none = f"ours.place IS NULL OR key = {number_key} OR {is_lenient}"
     rooms = ", ".join([*(f"'{kind}', ours.{kind}, true" for kind in _EVIDENCE), f"'none', '', {needs_none}"])
     seats = (
         profiles.selectExpr("struct(*) AS ours", "profile", "explode(keys) AS key")
         .selectExpr("*", f"stack({len(_EVIDENCE) + 1}, {rooms}) AS (kind, value, asks)")
-        .where("value IS NOT NULL OR kind = 'house'")
+        .where(f"if(kind = 'house', NOT ({needs_none}), value IS NOT NULL)")
         .withColumn("room", F.xxhash64("key", "kind", "value"))
     )
-    sizes = seats.groupBy("room").agg(
-        F.ceil(F.count_if("asks") / block_size).alias("our_blocks"),
-        F.ceil(F.count("*") / block_size).alias("their_blocks"),
-        F.expr("min(ours.first_code) != max(ours.last_code) AS is_shared"),
-    )
-    in_use = materialize(sizes.where("is_shared AND our_blocks > 0"))
-    seated = lookup_join(seats, in_use, "room", "inner", spread="profile")
+    shared, is_crowded = materialize(_in_shared_rooms(seats, block_size)), F.expr("kind = 'house' AND their_blocks > 1")
+    street_types = {"piece": "string", "pieces": "array<string>", "rare_pieces": "array<string>"}
+    seated = shared.where(~is_crowded).withColumns({name: F.lit(None).cast(to) for name, to in street_types.items()})
+    if not (crowded := shared.where(is_crowded)).isEmpty():
+        seated = seated.unionByName(materialize(_in_shared_rooms(_by_street(crowded, min_score), block_size)))
 
     def in_blocks(rows: DataFrame, own: str, other: str, *columns: str) -> DataFrame:
         blocks = f"pmod(xxhash64(profile), {own}s) AS {own}", f"explode(sequence(0, {other}s - 1)) AS {other}"
-        return rows.selectExpr("room", *columns, *blocks).repartition(shuffle_partitions(rows.sparkSession), *cell)
+        return rows.selectExpr("room", *columns, *blocks).repartition(shuffle_partitions(rows.sparkSession), *_CELL)
 
-    cell = ["room", "our_block", "their_block"]
-    first_kind = """CASE WHEN ours.house <=> theirs.house THEN 'house' WHEN ours.capital = theirs.capital THEN 'capital'
-                         WHEN ours.trade = theirs.trade THEN 'trade' ELSE 'none' END"""
+    first_kind = f"""CASE WHEN ours.capital = theirs.capital THEN 'capital' WHEN ours.trade = theirs.trade THEN 'trade'
+                          WHEN {needs_none} OR theirs.place IS NULL THEN 'none' ELSE 'house' END"""
     least_key = "array_min(array_intersect(ours.keys, theirs.keys))"
     first_key = f"if(ours.corporate_number = theirs.corporate_number, {number_key}, {least_key})"
+    is_shorter = "our_length < size(pieces) OR our_length = size(pieces) AND ours.profile <= theirs.profile"
+    is_first_piece = f"({is_shorter}) AND piece = array_min(array_intersect(rare_pieces, pieces))"
+    asked = ["ours", "key", "kind", "piece", "rare_pieces", "size(pieces) AS our_length"]
     return (
-        in_blocks(seated.where("asks"), "our_block", "their_block", "ours", "key", "kind")
-        .join(in_blocks(seated, "their_block", "our_block", "ours AS theirs", "asks AS they_ask"), cell)
-        .where("ours.profile <= theirs.profile OR NOT they_ask")
+        in_blocks(seated.where("asks"), "our_block", "their_block", *asked)
+        .join(in_blocks(seated, "their_block", "our_block", "ours AS theirs", "asks AS they_ask", "pieces"), _CELL)
+        .where(f"if(piece IS NULL, ours.profile <= theirs.profile OR NOT they_ask, {is_first_piece})")
         .where("least(ours.first_code, theirs.first_code) != greatest(ours.last_code, theirs.last_code)")
         .where("(ours.corporate_number != theirs.corporate_number) IS NOT TRUE")
         .where(f"kind = {first_kind} AND key = {first_key}")
-        .select("ours", "theirs")
+        .select(*_CELL, "ours", "theirs")
     )
 
 
@@ -163,6 +206,33 @@ def _scored(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns(evidence).withColumn("score", F.expr(score))
 
 
+def _thinned(links: DataFrame) -> DataFrame:
+    """Of each cell's links, every profile's best one, and a few that connect the same profiles as all of them do.
+
+    Each profile keeps the link to its hub, the partner with the greatest code, and one link is kept between the
+    followers of any two hubs. Where all pass, that is a few links per profile and not one per pair. A link with a
+    corporate number on one end only is a claim that may yet be refused, so it always stays.
+    """
+    numbers = ["ours.corporate_number", "theirs.corporate_number"]
+
+    def per(*columns: str) -> WindowSpec:
+        return Window.partitionBy(*_CELL, *numbers, *columns)
+
+    def is_greatest(window: WindowSpec, *order: str) -> Column:
+        return F.row_number().over(window.orderBy(*map(F.desc, [*order, "ours.profile", "theirs.profile"]))) == 1
+
+    ends = [("ours", "theirs"), ("theirs", "ours")]
+    hubs = {
+        f"hub_of_{own}": F.max(F.struct(f"{other}.first_code", f"{other}.profile")).over(per(f"{own}.profile")).profile
+        for own, other in ends
+    }
+    is_kept = ~F.equal_null(*numbers) | is_greatest(per(*hubs))
+    for own, other in ends:
+        is_best = is_greatest(per(f"{own}.profile"), *_MEASURES, f"{other}.first_code")
+        is_kept |= is_best | (F.col(f"{other}.profile") == F.col(f"hub_of_{own}"))
+    return links.withColumns(hubs).withColumn("is_kept", is_kept).where("is_kept").select(links.columns)
+
+
 def _bodies(matches: DataFrame) -> DataFrame:
     """The ``body`` of each matched ``filer_code``, and whether another corporate number ``had_claim`` to it.
 
@@ -191,18 +261,17 @@ def link_filers(
     """Each filer code that shares its body with another, and its best link: ``matched_code``, ``score`` and evidence.
 
     ``body_code`` is the body's least code. ``needs_review`` marks a body in which some code has only a doubtful link,
-    or also fits a company with another corporate number. ``block_size`` only spreads the work.
+    or also fits a company with another corporate number. ``block_size`` spreads the work and changes no body or score.
     """
     entries = materialize(_entries(raw_companies, raw_documents))
     pairs = _candidates(materialize(_profiles(entries)), min_score, block_size)
-    evidence = ["score", "name_similarity", "address_similarity", "numerals_differ"]
     from_either_end = "stack(2, ours.profile, theirs, theirs.profile, ours) AS (profile, other)"
-    ends = _scored(pairs).where(F.col("score") >= min_score).selectExpr(*evidence, from_either_end)
+    ends = _thinned(_scored(pairs).where(F.col("score") >= min_score)).selectExpr(*_MEASURES, from_either_end)
     other = ["other.first_code", "other.last_code", "other.corporate_number AS matched_number"]
-    ends = materialize(ends.selectExpr(*evidence, "profile", *other))
+    ends = materialize(ends.selectExpr(*_MEASURES, "profile", *other))
     matches = balanced_join(entries, ends, "profile", "filer_code", "first_code")
     matches = matches.withColumn("matched_code", F.expr("if(filer_code = first_code, last_code, first_code)"))
-    shown = [*evidence, "matched_code", "filer_name", "address", "corporate_number"]
+    shown = [*_MEASURES, "matched_code", "filer_name", "address", "corporate_number"]
     matches = materialize(matches.where("filer_code != matched_code").select("filer_code", "matched_number", *shown))
 
     bodies = _bodies(matches)

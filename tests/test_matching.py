@@ -1,6 +1,7 @@
 """Element suggestions and duplicate filers. All names, addresses and numbers are made up for the tests."""
 
 from itertools import combinations
+from random import Random
 
 from pyspark.sql import functions as F
 
@@ -226,5 +227,50 @@ def test_all_holders_of_a_common_name_meet_across_blocks(spark, as_if_large):
     assert bodies(link_master(spark, master, block_size=5)) == expected
 
 
+def test_namesakes_in_one_house_number_or_none_are_told_apart_by_street(spark, monkeypatch):
+    scored, score = [], duplicate_filers._scored
+    monkeypatch.setattr(duplicate_filers, "_scored", lambda pairs: scored.append(pairs.count()) or score(pairs))
+    towns = ["".join(chr(ord("亜") + 12 * number + place) for place in range(12)) for number in range(500)]
+    master = [(f"E{n:03}", "山田　太郎", f"海県{town}{'1' * (n % 2)}", None, str(n)) for n, town in enumerate(towns)]
+    master += [("short", "山田　太郎", towns[0], None, None), ("moved", "山田　太郎", "西郡1", None, "1")]
+    assert bodies(link_master(spark, master)) == {frozenset({"E000", "short"}), frozenset({"E001", "moved"})}
+    assert scored == [2]
+
+
+def test_a_body_of_many_registrations_keeps_few_links(spark, monkeypatch):
+    kept, gather = [], duplicate_filers._bodies
+    monkeypatch.setattr(duplicate_filers, "_bodies", lambda matches: kept.append(matches.count()) or gather(matches))
+    master = [(f"E{n:03}", "山川物産株式会社", "東市1-2", None, str(n)) for n in range(150)]
+    assert bodies(link_master(spark, master)) == {frozenset(code for code, *_ in master)}
+    assert kept[0] <= 8 * len(master)
+
+
+def test_rooms_and_thinning_give_the_result_of_all_pairs(spark, monkeypatch):
+    pick = Random(7).choice
+    towns = ["".join(pick("東西南北上中下本新古山川") for _ in range(pick([2, 5, 8]))) for _ in range(40)]
+    master = [
+        (
+            f"E{n:03}",
+            pick(["山川物産", "山川物産", "山河物産", "川山物産"]),
+            pick([None, *[pick(["", "海県"]) + pick(towns) + pick(["", "", "1", "2-3"])] * 9]),
+            pick([f"{pick([1, 2, 3]):013}", *[None] * 9]),
+            pick([None, str(pick(range(60)))]),
+        )
+        for n in range(120)
+    ]
+    found = rows_of(link_master(spark, master, block_size=8))
+
+    def all_pairs(profiles, *_):
+        pairs = profiles.selectExpr("struct(*) AS ours").crossJoin(profiles.selectExpr("struct(*) AS theirs"))
+        agree = "(ours.corporate_number != theirs.corporate_number) IS NOT TRUE"
+        return pairs.where(f"ours.profile <= theirs.profile AND arrays_overlap(ours.keys, theirs.keys) AND {agree}")
+
+    monkeypatch.setattr(duplicate_filers, "_candidates", all_pairs)
+    monkeypatch.setattr(duplicate_filers, "_thinned", lambda links: links)
+    expected = link_master(spark, master)
+    assert len(bodies(expected)) > 5
+    assert_same_rows(expected, found)
+
+
 def test_no_filers_give_no_duplicates(spark, empty):
     assert match_duplicate_filers(spark, empty).count() == 0

@@ -4,9 +4,13 @@ The copy is bucketed and sorted by ``slice_key``: the filing's id and the number
 slice, and a large one is cut into many, so no bucket grows with the largest filing. A join to the filings therefore
 shuffles no fact, and a request for a few filings opens only their buckets. Within a file, the sort order and a Bloom
 filter on ``doc_id`` let Parquet skip all other row groups, also for a reader who knows nothing of the slices.
+
+Loads never touch the buckets, since a thousand filings would rewrite all of them. A copy of the store's own facts
+notes the last load that it holds, and its readers take the filings loaded since from the store instead.
 """
 
 import hashlib
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -16,15 +20,19 @@ from pyspark.sql.types import StructType
 
 from filingforge.catalog import FACT_FILING_COLUMNS, PUBLISHED
 from filingforge.jobs.definitions import literal
+from filingforge.jobs.loading import replace_rows
 from filingforge.models.documents import latest_listings
 from filingforge.models.facts import with_numbers
 from filingforge.operators.lookup import key_sizes, lookup_join, rows_per_slice
 from filingforge.schemas import BIGINT, RAW_SCHEMAS, schema_of
 from filingforge.session import materialize
-from filingforge.sources.tables import SourceError, read_filing_sizes, read_table
+from filingforge.sources.archives import read_archives
+from filingforge.sources.tables import SourceError, read_filing_sizes, read_table, working_copy
 from filingforge.store import files
 from filingforge.store.layout import Store
-from filingforge.store.table import Load, Table
+from filingforge.store.table import Changes, Load, Table
+
+logger = logging.getLogger(__name__)
 
 COPY_SCHEMA = StructType([*RAW_SCHEMAS["raw_financial_facts"], *schema_of(["slice_key"])])
 
@@ -33,6 +41,7 @@ MAX_NAMED_SLICES = 2_000
 
 _SPLIT_FILINGS = schema_of(["doc_id"], row_count=BIGINT, slices=BIGINT)
 _FILINGS_PER_BLOOM_FILTER = 10_000
+_SOURCE_LOAD = "source_load"
 
 
 class CopyLayout(NamedTuple):
@@ -50,10 +59,17 @@ class CopyLayout(NamedTuple):
 
 
 class FactCopy(NamedTuple):
-    """The bucketed ``facts``, and the filings that are cut into several ``slices``."""
+    """A copy as a reader finds it.
+
+    Attributes:
+        facts: the bucketed rows.
+        split_filings: the filings that are cut into several ``slices``.
+        changes: the filings that were loaded after the copy was made, if any. Their rows in ``facts`` are outdated.
+    """
 
     facts: DataFrame
     split_filings: DataFrame
+    changes: Changes | None = None
 
 
 def copy_table(store: Store) -> Table:
@@ -61,22 +77,46 @@ def copy_table(store: Store) -> Table:
     return store.own_table("facts_by_filing", COPY_SCHEMA)
 
 
+def arrange_facts(store: Store, tolerated_share: float | None = None, layout: CopyLayout = CopyLayout()) -> FactCopy:
+    """Publish a copy of the store's own facts, which stays current through later loads.
+
+    Args:
+        tolerated_share: keep the present copy unless more than this share of all facts has been loaded since it was
+            made. Deciding reads only the index, so a daily run can ask for it. ``None`` always makes a new copy.
+    """
+    source, table = store.table("raw_financial_facts"), copy_table(store)
+    loads, held = source.loads(), _source_load(table, table.loads())
+    if tolerated_share is not None and held is not None and loads[0].number <= held:
+        if _total_rows(source.changes_since(held).keys) <= tolerated_share * _total_rows(source.key_sizes()):
+            return open_fact_copy(store)
+    # The loads were listed first. One that is committed meanwhile is in the copy and also among its changes: no harm.
+    raw_facts = read_table(store.spark, store.root, "raw_financial_facts")
+    source_load = loads[-1].number if loads else None
+    return publish_fact_copy(store, raw_facts, read_filing_sizes(store.spark, store.root), layout, source_load)
+
+
 def publish_fact_copy(
-    store: Store, raw_facts: DataFrame, filing_sizes: DataFrame | None = None, layout: CopyLayout = CopyLayout()
+    store: Store,
+    raw_facts: DataFrame,
+    filing_sizes: DataFrame | None = None,
+    layout: CopyLayout = CopyLayout(),
+    source_load: int | None = None,
 ) -> FactCopy:
-    """Replace the store's copy by one of ``raw_facts``, which are shuffled once. Loads do not change a copy.
+    """Replace the store's copy by one of ``raw_facts``, which are shuffled once.
 
     Spark knows of buckets only through its catalog, so the copy has a script ``definition.sql`` that registers it.
 
     Args:
         filing_sizes: each ``doc_id`` with its ``row_count``, if known; it spares counting them.
+        source_load: the last load of the store's fact table that ``raw_facts`` holds. Without it the copy is a
+            snapshot, which no load changes.
     """
     spark, table = store.spark, copy_table(store)
     earlier, load = table.loads(), table.claim()
     sizes = materialize(key_sizes(raw_facts, ["doc_id"])) if filing_sizes is None else filing_sizes
     slices = F.ceil(F.col("row_count") / rows_per_slice(spark))
     sizes.withColumn("slices", slices).where("slices > 1").write.parquet(table.folder(load, "slices"))
-    wanted = max(layout.min_buckets, (sizes.agg(F.sum("row_count")).first()[0] or 0) // layout.bucket_rows + 1)
+    wanted = max(layout.min_buckets, _total_rows(sizes) // layout.bucket_rows + 1)
     buckets = min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
     split = _split_filings(table, load)
@@ -100,6 +140,8 @@ def publish_fact_copy(
     clustering = f"CLUSTERED BY (slice_key) SORTED BY (slice_key) INTO {buckets} BUCKETS LOCATION {literal(location)}"
     definition = f"CREATE TABLE IF NOT EXISTS {name} ({COPY_SCHEMA.toDDL()}) USING parquet {clustering};\n"
     files.write_text(spark, table.folder(load, "definition.sql"), definition)
+    if source_load is not None:
+        files.write_text(spark, table.folder(load, _SOURCE_LOAD), str(source_load))
     table.commit(load)
     for superseded in earlier:
         # The table is external, so its files stay for those who are still reading them.
@@ -108,19 +150,31 @@ def publish_fact_copy(
 
 
 def open_fact_copy(store: Store) -> FactCopy:
-    """The current copy, also in an application that did not publish it."""
+    """The current copy with the ``changes`` since it was made, also in an application that did not publish it.
+
+    If the store's facts were rewritten whole meanwhile, all of them count as changed: answers are right, but slow.
+    """
     table = copy_table(store)
     if not table.exists():
         raise SourceError(f"{store.root} has no copy of the facts by filing yet")
     (load,) = table.loads()
     store.spark.sql(files.read_text(store.spark, table.folder(load, "definition.sql")))
-    return FactCopy(store.spark.table(_catalog_name(table, load)), _split_filings(table, load))
+    copy = FactCopy(store.spark.table(_catalog_name(table, load)), _split_filings(table, load))
+
+    source, held = store.table("raw_financial_facts"), _source_load(table, [load])
+    loads = source.loads()
+    if held is None or loads[-1].number == held:
+        return copy
+    if loads[0].number <= held:
+        return copy._replace(changes=source.changes_since(held))
+    logger.warning("%s was rewritten after its copy was made; arrange it again", source.path)
+    return copy._replace(facts=copy.facts.limit(0), changes=Changes(source.key_sizes(), source.read()))
 
 
 def stage_copy(copy: FactCopy, raw_documents: DataFrame) -> DataFrame:
-    """The rows of ``stage_facts``. Only the filings are shuffled, once for each of their slices."""
-    slices = _slices_of(copy, latest_listings(raw_documents, FACT_FILING_COLUMNS))
-    return _staged(copy.facts, slices, "left")
+    """The rows of ``stage_facts``. No bucketed fact is shuffled; the filings are, once for each of their slices."""
+    filings = latest_listings(raw_documents, FACT_FILING_COLUMNS)
+    return _staged(copy, filings, _slices_of(copy, filings), "left")
 
 
 def facts_of_companies(
@@ -130,11 +184,13 @@ def facts_of_companies(
     is_wanted = F.col("sec_code").isin(list(sec_codes))
     listings = raw_documents.join(raw_documents.where(is_wanted).select("doc_id"), "doc_id", "left_semi")
     slices = materialize(_slices_of(copy, latest_listings(listings, FACT_FILING_COLUMNS).where(is_wanted)))
-    facts, named = copy.facts, slices.select("slice_key", "doc_id").take(max_named + 1)
+    named = slices.select("slice_key", "doc_id").take(max_named + 1)
     if len(named) <= max_named:
         in_buckets, in_row_groups = (F.col(x).isin(sorted({row[x] for row in named})) for x in ("slice_key", "doc_id"))
-        facts = facts.where(in_buckets & in_row_groups)
-    return _staged(facts, slices, "inner")
+        changes = copy.changes and Changes(*(part.where(in_row_groups) for part in copy.changes))
+        copy = copy._replace(facts=copy.facts.where(in_buckets & in_row_groups), changes=changes)
+    filings = slices.where(F.col("slice_key") == _slice_key(F.lit(0))).drop("slice_key")
+    return _staged(copy, filings, slices, "inner")
 
 
 def _slice_key(number: Column) -> Column:
@@ -147,8 +203,26 @@ def _slices_of(copy: FactCopy, filings: DataFrame) -> DataFrame:
     return each.select(*filings.columns, _slice_key(F.col("number")).alias("slice_key"))
 
 
-def _staged(facts: DataFrame, slices: DataFrame, how: str) -> DataFrame:
-    return with_numbers(facts.join(slices.drop("doc_id"), "slice_key", how)).to(PUBLISHED["stg_financial_facts"].schema)
+def _staged(copy: FactCopy, filings: DataFrame, slices: DataFrame, how: str) -> DataFrame:
+    """Join the bucketed facts that are still current to ``slices``, and the facts loaded since to ``filings``."""
+    joined = copy.facts.join(slices.drop("doc_id"), "slice_key", how)
+    if copy.changes:
+        changed, recent = copy.changes
+        # Outdated rows go by the buckets' own key, so that this join shuffles no fact either.
+        current = joined.join(_slices_of(copy, changed.select("doc_id")), "slice_key", "left_anti").drop("slice_key")
+        joined = current.unionByName(lookup_join(recent, filings, "doc_id", how, spread="row_seq", sizes=changed))
+    return with_numbers(joined).to(PUBLISHED["stg_financial_facts"].schema)
+
+
+def _total_rows(sizes: DataFrame) -> int:
+    return sizes.agg(F.sum("row_count")).first()[0] or 0
+
+
+def _source_load(table: Table, loads: Sequence[Load]) -> int | None:
+    """The last load of the store's facts that the copy in ``loads`` holds; ``None`` for a snapshot or for no copy."""
+    if loads and files.exists(table.spark, path := table.folder(loads[-1], _SOURCE_LOAD)):
+        return int(files.read_text(table.spark, path))
+    return None
 
 
 def _split_filings(table: Table, load: Load) -> DataFrame:
@@ -170,6 +244,14 @@ def bucketed_staged_facts(spark: SparkSession, folder: str) -> DataFrame:
     return stage_copy(_scratch_copy(spark, folder), read_table(spark, folder, "raw_documents"))
 
 
+def refreshed_bucketed_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the facts in buckets, then load the landed archives, and stage the current facts without a new copy."""
+    store = working_copy(spark, folder, "raw_financial_facts")
+    arrange_facts(store)
+    replace_rows(store, "raw_financial_facts", read_archives(read_table(spark, folder, "fact_archives")))
+    return stage_copy(open_fact_copy(store), read_table(spark, folder, "raw_documents"))
+
+
 def company_fact_lookup(spark: SparkSession, folder: str, sec_codes: Sequence[str] = ("A0010", "A0020")) -> DataFrame:
     """Publish the facts in buckets, and fetch from them all that the companies with these codes have reported."""
     return facts_of_companies(_scratch_copy(spark, folder), read_table(spark, folder, "raw_documents"), sec_codes)

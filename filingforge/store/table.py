@@ -48,6 +48,13 @@ class Load(NamedTuple):
     kind: str
 
 
+class Changes(NamedTuple):
+    """The ``keys`` that some loads have written or emptied, each with its ``row_count``, and their current ``rows``."""
+
+    keys: DataFrame
+    rows: DataFrame
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame without rows that the optimiser knows to be empty."""
     return spark.range(1).limit(0).to(schema)
@@ -111,8 +118,20 @@ class Table:
         """Each key with its current ``row_count``. An indexed table reads no rows for this."""
         if not self.indexed:
             return key_sizes(self.read(), self.key)
-        loads, schema = self.loads(), StructType([*(self.schema[x] for x in self.key), *schema_of(row_count=BIGINT)])
-        return self._unreplaced([self.folder(load, "index") for load in loads], schema, loads).where("row_count > 0")
+        return self._index(self.loads()).where("row_count > 0")
+
+    def changes_since(self, number: int) -> Changes:
+        """What the loads after ``number`` have done to an indexed table. No file of an earlier load is read.
+
+        A key that a merge has only moved counts as written. A full load does not tell which keys it has dropped.
+        """
+        later = [load for load in self.loads() if load.number > number]
+        if not self.indexed or any(load.kind == "full" for load in later):
+            raise ValueError(f"{self.path} keeps no record of its changes since load {number}")
+        replaced = self._replaced(later).where(F.col(_REPLACED_BY) > number).selectExpr(*self.key, "0L AS row_count")
+        keys = self._index(later).union(replaced).groupBy(*self.key).agg(F.sum("row_count").alias("row_count"))
+        rows = self._unreplaced(list(map(self.folder, later)), self.schema, later, self.spread or self.key)
+        return Changes(keys, rows)
 
     def as_query(self) -> str:
         """Spark SQL that gives what ``read`` gives whenever it runs, for readers who lack this class. Needs a load.
@@ -294,6 +313,10 @@ class Table:
         folders = [self.folder(load, _KEY_PARTS[load.kind]) for load in loads if load.kind in _KEY_PARTS]
         return self._numbered(folders).groupBy(*self.key).agg(F.max(_LOAD).alias(_REPLACED_BY))
 
+    def _index(self, loads: list[Load]) -> DataFrame:
+        schema = StructType([*(self.schema[name] for name in self.key), *schema_of(row_count=BIGINT)])
+        return self._unreplaced([self.folder(load, "index") for load in loads], schema, loads)
+
     def _stored_keys(self) -> DataFrame:
         return self._numbered([self.folder(load, "index") for load in self.loads()]).drop(_LOAD).distinct()
 

@@ -9,13 +9,24 @@ import pyarrow.parquet as pq
 import pytest
 
 from filingforge.cli import main
-from filingforge.jobs.fact_copy import CopyLayout, facts_of_companies, open_fact_copy, publish_fact_copy, stage_copy
+from filingforge.crosscheck import sql_for
+from filingforge.jobs.fact_copy import (
+    CopyLayout,
+    arrange_facts,
+    copy_table,
+    facts_of_companies,
+    open_fact_copy,
+    publish_fact_copy,
+    refreshed_bucketed_facts,
+    stage_copy,
+)
+from filingforge.jobs.loading import upsert_by_doc
 from filingforge.models.facts import stage_facts
 from filingforge.operators.lookup import ROWS_PER_SLICE_SETTING
 from filingforge.sources.tables import SourceError, read_tables, working_copy
 from filingforge.store.layout import Store
-from tests.support.builders import fact, listing, write_tables
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.builders import fact, frame, listing, write_tables
+from tests.support.compare import assert_same_rows, rows_of, run_sql, tuples
 from tests.support.plans import plan_of, scan_totals, shuffled_columns
 
 FILINGS, FACTS_EACH, HUGE_FACTS = 400, 100, 20_000
@@ -88,3 +99,71 @@ def test_publishing_again_replaces_the_copy_for_every_application(spark, tmp_pat
     main(["lookup", store.root, "S,T", "--output", str(tmp_path / "found")])
     assert pq.read_table(tmp_path / "found")["value"].to_pylist() == ["1"]
     assert rows_of(earlier.facts.select("value")) == [("0",)]
+
+
+def facts_of(value, **row_counts):
+    return [fact(doc_id, "e", "c", value, row_seq=n) for doc_id, count in row_counts.items() for n in range(count)]
+
+
+def load(store, value, **row_counts):
+    """Give each named filing so many facts of ``value``."""
+    keys = frame(store.spark, "raw_financial_facts", [{"doc_id": doc_id} for doc_id in row_counts]).select("doc_id")
+    rows = frame(store.spark, "raw_financial_facts", facts_of(value, **row_counts))
+    store.table("raw_financial_facts").replace(keys, rows)
+
+
+@pytest.fixture
+def stored(spark, as_if_large, tmp_path):
+    """A store in which the filing 'split' has several slices and 'unlisted' has no listing."""
+    tables = {
+        "raw_financial_facts": facts_of("first", split=20, same=2, emptied=3, unlisted=1, twice=1),
+        "raw_documents": [listing(doc_id, sec_code="S") for doc_id in ("split", "same", "emptied", "twice", "new")],
+    }
+    return working_copy(spark, write_tables(tmp_path, **tables), *tables)
+
+
+def values_in(staged):
+    return Counter(rows_of(staged.select("doc_id", "value")))
+
+
+def test_a_copy_follows_later_loads_and_merges(stored, capsys):
+    table, raw_documents = stored.table("raw_financial_facts"), stored.read("raw_documents")
+    load(stored, "second", twice=1)
+    load(stored, "third", twice=2)
+    arrange_facts(stored, layout=CopyLayout(min_buckets=8))
+    load(stored, "later", split=6, emptied=0, unlisted=2)
+    load(stored, "latest", new=1)
+    listed = {("split", "later"): 6, ("same", "first"): 2, ("twice", "third"): 2, ("new", "latest"): 1}
+
+    staged = stage_copy(open_fact_copy(stored), raw_documents)
+    assert_same_rows(staged, stage_facts(table.read(), raw_documents))
+    shuffled = shuffled_columns(plan_of(staged, capsys))
+    assert not any({"element_id", "slice_key"} <= columns for columns in shuffled)
+    assert values_in(facts_of_companies(open_fact_copy(stored), raw_documents, ["S"])) == listed
+
+    # The merged load names 'twice' as replaced, although its current rows lie in the copy and not in that load.
+    _, second, _, *after_copy = table.loads()
+    table.merge([second, *after_copy])
+    assert values_in(facts_of_companies(open_fact_copy(stored), raw_documents, ["S"], max_named=1)) == listed
+
+
+def test_a_copy_is_renewed_once_too_much_has_changed(stored):
+    layout, table = CopyLayout(min_buckets=2), stored.table("raw_financial_facts")
+
+    def copy_number_after(tolerated_share):
+        arrange_facts(stored, tolerated_share, layout)
+        return copy_table(stored).loads()[0].number
+
+    assert copy_number_after(0.5) == 1
+    load(stored, "later", new=3)
+    assert [copy_number_after(share) for share in (0.11, 0.09, 0)] == [1, 2, 2]
+
+    table.overwrite(table.read().where("doc_id = 'same'").replace("first", "whole"))
+    assert values_in(stage_copy(open_fact_copy(stored), stored.read("raw_documents"))) == {("same", "whole"): 2}
+    assert copy_number_after(1) == 3
+
+
+def test_the_sample_is_staged_as_after_its_landed_archives(spark, sample):
+    current = upsert_by_doc(spark, sample).toArrow()
+    expected = run_sql(sample, sql_for("stg_financial_facts"), raw_financial_facts=current)
+    assert_same_rows(refreshed_bucketed_facts(spark, sample), tuples(expected))

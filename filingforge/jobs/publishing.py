@@ -7,6 +7,7 @@ catalogue count at once. If a blocking test fails, that file is not written and
 import json
 import logging
 from collections.abc import Collection, Iterable, Sequence
+from contextlib import suppress
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -14,13 +15,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from filingforge.catalog import PUBLISHED
+from filingforge.jobs.audit_trail import attempt_findings, record_attempt
 from filingforge.jobs.definitions import renew_names
 from filingforge.jobs.documentation import catalog_rows, catalog_table, count_staged_facts, mart_totals
 from filingforge.models.facts import attach_filings
 from filingforge.models.layers import MODELS, Tables, compute_model, read_sources
 from filingforge.models.results import ALL_METRICS, RESULT_KEY, with_filing_keys
 from filingforge.operators.lookup import key_sizes
-from filingforge.quality.audit import ROUTINE_TESTS, DataTest, count_failures, select_tests
+from filingforge.quality.audit import ROUTINE_TESTS, DataTest, count_failures, keyed_findings, select_tests
 from filingforge.schemas import RAW_SCHEMAS
 from filingforge.session import run_together
 from filingforge.settings import USUAL_BLOCKING_TESTS
@@ -42,11 +44,13 @@ class Candidate(NamedTuple):
         drafts: the marts and the catalogue, each with its uncommitted load.
         layers: every table and view as it would be after the release.
         failures: the number of findings of each test that was run.
+        read_facts: whether the fan-out was tested on the facts themselves, and not on their index.
     """
 
     drafts: list[tuple[Table, Load]]
     layers: dict[str, DataFrame]
     failures: dict[DataTest, int]
+    read_facts: bool
 
 
 def build_candidate(
@@ -84,13 +88,14 @@ def build_candidate(
 
     run_together(spark, [*(partial(build_mart, name) for name in reversed(MARTS)), count_facts, build_views])
     catalog = catalog_table(store)
-    return Candidate([*drafts, (catalog, catalog.draft(catalog_rows(spark, totals)))], layers, failures)
+    return Candidate([*drafts, (catalog, catalog.draft(catalog_rows(spark, totals)))], layers, failures, read_facts)
 
 
 def release(store: Store, candidate: Candidate, blocking: Collection[DataTest]) -> None:
     """Replace all marts and the catalogue at once and point the store's lasting names to them, or change nothing.
 
-    Every failed test is logged. The release's file keeps the outcome of all tests.
+    Every failed test is logged. The release's file keeps the outcome of all tests, and so does the store's audit
+    trail, which for a refused build also keeps every key that has failed a blocking test.
 
     Raises:
         ReleaseBlocked: if one of the ``blocking`` tests has failed or was not run.
@@ -99,8 +104,13 @@ def release(store: Store, candidate: Candidate, blocking: Collection[DataTest])
         if count:
             logger.log(logging.ERROR if test in blocking else logging.WARNING, "%s has %d findings", test, count)
     if failed := sorted(test for test in blocking if candidate.failures.get(test) != 0):
+        run = [test for test in failed if test in candidate.failures]
+        evidence = [keyed_findings(candidate.layers, test, candidate.read_facts) for test in run]
+        attempt_no = record_attempt(store, candidate.failures, blocking, is_released=False, evidence=evidence)
+        logger.error("the audit trail keeps what has stopped this build as attempt %d", attempt_no)
         raise ReleaseBlocked(f"the build is not released, since it does not pass {', '.join(map(str, failed))}")
     store.release(candidate.drafts, json.dumps({str(test): count for test, count in candidate.failures.items()}))
+    record_attempt(store, candidate.failures, blocking, is_released=True)
     renew_names(store)
     logger.info("published %s", ", ".join(MARTS))
 
@@ -171,6 +181,14 @@ def build_tables(store: Store, source_folder: str, doc_types_csv: str) -> DataFr
     return table_sizes(layers, [*PUBLISHED, "doc_types"])
 
 
+def release_findings(spark: SparkSession, folder: str, blocking_tests: Sequence[str] = ("all",)) -> DataFrame:
+    """Try to publish the tables of ``folder``, and read back from the audit trail every key that stops the release."""
+    store = Store.scratch(spark)
+    with suppress(ReleaseBlocked):
+        publish(store, read_sources(spark, folder), blocking_tests)
+    return attempt_findings(store)
+
+
 def _written_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
     table = Store.scratch(spark).table(name)
     table.overwrite(compute_model(name, read_sources(spark, folder, MODELS[name][1])))

@@ -5,11 +5,18 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from filingforge.catalog import PUBLISHED
 from filingforge.models.facts import staged_copies
 from filingforge.models.layers import FILING_SIZES, Tables
-from filingforge.quality.published import compare_fact_counts, impossible_equity_ratios, repeated_keys, rows_per_key
+from filingforge.quality.published import (
+    compare_fact_counts,
+    impossible_equity_ratios,
+    key_as_json,
+    repeated_keys,
+    rows_per_key,
+)
 from filingforge.session import run_together
 
 
@@ -57,6 +64,22 @@ def findings(layers: Tables, test: DataTest, read_facts: bool = True) -> DataFra
     return per_filing.where("NOT passed AND doc_id IS NOT NULL")
 
 
+def keyed_findings(layers: Tables, test: DataTest, read_facts: bool = True) -> DataFrame:
+    """The ``findings`` in one form for all tests: ``table_name``, ``test_name``, ``key`` as JSON and ``found``.
+
+    ``found`` is the number that should have been 1, or at most 1: the rows of a key, an equity ratio, or the staged
+    rows for each raw fact of a filing.
+    """
+    if test.test_name == "grain":
+        key, found = F.col("key"), "row_count"
+    elif test.test_name == "ratio":
+        key, found = key_as_json(PUBLISHED[test.table_name].grain), "equity_to_asset_ratio"
+    else:
+        key, found = key_as_json(["doc_id"]), "staged_rows / raw_rows" if read_facts else "copies"
+    names = [F.lit(value).alias(name) for name, value in test._asdict().items()]
+    return findings(layers, test, read_facts).select(*names, key.alias("key"), F.expr(f"double({found}) AS found"))
+
+
 def count_failures(layers: Tables, tests: Sequence[DataTest], read_facts: bool = True) -> dict[DataTest, int]:
     """The number of ``findings`` of each test. They run side by side."""
 

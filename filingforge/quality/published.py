@@ -1,9 +1,9 @@
 """Tests of the published tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingforge.catalog import PUBLISHED
@@ -61,12 +61,17 @@ def grain_summary(counted: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, summaries)
 
 
+def key_as_json(columns: Sequence[str]) -> Column:
+    """The key in ``columns`` as one JSON object, nulls included."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+
 def repeated_keys(counted: Mapping[str, DataFrame]) -> DataFrame:
     """From ``rows_per_key``: each documented key that has more than one row, written as JSON."""
     repeats = [
         keys.where("row_count > 1").select(
             F.lit(name).alias("table_name"),
-            F.to_json(F.struct(*PUBLISHED[name].grain), {"ignoreNullFields": "false"}).alias("key"),
+            key_as_json(PUBLISHED[name].grain).alias("key"),
             "row_count",
         )
         for name, keys in counted.items()

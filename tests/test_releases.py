@@ -11,12 +11,13 @@ import pytest
 
 from filingforge.cli import main
 from filingforge.crosscheck import sql_for
+from filingforge.jobs.audit_trail import attempt_findings, attempt_outcomes, record_attempt
 from filingforge.jobs.compaction import clean_up, compact_fact_store
 from filingforge.jobs.definitions import name_parsers, name_tables, new_database_name
 from filingforge.jobs.documentation import catalog_table
 from filingforge.jobs.loading import load_totals, replace_rows
 from filingforge.jobs.naming import audited_release, live_staged_views
-from filingforge.jobs.publishing import ReleaseBlocked, build_candidate, publish, release, table_sizes
+from filingforge.jobs.publishing import ReleaseBlocked, build_candidate, publish, release, release_findings, table_sizes
 from filingforge.jobs.refresh import refresh
 from filingforge.models import facts as fact_models
 from filingforge.models.documents import type_listings
@@ -27,7 +28,7 @@ from filingforge.schemas import RAW_SCHEMAS
 from filingforge.settings import RunSettings
 from filingforge.sources.archives import read_archives
 from filingforge.sources.landing import read_landing
-from filingforge.sources.tables import working_copy
+from filingforge.sources.tables import SourceError, working_copy
 from filingforge.store import files
 from filingforge.store.layout import MARTS, Store
 from tests.support.brute_force import load_everything, read_folder
@@ -118,6 +119,39 @@ def test_refused_and_interrupted_releases_leave_the_earlier_marts(spark, named,
     assert visible() == (3, 2, 1, 5, 5)
     assert json.loads(max(Path(store.root).glob("releases/0*")).read_text())["mart_business_results.ratio"] == 1
 
+    stopping = attempt_outcomes(store).where("is_blocking AND test_name != 'grain'").drop("table_name", "is_blocking")
+    refused = [(2, "fanout", 1, False), (3, "fanout", 1, False), (4, "ratio", None, False)]
+    assert_same_rows(stopping, [(1, "fanout", 0, True), *refused, (5, "fanout", 0, True)])
+    doubled = [("stg_financial_facts", "fanout", '{"doc_id":"A"}', 2.0)]
+    assert [rows_of(attempt_findings(store, number)) for number in (2, 3, 4, None)] == [doubled, doubled, [], []]
+
+
+def test_a_refused_build_leaves_the_keys_that_failed_its_blocking_tests(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        raw_documents=[listing("A")] * 3,
+        raw_financial_facts=figures("A", "EquityToAssetRatio", 1, 40) * 2,
+        raw_companies=[],
+        raw_funds=[{"fund_code": None}] * 2,
+        doc_types=[],
+    )
+    expected = [
+        ("mart_business_results", "ratio", '{"doc_id":"A","year_offset":-1}', 40.0),
+        ("mart_funds", "grain", '{"fund_code":null}', 2.0),
+    ]
+    assert_same_rows(release_findings(spark, folder, ["ratio", "fanout", "mart_funds.grain"]), expected)
+
+
+def test_an_attempt_that_was_cut_short_is_not_part_of_the_trail(spark, tmp_path, capsys):
+    store = Store(spark, tmp_path)
+    (tmp_path / "audits/00000001").mkdir(parents=True)
+    assert attempt_outcomes(store).count() == 0
+    with pytest.raises(SourceError, match="no release attempt 1"):
+        attempt_findings(store)
+    assert record_attempt(store, dict.fromkeys(select_tests(["ratio"]), 7), [], is_released=True) == 2
+    main(["audits", store.root])
+    assert "|2|mart_business_results|ratio|false|7|true|" in capsys.readouterr().out.replace(" ", "")
+
 
 def test_the_caller_chooses_which_tests_block(spark, small):
     failures = {("mart_documents", "grain"): 1, ("mart_business_results", "ratio"): 1}

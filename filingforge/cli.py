@@ -10,11 +10,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from filingforge.jobs.audit_trail import attempt_findings, attempt_outcomes
 from filingforge.jobs.compaction import SMALL_FILE_ROWS, clean_up, merge_small_files
 from filingforge.jobs.definitions import DEFAULT_CREDIT, name_tables
 from filingforge.jobs.documentation import catalog_table
 from filingforge.jobs.export import export_facts, export_table
-from filingforge.jobs.fact_copy import copy_table, facts_of_companies, open_fact_copy, publish_fact_copy
+from filingforge.jobs.fact_copy import arrange_facts, copy_table, facts_of_companies, open_fact_copy
 from filingforge.jobs.inventory import write_manifest
 from filingforge.jobs.loading import load_and_balance, load_delivery
 from filingforge.jobs.publishing import ReleaseBlocked, publish, register_views
@@ -160,20 +161,26 @@ def _check(store: Store, options: argparse.Namespace) -> None:
         raise SystemExit(f"failed: {', '.join(failed)}")
 
 
+def _audits(store: Store, options: argparse.Namespace) -> DataFrame:
+    """List the attempts to release a build with their tests, newest first, or the keys that stopped one of them."""
+    if options.findings is not None:
+        return attempt_findings(store, options.findings)
+    return attempt_outcomes(store).orderBy("attempt_no", "table_name", "test_name", ascending=[False, True, True])
+
+
 def _export(store: Store, _: argparse.Namespace) -> DataFrame:
     """Write the staged facts in one folder per reporting year."""
     sources = read_tables(store.spark, store.root, *STAGED_FACT_SOURCES)
     return export_facts(store, *sources, read_filing_sizes(store.spark, store.root))
 
 
-def _arrange(store: Store, _: argparse.Namespace) -> None:
+def _arrange(store: Store, options: argparse.Namespace) -> None:
     """Publish a copy of the facts in buckets by filing."""
-    raw_facts = read_table(store.spark, store.root, "raw_financial_facts")
-    publish_fact_copy(store, raw_facts, read_filing_sizes(store.spark, store.root))
+    arrange_facts(store, options.tolerate)
 
 
 def _lookup(store: Store, options: argparse.Namespace) -> DataFrame:
-    """Fetch all facts of some companies from the copy that 'arrange' has published."""
+    """Fetch all facts of some companies from the copy that 'arrange' has published, and from the loads since."""
     raw_documents = read_table(store.spark, store.root, "raw_documents")
     return facts_of_companies(open_fact_copy(store), raw_documents, options.sec_codes)
 
@@ -277,8 +284,9 @@ def _parser() -> argparse.ArgumentParser:
     argument("--files-per-batch", type=int)
     command(_publish, naming)
     command(_check, result)
+    command(_audits, result)("--findings", type=int, metavar="ATTEMPT", help="show the keys that stopped this attempt")
     command(_export, result)
-    command(_arrange)
+    command(_arrange)("--tolerate", type=float, help="keep the copy until this share of all facts is newer, as 0.1")
     command(_lookup, result)("sec_codes", type=parse_type_list, help="securities codes, such as A0010,A0020")
     argument = command(_compact)
     argument("table", choices=[*STORED_SCHEMAS, *_OWN_TABLES])

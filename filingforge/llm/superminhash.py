@@ -90,7 +90,8 @@ def signatures(elements: np.ndarray, offsets: np.ndarray, slots: int) -> np.ndar
     All elements make their offers of one rank together, each advancing a Fisher-Yates shuffle of its own by one
     step. The elements of a set leave as soon as it has no unfilled slot.
     """
-    result = np.full((len(offsets) - 1, slots), _UNFILLED)
+    # minimum.at is fast only if the slots have the very type of the offers, which NumPy would not infer.
+    result = np.full((len(offsets) - 1, slots), _UNFILLED, np.uint64)
     sets, sizes = np.arange(len(result)), np.diff(offsets)
     first_slots = owners(offsets) * slots
     for rank in range(slots):
@@ -101,7 +102,7 @@ def signatures(elements: np.ndarray, offsets: np.ndarray, slots: int) -> np.ndar
             shuffles[origins + swaps] = shuffles[origins + rank]
         else:
             chosen = swaps
-        np.minimum.at(result.ravel(), first_slots + chosen, draws % 2**FRACTION_BITS | rank << FRACTION_BITS)
+        np.minimum.at(result.ravel(), first_slots + chosen, draws & (2**FRACTION_BITS - 1) | rank << FRACTION_BITS)
 
         is_open = (result[sets].max(axis=1) == _UNFILLED) & (sizes > 0)
         if not is_open.any():

@@ -81,7 +81,7 @@ def jaccard_groups(
             hopeful = materialize(_hopeful(unsettled, in_doubt, threshold))
             if not hopeful.isEmpty():
                 further = verify(materialize(_teams(hopeful, slice_sets)), shingles=in_doubt)
-                labels = labels if further.isEmpty() else _labels(undirected(labels).union(further))
+                labels = merge_groups(labels, further)
 
         set_labels = sets.join(labels, "id", "left").selectExpr("digest", "coalesce(label, id) AS label")
         labelled = lookup_join(rows, set_labels, "digest", spread="id")
@@ -168,6 +168,22 @@ def _labels(links: DataFrame) -> DataFrame:
     return materialize(connected_components(links).selectExpr("node AS id", "component AS label"))
 
 
+def merge_groups(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``id`` with its ``label`` once further ``links`` count. An id without a label is a group of its own.
+
+    Only the links between different groups are contracted, so the groups that are known are not found a second time.
+    """
+    for end, other in ("ab", "ba"):
+        links = lookup_join(links, labels.toDF(end, f"label_{end}"), end, spread=other)
+    between = materialize(undirected(links.select(F.coalesce("label_a", "a"), F.coalesce("label_b", "b"))))
+    if between.isEmpty():
+        return labels
+    merged = _labels(between)
+    members = lookup_join(labels, merged.toDF("label", "new_label"), "label", spread="id")
+    newcomers = merged.join(labels, "id", "left_anti")
+    return materialize(members.selectExpr("id", "coalesce(new_label, label) AS label").union(newcomers))
+
+
 def _unsettled(circles: DataFrame, labels: DataFrame, slice_sets: int) -> DataFrame:
     """The members, with their ``label``, of the circles that were verified in slices and are not one group."""
     members = lookup_join(circles, _crowded(circles, slice_sets), "leader", "left_semi", spread="id")

@@ -8,7 +8,7 @@ import pytest
 
 from filingforge.llm import minhash
 from filingforge.llm.arrays import mix, offsets_of
-from filingforge.llm.minhash import jaccard_groups, unite_similar
+from filingforge.llm.minhash import jaccard_groups, merge_groups, unite_similar
 from filingforge.llm.queries import similar_documents
 from filingforge.llm.superminhash import FRACTION_BITS, RANK_STEP, choose_banding, signatures
 from tests.llm.support import document, frame, groups_of, numbered, prose, table, words_of, write
@@ -82,6 +82,12 @@ def test_a_late_set_unites_two_earlier_groups():
     assert roots.tolist() == [0, 0, 2, 0, 0]
 
 
+def test_further_links_merge_groups_and_take_in_sets_without_one(spark):
+    labels = spark.createDataFrame([(2, 2), (3, 2), (4, 4), (5, 4), (6, 6), (7, 6)], "id LONG, label LONG")
+    links = spark.createDataFrame([(3, 5), (1, 5), (6, 7), (8, 9)], "a LONG, b LONG")
+    assert_same_rows(merge_groups(labels, links), enumerate([1, 1, 1, 1, 1, 6, 6, 8, 8], 1))
+
+
 def test_the_sample_has_the_groups_of_comparing_all_pairs(spark, sample):
     expected = [(*row, row[0] == row[2]) for row in plain_groups(read_records(sample, "documents"))]
     assert_same_rows(similar_documents(spark, sample), expected)

@@ -7,12 +7,12 @@ the examples up to a cut-off year and are scored on the later ones, against repe
 import logging
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingforge.models.panel import company_year_panel
@@ -48,6 +48,17 @@ def _vectorised(examples: DataFrame, inputs: list[str]) -> DataFrame:
     return assembler.transform(industries.transform(materialize(examples.fillna(0.0, inputs))))
 
 
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The probability of label 1 that ``model`` gives to ``features``.
+
+    ``model.transform`` would send the training summary to the tasks, and the session with it, which Spark cannot
+    serialise once any job has used an ``Observation``. This column holds only the coefficients.
+    """
+    terms = F.zip_with(vector_to_array("features"), F.lit(model.coefficients.toArray()), lambda x, weight: x * weight)
+    log_odds = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) + model.intercept
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def forecast_losses(panel: DataFrame, last_training_year: int = LAST_TRAINING_YEAR) -> Forecast:
     """The probability of a loss, by logistic regression on past returns, past losses and equity."""
     yearly = panel.selectExpr(
@@ -76,7 +87,7 @@ def forecast_losses(panel: DataFrame, last_training_year: int = LAST_TRAINING_YE
     seen, losses = training.selectExpr("count(*)", "count_if(label = 1)").first()
     if 0 < losses < seen:
         model = LogisticRegression(regParam=0.003, maxIter=30, tol=1e-3).fit(training)
-        scored = model.transform(later).withColumn("loss_probability", vector_to_array("probability")[1])
+        scored = later.withColumn("loss_probability", _probability(model))
     else:
         logger.warning("the training years do not hold both losses and profits; using their smoothed loss rate")
         scored = later.withColumn("loss_probability", F.lit((losses + 1) / (seen + 2)))

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from filingforge.crosscheck import sql_for
@@ -117,6 +118,15 @@ def test_a_forecast_does_not_see_its_own_or_later_years(panel, forecast):
     assert len(usual) > 10 and np.allclose(usual, changed, rtol=1e-6)
 
 
+@pytest.mark.parametrize("forecast", [forecasts.forecast_losses, forecasts.forecast_sales])
+def test_a_forecast_runs_in_a_session_that_has_observed_a_job(panel, forecast):
+    counted = Observation()
+    assert panel.observe(counted, F.count("*").alias("rows")).count() == counted.get["rows"]
+    predictions, scores = forecast(panel)
+    predicted = predictions.toPandas().iloc[:, -1]
+    assert scores and predicted.nunique() > 10 and (predicted > 0).all()
+
+
 def test_forecasts_without_training_years_fall_back(panel):
     losses = forecasts.forecast_losses(panel, last_training_year=1990).predictions
     assert_same_rows(losses.select("loss_probability").distinct(), [(0.5,)])

@@ -1,10 +1,40 @@
-"""Pick the best rows of each group. Every task reduces its own rows first, so groups may be of any size."""
+"""Reduce groups of any size. Every task reduces its own rows of a large group before they are shuffled."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filingforge.operators.lookup import fits_broadcast
+from filingforge.session import shuffle_partitions
+
+ROWS_PER_TASK = 500_000
+_SLOTS = 4_096
+
+
+def aggregate_small_groups(
+    rows: DataFrame, by: Sequence[str], aggregates: Sequence[Column], sized_by: DataFrame | None = None
+) -> DataFrame:
+    """``groupBy`` and ``agg`` where nearly every row is a group of its own, in tasks of about ``ROWS_PER_TASK``.
+
+    Reducing such rows where they are read saves nothing, and makes each task hold all of its input. So they are
+    shuffled first, once. Rows are counted now, per slot of their key's hash, and those of a slot that stands out are
+    reduced before the shuffle after all, so that a huge group never lands in one task.
+
+    Args:
+        sized_by: a table with much the same keys that is cheaper to count. It shapes the tasks, never the result.
+    """
+    sized_by = rows if sized_by is None else sized_by
+    if fits_broadcast(sized_by):
+        return rows.groupBy(*by).agg(*aggregates)
+    slot = F.pmod(F.xxhash64(*by), F.lit(_SLOTS))
+    sizes = dict(sized_by.groupBy(slot).count().collect())
+    total = sum(sizes.values())
+    tasks = max(total // ROWS_PER_TASK + 1, shuffle_partitions(rows.sparkSession))
+    is_crowded = slot.isin([number for number, size in sizes.items() if size > total / _SLOTS + ROWS_PER_TASK])
+    ordinary = rows.where(~is_crowded).repartition(tasks, *by).groupBy(*by).agg(*aggregates)
+    return ordinary.union(rows.where(is_crowded).groupBy(*by).agg(*aggregates))
+
 
 def greatest_per(rows: DataFrame, by: Sequence[str], columns: Sequence[str | Column]) -> DataFrame:
     """One row per group: the one whose ``columns`` are greatest, compared in order with null lowest."""

@@ -12,6 +12,7 @@ from filingforge.models.facts import staged_copies
 from filingforge.models.layers import FILING_SIZES, Tables
 from filingforge.quality.published import (
     compare_fact_counts,
+    facts_per_key,
     impossible_equity_ratios,
     key_as_json,
     repeated_keys,
@@ -35,7 +36,8 @@ ALL_TESTS = (
 )
 
 # The grain of the facts shuffles a key for every fact, and fails on repeats that the service itself sends.
-ROUTINE_TESTS = tuple(test for test in ALL_TESTS if test != ("stg_financial_facts", "grain"))
+FACT_GRAIN = DataTest("stg_financial_facts", "grain")
+ROUTINE_TESTS = tuple(test for test in ALL_TESTS if test != FACT_GRAIN)
 
 
 def select_tests(names: Iterable[str]) -> set[DataTest]:
@@ -54,6 +56,8 @@ def findings(layers: Tables, test: DataTest, read_facts: bool = True) -> DataFra
     Without ``read_facts`` the fan-out is tested by sending the filings of the store's index through the view's join.
     """
     rows = layers[test.table_name]
+    if test == FACT_GRAIN:
+        return repeated_keys({test.table_name: facts_per_key(rows, layers["raw_financial_facts"])})
     if test.test_name == "grain":
         return repeated_keys(rows_per_key({test.table_name: rows}))
     if test.test_name == "ratio":

@@ -11,6 +11,7 @@ from filingforge.models.documents import type_listings
 from filingforge.models.facts import staged_copies, stg_financial_facts
 from filingforge.models.masters import stage_companies, stage_funds
 from filingforge.models.results import business_results
+from filingforge.operators.groups import aggregate_small_groups
 from filingforge.operators.lookup import key_sizes, lookup_join
 from filingforge.session import materialize
 from filingforge.sources.tables import read_tables
@@ -31,6 +32,12 @@ def rows_per_key(published: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: key_sizes(rows, PUBLISHED[name].grain) for name, rows in published.items()}
 
 
+def facts_per_key(facts: DataFrame, raw_facts: DataFrame | None = None) -> DataFrame:
+    """The same for facts, which have nearly as many keys as rows. Their ``raw_facts``, if given, size the tasks."""
+    grain = PUBLISHED["stg_financial_facts"].grain
+    return aggregate_small_groups(facts, grain, [F.count("*").alias("row_count")], raw_facts)
+
+
 def staged_rows_per_key(raw_facts: DataFrame, raw_documents: DataFrame) -> DataFrame:
     """The same for the staged view, without shuffling every fact for its join as well.
 
@@ -40,8 +47,8 @@ def staged_rows_per_key(raw_facts: DataFrame, raw_documents: DataFrame) -> DataF
     grain = PUBLISHED["stg_financial_facts"].grain
     faults = materialize(staged_copies(key_sizes(raw_facts, ["doc_id"]), raw_documents).where("copies != 1"))
     if faults.isEmpty():
-        return key_sizes(raw_facts, grain)
-    keys = lookup_join(key_sizes(raw_facts, grain), faults, "doc_id", spread=grain)
+        return facts_per_key(raw_facts)
+    keys = lookup_join(facts_per_key(raw_facts), faults, "doc_id", spread=grain)
     return keys.selectExpr(*grain, "row_count * coalesce(copies, 1) AS row_count").where("row_count > 0")
 
 

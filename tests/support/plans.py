@@ -17,9 +17,9 @@ def scans_of(plan, table_name):
     return [node for node in plan.split("\n\n") if re.search(f"Location: .*{table_name}", node)]
 
 
-def scan_totals(rows, column):
-    """The metrics, added up, of the file scans that read ``column`` when ``rows`` was collected."""
-    totals, pending = Counter(), [rows._jdf.queryExecution().executedPlan()]
+def executed_nodes(rows, wanted):
+    """The nodes of one kind in the plan that ran when ``rows`` was collected."""
+    pending = [rows._jdf.queryExecution().executedPlan()]
     while pending:
         node = pending.pop()
         kind, children = node.getClass().getSimpleName(), node.children()
@@ -27,7 +27,21 @@ def scan_totals(rows, column):
             pending.append(node.executedPlan())
         elif kind.endswith("QueryStageExec"):
             pending.append(node.plan())
-        elif kind == "FileSourceScanExec" and column in node.schema().fieldNames():
-            totals.update({name: node.metrics().apply(name).value() for name in ("numOutputRows", "numFiles")})
+        elif kind == wanted:
+            yield node
         pending += [children.apply(index) for index in range(children.size())]
+
+
+def scan_totals(rows, column):
+    """The metrics, added up, of the file scans that read ``column`` when ``rows`` was collected."""
+    totals = Counter()
+    for node in executed_nodes(rows, "FileSourceScanExec"):
+        if column in node.schema().fieldNames():
+            totals.update({name: node.metrics().apply(name).value() for name in ("numOutputRows", "numFiles")})
     return totals
+
+
+def shuffled_rows(rows):
+    """The rows that all shuffles wrote when ``rows`` was collected."""
+    shuffles = executed_nodes(rows, "ShuffleExchangeExec")
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles)

@@ -8,12 +8,15 @@ from filingforge.jobs.publishing import table_sizes
 from filingforge.models.facts import facts_with_filing, stg_financial_facts
 from filingforge.models.layers import compute_model, read_sources
 from filingforge.models.results import business_results
+from filingforge.operators import groups
+from filingforge.quality.audit import DataTest, findings
 from filingforge.quality.figures import conflicting_facts
 from filingforge.quality.published import grain_check
 from filingforge.sources.filing_lists import inspect_pages
 from filingforge.sources.tables import read_table, read_tables, working_copy
 from tests.support.builders import fact, listing, write_tables
-from tests.support.plans import plan_of, scans_of, shuffled_columns
+from tests.support.compare import assert_same_rows
+from tests.support.plans import plan_of, scans_of, shuffled_columns, shuffled_rows
 
 
 def test_results_filter_at_the_scan_and_shuffle_only_aggregates(spark, as_if_large, sample, capsys):
@@ -62,3 +65,23 @@ def test_prose_is_not_shuffled_where_only_numbers_are_wanted(spark, as_if_large,
 def test_a_page_is_parsed_once_and_inside_the_jvm(spark, sample, capsys):
     plan = plan_of(inspect_pages(read_table(spark, sample, "list_replies")), capsys)
     assert plan.count('{"replies": [') == 1 and "Python" not in plan
+
+
+def test_the_grain_of_the_facts_takes_more_tasks_for_more_keys(spark, as_if_large, tmp_path, monkeypatch):
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", 50, raising=False)
+    facts = [fact("A", f"e{n // 2}", None, "1", row_seq=n) for n in range(1_000)]
+    tables = {"raw_financial_facts": facts, "raw_documents": [listing("A")]}
+    layers = read_sources(spark, write_tables(tmp_path, **tables), tables)
+    layers["stg_financial_facts"] = compute_model("stg_financial_facts", layers)
+    repeated = findings(layers, DataTest("stg_financial_facts", "grain"))
+    keys_per_task = repeated.select(F.spark_partition_id()).toPandas().value_counts()
+    assert keys_per_task.sum() == 500 and keys_per_task.max() <= 50
+
+
+def test_a_huge_group_among_small_ones_is_reduced_before_the_shuffle(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", 500)
+    rows = spark.range(0, 4_000, 1, 4).selectExpr("if(id % 4 = 0, id, NULL) AS key")
+    totals = [F.count("*").alias("rows")]
+    found = groups.aggregate_small_groups(rows, ["key"], totals)
+    assert_same_rows(found.collect(), rows.groupBy("key").agg(*totals))
+    assert shuffled_rows(found) == 1_000 + 4

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filingforge.catalog import FACT_FILING_COLUMNS, PUBLISHED
 from filingforge.functions.parsing import parse_decimal
 from filingforge.models.documents import active_listings, latest_listings, with_type_names
-from filingforge.operators.lookup import fits_broadcast, key_sizes, lookup_join
+from filingforge.operators.lookup import broadcast_limit, fits_broadcast, key_sizes, lookup_join, suits_hash_join
 from filingforge.session import materialize
 from filingforge.sources.tables import read_filing_sizes, read_tables
 
@@ -32,9 +32,34 @@ def attach_filings(
 ) -> DataFrame:
     """The join of the staged view: add the keys of each row's filing. It takes facts, or totals per filing."""
     filings = latest_listings(raw_documents, FACT_FILING_COLUMNS)
-    if spread and sizes is None and not fits_broadcast(filings):
-        sizes = materialize(key_sizes(rows, ["doc_id"]))
-    return lookup_join(rows, filings, "doc_id", spread=spread, sizes=sizes)
+    return _join_filings(rows, filings, raw_documents, "left", spread, sizes)
+
+
+def _join_filings(
+    rows: DataFrame,
+    filings: DataFrame,
+    raw_documents: DataFrame,
+    how: str,
+    spread: Sequence[str],
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """Join facts to ``filings``, which come from ``raw_documents``, moving the facts as little as can be.
+
+    Most filings have no facts. If the others fit a broadcast, the facts stay where they are read. Beyond that they are
+    shuffled once, and not sorted.
+    """
+    if not spread or fits_broadcast(filings):
+        return lookup_join(rows, filings, "doc_id", how, spread=spread)
+    if sizes is None:
+        sizes = counted = materialize(key_sizes(rows, ["doc_id"]))
+    else:
+        # Given sizes may be out of date, so they choose the plan but never the filings.
+        counted = key_sizes(rows, ["doc_id"])
+    may_broadcast = broadcast_limit(rows.sparkSession) >= 0
+    if may_broadcast and fits_broadcast(filings, share=sizes.count() / max(raw_documents.count(), 1)):
+        with_facts = filings.join(F.broadcast(counted.select("doc_id")), "doc_id", "left_semi")
+        return rows.join(F.broadcast(with_facts), "doc_id", how)
+    return lookup_join(rows, filings, "doc_id", how, spread=spread, sizes=sizes, hashed=suits_hash_join(filings))
 
 
 def stage_facts(raw_facts: DataFrame, raw_documents: DataFrame, filing_sizes: DataFrame | None = None) -> DataFrame:

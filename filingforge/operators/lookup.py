@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingforge.session import materialize
+from filingforge.session import materialize, shuffle_partitions
 
 ROWS_PER_SLICE_SETTING = "spark.filingforge.rowsPerSlice"
 ROWS_PER_SLICE = 50_000
@@ -15,6 +15,9 @@ ROWS_PER_SLICE = 50_000
 MAX_HOT_KEYS = 10_000
 MAX_SLICES = 50_000
 
+# A hash table cannot spill, so a task builds one from no more than this many bytes of files.
+MAX_HASHED_BYTES = 2**23
+
 _SLICES, _SALT = "_slices", "_salt"
 
 
@@ -23,10 +26,15 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the files behind ``rows`` put it within the ``broadcast_limit``."""
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= broadcast_limit(rows.sparkSession)
+def fits_broadcast(rows: DataFrame, share: float = 1) -> bool:
+    """Whether the files behind ``rows`` put it, or this ``share`` of it, within the ``broadcast_limit``."""
+    return _estimated_bytes(rows) * share <= broadcast_limit(rows.sparkSession)
+
+
+def suits_hash_join(lookup: DataFrame) -> bool:
+    """Whether ``lookup`` is too large to broadcast, yet each shuffle partition of it fits a task's memory."""
+    spark = lookup.sparkSession
+    return broadcast_limit(spark) < _estimated_bytes(lookup) <= MAX_HASHED_BYTES * shuffle_partitions(spark)
 
 
 def rows_per_slice(spark: SparkSession) -> int:
@@ -54,6 +62,7 @@ def lookup_join(
     where: Column | None = None,
     costly: bool = False,
     sizes: DataFrame | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a table with one or a few rows per key.
 
@@ -71,16 +80,19 @@ def lookup_join(
         costly: whether ``rows`` should be written out before its keys are counted, rather than computed twice.
         sizes: the keys, once each, with their ``row_count`` as far as it is known. It spares counting them; a wrong
             count only makes the tasks less even.
+        hashed: stream the shuffled ``rows`` past a hash table of the lookup, rather than sort them, which spills
+            wide rows. See ``suits_hash_join``.
     """
     keys = _as_list(on)
     if fits_broadcast(lookup):
-        lookup = F.broadcast(lookup)
+        lookup, hashed = F.broadcast(lookup), False
     elif spread:
         rows = materialize(rows) if costly else rows
         hot_keys = _hot_keys(key_sizes(rows, keys) if sizes is None else sizes, keys)
         rows = _with_salt(rows, hot_keys, keys, _SALT, _as_list(spread))
         lookup = _with_salt(lookup, hot_keys, keys, _SALT)
         keys = [*keys, _SALT]
+    lookup = lookup.hint("shuffle_hash") if hashed else lookup
     theirs = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(ours) == F.col(other) for ours, other in theirs.items()]
     condition = matches if where is None else [*matches, where]
@@ -99,6 +111,10 @@ def balanced_join(left: DataFrame, right: DataFrame, on: str, left_spread: str,
     return left.join(right, [on, "_left", "_right"]).drop("_left", "_right")
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _hot_keys(sizes: DataFrame, keys: list[str]) -> DataFrame:
     slice_size = rows_per_slice(sizes.sparkSession)
     slice_count = F.least(F.ceil(F.col("row_count") / slice_size), F.lit(MAX_SLICES)).cast("int")

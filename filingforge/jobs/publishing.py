@@ -22,7 +22,7 @@ from filingforge.models.facts import attach_filings
 from filingforge.models.layers import MODELS, Tables, compute_model, read_sources
 from filingforge.models.results import ALL_METRICS, RESULT_KEY, with_filing_keys
 from filingforge.operators.lookup import key_sizes
-from filingforge.quality.audit import ROUTINE_TESTS, DataTest, count_failures, keyed_findings, select_tests
+from filingforge.quality.audit import ROUTINE_TESTS, DataTest, select_tests, take_tests
 from filingforge.schemas import RAW_SCHEMAS
 from filingforge.session import run_together
 from filingforge.settings import USUAL_BLOCKING_TESTS
@@ -44,13 +44,13 @@ class Candidate(NamedTuple):
         drafts: the marts and the catalogue, each with its uncommitted load.
         layers: every table and view as it would be after the release.
         failures: the number of findings of each test that was run.
-        read_facts: whether the fan-out was tested on the facts themselves, and not on their index.
+        evidence: those findings, each with its key.
     """
 
     drafts: list[tuple[Table, Load]]
     layers: dict[str, DataFrame]
     failures: dict[DataTest, int]
-    read_facts: bool
+    evidence: dict[DataTest, DataFrame]
 
 
 def build_candidate(
@@ -63,10 +63,12 @@ def build_candidate(
             is read then, unless their grain is among the tests, and the catalogue leaves their cells uncounted.
     """
     spark, read_facts = store.spark, figures is None
-    layers, drafts, totals, failures = dict(sources), [], {}, {}
+    layers, drafts, totals, failures, evidence = dict(sources), [], {}, {}, {}
 
     def audit(name: str) -> None:
-        failures.update(count_failures(layers, [test for test in tests if test.table_name == name], read_facts))
+        own_tests = [test for test in tests if test.table_name == name]
+        for test, outcome in take_tests(layers, own_tests, read_facts).items():
+            failures[test], evidence[test] = outcome
 
     def build_mart(name: str) -> None:
         if name == "mart_business_results" and not read_facts:
@@ -88,7 +90,7 @@ def build_candidate(
 
     run_together(spark, [*(partial(build_mart, name) for name in reversed(MARTS)), count_facts, build_views])
     catalog = catalog_table(store)
-    return Candidate([*drafts, (catalog, catalog.draft(catalog_rows(spark, totals)))], layers, failures, read_facts)
+    return Candidate([*drafts, (catalog, catalog.draft(catalog_rows(spark, totals)))], layers, failures, evidence)
 
 
 def release(store: Store, candidate: Candidate, blocking: Collection[DataTest]) -> None:
@@ -104,8 +106,7 @@ def release(store: Store, candidate: Candidate, blocking: Collection[DataTest])
         if count:
             logger.log(logging.ERROR if test in blocking else logging.WARNING, "%s has %d findings", test, count)
     if failed := sorted(test for test in blocking if candidate.failures.get(test) != 0):
-        run = [test for test in failed if test in candidate.failures]
-        evidence = [keyed_findings(candidate.layers, test, candidate.read_facts) for test in run]
+        evidence = [candidate.evidence[test] for test in failed if test in candidate.evidence]
         attempt_no = record_attempt(store, candidate.failures, blocking, is_released=False, evidence=evidence)
         logger.error("the audit trail keeps what has stopped this build as attempt %d", attempt_no)
         raise ReleaseBlocked(f"the build is not released, since it does not pass {', '.join(map(str, failed))}")

@@ -18,7 +18,7 @@ from filingforge.quality.published import (
     repeated_keys,
     rows_per_key,
 )
-from filingforge.session import run_together
+from filingforge.session import materialize, run_together
 
 
 class DataTest(NamedTuple):
@@ -29,6 +29,13 @@ class DataTest(NamedTuple):
         return f"{self.table_name}.{self.test_name}"
 
 
+class Outcome(NamedTuple):
+    """The number of a test's findings, and as ``evidence`` its ``keyed_findings``."""
+
+    failure_count: int
+    evidence: DataFrame
+
+
 ALL_TESTS = (
     *(DataTest(name, "grain") for name in PUBLISHED),
     DataTest("stg_financial_facts", "fanout"),
@@ -84,11 +91,16 @@ def keyed_findings(layers: Tables, test: DataTest, read_facts: bool = True) -> D
     return findings(layers, test, read_facts).select(*names, key.alias("key"), F.expr(f"double({found}) AS found"))
 
 
-def count_failures(layers: Tables, tests: Sequence[DataTest], read_facts: bool = True) -> dict[DataTest, int]:
-    """The number of ``findings`` of each test. They run side by side."""
+def take_tests(layers: Tables, tests: Sequence[DataTest], read_facts: bool = True) -> dict[DataTest, Outcome]:
+    """The outcome of each test. They run side by side.
+
+    The repeated keys of the facts are written out, so that reporting them does not shuffle every fact again.
+    """
 
-    def count(test: DataTest) -> int:
-        return findings(layers, test, read_facts).count()
+    def take(test: DataTest) -> Outcome:
+        evidence = keyed_findings(layers, test, read_facts)
+        evidence = materialize(evidence) if test == FACT_GRAIN else evidence
+        return Outcome(evidence.count(), evidence)
 
     spark = layers["raw_documents"].sparkSession
-    return dict(zip(tests, run_together(spark, [partial(count, test) for test in tests])))
+    return dict(zip(tests, run_together(spark, [partial(take, test) for test in tests])))

@@ -142,6 +142,18 @@ def test_a_refused_build_leaves_the_keys_that_failed_its_blocking_tests(spark, t
     assert_same_rows(release_findings(spark, folder, ["ratio", "fanout", "mart_funds.grain"]), expected)
 
 
+def test_a_refusal_reports_repeated_facts_without_reading_them_again(spark, tmp_path):
+    tables = dict.fromkeys(MODEL_SOURCES, []) | {"raw_financial_facts": [fact("A", "e", None, "1")] * 3}
+    folder, store = write_tables(tmp_path / "sources", **tables), Store(spark, tmp_path / "store")
+    blocking = select_tests(["stg_financial_facts.grain"])
+    candidate = build_candidate(store, read_sources(spark, folder), list(blocking))
+    write_tables(Path(folder), raw_financial_facts=[])
+    with pytest.raises(ReleaseBlocked):
+        release(store, candidate, blocking)
+    key = '{"doc_id":"A","element_id":"e","context_id":null}'
+    assert rows_of(attempt_findings(store)) == [("stg_financial_facts", "grain", key, 3.0)]
+
+
 def test_an_attempt_that_was_cut_short_is_not_part_of_the_trail(spark, tmp_path, capsys):
     store = Store(spark, tmp_path)
     (tmp_path / "audits/00000001").mkdir(parents=True)

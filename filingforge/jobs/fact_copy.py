@@ -23,9 +23,9 @@ from filingforge.jobs.definitions import literal
 from filingforge.jobs.loading import replace_rows
 from filingforge.models.documents import latest_listings
 from filingforge.models.facts import with_numbers
-from filingforge.operators.lookup import key_sizes, lookup_join, rows_per_slice
+from filingforge.operators.lookup import key_sizes, lookup_join, rows_per_slice, suits_hash_join
 from filingforge.schemas import BIGINT, RAW_SCHEMAS, schema_of
-from filingforge.session import materialize
+from filingforge.session import materialize, run_together
 from filingforge.sources.archives import read_archives
 from filingforge.sources.tables import SourceError, read_filing_sizes, read_table, working_copy
 from filingforge.store import files
@@ -205,12 +205,20 @@ def _slices_of(copy: FactCopy, filings: DataFrame) -> DataFrame:
 
 def _staged(copy: FactCopy, filings: DataFrame, slices: DataFrame, how: str) -> DataFrame:
     """Join the bucketed facts that are still current to ``slices``, and the facts loaded since to ``filings``."""
-    joined = copy.facts.join(slices.drop("doc_id"), "slice_key", how)
+    hashed = suits_hash_join(filings)
+
+    def by_slice(facts: DataFrame, lookup: DataFrame, kind: str) -> DataFrame:
+        # Spark does not trust the order of a bucket, and would sort every fact again to merge it.
+        return facts.join((lookup.hint("shuffle_hash") if hashed else lookup).drop("doc_id"), "slice_key", kind)
+
     if copy.changes:
         changed, recent = copy.changes
         # Outdated rows go by the buckets' own key, so that this join shuffles no fact either.
-        current = joined.join(_slices_of(copy, changed.select("doc_id")), "slice_key", "left_anti").drop("slice_key")
-        joined = current.unionByName(lookup_join(recent, filings, "doc_id", how, spread="row_seq", sizes=changed))
+        current = by_slice(copy.facts, _slices_of(copy, changed.select("doc_id")), "left_anti")
+        loaded = lookup_join(recent, filings, "doc_id", how, spread="row_seq", sizes=changed, hashed=hashed)
+        joined = by_slice(current, slices, how).drop("slice_key").unionByName(loaded)
+    else:
+        joined = by_slice(copy.facts, slices, how)
     return with_numbers(joined).to(PUBLISHED["stg_financial_facts"].schema)
 
 
@@ -246,9 +254,14 @@ def bucketed_staged_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 def refreshed_bucketed_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the facts in buckets, then load the landed archives, and stage the current facts without a new copy."""
-    store = working_copy(spark, folder, "raw_financial_facts")
-    arrange_facts(store)
-    replace_rows(store, "raw_financial_facts", read_archives(read_table(spark, folder, "fact_archives")))
+
+    def arranged() -> Store:
+        store = working_copy(spark, folder, "raw_financial_facts")
+        arrange_facts(store)
+        return store
+
+    store, archives = run_together(spark, [arranged, lambda: read_archives(read_table(spark, folder, "fact_archives"))])
+    replace_rows(store, "raw_financial_facts", archives)
     return stage_copy(open_fact_copy(store), read_table(spark, folder, "raw_documents"))
 
 

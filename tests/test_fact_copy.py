@@ -147,6 +147,15 @@ def test_a_copy_follows_later_loads_and_merges(stored, capsys):
     assert values_in(facts_of_companies(open_fact_copy(stored), raw_documents, ["S"], max_named=1)) == listed
 
 
+def test_staging_a_copy_sorts_no_fact_before_or_after_a_load(stored, capsys):
+    fresh = arrange_facts(stored, layout=CopyLayout(min_buckets=8))
+    load(stored, "later", split=6, new=1)
+    for copy in (fresh, open_fact_copy(stored)):
+        plan = plan_of(stage_copy(copy, stored.read("raw_documents")), capsys)
+        sorts = re.findall(r"\) Sort\nInput \[\d+\]: (.*)", plan)
+        assert sorts and not any("element_id" in columns and "_load" not in columns for columns in sorts)
+
+
 def test_a_copy_is_renewed_once_too_much_has_changed(stored):
     layout, table = CopyLayout(min_buckets=2), stored.table("raw_financial_facts")
 

@@ -86,7 +86,8 @@ def facts_of_active_filings(raw_facts: DataFrame, raw_documents: DataFrame, doc_
     filing_columns = ["filer_code", "fund_code", "doc_type_code", "period_start", "period_end", "submit_datetime"]
     fact_columns = ["element_id", "context_id", "unit_id", "numeric_value", "csv_type", "row_seq"]
     facts = with_numbers(raw_facts).select("doc_id", *fact_columns)
-    joined = lookup_join(facts, active_listings(raw_documents, filing_columns), "doc_id", "inner", spread="row_seq")
+    filings = active_listings(raw_documents, filing_columns)
+    joined = _join_filings(facts, filings, raw_documents, "inner", ["row_seq"])
     return with_type_names(joined, doc_types, spread="row_seq").select(
         "doc_id", "filer_code", "fund_code", "doc_type_name", "period_start", "period_end", "submit_datetime",
         *fact_columns,

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from filingforge.catalog import FACT_FILING_COLUMNS, PUBLISHED
 from filingforge.models.facts import attach_filings, with_numbers
 from filingforge.models.layers import FILING_SIZES, MODEL_SOURCES, Tables, compute_model
+from filingforge.operators.lookup import fits_broadcast
 from filingforge.schemas import BIGINT, INT, TEXT, schema_of
-from filingforge.session import run_together, small_frame
+from filingforge.session import materialize, run_together, small_frame
 from filingforge.sources.tables import read_table
 from filingforge.store.layout import MARTS, Store
 from filingforge.store.table import Table
@@ -50,7 +51,13 @@ def count_staged_facts(sources: Tables, read_facts: bool = True) -> Totals:
         per_filing = with_numbers(sources["raw_financial_facts"]).groupBy("doc_id").agg(*map(F.expr, counts))
     else:
         own, per_filing = [], sources[FILING_SIZES]
-    totals = attach_filings(per_filing, sources["raw_documents"]).selectExpr(
+    listings = sources["raw_documents"]
+    if not fits_broadcast(listings):
+        # Most filings have no facts, and their listings need be neither parsed nor shuffled.
+        per_filing = materialize(per_filing)
+        if fits_broadcast(with_facts := per_filing.select("doc_id")):
+            listings = listings.join(F.broadcast(with_facts), "doc_id", "left_semi")
+    totals = attach_filings(per_filing, listings).selectExpr(
         "sum(row_count) AS row_count",
         *[f"sum(filled_{name}) AS {name}" for name in own],
         *[f"sum(row_count) FILTER (WHERE {name} IS NOT NULL) AS {name}" for name in FACT_FILING_COLUMNS],

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,8 +47,11 @@ def filing_inventory(store: Store) -> DataFrame:
         "result_rows": "mart_business_results",
     }
     parts = [store.read(table).groupBy("doc_id").agg(F.count("*").alias(name)) for name, table in counted.items()]
-    parts.append(store.read("financial_fetch_progress").selectExpr("doc_id", "status AS ledger_status"))
-    joined = reduce(lambda left, right: left.join(right, "doc_id", "full"), parts)
+    # A chain of full joins would shuffle and sort all filings again for each part.
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    counts = stacked.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in counted))
+    ledger = store.read("financial_fetch_progress").selectExpr("doc_id", "status AS ledger_status")
+    joined = counts.join(ledger, "doc_id", "full")
     return joined.where("doc_id IS NOT NULL").fillna(0, list(counted))
 
 

@@ -18,10 +18,12 @@ from pyspark.sql.types import StructField, StructType
 
 from filingforge.catalog import FACT_FILING_COLUMNS, PUBLISHED
 from filingforge.functions.parsing import PARSED_COLUMNS, PARSERS
-from filingforge.models.documents import DERIVED_LISTING_COLUMNS, deciding_columns
+from filingforge.models.documents import DERIVED_LISTING_COLUMNS, deciding_columns, latest_listings
 from filingforge.models.masters import CONSOLIDATION_FLAG
+from filingforge.operators.lookup import suits_hash_join
 from filingforge.schemas import RAW_SCHEMAS
 from filingforge.session import shuffle_partitions, with_setting
+from filingforge.sources.tables import read_table
 from filingforge.store import files
 from filingforge.store.layout import MARTS, STORED_SCHEMAS, Store
 
@@ -74,11 +76,12 @@ def name_tables(store: Store, database: str, credit: str = DEFAULT_CREDIT, sourc
     ``source_folder`` holds the raw tables if the store does not. The store remembers the database for ``renew_names``.
     """
     quoted, locations = _quoted(database), {name: store.table(name).location() for name in NAMED_TABLES}
+    raw_documents = read_table(store.spark, source_folder or store.root, "raw_documents")
     statements = [
         *_parsers(quoted),
         *_tables(quoted, locations, credit),
         *_raw_views(store, quoted, RAW_SCHEMAS, source_folder),
-        *_staged_views(quoted, credit),
+        *_staged_views(quoted, credit, suits_hash_join(latest_listings(raw_documents, FACT_FILING_COLUMNS))),
     ]
     script = _register(store, database, statements)
     entry = {"credit": credit, "source_folder": source_folder, "locations": list(locations.values())}
@@ -162,7 +165,7 @@ def _raw_views(store: Store, database: str, names: Iterable[str], source_folder:
             yield _view(database, name, RAW_SCHEMAS[name], f"({Store(spark, folder).table(name).as_query()})")
 
 
-def _staged_views(database: str, credit: str) -> Iterator[str]:
+def _staged_views(database: str, credit: str, hashed: bool) -> Iterator[str]:
     def typed(table_name: str, *derived: str) -> str:
         parsed = PARSED_COLUMNS[table_name]
         calls = ", ".join(f"{database}.parse_{parser}({name}) AS {name}" for name, parser in parsed.items())
@@ -179,6 +182,9 @@ def _staged_views(database: str, credit: str) -> Iterator[str]:
     latest = f"SELECT doc_id, max(struct({deciding})) AS latest FROM {listings} GROUP BY doc_id"
     # Spark splits a huge filing among tasks only if the other side of the join does not come from an aggregation.
     filings = f"(SELECT /*+ REBALANCE */ doc_id, latest.* FROM ({latest}))"
+    if hashed:
+        # Spares every reader a sort of the facts. Each release decides anew whether the filings' size allows it.
+        filings = f"(SELECT /*+ SHUFFLE_HASH */ * FROM {filings})"
     facts = f"(SELECT *, {database}.parse_decimal(value) AS numeric_value FROM {database}.raw_financial_facts)"
     staged = f"{facts} LEFT JOIN {filings} USING (doc_id)"
     yield view("stg_financial_facts", PUBLISHED["stg_financial_facts"].schema, staged)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from filingforge.analytics.prose import risk_text_changes
 from filingforge.jobs import documentation
-from filingforge.jobs.publishing import table_sizes
+from filingforge.jobs.definitions import name_tables, new_database_name
+from filingforge.jobs.publishing import publish, table_sizes
 from filingforge.models.facts import facts_with_filing, stage_facts, stg_financial_facts
 from filingforge.models.layers import compute_model, read_sources
 from filingforge.models.results import business_results
@@ -134,3 +135,14 @@ def test_the_totals_of_the_facts_parse_only_the_listings_of_their_filings(few_wi
     monkeypatch.setattr(documentation, "attach_filings", counting)
     totals = documentation.count_staged_facts(read_sources(*few_with_facts))
     assert parsed == [5] and [totals[name] for name in ("row_count", "doc_id", "filer_code")] == [6, 5, 4]
+
+
+def test_the_named_view_sorts_no_fact(few_with_facts, capsys):
+    (session, folder), database = few_with_facts, new_database_name()
+    store = working_copy(session, folder, "doc_types")
+    publish(store, read_sources(session, folder))
+    name_tables(store, database, source_folder=folder)
+    named = session.table(f"{database}.stg_financial_facts")
+    plan = plan_of(named, capsys)
+    assert "ShuffledHashJoin LeftOuter BuildRight" in plan and "SortMergeJoin" not in plan
+    assert_same_rows(named, stg_financial_facts(session, folder))

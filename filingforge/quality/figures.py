@@ -7,6 +7,7 @@ from filingforge.metrics import METRICS
 from filingforge.models.facts import with_numbers
 from filingforge.models.results import summary_rows, trace_metrics
 from filingforge.models.statements import wide_statements
+from filingforge.operators.groups import aggregate_small_groups
 from filingforge.sources.tables import read_table
 
 # Amounts that both the summary and the statements give, and that move little from year to year.
@@ -18,21 +19,17 @@ MIN_YEARS_FOR_SCALE = 3
 def contradictions(raw_facts: DataFrame) -> DataFrame:
     """Facts that one filing reports with two or more different numbers in the same context and unit.
 
-    Values are parsed where they are read, so only keys and numbers are shuffled, and never prose.
+    Values are parsed where they are read, so only keys and numbers are shuffled, once, and never prose.
     """
     key = ["doc_id", "element_id", "context_id", "unit_id"]
-    return (
-        with_numbers(raw_facts)
-        .dropna(subset=["element_id", "context_id", "numeric_value"])
-        .groupBy(*key)
-        .agg(
-            F.count("numeric_value").alias("fact_count"),
-            F.count_distinct("numeric_value").alias("value_count"),
-            F.min("numeric_value").alias("min_value"),
-            F.max("numeric_value").alias("max_value"),
-        )
-        .where("value_count > 1")
-    )
+    numbers = with_numbers(raw_facts).dropna(subset=["element_id", "context_id", "numeric_value"])
+    measures = [
+        F.count("numeric_value").alias("fact_count"),
+        F.count_distinct("numeric_value").alias("value_count"),
+        F.min("numeric_value").alias("min_value"),
+        F.max("numeric_value").alias("max_value"),
+    ]
+    return aggregate_small_groups(numbers, key, measures, sized_by=raw_facts).where("value_count > 1")
 
 
 def unusual_units(raw_facts: DataFrame) -> DataFrame:

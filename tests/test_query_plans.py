@@ -146,3 +146,11 @@ def test_the_named_view_sorts_no_fact(few_with_facts, capsys):
     plan = plan_of(named, capsys)
     assert "ShuffledHashJoin LeftOuter BuildRight" in plan and "SortMergeJoin" not in plan
     assert_same_rows(named, stg_financial_facts(session, folder))
+
+
+def test_conflicts_are_found_with_one_shuffle_of_the_numbers(spark, as_if_large, tmp_path):
+    facts = [fact("A", f"e{n}", "c", "1") for n in range(100)]
+    facts += [fact("A", "e", "c", value, unit_id=None) for value in ("5", "5.0", "7", "prose")]
+    conflicts = conflicting_facts(spark, write_tables(tmp_path, raw_financial_facts=facts))
+    assert_same_rows(conflicts.collect(), [("A", "e", "c", None, 3, 2, 5, 7)])
+    assert shuffled_rows(conflicts) == 103
